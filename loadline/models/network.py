@@ -1,0 +1,173 @@
+"""The patch transformer's arithmetic for one batch, as run inside a task.
+
+The architecture is that of Nie et al., "A Time Series is Worth 64 Words" (2023): the channels
+pass separately through one shared encoder with sinusoidal positions and batch normalisation, are
+mean-pooled, and meet in a linear head. The head also sees each channel's level and spread, which
+standardising removes and without which a beginner's week looks like an expert's.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+
+Weights = dict[str, np.ndarray]
+
+_INITIAL_DEVIATION = 0.02
+_NORM_EPSILON = 1e-5
+_NORM_MOMENTUM = 0.1
+_GELU_SLOPE = 0.851
+
+
+@dataclass(frozen=True)
+class Shape:
+    window: int
+    channels: int
+    layers: int = 3
+    heads: int = 4
+    width: int = 128
+    hidden: int = 512
+
+
+def initial_weights(shape: Shape, seed: int) -> Weights:
+    random = np.random.default_rng(seed)
+    width = shape.width
+    linears = {"embed": (1, width), "head": (shape.channels * (width + 2), 1)}
+    weights = {}
+    for layer in range(shape.layers):
+        linears[f"{layer}.qkv"] = (width, 3 * width)
+        linears[f"{layer}.merge"] = (width, width)
+        linears[f"{layer}.expand"] = (width, shape.hidden)
+        linears[f"{layer}.reduce"] = (shape.hidden, width)
+        for norm in (f"{layer}.norm1", f"{layer}.norm2"):
+            for part, value in {"gain": 1, "bias": 0, "mean": 0, "variance": 1}.items():
+                weights[f"{norm}.{part}"] = np.full(width, value)
+    for name, size in linears.items():
+        weights[f"{name}.weight"] = random.normal(0, _INITIAL_DEVIATION, size)
+        weights[f"{name}.bias"] = np.zeros(size[1])
+    return {name: value.astype(np.float32) for name, value in weights.items()}
+
+
+class Pass:
+    """One forward pass. Each step notes how to carry a gradient back through it."""
+
+    def __init__(self, shape: Shape, weights: Weights, training: bool = False) -> None:
+        self._shape, self._weights, self._training = shape, weights, training
+        self._steps: list[Callable[[np.ndarray], np.ndarray]] = []
+        self._gradients: Weights = {}
+
+    def predict(self, patches: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        """One output per sample from (samples, channels × window) patches and their levels."""
+        window, width = self._shape.window, self._shape.width
+        tokens = self._linear("embed", patches.reshape(-1, 1))
+        tokens.reshape(-1, window, width)[:] += _positions(window, width)
+        for layer in range(self._shape.layers):
+            tokens = self._residual(self._attend, layer, tokens)
+            tokens = self._residual(self._feed_forward, layer, tokens)
+        return self._linear("head", self._pool(tokens, levels))[:, 0]
+
+    def gradients(self, output_gradient: np.ndarray) -> Weights:
+        _back_through(self._steps, output_gradient[:, None])
+        return self._gradients
+
+    def _attend(self, layer: int, x: np.ndarray) -> np.ndarray:
+        qkv = self._linear(f"{layer}.qkv", self._norm(f"{layer}.norm1", x))
+        return self._linear(f"{layer}.merge", self._attention(qkv))
+
+    def _feed_forward(self, layer: int, x: np.ndarray) -> np.ndarray:
+        hidden = self._linear(f"{layer}.expand", self._norm(f"{layer}.norm2", x))
+        return self._linear(f"{layer}.reduce", self._gelu(hidden))
+
+    def _residual(self, branch: Callable, layer: int, x: np.ndarray) -> np.ndarray:
+        start = len(self._steps)
+        y = branch(layer, x)
+        steps = self._steps[start:]
+        self._steps[start:] = [lambda dy: dy + _back_through(steps, dy)]
+        return np.add(x, y, out=y)
+
+    def _linear(self, name: str, x: np.ndarray) -> np.ndarray:
+        weight, gradients = self._weights[f"{name}.weight"], self._gradients
+
+        def back(dy: np.ndarray) -> np.ndarray:
+            gradients[f"{name}.weight"], gradients[f"{name}.bias"] = x.T @ dy, dy.sum(axis=0)
+            return dy @ weight.T
+
+        self._steps.append(back)
+        y = x @ weight
+        return np.add(y, self._weights[f"{name}.bias"], out=y)
+
+    def _norm(self, name: str, x: np.ndarray) -> np.ndarray:
+        gain, bias, mean, variance = (
+            self._weights[f"{name}.{part}"] for part in ("gain", "bias", "mean", "variance")
+        )
+        if self._training:
+            batch = x.mean(axis=0), x.var(axis=0)
+            for running, current in zip((mean, variance), batch):
+                running += _NORM_MOMENTUM * (current - running)
+            mean, variance = batch
+        per_deviation, gradients = (variance + _NORM_EPSILON) ** -0.5, self._gradients
+        unit = (x - mean) * per_deviation
+
+        def back(dy: np.ndarray) -> np.ndarray:
+            d_gain = gradients[f"{name}.gain"] = np.einsum("ij,ij->j", dy, unit)
+            d_bias = gradients[f"{name}.bias"] = dy.sum(axis=0)
+            return (dy - unit * (d_gain / len(dy)) - d_bias / len(dy)) * (gain * per_deviation)
+
+        self._steps.append(back)
+        return unit * gain + bias
+
+    def _gelu(self, x: np.ndarray) -> np.ndarray:
+        """GELU in the sigmoid form of Hendrycks and Gimpel (2016); NumPy has no erf."""
+        gate = np.tanh(_GELU_SLOPE * x) * 0.5 + 0.5
+        y = np.multiply(x, gate, out=x)
+        self._steps.append(lambda dy: ((1 - gate) * y * (2 * _GELU_SLOPE) + gate) * dy)
+        return y
+
+    def _attention(self, qkv: np.ndarray) -> np.ndarray:
+        window, heads, width = self._shape.window, self._shape.heads, self._shape.width
+        scale = (width // heads) ** -0.5
+
+        def by_head(tokens: np.ndarray) -> np.ndarray:
+            parts = tokens.reshape(-1, window, tokens.shape[1] // width, heads, width // heads)
+            return parts.transpose(2, 0, 3, 1, 4)
+
+        query, key, value = by_head(qkv)
+        scores = query @ key.mT * scale
+        focus = np.exp(scores - scores.max(axis=-1, keepdims=True))
+        focus /= focus.sum(axis=-1, keepdims=True)
+
+        def back(dy: np.ndarray) -> np.ndarray:
+            d_qkv, d_mixed = np.empty_like(qkv), by_head(dy)[0]
+            d_query, d_key, d_value = by_head(d_qkv)
+            d_focus = d_mixed @ value.mT
+            d_scores = focus * (d_focus - (d_focus * focus).sum(axis=-1, keepdims=True)) * scale
+            np.matmul(d_scores, key, out=d_query)
+            np.matmul(d_scores.mT, query, out=d_key)
+            np.matmul(focus.mT, d_mixed, out=d_value)
+            return d_qkv
+
+        self._steps.append(back)
+        mixed = np.empty((len(qkv), width), qkv.dtype)
+        np.matmul(focus, value, out=by_head(mixed)[0])
+        return mixed
+
+    def _pool(self, tokens: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        window, width = self._shape.window, self._shape.width
+        pooled = tokens.reshape(-1, window, width).mean(axis=1).reshape(len(levels), -1)
+        self._steps.append(
+            lambda dy: (dy[:, : pooled.shape[1]].reshape(-1, width) / window).repeat(window, axis=0)
+        )
+        return np.hstack([pooled, levels])
+
+
+def _back_through(steps: list[Callable], gradient: np.ndarray) -> np.ndarray:
+    for step in reversed(steps):
+        gradient = step(gradient)
+    return gradient
+
+
+def _positions(window: int, width: int) -> np.ndarray:
+    """Sines and cosines of geometrically spaced frequencies, scaled to a deviation of 0.1."""
+    angles = np.outer(np.arange(window), 10_000.0 ** (-np.arange(0, width, 2) / width))
+    waves = np.stack([np.sin(angles), np.cos(angles)], axis=-1).reshape(window, width)
+    return ((waves - waves.mean()) / (10 * waves.std())).astype(np.float32)

@@ -1,0 +1,204 @@
+"""Training and applying the patch transformer across the cluster.
+
+Training is local SGD (Stich, 2019). In every epoch Spark deals the train samples out anew, each
+task streams its share through a replica of the network with AdamW, and an aggregation averages
+the replicas. Tasks depend on nothing but their input, so a lost one is simply run again.
+"""
+
+import dataclasses
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loadline.models.epochs import State, read_state, write_state
+from loadline.models.linear import NAME
+from loadline.models.network import Pass, Shape, initial_weights
+from loadline.models.store import ModelStore, SavedModel
+from loadline.operators.features import CHANNELS, TARGET, WINDOW
+from loadline.operators.patches import with_model_inputs
+from loadline.operators.sampling import BATCH_SIZE, SEED, TRAIN, VALIDATION, draw
+from loadline.session import parallelism
+from loadline.workspace import materialize
+
+FAMILY = "transformer"
+LEARNING_RATE = 1e-3
+
+# AdamW's usual settings (Loshchilov and Hutter, 2019).
+_DECAY_OF_MEAN = 0.9
+_DECAY_OF_SQUARE = 0.999
+_EPSILON = 1e-8
+_WEIGHT_DECAY = 0.01
+
+_MIN_REPLICA_BATCHES = 4
+_PIECE_LENGTH = 16_384
+
+
+@dataclass(frozen=True)
+class PatchTransformer:
+    """A fitted network. Besides weights, ``state`` has the centre and spread of levels and target."""
+
+    shape: Shape
+    state: State
+
+    @property
+    def window(self) -> int:
+        return self.shape.window
+
+    def predict(self, rows: DataFrame, name: str) -> DataFrame:
+        shape = self.shape
+        state = {key: value for key, value in self.state.items() if not key.startswith("adam.")}
+
+        @F.arrow_udf("double")
+        def score(inputs: pa.Array) -> pa.Array:
+            outputs = [
+                Pass(shape, state).predict(*_network_inputs(batch, state))
+                for batch in _in_batches(_matrix(inputs), BATCH_SIZE)
+            ]
+            scaled = np.concatenate(outputs) * state["spread"][-1] + state["centre"][-1]
+            return pa.array(scaled.astype(np.float64))
+
+        return with_model_inputs(rows).select(*rows.columns, score("inputs").alias(name))
+
+    def save(self, store: ModelStore) -> None:
+        manifest = {
+            "family": FAMILY,
+            "window": self.window,
+            "channels": CHANNELS,
+            "shape": dataclasses.asdict(self.shape),
+        }
+        store.save(NAME, manifest, lambda path: write_state(store.spark, path, self.state))
+
+    @classmethod
+    def from_saved(cls, store: ModelStore, saved: SavedModel) -> "PatchTransformer":
+        return cls(Shape(**saved.manifest["shape"]), read_state(store.spark, saved.path))
+
+
+class TransformerTrainer:
+    """Epochs of the transformer. The train loss is the mean over the epoch's batches as they ran."""
+
+    def __init__(
+        self,
+        samples: DataFrame,
+        window: int = WINDOW,
+        batch_size: int = BATCH_SIZE,
+        rate: float = LEARNING_RATE,
+        **size: int,
+    ) -> None:
+        self._shape = Shape(window, len(CHANNELS), **size)
+        self._batch_size, self._rate = batch_size, rate
+        self.name = "-".join(map(str, (FAMILY, *dataclasses.astuple(self._shape), batch_size, rate)))
+        tasks = parallelism(samples.sparkSession)
+        row = F.concat("inputs", F.array(F.col(TARGET).cast("double")))
+        train = with_model_inputs(samples.where(F.col("split") == TRAIN))
+        self._train = materialize(train.select("record_id", row.alias("row")))
+        self._validation = samples.where(F.col("split") == VALIDATION).repartition(tasks, "record_id")
+        batches = self._train.count() / batch_size
+        self._replicas = min(tasks, math.ceil(batches / _MIN_REPLICA_BATCHES))
+
+    def start(self) -> State:
+        levels = 2 * len(CHANNELS)
+        tail = array_to_vector(F.slice("row", -levels - 1, levels + 1))
+        centre, spread = self._train.agg(Summarizer.mean(tail), Summarizer.std(tail)).first()
+        weights = initial_weights(self._shape, SEED)
+        # The network starts out predicting from the week's mean deliveries.
+        weights["head.weight"][CHANNELS.index("deliveries") - levels] = 1
+        moments = {
+            f"adam.{moment}.{name}": np.zeros_like(value)
+            for name, value in weights.items()
+            for moment in ("mean", "square")
+        }
+        extras = {
+            "centre": centre.toArray(),
+            "spread": np.maximum(spread.toArray(), 1e-3),
+            "adam.steps": [0],
+            "loss": [0],
+        }
+        return {**weights, **moments, **{k: np.array(v, np.float32) for k, v in extras.items()}}
+
+    def advance(self, state: State, epoch: int) -> tuple[State, float, float]:
+        shape, batch_size, rate = self._shape, self._batch_size, self._rate
+        # The state has the fixed size of the network, about 7 MB by default.
+        shared = self._train.sparkSession.sparkContext.broadcast(state)
+
+        def train_replica(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            replica = {name: value.copy() for name, value in shared.value.items()}
+            seen, squared_error = 0, 0.0
+            for rows in _rebatched(batches, batch_size):
+                squared_error += _train_batch(shape, replica, rows, rate)
+                seen += len(rows)
+            if seen:
+                replica["loss"][0] = squared_error / seen
+                pieces = _in_batches(np.concatenate([v.ravel() for v in replica.values()]), _PIECE_LENGTH)
+                columns = {"piece": range(len(pieces)), "seen": [seen] * len(pieces), "values": pieces}
+                yield pa.record_batch(columns)
+
+        mean = Summarizer.mean(array_to_vector("values"), F.col("seen").cast("double"))
+        averaged = (
+            self._train.repartition(self._replicas, draw(epoch))
+            .sortWithinPartitions(draw(epoch))
+            .mapInArrow(train_replica, "piece bigint, seen bigint, values array<float>")
+            .groupBy("piece")
+            .agg(vector_to_array(mean, "float32").alias("values"))
+            .toArrow()
+            .sort_by("piece")
+        )
+        shared.unpersist()
+        state = _unflatten(averaged["values"].combine_chunks().flatten().to_numpy(), like=state)
+        scored = self.model(state).predict(self._validation, "prediction")
+        validation_mse = scored.agg(F.avg((F.col("prediction") - F.col(TARGET)) ** 2)).first()[0]
+        return state, float(state["loss"][0]), validation_mse
+
+    def model(self, state: State) -> PatchTransformer:
+        return PatchTransformer(self._shape, state)
+
+
+def _train_batch(shape: Shape, state: State, rows: np.ndarray, rate: float) -> float:
+    """One AdamW step in place; returns the batch's summed squared error before it."""
+    forward = Pass(shape, state, training=True)
+    target = (rows[:, -1] - state["centre"][-1]) / state["spread"][-1]
+    error = forward.predict(*_network_inputs(rows[:, :-1], state)) - target
+    state["adam.steps"] += 1
+    steps = float(state["adam.steps"][0])
+    step_size = rate * math.sqrt(1 - _DECAY_OF_SQUARE**steps) / (1 - _DECAY_OF_MEAN**steps)
+    for name, gradient in forward.gradients(2 * error / len(error)).items():
+        mean, square = state[f"adam.mean.{name}"], state[f"adam.square.{name}"]
+        mean += (gradient - mean) * (1 - _DECAY_OF_MEAN)
+        square += (gradient * gradient - square) * (1 - _DECAY_OF_SQUARE)
+        state[name] *= 1 - rate * _WEIGHT_DECAY
+        state[name] -= mean / (np.sqrt(square) + _EPSILON) * step_size
+    return float(error @ error * state["spread"][-1] ** 2)
+
+
+def _network_inputs(inputs: np.ndarray, state: State) -> tuple[np.ndarray, np.ndarray]:
+    centre, spread = state["centre"][:-1], state["spread"][:-1]
+    return inputs[:, : -len(centre)], (inputs[:, -len(centre) :] - centre) / spread
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().astype(np.float32).reshape(len(lists), -1)
+
+
+def _in_batches(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return [rows[start : start + size] for start in range(0, len(rows), size)]
+
+
+def _rebatched(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
+    """A task's rows in full batches, whatever Arrow's batch size; only the last may be short."""
+    rest = []
+    for batch in batches:
+        *full, last = _in_batches(np.concatenate([*rest, _matrix(batch["row"])]), size)
+        yield from full
+        rest = [last]
+    yield from rest
+
+
+def _unflatten(values: np.ndarray, like: State) -> State:
+    parts = np.split(values, np.cumsum([value.size for value in like.values()])[:-1])
+    return {name: part.reshape(value.shape) for (name, value), part in zip(like.items(), parts)}
