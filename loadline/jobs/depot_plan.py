@@ -14,7 +14,7 @@ from loadline.reports.outcomes import entry_outcomes
 from loadline.sinks import outbox
 from loadline.sinks.tables import write_table
 from loadline.sources import responses as fetched
-from loadline.workspace import materialize
+from loadline.workspace import materialize, materialize_all
 
 RUNS = "runs"
 QUARANTINE = "quarantined_responses"
@@ -57,9 +57,8 @@ def plan_depots(responses: DataFrame, models: CapacityModels | None, folder: str
         entries = models.score(run_features(responses, runs, models.window)).select(*_RUN, *ENTRY)
     else:
         entries = at_base_capacity(run_entries(responses, runs), _RUN)
-    entries = materialize(entries)
     listed = fetched.parcel_lists(responses.join(runs, "run_id", "semi"))
-    parcels = materialize(waiting_parcels(listed, scope=_RUN))
+    entries, parcels = materialize_all(entries, waiting_parcels(listed, scope=_RUN))
 
     claims = materialize(roster_order_claims(entries, parcels, _RUN))
     plan = write_table(_numbered_plan(claims, parcels), folder, PLAN)

@@ -22,7 +22,7 @@ from loadline.sinks import outbox
 from loadline.sinks.tables import write_table
 from loadline.sources.receipts import latest_plan_pairs
 from loadline.sources.tables import Tables
-from loadline.workspace import materialize
+from loadline.workspace import materialize, materialize_all
 
 IDLE = "idle_drivers"
 LEFTOVERS = "leftover_products"
@@ -68,8 +68,8 @@ def plan_fleet(
     features = fleet_features(tables, models.window, rule)
     if use_history:
         features = with_recent_history(features, tables.read("driver_history"), models.window)
-    entries = materialize(models.score(features).select(*allocation.ENTRY))
-    parcels = materialize(fleet_parcels(tables, rule))
+    scored = models.score(features).select(*allocation.ENTRY)
+    entries, parcels = materialize_all(scored, fleet_parcels(tables, rule))
     claims = materialize(allocation.roster_order_claims(entries, parcels))
     plan = materialize(hand_out(claims, parcels).select(*ASSIGNMENT, "capacity"))
     outputs = {

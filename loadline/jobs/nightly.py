@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from loadline import files, schemas
+from loadline.frames import small_table
 from loadline.jobs import depot_plan, product_load, training
 from loadline.jobs.result import JobResult, finished
 from loadline.models.scoring import CapacityModels
@@ -76,6 +77,6 @@ def run_night(tables: Tables, folder: str) -> JobResult:
             finally:
                 files.write_json(tables.spark, path, outcome)
         outcomes.append(outcome)
-    table = [tuple(outcome[name] for name in _OUTCOME) for outcome in outcomes]
+    table = small_table(tables.spark, schemas.ddl(_OUTCOME), outcomes)
     summaries = {outcome["stage"]: outcome["summary"] for outcome in outcomes}
-    return finished("Nightly run", tables.spark.createDataFrame(table, schemas.ddl(_OUTCOME)), **summaries)
+    return finished("Nightly run", table, **summaries)

@@ -2,13 +2,11 @@
 
 import itertools
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadline.frames import stack
 from loadline.functions.capacity import ensemble_minimum
 from loadline.models.forest import fit_forest
 from loadline.models.linear import fit_linear
@@ -21,6 +19,7 @@ from loadline.operators.features import (
     samples,
 )
 from loadline.operators.history import latest_work_date
+from loadline.session import side_by_side
 from loadline.workspace import materialize
 
 DEPTHS = (4, 6, 8)
@@ -53,12 +52,9 @@ def cross_validate_depth(
         )
 
     # A fit leaves the cluster idle between its levels, so several run side by side.
-    with ThreadPoolExecutor(folds) as pool:
-        in_session = inheritable_thread_target(history.sparkSession)(predict_fold)
-        trials = list(pool.map(in_session, itertools.product(depths, range(folds))))
-
+    trials = side_by_side(history.sparkSession, predict_fold, itertools.product(depths, range(folds)))
     errors = materialize(
-        reduce(DataFrame.union, trials)
+        stack(*trials)
         .where(F.col("train_samples") > 0)
         .groupBy("max_depth", "fold", "train_samples")
         .agg(

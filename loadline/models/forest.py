@@ -1,98 +1,139 @@
-"""The random forest that predicts a capacity from one day's ten features."""
+"""The random forest that predicts a capacity from one day's ten features.
+
+Its trees are independent, so MLlib grows them as several groves side by side. Every task sends a
+histogram per open node, and groves keep the cluster busy with far fewer of those per tree.
+"""
 
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadline.frames import small_table
 from loadline.models.store import ModelStore
 from loadline.operators.features import FEATURES, TARGET
 from loadline.operators.sampling import SEED
-from loadline.session import parallelism
+from loadline.session import parallelism, side_by_side
 
 NAME = "forest"
 TREES = 200
 MAX_DEPTH = 8
 
-# Every partition sends a histogram for every open node, whatever its number of rows.
-_MIN_PARTITION_ROWS = 5_000
+_GROVE_TREES = 25
+_MIN_PARTITION_ROWS = 100_000
 _MAX_PARTITION_ROWS = 1_000_000
 
+# Samples that are alike take the same paths, so this order keeps a tree's nodes in the CPU cache.
+# It is total, because MLlib draws bootstrap weights by position and may recompute a partition.
+_SAMPLE_ORDER = ("finish3_enc", "finish1_enc", "deliveries_mean_7", "record_id")
+
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Forest:
-    """A fitted forest. One that had no samples to learn from has no ``trees`` and predicts null."""
+    """A fitted forest. One that had no samples to learn from has no groves and predicts null."""
 
     features: tuple[str, ...] = FEATURES
-    trees: RandomForestRegressionModel | None = None
-    target_range: tuple[float, float] | None = None
+    groves: tuple[RandomForestRegressionModel, ...] = ()
+    target_range: tuple[float, ...] = ()
+
+    def __eq__(self, other: object) -> bool:
+        """Whether all splits and leaves are the same, and so every prediction."""
+        return isinstance(other, Forest) and self._definition() == other._definition()
+
+    def _definition(self) -> tuple:
+        trees = [grove.toDebugString.partition("\n")[2] for grove in self.groves]
+        return self.features, self.target_range, trees
+
+    @property
+    def trees(self) -> int:
+        return sum(grove.getNumTrees for grove in self.groves)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        if self.trees is None:
+        """Add the mean vote of all trees."""
+        if not self.groves:
             return rows.withColumn(name, F.lit(None).cast("double"))
+        voted, votes = _with_vector(rows, self.features), 0
+        for grove in self.groves:
+            voted = grove.transform(voted)
+            votes += F.col(grove.getPredictionCol()) * grove.getNumTrees
         # With a handful of samples a tree's bootstrap can be empty, and MLlib lets it vote 0.
         low, high = map(F.lit, self.target_range)
-        vote = F.least(F.greatest(self.trees.getPredictionCol(), low), high)
-        return self.trees.transform(_with_vector(rows, self.features)).select(
-            *rows.columns, vote.alias(name)
-        )
+        vote = F.least(F.greatest(votes / self.trees, low), high)
+        return voted.select(*rows.columns, vote.alias(name))
+
+    def importances(self) -> list[float]:
+        """Each feature's share of the squared error that splits remove; all 0 without splits."""
+        gains = np.zeros(len(self.features))
+        for grove in self.groves:
+            gains += grove.featureImportances.toArray() * grove.getNumTrees
+        return (gains / (gains.sum() or 1)).tolist()
 
     def save(self, store: ModelStore) -> None:
-        shares = self.trees.featureImportances.toArray() if self.trees else [0] * len(self.features)
+        def save_groves(path: str) -> None:
+            numbers = range(len(self.groves))
+            side_by_side(store.spark, lambda n: self.groves[n].save(f"{path}/grove-{n}"), numbers)
+
         manifest = {
             "features": self.features,
-            "importances": [float(share) for share in shares],
+            "importances": self.importances(),
+            "groves": len(self.groves),
             "target_range": self.target_range,
         }
-        store.save(NAME, manifest, self.trees and (lambda path: self.trees.save(f"{path}/trees")))
+        store.save(NAME, manifest, save_groves)
 
 
 def load_forest(store: ModelStore) -> Forest:
     path, manifest = store.get(NAME)
-    features = tuple(manifest["features"])
-    if manifest["target_range"] is None:
-        return Forest(features)
-    trees = RandomForestRegressionModel.load(f"{path}/trees")
-    return Forest(features, trees, tuple(manifest["target_range"]))
+    paths = (f"{path}/grove-{number}" for number in range(manifest["groves"]))
+    groves = side_by_side(store.spark, RandomForestRegressionModel.load, paths)
+    return Forest(tuple(manifest["features"]), tuple(groves), tuple(manifest["target_range"]))
 
 
 def feature_importances(store: ModelStore) -> DataFrame:
-    """The saved forest's features in model order, with their shares of the error removed."""
+    """The saved forest's features in model order, with their importance."""
     manifest = store.get(NAME).manifest
-    pairs = F.arrays_zip(
-        F.lit(manifest["features"]).alias("feature"), F.lit(manifest["importances"]).alias("importance")
-    )
-    listed = store.spark.range(1).select(F.posexplode(pairs))
-    return listed.select((F.col("pos") + 1).alias("feature_no"), "col.*")
+    rows = [
+        {"feature_no": index + 1, "feature": name, "importance": manifest["importances"][index]}
+        for index, name in enumerate(manifest["features"])
+    ]
+    return small_table(store.spark, "feature_no int, feature string, importance double", rows)
 
 
 def fit_forest(
     samples: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = SEED
 ) -> Forest:
-    """Fit on stored samples without nulls. The same samples on the same cluster give the same forest."""
-    count, low, high = samples.agg(F.count("*"), F.min(TARGET), F.max(TARGET)).first()
+    """Fit on stored samples without nulls. On one cluster, equal samples give an equal forest."""
+    spark = samples.sparkSession
+    count, *target_range = samples.agg(F.count("*"), F.min(TARGET), F.max(TARGET)).first()
     if count == 0:
         return Forest()
+    first_trees = range(0, trees, _GROVE_TREES)
     partitions = max(
-        min(math.ceil(count / _MIN_PARTITION_ROWS), parallelism(samples.sparkSession)),
+        min(parallelism(spark) // len(first_trees), count // _MIN_PARTITION_ROWS),
         math.ceil(count / _MAX_PARTITION_ROWS),
     )
-    # MLlib draws bootstrap weights by position, so a recomputed partition must come back in order.
-    arranged = samples.repartition(partitions, "record_id").sortWithinPartitions("record_id")
-    regressor = RandomForestRegressor(
-        featuresCol="_vector",
-        labelCol=TARGET,
-        predictionCol="_vote",
-        numTrees=trees,
-        maxDepth=max_depth,
-        featureSubsetStrategy="all",
-        seed=seed,
-        cacheNodeIds=True,
-    )
-    return Forest(FEATURES, regressor.fit(_with_vector(arranged, FEATURES)), (low, high))
+    arranged = samples.repartition(partitions, "record_id").sortWithinPartitions(*_SAMPLE_ORDER)
+    vectors = _with_vector(arranged, FEATURES).select("_vector", TARGET).persist()
+
+    def fit_grove(first_tree: int) -> RandomForestRegressionModel:
+        return RandomForestRegressor(
+            featuresCol="_vector",
+            labelCol=TARGET,
+            predictionCol=f"_vote_{first_tree}",
+            numTrees=min(_GROVE_TREES, trees - first_tree),
+            maxDepth=max_depth,
+            featureSubsetStrategy="all",
+            seed=int(np.random.default_rng([seed, first_tree]).integers(2**31)),
+        ).fit(vectors)
+
+    try:
+        return Forest(FEATURES, tuple(side_by_side(spark, fit_grove, first_trees)), tuple(target_range))
+    finally:
+        vectors.unpersist()
 
 
 def _with_vector(rows: DataFrame, features: tuple[str, ...]) -> DataFrame:

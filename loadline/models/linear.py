@@ -1,16 +1,16 @@
 """A linear model over a week's standardised readings and their levels.
 
-After Zeng et al., "Are Transformers Effective for Time Series Forecasting?" (2023). It fits in a
-single pass over the samples and scores as a plain column expression.
+After Zeng et al., "Are Transformers Effective for Time Series Forecasting?" (2023). Its squared
+error depends on the samples only through their second moments, a matrix of fixed size that Spark
+sums in one pass. It scores as a plain column expression.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,28 +18,29 @@ from loadline.models.epochs import State
 from loadline.models.store import ModelStore, SavedModel
 from loadline.operators.features import CHANNELS, TARGET, WINDOW
 from loadline.operators.patches import with_model_inputs
-from loadline.operators.sampling import TRAIN, VALIDATION
 
 NAME = "sequence"
 FAMILY = "linear"
 
 # The patches of a channel sum to zero, so the closed-form fit needs some ridge penalty.
-_RIDGE = 0.01
+_RIDGE = 1e-3
 _NEGLIGIBLE = 1e-12
 
 
 @dataclass(frozen=True)
 class LinearSequenceModel:
-    """A fitted model. One that had no samples to learn from has no intercept and predicts null."""
+    """A fitted model. One that had no samples to learn from has no weights and predicts null."""
 
     window: int = WINDOW
     weights: tuple[float, ...] = ()
-    intercept: float | None = None
+    intercept: float = 0.0
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        terms = F.zip_with("inputs", F.lit(list(self.weights)), lambda value, weight: value * weight)
-        total = F.aggregate(terms, F.lit(self.intercept).cast("double"), lambda a, b: a + b)
-        return with_model_inputs(rows).select(*rows.columns, total.alias(name))
+        if not self.weights:
+            return rows.withColumn(name, F.lit(None).cast("double"))
+        terms = (f"inputs[{index}] * {weight!r}D" for index, weight in enumerate(self.weights))
+        total = F.expr(" + ".join(terms)) + self.intercept
+        return with_model_inputs(rows, self.window).select(*rows.columns, total.alias(name))
 
     def save(self, store: ModelStore) -> None:
         shape = {"family": FAMILY, "window": self.window, "channels": CHANNELS}
@@ -51,89 +52,88 @@ class LinearSequenceModel:
         return cls(manifest["window"], tuple(manifest["weights"]), manifest["intercept"])
 
 
+class _SquaredError:
+    """The mean squared error as a quadratic in the weights of inputs scaled to unit variance."""
+
+    def __init__(self, moments: np.ndarray, window: int) -> None:
+        self._window = window
+        self._mean = moments[0, 1:]
+        covariance = moments[1:, 1:] - np.outer(self._mean, self._mean)
+        variance = covariance.diagonal()[:-1]
+        varies = variance > _NEGLIGIBLE * (1 + moments.diagonal()[1:-1])
+        self._scaling = varies / np.sqrt(np.where(varies, variance, 1))
+        self.curvature = covariance[:-1, :-1] * np.outer(self._scaling, self._scaling)
+        self.slope = covariance[:-1, -1] * self._scaling
+
+    def model(self, scaled_weights: np.ndarray) -> LinearSequenceModel:
+        weights = scaled_weights * self._scaling
+        intercept = float(self._mean[-1] - weights @ self._mean[:-1])
+        return LinearSequenceModel(self._window, tuple(weights.tolist()), intercept)
+
+
 def fit_linear(samples: DataFrame, window: int = WINDOW) -> LinearSequenceModel:
-    """Fit on stored samples without nulls, by least squares."""
-    if samples.isEmpty():
+    """Fit by least squares on samples without nulls."""
+    moments = _second_moments(samples, window)
+    if moments is None:
         return LinearSequenceModel(window)
-    vectors = with_model_inputs(samples).select(array_to_vector("inputs").alias("features"), TARGET)
-    fitted = LinearRegression(labelCol=TARGET, regParam=_RIDGE, solver="normal").fit(vectors)
-    return LinearSequenceModel(window, tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
+    error = _SquaredError(moments, window)
+    penalty = _RIDGE * np.eye(len(error.slope))
+    return error.model(np.linalg.solve(error.curvature + penalty, error.slope))
 
 
 class LinearTrainer:
-    """Trains the linear model in epochs, each a conjugate-gradient step over all train samples.
+    """Epochs of the linear model: conjugate-gradient steps on the error of all train samples.
 
-    The gradient and the loss of a linear model depend on the samples only through their second
-    moments. Spark sums these once per split, and no epoch has to read the samples again.
+    Each step has its exact length, so the train error never rises.
     """
 
     name = FAMILY
 
-    def __init__(self, samples: DataFrame, window: int = WINDOW) -> None:
-        self._window = window
-        self._moments = _second_moments(samples)
-        moments = self._moments[TRAIN]
-        self._mean = moments[0, 1:]
-        covariance = moments[1:, 1:] - np.outer(self._mean, self._mean)
-        variance = covariance.diagonal()[:-1]
-        varies = variance > _NEGLIGIBLE * (1 + moments.diagonal()[1:-1])
-        self._per_deviation = np.where(varies, 1 / np.sqrt(np.where(varies, variance, 1)), 0)
-        self._curvature = covariance[:-1, :-1] * np.outer(self._per_deviation, self._per_deviation)
-        self._slope = covariance[:-1, -1] * self._per_deviation
+    def __init__(self, train: DataFrame, validation: DataFrame, window: int = WINDOW) -> None:
+        self._moments = [_second_moments(split, window) for split in (train, validation)]
+        self._error = _SquaredError(self._moments[0], window)
 
     def start(self) -> State:
-        zeros = np.zeros_like(self._slope)
-        return {"weights": zeros, "direction": zeros, "gradient_norm": np.array(1.0)}
+        zeros = np.zeros_like(self._error.slope)
+        return {"weights": zeros, "direction": zeros, "descent_norm": np.array(1.0)}
 
     def advance(self, state: State, epoch: int) -> tuple[State, float, float]:
-        descent = self._slope - self._curvature @ state["weights"]
+        descent = self._error.slope - self._error.curvature @ state["weights"]
         norm = descent @ descent
-        direction = descent + norm / state["gradient_norm"] * state["direction"]
-        bend = direction @ self._curvature @ direction
+        direction = descent + norm / state["descent_norm"] * state["direction"]
+        bend = direction @ self._error.curvature @ direction
         if min(norm, bend) > _NEGLIGIBLE:
             weights = state["weights"] + (descent @ direction) / bend * direction
-            state = {"weights": weights, "direction": direction, "gradient_norm": np.array(norm)}
+            state = {"weights": weights, "direction": direction, "descent_norm": np.array(norm)}
         model = self.model(state)
         residual = np.array([model.intercept, *model.weights, -1])
-        train, validation = (
-            max(float(residual @ self._moments[split] @ residual), 0.0) for split in (TRAIN, VALIDATION)
-        )
-        return state, train, validation
+        return state, *(max(float(residual @ split @ residual), 0.0) for split in self._moments)
 
     def model(self, state: State) -> LinearSequenceModel:
-        weights = state["weights"] * self._per_deviation
-        intercept = float(self._mean[-1] - weights @ self._mean[:-1])
-        return LinearSequenceModel(self._window, tuple(weights.tolist()), intercept)
+        return self._error.model(state["weights"])
 
 
-def _second_moments(samples: DataFrame) -> dict[str, np.ndarray]:
-    """Per split, the mean outer product of (1, inputs, target) with itself."""
+def _second_moments(samples: DataFrame, window: int) -> np.ndarray | None:
+    """The mean outer product of (1, inputs, target) with itself; None without samples."""
 
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {}
-        for batch in batches:
-            rows = batch["row"].flatten().to_numpy().reshape(len(batch), -1)
-            splits = batch["split"].to_numpy(zero_copy_only=False)
-            for split in (TRAIN, VALIDATION):
-                part = rows[splits == split]
-                sums[split] = sums.get(split, 0) + (part.T @ part).ravel()
-        if sums:
-            yield pa.record_batch({"split": list(sums), "sums": list(sums.values())})
+    def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matrices = (batch["row"].flatten().to_numpy().reshape(len(batch), -1) for batch in batches)
+        sums = sum(rows.T @ rows for rows in matrices)
+        if np.ndim(sums):
+            yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
 
     row = F.concat(F.array(F.lit(1.0)), "inputs", F.array(F.col(TARGET).cast("double")))
-    # Adding one partial sum per task in sorted order makes the total independent of their timing.
-    total = F.aggregate(F.sort_array(F.collect_list("col")), F.lit(0.0), lambda a, b: a + b)
-    cells = sorted(
-        with_model_inputs(samples)
-        .select("split", row.alias("row"))
-        .mapInArrow(partial_sums, "split string, sums array<double>")
-        .select("split", F.posexplode("sums"))
-        .groupBy("split", "pos")
+    # Adding the tasks' sums in sorted order makes the total independent of their timing.
+    total = F.aggregate(F.sort_array(F.collect_list("part")), F.lit(0.0), lambda a, b: a + b)
+    cells = (
+        with_model_inputs(samples, window)
+        .select(row.alias("row"))
+        .mapInArrow(task_sum, "cell bigint, part double")
+        .groupBy("cell")
         .agg(total.alias("total"))
         .collect()
     )
-    moments = {}
-    for split in (TRAIN, VALIDATION):
-        sums = np.array([cell.total for cell in cells if cell.split == split])
-        moments[split] = sums.reshape(round(len(sums) ** 0.5), -1) / sums[0]
-    return moments
+    if not cells:
+        return None
+    sums = np.array([cell.total for cell in sorted(cells)])
+    return sums.reshape(math.isqrt(sums.size), -1) / sums[0]

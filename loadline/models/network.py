@@ -16,7 +16,7 @@ Weights = dict[str, np.ndarray]
 _INITIAL_DEVIATION = 0.02
 _NORM_EPSILON = 1e-5
 _NORM_MOMENTUM = 0.1
-_GELU_SLOPE = 0.851
+_GELU_SLOPE = 1.702
 
 
 @dataclass(frozen=True)
@@ -117,10 +117,24 @@ class Pass:
         return unit * gain + bias
 
     def _gelu(self, x: np.ndarray) -> np.ndarray:
-        """GELU in the sigmoid form of Hendrycks and Gimpel (2016); NumPy has no erf."""
-        gate = np.tanh(_GELU_SLOPE * x) * 0.5 + 0.5
+        """GELU as x · sigmoid(1.702 x), after Hendrycks and Gimpel (2016); NumPy has no erf.
+
+        These are the widest arrays of the network, so they are updated in place.
+        """
+        gate = x * (_GELU_SLOPE / 2)
+        np.tanh(gate, out=gate)
+        gate += 1
+        gate *= 0.5
         y = np.multiply(x, gate, out=x)
-        self._steps.append(lambda dy: ((1 - gate) * y * (2 * _GELU_SLOPE) + gate) * dy)
+
+        def back(dy: np.ndarray) -> np.ndarray:
+            slope = 1 - gate
+            slope *= y
+            slope *= _GELU_SLOPE
+            slope += gate
+            return np.multiply(dy, slope, out=dy)
+
+        self._steps.append(back)
         return y
 
     def _attention(self, qkv: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ from loadline.models.network import Pass, Shape, initial_weights
 from loadline.models.store import ModelStore, SavedModel
 from loadline.operators.features import CHANNELS, TARGET, WINDOW
 from loadline.operators.patches import with_model_inputs
-from loadline.operators.sampling import BATCH_SIZE, SEED, TRAIN, VALIDATION, draw
+from loadline.operators.sampling import BATCH_SIZE, SEED, draw
 from loadline.session import parallelism
 from loadline.workspace import materialize
 
@@ -64,7 +64,8 @@ class PatchTransformer:
             scaled = np.concatenate(outputs) * state["spread"][-1] + state["centre"][-1]
             return pa.array(scaled.astype(np.float64))
 
-        return with_model_inputs(rows).select(*rows.columns, score("inputs").alias(name))
+        inputs = with_model_inputs(rows, self.window)
+        return inputs.select(*rows.columns, score("inputs").alias(name))
 
     def save(self, store: ModelStore) -> None:
         manifest = {
@@ -85,7 +86,8 @@ class TransformerTrainer:
 
     def __init__(
         self,
-        samples: DataFrame,
+        train: DataFrame,
+        validation: DataFrame,
         window: int = WINDOW,
         batch_size: int = BATCH_SIZE,
         rate: float = LEARNING_RATE,
@@ -94,11 +96,11 @@ class TransformerTrainer:
         self._shape = Shape(window, len(CHANNELS), **size)
         self._batch_size, self._rate = batch_size, rate
         self.name = "-".join(map(str, (FAMILY, *dataclasses.astuple(self._shape), batch_size, rate)))
-        tasks = parallelism(samples.sparkSession)
+        tasks = parallelism(train.sparkSession)
         row = F.concat("inputs", F.array(F.col(TARGET).cast("double")))
-        train = with_model_inputs(samples.where(F.col("split") == TRAIN))
-        self._train = materialize(train.select("record_id", row.alias("row")))
-        self._validation = samples.where(F.col("split") == VALIDATION).repartition(tasks, "record_id")
+        inputs = with_model_inputs(train, window)
+        self._train = materialize(inputs.select("record_id", row.alias("row")))
+        self._validation = materialize(validation)
         batches = self._train.count() / batch_size
         self._replicas = min(tasks, math.ceil(batches / _MIN_REPLICA_BATCHES))
 

@@ -1,43 +1,45 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each step every node takes the name of the neighbour, or itself, that a fresh hash ranks first,
-and nodes with one name merge. That shrinks the graph by a constant factor in expectation, so even
-a long chain needs only logarithmically many steps.
+In each step every node takes the name of the nearby node that a fresh hash ranks first, and nodes
+with one name merge. With "nearby" meaning adjacent, that shrinks the graph by a constant factor in
+expectation, so even a long chain needs only logarithmically many steps. Here it means connected
+within one batch of links, which costs no further shuffle and usually leaves just a few steps.
 """
 
 import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadline.workspace import materialize
 
+_ENDS = ("a", "b")
+
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links (``a``, ``b``), give every linked ``node`` the name of a member of its ``component``."""
+    """For links (``a``, ``b``), give each linked ``node`` a ``component``, named after a member."""
     steps = []
     for step in itertools.count():
         links = materialize(
             links.where(F.col("a") != F.col("b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .select(F.least(*_ENDS).alias("a"), F.greatest(*_ENDS).alias("b"))
             .distinct()
         )
         if links.isEmpty():
             break
-        ends = F.array("a", "b")
         leaders = materialize(
-            links.select(F.explode(ends).alias("node"), ends.alias("ends"))
-            .select("node", F.explode("ends").alias("near"))
+            links.withColumns({f"rank_{end}": F.xxhash64(F.lit(step), end) for end in _ENDS})
+            .mapInPandas(_batch_leaders, "node string, rank bigint, leader string")
             .groupBy("node")
-            .agg(F.min(F.struct(F.xxhash64(F.lit(step), "near"), "near"))["near"].alias("leader"))
+            .agg(F.min_by("leader", "rank").alias("leader"))
         )
         steps.append(leaders)
-        for end in ("a", "b"):
-            links = (
-                links.join(leaders.withColumnRenamed("node", end), end)
-                .withColumn(end, F.col("leader"))
-                .drop("leader")
-            )
+        for end in _ENDS:
+            named = links.join(leaders.withColumnRenamed("node", end), end)
+            links = named.drop(end).withColumnRenamed("leader", end)
 
     components = links.toDF("node", "component")
     for leaders in reversed(steps):
@@ -46,3 +48,17 @@ def connected_components(links: DataFrame) -> DataFrame:
             "node", F.coalesce("component", "leader").alias("component")
         )
     return components
+
+
+def _batch_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each node of a batch, the first-ranked node that the batch's links connect it to."""
+    for links in batches:
+        ends = pd.concat(pd.DataFrame({"node": links[e], "rank": links[f"rank_{e}"]}) for e in _ENDS)
+        nodes = ends.drop_duplicates("node").sort_values("rank").set_index("node")
+        a, b = (nodes.index.get_indexer(links[end]) for end in _ENDS)
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        yield nodes.assign(rank=nodes["rank"].to_numpy()[root], leader=nodes.index[root]).reset_index()

@@ -2,61 +2,64 @@
 
 This is the instance normalisation of Nie et al., "A Time Series is Worth 64 Words" (2023), with
 patches of one reading each. It separates the shape of a week from its level and its spread.
+
+The sums are written out term by term. Spark compiles such expressions, whereas it interprets
+``aggregate`` and ``transform``, which is several times slower.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadline.operators.features import CHANNELS
+from loadline.operators.features import CHANNELS, WINDOW
 
 # Added to every variance, so that a constant channel standardises to zeros.
 VARIANCE_FLOOR = 1e-5
 
 
-def _series(channel: str) -> Column:
-    index = CHANNELS.index(channel)
-    return F.transform("seq", lambda reading: reading[index])
-
-
-def _standardise(rows: DataFrame, series: str) -> DataFrame:
-    """Add the count, mean, scale and patches of an array column, under its name as a prefix."""
-    present, count, mean, scale = (
-        F.col(f"{series}_{part}") for part in ("present", "count", "mean", "scale")
-    )
-    total = F.aggregate(present, F.lit(0.0), lambda total, value: total + value)
-    squares = F.aggregate(
-        present, F.lit(0.0), lambda total, value: total + (value - mean) * (value - mean)
-    )
-    return (
-        rows.withColumn(f"{series}_present", F.array_compact(series))
-        .withColumn(f"{series}_count", F.size(present))
-        .withColumn(f"{series}_mean", F.try_divide(total, count))
-        .withColumn(f"{series}_scale", F.sqrt(F.try_divide(squares, count) + VARIANCE_FLOOR))
-        .withColumn(f"{series}_patches", F.transform(series, lambda value: (value - mean) / scale))
-    )
-
-
-def sequence_patches(sequences: DataFrame) -> DataFrame:
+def sequence_patches(sequences: DataFrame, window: int = WINDOW) -> DataFrame:
     """One row per sample and channel. A missing reading is skipped and leaves a null patch."""
-    channels = F.array(
-        *(F.struct(F.lit(name).alias("channel"), _series(name).alias("window")) for name in CHANNELS)
+    channels = sequences.select(
+        "record_id", "seq", F.posexplode(F.lit(list(CHANNELS))).alias("channel_no", "channel")
     )
-    return _standardise(sequences.select("record_id", F.inline(channels)), "window").select(
+    return _standardise(channels, {"window": "channel_no"}, window, has_gaps=True).selectExpr(
         "record_id",
         "channel",
-        F.col("window_count").alias("observed"),
+        "window_count AS observed",
         "window_mean",
         "window_scale",
-        F.col("window_patches").alias("patches"),
+        f"array({_patches('window', window)}) AS patches",
     )
 
 
-def with_model_inputs(rows: DataFrame) -> DataFrame:
-    """Add ``inputs``: the patches of ``seq`` channel by channel, then the means, then the scales."""
-    names = [f"_{channel}" for channel in CHANNELS]
-    widened = rows.withColumns(dict(zip(names, map(_series, CHANNELS))))
-    for name in names:
-        widened = _standardise(widened, name)
-    levels = F.array(*(f"{name}_{part}" for part in ("mean", "scale") for name in names))
-    inputs = F.concat(*(f"{name}_patches" for name in names), levels)
-    return widened.select(*rows.columns, inputs.alias("inputs"))
+def with_model_inputs(rows: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Add ``inputs`` for a complete ``seq``: each channel's patches, then the means and scales."""
+    channels = {f"_{channel}": str(number) for number, channel in enumerate(CHANNELS)}
+    patches = [_patches(name, window) for name in channels]
+    levels = [f"{name}_{part}" for part in ("mean", "scale") for name in channels]
+    inputs = F.expr(f"array({', '.join(patches + levels)})")
+    return _standardise(rows, channels, window).select(*rows.columns, inputs.alias("inputs"))
+
+
+def _standardise(
+    rows: DataFrame, channels: dict[str, str], window: int, has_gaps: bool = False
+) -> DataFrame:
+    """For each name and channel number, add the readings with their count, mean and scale."""
+    term = "coalesce({}, 0)" if has_gaps else "{}"
+    readings, counts, means, scales = [], [], [], []
+    for name, number in channels.items():
+        days = [f"{name}_{day}" for day in range(window)]
+        count = " + ".join(f"int({x} IS NOT NULL)" for x in days) if has_gaps else window
+        total = " + ".join(map(term.format, days))
+        squares = " + ".join(term.format(f"pow({x} - {name}_mean, 2)") for x in days)
+        variance = f"try_divide({squares}, {name}_count)"
+        readings += [f"seq[{day}][{number}] AS {x}" for day, x in enumerate(days)]
+        counts.append(f"{count} AS {name}_count")
+        means.append(f"try_divide({total}, {name}_count) AS {name}_mean")
+        scales.append(f"sqrt({variance} + {VARIANCE_FLOOR}) AS {name}_scale")
+    for columns in (readings, counts, means, scales):
+        rows = rows.selectExpr("*", *columns)
+    return rows
+
+
+def _patches(name: str, window: int) -> str:
+    return ", ".join(f"({name}_{day} - {name}_mean) / {name}_scale" for day in range(window))

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadline.frames import spread
 from loadline.operators.ordered import number_rows
 from loadline.operators.skew import SLICE
 from loadline.session import slice_rows
@@ -75,7 +76,7 @@ def training_batches(
     # Draws are uniform, so their leading bits cut them into even ranges without measuring.
     slice_bits = max((ids.count() // slice_rows(ids.sparkSession)).bit_length(), 1)
     shuffled = (
-        ids.where(F.col("split") == TRAIN)
+        spread(ids.where(F.col("split") == TRAIN), "record_id")
         .withColumn("epoch", every_epoch)
         .select("epoch", "record_id", draw(F.col("epoch"), seed).alias("draw"))
         .withColumn(SLICE, F.shiftright("draw", 64 - slice_bits))

@@ -1,7 +1,9 @@
 """The Spark session of the command line, and the settings that the library reads from any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SLICE_ROWS = "spark.loadline.sliceRows"
@@ -9,6 +11,8 @@ BLOCK_ENTRIES = "spark.loadline.blockEntries"
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording a call site for every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -38,3 +42,12 @@ def block_entries(spark: SparkSession) -> int:
 def parallelism(spark: SparkSession) -> int:
     """Number of tasks that the cluster runs at once."""
     return spark.sparkContext.defaultParallelism
+
+
+def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
+    """Apply ``work`` to a few items at once, so that their Spark jobs share the cluster."""
+    items = list(items)
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        # Each wrapper takes its own copy of the caller's job group and other local properties.
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in running]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadline import files
+from loadline.frames import small_table
 from loadline.operators.ordered import latest
 
 
@@ -53,7 +54,7 @@ class VersionedTable:
         """The table, optionally as it was ``before`` a version and only for the keys ``among``."""
         versions = [v for v in self.versions() if before is None or v < before]
         if not versions:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return small_table(self.spark, self.schema)
         start = max((v for v in versions if self._is_snapshot(v)), default=0)
         folders = [f"{self.path}/version={v}" for v in versions if v >= start]
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)

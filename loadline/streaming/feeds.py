@@ -1,5 +1,6 @@
 """The streams, connected to a folder of tables."""
 
+import inspect
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,6 +25,10 @@ class Feeds:
     folder: str
     files_per_batch: int | None = None
 
+    @classmethod
+    def names(cls) -> list[str]:
+        return [name for name, _ in inspect.getmembers(cls, inspect.isfunction) if name[0] != "_"]
+
     def _stream(self, table: str) -> DataFrame:
         return self.tables.stream(table, self.files_per_batch)
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadline.frames import small_table
 from loadline.operators.features import STATISTICS, dated_readings, recent_workload
 from loadline.sinks.tables import VersionedTable
 from loadline.streaming.job import StreamJob
@@ -16,7 +17,7 @@ def trailing_features(history: DataFrame, folder: str) -> StreamJob:
     """
     spark = history.sparkSession
     readings = dated_readings(history)
-    schema = recent_workload(spark.createDataFrame([], readings.schema)).schema.add("records", "long")
+    schema = recent_workload(small_table(spark, readings.schema)).schema.add("records", "long")
     table = VersionedTable(spark, f"{folder}/table", schema, ["driver_id"])
 
     def commit(batch: DataFrame, version: int) -> None:

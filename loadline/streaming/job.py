@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from loadline.frames import small_table
 from loadline.sinks.tables import VersionedTable
 
 # Version 0 of a table is what it holds before the stream starts.
@@ -56,7 +57,7 @@ def upserting(
 ) -> StreamJob:
     """A job that upserts each micro-batch, after ``finish``, into a table that starts as ``seed``."""
     spark = updates.sparkSession
-    schema = finish(spark.createDataFrame([], updates.schema)).schema if seed is None else seed.schema
+    schema = finish(small_table(spark, updates.schema)).schema if seed is None else seed.schema
     table = VersionedTable(spark, f"{folder}/table", schema, key)
     if seed is not None and not table.versions():
         table.write(seed, SEED_VERSION)

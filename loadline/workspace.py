@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from loadline import files
+from loadline.session import side_by_side
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -48,3 +49,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize independent tables at the same time."""
+    return side_by_side(tables[0].sparkSession, materialize, tables)
