@@ -22,17 +22,29 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder if need be, and return its path with the file system's scheme."""
+def empty_files(spark: SparkSession, pattern: str) -> list[str]:
+    """The matching files without any content, which Spark's readers pass over in silence."""
+    file_system, location = _resolve(spark, pattern)
+    statuses = file_system.globStatus(location) or []
+    return [status.getPath().toString() for status in statuses if not status.getLen()]
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """The full, escaped form of a path, as Spark reports its input files."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _resolve(spark, path)
     file_system.mkdirs(location)
-    return file_system.makeQualified(location).toString()
 
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder below ``parent`` that disappears when the application ends."""
-    path = make_folder(spark, f"{parent}/loadline-{uuid.uuid4().hex}")
+    path = f"{parent}/loadline-{uuid.uuid4().hex}"
     file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
 

@@ -32,7 +32,8 @@ def load_uploads(lines: DataFrame, folder: str) -> JobResult:
     bad_lines = parsed.where(~is_good).select("file_id", "file_name", "line_no", "status", "line")
     write_table(bad_lines, folder, QUARANTINE)
     rows = parsed.select("file_id", "line_no", "status", *schemas.HISTORY_DAY)
-    return finished("History load", rows, **tally(parsed, "status"))
+    counts = tally(parsed, "status")
+    return finished("History load", rows, ok_lines=counts.pop(history_csv.OK, 0), quarantined=counts)
 
 
 def merge_uploads(stored: DataFrame, lines: DataFrame, folder: str) -> JobResult:
@@ -56,10 +57,9 @@ def export_labelled(history: DataFrame, folder: str) -> JobResult:
 
     A line break inside a career, the only free text left, is written as a space.
     """
-    labelled = label_days(history)
     path = f"{folder}/{EXPORT}"
     (
-        labelled.orderBy(*map(F.asc_nulls_last, (*DAY_KEY, "record_id")))
+        label_days(history.orderBy(*map(F.asc_nulls_last, (*DAY_KEY, "record_id"))))
         .withColumn("career", F.translate("career", "\r\n", "  "))
         .select(*schemas.HISTORY_DAY)
         .toDF(*schemas.HISTORY_HEADER)
@@ -70,7 +70,7 @@ def export_labelled(history: DataFrame, folder: str) -> JobResult:
     exported, *_ = read_back.agg(F.count("*"), *map(F.count, read_back.columns)).first()
     if exported != (expected := history.count()):
         raise RuntimeError(f"{path} holds {exported} rows instead of {expected}")
-    return finished("History export", labelled, exported=exported)
+    return finished("History export", label_days(history), exported=exported)
 
 
 def feature_table(spark: SparkSession, folder: str) -> VersionedTable:

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from loadline.operators.skew import SLICE, hot_keys, with_slice
 from loadline.schemas import ddl
-from loadline.session import block_entries
+from loadline.session import block_entries, parallelism
 from loadline.workspace import materialize
 
+BLOCK = "_block"
+
 # A claim is for `parcels` slots of an entry's district number `pref`, after the `skipped` slots
 # that others take.
 CLAIM = {"pref": "int", "district": "string", "skipped": "bigint", "parcels": "int"}
@@ -37,46 +39,50 @@ class Block(NamedTuple):
 
 @dataclass(frozen=True)
 class Blocks:
-    """Entries with their block. ``divided`` tells whether any plan has more than one."""
+    """Entries with their BLOCK. ``divided`` tells whether any plan lies in more than one."""
 
     entries: DataFrame
     scope: tuple[str, ...]
     turn: str
     divided: bool
 
-    @property
-    def key(self) -> list[str]:
-        return [*self.scope, SLICE]
-
     def deal(self, stock: DataFrame, loads: Callable[[Block], np.ndarray]) -> DataFrame:
         """Claims of all blocks, where ``loads`` chooses the number of parcels on each edge.
 
-        ``stock`` has a row per block and district, with ``stock`` and the ``skipped`` before it.
+        ``stock`` has a row per block and pool, with its ``stock`` and the slots ``skipped`` before.
         """
-        turn = self.turn
+        scope, turn = self.scope, self.turn
         carried = {name: kind for name, kind in self.entries.dtypes if name != "districts"}
 
         def deal_block(entries: pa.Table, block_stock: pa.Table) -> pa.Table:
-            return _claims(entries.sort_by(turn), block_stock, loads)
+            return _claims(entries.sort_by(turn), block_stock, scope, loads)
 
         # Both sides descend from the entries; toDF gives them columns that Spark can tell apart.
-        sides = self.entries, stock.select(*self.key, "district", "stock", "skipped")
-        entry_groups, stock_groups = (side.toDF(*side.columns).groupBy(*self.key) for side in sides)
+        sides = self.entries, stock.select(BLOCK, *scope, "district", "stock", "skipped")
+        entry_groups, stock_groups = (side.toDF(*side.columns).groupBy(BLOCK) for side in sides)
         both = entry_groups.cogroup(stock_groups)
         return both.applyInArrow(deal_block, ddl({**carried, **CLAIM}))
 
 
 def in_blocks(entries: DataFrame, scope: Sequence[str] = (), turn: str = "roster_seq") -> Blocks:
-    """Cut the entries of every plan that is too large for one task into ranges of ``turn``."""
+    """Cut plans that are too large for one task into ranges of ``turn``, and pack the others.
+
+    The ranges are numbered upwards from 0 in the order of their turns. Small plans share blocks
+    with negative numbers, which saves a call into Python for each little depot.
+    """
+    spark = entries.sparkSession
     able = materialize(entries.where((F.col("capacity") > 0) & (F.size("districts") > 0)))
-    limit = block_entries(entries.sparkSession)
+    count, limit = able.count(), block_entries(spark)
     plan = F.xxhash64(F.lit(0), *scope)
-    large = hot_keys(able.select(plan.alias("plan")), "plan", limit)
+    shared_block = -1 - F.pmod(plan, F.lit(max(parallelism(spark), 4 * count // limit)))
+    large = hot_keys(able.select(plan.alias("plan")), "plan", limit) if count > limit else {}
     if large:
-        able = with_slice(able, turn, math.ceil(sum(large.values()) / limit), plan.isin(*large))
+        is_large = plan.isin(*large)
+        sliced = with_slice(able, turn, math.ceil(sum(large.values()) / limit), among=is_large)
+        able = sliced.withColumn(BLOCK, F.when(is_large, F.col(SLICE)).otherwise(shared_block))
     else:
-        able = able.withColumn(SLICE, F.lit(0))
-    return Blocks(able, tuple(scope), turn, divided=bool(large))
+        able = able.withColumn(BLOCK, shared_block)
+    return Blocks(able.drop(SLICE), tuple(scope), turn, divided=bool(large))
 
 
 def sums_before(groups: np.ndarray, amounts: np.ndarray) -> np.ndarray:
@@ -88,11 +94,20 @@ def sums_before(groups: np.ndarray, amounts: np.ndarray) -> np.ndarray:
     return result
 
 
-def _claims(entries: pa.Table, stock: pa.Table, loads: Callable[[Block], np.ndarray]) -> pa.Table:
+def _pool_names(scope: pa.Table, districts: pa.Array) -> pa.Array:
+    """Names that tell one plan's district from the same district in another plan."""
+    return pc.binary_join_element_wise(*(c.cast(pa.string()) for c in scope.columns), districts, "/")
+
+
+def _claims(
+    entries: pa.Table, stock: pa.Table, scope: Sequence[str], loads: Callable[[Block], np.ndarray]
+) -> pa.Table:
     lists = entries["districts"].combine_chunks()
     entry = pc.list_parent_indices(lists).to_numpy()
-    district = pc.index_in(lists.flatten(), stock["district"]).fill_null(-1).to_numpy()
     pref = np.arange(len(entry)) - np.searchsorted(entry, entry) + 1
+    covered = _pool_names(entries.select(scope).take(entry), lists.flatten())
+    in_stock = _pool_names(stock.select(scope), stock["district"])
+    district = pc.index_in(covered, in_stock).fill_null(-1).to_numpy()
 
     stocked = district >= 0
     entry, district, pref = entry[stocked], district[stocked], pref[stocked]

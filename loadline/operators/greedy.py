@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadline.functions.basics import or_else
-from loadline.operators.blocks import Block, Blocks, in_blocks
+from loadline.operators.blocks import BLOCK, Block, Blocks, in_blocks
 from loadline.operators.ordered import sum_before
-from loadline.operators.skew import SLICE
 from loadline.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -38,7 +37,7 @@ def claim_in_turn(
     """
     blocks = in_blocks(entries, scope, turn)
     stock = (
-        blocks.entries.select(*blocks.key, F.explode("districts").alias("district"))
+        blocks.entries.select(BLOCK, *scope, F.explode("districts").alias("district"))
         .distinct()
         .join(pools, [*scope, "district"])
         .withColumns({"stock": F.col("pool_size"), "skipped": F.lit(0).cast("bigint")})
@@ -50,12 +49,13 @@ def claim_in_turn(
 
 def _true_stock(blocks: Blocks, untouched: DataFrame) -> DataFrame:
     """What each block finds in each of its districts after all earlier blocks."""
-    line = [*blocks.key, "district"]
+    pool = [*blocks.scope, "district"]
+    line = [BLOCK, *pool]
     ledger = untouched.withColumn("drawn", F.lit(0))
-    stale = ledger.select(*blocks.key).distinct()
+    stale = ledger.select(BLOCK).distinct()
     for passes in itertools.count(1):
-        replay = dataclasses.replace(blocks, entries=blocks.entries.join(stale, blocks.key, "semi"))
-        stale_lines = ledger.join(stale, blocks.key, "semi").drop("drawn")
+        replay = dataclasses.replace(blocks, entries=blocks.entries.join(stale, BLOCK, "semi"))
+        stale_lines = ledger.join(stale, BLOCK, "semi").drop("drawn")
         draws = (
             replay.deal(stale_lines, _loads_in_turn)
             .groupBy(*line)
@@ -63,16 +63,16 @@ def _true_stock(blocks: Blocks, untouched: DataFrame) -> DataFrame:
         )
         ledger = materialize(
             stale_lines.join(draws, line, "left")
-            .unionByName(ledger.join(stale, blocks.key, "anti"))
+            .unionByName(ledger.join(stale, BLOCK, "anti"))
             .withColumn("drawn", or_else("drawn", 0))
-            .withColumn("skipped", sum_before("drawn", [*blocks.scope, "district"], [SLICE]))
+            .withColumn("skipped", sum_before("drawn", pool, [BLOCK]))
             .withColumn("stock", F.greatest(F.col("pool_size") - F.col("skipped"), F.lit(0)))
         )
         overdrawn = ledger.where(F.col("drawn") > F.col("stock"))
         if overdrawn.isEmpty():
             log.info("The blocks of the roster agreed after %d passes", passes)
             return ledger
-        stale = overdrawn.select(*blocks.key).distinct()
+        stale = overdrawn.select(BLOCK).distinct()
 
 
 def _loads_in_turn(block: Block) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadline.functions.basics import or_else
-from loadline.operators.blocks import Block, in_blocks, sums_before
+from loadline.operators.blocks import BLOCK, Block, in_blocks, sums_before
 from loadline.operators.ordered import sum_before, total_before
 from loadline.operators.skew import SLICE
 from loadline.workspace import materialize
@@ -32,7 +32,7 @@ def claim_most(entries: DataFrame, pools: DataFrame) -> DataFrame:
     # Blocks drawn by lot each resemble the whole fleet, so proportional shares suit them.
     blocks = in_blocks(entries.withColumn("lot", F.xxhash64("roster_seq")), turn="lot")
     edges = blocks.entries.select(
-        SLICE,
+        BLOCK,
         "roster_seq",
         "driver_id",
         "capacity",
@@ -40,10 +40,10 @@ def claim_most(entries: DataFrame, pools: DataFrame) -> DataFrame:
         F.explode("districts").alias("district"),
     )
     if not blocks.divided:
-        return blocks.deal(_shares(edges, pools), _largest_loads).select(*_CLAIM)
+        return blocks.deal(_shares(edges, pools), largest_loads).select(*_CLAIM)
 
     pools = materialize(pools)
-    first = blocks.deal(_shares(edges, pools), _largest_loads)
+    first = blocks.deal(_shares(edges, pools), largest_loads)
     edges = materialize(
         edges.drop("choices")
         .join(first.select("roster_seq", "district", "parcels"), ["roster_seq", "district"], "left")
@@ -58,13 +58,13 @@ def claim_most(entries: DataFrame, pools: DataFrame) -> DataFrame:
 def _shares(edges: DataFrame, pools: DataFrame) -> DataFrame:
     """Divide each pool among the blocks by the capacity that they would spread over it."""
     demand = F.ceil(F.sum(F.col("capacity") / F.col("choices")))
-    before = sum_before("demand", ["district"], [SLICE])
+    before = sum_before("demand", ["district"], [BLOCK])
     total = F.sum("demand").over(Window.partitionBy("district"))
     start, end = (
         F.floor(F.col("pool_size") * (part / total)) for part in (before, before + F.col("demand"))
     )
     return (
-        edges.groupBy(SLICE, "district")
+        edges.groupBy(BLOCK, "district")
         .agg(demand.alias("demand"))
         .join(pools, "district")
         .withColumns({"skipped": start, "stock": end - start})
@@ -123,7 +123,7 @@ def _push(routed: DataFrame, free: DataFrame, depth: int) -> DataFrame:
     asks = here & (F.col("route.district") == F.col("district")) & (F.col("room") > 0)
     offers = here & (F.col("route.depth") < depth) & (F.col("parcels") > 0)
     orders = routed.where(asks | offers).select(
-        SLICE,
+        F.col(BLOCK).alias(SLICE),
         "roster_seq",
         "district",
         F.when(asks, 1).otherwise(-1).alias("sign"),
@@ -150,7 +150,7 @@ def _push(routed: DataFrame, free: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _largest_loads(block: Block) -> np.ndarray:
+def largest_loads(block: Block) -> np.ndarray:
     """Run waves inside one block until its share of the stock allows no more."""
     entry, district = block.entry, block.district
     load = np.zeros(len(entry), dtype=np.int64)

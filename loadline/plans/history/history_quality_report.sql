@@ -15,6 +15,8 @@ WITH checked AS (
                OR condition_status NOT IN ('위험', '불안', '좋음') AS unknown_answer,
            capacity_label IS NULL AS no_label
     FROM {{finite_history}}
+    UNION ALL BY NAME
+    SELECT NULL AS driver_id
 )
 SELECT check_name, count(*) FILTER (fails) AS failing_rows,
        count(DISTINCT driver_id) FILTER (fails) AS drivers

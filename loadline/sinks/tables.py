@@ -3,6 +3,8 @@
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from pathlib import PurePosixPath
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +17,14 @@ from loadline.operators.ordered import latest
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a table in place of the one from an earlier run, and return it as written."""
-    path = f"{folder}/{name}"
+    spark, path = rows.sparkSession, f"{folder}/{name}"
+    if files.exists(spark, path):
+        # Spark clears the target before it reads, which would destroy an input for good.
+        target = PurePosixPath(urlparse(files.uri(spark, path)).path)
+        if any(PurePosixPath(urlparse(f).path).is_relative_to(target) for f in rows.inputFiles()):
+            raise ValueError(f"{path} is an input of this job; choose another output folder")
     rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @dataclass(frozen=True)

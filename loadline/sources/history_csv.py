@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loadline import schemas
 from loadline.functions.basics import all_of, finite, nonempty
 from loadline.operators.ordered import sum_before
+from loadline.session import parallelism
 from loadline.sources.uploads import upload_id
 from loadline.workspace import materialize
 
@@ -107,8 +108,11 @@ def _row_number() -> Column:
 
 
 def archive_lines(history_files: DataFrame) -> DataFrame:
-    """The same as ``folder_lines``, from a table that holds each file's text."""
-    lines = F.split(F.regexp_replace("csv_text", "^﻿", ""), r"\r?\n")
+    """The same as ``folder_lines``, from a table that holds each file's text.
+
+    The lines are dealt out anew, so that a huge file is not checked by a single task.
+    """
+    lines = F.split(F.regexp_replace("csv_text", r"^\x{FEFF}", ""), r"\r?\n")
     return (
         history_files.withColumn("lines", lines)
         .withColumn("header_ok", F.get("lines", 0) == HEADER_LINE)
@@ -120,6 +124,7 @@ def archive_lines(history_files: DataFrame) -> DataFrame:
             F.posexplode("lines").alias("line_no", "line"),
         )
         .withColumn("line_no", F.col("line_no") + 1)
+        .repartition(parallelism(history_files.sparkSession), "file_id", "line_no")
     )
 
 

@@ -1,6 +1,7 @@
 """Folders of uploaded files: their ids, and restoring them from an archive table."""
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -22,10 +23,11 @@ def restore_uploads(archive: DataFrame, key: str, content: str, folder: str, suf
 
     Executors write straight to the folder. A retried task writes the same bytes again.
     """
-    uri = files.make_folder(archive.sparkSession, folder)
+    files.make_folder(archive.sparkSession, folder)
+    uri = files.uri(archive.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri.replace(" ", "%20"))
+        file_system, root = FileSystem.from_uri(quote(uri, safe="%/:@"))
         for batch in batches:
             for name, data in zip(batch[key].to_pylist(), batch[content]):
                 with file_system.open_output_stream(f"{root}/{name}{suffix}") as stream:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from loadline import files
+from loadline.frames import small_table, spread
 from loadline.schemas import PARCEL_HEADERS
 from loadline.sources import xlsx
 from loadline.sources.uploads import restore_uploads, upload_id
@@ -37,11 +39,18 @@ def restore(archive: DataFrame, folder: str) -> None:
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``*.xlsx`` files of a folder, as ``workbook_id``, ``file_name`` and ``xlsx``."""
-    return _as_workbooks(spark.read.load(folder, "binaryFile", pathGlobFilter="*.xlsx"))
+    scan = spark.read.load(folder, "binaryFile", pathGlobFilter="*.xlsx")
+    return _as_workbooks(scan).union(empty_uploads(spark, folder))
+
+
+def empty_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The uploads of zero bytes. No scan returns them, yet they have to be rejected."""
+    rows = [{"path": path, "content": b""} for path in files.empty_files(spark, f"{folder}/*.xlsx")]
+    return _as_workbooks(small_table(spark, "path string, content binary", rows))
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The same as ``read_folder``, as a stream. Files must be moved into the folder complete."""
+    """The non-empty workbooks of a folder as a stream. Files must be moved into it complete."""
     reader = spark.readStream.option("pathGlobFilter", "*.xlsx")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -73,6 +82,8 @@ def open_workbooks(workbooks: DataFrame, with_parcels: bool = True) -> DataFrame
         yield pa.RecordBatch.from_pylist(pending, _OPENED)
 
     columns = workbooks.select("workbook_id", "file_name", "xlsx")
+    if not columns.isStreaming:
+        columns = spread(columns, "workbook_id")
     return columns.mapInArrow(open_all, from_arrow_schema(_OPENED))
 
 

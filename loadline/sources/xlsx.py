@@ -20,6 +20,8 @@ UNREADABLE = (
     ValueError,
 )
 
+_LAST_ROW = 1_048_576
+
 
 def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
     """Yield each row's number with its non-empty cells, by column number."""
@@ -33,6 +35,8 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
         row_no = 0
         for row in _elements(archive, parts[tabs[0]["id"]], "row"):
             row_no = int(row.get("r", row_no + 1))
+            if not 1 <= row_no <= _LAST_ROW:
+                raise ValueError(f"A sheet has no row {row_no}")
             yield row_no, _cells(row, shared)
 
 

@@ -9,7 +9,6 @@ from loadline.jobs.fleet_plan import fleet_entries
 from loadline.models.scoring import CapacityModels
 from loadline.operators.allocation import at_base_capacity
 from loadline.sources.tables import Tables
-from loadline.sources.workbooks import watch_folder
 from loadline.streaming import health, history, parcels, receipts
 from loadline.streaming.job import StreamJob
 
@@ -33,8 +32,7 @@ class Feeds:
         return self.tables.stream(table, self.files_per_batch)
 
     def product_intake(self, uploads: str) -> StreamJob:
-        arriving = watch_folder(self.tables.spark, uploads, self.files_per_batch)
-        return parcels.product_intake(arriving, self.folder)
+        return parcels.product_intake(self.tables.spark, uploads, self.folder, self.files_per_batch)
 
     def district_arrivals(self) -> StreamJob:
         return parcels.district_arrivals(self._stream("unassigned_products"), self.folder)

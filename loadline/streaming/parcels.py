@@ -1,8 +1,9 @@
 """Streams over arriving workbooks and parcels."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadline.frames import stack
 from loadline.functions.districts import district_of
 from loadline.functions.times import hour_start
 from loadline.operators.allocation import roster_order_claims
@@ -19,15 +20,21 @@ _PARCEL = "product_seq bigint, product_id bigint, district string"
 _ASSIGN_REQUEST = f"{_PARCEL}, roster_seq bigint, driver_id bigint, payload string"
 
 
-def product_intake(uploads: DataFrame, folder: str) -> StreamJob:
-    """Append each arriving workbook's create requests; the result sums the outbox up by district."""
-    spark = uploads.sparkSession
+def product_intake(
+    spark: SparkSession, uploads: str, folder: str, files_per_batch: int | None = None
+) -> StreamJob:
+    """Append each arriving workbook's create requests; the result sums them up by district."""
     requests = VersionedTable(spark, f"{folder}/{outbox.REQUESTS}", _CREATE_REQUEST)
     rejected = VersionedTable(spark, f"{folder}/rejected_workbooks", _REJECTION)
 
     def commit(batch: DataFrame, version: int) -> None:
         opened = materialize(batch)
-        rejected.write(workbooks.rejections(opened), version)
+        newly_empty = (
+            workbooks.empty_uploads(spark, uploads)
+            .join(rejected.read(before=version), "workbook_id", "anti")
+            .withColumn("status", F.lit(workbooks.UNREADABLE))
+        )
+        rejected.write(stack(workbooks.rejections(opened), newly_empty), version)
         requests.write(workbooks.parcel_rows(opened).select("*", outbox.create_payload()), version)
 
     def result() -> DataFrame:
@@ -43,7 +50,8 @@ def product_intake(uploads: DataFrame, folder: str) -> StreamJob:
             )
         )
 
-    return StreamJob(workbooks.open_workbooks(uploads), folder, commit, result)
+    arriving = workbooks.watch_folder(spark, uploads, files_per_batch)
+    return StreamJob(workbooks.open_workbooks(arriving), folder, commit, result)
 
 
 def district_arrivals(products: DataFrame, folder: str) -> StreamJob:
@@ -80,6 +88,6 @@ def live_assignment(products: DataFrame, entries: DataFrame, folder: str) -> Str
         rooms.write(claims.groupBy("roster_seq", "capacity").agg(room), version)
 
     def result() -> DataFrame:
-        return requests.read().drop("payload").unionByName(unassigned.read(), allowMissingColumns=True)
+        return stack(requests.read().drop("payload"), unassigned.read())
 
     return StreamJob(waiting_parcels(products), folder, commit, result)

@@ -51,7 +51,7 @@ def create_confirmations(staged: DataFrame, receipts: DataFrame, folder: str) ->
     )
 
     def commit(batch: DataFrame, version: int) -> None:
-        new_rows = batch.where(F.isnull("sent_at")).drop("sent_at")
+        new_rows = batch.where(F.isnotnull("uploaded_at")).drop("sent_at")
         new_receipts = batch.where(F.isnotnull("sent_at")).select("row_id", "sent_at")
         touched = rows.read(before=version, among=batch).unionByName(new_rows, allowMissingColumns=True)
         waiting = early.read(before=version).join(new_rows, "row_id", "semi")

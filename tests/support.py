@@ -1,16 +1,20 @@
 """Helpers for building small tables and comparing results."""
 
+import contextlib
 import datetime
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from loadline import schemas
+from loadline.frames import small_table
 
 NOON = datetime.datetime(2026, 6, 1, 12)
 MONDAY = NOON.date()
@@ -42,7 +46,29 @@ def arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(name, rows), schemas.ddl(schemas.TABLES[name]))
+    return small_table(spark, schemas.ddl(schemas.TABLES[name]), list(rows))
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    names = StructType.fromDDL(schema).names
+    return small_table(spark, schema, [dict(zip(names, row)) for row in rows])
+
+
+@contextlib.contextmanager
+def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+    for key, value in values.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
 
 
 def add_file(folder: Path, name: str, rows: Iterable[dict]) -> None:

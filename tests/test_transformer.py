@@ -1,0 +1,50 @@
+"""The patch transformer: its gradients, and its training on several replicas."""
+
+from functools import partial
+from statistics import pvariance
+
+import numpy as np
+import pytest
+
+from loadline.jobs import training
+from loadline.jobs.fleet_plan import fleet_features
+from loadline.models.network import Pass, Shape, initial_weights
+from loadline.models.scoring import CapacityModels, load_sequence_model
+from loadline.models.store import ModelStore
+from loadline.models.transformer import TransformerTrainer
+from loadline.plans.catalog import sql_for
+from tests.support import records, run_sql, settings, tuples
+
+
+def test_gradients_equal_finite_differences():
+    random, shape = np.random.default_rng(0), Shape(5, 3, layers=2, heads=2, width=8, hidden=12)
+    weights = {name: w + random.uniform(-0.5, 0.5, w.shape) for name, w in initial_weights(shape, 0).items()}
+    patches, levels, pull = random.normal(size=(6, 15)), random.normal(size=(6, 6)), random.normal(size=6)
+
+    def objective(name: str, nudge: np.ndarray) -> float:
+        nudged = {**weights, name: weights[name] + nudge}
+        return Pass(shape, nudged, training=True).predict(patches, levels) @ pull
+
+    forward = Pass(shape, weights, training=True)
+    forward.predict(patches, levels)
+    gradients = forward.gradients(pull)
+    assert set(gradients) == {name for name in weights if not name.endswith((".mean", ".variance"))}
+    for name, gradient in gradients.items():
+        nudge = random.normal(0, 1e-6, gradient.shape)
+        change = (objective(name, nudge) - objective(name, -nudge)) / 2
+        assert (gradient * nudge).sum() == pytest.approx(change, rel=1e-5, abs=1e-12), name
+
+
+def test_replicas_learn_together_and_the_saved_network_serves(sample, models, tmp_path):
+    history, store = sample.read("driver_history"), ModelStore(sample.spark, str(tmp_path))
+    small = partial(TransformerTrainer, batch_size=16, layers=1, heads=2, width=16, hidden=32)
+    with settings(sample.spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
+        losses = records(training.train_in_epochs(history, store, small, epochs=4).rows)
+
+    targets = run_sql(sql_for("sequence_samples"), sample.folder)["target_capacity"].to_pylist()
+    assert losses[-1]["train_mse"] < losses[0]["train_mse"]
+    assert losses[-1]["validation_mse"] < pvariance(targets) / 2
+
+    served = CapacityModels(models.forest, load_sequence_model(store)).score(fleet_features(sample))
+    predictions = [value for (value,) in tuples(served.where("has_health"), "sequence_pred")]
+    assert len(set(predictions)) > 3 and all(5 < value < 30 for value in predictions)
