@@ -22,7 +22,6 @@ PLAN = "plan"
 ENTRIES = "entries"
 
 _RUN = ("run_id",)
-_COURIER_IN_RUN = ("run_id", "driver_id")
 
 
 def check_runs(responses: DataFrame, folder: str) -> JobResult:
@@ -34,14 +33,15 @@ def check_runs(responses: DataFrame, folder: str) -> JobResult:
     return finished("Run check", runs, **counts.first().asDict())
 
 
-def run_entries(responses: DataFrame, runs: DataFrame) -> DataFrame:
-    """The roster entries of the given runs, each with the profile that its own run fetched."""
-    return roster_entries(fetched.rosters(responses, runs), fetched.profiles(responses), _COURIER_IN_RUN)
+def run_entries(responses: DataFrame, runs: DataFrame, health: DataFrame | None = None) -> DataFrame:
+    """The roster entries of the given runs, each with what its own run fetched."""
+    roster, profiles = fetched.rosters(responses, runs), fetched.profiles(responses)
+    return roster_entries(roster, profiles, health, on=("run_id", "driver_id"))
 
 
 def run_features(responses: DataFrame, runs: DataFrame, window: int = WINDOW) -> DataFrame:
-    snapshots = fetched.health_snapshots(responses)
-    return with_serving_features(run_entries(responses, runs), snapshots, _COURIER_IN_RUN, window)
+    entries = run_entries(responses, runs, fetched.health_snapshots(responses))
+    return with_serving_features(entries, window)
 
 
 def plan_depots(responses: DataFrame, models: CapacityModels | None, folder: str) -> JobResult:
@@ -57,7 +57,7 @@ def plan_depots(responses: DataFrame, models: CapacityModels | None, folder: str
         entries = models.score(run_features(responses, runs, models.window)).select(*_RUN, *ENTRY)
     else:
         entries = at_base_capacity(run_entries(responses, runs), _RUN)
-    listed = fetched.parcel_lists(responses.join(runs, "run_id", "semi"))
+    listed = fetched.parcel_lists(responses).join(runs, "run_id", "semi")
     entries, parcels = materialize_all(entries, waiting_parcels(listed, scope=_RUN))
 
     claims = materialize(roster_order_claims(entries, parcels, _RUN))

@@ -28,7 +28,8 @@ IDLE = "idle_drivers"
 LEFTOVERS = "leftover_products"
 RESUMED = "resumed_requests"
 
-INPUTS = ("roster", "driver_profiles", "driver_health", "unassigned_products")
+COURIER_TABLES = ("roster", "driver_profiles", "driver_health")
+INPUTS = (*COURIER_TABLES, "unassigned_products")
 ASSIGNMENT = ("product_seq", "product_id", "district", "roster_seq", "driver_id")
 
 
@@ -36,9 +37,12 @@ def fleet_entries(tables: Tables, rule: DistrictRule = district_of) -> DataFrame
     return roster_entries(tables.read("roster"), tables.read("driver_profiles"), rule=rule)
 
 
-def fleet_features(tables: Tables, window: int = WINDOW, rule: DistrictRule = district_of) -> DataFrame:
-    snapshots = stored_health(tables.read("driver_health"))
-    return with_serving_features(fleet_entries(tables, rule), snapshots, window=window)
+def fleet_features(
+    tables: Tables, window: int = WINDOW, rule: DistrictRule = district_of
+) -> DataFrame:
+    roster, profiles, health = map(tables.read, COURIER_TABLES)
+    entries = roster_entries(roster, profiles, stored_health(health), rule=rule)
+    return with_serving_features(entries, window)
 
 
 def fleet_parcels(tables: Tables, rule: DistrictRule = district_of) -> DataFrame:

@@ -35,24 +35,23 @@ DEFAULT_WORK_HOURS = 4.0
 ASSUMED_DELIVERIES_MEAN = 15.0
 ASSUMED_DELIVERIES_STD = 2.0
 
-COURIER = ("driver_id",)
 SERVING_COLUMNS = ("roster_seq", "driver_id", "base", "has_health", "wish", *FEATURES, "seq")
 
 
 def roster_entries(
     roster: DataFrame,
     profiles: DataFrame,
-    on: Sequence[str] = COURIER,
+    health: DataFrame | None = None,
+    on: Sequence[str] = ("driver_id",),
     rule: DistrictRule = district_of,
 ) -> DataFrame:
-    """Valid roster rows with their profile, ``career``, ``base`` and ordered ``districts``.
+    """Valid roster rows with profile and health, ``career``, ``base`` and ordered ``districts``.
 
     The profile's career overrides the roster's if it states one. Fetched profiles list their
     ``stated`` fields, so there even a null overrides; in a stored profile null means unstated.
     """
-    states_career = (
-        F.array_contains("stated", "career") if "stated" in profiles.columns else F.isnotnull("career")
-    )
+    is_fetched = "stated" in profiles.columns
+    states_career = F.array_contains("stated", "career") if is_fetched else F.isnotnull("career")
     shared = ("career", "regions", "residence")
     listed = roster.where(is_courier()).withColumnsRenamed({c: f"roster_{c}" for c in shared})
     described = (
@@ -60,18 +59,21 @@ def roster_entries(
         .withColumns({"states_career": states_career, "has_profile": F.lit(True)})
         .withColumnsRenamed({c: f"profile_{c}" for c in shared})
     )
-    career = F.when(F.col("states_career"), F.col("profile_career")).otherwise(F.col("roster_career"))
+    if health is not None:
+        # The roster then takes part in one join only. Should a courier be listed very often,
+        # adaptive execution can split that, but not two joins in a row on the same key.
+        described = described.join(health, list(on), "full")
+    profile_career, roster_career = F.col("profile_career"), F.col("roster_career")
     residence = F.coalesce(nonempty("profile_residence"), "roster_residence")
+    derived = {
+        "has_profile": or_else("has_profile", False),
+        "base": base_capacity(),
+        "districts": covered_districts("roster_regions", "profile_regions", residence, rule),
+    }
     return (
         listed.join(described, list(on), "left")
-        .withColumn("career", career)
-        .withColumns(
-            {
-                "has_profile": or_else("has_profile", False),
-                "base": base_capacity(),
-                "districts": covered_districts("roster_regions", "profile_regions", residence, rule),
-            }
-        )
+        .withColumn("career", F.when(F.col("states_career"), profile_career).otherwise(roster_career))
+        .withColumns(derived)
         .drop("stated", "states_career")
     )
 
@@ -85,12 +87,10 @@ def stored_health(health: DataFrame) -> DataFrame:
     )
 
 
-def with_serving_features(
-    entries: DataFrame, snapshots: DataFrame, on: Sequence[str] = COURIER, window: int = WINDOW
-) -> DataFrame:
+def with_serving_features(entries: DataFrame, window: int = WINDOW) -> DataFrame:
     """Add both models' inputs from a single day, which stands in for the whole window.
 
-    ``snapshots`` already have their defaults; an entry without a snapshot gets all of them.
+    Health snapshots come with their defaults; an entry without a snapshot gets all of them here.
     """
     unreported = F.isnull("has_health")
     filled = {
@@ -109,8 +109,7 @@ def with_serving_features(
     }
     today = F.array("step", "heart_rate", "work_hours_mean_7", "deliveries_mean_7")
     return (
-        entries.join(snapshots, list(on), "left")
-        .withColumns(filled)
+        entries.withColumns(filled)
         .withColumns(features)
         .withColumn("seq", F.array_repeat(today, window))
     )

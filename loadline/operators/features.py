@@ -13,6 +13,7 @@ from loadline.functions.basics import all_present, finite_numbers, or_else
 from loadline.functions.capacity import base_capacity
 from loadline.functions.encoding import bmi, codes
 from loadline.operators.ordered import last_rows, look_back
+from loadline.operators.skew import lookup
 from loadline.workspace import materialize
 
 WINDOW = 7
@@ -56,7 +57,11 @@ def workload_statistics() -> dict[str, Column]:
     return dict(zip(STATISTICS, aggregates))
 
 
-def reading() -> Column:
+def _day_number() -> Column:
+    return or_else(F.unix_date("work_date"), _AFTER_ALL_DATES)
+
+
+def _reading() -> Column:
     """One row's channels as an array, in which a missing value keeps its place."""
     return F.array(*(F.col(channel).cast("double") for channel in CHANNELS))
 
@@ -76,21 +81,19 @@ def samples(
         frame = ordering.rowsBetween(-window, -1)
         return {
             **{name: value.over(frame) for name, value in workload_statistics().items()},
-            "seq": F.collect_list(reading()).over(frame),
+            "seq": F.collect_list(_reading()).over(frame),
             "seq_complete": F.min(all_present(*CHANNELS)).over(frame),
             **(extra(ordering) if extra else {}),
         }
 
-    days = finite_numbers(history.where(F.isnotnull("driver_id"))).withColumn(
-        "_day", or_else(F.unix_date("work_date"), _AFTER_ALL_DATES)
-    )
     own_row = {
+        "_day": _day_number(),
         "bmi": bmi("height", "weight"),
         **codes(),
         "base": base_capacity(),
         TARGET: F.col("capacity_label"),
     }
-    coded = days.withColumns(own_row)
+    coded = finite_numbers(history.where(F.isnotnull("driver_id"))).withColumns(own_row)
     return look_back(coded, "driver_id", "_day", "record_id", window, window_columns).drop("_day")
 
 
@@ -135,13 +138,16 @@ def recent_workload(readings: DataFrame, window: int = WINDOW) -> DataFrame:
 def changed_features(history: DataFrame, is_new: Column, stored: DataFrame) -> DataFrame:
     """The feature rows that new history rows add to a stored table or make stale in it.
 
-    Only couriers with a new row are recomputed. A late row also reaches the days after it, and
-    can give an old row its first full window.
+    A late row also reaches the days after it, and can give an old row its first full window. So a
+    courier is recomputed from the date of their earliest new row on, with one window of lead-in.
     """
-    flagged = history.withColumn("is_new", is_new)
-    couriers = materialize(flagged.where("is_new").select("driver_id").distinct())
+    flagged = history.withColumns({"is_new": is_new, "day": _day_number()})
+    starts = flagged.where("is_new").groupBy("driver_id").agg(F.min("day").alias("first_day"))
+    placed = lookup(flagged, starts, "driver_id", spread_by="record_id", how="inner")
+    is_earlier = F.col("day") < F.col("first_day")
+    lead_in = last_rows(placed.where(is_earlier), ["driver_id"], ["day", "record_id"], WINDOW)
     affected = samples(
-        flagged.join(couriers, "driver_id", "semi"),
+        materialize(lead_in.union(placed.where(~is_earlier))),
         extra=lambda ordering: {"touched": F.max("is_new").over(ordering.rowsBetween(-WINDOW, 0))},
     ).where("touched")
     known = stored.select("record_id", F.lit("update").alias("outcome"))

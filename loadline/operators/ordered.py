@@ -10,6 +10,8 @@ from loadline.functions.basics import ColumnOrName, column
 from loadline.operators.skew import SLICE, hot_keys, with_slice
 from loadline.session import slice_rows
 
+OFFSET = "_offset"
+
 
 def sum_before(weight: ColumnOrName, keys: Sequence[str], order: Sequence[str]) -> Column:
     """Window sum of ``weight`` over the earlier rows of a group that is known to be small."""
@@ -32,18 +34,19 @@ def total_before(
             return rows.withColumn(name, sum_before(weight, keys, order))
         rows = with_slice(rows, order[0], slices)
     sliced_keys = [*keys, SLICE]
-    offsets = (
-        rows.groupBy(*sliced_keys)
-        .agg(F.sum(weight).alias("_total"))
-        .select(*sliced_keys, sum_before("_total", keys, [SLICE]).alias("_offset"))
-    )
     return (
         rows.withColumn(name, sum_before(weight, sliced_keys, order))
-        .join(offsets, sliced_keys)
-        .select(*rows.drop(SLICE).columns, (F.col(name) + F.col("_offset")).alias(name))
+        .join(slice_offsets(rows, keys, weight), sliced_keys)
+        .select(*rows.drop(SLICE).columns, (F.col(name) + F.col(OFFSET)).alias(name))
     )
 
 
+def slice_offsets(rows: DataFrame, keys: Sequence[str], weight: ColumnOrName) -> DataFrame:
+    """Per key and slice, OFFSET: the weight of all the key's earlier slices."""
+    totals = rows.groupBy(*keys, SLICE).agg(F.sum(weight).alias("_total"))
+    return totals.select(*keys, SLICE, sum_before("_total", keys, [SLICE]).alias(OFFSET))
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add ``name``, which numbers the rows of each key from 1."""
     return total_before(rows, keys, order, F.lit(1), name).withColumn(name, F.col(name) + 1)

@@ -4,14 +4,17 @@ Chance comes from a seeded hash of ``record_id``, so the outcome depends neither
 nor on retried tasks. xxhash64 permutes the 64-bit integers, so distinct ids never tie.
 """
 
+import math
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadline.frames import spread
-from loadline.operators.ordered import number_rows
-from loadline.operators.skew import SLICE
+from loadline.operators.ordered import OFFSET, slice_offsets
+from loadline.operators.skew import SLICE, with_slice
 from loadline.session import slice_rows
 
 SEED = 42
@@ -70,30 +73,52 @@ def training_batches(
     samples: DataFrame, epochs: int = EPOCHS, batch_size: int = BATCH_SIZE, seed: int = SEED
 ) -> DataFrame:
     """Batches per epoch and split: train samples in a new random order, validation ones by id."""
-    ids = samples.select("split", "record_id")
-    every_epoch = F.explode(F.sequence(F.lit(1), F.lit(epochs)))
+    slices = math.ceil(samples.count() / slice_rows(samples.sparkSession))
+    train, validation = (
+        samples.where(F.col("split") == split).select("record_id") for split in (TRAIN, VALIDATION)
+    )
+    every_epoch = F.sequence(F.lit(1), F.lit(epochs))
 
-    # Draws are uniform, so their leading bits cut them into even ranges without measuring.
-    slice_bits = max((ids.count() // slice_rows(ids.sparkSession)).bit_length(), 1)
+    # Draws are uniform, so their leading bits cut them into even slices without measuring.
     shuffled = (
-        spread(ids.where(F.col("split") == TRAIN), "record_id")
-        .withColumn("epoch", every_epoch)
-        .select("epoch", "record_id", draw(F.col("epoch"), seed).alias("draw"))
-        .withColumn(SLICE, F.shiftright("draw", 64 - slice_bits))
+        spread(train, "record_id")
+        .withColumn("epoch", F.explode(every_epoch))
+        .withColumn("position", draw(F.col("epoch"), seed))
+        .withColumn(SLICE, F.shiftright("position", 63 - slices.bit_length()).cast("int"))
+    )
+    # The validation batches are laid out once, as epoch 0, and then repeated.
+    in_order = with_slice(validation, "record_id", slices).withColumns(
+        {"epoch": F.lit(0), "position": F.col("record_id")}
+    )
+    is_train = F.col("epoch") > 0
+    return _batches(shuffled.unionByName(in_order), batch_size).select(
+        F.explode(F.when(is_train, F.array("epoch")).otherwise(every_epoch)).alias("epoch"),
+        F.when(is_train, TRAIN).otherwise(VALIDATION).alias("split"),
+        "batch_no",
+        F.size("record_ids").alias("samples"),
+        "record_ids",
     )
-    train = _batches(number_rows(shuffled, ["epoch"], ["draw"], "place"), "epoch", batch_size)
 
-    in_order = number_rows(ids.where(F.col("split") == VALIDATION), ["split"], ["record_id"], "place")
-    validation = _batches(in_order, "split", batch_size).withColumn("epoch", every_epoch)
 
-    return (
-        train.withColumn("split", F.lit(TRAIN))
-        .unionByName(validation)
-        .select("epoch", "split", "batch_no", F.size("record_ids").alias("samples"), "record_ids")
-    )
+def _batches(sliced: DataFrame, batch_size: int) -> DataFrame:
+    """Cut each slice at the batch boundaries, and join the pieces of batches that span slices.
 
+    Only one row per piece goes through the second shuffle, instead of one per sample.
+    """
+
+    def cut(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("position")
+        places = rows[OFFSET][0].as_py() + np.arange(len(rows))
+        batches, starts = np.unique(places // batch_size, return_index=True)
+        pieces = pa.ListArray.from_arrays([*starts, len(rows)], rows["record_id"].combine_chunks())
+        firsts = rows.select(["epoch", "position"]).take(starts)
+        return firsts.append_column("batch_no", [batches + 1]).append_column("piece", pieces)
 
-def _batches(numbered: DataFrame, key: str, batch_size: int) -> DataFrame:
-    batch_no = F.expr(f"(place - 1) div {batch_size} + 1").alias("batch_no")
-    members = F.sort_array(F.collect_list(F.struct("place", "record_id")))
-    return numbered.groupBy(key, batch_no).agg(members["record_id"].alias("record_ids"))
+    pieces_in_order = F.sort_array(F.collect_list(F.struct("position", "piece")))["piece"]
+    return (
+        sliced.join(slice_offsets(sliced, ["epoch"], F.lit(1)), ["epoch", SLICE])
+        .groupBy(SLICE, "epoch")
+        .applyInArrow(cut, "epoch int, position bigint, batch_no bigint, piece array<bigint>")
+        .groupBy("epoch", "batch_no")
+        .agg(F.flatten(pieces_in_order).alias("record_ids"))
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadline.jobs.fleet_plan import fleet_entries, fleet_features, fleet_parcels
+from loadline.jobs.fleet_plan import COURIER_TABLES, fleet_entries, fleet_features, fleet_parcels
 from loadline.operators.allocation import at_base_capacity
 from loadline.operators.entries import SERVING_COLUMNS, with_recent_history
 from loadline.operators.features import STATISTICS
@@ -26,8 +26,7 @@ def serving_features_from_history(spark: SparkSession, data_dir: str) -> DataFra
 
 def roster_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster rows that the plan would skip, serve twice or handle on defaults."""
-    inputs = map(Tables(spark, data_dir).read, ("roster", "driver_profiles", "driver_health"))
-    return quality.roster_problems(*inputs)
+    return quality.roster_problems(*map(Tables(spark, data_dir).read, COURIER_TABLES))
 
 
 def driver_districts(spark: SparkSession, data_dir: str) -> DataFrame:

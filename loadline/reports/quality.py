@@ -109,7 +109,7 @@ def roster_problems(roster: DataFrame, profiles: DataFrame, health: DataFrame) -
         "career_conflict": all_present("roster_career", "profile_career")
         & (base_capacity("roster_career") != base_capacity("profile_career")),
     }
-    entries = roster_entries(roster, profiles).join(stored_health(health), "driver_id", "left")
+    entries = roster_entries(roster, profiles, stored_health(health))
     found = lookup(entries, repeated, "driver_id", spread_by="roster_seq").select(
         "roster_seq", "driver_id", F.explode(names_where(problems)).alias("problem")
     )

@@ -49,8 +49,9 @@ def assigned_vs_delivered(receipts: DataFrame, history: DataFrame) -> DataFrame:
     assigned = past.groupBy("plan_date", "driver_id").agg(
         F.count_distinct("product_id").alias("assigned")
     )
-    plan_dates = past.select(F.col("plan_date").alias("work_date")).distinct()
-    reported = courier_days(history.join(materialize(plan_dates), "work_date", "semi"), "deliveries")
+    # The calendar bounds the number of distinct dates.
+    plan_dates = F.broadcast(past.select(F.col("plan_date").alias("work_date")).distinct())
+    reported = courier_days(history.join(plan_dates, "work_date", "semi"), "deliveries")
     delivered = reported.select(
         F.col("work_date").alias("plan_date"), "driver_id", F.col("deliveries").alias("delivered")
     )

@@ -16,6 +16,8 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A file stream lists each new file in a task of its own, up to this many.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     # The streams accept rows however late they are, so their state has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -4,6 +4,8 @@ A run is one depot. A request may have been retried; its answer with the highest
 is the one that stands.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from loadline.session import slice_rows
 # Each endpoint, and what tells its requests apart within a run.
 ENDPOINTS = {"roster": "page_no", "profile": "driver_id", "health": "driver_id", "products": None}
 EMPTY_IF_NOT_FOUND = ("health", "products")
+_PAGE_SIZE = 50
 
 # The JSON keys that differ from the names of their columns.
 _JSON_KEYS = {
@@ -149,14 +152,18 @@ def last_pages(standing: DataFrame) -> DataFrame:
 
 
 def rosters(responses: DataFrame, runs: DataFrame) -> DataFrame:
-    """The listings of the given runs up to their ``last_page``, numbered from 1 within each run."""
+    """The listings of the given runs up to their ``last_page``, numbered from 1 in each run."""
+    # A run is joined and numbered in slices of pages, which spreads the largest depot.
+    slice_pages = math.ceil(slice_rows(responses.sparkSession) / _PAGE_SIZE)
+    slices = F.sequence(F.lit(0), F.floor(F.col("last_page") / slice_pages))
+    run_slices = runs.select("run_id", "last_page", F.explode(slices).alias(SLICE))
     listings = _data("struct<data array<variant>>")["data"]
     pages = (
         _usable_standing(responses, "roster")
-        .join(runs.select("run_id", "last_page"), "run_id")
+        .withColumn(SLICE, F.floor(F.col("page_no") / slice_pages))
+        .join(run_slices, ["run_id", SLICE])
         .where(F.col("page_no").between(1, F.col("last_page")))
-        .select("run_id", "page_no", F.coalesce(listings, F.array()).alias("listings"))
-        .withColumn(SLICE, F.floor(F.col("page_no") / slice_rows(responses.sparkSession)))
+        .select("run_id", SLICE, "page_no", F.coalesce(listings, F.array()).alias("listings"))
     )
     return (
         total_before(pages, ["run_id"], ["page_no"], F.size("listings"), "before")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from loadline.jobs.fleet_plan import fleet_entries
+from loadline.jobs.fleet_plan import COURIER_TABLES, fleet_entries
 from loadline.models.scoring import CapacityModels
 from loadline.operators.allocation import at_base_capacity
 from loadline.sources.tables import Tables
@@ -46,9 +46,8 @@ class Feeds:
         return health.health_snapshots(self._stream("health_reports"), stored, self.folder)
 
     def capacity_updates(self, models: CapacityModels) -> StreamJob:
-        reports, stored = self._stream("health_reports"), self.tables.read("driver_health")
-        entries = fleet_entries(self.tables)
-        return health.capacity_updates(reports, stored, entries, models, self.folder)
+        stored = map(self.tables.read, COURIER_TABLES)
+        return health.capacity_updates(self._stream("health_reports"), *stored, models, self.folder)
 
     def work_sessions(self) -> StreamJob:
         return health.work_sessions(self._stream("health_reports"), self.folder)

@@ -60,19 +60,24 @@ def health_snapshots(reports: DataFrame, stored: DataFrame, folder: str) -> Stre
 
 
 def capacity_updates(
-    reports: DataFrame, stored: DataFrame, entries: DataFrame, models: CapacityModels, folder: str
+    reports: DataFrame,
+    roster: DataFrame,
+    profiles: DataFrame,
+    stored: DataFrame,
+    models: CapacityModels,
+    folder: str,
 ) -> StreamJob:
     """Keep every entry's capacity current, scoring again only the couriers who report."""
 
-    def capacities(some_entries: DataFrame, snapshots: DataFrame) -> DataFrame:
-        features = with_serving_features(some_entries, stored_health(snapshots), window=models.window)
-        return models.score(features).select(*CAPACITY_COLUMNS)
+    def capacities(listings: DataFrame, snapshots: DataFrame) -> DataFrame:
+        entries = roster_entries(listings, profiles, stored_health(snapshots))
+        return models.score(with_serving_features(entries, models.window)).select(*CAPACITY_COLUMNS)
 
     def rescore(latest: DataFrame) -> DataFrame:
         snapshots = materialize(_over_stored(latest, stored))
-        return capacities(entries.join(snapshots, "driver_id", "semi"), snapshots)
+        return capacities(materialize(roster.join(snapshots, "driver_id", "semi")), snapshots)
 
-    seed = capacities(entries, stored)
+    seed = capacities(roster, stored)
     return upserting(_latest_values(reports), folder, ["roster_seq"], rescore, seed)
 
 
