@@ -138,13 +138,14 @@ def run_night(spark: SparkSession, options: Namespace) -> JobResult:
 
 def run_stream(spark: SparkSession, options: Namespace) -> JobResult:
     """Run a stream until it has caught up, or for good with --every."""
-    build = getattr(Feeds(Tables(spark, options.tables), options.out, options.files_per_batch), options.stream)
+    feeds = Feeds(Tables(spark, options.tables), options.out, options.files_per_batch)
     if options.stream == "product_intake":
-        job = build(_required(options, "uploads"))
+        job = feeds.product_intake(_required(options, "uploads"))
     elif options.stream == "capacity_updates":
-        job = build(CapacityModels.load(ModelStore(spark, _required(options, "models"))))
+        store = ModelStore(spark, _required(options, "models"))
+        job = feeds.capacity_updates(CapacityModels.load(store))
     else:
-        job = build()
+        job = getattr(feeds, options.stream)()
     job.start(options.every).awaitTermination()
     rows = job.result()
     return finished(options.stream, rows, result_rows=rows.count())
@@ -152,7 +153,8 @@ def run_stream(spark: SparkSession, options: Namespace) -> JobResult:
 
 def run_query(spark: SparkSession, options: Namespace) -> JobResult:
     """Write the result of a named query as a table of that name."""
-    rows = write_table(named_queries()[options.query](spark, options.tables), options.out, options.query)
+    query = named_queries()[options.query]
+    rows = write_table(query(spark, options.tables), options.out, options.query)
     return finished(options.query, rows, result_rows=rows.count())
 
 

@@ -11,7 +11,9 @@ from pyspark.sql.types import StructType
 from loadline.session import parallelism
 
 
-def small_table(spark: SparkSession, schema: StructType | str, rows: Sequence[dict] = ()) -> DataFrame:
+def small_table(
+    spark: SparkSession, schema: StructType | str, rows: Sequence[dict] = ()
+) -> DataFrame:
     """A few known rows, or none. Passing them through Arrow spares the start of Python workers."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)
@@ -26,3 +28,8 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     """Before costly work per row, shuffle a scan if it has too few splits to occupy the cluster."""
     tasks = parallelism(scan.sparkSession)
     return scan if scan.rdd.getNumPartitions() >= tasks else scan.repartition(tasks, key)
+
+
+def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
+    """Arrange rows by a unique key alone, so that sums of doubles repeat to the last digit."""
+    return rows.repartition(parallelism(rows.sparkSession), key).sortWithinPartitions(key)

@@ -1,10 +1,15 @@
 """The words of the parcel service. They are data values and match exactly or not at all."""
 
 # The end-of-day questions. Each lists its answers in the order of their codes 0, 1 and 2.
-VOLUME_LOWER, VOLUME_SIMILAR, VOLUME_HIGHER = VOLUMES = ("적었다", "비슷했다", "많았다")
-FATIGUE_NONE, FATIGUE_SOME, FATIGUE_SEVERE = FATIGUES = ("전혀 아니다", "약간 그렇다", "매우 그렇다")
-WISH_LESS, WISH_USUAL, WISH_MORE = WISHES = ("적게", "평소대로", "더 많이")
-CONDITION_DANGER, CONDITION_UNEASY, CONDITION_GOOD = CONDITIONS = ("위험", "불안", "좋음")
+VOLUMES = ("적었다", "비슷했다", "많았다")
+FATIGUES = ("전혀 아니다", "약간 그렇다", "매우 그렇다")
+WISHES = ("적게", "평소대로", "더 많이")
+CONDITIONS = ("위험", "불안", "좋음")
+
+VOLUME_LOWER, VOLUME_SIMILAR, VOLUME_HIGHER = VOLUMES
+FATIGUE_NONE, FATIGUE_SOME, FATIGUE_SEVERE = FATIGUES
+WISH_LESS, WISH_USUAL, WISH_MORE = WISHES
+CONDITION_DANGER, CONDITION_UNEASY, CONDITION_GOOD = CONDITIONS
 
 QUESTIONS = {
     "finish1": VOLUMES,

@@ -33,7 +33,9 @@ def check_runs(responses: DataFrame, folder: str) -> JobResult:
     return finished("Run check", runs, **counts.first().asDict())
 
 
-def run_entries(responses: DataFrame, runs: DataFrame, health: DataFrame | None = None) -> DataFrame:
+def run_entries(
+    responses: DataFrame, runs: DataFrame, health: DataFrame | None = None
+) -> DataFrame:
     """The roster entries of the given runs, each with what its own run fetched."""
     roster, profiles = fetched.rosters(responses, runs), fetched.profiles(responses)
     return roster_entries(roster, profiles, health, on=("run_id", "driver_id"))

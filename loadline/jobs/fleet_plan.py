@@ -97,6 +97,5 @@ def resume_plan(tables: Tables, folder: str) -> JobResult:
     entries = allocation.at_base_capacity(fleet_entries(tables))
     plan = allocation.remainder(entries, fleet_parcels(tables), accepted)
     queued = write_table(plan.select(*ASSIGNMENT, outbox.assign_payload()), folder, RESUMED)
-    return finished(
-        "Resumed planning", queued.drop("payload"), accepted=accepted.count(), requests=queued.count()
-    )
+    counts = {"accepted": accepted.count(), "requests": queued.count()}
+    return finished("Resumed planning", queued.drop("payload"), **counts)

@@ -33,11 +33,12 @@ def load_uploads(lines: DataFrame, folder: str) -> JobResult:
     write_table(bad_lines, folder, QUARANTINE)
     rows = parsed.select("file_id", "line_no", "status", *schemas.HISTORY_DAY)
     counts = tally(parsed, "status")
-    return finished("History load", rows, ok_lines=counts.pop(history_csv.OK, 0), quarantined=counts)
+    ok_lines = counts.pop(history_csv.OK, 0)
+    return finished("History load", rows, ok_lines=ok_lines, quarantined=counts)
 
 
 def merge_uploads(stored: DataFrame, lines: DataFrame, folder: str) -> JobResult:
-    """Write a new history table with the good uploaded lines merged in, one row per courier and day.
+    """Write a new history with the good uploaded lines merged in, one row per courier and day.
 
     The stored table is only read, so a merge that stopped can simply be run again. Inserted days
     get ids above all stored ones, which makes the result a history for the next merge or training.
@@ -46,7 +47,8 @@ def merge_uploads(stored: DataFrame, lines: DataFrame, folder: str) -> JobResult
     uploaded = materialize(parsed.where(F.col("status") == history_csv.OK).drop("line", "status"))
     candidates = stored.unionByName(uploaded, allowMissingColumns=True)
     unkeyed = write_table(candidates.where(~all_present(*DAY_KEY)), folder, UNKEYED)
-    new_id = stored.agg(or_else(F.max("record_id"), 0)).scalar() + 1 + F.monotonically_increasing_id()
+    last_id = stored.agg(or_else(F.max("record_id"), 0)).scalar()
+    new_id = last_id + 1 + F.monotonically_increasing_id()
     merged = merge_days(stored, uploaded).withColumn("record_id", F.coalesce("record_id", new_id))
     rows = write_table(merged, folder, MERGED).select(*schemas.HISTORY_DAY, "outcome")
     return finished("History merge", rows, set_aside=unkeyed.count(), **tally(rows, "outcome"))
@@ -74,7 +76,7 @@ def export_labelled(history: DataFrame, folder: str) -> JobResult:
 
 
 def feature_table(spark: SparkSession, folder: str) -> VersionedTable:
-    """The stored features. Version N covers at least all rows received before the day of ordinal N."""
+    """The stored features. A version is a day's ordinal, and covers all rows received before."""
     return VersionedTable(spark, f"{folder}/{FEATURES}", schemas.ddl(FEATURE_TABLE), ["record_id"])
 
 

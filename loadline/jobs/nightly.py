@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -35,48 +36,58 @@ class Stage(NamedTuple):
     run: Callable[[DataFrame], JobResult]
 
 
-def nightly_stages(tables: Tables, folder: str) -> list[Stage]:
-    store = ModelStore(tables.spark, f"{folder}/models")
-    products, assignments = f"{folder}/products", f"{folder}/assignments"
-    return [
-        Stage("train_sequence_model", "driver_history", lambda rows: training.train_sequence_model(rows, store)),
-        Stage("train_forest", "driver_history", lambda rows: training.train_forest(rows, store)),
-        Stage("ingest_products", "product_workbooks", lambda rows: product_load.load_workbooks(rows, products)),
-        Stage(
-            "assign_tomorrow",
-            "api_responses",
-            lambda rows: depot_plan.plan_depots(rows, CapacityModels.load(store), assignments),
-        ),
-    ]
-
-
 def run_night(tables: Tables, folder: str) -> JobResult:
     """Run the stages in order, recording each in a journal. Give each night its own folder.
 
     Started again on the same folder, it skips the stages that the journal shows as finished. The
     stage that was cut short runs again, which every stage's writes allow.
     """
-    outcomes = []
-    for stage_no, stage in enumerate(nightly_stages(tables, folder), 1):
-        path = f"{folder}/journal/{stage_no}-{stage.name}.json"
-        outcome = files.read_json(tables.spark, path)
-        if outcome and outcome["ok"]:
-            log.info("Skipping %s, which has already finished", stage.name)
-        else:
-            outcome = {"stage_no": stage_no, "stage": stage.name, "ok": False}
-            try:
-                tables.check_columns(stage.table)
-                rows = tables.read(stage.table)
-                result = stage.run(rows)
-                outcome.update(
-                    ok=True, rows_in=rows.count(), rows_out=result.rows.count(), summary=result.summary
-                )
-            except Exception as error:
-                outcome["message"] = str(error)
-                raise StageFailedError(f"Stage {stage.name} failed: {error}") from error
-            finally:
-                files.write_json(tables.spark, path, outcome)
-        outcomes.append(outcome)
+    outcomes = [
+        _run_once(stage_no, stage, tables, folder)
+        for stage_no, stage in enumerate(_stages(tables, folder), 1)
+    ]
     table = small_table(tables.spark, schemas.ddl(_OUTCOME), outcomes)
     summaries = {outcome["stage"]: outcome["summary"] for outcome in outcomes}
     return finished("Nightly run", table, **summaries)
+
+
+def _stages(tables: Tables, folder: str) -> list[Stage]:
+    store = ModelStore(tables.spark, f"{folder}/models")
+
+    def load_products(workbooks: DataFrame) -> JobResult:
+        return product_load.load_workbooks(workbooks, f"{folder}/products")
+
+    def assign(responses: DataFrame) -> JobResult:
+        models = CapacityModels.load(store)
+        return depot_plan.plan_depots(responses, models, f"{folder}/assignments")
+
+    train_sequence = partial(training.train_sequence_model, store=store)
+    train_forest = partial(training.train_forest, store=store)
+    return [
+        Stage("train_sequence_model", "driver_history", train_sequence),
+        Stage("train_forest", "driver_history", train_forest),
+        Stage("ingest_products", "product_workbooks", load_products),
+        Stage("assign_tomorrow", "api_responses", assign),
+    ]
+
+
+def _run_once(stage_no: int, stage: Stage, tables: Tables, folder: str) -> dict:
+    """The stage's outcome: from the journal if it has finished before, or else by running it."""
+    path = f"{folder}/journal/{stage_no}-{stage.name}.json"
+    recorded = files.read_json(tables.spark, path)
+    if recorded and recorded["ok"]:
+        log.info("Skipping %s, which has already finished", stage.name)
+        return recorded
+
+    outcome = {"stage_no": stage_no, "stage": stage.name}
+    try:
+        tables.check_columns(stage.table)
+        rows = tables.read(stage.table)
+        result = stage.run(rows)
+        counts = {"rows_in": rows.count(), "rows_out": result.rows.count()}
+    except Exception as error:
+        files.write_json(tables.spark, path, {**outcome, "ok": False, "message": str(error)})
+        raise StageFailedError(f"Stage {stage.name} failed: {error}") from error
+    outcome.update(ok=True, **counts, summary=result.summary)
+    files.write_json(tables.spark, path, outcome)
+    return outcome

@@ -37,7 +37,7 @@ def load_workbooks(uploads: DataFrame, folder: str) -> JobResult:
 
 
 def resume_load(staged: DataFrame, receipts: DataFrame, folder: str) -> JobResult:
-    """Queue the staged rows that were never accepted. The queue replaces that of the last restart."""
+    """Queue the staged rows that were never accepted, in place of the last restart's queue."""
     tries = (
         create_receipts(receipts)
         .select("row_id", "receipt_id", "sent_at", "http_status")

@@ -17,7 +17,7 @@ class JobResult:
 
 
 def finished(job: str, rows: DataFrame, **summary: object) -> JobResult:
-    log.info("%s finished: %s", job, ", ".join(f"{name}={value}" for name, value in summary.items()))
+    log.info("%s finished: %s", job, summary)
     return JobResult(rows, summary)
 
 

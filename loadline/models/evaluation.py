@@ -1,12 +1,15 @@
-"""Honest error estimates. A random holdout shares days with its training windows, and flatters."""
+"""Errors on unseen couriers and on later days.
+
+The random holdout of the training jobs shares days with the train windows, so it is optimistic.
+"""
 
 import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadline.frames import stack
+from loadline.frames import in_fixed_order, small_table, spread
 from loadline.functions.capacity import ensemble_minimum
 from loadline.models.forest import fit_forest
 from loadline.models.linear import fit_linear
@@ -19,6 +22,7 @@ from loadline.operators.features import (
     samples,
 )
 from loadline.operators.history import latest_work_date
+from loadline.schemas import ddl
 from loadline.session import side_by_side
 from loadline.workspace import materialize
 
@@ -27,45 +31,55 @@ FOLDS = 3
 TREES_PER_FOLD = 20
 TEST_DAYS = 14
 
+_TRIAL = {
+    "max_depth": "int",
+    "fold": "int",
+    "train_samples": "bigint",
+    "test_samples": "bigint",
+    "baseline_mae": "double",
+    "mae": "double",
+    "best": "boolean",
+}
+
 
 def cross_validate_depth(
-    history: DataFrame, depths: Sequence[int] = DEPTHS, folds: int = FOLDS, trees: int = TREES_PER_FOLD
+    history: DataFrame,
+    depths: Sequence[int] = DEPTHS,
+    folds: int = FOLDS,
+    trees: int = TREES_PER_FOLD,
 ) -> DataFrame:
     """The forest's error per depth and fold, with no courier on both sides of a fold."""
     usable = materialize(
         samples(history)
         .where(fits_forest())
-        .select("record_id", F.pmod("driver_id", F.lit(folds)).cast("int").alias("fold"), *FEATURES, TARGET)
+        .withColumn("fold", F.pmod("driver_id", F.lit(folds)))
+        .select("record_id", "fold", *FEATURES, TARGET)
+    )
+    trials = side_by_side(
+        history.sparkSession,
+        lambda setting: _try_fold(usable, trees, *setting),
+        itertools.product(depths, range(folds)),
     )
+    trials = [trial for trial in trials if trial["train_samples"] and trial["test_samples"]]
+    # Every depth has the same folds, so the lowest sum of errors is also the lowest mean.
+    total_error = dict.fromkeys(sorted(depths), 0.0)
+    for trial in trials:
+        total_error[trial["max_depth"]] += trial["mae"]
+    best = min(total_error, key=total_error.get)
+    rows = [{**trial, "best": trial["max_depth"] == best} for trial in trials]
+    return small_table(history.sparkSession, ddl(_TRIAL), rows)
 
-    def predict_fold(trial: tuple[int, int]) -> DataFrame:
-        depth, fold = trial
-        train, test = usable.where(F.col("fold") != fold), usable.where(F.col("fold") == fold)
-        count, mean = train.agg(F.count("*"), F.avg(TARGET)).first()
-        predicted = fit_forest(train, trees, depth).predict(test, "prediction")
-        return predicted.select(
-            F.lit(depth).alias("max_depth"),
-            "fold",
-            F.lit(count).cast("bigint").alias("train_samples"),
-            F.abs(F.lit(mean).cast("double") - F.col(TARGET)).alias("baseline_error"),
-            F.abs(F.col("prediction") - F.col(TARGET)).alias("error"),
-        )
 
-    # A fit leaves the cluster idle between its levels, so several run side by side.
-    trials = side_by_side(history.sparkSession, predict_fold, itertools.product(depths, range(folds)))
-    errors = materialize(
-        stack(*trials)
-        .where(F.col("train_samples") > 0)
-        .groupBy("max_depth", "fold", "train_samples")
-        .agg(
-            F.count("*").alias("test_samples"),
-            F.avg("baseline_error").alias("baseline_mae"),
-            F.avg("error").alias("mae"),
-        )
+def _try_fold(usable: DataFrame, trees: int, depth: int, fold: int) -> dict:
+    train, test = usable.where(F.col("fold") != fold), usable.where(F.col("fold") == fold)
+    count, mean = train.agg(F.count("*"), F.avg(TARGET)).first()
+    predicted = fit_forest(train, trees, depth).predict(test, "prediction")
+    errors = predicted.agg(
+        F.count("*").alias("test_samples"),
+        F.avg(F.abs(F.col(TARGET) - mean)).alias("baseline_mae"),
+        F.avg(F.abs(F.col(TARGET) - F.col("prediction"))).alias("mae"),
     )
-    mean_mae = F.avg("mae").over(Window.partitionBy("max_depth"))
-    best = errors.select(F.struct(mean_mae, "max_depth").alias("score")).agg(F.min("score")["max_depth"])
-    return errors.withColumn("best", F.col("max_depth") == best.scalar())
+    return {"max_depth": depth, "fold": fold, "train_samples": count, **errors.first().asDict()}
 
 
 def forward_backtest(history: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
@@ -78,8 +92,8 @@ def forward_backtest(history: DataFrame, test_days: int = TEST_DAYS) -> DataFram
     last_date = F.lit(latest_work_date(usable).first()[0]).cast("date")
     is_test = F.datediff(last_date, "work_date") < test_days
     earlier, test = usable.where(~is_test), usable.where(is_test)
-    predicted = fit_forest(earlier).predict(test, "forest_pred")
-    predicted = fit_linear(earlier).predict(predicted, "sequence_pred")
+    predicted = fit_forest(earlier).predict(spread(test, "record_id"), "forest_pred")
+    predicted = fit_linear(in_fixed_order(earlier, "record_id")).predict(predicted, "sequence_pred")
     return predicted.where(F.lit(not earlier.isEmpty())).select(
         *SAMPLE_KEYS,
         "base",

@@ -131,9 +131,10 @@ def fit_forest(
         ).fit(vectors)
 
     try:
-        return Forest(FEATURES, tuple(side_by_side(spark, fit_grove, first_trees)), tuple(target_range))
+        groves = side_by_side(spark, fit_grove, first_trees)
     finally:
         vectors.unpersist()
+    return Forest(FEATURES, tuple(groves), tuple(target_range))
 
 
 def _with_vector(rows: DataFrame, features: tuple[str, ...]) -> DataFrame:

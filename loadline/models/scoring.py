@@ -59,7 +59,8 @@ class CapacityModels:
         Without health data there are no predictions. A model that has no answer, because it had
         no samples to learn from, abstains by predicting the base.
         """
-        scored = self.sequence.predict(self.forest.predict(features, "forest_pred"), "sequence_pred")
+        scored = self.forest.predict(features, "forest_pred")
+        scored = self.sequence.predict(scored, "sequence_pred")
         predictions = {
             name: F.when(F.col("has_health"), F.coalesce(finite(name), "base"))
             for name in ("forest_pred", "sequence_pred")

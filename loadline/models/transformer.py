@@ -42,7 +42,7 @@ _PIECE_LENGTH = 16_384
 
 @dataclass(frozen=True)
 class PatchTransformer:
-    """A fitted network. Besides weights, ``state`` has the centre and spread of levels and target."""
+    """A fitted network. ``state`` has its weights, and centre and spread of levels and target."""
 
     shape: Shape
     state: State
@@ -82,7 +82,7 @@ class PatchTransformer:
 
 
 class TransformerTrainer:
-    """Epochs of the transformer. The train loss is the mean over the epoch's batches as they ran."""
+    """Epochs of the transformer. The train loss is the mean over the batches as they ran."""
 
     def __init__(
         self,
@@ -95,7 +95,8 @@ class TransformerTrainer:
     ) -> None:
         self._shape = Shape(window, len(CHANNELS), **size)
         self._batch_size, self._rate = batch_size, rate
-        self.name = "-".join(map(str, (FAMILY, *dataclasses.astuple(self._shape), batch_size, rate)))
+        settings = (*dataclasses.astuple(self._shape), batch_size, rate)
+        self.name = "-".join([FAMILY, *map(str, settings)])
         tasks = parallelism(train.sparkSession)
         row = F.concat("inputs", F.array(F.col(TARGET).cast("double")))
         inputs = with_model_inputs(train, window)
@@ -129,17 +130,8 @@ class TransformerTrainer:
         # The state has the fixed size of the network, about 7 MB by default.
         shared = self._train.sparkSession.sparkContext.broadcast(state)
 
-        def train_replica(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            replica = {name: value.copy() for name, value in shared.value.items()}
-            seen, squared_error = 0, 0.0
-            for rows in _rebatched(batches, batch_size):
-                squared_error += _train_batch(shape, replica, rows, rate)
-                seen += len(rows)
-            if seen:
-                replica["loss"][0] = squared_error / seen
-                pieces = _in_batches(np.concatenate([v.ravel() for v in replica.values()]), _PIECE_LENGTH)
-                columns = {"piece": range(len(pieces)), "seen": [seen] * len(pieces), "values": pieces}
-                yield pa.record_batch(columns)
+        def train_replica(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _train_replica(shape, shared.value, _rebatched(rows, batch_size), rate)
 
         mean = Summarizer.mean(array_to_vector("values"), F.col("seen").cast("double"))
         averaged = (
@@ -161,6 +153,21 @@ class TransformerTrainer:
         return PatchTransformer(self._shape, state)
 
 
+def _train_replica(
+    shape: Shape, start: State, batches: Iterator[np.ndarray], rate: float
+) -> Iterator[pa.RecordBatch]:
+    """Train a copy of the state, and yield it in pieces that are averaged in parallel."""
+    state = {name: value.copy() for name, value in start.items()}
+    seen, squared_error = 0, 0.0
+    for rows in batches:
+        squared_error += _train_batch(shape, state, rows, rate)
+        seen += len(rows)
+    if seen:
+        state["loss"][0] = squared_error / seen
+        for number, values in enumerate(_in_batches(_flatten(state), _PIECE_LENGTH)):
+            yield pa.record_batch({"piece": [number], "seen": [seen], "values": [values]})
+
+
 def _train_batch(shape: Shape, state: State, rows: np.ndarray, rate: float) -> float:
     """One AdamW step in place; returns the batch's summed squared error before it."""
     forward = Pass(shape, state, training=True)
@@ -201,6 +208,10 @@ def _rebatched(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[np.ndar
     yield from rest
 
 
+def _flatten(state: State) -> np.ndarray:
+    return np.concatenate([value.ravel() for value in state.values()])
+
+
 def _unflatten(values: np.ndarray, like: State) -> State:
     parts = np.split(values, np.cumsum([value.size for value in like.values()])[:-1])
     return {name: part.reshape(value.shape) for (name, value), part in zip(like.items(), parts)}

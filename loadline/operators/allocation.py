@@ -13,9 +13,9 @@ from loadline.functions.basics import or_else
 from loadline.operators.greedy import claim_in_turn
 from loadline.operators.maximum import claim_most
 from loadline.operators.ordered import number_rows, total_before
-from loadline.operators.pools import claimed_slots, hand_out, pool_sizes, with_slot
+from loadline.operators.pools import claimed_slots, hand_out, parcels_in, pool_sizes
 from loadline.operators.skew import lookup
-from loadline.workspace import materialize
+from loadline.workspace import materialize, materialize_all
 
 ENTRY = ("roster_seq", "driver_id", "capacity", "districts")
 PLANNING_DAYS = 7
@@ -29,7 +29,7 @@ def at_base_capacity(entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame
 def roster_order_claims(
     entries: DataFrame, parcels: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """The roster-order plan as counts per entry and district, which is all that many reports need."""
+    """The roster-order plan as counts per entry and district; many reports need no more."""
     return claim_in_turn(entries.select(*scope, *ENTRY), pool_sizes(parcels, scope), scope)
 
 
@@ -39,7 +39,7 @@ def in_roster_order(entries: DataFrame, parcels: DataFrame, scope: Sequence[str]
 
 
 def from_first_district(entries: DataFrame, parcels: DataFrame) -> DataFrame:
-    """Everybody keeps to their first district. Districts then don't interact: a running sum does."""
+    """Everybody keeps to their first district, so a running sum per district is the plan."""
     queues = entries.where(F.size("districts") > 0).select(
         "roster_seq",
         "driver_id",
@@ -63,10 +63,9 @@ def round_robin(entries: DataFrame, parcels: DataFrame) -> DataFrame:
 
 
 def over_days(entries: DataFrame, parcels: DataFrame, days: int = PLANNING_DAYS) -> DataFrame:
-    """Repeat the roster-order plan daily on what is left. A parcel that stays has null ``day_no``."""
+    """Repeat the roster-order plan daily on what is left. A parcel that stays has no ``day_no``."""
     claims = claim_in_turn(_in_laps(entries, F.lit(days)), pool_sizes(parcels), turn="turn")
-    taken = claimed_slots(claims).withColumnRenamed("lap", "day_no")
-    return with_slot(parcels).join(taken, ["district", "slot"], "left")
+    return hand_out(claims, parcels, how="left").withColumnRenamed("lap", "day_no")
 
 
 def _in_laps(entries: DataFrame, laps: Column) -> DataFrame:
@@ -86,14 +85,15 @@ def remainder(entries: DataFrame, parcels: DataFrame, accepted: DataFrame) -> Da
     Accepted parcels leave the pools, and use up their courier's entries in roster order.
     """
     loads = accepted.groupBy("driver_id").agg(F.count("*").alias("accepted"))
-    listed = materialize(entries.select(*ENTRY))
+    taken = accepted.select("product_id").distinct()
+    waiting = lookup(parcels, taken, "product_id", spread_by="product_seq", how="anti")
+    listed, waiting = materialize_all(entries.select(*ENTRY), waiting)
     stacked = total_before(listed, ["driver_id"], ["roster_seq"], "capacity", "capacity_before")
     charge = F.greatest(or_else("accepted", 0) - F.col("capacity_before"), F.lit(0))
     reduced = lookup(stacked, loads, "driver_id", spread_by="roster_seq").withColumn(
         "capacity", F.greatest(F.col("capacity") - charge, F.lit(0)).cast("int")
     )
-    taken = materialize(accepted.select("product_id").distinct())
-    return in_roster_order(reduced, materialize(parcels.join(taken, "product_id", "anti")))
+    return in_roster_order(reduced, waiting)
 
 
 def changes_without(entries: DataFrame, parcels: DataFrame, withdrawn: DataFrame) -> DataFrame:
@@ -115,11 +115,10 @@ def changes_without(entries: DataFrame, parcels: DataFrame, withdrawn: DataFrame
         .when(F.isnull("old_roster_seq"), "added")
         .otherwise("moved")
     )
-    return (
+    changed = (
         claimed_slots(claim_in_turn(both, pools, ["plan"]))
-        .groupBy("district", "slot")
+        .groupBy("slot", "district")
         .agg(*holders)
         .where(~F.col("old_roster_seq").eqNullSafe(F.col("new_roster_seq")))
-        .join(with_slot(parcels), ["district", "slot"])
-        .withColumn("outcome", outcome)
     )
+    return parcels_in(changed, parcels).withColumn("outcome", outcome)

@@ -96,7 +96,8 @@ def sums_before(groups: np.ndarray, amounts: np.ndarray) -> np.ndarray:
 
 def _pool_names(scope: pa.Table, districts: pa.Array) -> pa.Array:
     """Names that tell one plan's district from the same district in another plan."""
-    return pc.binary_join_element_wise(*(c.cast(pa.string()) for c in scope.columns), districts, "/")
+    prefixes = (column.cast(pa.string()) for column in scope.columns)
+    return pc.binary_join_element_wise(*prefixes, districts, "/")
 
 
 def _claims(

@@ -53,12 +53,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _batch_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each node of a batch, the first-ranked node that the batch's links connect it to."""
     for links in batches:
-        ends = pd.concat(pd.DataFrame({"node": links[e], "rank": links[f"rank_{e}"]}) for e in _ENDS)
-        nodes = ends.drop_duplicates("node").sort_values("rank").set_index("node")
+        ends = (pd.DataFrame({"node": links[end], "rank": links[f"rank_{end}"]}) for end in _ENDS)
+        nodes = pd.concat(ends).drop_duplicates("node").sort_values("rank").set_index("node")
         a, b = (nodes.index.get_indexer(links[end]) for end in _ENDS)
         root = np.arange(len(nodes))
         while (root[a] != root[b]).any():
             np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
             while (root[root] != root).any():
                 root = root[root]
-        yield nodes.assign(rank=nodes["rank"].to_numpy()[root], leader=nodes.index[root]).reset_index()
+        leaders = nodes.iloc[root]
+        yield nodes.assign(rank=leaders["rank"].to_numpy(), leader=leaders.index).reset_index()

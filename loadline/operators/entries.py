@@ -63,7 +63,7 @@ def roster_entries(
         # The roster then takes part in one join only. Should a courier be listed very often,
         # adaptive execution can split that, but not two joins in a row on the same key.
         described = described.join(health, list(on), "full")
-    profile_career, roster_career = F.col("profile_career"), F.col("roster_career")
+    career = F.expr("if(states_career, profile_career, roster_career)")
     residence = F.coalesce(nonempty("profile_residence"), "roster_residence")
     derived = {
         "has_profile": or_else("has_profile", False),
@@ -72,7 +72,7 @@ def roster_entries(
     }
     return (
         listed.join(described, list(on), "left")
-        .withColumn("career", F.when(F.col("states_career"), profile_career).otherwise(roster_career))
+        .withColumn("career", career)
         .withColumns(derived)
         .drop("stated", "states_career")
     )

@@ -12,6 +12,7 @@ everything without a shuffle. Waves of joins over all blocks then find what the
 """
 
 import itertools
+import logging
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -23,6 +24,8 @@ from loadline.operators.ordered import sum_before, total_before
 from loadline.operators.skew import SLICE
 from loadline.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _UNREACHED = np.iinfo(np.int32).max
 _CLAIM = ("roster_seq", "driver_id", "district", "skipped", "parcels")
 
@@ -90,6 +93,7 @@ def _wave(edges: DataFrame, pools: DataFrame) -> DataFrame | None:
     deepest = routed.where(F.col("room") > 0).agg(F.max("route.depth")).first()[0]
     if deepest is None:
         return None
+    log.info("Moving parcels between blocks, along paths of depth up to %d", deepest)
     for depth in range(deepest, -1, -1):
         routed = materialize(_with_room(_push(routed, free, depth)))
     return routed.select(*edges.columns)
@@ -129,7 +133,9 @@ def _push(routed: DataFrame, free: DataFrame, depth: int) -> DataFrame:
         F.when(asks, 1).otherwise(-1).alias("sign"),
         F.when(asks, F.col("room")).otherwise(F.col("parcels")).alias("amount"),
     )
-    asked, offered = (F.sum(F.when(F.col("sign") == s, F.col("amount")).otherwise(0)) for s in (1, -1))
+    asked, offered = (
+        F.sum(F.when(F.col("sign") == sign, F.col("amount")).otherwise(0)) for sign in (1, -1)
+    )
     moved = materialize(
         orders.select("district", "sign", "amount")
         .union(free.select("district", F.lit(-1), "free"))
@@ -175,7 +181,9 @@ def largest_loads(block: Block) -> np.ndarray:
             load[asks] += _ration(district[asks], room[entry[asks]], moved)
 
 
-def _block_depths(block: Block, load: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _block_depths(
+    block: Block, load: np.ndarray, free: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     entry_depth = np.full(len(block.capacity), _UNREACHED)
     district_depth = np.where(free > 0, 0, _UNREACHED)
     for depth in itertools.count():

@@ -39,15 +39,24 @@ def coverage(entries: DataFrame) -> DataFrame:
     return listed.withColumn("pref", F.col("pref") + 1).drop("districts")
 
 
-def hand_out(claims: DataFrame, parcels: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per claimed parcel. A claim takes ``parcels`` slots after the first ``skipped``.
+def claimed_slots(claims: DataFrame) -> DataFrame:
+    """One row per slot of each claim: ``parcels`` slots after the first ``skipped``."""
+    slots = F.sequence(F.col("skipped") + 1, F.col("skipped") + F.col("parcels"))
+    return claims.withColumn("slot", F.explode(slots))
+
+
+def parcels_in(
+    slots: DataFrame, parcels: DataFrame, scope: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
+    """Join parcels to rows that name their slots. This key spreads even the largest pool.
 
-    Joining on the slot as well as the district spreads even the largest pool over all tasks.
+    Spark sizes exploded claims like the claims themselves, and must not broadcast them.
     """
-    return claimed_slots(claims).join(with_slot(parcels, scope), [*scope, "district", "slot"])
+    return with_slot(parcels, scope).join(slots.hint("merge"), ["slot", *scope, "district"], how)
 
 
-def claimed_slots(claims: DataFrame) -> DataFrame:
-    """One row per slot of each claim, which is at most a courier's capacity."""
-    slots = F.sequence(F.col("skipped") + 1, F.col("skipped") + F.col("parcels"))
-    return claims.withColumn("slot", F.explode(slots))
+def hand_out(
+    claims: DataFrame, parcels: DataFrame, scope: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
+    """Each claimed parcel with its claim; with ``how="left"`` the unclaimed parcels as well."""
+    return parcels_in(claimed_slots(claims), parcels, scope, how)

@@ -35,7 +35,9 @@ def hot_keys(rows: DataFrame, key: str, threshold: int | None = None) -> dict[ob
     return dict(heaviest)
 
 
-def with_slice(rows: DataFrame, position: str, slices: int, among: Column | None = None) -> DataFrame:
+def with_slice(
+    rows: DataFrame, position: str, slices: int, among: Column | None = None
+) -> DataFrame:
     """Add SLICE, the number of the range of ``position`` in which a row lies.
 
     The ranges are quantiles, so they hold equally many rows however the positions are spread,
@@ -54,7 +56,9 @@ def with_slice(rows: DataFrame, position: str, slices: int, among: Column | None
     )
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left"
+) -> DataFrame:
     """Join ``rows`` to a table with one row per key, salting the keys that are hot in ``rows``.
 
     Adaptive execution splits a skewed join only if neither side is already partitioned by the

@@ -29,7 +29,7 @@ def capacity_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whole_word_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The roster-order plan with districts read as whole words, so that 구 inside a name is no end."""
+    """The roster-order plan with districts read as whole words rather than up to the first 구."""
     fleet = _fleet(spark, data_dir, whole_word_district)
     return allocation.in_roster_order(*fleet).select(*_SLOTTED, "pref")
 
@@ -57,7 +57,7 @@ def multi_day_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replan_after_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parcels that change hands when couriers in a dangerous condition are taken off the plan."""
+    """The parcels that change hands when couriers in danger are taken off the plan."""
     health = Tables(spark, data_dir).read("driver_health")
     in_danger = health.where(F.col("condition_status") == CONDITION_DANGER)
     return allocation.changes_without(*_fleet(spark, data_dir), in_danger).select(

@@ -37,7 +37,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sequence model's batches of 64 for 15 epochs, with the train samples reshuffled in each."""
+    """The sequence model's batches of 64 for 15 epochs, with the train samples reshuffled."""
     ids = materialize(features.samples(_history(spark, data_dir)).select("record_id"))
     return sampling.training_batches(sampling.hold_out(ids, sampling.fifth_rounded_down))
 

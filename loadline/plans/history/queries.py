@@ -14,7 +14,7 @@ from loadline.workspace import scratch_path
 
 
 def history_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the archived history uploads through a folder: each line with its status and values."""
+    """Replay the archived history uploads through a folder: each line's status and values."""
     uploads = scratch_path(spark, "history-uploads")
     archive = Tables(spark, data_dir).read("history_files")
     restore_uploads(archive, "file_id", "csv_text", uploads, ".csv")

@@ -40,7 +40,7 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, save and reload the sequence model: every sample's prediction, and each split's error."""
+    """Train, save and reload the sequence model: all predictions, and each split's error."""
     tables = Tables(spark, data_dir)
     return training.train_sequence_model(tables.read(_HISTORY), _store(tables)).rows
 
@@ -84,8 +84,8 @@ def predict_capacity_from_history(spark: SparkSession, data_dir: str) -> DataFra
     tables = Tables(spark, data_dir)
     features = with_recent_history(fleet_plan.fleet_features(tables), tables.read(_HISTORY))
     *entry, forest_pred, sequence_pred, capacity = CAPACITY_COLUMNS
-    scored = saved_models(tables).score(features)
-    return scored.select(*entry, "from_history", "today_deliveries", forest_pred, sequence_pred, capacity)
+    columns = (*entry, "from_history", "today_deliveries", forest_pred, sequence_pred, capacity)
+    return saved_models(tables).score(features).select(*columns)
 
 
 def assign_tomorrow(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archived workbooks through a folder: the parcels that get a create request."""
     uploads = scratch_path(spark, "workbooks")
     workbooks.restore(Tables(spark, data_dir).read("product_workbooks"), uploads)
-    return load_workbooks(workbooks.read_folder(spark, uploads), scratch_path(spark, "products")).rows
+    folder = scratch_path(spark, "product-load")
+    return load_workbooks(workbooks.read_folder(spark, uploads), folder).rows
 
 
 def workbook_column_check(spark: SparkSession, data_dir: str) -> DataFrame:

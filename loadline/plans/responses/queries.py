@@ -25,7 +25,8 @@ def run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ordered courier list per run whose roster pages are complete."""
     pages = _responses(spark, data_dir).where("endpoint = 'roster'")
-    return fetched.rosters(pages, materialize(fetched.last_pages(fetched.standing_responses(pages))))
+    complete_runs = materialize(fetched.last_pages(fetched.standing_responses(pages)))
+    return fetched.rosters(pages, complete_runs)
 
 
 def profile_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +47,8 @@ def unassigned_product_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored profiles with the fetched ones merged in; an absent key keeps its stored value."""
-    stored = Tables(spark, data_dir).read("driver_profiles")
-    return update_profiles(stored, _responses(spark, data_dir), scratch_path(spark, "profiles")).rows
+    stored, responses = map(Tables(spark, data_dir).read, ("driver_profiles", "api_responses"))
+    return update_profiles(stored, responses, scratch_path(spark, "profile-merge")).rows
 
 
 def serving_features_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ def _feeds(spark: SparkSession, data_dir: str) -> Feeds:
 
 
 def stream_product_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the archived workbooks through a watched folder: the outbox by workbook and district."""
+    """Replay the archived workbooks through a watched folder: requests by workbook and district."""
     uploads = scratch_path(spark, "workbooks")
     workbooks.restore(Tables(spark, data_dir).read("product_workbooks"), uploads)
     return _feeds(spark, data_dir).product_intake(uploads).catch_up()

@@ -79,7 +79,8 @@ def entry_districts(entries: DataFrame, pools: DataFrame) -> DataFrame:
     return (
         coverage(entries)
         .join(materialize(pools), "district", "left")
-        .select("roster_seq", "driver_id", "pref", "district", or_else("pool_size", 0).alias("pool_size"))
+        .withColumn("pool_size", or_else("pool_size", 0))
+        .select("roster_seq", "driver_id", "pref", "district", "pool_size")
     )
 
 

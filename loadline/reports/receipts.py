@@ -126,9 +126,8 @@ def repeated_rows(staged: DataFrame, receipts: DataFrame) -> DataFrame:
     """Staged rows that copy an earlier row, and whether the parcel was created more than once."""
     content = F.unhex(F.sha2(F.to_json(F.array(*schemas.PARCEL)), 256))
     created = created_rows(receipts).withColumn("created_id", F.col("row_id"))
-    rows = materialize(
-        staged.select("row_id", "upload_id", content.alias("content")).join(created, "row_id", "left")
-    )
+    digests = staged.select("row_id", "upload_id", content.alias("content"))
+    rows = materialize(digests.join(created, "row_id", "left"))
     groups = (
         rows.groupBy("content")
         .agg(

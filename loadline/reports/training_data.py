@@ -39,7 +39,8 @@ def dataset_shape(history: DataFrame, window: int = WINDOW) -> DataFrame:
         F.count_if(fits_sequence_model()).alias("sequence_samples"),
     )
     counts = per_table.unionByName(per_sample, allowMissingColumns=True)
-    return counts.agg(*(or_else(F.sum(name), 0).alias(name) for name in counts.columns)).withColumns(
+    totals = counts.agg(*(or_else(F.sum(name), 0).alias(name) for name in counts.columns))
+    return totals.withColumns(
         {
             "forest_validation": F.ceil(F.col("forest_samples") / 5),
             "sequence_validation": F.floor(F.col("sequence_samples") / 5),
@@ -61,7 +62,11 @@ def baseline_errors(history: DataFrame) -> DataFrame:
     previous = samples(
         history, extra=lambda ordering: {"previous_label": F.lag("capacity_label").over(ordering)}
     )
-    predictors = {"base": "base", "trailing_mean": "deliveries_mean_7", "previous_label": "previous_label"}
+    predictors = {
+        "base": "base",
+        "trailing_mean": "deliveries_mean_7",
+        "previous_label": "previous_label",
+    }
     guesses = F.array(
         *(
             F.struct(F.lit(name).alias("predictor"), F.col(source).cast("double").alias("guess"))
@@ -87,8 +92,10 @@ def capacity_rule_backtest(history: DataFrame) -> DataFrame:
         samples(history)
         .where(all_present(TARGET, "deliveries_mean_7", "deliveries"))
         .select("*", F.explode(scenarios).alias("scenario", "today"))
-        .withColumn("capacity", safety_clamp(honour_wish(estimate, "finish3", "base", "today"), "base"))
-        .groupBy("scenario", "base", by_wish("finish3", "less", "usual", "more").alias("wish_group"))
+        .withColumn("adjusted", honour_wish(estimate, "finish3", "base", "today"))
+        .withColumn("capacity", safety_clamp("adjusted", "base"))
+        .withColumn("wish_group", by_wish("finish3", less="less", usual="usual", more="more"))
+        .groupBy("scenario", "base", "wish_group")
         .agg(
             F.count("*").alias("samples"),
             F.sum("capacity").alias("total_capacity"),

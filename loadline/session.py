@@ -1,4 +1,4 @@
-"""The Spark session of the command line, and the settings that the library reads from any session."""
+"""The command line's Spark session, and the settings that the library reads from any session."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor

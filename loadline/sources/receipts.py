@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from loadline.functions import json_values as json
 from loadline.functions.basics import all_present, is_accepted
 
+_ANSWER = "statusCode variant, message variant"
+
 
 def with_answer(receipts: DataFrame) -> DataFrame:
     """Replace ``body`` by its ``status_code`` and ``message``, so that 200 and "200" are alike."""
-    answer = F.when(json.is_object("body"), json.parse("body", "statusCode variant, message variant"))
+    answer = F.when(json.is_object("body"), json.parse("body", _ANSWER))
     fields = {"status_code": F.col("answer.statusCode"), "message": F.col("answer.message")}
     texts = {
         name: F.coalesce(json.as_text(value), json.as_integer(value).cast("string"))

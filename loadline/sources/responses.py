@@ -201,7 +201,7 @@ def profile_updates(responses: DataFrame) -> DataFrame:
 
 
 def health_snapshots(responses: DataFrame) -> DataFrame:
-    """Each run's health snapshots with their defaults. An answer that is explicitly null stays so."""
+    """Each run's health snapshots with defaults. An answer that is explicitly null stays so."""
     filled = {
         name: F.when(_states(name), F.col(name)).otherwise(default)
         if name in schemas.ANSWERS

@@ -71,7 +71,7 @@ def _cells(row: Element, shared: list[str]) -> dict[int, str]:
 
 
 def _text(element: Element) -> str:
-    """A cell's or string's value, joined over rich-text runs, without formulas or phonetic hints."""
+    """A cell's or string's value over all rich-text runs, without formulas or phonetic hints."""
     name = _local(element.tag)
     if name in ("v", "t"):
         return element.text or ""

@@ -11,7 +11,7 @@ from loadline.functions.health import has_health
 from loadline.functions.times import hour_start, seconds_between
 from loadline.functions.vocabulary import CONDITION_DANGER, FATIGUE_SEVERE
 from loadline.models.scoring import CAPACITY_COLUMNS, CapacityModels
-from loadline.operators.entries import stored_health, with_serving_features
+from loadline.operators.entries import roster_entries, stored_health, with_serving_features
 from loadline.streaming.job import StreamJob, each_once, upserting
 from loadline.workspace import materialize
 
@@ -24,17 +24,16 @@ def _timed(reports: DataFrame) -> DataFrame:
 
 def _latest_values(reports: DataFrame) -> DataFrame:
     """Per courier and field, the latest non-null value together with its time."""
-    fields = (
-        F.max(
-            F.when(F.isnotnull(name), F.struct("reported_at", "report_id", F.col(name).alias("value")))
-        ).alias(f"latest_{name}")
-        for name in schemas.HEALTH
-    )
-    return _timed(reports).groupBy("driver_id").agg(F.max("reported_at").alias("latest_at"), *fields)
+    aggregates = [F.max("reported_at").alias("latest_at")]
+    for name in schemas.HEALTH:
+        timed_value = F.struct("reported_at", "report_id", F.col(name).alias("value"))
+        aggregates.append(F.max(F.when(F.isnotnull(name), timed_value)).alias(f"latest_{name}"))
+    return _timed(reports).groupBy("driver_id").agg(*aggregates)
 
 
 def _snapshots(merged: DataFrame) -> DataFrame:
-    return merged.select("driver_id", *schemas.HEALTH, "reported_at", has_health().alias("has_health"))
+    columns = ("driver_id", *schemas.HEALTH, "reported_at")
+    return merged.select(*columns, has_health().alias("has_health"))
 
 
 def _over_stored(latest: DataFrame, stored: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def upserting(
     finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     seed: DataFrame | None = None,
 ) -> StreamJob:
-    """A job that upserts each micro-batch, after ``finish``, into a table that starts as ``seed``."""
+    """A job that upserts each micro-batch, after ``finish``, into a table begun as ``seed``."""
     spark = updates.sparkSession
     schema = finish(small_table(spark, updates.schema)).schema if seed is None else seed.schema
     table = VersionedTable(spark, f"{folder}/table", schema, key)

@@ -7,7 +7,7 @@ from loadline.frames import stack
 from loadline.functions.districts import district_of
 from loadline.functions.times import hour_start
 from loadline.operators.allocation import roster_order_claims
-from loadline.operators.pools import claimed_slots, waiting_parcels, with_district, with_slot
+from loadline.operators.pools import hand_out, waiting_parcels, with_district
 from loadline.sinks import outbox
 from loadline.sinks.tables import VersionedTable
 from loadline.sources import workbooks
@@ -80,7 +80,7 @@ def live_assignment(products: DataFrame, entries: DataFrame, folder: str) -> Str
             "capacity", F.coalesce("room", "capacity")
         )
         claims = materialize(roster_order_claims(with_room, parcels))
-        plan = materialize(claimed_slots(claims).join(with_slot(parcels), ["district", "slot"], "right"))
+        plan = materialize(hand_out(claims, parcels, how="left"))
         is_assigned = F.isnotnull("roster_seq")
         requests.write(plan.where(is_assigned).select("*", outbox.assign_payload()), version)
         unassigned.write(plan.where(~is_assigned), version)

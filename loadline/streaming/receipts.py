@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadline.frames import stack
 from loadline.functions.basics import is_accepted
 from loadline.functions.times import seconds_between
 from loadline.operators.skew import lookup
@@ -15,7 +16,8 @@ CONFIRMATION_SECONDS = 15 * 60
 FAILURE_WINDOW = "10 minutes"
 FAILURE_SLIDE = "5 minutes"
 
-_STAGED_ROW = "row_id bigint, upload_id bigint, uploaded_at timestamp_ntz, confirmed_at timestamp_ntz"
+_ROW = "row_id bigint, upload_id bigint, uploaded_at timestamp_ntz, confirmed_at timestamp_ntz"
+_RECEIPT = "row_id bigint, sent_at timestamp_ntz"
 
 
 def receipt_failures(receipts: DataFrame, folder: str) -> StreamJob:
@@ -43,8 +45,8 @@ def create_confirmations(staged: DataFrame, receipts: DataFrame, folder: str) ->
     receipt that comes before its row waits in a table of its own.
     """
     spark = staged.sparkSession
-    rows = VersionedTable(spark, f"{folder}/table", _STAGED_ROW, ["row_id"])
-    early = VersionedTable(spark, f"{folder}/early_receipts", "row_id bigint, sent_at timestamp_ntz")
+    rows = VersionedTable(spark, f"{folder}/table", _ROW, ["row_id"])
+    early = VersionedTable(spark, f"{folder}/early_receipts", _RECEIPT)
     events = staged.select("row_id", "upload_id", "uploaded_at").unionByName(
         create_receipts(receipts).where(is_accepted()).select("row_id", "sent_at"),
         allowMissingColumns=True,
@@ -53,7 +55,7 @@ def create_confirmations(staged: DataFrame, receipts: DataFrame, folder: str) ->
     def commit(batch: DataFrame, version: int) -> None:
         new_rows = batch.where(F.isnotnull("uploaded_at")).drop("sent_at")
         new_receipts = batch.where(F.isnotnull("sent_at")).select("row_id", "sent_at")
-        touched = rows.read(before=version, among=batch).unionByName(new_rows, allowMissingColumns=True)
+        touched = stack(rows.read(before=version, among=batch), new_rows)
         waiting = early.read(before=version).join(new_rows, "row_id", "semi")
         matched = materialize(lookup(waiting.union(new_receipts), touched, "row_id", "sent_at"))
         early.write(matched.where(F.isnull("uploaded_at")), version)

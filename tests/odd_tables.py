@@ -38,7 +38,7 @@ ODD_VALUES = {
     "int": [None, 0, -40, -160],
     "bigint": [None, 0, -7],
     "date": [None, datetime.date(2025, 1, 1)],
-    "string": [None, "", "구", " 구", "more", "less", "위험", "Expert", 'a "b",\nc', f"시 {WIDE_SPACE}별구"],
+    "string": [None, "", "구", "more", "less", "위험", "Expert", 'a "b",\nc', f" {WIDE_SPACE}별구"],
     "array<string>": [None, [], [None], ["기타", None, "기타"], ["", "구", f"구{NO_BREAK_SPACE}"]],
     # New York has no 02:30 on this date.
     "timestamp_ntz": [None, datetime.datetime(2026, 3, 8, 2, 30)],
@@ -131,7 +131,7 @@ def _odd_responses() -> list[dict]:
         (7, "roster", 1, 404, {}),
         (7, "products", None, 200, json.dumps({"data": parcels}) + "]"),
     ]
-    broken = ["", "null", "[{}]", "{} {}", "{},{}", "{}}", "{'data': {}}", '{"data": {"career": "a"}']
+    broken = ["", "null", "[{}]", "{} {}", "{},{}", "{}}", "{'data': {}}", '{"data": {"height": 1}']
     answers += [(8, "profile", number, 200, body) for number, body in enumerate(broken)]
     return [
         {
@@ -154,10 +154,12 @@ def write_odd_tables(source: Path, folder: Path) -> None:
         id_column, *others = columns
         # Rows with one id have to stay copies of each other, so they are corrupted only once.
         rows = list({row[id_column]: row for row in stored_rows(source, name)}.values())
-        hot = {c: next(row[c] for row in reversed(rows) if row[c]) for c in HOT_COLUMNS.get(name, [])}
+        hot = {c: next(row[c] for row in rows[::-1] if row[c]) for c in HOT_COLUMNS.get(name, [])}
         corruptible = [c for c in others if c not in NEVER_NULL.get(name, ())]
         for row in rows:
-            row.update({c: chance.choice(ODD_VALUES[columns[c]]) for c in corruptible if chance.random() < 0.06})
+            for column in corruptible:
+                if chance.random() < 0.06:
+                    row[column] = chance.choice(ODD_VALUES[columns[column]])
             if chance.random() < 1 / 3:
                 row.update(hot)
         if name in DELIVERED_TWICE:

@@ -97,14 +97,15 @@ def run_sql(statement: str, folder: Path | str) -> pa.Table:
         for name in schemas.TABLES:
             path = Path(folder) / f"{name}.parquet"
             if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create(name)
+                pattern = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(pattern)).create(name)
         return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal columns, and equal rows in any order, with doubles equal up to rounding."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    assert actual.column_names == expected.column_names, (actual.schema, expected.schema)
     exact_first = sorted(actual.column_names, key=lambda c: "double" in str(actual[c].type))
     ours, theirs = (
         sorted(t.to_pylist(), key=lambda row: _sort_key([row[c] for c in exact_first]))

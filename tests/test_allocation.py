@@ -26,7 +26,7 @@ PARCEL = "run_id int, product_seq bigint, product_id bigint, district string"
 
 def fleet(wishes: list[tuple[int, list[str]]], stock: dict[str, int], run_id: int = 0) -> tuple:
     entries = [
-        {"run_id": run_id, "roster_seq": 3 * n, "driver_id": n % 7, "capacity": room, "districts": names}
+        dict(run_id=run_id, roster_seq=3 * n, driver_id=n % 7, capacity=room, districts=names)
         for n, (room, names) in enumerate(wishes)
     ]
     districts = list(Counter(stock).elements())
@@ -69,7 +69,8 @@ def test_a_shortage_spills_along_a_chain_of_districts(spark, block_entries):
     wishes = [(2, ["0"]), *((2, [str(n), str(n + 1)]) for n in range(40))]
     entries, parcels = fleet(wishes, {str(n): 2 for n in range(41)})
     plan = allocation.in_roster_order(*frames(spark, entries, parcels))
-    assert dict(tuples(plan, "product_seq", "roster_seq")) == brute_force.in_roster_order(entries, parcels)
+    expected = brute_force.in_roster_order(entries, parcels)
+    assert dict(tuples(plan, "product_seq", "roster_seq")) == expected
 
 
 def test_no_block_grows_much_beyond_its_limit(spark):
@@ -83,12 +84,14 @@ def test_no_block_grows_much_beyond_its_limit(spark):
 @pytest.mark.parametrize("query", [queries.round_robin_allocation, queries.multi_day_allocation])
 def test_laps_agree_with_sql_across_blocks(spark, sample_dir, query):
     with settings(spark, {BLOCK_ENTRIES: 100}):
-        assert_same_rows(query(spark, str(sample_dir)), run_sql(sql_for(query.__name__), sample_dir))
+        plan = query(spark, str(sample_dir))
+    assert_same_rows(plan, run_sql(sql_for(query.__name__), sample_dir))
 
 
 def test_whole_word_districts_apply_to_parcels_and_homes(odd):
     entries = records(allocation.at_base_capacity(fleet_entries(odd, whole_word_district)))
-    expected = brute_force.in_roster_order(entries, records(fleet_parcels(odd, whole_word_district)))
+    parcels = records(fleet_parcels(odd, whole_word_district))
+    expected = brute_force.in_roster_order(entries, parcels)
     plan = queries.whole_word_allocation(odd.spark, odd.folder)
     assert dict(tuples(plan, "product_seq", "roster_seq")) == expected
 

@@ -1,5 +1,6 @@
 """Connected components, also when no batch sees more than a scrap of the graph."""
 
+import itertools
 import random
 
 import pytest
@@ -13,7 +14,8 @@ def test_a_long_chain_a_star_and_a_pair(spark, batch_links):
     chain = [f"chain {n}" for n in range(400)]
     random.Random(2).shuffle(chain)
     rays = [f"ray {n}" for n in range(200)]
-    links = [*zip(chain, chain[1:]), *(("hub", ray) for ray in rays), ("", "b"), ("b", ""), ("c", "c")]
+    links = [*itertools.pairwise(chain), *(("hub", ray) for ray in rays)]
+    links += [("", "b"), ("b", ""), ("only to itself", "only to itself")]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_links}):
         found = tuples(connected_components(frame(spark, "a string, b string", links)))
     members = {}

@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, day, frame, physical_plan, records,
 def history(spark):
     """Courier 1 has nine rows with gaps that arrived in reverse; courier 2 has only seven."""
     nine = [
-        {"record_id": 9 - n, "driver_id": 1, "work_date": day(n * n), "deliveries": 10 + n, "steps": 5}
+        dict(record_id=9 - n, driver_id=1, work_date=day(n * n), deliveries=10 + n, steps=5)
         for n in range(9)
     ]
     seven = [{"record_id": 100 + n, "driver_id": 2, "work_date": day(n)} for n in range(7)]
@@ -41,7 +41,8 @@ def test_model_inputs_are_patches_then_means_then_scales(spark):
     seq = np.random.default_rng(0).normal(100, 20, (7, 4))
     mean, scale = seq.mean(axis=0), np.sqrt(seq.var(axis=0) + 1e-5)
     inputs = with_model_inputs(frame(spark, "seq array<array<double>>", [(seq.tolist(),)]))
-    assert inputs.first().inputs == pytest.approx([*((seq - mean) / scale).T.ravel(), *mean, *scale])
+    patches = ((seq - mean) / scale).T.ravel()
+    assert inputs.first().inputs == pytest.approx([*patches, *mean, *scale])
 
 
 def test_features_take_one_shuffle_and_read_only_what_they_need(sample):

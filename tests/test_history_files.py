@@ -80,12 +80,14 @@ def test_the_export_is_ordered_complete_and_replaced_by_a_rerun(odd, tmp_path):
         (number, int(line[0]) if line[0] else None) for number, line in enumerate(lines, 1)
     ]
     on_one_line = labelled.withColumn("career", F.translate("career", "\n", " "))
-    assert_same_rows(read_back.drop("record_id").fillna(""), on_one_line.select(*schemas.HISTORY_DAY).fillna(""))
+    # CSV cannot tell empty text from null.
+    tables = (rows.select(*schemas.HISTORY_DAY).fillna("") for rows in (read_back, on_one_line))
+    assert_same_rows(*tables)
 
 
 def test_training_files_with_swapped_columns_are_refused(spark, tmp_path):
     swapped = history_csv.HEADER_LINE.replace("steps,avg_hr", "avg_hr,steps")
-    (tmp_path / "good.csv").write_text(f"{history_csv.HEADER_LINE}\n{GOOD_LINE}", encoding="utf-8-sig")
+    (tmp_path / "good.csv").write_text(f"{history_csv.HEADER_LINE}\n{GOOD_LINE}", "utf-8-sig")
     assert tuples(history_csv.read_training_history(spark, str(tmp_path)), "driver_id") == [(7,)]
     (tmp_path / "swapped.csv").write_text(f"{swapped}\n{GOOD_LINE}", encoding="utf-8")
     with pytest.raises(Exception, match="header does not conform"):

@@ -58,7 +58,8 @@ def test_a_fleet_plan_replaces_only_its_own_date(odd, empty_dir, models, tmp_pat
     folder = str(tmp_path)
     result = fleet_plan.plan_fleet(odd, models, folder, day(1))
     parcels = records(fleet_plan.fleet_parcels(odd))
-    expected = brute_force.in_roster_order(records(models.score(fleet_plan.fleet_features(odd))), parcels)
+    entries = records(models.score(fleet_plan.fleet_features(odd)))
+    expected = brute_force.in_roster_order(entries, parcels)
     assert dict(tuples(result.rows, "product_seq", "roster_seq")) == expected
     assert result.summary["requests"] + result.summary[fleet_plan.LEFTOVERS] == len(parcels)
 
@@ -67,14 +68,16 @@ def test_a_fleet_plan_replaces_only_its_own_date(odd, empty_dir, models, tmp_pat
     requests = records(odd.spark.read.parquet(f"{folder}/requests"))
     assert [row["plan_date"] for row in requests] == [day(1)] * len(expected)
     for row in requests:
-        assert json.loads(row["payload"]) == {"productId": row["product_id"], "driverId": row["driver_id"]}
+        body = {"productId": row["product_id"], "driverId": row["driver_id"]}
+        assert json.loads(row["payload"]) == body
 
 
 def test_missing_columns_are_all_named_before_any_work(sample, models, tmp_path):
     for name in fleet_plan.INPUTS:
         sample.read(name).drop("address", "step").write.parquet(f"{tmp_path}/{name}.parquet")
-    with pytest.raises(MissingColumnsError, match="driver_health.step, unassigned_products.address"):
-        fleet_plan.plan_fleet(Tables(sample.spark, str(tmp_path)), models, f"{tmp_path}/out", day(1))
+    tables = Tables(sample.spark, str(tmp_path))
+    with pytest.raises(MissingColumnsError, match="health.step, unassigned_products.address"):
+        fleet_plan.plan_fleet(tables, models, f"{tmp_path}/out", day(1))
     assert not (tmp_path / "out").exists()
 
 

@@ -18,9 +18,15 @@ def opened(spark, *contents: bytes):
 
 
 def test_every_way_of_storing_a_cell():
-    shared = "<si><t> a </t></si><si><r><t>b</t></r><r><t>c</t></r><rPh><t>hint</t></rPh></si><si><t/></si>"
+    shared = """
+        <si><t> a </t></si>
+        <si><r><t>b</t></r><r><t>c</t></r><rPh><t>hint</t></rPh></si>
+        <si><t/></si>
+    """
     rows = """
-        <row><c t="s"><v>0</v></c><c t="s"><v>1</v></c><c t="s"><v>2</v></c><c/><c><v>0</v></c></row>
+        <row>
+            <c t="s"><v>0</v></c><c t="s"><v>1</v></c><c t="s"><v>2</v></c><c/><c><v>0</v></c>
+        </row>
         <row r="9"><c r="AB9"><v>1.50E3</v></c><c t="str"><f>A1</f><v>00417</v></c></row>
         <row><c t="inlineStr"><is><r><rPr><b/></rPr><t>x</t></r><r><t>y</t></r></is></c></row>
     """
@@ -104,4 +110,5 @@ def test_restarting_a_load_twice_queues_each_row_once(sample, tmp_path):
     first = tuples(product_load.resume_load(*inputs, str(tmp_path)).rows)
     assert tuples(product_load.resume_load(*inputs, str(tmp_path)).rows) == first != []
     for row in records(sample.spark.read.parquet(f"{tmp_path}/{product_load.RETRIES}")):
-        assert json.loads(row["payload"]) == {key: row[name] for name, key in PARCEL_HEADERS.items()}
+        body = {key: row[name] for name, key in PARCEL_HEADERS.items()}
+        assert json.loads(row["payload"]) == body

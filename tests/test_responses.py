@@ -1,4 +1,4 @@
-"""Raw answers whose meaning was worked out by hand; the hostile tables hold them as runs below 0."""
+"""Raw answers whose meaning was worked out by hand: the runs below 0 in the hostile tables."""
 
 import pytest
 

@@ -115,7 +115,8 @@ def test_districts_of_an_entry_keep_their_order_of_preference(spark):
         {"driver_id": 2, "residence": ""},
         {"driver_id": 4, "residence": "솔빛시"},
     ]
-    entries = roster_entries(table(spark, "roster", roster), table(spark, "driver_profiles", profiles))
+    stored = table(spark, "driver_profiles", profiles)
+    entries = roster_entries(table(spark, "roster", roster), stored)
     assert tuples(entries, "roster_seq", "districts") == [
         (1, ["별구", "해구", "달구"]),
         (2, ["숲구"]),

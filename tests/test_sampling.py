@@ -48,7 +48,8 @@ def test_batches_hold_every_sample_once_in_each_epoch(spark, sample_dir, slice_r
         assert numbers == tuple(range(1, len(numbers) + 1))
         assert sizes == tuple(map(len, members)) and set(sizes[:-1]) == {64} and 0 < sizes[-1] <= 64
         order = tuple(itertools.chain(*members))
-        assert sorted(order) == sorted(r["record_id"] for r in splits if r["sequence_split"] == split)
+        expected = [row["record_id"] for row in splits if row["sequence_split"] == split]
+        assert sorted(order) == sorted(expected)
         orders[split].append(order)
     assert len(set(orders["train"])) == 15
     assert orders["validation"] == [tuple(sorted(orders["validation"][0]))] * 15

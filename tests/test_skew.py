@@ -20,7 +20,7 @@ SCHEMA = "key int, period int, position bigint"
 def rows() -> list[tuple]:
     """Keys 0 and 1 are hot, one within a single period. Positions come in far-apart clusters."""
     chance = random.Random(1)
-    positions = [start + step for start in (-(2**62), 0, 10**15) for step in range(0, 400 * 4096, 4096)]
+    positions = [start + 4096 * step for start in (-(2**62), 0, 10**15) for step in range(400)]
     keys = chance.choices([0, 1, *range(2, 42)], [40, 30, *[1] * 40], k=len(positions))
     return [(key, key and chance.randrange(60), position) for key, position in zip(keys, positions)]
 
@@ -52,7 +52,8 @@ def test_windows_equal_a_plain_loop_and_stay_small(spark, rows, slice_rows, leng
         previous = F.collect_list("position").over(ordering.rowsBetween(-length, -1))
         return {"previous": previous, "partition_rows": F.count("*").over(whole)}
 
-    found = tuples(look_back(frame(spark, SCHEMA, rows), "key", "period", "position", length, columns))
+    keyed = frame(spark, SCHEMA, rows)
+    found = tuples(look_back(keyed, "key", "period", "position", length, columns))
     assert sorted((row[2], row[3]) for row in found) == sorted(expected)
     assert max(row[4] for row in found) <= 1.5 * slice_rows + length
 

@@ -34,7 +34,8 @@ def test_upserts_replays_snapshots_and_unfinished_writes(spark, tmp_path):
 
     assert tuples(stored.read(), "key", "value") == [(1, "d"), (2, None), (3, "c")]
     assert tuples(stored.read(before=3), "key", "value") == [(1, "a"), (2, None)]
-    assert {path.split("/")[-2] for path in stored.read().inputFiles()} == {"version=3", "version=4"}
+    folders_read = {path.split("/")[-2] for path in stored.read().inputFiles()}
+    assert folders_read == {"version=3", "version=4"}
 
 
 def test_the_version_of_a_table_follows_its_files(spark, tmp_path):

@@ -67,14 +67,18 @@ def replay(feeds, odd_dir) -> Callable:
         ("stream_trailing_features", Feeds.trailing_features, ["driver_history"]),
         ("stream_district_arrivals", Feeds.district_arrivals, ["unassigned_products"]),
         ("stream_receipt_failures", Feeds.receipt_failures, ["api_receipts"]),
-        ("stream_create_confirmations", Feeds.create_confirmations, ["workbook_rows", "api_receipts"]),
+        (
+            "stream_create_confirmations",
+            Feeds.create_confirmations,
+            ["workbook_rows", "api_receipts"],
+        ),
     ],
 )
 def test_the_final_table_matches_its_sql(replay, odd_dir, name, build, streamed):
     assert_same_rows(replay(build, *streamed), run_sql(sql_for(name), odd_dir))
 
 
-def test_capacities_equal_a_batch_over_the_final_snapshots(replay, feeds, odd_dir, models, tmp_path):
+def test_capacities_equal_a_batch_over_the_last_snapshots(replay, feeds, odd_dir, models, tmp_path):
     streamed = replay(lambda feeds: feeds.capacity_updates(models), "health_reports")
     final = tmp_path / "final"
     shutil.copytree(odd_dir, final, ignore=shutil.ignore_patterns("driver_health.parquet"))
@@ -116,7 +120,9 @@ def test_each_workbook_is_taken_in_exactly_once(spark, feeds, tmp_path):
     (uploads / "3.xlsx").write_bytes(content)
 
     assert tuples(feeds.product_intake(str(uploads)).catch_up()) == [
-        (workbook_id, *group) for workbook_id in (1, 3) for group in [("기타", 1, 3, 3), ("별구", 2, 2, 4)]
+        (workbook_id, *group)
+        for workbook_id in (1, 3)
+        for group in [("기타", 1, 3, 3), ("별구", 2, 2, 4)]
     ]
     rejected = spark.read.parquet(f"{feeds.folder}/rejected_workbooks")
     assert tuples(rejected, "workbook_id", "status") == [(2, "unreadable")]

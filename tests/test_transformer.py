@@ -18,8 +18,9 @@ from tests.support import records, run_sql, settings, tuples
 
 def test_gradients_equal_finite_differences():
     random, shape = np.random.default_rng(0), Shape(5, 3, layers=2, heads=2, width=8, hidden=12)
-    weights = {name: w + random.uniform(-0.5, 0.5, w.shape) for name, w in initial_weights(shape, 0).items()}
-    patches, levels, pull = random.normal(size=(6, 15)), random.normal(size=(6, 6)), random.normal(size=6)
+    initial = initial_weights(shape, seed=0)
+    weights = {name: w + random.uniform(-0.5, 0.5, w.shape) for name, w in initial.items()}
+    patches, levels, pull = (random.normal(size=size) for size in [(6, 15), (6, 6), 6])
 
     def objective(name: str, nudge: np.ndarray) -> float:
         nudged = {**weights, name: weights[name] + nudge}
