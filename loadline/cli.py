@@ -17,6 +17,7 @@ from loadline.models.linear import LinearTrainer
 from loadline.models.scoring import CapacityModels
 from loadline.models.store import ModelStore
 from loadline.models.transformer import LEARNING_RATE, TransformerTrainer
+from loadline.operators.allocation import POLICIES
 from loadline.operators.features import WINDOW
 from loadline.operators.sampling import BATCH_SIZE, EPOCHS
 from loadline.plans.catalog import named_queries
@@ -75,8 +76,8 @@ def merge_profiles(spark: SparkSession, options: Namespace) -> JobResult:
 
 def train_forest(spark: SparkSession, options: Namespace) -> JobResult:
     """Train, validate and save the forest."""
-    size = options.window, options.trees, options.max_depth
-    return training.train_forest(*_training_input(spark, options), *size)
+    size = {"window": options.window, "trees": options.trees, "max_depth": options.max_depth}
+    return training.train_forest(*_training_input(spark, options), **size)
 
 
 def train_sequence(spark: SparkSession, options: Namespace) -> JobResult:
@@ -123,6 +124,7 @@ def plan_fleet(spark: SparkSession, options: Namespace) -> JobResult:
         options.date,
         use_history=options.use_history,
         rule=whole_word_district if options.whole_words else district_of,
+        policy=POLICIES[options.policy],
     )
 
 
@@ -173,6 +175,7 @@ _OPTIONS = {
     "--date": {"help": "plan date as YYYY-MM-DD", "type": datetime.date.fromisoformat},
     "--use-history": {"help": "score couriers on their real last week", "action": "store_true"},
     "--whole-words": {"help": "read districts as whole words", "action": "store_true"},
+    "--policy": {"choices": POLICIES, "default": "roster_order"},
     "--window": {"help": "rows per window", "type": int, "default": WINDOW},
     "--trees": {"type": int, "default": TREES},
     "--max-depth": {"type": int, "default": MAX_DEPTH},
@@ -200,7 +203,7 @@ _COMMANDS = {
     load_products: ("--uploads --out", ""),
     resume_products: ("--tables --out", ""),
     plan_depots: ("--tables --out", "--models"),
-    plan_fleet: ("--tables --models --date --out", "--use-history --whole-words"),
+    plan_fleet: ("--tables --models --date --out", "--use-history --whole-words --policy"),
     resume_plan: ("--tables --out", ""),
     run_night: ("--tables --out", ""),
     run_stream: ("--stream --tables --out", "--uploads --models --every --files-per-batch"),

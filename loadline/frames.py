@@ -11,11 +11,15 @@ from pyspark.sql.types import StructType
 from loadline.session import parallelism
 
 
+def struct_type(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def small_table(
     spark: SparkSession, schema: StructType | str, rows: Sequence[dict] = ()
 ) -> DataFrame:
     """A few known rows, or none. Passing them through Arrow spares the start of Python workers."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = struct_type(schema)
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)
 
 

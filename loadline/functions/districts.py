@@ -22,7 +22,8 @@ def district_of(address: ColumnOrName) -> Column:
     """
     stem = F.substring_index(F.substring_index(address, DISTRICT_SUFFIX, 1), " ", -1)
     name = F.concat(F.regexp_replace(stem, _LEADING_BLANKS, ""), F.lit(DISTRICT_SUFFIX))
-    return F.when(column(address).contains(DISTRICT_SUFFIX), name).otherwise(OTHER_DISTRICT)
+    # Spark can see that this is never null, and so does not parse again to filter before a join.
+    return or_else(F.when(column(address).contains(DISTRICT_SUFFIX), name), OTHER_DISTRICT)
 
 
 def whole_word_district(address: ColumnOrName) -> Column:

@@ -10,6 +10,7 @@ from loadline.operators.entries import roster_entries, with_serving_features
 from loadline.operators.features import WINDOW
 from loadline.operators.ordered import total_before
 from loadline.operators.pools import hand_out, waiting_parcels
+from loadline.operators.skew import with_even_slice
 from loadline.reports.outcomes import entry_outcomes
 from loadline.sinks import outbox
 from loadline.sinks.tables import write_table
@@ -76,6 +77,7 @@ def plan_depots(responses: DataFrame, models: CapacityModels | None, folder: str
 
 
 def _numbered_plan(claims: DataFrame, parcels: DataFrame) -> DataFrame:
+    claims, parcels = with_even_slice(claims, "roster_seq"), with_even_slice(parcels, "product_seq")
     stacked = total_before(claims, _RUN, ["roster_seq", "pref"], "parcels", "taken_before")
     return hand_out(stacked, parcels, _RUN).select(
         "run_id",

@@ -18,6 +18,7 @@ from loadline.operators.entries import (
 from loadline.operators.features import WINDOW
 from loadline.operators.pools import hand_out, waiting_parcels
 from loadline.reports.outcomes import idle_entries, leftover_parcels
+from loadline.session import side_by_side
 from loadline.sinks import outbox
 from loadline.sinks.tables import write_table
 from loadline.sources.receipts import latest_plan_pairs
@@ -62,11 +63,12 @@ def plan_fleet(
     plan_date: datetime.date,
     use_history: bool = False,
     rule: DistrictRule = district_of,
+    policy: allocation.Policy = allocation.roster_order_claims,
 ) -> JobResult:
     """Write a date's assignment requests, idle couriers and leftover parcels.
 
-    The whole plan is stored before any of it is written, and the requests come last. A rerun
-    replaces this date only. ``use_history`` scores couriers on their real last week.
+    The whole plan is stored before any of it is written. A rerun replaces this date only.
+    ``use_history`` scores couriers on their real last week.
     """
     tables.check_columns(*INPUTS)
     features = fleet_features(tables, models.window, rule)
@@ -74,17 +76,18 @@ def plan_fleet(
         features = with_recent_history(features, tables.read("driver_history"), models.window)
     scored = models.score(features).select(*allocation.ENTRY)
     entries, parcels = materialize_all(scored, fleet_parcels(tables, rule))
-    claims = materialize(allocation.roster_order_claims(entries, parcels))
+    claims = materialize(policy(entries, parcels))
     plan = materialize(hand_out(claims, parcels).select(*ASSIGNMENT, "capacity"))
     outputs = {
         IDLE: idle_entries(entries, claims),
         LEFTOVERS: leftover_parcels(entries, claims, parcels),
         outbox.REQUESTS: plan.select(*ASSIGNMENT, outbox.assign_payload()),
     }
-    counts = {
-        name: outbox.write_for_date(rows, folder, name, plan_date).count()
-        for name, rows in outputs.items()
-    }
+
+    def write(name: str) -> int:
+        return outbox.write_for_date(outputs[name], folder, name, plan_date).count()
+
+    counts = dict(zip(outputs, side_by_side(tables.spark, write, outputs)))
     return finished("Fleet planning", plan, plan_date=plan_date.isoformat(), **counts)
 
 

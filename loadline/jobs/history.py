@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadline import schemas
+from loadline.frames import stack
 from loadline.functions.basics import all_present, or_else
 from loadline.jobs.result import JobResult, finished, tally
 from loadline.operators.features import FEATURE_TABLE, changed_features, feature_dataset
@@ -45,7 +46,7 @@ def merge_uploads(stored: DataFrame, lines: DataFrame, folder: str) -> JobResult
     """
     parsed = history_csv.parse_lines(lines)
     uploaded = materialize(parsed.where(F.col("status") == history_csv.OK).drop("line", "status"))
-    candidates = stored.unionByName(uploaded, allowMissingColumns=True)
+    candidates = stack(stored, uploaded)
     unkeyed = write_table(candidates.where(~all_present(*DAY_KEY)), folder, UNKEYED)
     last_id = stored.agg(or_else(F.max("record_id"), 0)).scalar()
     new_id = last_id + 1 + F.monotonically_increasing_id()

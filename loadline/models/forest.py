@@ -36,6 +36,8 @@ _SAMPLE_ORDER = ("finish3_enc", "finish1_enc", "deliveries_mean_7", "record_id")
 class Forest:
     """A fitted forest. One that had no samples to learn from has no groves and predicts null."""
 
+    name = NAME
+
     features: tuple[str, ...] = FEATURES
     groves: tuple[RandomForestRegressionModel, ...] = ()
     target_range: tuple[float, ...] = ()
@@ -48,13 +50,17 @@ class Forest:
         trees = [grove.toDebugString.partition("\n")[2] for grove in self.groves]
         return self.features, self.target_range, trees
 
+    @property
+    def is_trained(self) -> bool:
+        return bool(self.groves)
+
     @property
     def trees(self) -> int:
         return sum(grove.getNumTrees for grove in self.groves)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the mean vote of all trees."""
-        if not self.groves:
+        if not self.is_trained:
             return rows.withColumn(name, F.lit(None).cast("double"))
         voted, votes = _with_vector(rows, self.features), 0
         for grove in self.groves:

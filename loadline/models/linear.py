@@ -31,12 +31,18 @@ _NEGLIGIBLE = 1e-12
 class LinearSequenceModel:
     """A fitted model. One that had no samples to learn from has no weights and predicts null."""
 
+    name = NAME
+
     window: int = WINDOW
     weights: tuple[float, ...] = ()
     intercept: float = 0.0
 
+    @property
+    def is_trained(self) -> bool:
+        return bool(self.weights)
+
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        if not self.weights:
+        if not self.is_trained:
             return rows.withColumn(name, F.lit(None).cast("double"))
         terms = (f"inputs[{index}] * {weight!r}D" for index, weight in enumerate(self.weights))
         total = F.expr(" + ".join(terms)) + self.intercept

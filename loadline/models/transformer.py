@@ -38,6 +38,7 @@ _WEIGHT_DECAY = 0.01
 
 _MIN_REPLICA_BATCHES = 4
 _PIECE_LENGTH = 16_384
+_LARGE_BLOCK_BYTES = 31 * 2**20
 
 
 @dataclass(frozen=True)
@@ -157,6 +158,9 @@ def _train_replica(
     shape: Shape, start: State, batches: Iterator[np.ndarray], rate: float
 ) -> Iterator[pa.RecordBatch]:
     """Train a copy of the state, and yield it in pieces that are averaged in parallel."""
+    # After freeing one large block, glibc stops returning each batch's buffers to the system.
+    # Faulting them in again would take a fifth of the time.
+    np.empty(_LARGE_BLOCK_BYTES, np.uint8)
     state = {name: value.copy() for name, value in start.items()}
     seen, squared_error = 0, 0.0
     for rows in batches:

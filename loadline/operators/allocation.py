@@ -1,10 +1,11 @@
 """Plans: which roster entry takes which parcel, under several policies.
 
 All take ``entries`` with ``roster_seq``, ``driver_id``, ``capacity`` and ordered ``districts``,
-and ``parcels`` with ``product_seq``, ``product_id`` and ``district``.
+and ``parcels`` with ``product_seq``, ``product_id`` and ``district``. A policy decides on claims,
+which are counts per entry and district; many reports need no more than those.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from loadline.workspace import materialize, materialize_all
 ENTRY = ("roster_seq", "driver_id", "capacity", "districts")
 PLANNING_DAYS = 7
 
+Policy = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def at_base_capacity(entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Entries for a plan without models, in which everybody carries their career's base."""
@@ -29,13 +32,34 @@ def at_base_capacity(entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame
 def roster_order_claims(
     entries: DataFrame, parcels: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """The roster-order plan as counts per entry and district; many reports need no more."""
+    """Each entry in turn takes the front of its districts' queues until it is full."""
     return claim_in_turn(entries.select(*scope, *ENTRY), pool_sizes(parcels, scope), scope)
 
 
-def in_roster_order(entries: DataFrame, parcels: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each entry in turn takes the front of its districts' queues until it is full."""
-    return hand_out(roster_order_claims(entries, parcels, scope), parcels, scope)
+def round_robin_claims(entries: DataFrame, parcels: DataFrame) -> DataFrame:
+    """One parcel per entry and ``lap``, so that the end of the roster isn't left idle."""
+    turns = _in_laps(entries, F.col("capacity")).withColumns(
+        {"laps": F.col("capacity"), "capacity": F.lit(1)}
+    )
+    claims = claim_in_turn(turns, pool_sizes(parcels), turn="turn")
+    return claims.drop("capacity").withColumnRenamed("laps", "capacity")
+
+
+def largest_claims(entries: DataFrame, parcels: DataFrame) -> DataFrame:
+    """As many parcels as possible, regardless of roster order and preferences."""
+    return claim_most(entries.select(*ENTRY), pool_sizes(parcels))
+
+
+POLICIES: dict[str, Policy] = {
+    "roster_order": roster_order_claims,
+    "round_robin": round_robin_claims,
+    "largest": largest_claims,
+}
+
+
+def plan(entries: DataFrame, parcels: DataFrame, policy: Policy = roster_order_claims) -> DataFrame:
+    """One row per parcel that the policy hands out, with its slot and its entry."""
+    return hand_out(policy(entries, parcels), parcels)
 
 
 def from_first_district(entries: DataFrame, parcels: DataFrame) -> DataFrame:
@@ -51,17 +75,6 @@ def from_first_district(entries: DataFrame, parcels: DataFrame) -> DataFrame:
     return hand_out(claims.where(F.col("parcels") > 0), parcels).withColumn("pick_no", pick_no)
 
 
-def largest(entries: DataFrame, parcels: DataFrame) -> DataFrame:
-    """Assign as many parcels as possible, regardless of roster order and preferences."""
-    return hand_out(claim_most(entries.select(*ENTRY), pool_sizes(parcels)), parcels)
-
-
-def round_robin(entries: DataFrame, parcels: DataFrame) -> DataFrame:
-    """One parcel per entry and ``lap``, so that the end of the roster isn't left idle."""
-    turns = _in_laps(entries, F.col("capacity")).withColumn("capacity", F.lit(1))
-    return hand_out(claim_in_turn(turns, pool_sizes(parcels), turn="turn"), parcels)
-
-
 def over_days(entries: DataFrame, parcels: DataFrame, days: int = PLANNING_DAYS) -> DataFrame:
     """Repeat the roster-order plan daily on what is left. A parcel that stays has no ``day_no``."""
     claims = claim_in_turn(_in_laps(entries, F.lit(days)), pool_sizes(parcels), turn="turn")
@@ -93,7 +106,7 @@ def remainder(entries: DataFrame, parcels: DataFrame, accepted: DataFrame) -> Da
     reduced = lookup(stacked, loads, "driver_id", spread_by="roster_seq").withColumn(
         "capacity", F.greatest(F.col("capacity") - charge, F.lit(0)).cast("int")
     )
-    return in_roster_order(reduced, waiting)
+    return plan(reduced, waiting)
 
 
 def changes_without(entries: DataFrame, parcels: DataFrame, withdrawn: DataFrame) -> DataFrame:
@@ -105,8 +118,8 @@ def changes_without(entries: DataFrame, parcels: DataFrame, withdrawn: DataFrame
     marked = withdrawn.select("driver_id", F.lit(True).alias("withdrawn"))
     both = entries.join(marked, "driver_id", "left").select(F.explode(plans).alias("plan"), *ENTRY)
     holders = (
-        F.max(F.when(F.col("plan") == plan, F.col(name))).alias(f"{plan}_{name}")
-        for plan in ("old", "new")
+        F.max(F.when(F.col("plan") == age, F.col(name))).alias(f"{age}_{name}")
+        for age in ("old", "new")
         for name in ("roster_seq", "driver_id")
     )
     pools = pool_sizes(parcels).withColumn("plan", F.explode(F.lit(["old", "new"])))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadline import schemas
+from loadline.frames import stack
 from loadline.functions import labels
 from loadline.functions.basics import all_present, finite_numbers
 from loadline.functions.capacity import base_capacity
@@ -56,9 +57,9 @@ def merge_days(stored: DataFrame, uploaded: DataFrame) -> DataFrame:
     nothing. A day keeps its stored ``record_id``, which is null for an insert.
     """
     candidates = (
-        stored.withColumn("from_upload", F.lit(False))
-        .unionByName(uploaded.withColumn("from_upload", F.lit(True)), allowMissingColumns=True)
+        stack(stored, uploaded)
         .where(all_present(*DAY_KEY))
+        .withColumn("from_upload", F.isnotnull("file_id"))
         .withColumn("received_at", F.coalesce("uploaded_at", "received_at"))
     )
     precedence = F.struct("from_upload", "uploaded_at", "file_id", "line_no", "record_id")

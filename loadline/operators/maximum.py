@@ -27,7 +27,7 @@ from loadline.workspace import materialize
 log = logging.getLogger(__name__)
 
 _UNREACHED = np.iinfo(np.int32).max
-_CLAIM = ("roster_seq", "driver_id", "district", "skipped", "parcels")
+_CLAIM = ("roster_seq", "driver_id", "capacity", "district", "skipped", "parcels")
 
 
 def claim_most(entries: DataFrame, pools: DataFrame) -> DataFrame:

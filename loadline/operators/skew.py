@@ -56,6 +56,11 @@ def with_slice(
     )
 
 
+def with_even_slice(rows: DataFrame, position: str) -> DataFrame:
+    """Add SLICE for a position that counts each key's rows from 1, which needs no measuring."""
+    return rows.withColumn(SLICE, F.floor(F.col(position) / slice_rows(rows.sparkSession)))
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left"
 ) -> DataFrame:

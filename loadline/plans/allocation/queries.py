@@ -10,7 +10,7 @@ from loadline.operators import allocation
 from loadline.operators.pools import pool_sizes
 from loadline.reports import outcomes
 from loadline.sources.tables import Tables
-from loadline.workspace import scratch_path
+from loadline.workspace import materialize_all, scratch_path
 
 _PARCEL = ("product_seq", "product_id", "district")
 _SLOTTED = (*_PARCEL, "slot", "roster_seq", "driver_id")
@@ -25,13 +25,13 @@ def _fleet(
 
 def capacity_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels handed out in roster order, district by district, up to career capacity."""
-    return allocation.in_roster_order(*_fleet(spark, data_dir)).select(*_SLOTTED, "pref")
+    return allocation.plan(*_fleet(spark, data_dir)).select(*_SLOTTED, "pref")
 
 
 def whole_word_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster-order plan with districts read as whole words rather than up to the first 구."""
     fleet = _fleet(spark, data_dir, whole_word_district)
-    return allocation.in_roster_order(*fleet).select(*_SLOTTED, "pref")
+    return allocation.plan(*fleet).select(*_SLOTTED, "pref")
 
 
 def first_district_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,12 +41,12 @@ def first_district_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def optimal_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A plan that assigns as many parcels as coverage and capacities allow."""
-    return allocation.largest(*_fleet(spark, data_dir)).select(*_SLOTTED)
+    return allocation.plan(*_fleet(spark, data_dir), allocation.largest_claims).select(*_SLOTTED)
 
 
 def round_robin_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels shared out one per entry in turn."""
-    plan = allocation.round_robin(*_fleet(spark, data_dir))
+    plan = allocation.plan(*_fleet(spark, data_dir), allocation.round_robin_claims)
     return plan.select(*ASSIGNMENT, F.col("lap").alias("round_no"))
 
 
@@ -72,7 +72,7 @@ def resume_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's loading list in pick order, and how full it is."""
-    return outcomes.loading_lists(allocation.in_roster_order(*_fleet(spark, data_dir)))
+    return outcomes.loading_lists(allocation.plan(*_fleet(spark, data_dir)))
 
 
 def idle_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +93,10 @@ def district_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     entries, parcels = _fleet(spark, data_dir)
     claims = allocation.roster_order_claims(entries, parcels)
     return outcomes.supply_and_demand(entries, claims, pool_sizes(parcels))
+
+
+def allocation_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each policy would clear of today's backlog, and how evenly it would load the fleet."""
+    entries, parcels = materialize_all(*_fleet(spark, data_dir))
+    claims = {name: policy(entries, parcels) for name, policy in allocation.POLICIES.items()}
+    return outcomes.compare_policies(entries, claims)

@@ -13,24 +13,24 @@ from loadline.models.scoring import CAPACITY_COLUMNS, CapacityModels
 from loadline.models.store import ModelStore
 from loadline.models.transformer import TransformerTrainer
 from loadline.operators.entries import with_recent_history
+from loadline.session import side_by_side
 from loadline.sources.tables import Tables
 from loadline.workspace import application_folder, scratch_path
 
 _HISTORY = "driver_history"
-_TRAINING_JOBS = {forest.NAME: training.train_forest, linear.NAME: training.train_sequence_model}
+_FITS = {forest.NAME: training.save_new_forest, linear.NAME: training.save_new_sequence_model}
 
 
 def _store(tables: Tables, *needed: str) -> ModelStore:
     folder = f"{application_folder(tables.spark)}/models/{tables.version(_HISTORY)}"
     store = ModelStore(tables.spark, folder)
-    for name in needed:
-        if not store.find(name):
-            _TRAINING_JOBS[name](tables.read(_HISTORY), store)
+    missing = [_FITS[name] for name in needed if not store.find(name)]
+    side_by_side(tables.spark, lambda fit: fit(tables.read(_HISTORY), store), missing)
     return store
 
 
 def saved_models(tables: Tables) -> CapacityModels:
-    return CapacityModels.load(_store(tables, *_TRAINING_JOBS))
+    return CapacityModels.load(_store(tables, *_FITS))
 
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadline.frames import stack
 from loadline.functions.basics import or_else
 from loadline.functions.districts import whole_word_district
 from loadline.functions.sketches import distinct_estimate, distinct_sketch
@@ -97,7 +98,7 @@ def coverage_zones(entries: DataFrame, pools: DataFrame) -> DataFrame:
     )
     components = connected_components(stars.select("district", "hub").toDF("a", "b"))
     districts = materialize(
-        stars.unionByName(pools.withColumnRenamed("pool_size", "parcels"), allowMissingColumns=True)
+        stack(stars, pools.withColumnRenamed("pool_size", "parcels"))
         .groupBy("district")
         .agg(*(or_else(F.sum(name), 0).alias(name) for name in ("entries", "parcels", "capacity")))
         .join(components.withColumnRenamed("node", "district"), "district", "left")

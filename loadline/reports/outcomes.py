@@ -1,10 +1,11 @@
 """What a plan means for each courier, each parcel and each district."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadline.frames import stack
 from loadline.functions.basics import or_else
 from loadline.operators.pools import coverage, with_slot
 from loadline.workspace import materialize
@@ -49,14 +50,13 @@ def idle_entries(entries: DataFrame, claims: DataFrame) -> DataFrame:
 
 def _district_totals(entries: DataFrame, claims: DataFrame, *more: DataFrame) -> DataFrame:
     """Per district, the sums of coverage, of claims and of the columns of further tables."""
-    parts = coverage(entries).select(
+    covering = coverage(entries).select(
         "district",
         F.lit(1).alias("entries"),
         F.col("capacity").alias("covering_capacity"),
         F.when(F.col("pref") == 1, F.col("capacity")).alias("first_choice_capacity"),
     )
-    for part in (claims.select("district", F.col("parcels").alias("assigned")), *more):
-        parts = parts.unionByName(part, allowMissingColumns=True)
+    parts = stack(covering, claims.select("district", F.col("parcels").alias("assigned")), *more)
     sums = (or_else(F.sum(name), 0).alias(name) for name in parts.columns[1:])
     return parts.groupBy("district").agg(*sums)
 
@@ -90,3 +90,21 @@ def supply_and_demand(entries: DataFrame, claims: DataFrame, pools: DataFrame) -
         (F.col("pool_size") - F.col("assigned")).alias("leftover"),
         F.try_divide("assigned", "pool_size").alias("fill_rate"),
     )
+
+
+def compare_policies(entries: DataFrame, claims: Mapping[str, DataFrame]) -> DataFrame:
+    """Per policy: parcels assigned, idle and full entries, and the spread of their utilisation."""
+    loads = stack(
+        *(
+            entry_outcomes(entries, policy_claims).withColumn("policy", F.lit(policy))
+            for policy, policy_claims in claims.items()
+        )
+    )
+    utilisation = F.try_divide("parcels", "capacity")
+    return loads.groupBy("policy").agg(
+        F.sum("parcels").alias("assigned"),
+        F.count_if(F.col("parcels") == 0).alias("idle_entries"),
+        F.count_if(utilisation == 1).alias("full_entries"),
+        F.avg(utilisation).alias("mean_utilisation"),
+        F.stddev_pop(utilisation).alias("utilisation_std"),
+    )

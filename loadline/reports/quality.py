@@ -5,6 +5,7 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadline.frames import stack
 from loadline.functions import vocabulary as words
 from loadline.functions.basics import (
     all_present,
@@ -58,7 +59,7 @@ def history_quality(history: DataFrame) -> DataFrame:
         for name in (*row_checks, "repeated_day")
     )
     return (
-        failures.unionByName(repeats, allowMissingColumns=True)
+        stack(failures, repeats)
         .agg(F.array(*totals).alias("checks"))
         .select(F.inline("checks"))
     )

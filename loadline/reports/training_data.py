@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadline.frames import stack
 from loadline.functions.basics import all_present, or_else
 from loadline.functions.capacity import (
     ASSUMED_DELIVERIES_TODAY,
@@ -38,7 +39,7 @@ def dataset_shape(history: DataFrame, window: int = WINDOW) -> DataFrame:
         F.count_if(fits_forest()).alias("forest_samples"),
         F.count_if(fits_sequence_model()).alias("sequence_samples"),
     )
-    counts = per_table.unionByName(per_sample, allowMissingColumns=True)
+    counts = stack(per_table, per_sample)
     totals = counts.agg(*(or_else(F.sum(name), 0).alias(name) for name in counts.columns))
     return totals.withColumns(
         {

@@ -155,7 +155,7 @@ def active_drivers(history: DataFrame) -> DataFrame:
     return (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(ACTIVITY_SPANS) - 1))))
         .withColumn("work_date", F.date_add("work_date", age))
-        .join(daily.select("work_date"), "work_date", "semi")
         .groupBy("work_date")
         .agg(F.sum(F.when(age == 0, F.col("records"))).alias("records"), *spans)
+        .where(F.isnotnull("records"))
     )

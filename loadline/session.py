@@ -38,7 +38,7 @@ def slice_rows(spark: SparkSession) -> int:
 
 def block_entries(spark: SparkSession) -> int:
     """Number of roster entries that one allocation task holds in memory."""
-    return int(spark.conf.get(BLOCK_ENTRIES, "250000"))
+    return int(spark.conf.get(BLOCK_ENTRIES, "100000"))
 
 
 def parallelism(spark: SparkSession) -> int:

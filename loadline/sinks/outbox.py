@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadline import files
+from loadline.frames import stack
 from loadline.schemas import PARCEL_HEADERS, ddl
 from loadline.session import parallelism
 from loadline.sinks.tables import write_table
@@ -58,8 +59,7 @@ def replace_run_requests(plan: DataFrame, runs: DataFrame, folder: str) -> None:
     """
     file_no = F.floor(F.coalesce("request_no", F.lit(0)) / _REQUESTS_PER_FILE)
     (
-        plan.select("run_id", *_RUN_REQUEST, assign_payload())
-        .unionByName(runs.select("run_id"), allowMissingColumns=True)
+        stack(plan.select("run_id", *_RUN_REQUEST, assign_payload()), runs.select("run_id"))
         .repartition(parallelism(plan.sparkSession), "run_id", file_no)
         .sortWithinPartitions("run_id", "request_no")
         .write.option("partitionOverwriteMode", "dynamic")

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadline import files
-from loadline.frames import small_table
+from loadline.frames import small_table, struct_type
 from loadline.operators.ordered import latest
 
+_COMPLETE = "_COMPLETE"
+
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a table in place of the one from an earlier run, and return it as written."""
@@ -44,18 +46,17 @@ class VersionedTable:
     snapshot_every: int = 50
 
     def versions(self) -> list[int]:
-        markers = files.glob(self.spark, f"{self.path}/version=*/_SUCCESS")
+        markers = files.glob(self.spark, f"{self.path}/version=*/{_COMPLETE}")
         return sorted(int(re.findall(r"version=(\d+)", marker)[-1]) for marker in markers)
 
-    def write(self, rows: DataFrame, version: int) -> DataFrame:
-        """Store a version, and return its rows as written."""
-        earlier = self.read(before=version if self._is_snapshot(version) else 0)
-        rows = rows.select(*earlier.columns)
+    def write(self, rows: DataFrame, version: int) -> None:
+        """Store the table's columns of ``rows`` as a version."""
+        rows = rows.select(*struct_type(self.schema).names)
         if self._is_snapshot(version):
-            rows = self._newest(
-                earlier.withColumn("version", F.lit(0)).union(rows.withColumn("version", F.lit(1)))
-            )
-        return write_table(rows, self.path, f"version={version}")
+            earlier = self.read(before=version).withColumn("version", F.lit(version - 1))
+            rows = self._newest(earlier.union(rows.withColumn("version", F.lit(version))))
+        write_table(rows, self.path, f"version={version}")
+        files.write_bytes(self.spark, f"{self.path}/version={version}/{_COMPLETE}", b"")
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table, optionally as it was ``before`` a version and only for the keys ``among``."""

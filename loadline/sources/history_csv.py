@@ -121,7 +121,7 @@ def archive_lines(history_files: DataFrame) -> DataFrame:
             "file_name",
             "uploaded_at",
             "header_ok",
-            F.posexplode("lines").alias("line_no", "line"),
+            F.posexplode_outer("lines").alias("line_no", "line"),
         )
         .withColumn("line_no", F.col("line_no") + 1)
         .repartition(parallelism(history_files.sparkSession), "file_id", "line_no")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadline import schemas
+from loadline.frames import stack
 from loadline.functions import json_values as json
 from loadline.functions.basics import is_accepted, names_where, or_else
 from loadline.functions.health import HEALTH_DEFAULTS, has_health
@@ -114,8 +115,7 @@ def standing_responses(responses: DataFrame) -> DataFrame:
 def validate_runs(responses: DataFrame, standing: DataFrame) -> DataFrame:
     """One row per run, which is ``ok`` if no request failed and its roster is complete."""
     counts = (
-        standing.select("run_id", "usable")
-        .unionByName(responses.select("run_id"), allowMissingColumns=True)
+        stack(standing.select("run_id", "usable"), responses.select("run_id"))
         .groupBy("run_id")
         .agg(F.count("usable").alias("requests"), F.count_if(~F.col("usable")).alias("failed"))
     )

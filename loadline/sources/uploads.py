@@ -21,13 +21,14 @@ def upload_id(file_name: ColumnOrName) -> Column:
 def restore_uploads(archive: DataFrame, key: str, content: str, folder: str, suffix: str) -> int:
     """Write archived uploads back to ``<key><suffix>`` files to replay them; return their number.
 
-    Executors write straight to the folder. A retried task writes the same bytes again.
+    Executors write straight to the folder, through PyArrow's file systems. A retried task writes
+    the same bytes again.
     """
     files.make_folder(archive.sparkSession, folder)
-    uri = files.uri(archive.sparkSession, folder)
+    uri = quote(files.uri(archive.sparkSession, folder), safe="%/:@").replace("s3a:", "s3:", 1)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(quote(uri, safe="%/:@"))
+        file_system, root = FileSystem.from_uri(uri)
         for batch in batches:
             for name, data in zip(batch[key].to_pylist(), batch[content]):
                 with file_system.open_output_stream(f"{root}/{name}{suffix}") as stream:

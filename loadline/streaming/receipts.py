@@ -47,9 +47,9 @@ def create_confirmations(staged: DataFrame, receipts: DataFrame, folder: str) ->
     spark = staged.sparkSession
     rows = VersionedTable(spark, f"{folder}/table", _ROW, ["row_id"])
     early = VersionedTable(spark, f"{folder}/early_receipts", _RECEIPT)
-    events = staged.select("row_id", "upload_id", "uploaded_at").unionByName(
+    events = stack(
+        staged.select("row_id", "upload_id", "uploaded_at"),
         create_receipts(receipts).where(is_accepted()).select("row_id", "sent_at"),
-        allowMissingColumns=True,
     )
 
     def commit(batch: DataFrame, version: int) -> None:

@@ -74,8 +74,8 @@ def odd(spark: SparkSession, odd_dir: Path) -> Tables:
 def store(sample: Tables, tmp_path_factory: pytest.TempPathFactory) -> ModelStore:
     """A small forest and a sequence model, for tests that only apply models."""
     saved = ModelStore(sample.spark, str(tmp_path_factory.mktemp("models")))
-    training.train_forest(sample.read("driver_history"), saved, trees=10)
-    training.train_sequence_model(sample.read("driver_history"), saved)
+    training.save_new_forest(sample.read("driver_history"), saved, trees=10)
+    training.save_new_sequence_model(sample.read("driver_history"), saved)
     return saved
 
 

@@ -14,6 +14,7 @@ from loadline.functions.districts import whole_word_district
 from loadline.jobs.fleet_plan import fleet_entries, fleet_parcels
 from loadline.operators import allocation, maximum
 from loadline.operators.blocks import BLOCK, Block, in_blocks
+from loadline.operators.pools import hand_out
 from loadline.plans.allocation import queries
 from loadline.plans.catalog import sql_for
 from loadline.session import BLOCK_ENTRIES
@@ -57,7 +58,9 @@ def block_entries(request, spark):
 def test_depots_of_very_different_sizes_are_planned_apart(spark, block_entries):
     depots = {seed: random_fleet(seed, size) for seed, size in enumerate([70, 30, *[4] * 20])}
     entries, parcels = (sum(parts, []) for parts in zip(*depots.values()))
-    plan = allocation.in_roster_order(*frames(spark, entries, parcels), scope=["run_id"])
+    entries, parcels = frames(spark, entries, parcels)
+    claims = allocation.roster_order_claims(entries, parcels, scope=["run_id"])
+    plan = hand_out(claims, parcels, scope=["run_id"])
     assert tuples(plan, "run_id", "product_seq", "roster_seq") == sorted(
         (run_id, *pair)
         for run_id, depot in depots.items()
@@ -68,7 +71,7 @@ def test_depots_of_very_different_sizes_are_planned_apart(spark, block_entries):
 def test_a_shortage_spills_along_a_chain_of_districts(spark, block_entries):
     wishes = [(2, ["0"]), *((2, [str(n), str(n + 1)]) for n in range(40))]
     entries, parcels = fleet(wishes, {str(n): 2 for n in range(41)})
-    plan = allocation.in_roster_order(*frames(spark, entries, parcels))
+    plan = allocation.plan(*frames(spark, entries, parcels))
     expected = brute_force.in_roster_order(entries, parcels)
     assert dict(tuples(plan, "product_seq", "roster_seq")) == expected
 
@@ -105,7 +108,8 @@ def assert_largest(plan: list[dict], entries: list[dict], parcels: list[dict]) -
 
 def test_the_largest_plan_is_found_across_blocks(spark, block_entries):
     entries, parcels = random_fleet(3, 50)
-    assert_largest(records(allocation.largest(*frames(spark, entries, parcels))), entries, parcels)
+    plan = allocation.plan(*frames(spark, entries, parcels), allocation.largest_claims)
+    assert_largest(records(plan), entries, parcels)
 
 
 def test_the_largest_plan_of_hostile_and_empty_tables(odd, empty_dir):
@@ -115,6 +119,21 @@ def test_the_largest_plan_of_hostile_and_empty_tables(odd, empty_dir):
     assert queries.optimal_allocation(odd.spark, str(empty_dir)).isEmpty()
 
 
+def test_the_comparison_sums_up_each_policy(odd):
+    compared = records(queries.allocation_policy_comparison(odd.spark, odd.folder))
+    by_policy = {row.pop("policy"): list(row.values()) for row in compared}
+    entries = records(allocation.at_base_capacity(fleet_entries(odd)))
+    stock = Counter(parcel["district"] for parcel in records(fleet_parcels(odd)))
+    assert by_policy["largest"][0] == brute_force.most_parcels(entries, stock)
+
+    plans = {"roster_order": "capacity_allocation", "round_robin": "round_robin_allocation"}
+    for policy, name in plans.items():
+        loads = Counter(run_sql(sql_for(name), odd.folder)["roster_seq"].to_pylist())
+        used = [loads[entry["roster_seq"]] / entry["capacity"] for entry in entries]
+        expected = [loads.total(), used.count(0), used.count(1), np.mean(used), np.std(used)]
+        assert by_policy[policy] == pytest.approx(expected)
+
+
 @hypothesis_settings(deadline=None, max_examples=300, database=None)
 @given(
     st.lists(st.tuples(st.integers(1, 5), st.lists(st.integers(0, 6), unique=True)), min_size=1),

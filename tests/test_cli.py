@@ -31,7 +31,7 @@ def test_export_train_on_the_files_and_plan(run):
     assert len(run(f"train-sequence-epochs {source} --epochs 3")["losses"]) == 3
     assert len(run(f"train-transformer {source} --epochs 1")["losses"]) == 1
     plan = "plan-fleet --tables {tables} --models {here}/models --out {here} --date 2026-06-03"
-    assert run(f"{plan} --use-history --whole-words")["requests"] > 0
+    assert run(f"{plan} --use-history --whole-words --policy largest")["requests"] > 0
 
 
 @pytest.mark.parametrize(

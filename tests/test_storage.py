@@ -30,7 +30,7 @@ def test_upserts_replays_snapshots_and_unfinished_writes(spark, tmp_path):
     writes = [(1, [("a", 1), ("a", 2)]), (2, [("lost", 9)]), (2, [(None, 2)]), (3, [("c", 3)])]
     for version, rows in [*writes, (4, [("d", 1)]), (5, [("unfinished", 1)])]:
         stored.write(frame(spark, SCHEMA, rows), version)
-    (tmp_path / "version=5/_SUCCESS").unlink()
+    (tmp_path / "version=5/_COMPLETE").unlink()
 
     assert tuples(stored.read(), "key", "value") == [(1, "d"), (2, None), (3, "c")]
     assert tuples(stored.read(before=3), "key", "value") == [(1, "a"), (2, None)]
