@@ -3,7 +3,7 @@
 import datetime
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
 from functools import partial
 
@@ -166,6 +166,13 @@ def _required(options: Namespace, name: str) -> str:
     return value
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value
+
+
 _OPTIONS = {
     "--tables": {"help": "folder of the input tables"},
     "--csv": {"help": "training files to read instead of the history table"},
@@ -186,7 +193,7 @@ _OPTIONS = {
     "--every": {"help": 'trigger interval, such as "1 minute"'},
     "--files-per-batch": {"help": "most input files in one micro-batch", "type": int},
     "--query": {"choices": sorted(named_queries()), "metavar": "NAME", "help": "%(choices)s"},
-    "--conf": {"help": "Spark setting", "metavar": "KEY=VALUE", "action": "append", "default": []},
+    "--conf": {"help": "Spark setting as KEY=VALUE", "type": _setting, "action": "append"},
 }
 
 # Each command with its required and its further options. "a|b" requires exactly one of the two.
@@ -211,6 +218,13 @@ _COMMANDS = {
 }
 
 
+def _add_required(command: ArgumentParser, alternatives: Sequence[str]) -> None:
+    alone = len(alternatives) == 1
+    group = command if alone else command.add_mutually_exclusive_group(required=True)
+    for option in alternatives:
+        group.add_argument(option, required=alone, **_OPTIONS[option])
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser("loadline", description="Courier capacities and parcel plans on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -219,9 +233,7 @@ def build_parser() -> ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for alternatives in required.split():
-            group = command.add_mutually_exclusive_group(required=True)
-            for option in alternatives.split("|"):
-                group.add_argument(option, **_OPTIONS[option])
+            _add_required(command, alternatives.split("|"))
         for option in (*further.split(), "--conf"):
             command.add_argument(option, **_OPTIONS[option])
     return parser
@@ -232,7 +244,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        spark = build_session(dict(setting.split("=", 1) for setting in options.conf))
+        spark = build_session(dict(options.conf or []))
         report = {"ok": True, **options.run(spark, options).summary}
     except Exception as error:
         log.exception("The job failed")

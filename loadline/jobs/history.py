@@ -11,7 +11,7 @@ from loadline.functions.basics import all_present, or_else
 from loadline.jobs.result import JobResult, finished, tally
 from loadline.operators.features import FEATURE_TABLE, changed_features, feature_dataset
 from loadline.operators.history import DAY_KEY, label_days, merge_days
-from loadline.sinks.tables import VersionedTable, write_table
+from loadline.sinks.tables import VersionedTable, replaceable_path, write_table
 from loadline.sources import history_csv
 from loadline.workspace import materialize
 
@@ -60,7 +60,7 @@ def export_labelled(history: DataFrame, folder: str) -> JobResult:
 
     A line break inside a career, the only free text left, is written as a space.
     """
-    path = f"{folder}/{EXPORT}"
+    path = replaceable_path(history, folder, EXPORT)
     (
         label_days(history.orderBy(*map(F.asc_nulls_last, (*DAY_KEY, "record_id"))))
         .withColumn("career", F.translate("career", "\r\n", "  "))

@@ -13,7 +13,7 @@ from loadline import files
 from loadline.frames import stack
 from loadline.schemas import PARCEL_HEADERS, ddl
 from loadline.session import parallelism
-from loadline.sinks.tables import write_table
+from loadline.sinks.tables import replaceable_path, write_table
 
 REQUESTS = "requests"
 
@@ -63,7 +63,7 @@ def replace_run_requests(plan: DataFrame, runs: DataFrame, folder: str) -> None:
         .repartition(parallelism(plan.sparkSession), "run_id", file_no)
         .sortWithinPartitions("run_id", "request_no")
         .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(f"{folder}/{REQUESTS}", mode="overwrite", partitionBy="run_id")
+        .parquet(replaceable_path(plan, folder, REQUESTS), mode="overwrite", partitionBy="run_id")
     )
 
 

@@ -17,16 +17,29 @@ from loadline.operators.ordered import latest
 _COMPLETE = "_COMPLETE"
 
 
+def replaceable_path(rows: DataFrame, folder: str, name: str) -> str:
+    """The path to write ``rows`` to, once it is clear that Spark may overwrite what lies there.
+
+    That holds only for a job's own earlier output, known by a hidden marker beside it, and only
+    if ``rows`` are not read from it: Spark clears the target before it reads.
+    """
+    spark, path, marker = rows.sparkSession, f"{folder}/{name}", f"{folder}/.{name}.loadline"
+    if not files.exists(spark, path):
+        files.write_bytes(spark, marker, b"")
+        return path
+    if not files.exists(spark, marker):
+        raise FileExistsError(f"{path} was not written by Loadline; choose another output folder")
+    target = PurePosixPath(urlparse(files.uri(spark, path)).path)
+    if any(PurePosixPath(urlparse(file).path).is_relative_to(target) for file in rows.inputFiles()):
+        raise FileExistsError(f"{path} is an input of this job; choose another output folder")
+    return path
+
+
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a table in place of the one from an earlier run, and return it as written."""
-    spark, path = rows.sparkSession, f"{folder}/{name}"
-    if files.exists(spark, path):
-        # Spark clears the target before it reads, which would destroy an input for good.
-        target = PurePosixPath(urlparse(files.uri(spark, path)).path)
-        if any(PurePosixPath(urlparse(f).path).is_relative_to(target) for f in rows.inputFiles()):
-            raise ValueError(f"{path} is an input of this job; choose another output folder")
+    path = replaceable_path(rows, folder, name)
     rows.write.parquet(path, mode="overwrite")
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @dataclass(frozen=True)

@@ -56,7 +56,7 @@ def test_a_merge_refuses_to_replace_its_own_input(sample, tmp_path):
     responses = sample.read("api_responses")
     rows = update_profiles(sample.read("driver_profiles"), responses, str(tmp_path)).rows.count()
     merged = Tables(sample.spark, str(tmp_path)).read("driver_profiles")
-    with pytest.raises(ValueError, match="is an input"):
+    with pytest.raises(FileExistsError, match="is an input"):
         update_profiles(merged, responses, str(tmp_path))
     assert merged.count() == rows
 

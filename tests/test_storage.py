@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from loadline import workspace
-from loadline.sinks.tables import VersionedTable
+from loadline.sinks.tables import VersionedTable, write_table
 from loadline.sources.tables import Tables
 from tests.support import add_file, frame, tuples
 
@@ -24,6 +24,16 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         workspace.scratch_path(SimpleNamespace(conf={}, sparkContext=context), "table")
 
 
+def test_only_own_output_is_ever_replaced(spark, tmp_path):
+    write_table(spark.range(3), str(tmp_path), "ours")
+    assert tuples(write_table(spark.range(1), str(tmp_path), "ours")) == [(0,)]
+
+    spark.range(3).write.parquet(f"{tmp_path}/theirs")
+    with pytest.raises(FileExistsError, match="not written by Loadline"):
+        write_table(spark.range(1), str(tmp_path), "theirs")
+    assert spark.read.parquet(f"{tmp_path}/theirs").count() == 3
+
+
 def test_upserts_replays_snapshots_and_unfinished_writes(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=3)
     assert tuples(stored.read()) == []
