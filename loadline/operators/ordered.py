@@ -1,14 +1,12 @@
 """Ordered computations per key that never sort a hot key's rows in a single task."""
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadline.functions.basics import ColumnOrName, column
-from loadline.operators.skew import SLICE, hot_keys, with_slice
-from loadline.session import slice_rows
+from loadline.operators.skew import SLICE, hot_keys, slices_for, with_slice
 
 OFFSET = "_offset"
 
@@ -29,8 +27,8 @@ def total_before(
     it. A caller that already knows good ranges may supply them in the column SLICE.
     """
     if SLICE not in rows.columns:
-        slices = math.ceil(rows.count() / slice_rows(rows.sparkSession))
-        if slices <= 1:
+        slices = slices_for(rows.sparkSession, rows.count())
+        if slices == 1:
             return rows.withColumn(name, sum_before(weight, keys, order))
         rows = with_slice(rows, order[0], slices)
     sliced_keys = [*keys, SLICE]
@@ -87,7 +85,7 @@ def look_back(
     rows = rows.withColumn("_borrowed", F.lit(False))
     if hot := hot_keys(rows, key):
         is_hot = F.col(key).isin(*hot)
-        slices = math.ceil(sum(hot.values()) / slice_rows(rows.sparkSession))
+        slices = slices_for(rows.sparkSession, sum(hot.values()))
         rows = (
             with_slice(rows, position, slices, among=is_hot)
             .withColumn("_chunk", F.when(is_hot, F.struct(period, SLICE)))

@@ -7,7 +7,7 @@ here is bounded by the constants below, whatever the size of the table.
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadline.session import parallelism, slice_rows
@@ -35,6 +35,12 @@ def hot_keys(rows: DataFrame, key: str, threshold: int | None = None) -> dict[ob
     return dict(heaviest)
 
 
+def slices_for(spark: SparkSession, row_count: int) -> int:
+    """How many slices to cut. If any cut is needed, several per task even out the load."""
+    needed = math.ceil(row_count / slice_rows(spark))
+    return 1 if needed <= 1 else max(needed, 4 * parallelism(spark))
+
+
 def with_slice(
     rows: DataFrame, position: str, slices: int, among: Column | None = None
 ) -> DataFrame:

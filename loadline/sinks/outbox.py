@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from loadline import files
 from loadline.frames import stack
+from loadline.functions.basics import or_else
+from loadline.operators.skew import SLICE, with_even_slice
 from loadline.schemas import PARCEL_HEADERS, ddl
 from loadline.session import parallelism
 from loadline.sinks.tables import replaceable_path, write_table
@@ -18,7 +20,6 @@ from loadline.sinks.tables import replaceable_path, write_table
 REQUESTS = "requests"
 
 _RUN_REQUEST = dict.fromkeys(("request_no", "product_seq", "product_id", "driver_id"), "bigint")
-_REQUESTS_PER_FILE = 1_000_000
 
 
 def _payload(keys: dict[str, str]) -> Column:
@@ -57,10 +58,11 @@ def replace_run_requests(plan: DataFrame, runs: DataFrame, folder: str) -> None:
     Spark only replaces partitions that get a row. So each run also gets one row without a
     payload, or a run that now assigns nothing would keep its old requests.
     """
-    file_no = F.floor(F.coalesce("request_no", F.lit(0)) / _REQUESTS_PER_FILE)
+    requests = stack(plan.select("run_id", *_RUN_REQUEST, assign_payload()), runs.select("run_id"))
     (
-        stack(plan.select("run_id", *_RUN_REQUEST, assign_payload()), runs.select("run_id"))
-        .repartition(parallelism(plan.sparkSession), "run_id", file_no)
+        with_even_slice(requests, "request_no")
+        .repartition(parallelism(plan.sparkSession), "run_id", or_else(SLICE, 0))
+        .drop(SLICE)
         .sortWithinPartitions("run_id", "request_no")
         .write.option("partitionOverwriteMode", "dynamic")
         .parquet(replaceable_path(plan, folder, REQUESTS), mode="overwrite", partitionBy="run_id")
