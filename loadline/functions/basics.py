@@ -37,6 +37,11 @@ def or_else(value: ColumnOrName, default: object) -> Column:
     return F.coalesce(value, F.lit(default))
 
 
+def computed_once(value: Column) -> Column:
+    """The value behind a generator, so that a later filter cannot copy it into each of its uses."""
+    return F.explode(F.array(value))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.or_, conditions)
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadline.functions.basics import computed_once
 from loadline.models.epochs import State
 from loadline.models.store import ModelStore, SavedModel
 from loadline.operators.features import CHANNELS, TARGET, WINDOW
@@ -45,7 +46,8 @@ class LinearSequenceModel:
         if not self.is_trained:
             return rows.withColumn(name, F.lit(None).cast("double"))
         terms = (f"inputs[{index}] * {weight!r}D" for index, weight in enumerate(self.weights))
-        total = F.expr(" + ".join(terms)) + self.intercept
+        # Inlined into a filter, every term would repeat the whole standardisation.
+        total = computed_once(F.expr(" + ".join(terms)) + self.intercept)
         return with_model_inputs(rows, self.window).select(*rows.columns, total.alias(name))
 
     def save(self, store: ModelStore) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadline import schemas
-from loadline.functions.basics import all_of, finite, nonempty
+from loadline.functions.basics import all_of, computed_once, finite, nonempty
 from loadline.operators.ordered import sum_before
 from loadline.session import parallelism
 from loadline.sources.uploads import upload_id
@@ -149,7 +149,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-        .withColumn("_texts", _once(F.when(well_formed, F.transform(fields, _unquoted))))
+        .withColumn("_texts", computed_once(F.when(well_formed, F.transform(fields, _unquoted))))
         .withColumn("_values", values)
         .withColumn("status", status)
         .withColumn("_values", F.when(F.col("status") == OK, F.col("_values")))
@@ -157,11 +157,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _once(value: Column) -> Column:
-    """The value behind a generator, so that a later filter cannot copy it into each of its uses."""
-    return F.explode(F.array(value))
-
-
 def _line_pattern() -> str:
     fields = (
         f'(?:{_SPELLINGS[kind]}|"(?:{_SPELLINGS[kind]})?")?' if kind in _SPELLINGS else _FIELD
