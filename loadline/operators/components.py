@@ -21,6 +21,7 @@ _ENDS = ("a", "b")
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links (``a``, ``b``), give each linked ``node`` a ``component``, named after a member."""
+    kind = links.schema["a"].dataType.simpleString()
     steps = []
     for step in itertools.count():
         links = materialize(
@@ -32,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         leaders = materialize(
             links.withColumns({f"rank_{end}": F.xxhash64(F.lit(step), end) for end in _ENDS})
-            .mapInPandas(_batch_leaders, "node string, rank bigint, leader string")
+            .mapInPandas(_batch_leaders, f"node {kind}, rank bigint, leader {kind}")
             .groupBy("node")
             .agg(F.min_by("leader", "rank").alias("leader"))
         )
@@ -50,16 +51,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def lowest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest node that one batch of links connects each to."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _batch_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each node of a batch, the first-ranked node that the batch's links connect it to."""
     for links in batches:
         ends = (pd.DataFrame({"node": links[end], "rank": links[f"rank_{end}"]}) for end in _ENDS)
         nodes = pd.concat(ends).drop_duplicates("node").sort_values("rank").set_index("node")
         a, b = (nodes.index.get_indexer(links[end]) for end in _ENDS)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        leaders = nodes.iloc[root]
+        leaders = nodes.iloc[lowest_connected(a, b, len(nodes))]
         yield nodes.assign(rank=leaders["rank"].to_numpy(), leader=leaders.index).reset_index()

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -50,6 +51,9 @@ def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
     """Apply ``work`` to a few items at once, so that their Spark jobs share the cluster."""
     items = list(items)
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        # Each wrapper takes its own copy of the caller's job group and other local properties.
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        # Each thread takes its own copy of the caller's scratch scope and Spark job properties.
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [future.result() for future in running]

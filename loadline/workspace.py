@@ -1,8 +1,11 @@
 """Scratch space on shared storage, so that intermediate results outlive any executor."""
 
+import contextlib
+import contextvars
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,9 @@ from loadline.session import side_by_side
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scope_folder: contextvars.ContextVar[str | None] = contextvars.ContextVar("scope", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
@@ -35,8 +41,19 @@ def application_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet and that lasts as long as the application."""
-    return f"{application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """An unused path that lasts as long as the current scratch scope, or else the application."""
+    return f"{_scope_folder.get() or application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free, on leaving, every scratch path and materialized table that was made inside."""
+    with files.short_lived_folder(spark, application_folder(spark)) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,12 +62,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     Besides cutting the lineage, Parquet lets later steps prune columns and gives the optimizer
     true sizes. A checkpoint would carry its estimates along, and those explode in a loop.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, "table"))
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize independent tables at the same time."""
     return side_by_side(tables[0].sparkSession, materialize, tables)
+
+
+def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``steps`` returns, and keep nothing of what it stored on the way.
+
+    Its shuffle files go as soon as each of its tables is written; Spark would otherwise hold them
+    until the driver next collects garbage. A long job so needs the disk of its largest step only.
+    """
+    path = scratch_path(spark, "table")
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        with scratch_scope(spark):
+            return _written(steps(), path)
+    finally:
+        if before != "true":
+            spark.conf.set(_DROP_SHUFFLES, before)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -35,14 +35,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _data_folder(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=2)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
