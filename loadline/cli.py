@@ -5,21 +5,18 @@ import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadline.functions.districts import district_of, whole_word_district
 from loadline.jobs import depot_plan, fleet_plan, history, nightly, product_load, profiles, training
 from loadline.jobs.result import JobResult, finished
-from loadline.models.forest import MAX_DEPTH, TREES
-from loadline.models.linear import LinearTrainer
+from loadline.models.forest import BINS, MAX_DEPTH, TREES
 from loadline.models.scoring import CapacityModels
 from loadline.models.store import ModelStore
-from loadline.models.transformer import LEARNING_RATE, TransformerTrainer
 from loadline.operators.allocation import POLICIES
 from loadline.operators.features import WINDOW
-from loadline.operators.sampling import BATCH_SIZE, EPOCHS
+from loadline.operators.sampling import EPOCHS
 from loadline.plans.catalog import named_queries
 from loadline.session import build_session
 from loadline.sinks.tables import write_table
@@ -76,7 +73,7 @@ def merge_profiles(spark: SparkSession, options: Namespace) -> JobResult:
 
 def train_forest(spark: SparkSession, options: Namespace) -> JobResult:
     """Train, validate and save the forest."""
-    size = {"window": options.window, "trees": options.trees, "max_depth": options.max_depth}
+    size = {name: getattr(options, name) for name in ("window", "trees", "max_depth", "bins")}
     return training.train_forest(*_training_input(spark, options), **size)
 
 
@@ -88,14 +85,7 @@ def train_sequence(spark: SparkSession, options: Namespace) -> JobResult:
 def train_sequence_epochs(spark: SparkSession, options: Namespace) -> JobResult:
     """Train the linear sequence model in epochs, reporting the losses of each."""
     source = _training_input(spark, options)
-    return training.train_in_epochs(*source, LinearTrainer, options.window, options.epochs)
-
-
-def train_transformer(spark: SparkSession, options: Namespace) -> JobResult:
-    """Train the patch transformer and save it as the sequence model."""
-    trainer = partial(TransformerTrainer, batch_size=options.batch_size, rate=options.rate)
-    source = _training_input(spark, options)
-    return training.train_in_epochs(*source, trainer, options.window, options.epochs)
+    return training.train_in_epochs(*source, options.window, options.epochs)
 
 
 def load_products(spark: SparkSession, options: Namespace) -> JobResult:
@@ -186,9 +176,8 @@ _OPTIONS = {
     "--window": {"help": "rows per window", "type": int, "default": WINDOW},
     "--trees": {"type": int, "default": TREES},
     "--max-depth": {"type": int, "default": MAX_DEPTH},
+    "--bins": {"help": "most value ranges per feature to split by", "type": int, "default": BINS},
     "--epochs": {"type": int, "default": EPOCHS},
-    "--batch-size": {"type": int, "default": BATCH_SIZE},
-    "--rate": {"help": "learning rate", "type": float, "default": LEARNING_RATE},
     "--stream": {"choices": Feeds.names()},
     "--every": {"help": 'trigger interval, such as "1 minute"'},
     "--files-per-batch": {"help": "most input files in one micro-batch", "type": int},
@@ -203,10 +192,9 @@ _COMMANDS = {
     export_history: ("--tables --out", ""),
     refresh_features: ("--tables --out", ""),
     merge_profiles: ("--tables --out", ""),
-    train_forest: ("--tables|--csv --models", "--window --trees --max-depth"),
+    train_forest: ("--tables|--csv --models", "--window --trees --max-depth --bins"),
     train_sequence: ("--tables|--csv --models", "--window"),
     train_sequence_epochs: ("--tables|--csv --models", "--window --epochs"),
-    train_transformer: ("--tables|--csv --models", "--window --epochs --batch-size --rate"),
     load_products: ("--uploads --out", ""),
     resume_products: ("--tables --out", ""),
     plan_depots: ("--tables --out", "--models"),

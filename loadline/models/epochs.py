@@ -1,57 +1,30 @@
 """Training in epochs that can be stopped and continued."""
 
-import io
 import logging
-from functools import partial
-from typing import Protocol
 
 import numpy as np
-from pyspark.sql import SparkSession
 
-from loadline import files
+from loadline.models.linear import LinearTrainer, State
 from loadline.models.store import ModelStore
 
 log = logging.getLogger(__name__)
 
-State = dict[str, np.ndarray]
-
-
-class Trainer(Protocol):
-    name: str
-
-    def start(self) -> State:
-        """The state before the first epoch."""
-
-    def advance(self, state: State, epoch: int) -> tuple[State, float, float]:
-        """The state after one more epoch, with the mean squared errors of train and validation."""
-
-    def model(self, state: State):
-        """The model that a state stands for."""
-
-
-def write_state(spark: SparkSession, folder: str, state: State) -> None:
-    buffer = io.BytesIO()
-    np.savez(buffer, **state)
-    files.write_bytes(spark, f"{folder}/state.npz", buffer.getvalue())
-
-
-def read_state(spark: SparkSession, folder: str) -> State:
-    return dict(np.load(io.BytesIO(files.read_bytes(spark, f"{folder}/state.npz"))))
-
 
 def run_epochs(
-    trainer: Trainer, store: ModelStore, run_name: str, epochs: int
+    trainer: LinearTrainer, store: ModelStore, run_name: str, epochs: int
 ) -> tuple[State, list[list[float]]]:
     """Train until ``epochs`` are done, saving each; return the last state and all epochs' losses.
 
     Epochs that are already saved under ``run_name`` are not trained again.
     """
-    saved = store.find(run_name)
-    state = read_state(store.spark, saved.path) if saved else trainer.start()
-    losses = saved.manifest["losses"] if saved else []
+    state, losses = trainer.start(), []
+    if saved := store.find(run_name):
+        state = {name: np.array(values) for name, values in saved.manifest["state"].items()}
+        losses = saved.manifest["losses"]
     for epoch in range(len(losses) + 1, epochs + 1):
-        state, train_mse, validation_mse = trainer.advance(state, epoch)
+        state, train_mse, validation_mse = trainer.advance(state)
         losses.append([train_mse, validation_mse])
-        store.save(run_name, {"losses": losses}, partial(write_state, store.spark, state=state))
+        lists = {name: values.tolist() for name, values in state.items()}
+        store.save(run_name, {"losses": losses, "state": lists})
         log.info("Epoch %d: train MSE %.3f, validation MSE %.3f", epoch, train_mse, validation_mse)
     return state, losses

@@ -17,14 +17,15 @@ from loadline.frames import small_table
 from loadline.models.store import ModelStore
 from loadline.operators.features import FEATURES, TARGET
 from loadline.operators.sampling import SEED
-from loadline.session import parallelism, side_by_side
+from loadline.session import side_by_side
 
 NAME = "forest"
 TREES = 200
 MAX_DEPTH = 8
+BINS = 32
 
 _GROVE_TREES = 25
-_MIN_PARTITION_ROWS = 100_000
+_FIRST_PARTITION_ROWS = 16_384
 _MAX_PARTITION_ROWS = 1_000_000
 
 # Samples that are alike take the same paths, so this order keeps a tree's nodes in the CPU cache.
@@ -42,14 +43,6 @@ class Forest:
     groves: tuple[RandomForestRegressionModel, ...] = ()
     target_range: tuple[float, ...] = ()
 
-    def __eq__(self, other: object) -> bool:
-        """Whether all splits and leaves are the same, and so every prediction."""
-        return isinstance(other, Forest) and self._definition() == other._definition()
-
-    def _definition(self) -> tuple:
-        trees = [grove.toDebugString.partition("\n")[2] for grove in self.groves]
-        return self.features, self.target_range, trees
-
     @property
     def is_trained(self) -> bool:
         return bool(self.groves)
@@ -110,18 +103,24 @@ def feature_importances(store: ModelStore) -> DataFrame:
 
 
 def fit_forest(
-    samples: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH, seed: int = SEED
+    samples: DataFrame,
+    trees: int = TREES,
+    max_depth: int = MAX_DEPTH,
+    bins: int = BINS,
+    seed: int = SEED,
 ) -> Forest:
-    """Fit on stored samples without nulls. On one cluster, equal samples give an equal forest."""
+    """Fit on stored samples without nulls. Equal samples give an equal forest on any cluster.
+
+    A feature is split only between its ``bins`` quantiles; more of them are finer and slower.
+    """
     spark = samples.sparkSession
     count, *target_range = samples.agg(F.count("*"), F.min(TARGET), F.max(TARGET)).first()
     if count == 0:
         return Forest()
     first_trees = range(0, trees, _GROVE_TREES)
-    partitions = max(
-        min(parallelism(spark) // len(first_trees), count // _MIN_PARTITION_ROWS),
-        math.ceil(count / _MAX_PARTITION_ROWS),
-    )
+    # Each partition sends its own histograms, so partitions grow in both number and size.
+    balanced = math.sqrt(count / _FIRST_PARTITION_ROWS)
+    partitions = math.ceil(max(balanced, count / _MAX_PARTITION_ROWS))
     arranged = samples.repartition(partitions, "record_id").sortWithinPartitions(*_SAMPLE_ORDER)
     vectors = _with_vector(arranged, FEATURES).select("_vector", TARGET).persist()
 
@@ -132,6 +131,7 @@ def fit_forest(
             predictionCol=f"_vote_{first_tree}",
             numTrees=min(_GROVE_TREES, trees - first_tree),
             maxDepth=max_depth,
+            maxBins=bins,
             featureSubsetStrategy="all",
             seed=int(np.random.default_rng([seed, first_tree]).integers(2**31)),
         ).fit(vectors)

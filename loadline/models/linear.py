@@ -1,8 +1,8 @@
 """A linear model over a week's standardised readings and their levels.
 
 After Zeng et al., "Are Transformers Effective for Time Series Forecasting?" (2023). Its squared
-error depends on the samples only through their second moments, a matrix of fixed size that Spark
-sums in one pass. It scores as a plain column expression.
+error depends on the samples only through their second moments, so MLlib fits it in one pass. It
+scores as a plain column expression.
 """
 
 import math
@@ -11,17 +11,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadline.functions.basics import computed_once
-from loadline.models.epochs import State
-from loadline.models.store import ModelStore, SavedModel
+from loadline.models.store import ModelStore
 from loadline.operators.features import CHANNELS, TARGET, WINDOW
 from loadline.operators.patches import with_model_inputs
 
 NAME = "sequence"
-FAMILY = "linear"
+
+State = dict[str, np.ndarray]
 
 # The patches of a channel sum to zero, so the closed-form fit needs some ridge penalty.
 _RIDGE = 1e-3
@@ -51,13 +53,25 @@ class LinearSequenceModel:
         return with_model_inputs(rows, self.window).select(*rows.columns, total.alias(name))
 
     def save(self, store: ModelStore) -> None:
-        shape = {"family": FAMILY, "window": self.window, "channels": CHANNELS}
+        shape = {"window": self.window, "channels": CHANNELS}
         store.save(NAME, {**shape, "weights": self.weights, "intercept": self.intercept})
 
-    @classmethod
-    def from_saved(cls, store: ModelStore, saved: SavedModel) -> "LinearSequenceModel":
-        manifest = saved.manifest
-        return cls(manifest["window"], tuple(manifest["weights"]), manifest["intercept"])
+
+def load_sequence_model(store: ModelStore) -> LinearSequenceModel:
+    path, saved = store.get(NAME)
+    if tuple(saved["channels"]) != CHANNELS:
+        raise ValueError(f"{path} expects the channels {saved['channels']}")
+    return LinearSequenceModel(saved["window"], tuple(saved["weights"]), saved["intercept"])
+
+
+def fit_linear(samples: DataFrame, window: int = WINDOW) -> LinearSequenceModel:
+    """Fit by ridge regression on samples without nulls."""
+    if samples.isEmpty():
+        return LinearSequenceModel(window)
+    vectors = with_model_inputs(samples, window).select(array_to_vector("inputs"), TARGET)
+    ridge = LinearRegression(solver="normal", regParam=_RIDGE)
+    fitted = ridge.fit(vectors.toDF("features", "label"))
+    return LinearSequenceModel(window, tuple(map(float, fitted.coefficients)), fitted.intercept)
 
 
 class _SquaredError:
@@ -79,24 +93,12 @@ class _SquaredError:
         return LinearSequenceModel(self._window, tuple(weights.tolist()), intercept)
 
 
-def fit_linear(samples: DataFrame, window: int = WINDOW) -> LinearSequenceModel:
-    """Fit by least squares on samples without nulls."""
-    moments = _second_moments(samples, window)
-    if moments is None:
-        return LinearSequenceModel(window)
-    error = _SquaredError(moments, window)
-    penalty = _RIDGE * np.eye(len(error.slope))
-    return error.model(np.linalg.solve(error.curvature + penalty, error.slope))
-
-
 class LinearTrainer:
     """Epochs of the linear model: conjugate-gradient steps on the error of all train samples.
 
     Each step has its exact length, so the train error never rises.
     """
 
-    name = FAMILY
-
     def __init__(self, train: DataFrame, validation: DataFrame, window: int = WINDOW) -> None:
         self._moments = [_second_moments(split, window) for split in (train, validation)]
         self._error = _SquaredError(self._moments[0], window)
@@ -105,7 +107,8 @@ class LinearTrainer:
         zeros = np.zeros_like(self._error.slope)
         return {"weights": zeros, "direction": zeros, "descent_norm": np.array(1.0)}
 
-    def advance(self, state: State, epoch: int) -> tuple[State, float, float]:
+    def advance(self, state: State) -> tuple[State, float, float]:
+        """The state after one more epoch, with the mean squared errors of train and validation."""
         descent = self._error.slope - self._error.curvature @ state["weights"]
         norm = descent @ descent
         direction = descent + norm / state["descent_norm"] * state["direction"]

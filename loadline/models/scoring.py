@@ -5,44 +5,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadline.functions.basics import finite
-from loadline.models import linear, transformer
+from loadline.functions.basics import any_of, finite
 from loadline.models.forest import Forest, load_forest
+from loadline.models.linear import LinearSequenceModel, load_sequence_model
 from loadline.models.store import ModelStore
 from loadline.operators.entries import with_capacity
-from loadline.operators.features import CHANNELS
 
-SequenceModel = linear.LinearSequenceModel | transformer.PatchTransformer
-
-_FAMILIES = {
-    linear.FAMILY: linear.LinearSequenceModel,
-    transformer.FAMILY: transformer.PatchTransformer,
-}
-
-CAPACITY_COLUMNS = (
-    "roster_seq",
-    "driver_id",
-    "base",
-    "has_health",
-    "wish",
-    "forest_pred",
-    "sequence_pred",
-    "capacity",
-)
-
-
-def load_sequence_model(store: ModelStore) -> SequenceModel:
-    """The sequence model that was saved last, of whichever family."""
-    saved = store.get(linear.NAME)
-    if tuple(saved.manifest["channels"]) != CHANNELS:
-        raise ValueError(f"{saved.path} expects the channels {saved.manifest['channels']}")
-    return _FAMILIES[saved.manifest["family"]].from_saved(store, saved)
+PREDICTIONS = ("forest_pred", "sequence_pred")
+REASONS = ("base", "has_health", "wish", *PREDICTIONS)
+CAPACITY_COLUMNS = ("roster_seq", "driver_id", *REASONS, "capacity")
 
 
 @dataclass(frozen=True)
 class CapacityModels:
     forest: Forest
-    sequence: SequenceModel
+    sequence: LinearSequenceModel
 
     @classmethod
     def load(cls, store: ModelStore) -> "CapacityModels":
@@ -57,12 +34,11 @@ class CapacityModels:
         """Add both predictions and the ``capacity`` to serving features.
 
         Without health data there are no predictions. A model that has no answer, because it had
-        no samples to learn from, abstains by predicting the base.
+        no samples to learn from, abstains by predicting the base; ``fallback`` marks those rows.
         """
         scored = self.forest.predict(features, "forest_pred")
         scored = self.sequence.predict(scored, "sequence_pred")
-        predictions = {
-            name: F.when(F.col("has_health"), F.coalesce(finite(name), "base"))
-            for name in ("forest_pred", "sequence_pred")
-        }
-        return with_capacity(scored.withColumns(predictions))
+        asked = F.col("has_health")
+        answers = {name: F.when(asked, F.coalesce(finite(name), "base")) for name in PREDICTIONS}
+        fallback = asked & any_of(F.isnull(finite(name)) for name in PREDICTIONS)
+        return with_capacity(scored.withColumns({**answers, "fallback": fallback}))

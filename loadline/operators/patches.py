@@ -15,6 +15,13 @@ from loadline.operators.features import CHANNELS, WINDOW
 # Added to every variance, so that a constant channel standardises to zeros.
 VARIANCE_FLOOR = 1e-5
 
+# The most that a day can hold. The model sees no mean or scale beyond it, so that one absurd
+# reading can neither dominate the fit nor make a prediction infinite.
+LEVEL_LIMITS = {"steps": 200_000, "avg_hr": 300, "work_hours": 24, "deliveries": 1000}
+
+# The squares of readings up to this size still add up to a finite number.
+_LARGEST_READING = 1e150
+
 
 def sequence_patches(sequences: DataFrame, window: int = WINDOW) -> DataFrame:
     """One row per sample and channel. A missing reading is skipped and leaves a null patch."""
@@ -35,7 +42,11 @@ def with_model_inputs(rows: DataFrame, window: int = WINDOW) -> DataFrame:
     """Add ``inputs`` for a complete ``seq``: each channel's patches, then the means and scales."""
     channels = {f"_{channel}": str(number) for number, channel in enumerate(CHANNELS)}
     patches = [_patches(name, window) for name in channels]
-    levels = [f"{name}_{part}" for part in ("mean", "scale") for name in channels]
+    levels = [
+        _within(f"_{channel}_{part}", LEVEL_LIMITS[channel])
+        for part in ("mean", "scale")
+        for channel in CHANNELS
+    ]
     inputs = F.expr(f"array({', '.join(patches + levels)})")
     return _standardise(rows, channels, window).select(*rows.columns, inputs.alias("inputs"))
 
@@ -45,6 +56,7 @@ def _standardise(
 ) -> DataFrame:
     """For each name and channel number, add the readings with their count, mean and scale."""
     term = "coalesce({}, 0)" if has_gaps else "{}"
+    reading = "{}" if has_gaps else _within("{}", _LARGEST_READING)
     readings, counts, means, scales = [], [], [], []
     for name, number in channels.items():
         days = [f"{name}_{day}" for day in range(window)]
@@ -52,7 +64,8 @@ def _standardise(
         total = " + ".join(map(term.format, days))
         squares = " + ".join(term.format(f"pow({x} - {name}_mean, 2)") for x in days)
         variance = f"try_divide({squares}, {name}_count)"
-        readings += [f"seq[{day}][{number}] AS {x}" for day, x in enumerate(days)]
+        values = (reading.format(f"seq[{day}][{number}]") for day in range(window))
+        readings += [f"{value} AS {x}" for value, x in zip(values, days)]
         counts.append(f"{count} AS {name}_count")
         means.append(f"try_divide({total}, {name}_count) AS {name}_mean")
         scales.append(f"sqrt({variance} + {VARIANCE_FLOOR}) AS {name}_scale")
@@ -61,5 +74,9 @@ def _standardise(
     return rows
 
 
+def _within(value: str, limit: float) -> str:
+    return f"least(greatest({value}, -{limit}D), {limit}D)"
+
+
 def _patches(name: str, window: int) -> str:
     return ", ".join(f"({name}_{day} - {name}_mean) / {name}_scale" for day in range(window))

@@ -11,7 +11,6 @@ from loadline.jobs import depot_plan, fleet_plan, nightly, training
 from loadline.models import evaluation, forest, linear
 from loadline.models.scoring import CAPACITY_COLUMNS, CapacityModels
 from loadline.models.store import ModelStore
-from loadline.models.transformer import TransformerTrainer
 from loadline.operators.entries import with_recent_history
 from loadline.session import side_by_side
 from loadline.sources.tables import Tables
@@ -51,13 +50,6 @@ def sequence_epoch_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_in_epochs(Tables(spark, data_dir).read(_HISTORY), store).rows
 
 
-def train_patch_transformer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and validation loss of the patch transformer in each of 15 epochs."""
-    store = ModelStore(spark, scratch_path(spark, "transformer"))
-    history = Tables(spark, data_dir).read(_HISTORY)
-    return training.train_in_epochs(history, store, TransformerTrainer).rows
-
-
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's features in model order, with the weight that each carries."""
     return forest.feature_importances(_store(Tables(spark, data_dir), forest.NAME))

@@ -26,10 +26,9 @@ def run(spark, sample_dir, tmp_path, capsys):
 def test_export_train_on_the_files_and_plan(run):
     assert run("export-history --tables {tables} --out {here}")["exported"] > 0
     source = "--csv {here}/training_csv --models {here}/models --window 5"
-    assert run(f"train-forest {source} --trees 5")["validation_mae"] < 4
+    assert run(f"train-forest {source} --trees 5 --bins 64")["validation_mae"] < 4
     assert run(f"train-sequence {source}")["dropped"] > 0
     assert len(run(f"train-sequence-epochs {source} --epochs 3")["losses"]) == 3
-    assert len(run(f"train-transformer {source} --epochs 1")["losses"]) == 1
     plan = "plan-fleet --tables {tables} --models {here}/models --out {here} --date 2026-06-03"
     assert run(f"{plan} --use-history --whole-words --policy largest")["requests"] > 0
 
