@@ -2,18 +2,19 @@
 
 All take ``entries`` with ``roster_seq``, ``driver_id``, ``capacity`` and ordered ``districts``,
 and ``parcels`` with ``product_seq``, ``product_id`` and ``district``. A policy decides on claims,
-which are counts per entry and district; many reports need no more than those.
+which are counts per entry and district; many reports need no more than those. Both tables are
+read more than once, so pass stored ones.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadline.functions.basics import or_else
 from loadline.operators.greedy import claim_in_turn
 from loadline.operators.maximum import claim_most
-from loadline.operators.ordered import number_rows, total_before
+from loadline.operators.ordered import total_before
 from loadline.operators.pools import claimed_slots, hand_out, parcels_in, pool_sizes
 from loadline.operators.skew import lookup
 from loadline.workspace import materialize, materialize_all
@@ -38,11 +39,8 @@ def roster_order_claims(
 
 def round_robin_claims(entries: DataFrame, parcels: DataFrame) -> DataFrame:
     """One parcel per entry and ``lap``, so that the end of the roster isn't left idle."""
-    turns = _in_laps(entries, F.col("capacity")).withColumns(
-        {"laps": F.col("capacity"), "capacity": F.lit(1)}
-    )
-    claims = claim_in_turn(turns, pool_sizes(parcels), turn="turn")
-    return claims.drop("capacity").withColumnRenamed("laps", "capacity")
+    pools = pool_sizes(parcels)
+    return claim_in_turn(entries.select(*ENTRY), pools, laps=F.col("capacity"), per_lap=F.lit(1))
 
 
 def largest_claims(entries: DataFrame, parcels: DataFrame) -> DataFrame:
@@ -77,21 +75,10 @@ def from_first_district(entries: DataFrame, parcels: DataFrame) -> DataFrame:
 
 def over_days(entries: DataFrame, parcels: DataFrame, days: int = PLANNING_DAYS) -> DataFrame:
     """Repeat the roster-order plan daily on what is left. A parcel that stays has no ``day_no``."""
-    claims = claim_in_turn(_in_laps(entries, F.lit(days)), pool_sizes(parcels), turn="turn")
+    claims = claim_in_turn(entries.select(*ENTRY), pool_sizes(parcels), laps=days)
     return hand_out(claims, parcels, how="left").withColumnRenamed("lap", "day_no")
 
 
-def _in_laps(entries: DataFrame, laps: Column) -> DataFrame:
-    """Several passes through a roster are one pass through the roster written out that often."""
-    stored = materialize(entries.select(*ENTRY).where(laps > 0))
-    return (
-        number_rows(stored, [], ["roster_seq"], "place")
-        .withColumn("lap", F.explode(F.sequence(F.lit(1), laps)))
-        .withColumn("turn", F.col("lap").cast("bigint") * stored.count() + F.col("place"))
-        .drop("place")
-    )
-
-
 def remainder(entries: DataFrame, parcels: DataFrame, accepted: DataFrame) -> DataFrame:
     """The rest of a plan of which the distinct (product_id, driver_id) pairs are ``accepted``.
 
@@ -106,7 +93,7 @@ def remainder(entries: DataFrame, parcels: DataFrame, accepted: DataFrame) -> Da
     reduced = lookup(stacked, loads, "driver_id", spread_by="roster_seq").withColumn(
         "capacity", F.greatest(F.col("capacity") - charge, F.lit(0)).cast("int")
     )
-    return plan(reduced, waiting)
+    return plan(materialize(reduced), waiting)
 
 
 def changes_without(entries: DataFrame, parcels: DataFrame, withdrawn: DataFrame) -> DataFrame:

@@ -1,12 +1,11 @@
-"""Dividing a roster into blocks of bounded size, and dealing out stock within each block.
+"""Dividing a roster into blocks of consecutive entries, and playing the turns of one block.
 
-Allocation works on counts: a block sees its entries and how many parcels it may draw from each
-of their districts, never a parcel. Spark divides the stock among the blocks; see ``greedy`` and
-``maximum`` for how the blocks are brought to agree.
+Allocation works on counts: a block sees its entries and a ledger of how many parcels each of
+their districts has, never a parcel. See ``greedy`` for how the blocks are brought to agree.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,110 +18,162 @@ from pyspark.sql import functions as F
 from loadline.operators.skew import SLICE, hot_keys, with_slice
 from loadline.schemas import ddl
 from loadline.session import block_entries, parallelism
-from loadline.workspace import materialize
 
 BLOCK = "_block"
 
-# A claim is for `parcels` slots of an entry's district number `pref`, after the `skipped` slots
-# that others take.
-CLAIM = {"pref": "int", "district": "string", "skipped": "bigint", "parcels": "int"}
+# In one `lap`, a claim is for `parcels` slots of an entry's district number `pref`, after the
+# `skipped` slots that others take.
+CLAIM = {"lap": "int", "pref": "int", "district": "string", "skipped": "bigint", "parcels": "int"}
 
-
-class Block(NamedTuple):
-    """A block as a bipartite graph, with its edges ordered by turn and then preference."""
-
-    entry: np.ndarray
-    district: np.ndarray
-    capacity: np.ndarray
-    stock: np.ndarray
+# A smaller block would take less time to play than its task takes to start.
+_FEWEST_ENTRIES = 1000
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Entries with their BLOCK. ``divided`` tells whether any plan lies in more than one."""
+    """Entries with their BLOCK. No plan lies in more than ``longest_chain`` blocks.
+
+    A ledger has a line per block, ``lap`` and pool, with its ``pool_size`` and the parcels that
+    ``others``, the other blocks, have asked for by then.
+    """
 
     entries: DataFrame
     scope: tuple[str, ...]
-    turn: str
-    divided: bool
+    laps: int
+    longest_chain: int
+    tasks: int
+
+    def demands(self, ledger: DataFrame) -> DataFrame:
+        """Add to each line what its block ``wanted``, and what it took to be asked for before."""
+        scope = self.scope
+
+        def play(entries: pa.Table, lines: pa.Table) -> pa.Table:
+            return pa.concat_tables(
+                lap.lines.append_column("assumed", [lap.assumed]).append_column(
+                    "wanted", [_totals(lap.pool, lap.wanted, len(lap.lines))]
+                )
+                for lap in _laps(entries, lines, scope)
+            )
+
+        added = {"assumed": "bigint", "wanted": "bigint"}
+        return self._apply(ledger, play, dict(ledger.dtypes) | added)
 
-    def deal(self, stock: DataFrame, loads: Callable[[Block], np.ndarray]) -> DataFrame:
-        """Claims of all blocks, where ``loads`` chooses the number of parcels on each edge.
+    def claims(self, ledger: DataFrame) -> DataFrame:
+        """The claims of all blocks, each with the columns of its entry."""
+        scope, carried = self.scope, dict(self.entries.drop("districts", "laps", "per_lap").dtypes)
 
-        ``stock`` has a row per block and pool, with its ``stock`` and the slots ``skipped`` before.
-        """
-        scope, turn = self.scope, self.turn
-        carried = {name: kind for name, kind in self.entries.dtypes if name != "districts"}
+        def play(entries: pa.Table, lines: pa.Table) -> pa.Table:
+            owners = entries.select(list(carried))
+            return pa.concat_tables(_claims(owners, lap) for lap in _laps(entries, lines, scope))
 
-        def deal_block(entries: pa.Table, block_stock: pa.Table) -> pa.Table:
-            return _claims(entries.sort_by(turn), block_stock, scope, loads)
+        return self._apply(ledger, play, carried | CLAIM).drop(BLOCK)
 
+    def _apply(self, ledger: DataFrame, play: Callable, columns: dict[str, str]) -> DataFrame:
         # Both sides descend from the entries; toDF gives them columns that Spark can tell apart.
-        sides = self.entries, stock.select(BLOCK, *scope, "district", "stock", "skipped")
-        entry_groups, stock_groups = (side.toDF(*side.columns).groupBy(BLOCK) for side in sides)
-        both = entry_groups.cogroup(stock_groups)
-        return both.applyInArrow(deal_block, ddl({**carried, **CLAIM}))
+        entries, lines = (
+            side.toDF(*side.columns).repartition(self.tasks, BLOCK).groupBy(BLOCK)
+            for side in (self.entries, ledger)
+        )
+        return entries.cogroup(lines).applyInArrow(play, ddl(columns))
 
 
-def in_blocks(entries: DataFrame, scope: Sequence[str] = (), turn: str = "roster_seq") -> Blocks:
-    """Cut plans that are too large for one task into ranges of ``turn``, and pack the others.
+def in_blocks(entries: DataFrame, scope: Sequence[str] = ()) -> Blocks:
+    """Cut large plans into ranges of ``roster_seq``, about one per core, and pack the others.
 
-    The ranges are numbered upwards from 0 in the order of their turns. Small plans share blocks
-    with negative numbers, which saves a call into Python for each little depot.
+    The ranges are numbered upwards from 0 in roster order. Small plans share blocks with negative
+    numbers, which saves a call into Python for each little depot.
     """
     spark = entries.sparkSession
-    able = materialize(entries.where((F.col("capacity") > 0) & (F.size("districts") > 0)))
-    count, limit = able.count(), block_entries(spark)
+    count, laps = entries.agg(F.count("*"), F.max("laps")).first()
+    limit = min(max(math.ceil(count / parallelism(spark)), _FEWEST_ENTRIES), block_entries(spark))
+    blocks = max(math.ceil(count / limit), 1)
     plan = F.xxhash64(F.lit(0), *scope)
-    shared_block = -1 - F.pmod(plan, F.lit(max(parallelism(spark), 4 * count // limit)))
-    large = hot_keys(able.select(plan.alias("plan")), "plan", limit) if count > limit else {}
-    if large:
-        is_large = plan.isin(*large)
-        sliced = with_slice(able, turn, math.ceil(sum(large.values()) / limit), among=is_large)
-        able = sliced.withColumn(BLOCK, F.when(is_large, F.col(SLICE)).otherwise(shared_block))
-    else:
-        able = able.withColumn(BLOCK, shared_block)
-    return Blocks(able.drop(SLICE), tuple(scope), turn, divided=bool(large))
-
-
-def sums_before(groups: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    """For each element, the sum of the earlier amounts of its group."""
+    block, large, is_large = -1 - F.pmod(plan, F.lit(blocks)), count, F.lit(True)
+    if scope and blocks > 1:
+        sizes = hot_keys(entries.select(plan.alias("plan")), "plan", limit)
+        large, is_large = sum(sizes.values()), plan.isin(*sizes)
+    if (ranges := max(math.ceil(large / limit), 1)) > 1:
+        entries = with_slice(entries, "roster_seq", ranges, among=is_large)
+        block = F.when(is_large, F.col(SLICE)).otherwise(block)
+    tasks = max(min(2 * blocks - 1, parallelism(spark)), count // 100_000)
+    return Blocks(entries.withColumn(BLOCK, block).drop(SLICE), (*scope,), laps or 1, ranges, tasks)
+
+
+class _Lap(NamedTuple):
+    """A lap's ledger lines, and its edges from entries to pools in the order of their turns."""
+
+    number: int
+    lines: pa.Table
+    assumed: np.ndarray
+    entry: np.ndarray
+    pref: np.ndarray
+    pool: np.ndarray
+    wanted: np.ndarray
+    available: np.ndarray
+
+
+def _laps(entries: pa.Table, ledger: pa.Table, scope: Sequence[str]) -> Iterator[_Lap]:
+    """Play all turns of a lap at once, and again as long as another pool turns out to run dry."""
+    ledger = ledger.sort_by([(name, "ascending") for name in ("lap", *scope, "district")])
+    pools = ledger.filter(pc.field("lap") == 1)
+    order = pc.sort_indices(entries["roster_seq"]).to_numpy()
+    lists = entries["districts"].take(order).combine_chunks()
+    turn = pc.list_parent_indices(lists).to_numpy()
+    entry, pref = order[turn], np.arange(len(turn)) - np.searchsorted(turn, turn) + 1
+    covered = _pool_names(entries.select(scope).take(entry), lists.flatten())
+    pool = pc.index_in(covered, _pool_names(pools.select(scope), pools["district"]))
+    stocked = pool.is_valid().to_numpy(zero_copy_only=False)
+    entry, pref, pool = entry[stocked], pref[stocked], pool.drop_null().to_numpy()
+
+    own_choices, rivals = _sums_before(entry), _sums_before(pool)
+    laps, per_lap = (entries[name].to_numpy()[entry] for name in ("laps", "per_lap"))
+    asked = np.zeros(len(pools), np.int64)
+    for number in range(1, (pc.max(ledger["lap"]).as_py() or 1) + 1):
+        lines = ledger.slice((number - 1) * len(pools), len(pools))
+        assumed = asked + lines["others"].to_numpy()
+        available = stock = np.maximum(lines["pool_size"].to_numpy() - assumed, 0)[pool]
+        while True:
+            wanted = np.maximum(per_lap * (laps >= number) - own_choices(available), 0)
+            hoped, available = np.minimum(wanted, available), np.maximum(stock - rivals(wanted), 0)
+            if (hoped <= available).all():
+                break
+        yield _Lap(number, lines, assumed, entry, pref, pool, wanted, available)
+        asked = asked + _totals(pool, wanted, len(pools))
+
+
+def _claims(entries: pa.Table, lap: _Lap) -> pa.Table:
+    parcels = np.minimum(lap.wanted, lap.available)
+    used = np.flatnonzero(parcels)
+    owners, pools = entries.take(lap.entry[used]), lap.lines.take(lap.pool[used])
+    return pa.table(
+        {
+            **dict(zip(owners.column_names, owners.columns)),
+            "lap": np.full(len(used), lap.number, np.int32),
+            "pref": lap.pref[used].astype(np.int32),
+            "district": pools["district"],
+            "skipped": pools["pool_size"].to_numpy() - lap.available[used],
+            "parcels": parcels[used].astype(np.int32),
+        }
+    )
+
+
+def _sums_before(groups: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that gives each element the sum of the earlier amounts of its group."""
     order = np.argsort(groups, kind="stable")
-    running = np.cumsum(amounts[order]) - amounts[order]
-    result = np.empty_like(running)
-    result[order] = running - running[np.searchsorted(groups[order], groups[order])]
-    return result
+    first, back = np.searchsorted(groups[order], groups[order]), np.argsort(order)
 
+    def sums(amounts: np.ndarray) -> np.ndarray:
+        running = np.cumsum(amounts[order]) - amounts[order]
+        return (running - running[first])[back]
 
-def _pool_names(scope: pa.Table, districts: pa.Array) -> pa.Array:
-    """Names that tell one plan's district from the same district in another plan."""
-    prefixes = (column.cast(pa.string()) for column in scope.columns)
-    return pc.binary_join_element_wise(*prefixes, districts, "/")
+    return sums
 
 
-def _claims(
-    entries: pa.Table, stock: pa.Table, scope: Sequence[str], loads: Callable[[Block], np.ndarray]
-) -> pa.Table:
-    lists = entries["districts"].combine_chunks()
-    entry = pc.list_parent_indices(lists).to_numpy()
-    pref = np.arange(len(entry)) - np.searchsorted(entry, entry) + 1
-    covered = _pool_names(entries.select(scope).take(entry), lists.flatten())
-    in_stock = _pool_names(stock.select(scope), stock["district"])
-    district = pc.index_in(covered, in_stock).fill_null(-1).to_numpy()
+def _totals(groups: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(groups, amounts, size).astype(np.int64)
 
-    stocked = district >= 0
-    entry, district, pref = entry[stocked], district[stocked], pref[stocked]
-    load = loads(Block(entry, district, entries["capacity"].to_numpy(), stock["stock"].to_numpy()))
 
-    used = load > 0
-    entry, district, pref, load = entry[used], district[used], pref[used], load[used]
-    owners = entries.drop_columns("districts").take(entry)
-    return pa.table(
-        {
-            **dict(zip(owners.column_names, owners.columns)),
-            "pref": pref.astype(np.int32),
-            "district": stock["district"].take(district),
-            "skipped": stock["skipped"].to_numpy()[district] + sums_before(district, load),
-            "parcels": load.astype(np.int32),
-        }
-    )
+def _pool_names(scope: pa.Table, districts: pa.Array) -> pa.Array:
+    """Names that tell one plan's district from the same district in another plan."""
+    prefixes = (column.cast(pa.string()) for column in scope.columns)
+    return pc.binary_join_element_wise(*prefixes, districts, "/")

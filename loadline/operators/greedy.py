@@ -1,26 +1,22 @@
 """First-come, first-served claims on the district pools, computed in parallel and exactly.
 
 Entries act in turn, and each fills up from its districts in order of preference. What one gets
-depends on all before it, across districts, so no window can express it. Instead the turns are cut
-into consecutive blocks that are played side by side. Every block first assumes untouched pools.
-A running total over the blocks then shows what each really finds, and the blocks that drew more
-than that are played again.
+depends on all before it, across districts, so no single window can express it. Instead the roster
+is cut into consecutive blocks that are played side by side, each on an assumption of what the
+others ask of every pool before its turn. A running total over the blocks then shows what they
+really asked for, and the next pass starts from that.
 
-Assumed stocks only fall, and the first overdrawn block is right after its replay, so the passes
-end. Once no block overdraws, each has played exactly as it would have on the true stock.
+Every pass puts at least the next turn of a block right, so the passes end. Once the totals change
+nobody's share, each block has played exactly as it would have in one long sequence.
 """
 
-import dataclasses
-import itertools
 import logging
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from loadline.functions.basics import or_else
-from loadline.operators.blocks import BLOCK, Block, Blocks, in_blocks
+from loadline.operators.blocks import BLOCK, Blocks, in_blocks
 from loadline.operators.ordered import sum_before
 from loadline.workspace import materialize
 
@@ -28,60 +24,56 @@ log = logging.getLogger(__name__)
 
 
 def claim_in_turn(
-    entries: DataFrame, pools: DataFrame, scope: Sequence[str] = (), turn: str = "roster_seq"
+    entries: DataFrame,
+    pools: DataFrame,
+    scope: Sequence[str] = (),
+    laps: Column | int = 1,
+    per_lap: Column | None = None,
 ) -> DataFrame:
-    """One claim per entry and district from which it takes parcels.
+    """One claim per entry, lap and district from which it takes parcels.
 
-    ``entries`` need ``capacity``, distinct ``districts`` and a numeric ``turn`` that is unique
-    within the scope. Their other columns are carried along.
+    ``entries`` are read several times, so pass a stored table. They need ``capacity``, distinct
+    ``districts`` and a ``roster_seq`` that is unique within the scope; other columns are carried
+    along. An entry joins ``laps`` passes through the roster, and takes up to ``per_lap`` parcels
+    in each, by default its capacity.
     """
-    blocks = in_blocks(entries, scope, turn)
-    stock = (
-        blocks.entries.select(BLOCK, *scope, F.explode("districts").alias("district"))
-        .distinct()
-        .join(pools, [*scope, "district"])
-        .withColumns({"stock": F.col("pool_size"), "skipped": F.lit(0).cast("bigint")})
-    )
-    if blocks.divided:
-        stock = _true_stock(blocks, materialize(stock))
-    return blocks.deal(stock, _loads_in_turn)
+    per_lap = F.col("capacity") if per_lap is None else per_lap
+    able = entries.where((F.col("capacity") > 0) & (F.size("districts") > 0))
+    blocks = in_blocks(able.withColumns({"laps": F.lit(laps), "per_lap": per_lap}), scope)
+    ledger = _first_ledger(blocks, pools)
+    return blocks.claims(_settled(blocks, ledger) if blocks.longest_chain > 1 else ledger)
 
 
-def _true_stock(blocks: Blocks, untouched: DataFrame) -> DataFrame:
-    """What each block finds in each of its districts after all earlier blocks."""
+def _first_ledger(blocks: Blocks, pools: DataFrame) -> DataFrame:
+    """Assume that the others ask only for what is certain: the first lap's first choices."""
     pool = [*blocks.scope, "district"]
-    line = [BLOCK, *pool]
-    ledger = untouched.withColumn("drawn", F.lit(0))
-    stale = ledger.select(BLOCK).distinct()
-    for passes in itertools.count(1):
-        replay = dataclasses.replace(blocks, entries=blocks.entries.join(stale, BLOCK, "semi"))
-        stale_lines = ledger.join(stale, BLOCK, "semi").drop("drawn")
-        draws = (
-            replay.deal(stale_lines, _loads_in_turn)
-            .groupBy(*line)
-            .agg(F.sum("parcels").alias("drawn"))
-        )
-        ledger = materialize(
-            stale_lines.join(draws, line, "left")
-            .unionByName(ledger.join(stale, BLOCK, "anti"))
-            .withColumn("drawn", or_else("drawn", 0))
-            .withColumn("skipped", sum_before("drawn", pool, [BLOCK]))
-            .withColumn("stock", F.greatest(F.col("pool_size") - F.col("skipped"), F.lit(0)))
-        )
-        overdrawn = ledger.where(F.col("drawn") > F.col("stock"))
-        if overdrawn.isEmpty():
-            log.info("The blocks of the roster agreed after %d passes", passes)
-            return ledger
-        stale = overdrawn.select(BLOCK).distinct()
+    certain = F.sum(F.expr("if(pos = 0 and laps > 0, per_lap, 0)"))
+    return (
+        blocks.entries.select("*", F.posexplode("districts").alias("pos", "district"))
+        .groupBy(BLOCK, *pool)
+        .agg(certain.alias("certain"))
+        .join(pools, pool)
+        .select(BLOCK, *pool, "pool_size", sum_before("certain", pool, [BLOCK]).alias("others"))
+        .withColumn("lap", F.explode(F.sequence(F.lit(1), F.lit(max(blocks.laps, 1)))))
+    )
+
 
+def _settled(blocks: Blocks, ledger: DataFrame) -> DataFrame:
+    def share(asked_before: str) -> Column:
+        return F.least("wanted", F.greatest(F.col("pool_size") - F.col(asked_before), F.lit(0)))
 
-def _loads_in_turn(block: Block) -> np.ndarray:
-    """Give each edge, in order, all that both of its ends have left."""
-    room, stock = block.capacity.tolist(), block.stock.tolist()
-    loads = []
-    for entry, district in zip(block.entry.tolist(), block.district.tolist()):
-        load = min(room[entry], stock[district])
-        room[entry] -= load
-        stock[district] -= load
-        loads.append(load)
-    return np.array(loads, dtype=np.int64)
+    asked = sum_before("wanted", [*blocks.scope, "district"], ["lap", BLOCK])
+    # The first turn is right from the start.
+    for passes in range(1, blocks.laps * blocks.longest_chain):
+        seen = Observation()
+        ledger = materialize(
+            blocks.demands(ledger)
+            .withColumn("asked", asked)
+            .observe(seen, F.count_if(share("assumed") != share("asked")).alias("wrong"))
+            .withColumn("others", F.col("others") + F.col("asked") - F.col("assumed"))
+            .select(*ledger.columns)
+        )
+        log.info("Pass %d over the roster changed %d shares", passes, seen.get["wrong"])
+        if not seen.get["wrong"]:
+            break
+    return ledger

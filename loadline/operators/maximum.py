@@ -1,204 +1,118 @@
 """Claims that move as many parcels as coverage and capacities allow: a bipartite maximum flow.
 
-The method is push-relabel with global relabelling (Goldberg and Tarjan, 1988). A district has
-depth 0 if it has free stock; an entry has the depth of its shallowest district; and a district
-that an entry of depth k holds parcels from has depth k + 1 at most. In a wave, from deep to
-shallow, entries with room take over parcels from shallower holders, who then have room to do the
-same, until free stock is reached. No step loses a parcel. When no entry with room has a depth,
-no augmenting path is left and the plan is a largest one.
-
-Waves first run inside each block of entries, on its share of the stock, which settles nearly
-everything without a shuffle. Waves of joins over all blocks then find what the shares hid.
+Entries that cover the same districts are interchangeable, so they are merged into one team first.
+That leaves a district with one row per distinct coverage, however many couriers work there.
+
+The method is push-relabel in synchronous pulses (Goldberg and Tarjan, 1988), each two windows over
+the table of teams and districts. Every team books all its capacity somewhere. A district with
+parcels to spare has level 0, and any other is one above the lowest district that one of the teams
+booked there could move to. An overbooked district sends its excess down that way. Levels never
+overstate the distance to a spare parcel, so nothing crosses a level that no district has. Once all
+excess lies above such a gap, no plan is larger.
 """
 
 import itertools
 import logging
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from loadline.functions.basics import or_else
-from loadline.operators.blocks import BLOCK, Block, in_blocks, sums_before
 from loadline.operators.ordered import sum_before, total_before
-from loadline.operators.skew import SLICE
+from loadline.operators.skew import lookup
 from loadline.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_UNREACHED = np.iinfo(np.int32).max
-_CLAIM = ("roster_seq", "driver_id", "capacity", "district", "skipped", "parcels")
+_PULSES_PER_WRITE = 4
 
 
 def claim_most(entries: DataFrame, pools: DataFrame) -> DataFrame:
-    """Claims of a largest plan. In every district they cover the lowest slots."""
-    # Blocks drawn by lot each resemble the whole fleet, so proportional shares suit them.
-    blocks = in_blocks(entries.withColumn("lot", F.xxhash64("roster_seq")), turn="lot")
-    edges = blocks.entries.select(
-        BLOCK,
-        "roster_seq",
-        "driver_id",
-        "capacity",
-        F.size("districts").alias("choices"),
-        F.explode("districts").alias("district"),
-    )
-    if not blocks.divided:
-        return blocks.deal(_shares(edges, pools), largest_loads).select(*_CLAIM)
-
-    pools = materialize(pools)
-    first = blocks.deal(_shares(edges, pools), largest_loads)
-    edges = materialize(
-        edges.drop("choices")
-        .join(first.select("roster_seq", "district", "parcels"), ["roster_seq", "district"], "left")
-        .withColumn("parcels", or_else("parcels", 0))
-    )
-    while (improved := _wave(edges, pools)) is not None:
-        edges = improved
-    used = edges.where(F.col("parcels") > 0)
-    return total_before(used, ["district"], ["roster_seq"], "parcels", "skipped").select(*_CLAIM)
-
-
-def _shares(edges: DataFrame, pools: DataFrame) -> DataFrame:
-    """Divide each pool among the blocks by the capacity that they would spread over it."""
-    demand = F.ceil(F.sum(F.col("capacity") / F.col("choices")))
-    before = sum_before("demand", ["district"], [BLOCK])
-    total = F.sum("demand").over(Window.partitionBy("district"))
-    start, end = (
-        F.floor(F.col("pool_size") * (part / total)) for part in (before, before + F.col("demand"))
-    )
+    """Claims of a largest plan, which depends on the stored entries and the pools alone.
+
+    In every district they cover the lowest slots.
+    """
+    team = F.unhex(F.md5(F.to_json(F.sort_array("districts"))))
+    members = entries.where(F.col("capacity") > 0).withColumn("team", team)
+    edges = _first_bookings(members, pools)
+    for pulses in itertools.count(_PULSES_PER_WRITE, _PULSES_PER_WRITE):
+        for _ in range(_PULSES_PER_WRITE):
+            edges = _pulse(edges)
+        seen = Observation()
+        lowest_excess = F.min(F.when(F.col("excess") > 0, F.col("level"))).alias("excess")
+        edges = materialize(edges.observe(seen, F.collect_set("level").alias("all"), lowest_excess))
+        lowest, levels = seen.get["excess"], set(seen.get["all"])
+        if lowest is None or not levels.issuperset(range(lowest)):
+            log.info("The plan was a largest one after %d pulses", pulses)
+            return _member_claims(members, edges.where(F.col("booked") > 0))
+
+
+def _first_bookings(members: DataFrame, pools: DataFrame) -> DataFrame:
+    """Each team spreads its capacity by how many parcels its districts have per bidder."""
+    by_team, by_district = Window.partitionBy("team"), Window.partitionBy("district")
+    bid = F.ceil(F.col("capacity") / F.col("choices"))
+    appeal = F.ceil(1000 * F.col("pool_size") / F.sum(bid).over(by_district))
+    before, total = sum_before("appeal", ["team"], ["district"]), F.sum("appeal").over(by_team)
+    bounds = before, before + F.col("appeal")
+    start, end = (F.floor(F.col("capacity") * (bound / total)) for bound in bounds)
     return (
-        edges.groupBy(BLOCK, "district")
-        .agg(demand.alias("demand"))
+        members.select("team", "capacity", F.size("districts"), F.explode("districts"))
+        .toDF("team", "capacity", "choices", "district")
+        .groupBy("team", "choices", "district")
+        .agg(F.sum("capacity").alias("capacity"))
         .join(pools, "district")
-        .withColumns({"skipped": start, "stock": end - start})
+        .withColumn("appeal", appeal)
+        .select("team", "district", "pool_size", (end - start).alias("booked"))
+        .withColumns({"level": F.lit(0), "excess": F.lit(0), "leaving": F.lit(0)})
+        .withColumn("is_refuge", F.lit(False))
     )
 
 
-def _wave(edges: DataFrame, pools: DataFrame) -> DataFrame | None:
-    """The edges after one wave over all blocks, or None if the plan cannot grow."""
-    free = materialize(
-        edges.groupBy("district")
-        .agg(F.sum("parcels").alias("taken"))
-        .join(pools, "district")
-        .select("district", (F.col("pool_size") - F.col("taken")).alias("free"))
-        .where(F.col("free") > 0)
-    )
-    tie_break = F.hash("roster_seq", "district").alias("tie_break")
-    shallowest = F.min(F.when(F.isnotnull("depth"), F.struct("depth", tie_break, "district")))
-    routed = materialize(
-        edges.join(_district_depths(edges, free), "district", "left")
-        .withColumn("route", shallowest.over(Window.partitionBy("roster_seq")))
-        .transform(_with_room)
-    )
-    deepest = routed.where(F.col("room") > 0).agg(F.max("route.depth")).first()[0]
-    if deepest is None:
-        return None
-    log.info("Moving parcels between blocks, along paths of depth up to %d", deepest)
-    for depth in range(deepest, -1, -1):
-        routed = materialize(_with_room(_push(routed, free, depth)))
-    return routed.select(*edges.columns)
-
-
-def _with_room(edges: DataFrame) -> DataFrame:
-    load = F.sum("parcels").over(Window.partitionBy("roster_seq"))
-    return edges.withColumn("room", F.col("capacity") - load)
-
-
-def _district_depths(edges: DataFrame, free: DataFrame) -> DataFrame:
-    """Breadth-first search from the districts with free stock."""
-    reached = free.select("district", F.lit(0).alias("depth"))
-    for depth in itertools.count():
-        frontier = reached.where(F.col("depth") == depth)
-        if frontier.isEmpty():
-            return reached
-        movers = edges.join(frontier, "district", "semi").select("roster_seq")
-        vacated = edges.where(F.col("parcels") > 0).join(movers, "roster_seq", "semi")
-        reached = materialize(
-            vacated.select("district", F.lit(depth + 1).alias("depth"))
-            .unionByName(reached)
-            .groupBy("district")
-            .agg(F.min("depth").alias("depth"))
+def _pulse(edges: DataFrame) -> DataFrame:
+    """Teams move what was sent away and pick their next refuge; districts then judge anew."""
+    by_team, by_district = Window.partitionBy("team"), Window.partitionBy("district")
+    booked, excess, way_out = F.col("booked"), F.col("excess"), F.col("refuge.level")
+    arriving = F.when(F.col("is_refuge"), F.sum("leaving").over(by_team)).otherwise(0)
+    # Among equal levels a team draws by lot, weighted by the parcels to spare.
+    lot = F.pmod(F.xxhash64("team", "district", "excess"), 1024) + 1
+    choice = F.struct("level", (lot * F.least(excess, F.lit(-1))).alias("lot"), "district")
+    lowest_way_out = F.min(F.when(booked > 0, way_out)).over(by_district)
+    ahead = sum_before("booked", ["district"], ["refuge", "team"])
+    sent_away = F.greatest(F.least(booked, excess - ahead), F.lit(0))
+    return (
+        edges.withColumns(
+            {"booked": booked - F.col("leaving") + arriving, "refuge": F.min(choice).over(by_team)}
+        )
+        .withColumn("excess", F.sum("booked").over(by_district) - F.col("pool_size"))
+        .withColumn("level", F.when(excess < 0, 0).otherwise(lowest_way_out + 1))
+        .select(
+            *("team", "district", "pool_size", "booked", "level", "excess"),
+            F.when(way_out < F.col("level"), sent_away).otherwise(0).alias("leaving"),
+            (F.col("refuge.district") == F.col("district")).alias("is_refuge"),
         )
+    )
 
 
-def _push(routed: DataFrame, free: DataFrame, depth: int) -> DataFrame:
-    """In the districts of one depth, match the room that asks with the parcels on offer."""
-    here = F.col("depth") == depth
-    asks = here & (F.col("route.district") == F.col("district")) & (F.col("room") > 0)
-    offers = here & (F.col("route.depth") < depth) & (F.col("parcels") > 0)
-    orders = routed.where(asks | offers).select(
-        F.col(BLOCK).alias(SLICE),
-        "roster_seq",
-        "district",
-        F.when(asks, 1).otherwise(-1).alias("sign"),
-        F.when(asks, F.col("room")).otherwise(F.col("parcels")).alias("amount"),
-    )
-    asked, offered = (
-        F.sum(F.when(F.col("sign") == sign, F.col("amount")).otherwise(0)) for sign in (1, -1)
-    )
-    moved = materialize(
-        orders.select("district", "sign", "amount")
-        .union(free.select("district", F.lit(-1), "free"))
-        .groupBy("district")
-        .agg(F.least(asked, offered).alias("moved"))
-    )
-    filled = F.least("amount", F.col("moved") - F.col("ahead"))
-    changes = (
-        total_before(orders, ["district", "sign"], ["roster_seq"], "amount", "ahead")
-        .join(moved, "district")
-        .where(filled > 0)
-        .select("roster_seq", "district", (F.col("sign") * filled).cast("int").alias("change"))
+def _member_claims(members: DataFrame, edges: DataFrame) -> DataFrame:
+    """Cut the bookings to the pools, and deal each team's parcels to its members in turn."""
+    granted = F.least("booked", F.col("pool_size") - F.col("skipped"))
+    shares = (
+        edges.withColumn("skipped", sum_before("booked", ["district"], ["team"]))
+        .withColumn("granted", granted)
+        .where(F.col("granted") > 0)
+        .withColumn("dealt", sum_before("granted", ["team"], ["district"]))
+        .groupBy("team")
+        .agg(F.collect_list(F.struct("district", "skipped", "granted", "dealt")).alias("shares"))
     )
+    lined_up = total_before(members, ["team"], ["roster_seq"], "capacity", "ahead")
+    start = F.greatest("ahead", "dealt")
+    end = F.least(F.col("ahead") + F.col("capacity"), F.col("dealt") + F.col("granted"))
     return (
-        routed.join(changes, ["roster_seq", "district"], "left")
-        .withColumn("parcels", F.col("parcels") + or_else("change", 0))
-        .drop("change")
+        lookup(lined_up, shares, "team", spread_by="roster_seq", how="inner")
+        .select("roster_seq", "driver_id", "capacity", "ahead", F.inline("shares"))
+        .where(start < end)
+        .select(
+            *("roster_seq", "driver_id", "capacity", "district"),
+            (F.col("skipped") + start - F.col("dealt")).alias("skipped"),
+            (end - start).cast("int").alias("parcels"),
+        )
     )
-
-
-def largest_loads(block: Block) -> np.ndarray:
-    """Run waves inside one block until its share of the stock allows no more."""
-    entry, district = block.entry, block.district
-    load = np.zeros(len(entry), dtype=np.int64)
-    while True:
-        free = block.stock - _totals(district, load, len(block.stock))
-        entry_depth, district_depth = _block_depths(block, load, free)
-        room = block.capacity - _totals(entry, load, len(block.capacity))
-        starts = entry_depth[(room > 0) & (entry_depth < _UNREACHED)]
-        if not len(starts):
-            return load
-        for depth in range(starts.max(), -1, -1):
-            room = block.capacity - _totals(entry, load, len(block.capacity))
-            here = np.flatnonzero(district_depth[district] == depth)
-            offers = here[entry_depth[entry[here]] < depth]
-            routes = here[entry_depth[entry[here]] == depth]
-            asks = routes[np.unique(entry[routes], return_index=True)[1]]
-            moved = np.minimum(
-                _totals(district[asks], room[entry[asks]], len(free)),
-                _totals(district[offers], load[offers], len(free)) + free,
-            )
-            load[offers] -= _ration(district[offers], load[offers], moved)
-            load[asks] += _ration(district[asks], room[entry[asks]], moved)
-
-
-def _block_depths(
-    block: Block, load: np.ndarray, free: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    entry_depth = np.full(len(block.capacity), _UNREACHED)
-    district_depth = np.where(free > 0, 0, _UNREACHED)
-    for depth in itertools.count():
-        movers = block.entry[district_depth[block.district] == depth]
-        if not len(movers):
-            return entry_depth, district_depth
-        entry_depth[movers] = np.minimum(entry_depth[movers], depth)
-        vacated = block.district[(entry_depth[block.entry] == depth) & (load > 0)]
-        district_depth[vacated] = np.minimum(district_depth[vacated], depth + 1)
-
-
-def _totals(groups: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
-    return np.bincount(groups, amounts, size).astype(np.int64)
-
-
-def _ration(groups: np.ndarray, amounts: np.ndarray, budgets: np.ndarray) -> np.ndarray:
-    """Grant the amounts in order until their group's budget is spent."""
-    return np.clip(budgets[groups] - sums_before(groups, amounts), 0, amounts)

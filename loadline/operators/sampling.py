@@ -7,13 +7,11 @@ nor on retried tasks. xxhash64 permutes the 64-bit integers, so distinct ids nev
 import math
 from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadline.frames import spread
-from loadline.operators.ordered import OFFSET, slice_offsets
+from loadline.operators.ordered import number_rows
 from loadline.operators.skew import SLICE, with_slice
 from loadline.session import slice_rows
 
@@ -101,24 +99,7 @@ def training_batches(
 
 
 def _batches(sliced: DataFrame, batch_size: int) -> DataFrame:
-    """Cut each slice at the batch boundaries, and join the pieces of batches that span slices.
-
-    Only one row per piece goes through the second shuffle, instead of one per sample.
-    """
-
-    def cut(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("position")
-        places = rows[OFFSET][0].as_py() + np.arange(len(rows))
-        batches, starts = np.unique(places // batch_size, return_index=True)
-        pieces = pa.ListArray.from_arrays([*starts, len(rows)], rows["record_id"].combine_chunks())
-        firsts = rows.select(["epoch", "position"]).take(starts)
-        return firsts.append_column("batch_no", [batches + 1]).append_column("piece", pieces)
-
-    pieces_in_order = F.sort_array(F.collect_list(F.struct("position", "piece")))["piece"]
-    return (
-        sliced.join(slice_offsets(sliced, ["epoch"], F.lit(1)), ["epoch", SLICE])
-        .groupBy(SLICE, "epoch")
-        .applyInArrow(cut, "epoch int, position bigint, batch_no bigint, piece array<bigint>")
-        .groupBy("epoch", "batch_no")
-        .agg(F.flatten(pieces_in_order).alias("record_ids"))
-    )
+    batch_no = F.expr(f"(place - 1) div {batch_size} + 1").alias("batch_no")
+    members = F.sort_array(F.collect_list(F.struct("place", "record_id")))["record_id"]
+    numbered = number_rows(sliced, ["epoch"], ["position"], "place")
+    return numbered.groupBy("epoch", batch_no).agg(members.alias("record_ids"))

@@ -78,8 +78,7 @@ def frequent_addresses(products: DataFrame, one_in: int = BULK_DROP_ONE_IN) -> D
 def entry_districts(entries: DataFrame, pools: DataFrame) -> DataFrame:
     """Each entry's districts in order of preference, with the parcels that wait in each."""
     return (
-        coverage(entries)
-        .join(materialize(pools), "district", "left")
+        lookup(coverage(entries), pools, "district", spread_by="roster_seq")
         .withColumn("pool_size", or_else("pool_size", 0))
         .select("roster_seq", "driver_id", "pref", "district", "pool_size")
     )

@@ -5,19 +5,17 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given
-from hypothesis import settings as hypothesis_settings
-from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from loadline.frames import small_table
 from loadline.functions.districts import whole_word_district
 from loadline.jobs.fleet_plan import fleet_entries, fleet_parcels
-from loadline.operators import allocation, maximum
-from loadline.operators.blocks import BLOCK, Block, in_blocks
+from loadline.operators import allocation
+from loadline.operators.blocks import BLOCK, in_blocks
 from loadline.operators.pools import hand_out
 from loadline.plans.allocation import queries
 from loadline.plans.catalog import sql_for
-from loadline.session import BLOCK_ENTRIES
+from loadline.session import BLOCK_ENTRIES, SLICE_ROWS
 from tests import brute_force
 from tests.support import assert_same_rows, records, run_sql, settings, tuples
 
@@ -79,14 +77,20 @@ def test_a_shortage_spills_along_a_chain_of_districts(spark, block_entries):
 def test_no_block_grows_much_beyond_its_limit(spark):
     entries, _ = frames(spark, *random_fleet(1, 900))
     with settings(spark, {BLOCK_ENTRIES: 40}):
-        blocks = in_blocks(entries)
-    assert blocks.divided
+        blocks = in_blocks(entries.withColumn("laps", F.lit(1)))
+    assert blocks.longest_chain > 1
     assert max(size for _, size in tuples(blocks.entries.groupBy(BLOCK).count())) <= 60
 
 
+def test_a_roster_of_a_few_thousand_is_already_shared_among_cores(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 8)
+    entries = spark.range(3000).select(F.col("id").alias("roster_seq"), F.lit(1).alias("laps"))
+    assert in_blocks(entries).entries.select(BLOCK).distinct().count() == 3
+
+
 @pytest.mark.parametrize("query", [queries.round_robin_allocation, queries.multi_day_allocation])
 def test_laps_agree_with_sql_across_blocks(spark, sample_dir, query):
-    with settings(spark, {BLOCK_ENTRIES: 100}):
+    with settings(spark, {BLOCK_ENTRIES: 6}):
         plan = query(spark, str(sample_dir))
     assert_same_rows(plan, run_sql(sql_for(query.__name__), sample_dir))
 
@@ -106,10 +110,26 @@ def assert_largest(plan: list[dict], entries: list[dict], parcels: list[dict]) -
     assert all(row["slot"] <= taken[row["district"]] for row in plan)
 
 
-def test_the_largest_plan_is_found_across_blocks(spark, block_entries):
+def test_the_largest_plan_is_the_same_under_any_division_of_the_work(spark):
     entries, parcels = random_fleet(3, 50)
     plan = allocation.plan(*frames(spark, entries, parcels), allocation.largest_claims)
     assert_largest(records(plan), entries, parcels)
+    with settings(spark, {BLOCK_ENTRIES: 12, SLICE_ROWS: 5}):
+        divided = allocation.plan(*frames(spark, entries[::-1], parcels), allocation.largest_claims)
+    assert tuples(divided) == tuples(plan)
+
+
+def test_the_largest_plan_of_many_random_fleets_and_of_a_long_chain(spark):
+    chance, wishes, stock = random.Random(0), [], {}
+    for zone in range(300):
+        names = [f"{zone}/{number}" for number in range(7)]
+        stock |= {name: chance.randrange(10) for name in names}
+        for _ in range(chance.randrange(1, 15)):
+            wishes.append((chance.randint(1, 5), chance.sample(names, chance.randrange(4))))
+    wishes += [(2, ["0"]), *((2, [str(n), str(n + 1)]) for n in range(12))]
+    entries, parcels = fleet(wishes, stock | {str(n): 2 for n in range(13)})
+    plan = allocation.plan(*frames(spark, entries, parcels), allocation.largest_claims)
+    assert_largest(records(plan), entries, parcels)
 
 
 def test_the_largest_plan_of_hostile_and_empty_tables(odd, empty_dir):
@@ -132,20 +152,3 @@ def test_the_comparison_sums_up_each_policy(odd):
         used = [loads[entry["roster_seq"]] / entry["capacity"] for entry in entries]
         expected = [loads.total(), used.count(0), used.count(1), np.mean(used), np.std(used)]
         assert by_policy[policy] == pytest.approx(expected)
-
-
-@hypothesis_settings(deadline=None, max_examples=300, database=None)
-@given(
-    st.lists(st.tuples(st.integers(1, 5), st.lists(st.integers(0, 6), unique=True)), min_size=1),
-    st.lists(st.integers(0, 9), min_size=7, max_size=7),
-)
-def test_one_block_reaches_the_maximum(wishes, stock):
-    edges = [(number, district) for number, (_, names) in enumerate(wishes) for district in names]
-    entry, district = np.array(edges, dtype=int).reshape(-1, 2).T
-    capacity = np.array([room for room, _ in wishes])
-    load = maximum.largest_loads(Block(entry, district, capacity, np.array(stock)))
-    assert (load >= 0).all()
-    assert (np.bincount(entry, load, len(wishes)) <= capacity).all()
-    assert (np.bincount(district, load, len(stock)) <= stock).all()
-    entries = [{"capacity": room, "districts": names} for room, names in wishes]
-    assert load.sum() == brute_force.most_parcels(entries, dict(enumerate(stock)))
