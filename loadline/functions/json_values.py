@@ -1,53 +1,76 @@
 """Strict reading of JSON bodies.
 
-Body schemas declare their leaves as VARIANT. A plain STRING or BIGINT leaf would coerce values of
-other types, and could not tell an absent key (SQL null) from an explicit null (a VARIANT null).
+Spark's typed leaves coerce values of other types and cannot tell an absent key from a null, and its
+VARIANT rejects a whole value for one repeated key. So schemas declare their leaves as STRING, and
+the body is tagged first: every JSON string, keys included, gets a colon in front, and null becomes
+"n:". A leaf is then null if its key is absent, and otherwise shows its JSON type by how it starts.
+Of a repeated key the last value counts.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from loadline.functions.basics import ColumnOrName, finite, or_else
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING_OR_NULL = r'"((?:[^"\\]++|\\.)*+)"|(n)ull'
 
 
 def parse(body: ColumnOrName, schema: str) -> Column:
-    """Read a body under a declared schema; a part of another shape comes out as null."""
-    return F.from_json(body, schema, _STANDARD_JSON)
+    """Read a valid body under a declared schema; a part of another shape comes out as null."""
+    return as_record(F.regexp_replace(body, _STRING_OR_NULL, '"$2:$1"'), schema)
 
 
 def is_object(body: ColumnOrName) -> Column:
     """Whether the whole text is exactly one valid JSON object.
 
-    Spark stops reading after the first value, so the text is followed by a marker that is only
-    reached if nothing trails the object.
+    Spark stops reading after the first value, so the text is put in a list before a seal, which is
+    the second element only if nothing trails the object. No text can forge it: it is its digest.
     """
-    framed = F.concat(F.lit('{"values":['), body, F.lit('],"complete":true}'))
-    frame = parse(framed, "values array<struct<>>, complete boolean")
-    one_object = F.struct(F.array(F.struct()).alias("values"), F.lit(True).alias("complete"))
-    return or_else(frame == one_object, False)
+    digest = F.md5(body)
+    framed = F.concat(F.lit("["), body, F.lit(',{"body seal":"'), digest, F.lit('"}]'))
+    elements = F.from_json(framed, "array<struct<`body seal` string>>", _STANDARD_JSON)
+    sealed = F.transform(elements, lambda x: F.when(x.isNotNull(), or_else(x["body seal"], "")))
+    return or_else(sealed == F.array(F.lit(""), digest), False)
+
+
+def as_record(value: Column, schema: str) -> Column:
+    """The declared keys of a leaf that is an object."""
+    fields = StructType.fromDDL(schema)
+    return F.from_json(value, _with_tagged_keys(fields), _STANDARD_JSON).cast(fields)
 
 
 def as_text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(value.startswith(":"), F.substr(value, F.lit(2)))
+
+
+def as_digits(value: Column) -> Column:
+    """An integer of any size, as text."""
+    return F.when(value.rlike(r"\A-?[0-9]++\z"), value)
 
 
 def as_integer(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return value.try_cast("bigint")
 
 
 def as_number(value: Column) -> Column:
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), finite(value.try_cast("double")))
+    return finite(value.try_cast("double"))
 
 
 def as_texts(value: Column) -> Column:
     """The string elements of an array, in order; null for anything that is no array."""
-    return F.array_compact(F.transform(value.try_cast("array<variant>"), as_text))
+    elements = F.when(value.startswith("["), F.from_json(value, "array<string>"))
+    return F.array_compact(F.transform(elements, as_text))
 
 
 def as_type(value: Column, data_type: str) -> Column:
     """The value as a column type, or null if its JSON type is not the matching one."""
     readers = {"string": as_text, "bigint": as_integer, "double": as_number}
     return {**readers, "array<string>": as_texts}[data_type](value)
+
+
+def _with_tagged_keys(kind: DataType) -> DataType:
+    if not isinstance(kind, StructType):
+        return kind
+    return StructType([StructField(f":{f.name}", _with_tagged_keys(f.dataType)) for f in kind])

@@ -1,17 +1,20 @@
 """Tomorrow's plan for every depot run, from the raw answers that the run fetched."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadline.jobs.result import JobResult, finished
-from loadline.models.scoring import CapacityModels
-from loadline.operators.allocation import ENTRY, at_base_capacity, roster_order_claims
+from loadline.models.scoring import REASONS, CapacityModels
+from loadline.operators.allocation import ENTRY, roster_order_claims
 from loadline.operators.entries import roster_entries, with_serving_features
 from loadline.operators.features import WINDOW
 from loadline.operators.ordered import total_before
 from loadline.operators.pools import hand_out, waiting_parcels
 from loadline.operators.skew import with_even_slice
-from loadline.reports.outcomes import entry_outcomes
+from loadline.reports.outcomes import explain_entries
+from loadline.session import side_by_side
 from loadline.sinks import outbox
 from loadline.sinks.tables import write_table
 from loadline.sources import responses as fetched
@@ -25,54 +28,76 @@ ENTRIES = "entries"
 _RUN = ("run_id",)
 
 
+@dataclass(frozen=True)
+class DepotPlans(JobResult):
+    """Besides the assigned parcels, why each entry got its load."""
+
+    entries: DataFrame
+
+
 def check_runs(responses: DataFrame, folder: str) -> JobResult:
     """Record which runs may be planned, and quarantine the answers that fail the others."""
+    return _record_runs(responses, materialize(fetched.standing_responses(responses)), folder)
+
+
+def run_features(answers: DataFrame, runs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The models' inputs for the entries of the given runs, from what each run itself fetched."""
+    return with_serving_features(_entries(answers, runs, fetched.health_snapshots(answers)), window)
+
+
+def plan_depots(responses: DataFrame, models: CapacityModels | None, folder: str) -> DepotPlans:
+    """Plan every valid run on its own, and queue its assignment requests in the order of taking.
+
+    Without models everybody carries their career's base. The requests and the report on each
+    entry are written only once the whole plan is stored, and replace only those of the runs that
+    were planned. The other tables in the folder describe this call.
+    """
     standing = materialize(fetched.standing_responses(responses))
+    checked = _record_runs(responses, standing, folder)
+    runs = checked.rows.where("ok")
+    answers = materialize(fetched.answers_of_runs(responses, standing, runs))
+    entries, parcels = materialize_all(
+        _scored(answers, runs, models).select(*_RUN, *ENTRY, *REASONS, "fallback"),
+        waiting_parcels(fetched.parcel_lists(answers), scope=_RUN),
+    )
+    claims = materialize(roster_order_claims(entries, parcels, _RUN))
+    plan = write_table(_numbered_plan(claims, parcels), folder, PLAN)
+    report = explain_entries(entries, claims, _RUN)
+    *_, requests, idle, fallbacks = side_by_side(
+        responses.sparkSession,
+        lambda step: step(),
+        [
+            lambda: outbox.replace_run_requests(plan, runs, folder),
+            lambda: outbox.write_for_runs(report, runs, folder, ENTRIES, "roster_seq"),
+            plan.count,
+            report.where(F.col("parcels") == 0).count,
+            entries.where("fallback").count,
+        ],
+    )
+    counts = {"requests": requests, "idle_entries": idle, "model_fallbacks": fallbacks}
+    done = finished("Depot planning", plan.drop("request_no"), **checked.summary, **counts)
+    return DepotPlans(done.rows, done.summary, report)
+
+
+def _record_runs(responses: DataFrame, standing: DataFrame, folder: str) -> JobResult:
     write_table(standing.where("not usable").drop("usable", "total_pages"), folder, QUARANTINE)
     runs = write_table(fetched.validate_runs(responses, standing), folder, RUNS)
     counts = runs.agg(F.count("*").alias("runs"), F.count_if(~F.col("ok")).alias("failed_runs"))
     return finished("Run check", runs, **counts.first().asDict())
 
 
-def run_entries(
-    responses: DataFrame, runs: DataFrame, health: DataFrame | None = None
-) -> DataFrame:
-    """The roster entries of the given runs, each with what its own run fetched."""
-    roster, profiles = fetched.rosters(responses, runs), fetched.profiles(responses)
+def _entries(answers: DataFrame, runs: DataFrame, health: DataFrame | None = None) -> DataFrame:
+    roster, profiles = fetched.rosters(answers, runs), fetched.profiles(answers)
     return roster_entries(roster, profiles, health, on=("run_id", "driver_id"))
 
 
-def run_features(responses: DataFrame, runs: DataFrame, window: int = WINDOW) -> DataFrame:
-    entries = run_entries(responses, runs, fetched.health_snapshots(responses))
-    return with_serving_features(entries, window)
-
-
-def plan_depots(responses: DataFrame, models: CapacityModels | None, folder: str) -> JobResult:
-    """Plan every valid run on its own, and queue its assignment requests in the order of taking.
-
-    Without models everybody carries their career's base. Requests are written only once the whole
-    plan is stored, and replace only those of the runs that were planned. The other tables in the
-    folder describe this call: its runs, its plan, and each entry's count or reason for idling.
-    """
-    checked = check_runs(responses, folder)
-    runs = checked.rows.where("ok")
+def _scored(answers: DataFrame, runs: DataFrame, models: CapacityModels | None) -> DataFrame:
     if models:
-        entries = models.score(run_features(responses, runs, models.window)).select(*_RUN, *ENTRY)
-    else:
-        entries = at_base_capacity(run_entries(responses, runs), _RUN)
-    listed = fetched.parcel_lists(responses).join(runs, "run_id", "semi")
-    entries, parcels = materialize_all(entries, waiting_parcels(listed, scope=_RUN))
-
-    claims = materialize(roster_order_claims(entries, parcels, _RUN))
-    plan = write_table(_numbered_plan(claims, parcels), folder, PLAN)
-    outcomes = write_table(entry_outcomes(entries, claims, _RUN), folder, ENTRIES)
-    outbox.replace_run_requests(plan, runs, folder)
-    return finished(
-        "Depot planning",
-        plan.drop("request_no"),
-        **checked.summary,
-        requests=plan.count(),
-        idle_entries=outcomes.where(F.col("parcels") == 0).count(),
+        return models.score(run_features(answers, runs, models.window))
+    return _entries(answers, runs).selectExpr(
+        "*",
+        *("base AS capacity", "false AS has_health", "false AS fallback", "string(null) AS wish"),
+        *("double(null) AS forest_pred", "double(null) AS sequence_pred"),
     )
 
 

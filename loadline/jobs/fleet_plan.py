@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadline.functions.districts import DistrictRule, district_of
 from loadline.jobs.result import JobResult, finished
-from loadline.models.scoring import CapacityModels
+from loadline.models.scoring import REASONS, CapacityModels
 from loadline.operators import allocation
 from loadline.operators.entries import (
     roster_entries,
@@ -17,7 +17,7 @@ from loadline.operators.entries import (
 )
 from loadline.operators.features import WINDOW
 from loadline.operators.pools import hand_out, waiting_parcels
-from loadline.reports.outcomes import idle_entries, leftover_parcels
+from loadline.reports.outcomes import explain_entries, idle_entries, leftover_parcels
 from loadline.session import side_by_side
 from loadline.sinks import outbox
 from loadline.sinks.tables import write_table
@@ -25,6 +25,7 @@ from loadline.sources.receipts import latest_plan_pairs
 from loadline.sources.tables import Tables
 from loadline.workspace import materialize, materialize_all
 
+ENTRIES = "entries"
 IDLE = "idle_drivers"
 LEFTOVERS = "leftover_products"
 RESUMED = "resumed_requests"
@@ -65,7 +66,7 @@ def plan_fleet(
     rule: DistrictRule = district_of,
     policy: allocation.Policy = allocation.roster_order_claims,
 ) -> JobResult:
-    """Write a date's assignment requests, idle couriers and leftover parcels.
+    """Write a date's requests, the reasons for each load, idle couriers and leftover parcels.
 
     The whole plan is stored before any of it is written. A rerun replaces this date only.
     ``use_history`` scores couriers on their real last week.
@@ -74,11 +75,12 @@ def plan_fleet(
     features = fleet_features(tables, models.window, rule)
     if use_history:
         features = with_recent_history(features, tables.read("driver_history"), models.window)
-    scored = models.score(features).select(*allocation.ENTRY)
+    scored = models.score(features).select(*allocation.ENTRY, *REASONS, "fallback")
     entries, parcels = materialize_all(scored, fleet_parcels(tables, rule))
     claims = materialize(policy(entries, parcels))
     plan = materialize(hand_out(claims, parcels).select(*ASSIGNMENT, "capacity"))
     outputs = {
+        ENTRIES: explain_entries(entries, claims),
         IDLE: idle_entries(entries, claims),
         LEFTOVERS: leftover_parcels(entries, claims, parcels),
         outbox.REQUESTS: plan.select(*ASSIGNMENT, outbox.assign_payload()),
@@ -88,6 +90,7 @@ def plan_fleet(
         return outbox.write_for_date(outputs[name], folder, name, plan_date).count()
 
     counts = dict(zip(outputs, side_by_side(tables.spark, write, outputs)))
+    counts["model_fallbacks"] = entries.where("fallback").count()
     return finished("Fleet planning", plan, plan_date=plan_date.isoformat(), **counts)
 
 

@@ -17,6 +17,10 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).read("api_responses")
 
 
+def _answers(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
+    return fetched.standing_answers(_responses(spark, data_dir), endpoint)
+
+
 def run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which runs fetched everything without error and may be planned."""
     return depot_plan.check_runs(_responses(spark, data_dir), scratch_path(spark, "run-check")).rows
@@ -25,24 +29,25 @@ def run_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ordered courier list per run whose roster pages are complete."""
     pages = _responses(spark, data_dir).where("endpoint = 'roster'")
-    complete_runs = materialize(fetched.last_pages(fetched.standing_responses(pages)))
-    return fetched.rosters(pages, complete_runs)
+    standing = materialize(fetched.standing_responses(pages))
+    complete_runs = materialize(fetched.last_pages(standing))
+    return fetched.rosters(fetched.answers_of_runs(pages, standing, complete_runs), complete_runs)
 
 
 def profile_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's profiles, with the fields that the answer stated."""
-    profiles = fetched.profiles(_responses(spark, data_dir))
+    profiles = fetched.profiles(_answers(spark, data_dir, "profile"))
     return profiles.select("run_id", "driver_id", *schemas.PROFILE, "stated")
 
 
 def health_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's health snapshots, with 404 as no data and defaults for absent keys."""
-    return fetched.health_snapshots(_responses(spark, data_dir))
+    return fetched.health_snapshots(_answers(spark, data_dir, "health"))
 
 
 def unassigned_product_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's waiting parcels in order, with their districts."""
-    return with_district(fetched.parcel_lists(_responses(spark, data_dir)))
+    return with_district(fetched.parcel_lists(_answers(spark, data_dir, "products")))
 
 
 def profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +59,10 @@ def profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_features_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' inputs for every entry of every valid run."""
     responses = _responses(spark, data_dir)
-    runs = materialize(fetched.validate_runs(responses, fetched.standing_responses(responses)))
-    return depot_plan.run_features(responses, runs.where("ok")).select("run_id", *SERVING_COLUMNS)
+    standing = materialize(fetched.standing_responses(responses))
+    runs = materialize(fetched.validate_runs(responses, standing).where("ok"))
+    answers = materialize(fetched.answers_of_runs(responses, standing, runs))
+    return depot_plan.run_features(answers, runs).select("run_id", *SERVING_COLUMNS)
 
 
 def assignment_outbox(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadline.frames import stack
 from loadline.functions.basics import or_else
 from loadline.operators.pools import coverage, with_slot
+from loadline.operators.skew import lookup
 from loadline.workspace import materialize
 
 
@@ -29,13 +30,12 @@ def loading_lists(plan: DataFrame) -> DataFrame:
     )
 
 
-def entry_outcomes(entries: DataFrame, claims: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def entry_outcomes(entries: DataFrame, claims: DataFrame) -> DataFrame:
     """Every entry with its number of ``parcels``, and the ``reason`` if that is 0."""
-    key = [*scope, "roster_seq"]
-    loads = claims.groupBy(*key).agg(F.sum("parcels").alias("parcels"))
+    loads = claims.groupBy("roster_seq").agg(F.sum("parcels").alias("parcels"))
     reason = F.when(F.size("districts") == 0, "no_district").when(F.isnull("parcels"), "no_product")
-    return entries.join(loads, key, "left").select(
-        *key,
+    return entries.join(loads, "roster_seq", "left").select(
+        "roster_seq",
         "driver_id",
         "capacity",
         "districts",
@@ -44,6 +44,31 @@ def entry_outcomes(entries: DataFrame, claims: DataFrame, scope: Sequence[str] =
     )
 
 
+def explain_entries(scored: DataFrame, claims: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Why each entry got its load, from the base over both predictions to the parcels taken.
+
+    An entry without a district takes no part in the plan, and so shows no capacity.
+    """
+    key, takes_part = [*scope, "roster_seq"], F.size("districts") > 0
+    loads = claims.groupBy(*key).agg(F.sum("parcels").cast("int").alias("parcels"))
+    least = F.least("base", "sequence_pred", "forest_pred")
+    lowest = (
+        F.when(F.col("base") == least, "base")
+        .when(F.col("sequence_pred") == least, "sequence")
+        .otherwise("forest")
+    )
+    outcome = F.when(~takes_part, "no_district").when(F.isnull("parcels"), "no_product")
+    return scored.join(loads, key, "left").select(
+        *key,
+        *("driver_id", "districts", "base", "has_health", "wish"),
+        *(F.when(takes_part, F.col(name)).alias(name) for name in ("forest_pred", "sequence_pred")),
+        F.when(takes_part & F.col("has_health"), lowest).alias("lowest"),
+        F.when(takes_part, F.col("capacity")).alias("capacity"),
+        or_else("parcels", 0).alias("parcels"),
+        outcome.otherwise("assigned").alias("outcome"),
+    )
+
+
 def idle_entries(entries: DataFrame, claims: DataFrame) -> DataFrame:
     return entry_outcomes(entries, claims).where(F.col("parcels") == 0).drop("parcels")
 
@@ -65,8 +90,7 @@ def leftover_parcels(entries: DataFrame, claims: DataFrame, parcels: DataFrame)
     """The parcels that nobody takes, with the reason and their new place in the queue."""
     totals = materialize(_district_totals(entries, claims).select("district", "assigned"))
     return (
-        with_slot(parcels)
-        .join(totals, "district", "left")
+        lookup(with_slot(parcels), totals, "district", spread_by="product_seq")
         .select(
             "product_seq",
             "product_id",

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadline import files
-from loadline.frames import stack
-from loadline.functions.basics import or_else
+from loadline.frames import small_table
 from loadline.operators.skew import SLICE, with_even_slice
 from loadline.schemas import PARCEL_HEADERS, ddl
 from loadline.session import parallelism
@@ -52,24 +51,34 @@ def write_for_date(rows: DataFrame, folder: str, name: str, plan_date: datetime.
     return write_table(rows, f"{folder}/{name}", f"plan_date={plan_date.isoformat()}")
 
 
-def replace_run_requests(plan: DataFrame, runs: DataFrame, folder: str) -> None:
-    """Replace the partitions of the given runs and leave other runs alone.
+def write_for_runs(rows: DataFrame, runs: DataFrame, folder: str, name: str, order: str) -> None:
+    """Replace the given runs' partitions of a table, also by nothing, and leave other runs alone.
 
-    Spark only replaces partitions that get a row. So each run also gets one row without a
-    payload, or a run that now assigns nothing would keep its old requests.
+    ``order`` counts each run's rows from 1. Spark only replaces partitions that get a row, so the
+    rare run that had rows and now has none gets an empty file.
     """
-    requests = stack(plan.select("run_id", *_RUN_REQUEST, assign_payload()), runs.select("run_id"))
+    spark, path = rows.sparkSession, replaceable_path(rows, folder, name)
+    if files.exists(spark, path):
+        written = spark.read.schema(rows.schema).parquet(path).select("run_id")
+        emptied = runs.select("run_id").subtract(rows.select("run_id")).intersect(written)
+        nothing = small_table(spark, rows.drop("run_id").schema)
+        for (run_id,) in emptied.collect():
+            nothing.write.parquet(f"{path}/run_id={run_id}", mode="overwrite")
     (
-        with_even_slice(requests, "request_no")
-        .repartition(parallelism(plan.sparkSession), "run_id", or_else(SLICE, 0))
+        with_even_slice(rows, order)
+        .repartition(parallelism(spark), "run_id", SLICE)
         .drop(SLICE)
-        .sortWithinPartitions("run_id", "request_no")
+        .sortWithinPartitions("run_id", order)
         .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(replaceable_path(plan, folder, REQUESTS), mode="overwrite", partitionBy="run_id")
+        .parquet(path, mode="overwrite", partitionBy="run_id")
     )
 
 
+def replace_run_requests(plan: DataFrame, runs: DataFrame, folder: str) -> None:
+    requests = plan.select("run_id", *_RUN_REQUEST, assign_payload())
+    write_for_runs(requests, runs, folder, REQUESTS, "request_no")
+
+
 def read_run_requests(spark: SparkSession, folder: str) -> DataFrame:
     columns = {"run_id": "bigint", **_RUN_REQUEST, "payload": "string"}
-    rows = spark.read.schema(ddl(columns)).parquet(f"{folder}/{REQUESTS}")
-    return rows.where(F.isnotnull("payload")).select(*columns)
+    return spark.read.schema(ddl(columns)).parquet(f"{folder}/{REQUESTS}").select(*columns)

@@ -6,17 +6,14 @@ from pyspark.sql import functions as F
 from loadline.functions import json_values as json
 from loadline.functions.basics import all_present, is_accepted
 
-_ANSWER = "statusCode variant, message variant"
+_ANSWER = "statusCode string, message string"
 
 
 def with_answer(receipts: DataFrame) -> DataFrame:
     """Replace ``body`` by its ``status_code`` and ``message``, so that 200 and "200" are alike."""
     answer = F.when(json.is_object("body"), json.parse("body", _ANSWER))
     fields = {"status_code": F.col("answer.statusCode"), "message": F.col("answer.message")}
-    texts = {
-        name: F.coalesce(json.as_text(value), json.as_integer(value).cast("string"))
-        for name, value in fields.items()
-    }
+    texts = {name: F.coalesce(json.as_text(x), json.as_digits(x)) for name, x in fields.items()}
     return receipts.withColumn("answer", answer).withColumns(texts).drop("answer", "body")
 
 
@@ -29,9 +26,13 @@ def created_rows(receipts: DataFrame) -> DataFrame:
     return create_receipts(receipts).where(is_accepted()).select("row_id").distinct()
 
 
-def accepted_assignments(receipts: DataFrame) -> DataFrame:
+def assign_receipts(receipts: DataFrame) -> DataFrame:
     is_complete = all_present("plan_date", "product_id", "driver_id")
-    return receipts.where((F.col("endpoint") == "assign") & is_accepted() & is_complete)
+    return receipts.where((F.col("endpoint") == "assign") & is_complete)
+
+
+def accepted_assignments(receipts: DataFrame) -> DataFrame:
+    return assign_receipts(receipts).where(is_accepted())
 
 
 def latest_plan_pairs(receipts: DataFrame) -> DataFrame:

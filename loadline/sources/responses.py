@@ -1,7 +1,8 @@
 """Rosters, profiles, health and parcels from the raw answers that the planning runs fetched.
 
 A run is one depot. A request may have been retried; its answer with the highest ``response_id``
-is the one that stands.
+is the one that stands. The readers take ``answers``: responses that are known to stand and to be
+usable, from ``standing_answers`` or ``answers_of_runs``.
 """
 
 import math
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 from loadline import schemas
 from loadline.frames import stack
 from loadline.functions import json_values as json
-from loadline.functions.basics import is_accepted, names_where, or_else
+from loadline.functions.basics import computed_once, is_accepted, names_where, or_else
 from loadline.functions.health import HEALTH_DEFAULTS, has_health
 from loadline.operators.ordered import latest, total_before
 from loadline.operators.skew import SLICE
-from loadline.session import slice_rows
+from loadline.session import parallelism, slice_rows
 
 # Each endpoint, and what tells its requests apart within a run.
 ENDPOINTS = {"roster": "page_no", "profile": "driver_id", "health": "driver_id", "products": None}
@@ -46,7 +47,7 @@ def _json_key(name: str) -> str:
 
 
 def _record_schema(columns: dict[str, str]) -> str:
-    return f"struct<{schemas.ddl(dict.fromkeys(map(_json_key, columns), 'variant'))}>"
+    return f"struct<{schemas.ddl(dict.fromkeys(map(_json_key, columns), 'string'))}>"
 
 
 def _record_values(columns: dict[str, str]) -> list[Column]:
@@ -57,6 +58,11 @@ def _record_values(columns: dict[str, str]) -> list[Column]:
     ]
 
 
+def _element(columns: dict[str, str]) -> Column:
+    """One element of a list, read on its own so that no other element can spoil it."""
+    return computed_once(json.as_record(F.col("record"), _record_schema(columns)))
+
+
 def _states(name: str) -> Column:
     """Whether the parsed ``record`` has a key, even with a null or ill-typed value."""
     return F.isnotnull(F.col("record")[_json_key(name)])
@@ -78,7 +84,12 @@ def _is_request(endpoint: str) -> Column:
     return matches & F.isnotnull(subject) if subject else matches
 
 
-def _usable_standing(responses: DataFrame, endpoint: str) -> DataFrame:
+def _of(answers: DataFrame, endpoint: str) -> DataFrame:
+    return answers.where(F.col("endpoint") == endpoint)
+
+
+def standing_answers(responses: DataFrame, endpoint: str) -> DataFrame:
+    """One endpoint's standing responses, as far as they are usable."""
     request = [name for name in ("run_id", ENDPOINTS[endpoint]) if name]
     answers = responses.where(_is_request(endpoint)).select(
         *request, "response_id", "endpoint", "http_status", "body"
@@ -93,7 +104,7 @@ def standing_responses(responses: DataFrame) -> DataFrame:
     """
     is_page = _is_request("roster")
     is_about_courier = _is_request("profile") | _is_request("health")
-    total_pages = json.as_integer(_data("struct<totalPages variant>")["totalPages"])
+    total_pages = json.as_integer(_data("struct<totalPages string>")["totalPages"])
     judged = (
         responses.where(is_page | is_about_courier | _is_request("products"))
         .withColumn("usable", _is_usable())
@@ -112,6 +123,12 @@ def standing_responses(responses: DataFrame) -> DataFrame:
     return latest(judged, ["run_id", "endpoint", "page_no", "driver_id"], ["response_id"])
 
 
+def answers_of_runs(responses: DataFrame, standing: DataFrame, runs: DataFrame) -> DataFrame:
+    """The usable standing responses of some runs, picked by id without judging them again."""
+    chosen = standing.where("usable").join(runs, "run_id", "semi")
+    return responses.join(chosen, "response_id", "semi")
+
+
 def validate_runs(responses: DataFrame, standing: DataFrame) -> DataFrame:
     """One row per run, which is ``ok`` if no request failed and its roster is complete."""
     counts = (
@@ -151,15 +168,15 @@ def last_pages(standing: DataFrame) -> DataFrame:
     )
 
 
-def rosters(responses: DataFrame, runs: DataFrame) -> DataFrame:
+def rosters(answers: DataFrame, runs: DataFrame) -> DataFrame:
     """The listings of the given runs up to their ``last_page``, numbered from 1 in each run."""
     # A run is joined and numbered in slices of pages, which spreads the largest depot.
-    slice_pages = math.ceil(slice_rows(responses.sparkSession) / _PAGE_SIZE)
+    slice_pages = math.ceil(slice_rows(answers.sparkSession) / _PAGE_SIZE)
     slices = F.sequence(F.lit(0), F.floor(F.col("last_page") / slice_pages))
     run_slices = runs.select("run_id", "last_page", F.explode(slices).alias(SLICE))
-    listings = _data("struct<data array<variant>>")["data"]
+    listings = _data("struct<data array<string>>")["data"]
     pages = (
-        _usable_standing(responses, "roster")
+        _of(answers, "roster")
         .withColumn(SLICE, F.floor(F.col("page_no") / slice_pages))
         .join(run_slices, ["run_id", SLICE])
         .where(F.col("page_no").between(1, F.col("last_page")))
@@ -168,7 +185,7 @@ def rosters(responses: DataFrame, runs: DataFrame) -> DataFrame:
     return (
         total_before(pages, ["run_id"], ["page_no"], F.size("listings"), "before")
         .select("run_id", "page_no", "before", F.posexplode("listings").alias("index", "record"))
-        .withColumn("record", F.col("record").try_cast(_record_schema(_LISTING)))
+        .withColumn("record", _element(_LISTING))
         .select(
             "run_id",
             (F.col("before") + F.col("index") + 1).alias("roster_seq"),
@@ -189,9 +206,9 @@ def _profile_records(answers: DataFrame) -> DataFrame:
     )
 
 
-def profiles(responses: DataFrame) -> DataFrame:
+def profiles(answers: DataFrame) -> DataFrame:
     """Each run's profiles. ``stated`` lists the fields that had a key, even if it held null."""
-    return _profile_records(_usable_standing(responses, "profile")).drop("response_id")
+    return _profile_records(_of(answers, "profile")).drop("response_id")
 
 
 def profile_updates(responses: DataFrame) -> DataFrame:
@@ -200,7 +217,7 @@ def profile_updates(responses: DataFrame) -> DataFrame:
     return latest(fetched.where(F.isnotnull("stated")), ["driver_id"], ["response_id"])
 
 
-def health_snapshots(responses: DataFrame) -> DataFrame:
+def health_snapshots(answers: DataFrame) -> DataFrame:
     """Each run's health snapshots with defaults. An answer that is explicitly null stays so."""
     filled = {
         name: F.when(_states(name), F.col(name)).otherwise(default)
@@ -209,7 +226,7 @@ def health_snapshots(responses: DataFrame) -> DataFrame:
         for name, default in HEALTH_DEFAULTS.items()
     }
     return (
-        _usable_standing(responses, "health")
+        _of(answers, "health")
         .withColumn("record", _data(_record_schema(schemas.HEALTH)))
         .select("run_id", "driver_id", "record", *_record_values(schemas.HEALTH))
         .withColumns({"has_health": has_health(), **filled})
@@ -217,12 +234,18 @@ def health_snapshots(responses: DataFrame) -> DataFrame:
     )
 
 
-def parcel_lists(responses: DataFrame) -> DataFrame:
-    """Each run's waiting parcels, numbered from 1 in the order of the answer."""
+def parcel_lists(answers: DataFrame) -> DataFrame:
+    """Each run's waiting parcels, numbered from 1 in the order of the answer.
+
+    The elements are dealt out anew, so that a huge depot's are not decoded by a single task.
+    """
+    spark = answers.sparkSession
+    tasks = max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
     return (
-        _usable_standing(responses, "products")
-        .select("run_id", F.posexplode(_data("array<variant>")).alias("index", "record"))
-        .withColumn("record", F.col("record").try_cast(_record_schema(_PARCEL)))
+        _of(answers, "products")
+        .select("run_id", F.posexplode(_data("array<string>")).alias("index", "record"))
+        .repartition(tasks, "run_id", "index")
+        .withColumn("record", _element(_PARCEL))
         .select(
             "run_id",
             (F.col("index") + 1).cast("bigint").alias("product_seq"),

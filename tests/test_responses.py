@@ -2,8 +2,9 @@
 
 import pytest
 
+from loadline.plans.receipts.queries import receipt_summary
 from loadline.plans.responses import queries
-from tests.support import tuples
+from tests.support import NOON, add_file, tuples
 
 
 @pytest.fixture
@@ -43,3 +44,63 @@ def test_a_null_career_in_the_profile_overrides_the_roster(run):
         (-1, 1, 20, 1, 23.0),
         (-1, 2, 10, 0, pytest.approx(81.5 / 1.8**2)),
     ]
+
+
+def fetched(folder, *answers: tuple[int, str, str]) -> str:
+    """A table of made-up answers, each given by its run, endpoint and body."""
+    same = {"page_no": 1, "driver_id": 1, "http_status": 200}
+    rows = (
+        dict(same, response_id=number, run_id=run_id, endpoint=endpoint, body=body)
+        for number, (run_id, endpoint, body) in enumerate(answers)
+    )
+    add_file(folder, "api_responses", rows)
+    return str(folder)
+
+
+def test_no_element_is_lost_to_a_repeated_key_or_an_odd_neighbour(spark, tmp_path):
+    parcels = r"""{"data": [
+        {"productId": 1, "note": 1, "note": 2, "address": "a 별구"},
+        {"address": {"x": [{"y": 1, "y": 2}, 3]}, "productId": 0, "productId": 2},
+        "{\"productId\": 3}", null, 7, [{"productId": 3}],
+        {"productId": 4.0, "address": "null \"\\ \uad6c"}, {"productId": "5", "address": ""}]}"""
+    page = """{"data": {"totalPages": 1, "totalPages": 1, "data": [
+        {"regions": ["a", {"k": 1, "k": 2}, null, 3, "b"], "career": "expert", "driverId": 1},
+        {"driverId": null, "regions": "[]", "residence": "home", "k": 1, "k": 2}]}}"""
+    profile = '{"data": {"height": "170", "weight": 7e1, "career": null, "k": 1, "k": 2}}'
+    folder = fetched(tmp_path, (1, "products", parcels), (1, "roster", page), (1, "profile", profile))
+    assert tuples(queries.unassigned_product_scan(spark, folder)) == [
+        (1, 1, 1, "a 별구", "별구"),
+        (1, 2, 2, None, "기타"),
+        *((1, place, None, None, "기타") for place in range(3, 7)),
+        (1, 7, None, 'null "\\ 구', "구"),
+        (1, 8, None, "", "기타"),
+    ]
+    assert tuples(queries.roster_scan(spark, folder)) == [
+        (1, 1, 1, 1, "expert", ["a", "b"], None),
+        (1, 2, 1, None, None, None, "home"),
+    ]
+    assert tuples(queries.profile_scan(spark, folder)) == [
+        (1, 1, None, 70.0, None, None, None, None, ["height", "weight", "career"])
+    ]
+
+
+def test_a_body_that_only_starts_like_json_fails_its_run(spark, tmp_path):
+    valid = '{"data":[{"productId":1,"address":"a 별구"}]}'
+    tails = ["", '],"x":[1', "]", ',{"body seal":""}]', ",{}", ',"', ',{"a":[1', " x"]
+    answers = [(run, "products", valid + tail) for run, tail in enumerate(tails)]
+    folder = fetched(tmp_path, *answers, *((run, "roster", "{}") for run in range(len(tails))))
+    assert tuples(queries.run_validation(spark, folder), "run_id", "failed", "ok") == [
+        (run, int(run > 0), run == 0) for run in range(len(tails))
+    ]
+    assert tuples(queries.unassigned_product_scan(spark, folder), "run_id") == [(0,)]
+
+
+def test_a_status_code_keeps_all_its_digits(spark, tmp_path):
+    bodies = ['{"statusCode": %s}' % code for code in ("9" * 50, "200", '"200"', "200.0")]
+    rows = [dict(receipt_id=n, endpoint="create", body=b, sent_at=NOON) for n, b in enumerate(bodies)]
+    add_file(tmp_path, "api_receipts", rows)
+    assert tuples(receipt_summary(spark, str(tmp_path)), "status_code", "receipts") == [
+        (None, 1),
+        ("200", 2),
+        ("9" * 50, 1),
+    ]
