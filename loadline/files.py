@@ -6,7 +6,9 @@ import uuid
 from collections.abc import Iterator
 from typing import Any
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -24,11 +26,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def empty_files(spark: SparkSession, pattern: str) -> list[str]:
-    """The matching files without any content, which Spark's readers pass over in silence."""
-    file_system, location = _resolve(spark, pattern)
-    statuses = file_system.globStatus(location) or []
-    return [status.getPath().toString() for status in statuses if not status.getLen()]
+def listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of everything in a folder, also what Spark's readers pass over in silence.
+
+    It is one call to the file system, like the one that Spark makes for any scan of the folder.
+    """
+    file_system, location = _resolve(spark, folder)
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+    table = pa.table({"path": pc.split_pattern([joined], "\0").flatten()})
+    return spark.createDataFrame(table).where("path <> ''")
 
 
 def uri(spark: SparkSession, path: str) -> str:

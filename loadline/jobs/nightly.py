@@ -5,7 +5,7 @@ from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loadline import files, schemas
 from loadline.frames import small_table
@@ -13,7 +13,9 @@ from loadline.jobs import depot_plan, product_load, training
 from loadline.jobs.result import JobResult, finished
 from loadline.models.scoring import CapacityModels
 from loadline.models.store import ModelStore
+from loadline.sources import workbooks
 from loadline.sources.tables import Tables
+from loadline.workspace import scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -32,30 +34,41 @@ class StageFailedError(RuntimeError):
 
 class Stage(NamedTuple):
     name: str
-    table: str
+    read: Callable[[], DataFrame]
     run: Callable[[DataFrame], JobResult]
 
 
-def run_night(tables: Tables, folder: str) -> JobResult:
+def run_night(tables: Tables, folder: str, uploads: str | None = None) -> JobResult:
     """Run the stages in order, recording each in a journal. Give each night its own folder.
 
     Started again on the same folder, it skips the stages that the journal shows as finished. The
-    stage that was cut short runs again, which every stage's writes allow.
+    stage that was cut short runs again, which every stage's writes allow. New parcels come from
+    the workbooks in ``uploads``; without that folder, the archived ones are restored to files.
     """
     outcomes = [
-        _run_once(stage_no, stage, tables, folder)
-        for stage_no, stage in enumerate(_stages(tables, folder), 1)
+        _run_once(tables.spark, stage_no, stage, folder)
+        for stage_no, stage in enumerate(_stages(tables, folder, uploads), 1)
     ]
     table = small_table(tables.spark, schemas.ddl(_OUTCOME), outcomes)
     summaries = {outcome["stage"]: outcome["summary"] for outcome in outcomes}
     return finished("Nightly run", table, **summaries)
 
 
-def _stages(tables: Tables, folder: str) -> list[Stage]:
+def _stages(tables: Tables, folder: str, uploads: str | None) -> list[Stage]:
     store = ModelStore(tables.spark, f"{folder}/models")
 
-    def load_products(workbooks: DataFrame) -> JobResult:
-        return product_load.load_workbooks(workbooks, f"{folder}/products")
+    def table(name: str) -> DataFrame:
+        tables.check_columns(name)
+        return tables.read(name)
+
+    def uploaded() -> DataFrame:
+        source = uploads or scratch_path(tables.spark, "workbooks")
+        if not uploads:
+            workbooks.restore(table("product_workbooks"), source)
+        return workbooks.read_folder(tables.spark, source)
+
+    def load_products(found: DataFrame) -> JobResult:
+        return product_load.load_workbooks(found, f"{folder}/products")
 
     def assign(responses: DataFrame) -> JobResult:
         models = CapacityModels.load(store)
@@ -64,30 +77,29 @@ def _stages(tables: Tables, folder: str) -> list[Stage]:
     train_sequence = partial(training.train_sequence_model, store=store)
     train_forest = partial(training.train_forest, store=store)
     return [
-        Stage("train_sequence_model", "driver_history", train_sequence),
-        Stage("train_forest", "driver_history", train_forest),
-        Stage("ingest_products", "product_workbooks", load_products),
-        Stage("assign_tomorrow", "api_responses", assign),
+        Stage("train_sequence_model", partial(table, "driver_history"), train_sequence),
+        Stage("train_forest", partial(table, "driver_history"), train_forest),
+        Stage("ingest_products", uploaded, load_products),
+        Stage("assign_tomorrow", partial(table, "api_responses"), assign),
     ]
 
 
-def _run_once(stage_no: int, stage: Stage, tables: Tables, folder: str) -> dict:
+def _run_once(spark: SparkSession, stage_no: int, stage: Stage, folder: str) -> dict:
     """The stage's outcome: from the journal if it has finished before, or else by running it."""
     path = f"{folder}/journal/{stage_no}-{stage.name}.json"
-    recorded = files.read_json(tables.spark, path)
+    recorded = files.read_json(spark, path)
     if recorded and recorded["ok"]:
         log.info("Skipping %s, which has already finished", stage.name)
         return recorded
 
     outcome = {"stage_no": stage_no, "stage": stage.name}
     try:
-        tables.check_columns(stage.table)
-        rows = tables.read(stage.table)
+        rows = stage.read()
         result = stage.run(rows)
         counts = {"rows_in": rows.count(), "rows_out": result.rows.count()}
     except Exception as error:
-        files.write_json(tables.spark, path, {**outcome, "ok": False, "message": str(error)})
+        files.write_json(spark, path, {**outcome, "ok": False, "message": str(error)})
         raise StageFailedError(f"Stage {stage.name} failed: {error}") from error
     outcome.update(ok=True, **counts, summary=result.summary)
-    files.write_json(tables.spark, path, outcome)
+    files.write_json(spark, path, outcome)
     return outcome

@@ -20,16 +20,17 @@ def load_workbooks(uploads: DataFrame, folder: str) -> JobResult:
     """Queue one create request per sheet row, unless an earlier run already queued it.
 
     Every workbook is checked before the first request is written. Rejected ones are set aside
-    with the reason and their missing columns.
+    with the reason and their missing columns. Other content under a name that was loaded before
+    is a new workbook, and all its rows are queued.
     """
     opened = materialize(workbooks.open_workbooks(uploads))
     rejected = write_table(workbooks.rejections(opened), folder, REJECTED)
-    parcels = workbooks.parcel_rows(opened)
-    key = ("workbook_id", "row_no")
+    parcels = workbooks.parcel_rows(opened, "edition")
+    key = ("workbook_id", "edition", "row_no")
     added = outbox.add_new_requests(parcels.select(*key, outbox.create_payload()), folder, key)
     return finished(
         "Product load",
-        parcels,
+        parcels.drop("edition"),
         requests=parcels.count(),
         new_requests=added,
         rejected_workbooks=rejected.count(),

@@ -19,10 +19,6 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A file stream lists each new file in a task of its own, up to this many.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
-    # The streams accept rows however late they are, so their state has to live off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
@@ -38,7 +34,7 @@ def slice_rows(spark: SparkSession) -> int:
 
 
 def block_entries(spark: SparkSession) -> int:
-    """Number of roster entries that one allocation task holds in memory."""
+    """The most roster entries that one allocation task holds in memory."""
     return int(spark.conf.get(BLOCK_ENTRIES, "100000"))
 
 

@@ -1,7 +1,7 @@
 """Result tables. A job writes each of its tables to a fixed name below its output folder."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from pathlib import PurePosixPath
 from urllib.parse import urlparse
@@ -15,6 +15,7 @@ from loadline.frames import small_table, struct_type
 from loadline.operators.ordered import latest
 
 _COMPLETE = "_COMPLETE"
+_RECENT = "_RECENT"
 
 
 def replaceable_path(rows: DataFrame, folder: str, name: str) -> str:
@@ -59,31 +60,53 @@ class VersionedTable:
     snapshot_every: int = 50
 
     def versions(self) -> list[int]:
-        markers = files.glob(self.spark, f"{self.path}/version=*/{_COMPLETE}")
-        return sorted(int(re.findall(r"version=(\d+)", marker)[-1]) for marker in markers)
-
-    def write(self, rows: DataFrame, version: int) -> None:
-        """Store the table's columns of ``rows`` as a version."""
+        """The complete versions that a read or a replay can still need."""
+        recent = files.read_json(self.spark, f"{self.path}/{_RECENT}")
+        return self._complete(recent["versions"] if recent else ["*"])
+
+    def write(
+        self, rows: DataFrame, version: int, prune: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Store the table's columns of ``rows`` as a version. ``prune`` thins out a snapshot."""
         rows = rows.select(*struct_type(self.schema).names)
         if self._is_snapshot(version):
             earlier = self.read(before=version).withColumn("version", F.lit(version - 1))
             rows = self._newest(earlier.union(rows.withColumn("version", F.lit(version))))
+            # In key order, Parquet's statistics let a read skip the keys that it does not want.
+            rows = (prune(rows) if prune else rows).orderBy(*self.key)
+        if self.key:
+            later = [other for other in self.versions() if other > version]
+            recent = [*self._needed(before=version), version, *later]
+            files.write_json(self.spark, f"{self.path}/{_RECENT}", {"versions": recent})
         write_table(rows, self.path, f"version={version}")
         files.write_bytes(self.spark, f"{self.path}/version={version}/{_COMPLETE}", b"")
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table, optionally as it was ``before`` a version and only for the keys ``among``."""
-        versions = [v for v in self.versions() if before is None or v < before]
-        if not versions:
+        folders = [f"{self.path}/version={version}" for version in self._needed(before)]
+        if not folders:
             return small_table(self.spark, self.schema)
-        start = max((v for v in versions if self._is_snapshot(v)), default=0)
-        folders = [f"{self.path}/version={v}" for v in versions if v >= start]
         rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         if among is not None:
-            keys = among.select(*self.key).distinct()
+            keys, leading = among.select(*self.key).distinct(), F.col(self.key[0])
+            rows = rows.where(leading.between(*among.agg(F.min(leading), F.max(leading)).first()))
             rows = rows.join(keys, list(self.key), "semi").select(*rows.columns)
         return self._newest(rows) if self.key and len(folders) > 1 else rows.drop("version")
 
+    def _needed(self, before: int | None) -> list[int]:
+        """The versions from the last snapshot on. Only a look far back has to list them all."""
+        versions = self.versions()
+        if before is not None and versions and before <= versions[0]:
+            versions = self._complete(["*"])
+        versions = [version for version in versions if before is None or version < before]
+        start = max(filter(self._is_snapshot, versions), default=0)
+        return [version for version in versions if version >= start]
+
+    def _complete(self, candidates: Sequence[int | str]) -> list[int]:
+        wanted = ",".join(f"version={version}/{_COMPLETE}" for version in candidates)
+        markers = files.glob(self.spark, f"{self.path}/{{{wanted}}}")
+        return sorted(int(re.findall(r"version=(\d+)", marker)[-1]) for marker in markers)
+
     def _is_snapshot(self, version: int) -> bool:
         return bool(self.key) and version > 0 and version % self.snapshot_every == 0
 

@@ -1,14 +1,15 @@
 """New parcels from uploaded workbooks, read in parallel across files."""
 
+import itertools
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadline import files
-from loadline.frames import small_table, spread
+from loadline.frames import spread
 from loadline.schemas import PARCEL_HEADERS
 from loadline.sources import xlsx
 from loadline.sources.uploads import restore_uploads, upload_id
@@ -16,13 +17,19 @@ from loadline.sources.uploads import restore_uploads, upload_id
 OK = "ok"
 MISSING_COLUMNS = "missing_columns"
 UNREADABLE = "unreadable"
+MISNAMED = "misnamed"
+CHANGED = "changed"
 
+# Spark's scans also leave out the names that start with a dot or an underscore.
+_GLOB = "*.[xX][lL][sS][xX]"
+_SCANNED_NAME = r"(?is)\A[^._].*\.xlsx\z"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _ROWS_PER_BATCH = 10_000
 _OPENED = pa.schema(
     [
         ("workbook_id", pa.int64()),
         ("file_name", pa.string()),
+        ("edition", pa.string()),
         ("status", pa.string()),
         ("missing_columns", pa.list_(pa.string())),
         ("product_rows", pa.int64()),
@@ -38,52 +45,86 @@ def restore(archive: DataFrame, folder: str) -> None:
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.xlsx`` files of a folder, as ``workbook_id``, ``file_name`` and ``xlsx``."""
-    scan = spark.read.load(folder, "binaryFile", pathGlobFilter="*.xlsx")
-    return _as_workbooks(scan).union(empty_uploads(spark, folder))
+    """All files of a folder as ``workbook_id``, ``file_name`` and ``xlsx``.
 
-
-def empty_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The uploads of zero bytes. No scan returns them, yet they have to be rejected."""
-    rows = [{"path": path, "content": b""} for path in files.empty_files(spark, f"{folder}/*.xlsx")]
-    return _as_workbooks(small_table(spark, "path string, content binary", rows))
+    A file that is not named like a workbook is not read, and has a null ``xlsx``.
+    """
+    listed, scan = _listed(spark, folder), _scan(spark, folder)
+    unscanned = listed.join(scan, "file_name", "anti").withColumn(
+        "xlsx", F.when(F.col("file_name").rlike(_SCANNED_NAME), F.lit(b""))
+    )
+    return _with_id(spread(scan.select("file_name", "xlsx"), "file_name").union(unscanned))
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The non-empty workbooks of a folder as a stream. Files must be moved into it complete."""
-    reader = spark.readStream.option("pathGlobFilter", "*.xlsx")
+    """The workbooks of a folder as a stream. Files must be moved into it complete.
+
+    A stream reads each name once. ``unread_files`` tells what it has passed over.
+    """
+    reader = spark.readStream.option("pathGlobFilter", _GLOB)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _as_workbooks(reader.load(folder, "binaryFile", _BINARY_FILE))
+    return _with_id(_named(reader.load(folder, "binaryFile", _BINARY_FILE)))
 
 
-def _as_workbooks(binary_files: DataFrame) -> DataFrame:
-    file_name = F.substring_index("path", "/", -1)
-    return binary_files.select(
-        upload_id(file_name).alias("workbook_id"),
-        file_name.alias("file_name"),
-        F.col("content").alias("xlsx"),
+def unread_files(spark: SparkSession, folder: str, streamed: DataFrame) -> DataFrame:
+    """The files that are empty, misnamed, or not the ``edition`` that was streamed by that name."""
+    is_empty = F.isnull("edition") & F.col("file_name").rlike(_SCANNED_NAME)
+    status = (
+        F.when(is_empty, UNREADABLE)
+        .when(F.isnull("edition"), MISNAMED)
+        .when(F.col("edition") != F.col("streamed"), CHANGED)
     )
+    return (
+        _listed(spark, folder)
+        .join(_scan(spark, folder), "file_name", "left")
+        .join(streamed.select("file_name", F.col("edition").alias("streamed")), "file_name", "left")
+        .select("file_name", status.alias("status"))
+        .dropna()
+    )
+
+
+def _file_name() -> Column:
+    return F.substring_index("path", "/", -1).alias("file_name")
+
+
+def _listed(spark: SparkSession, folder: str) -> DataFrame:
+    return files.listing(spark, folder).select(_file_name())
+
+
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
+    return _named(spark.read.load(folder, "binaryFile", pathGlobFilter=_GLOB))
+
+
+def _named(binary_files: DataFrame) -> DataFrame:
+    edition = F.concat_ws("@", "length", F.unix_micros("modificationTime")).alias("edition")
+    return binary_files.select(_file_name(), edition, F.col("content").alias("xlsx"))
+
+
+def _with_id(uploads: DataFrame) -> DataFrame:
+    return uploads.select(upload_id("file_name").alias("workbook_id"), "*")
 
 
 def open_workbooks(workbooks: DataFrame, with_parcels: bool = True) -> DataFrame:
-    """Unzip each workbook once, for both ``verdicts`` and ``parcel_rows``."""
+    """Unzip each workbook once, for both ``verdicts`` and ``parcel_rows``.
+
+    The ``edition`` tells files of one name apart. Unless it is given, it is a digest of the bytes.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for upload in (one.as_py() for batch in batches for one in batch.to_struct_array()):
+            for found in _open(upload.pop("xlsx")):
+                if with_parcels or "status" in found:
+                    yield upload | found
 
     def open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in batches:
-            for workbook_id, file_name, content in zip(*batch.columns):
-                verdict, parcels = _open(workbook_id.as_py(), content.as_py())
-                pending.append({**verdict, "file_name": file_name.as_py()})
-                pending.extend(parcels if with_parcels else [])
-                if len(pending) >= _ROWS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(pending, _OPENED)
-                    pending = []
-        yield pa.RecordBatch.from_pylist(pending, _OPENED)
-
-    columns = workbooks.select("workbook_id", "file_name", "xlsx")
-    if not columns.isStreaming:
-        columns = spread(columns, "workbook_id")
+        pending = rows(batches)
+        while some := list(itertools.islice(pending, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, _OPENED)
+
+    if "edition" not in workbooks.columns:
+        workbooks = workbooks.withColumn("edition", F.sha2("xlsx", 256))
+    columns = workbooks.select("workbook_id", "file_name", "edition", "xlsx")
     return columns.mapInArrow(open_all, from_arrow_schema(_OPENED))
 
 
@@ -98,27 +139,28 @@ def rejections(opened: DataFrame) -> DataFrame:
     return verdicts(opened).where(F.col("status") != OK).drop("product_rows")
 
 
-def parcel_rows(opened: DataFrame) -> DataFrame:
+def parcel_rows(opened: DataFrame, *more: str) -> DataFrame:
     """The non-blank rows of the workbooks that can be loaded, with their texts as stored."""
-    return opened.where(F.isnull("status")).select("workbook_id", "row_no", *PARCEL_HEADERS)
+    return opened.where(F.isnull("status")).select("workbook_id", "row_no", *PARCEL_HEADERS, *more)
 
 
-def _open(workbook_id: int, content: bytes) -> tuple[dict, list[dict]]:
-    """A workbook's verdict and parcels. Damage anywhere in the sheet rejects all of it."""
-    verdict = {"workbook_id": workbook_id, "product_rows": 0}
+def _open(content: bytes | None) -> Iterator[dict]:
+    """A workbook's parcels and then its verdict. Damage anywhere in the sheet rejects all of it."""
     try:
-        rows = dict(xlsx.first_sheet_rows(content))
+        rows = dict(xlsx.first_sheet_rows(content or b""))
     except xlsx.UNREADABLE:
-        return {**verdict, "status": UNREADABLE}, []
+        yield {"status": MISNAMED if content is None else UNREADABLE, "product_rows": 0}
+        return
 
     leftmost = {text: column for column, text in sorted(rows.pop(1, {}).items(), reverse=True)}
-    missing = [header for header in PARCEL_HEADERS.values() if header not in leftmost]
-    if missing:
-        return {**verdict, "status": MISSING_COLUMNS, "missing_columns": missing}, []
+    if missing := [header for header in PARCEL_HEADERS.values() if header not in leftmost]:
+        yield {"status": MISSING_COLUMNS, "missing_columns": missing, "product_rows": 0}
+        return
 
-    parcels = []
+    parcels = 0
     for row_no, cells in rows.items():
         values = {name: cells.get(leftmost[header]) for name, header in PARCEL_HEADERS.items()}
         if any(values.values()):
-            parcels.append({"workbook_id": workbook_id, "row_no": row_no, **values})
-    return {**verdict, "status": OK, "missing_columns": [], "product_rows": len(parcels)}, parcels
+            parcels += 1
+            yield {"row_no": row_no, **values}
+    yield {"status": OK, "missing_columns": [], "product_rows": parcels}

@@ -10,10 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadline.frames import small_table
 from loadline.sinks.tables import VersionedTable
+from loadline.workspace import scratch_scope
 
 # Version 0 of a table is what it holds before the stream starts.
 SEED_VERSION = 0
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -29,7 +33,13 @@ class StreamJob:
     result: Callable[[], DataFrame]
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Run at an interval such as "1 minute", or else until the present input is used up."""
+        """Run at an interval such as "1 minute", or else until the present input is used up.
+
+        Rows are accepted however late they are, so the state has to live off the heap. A session
+        that has not chosen a state store is therefore set to RocksDB.
+        """
+        settings = self.updates.sparkSession.conf
+        settings.set(_STATE_STORE, settings.get(_STATE_STORE, _ROCKSDB))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.updates.writeStream.outputMode("update")
@@ -45,7 +55,8 @@ class StreamJob:
         return self.result()
 
     def _commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.commit(batch, SEED_VERSION + 1 + batch_id)
+        with scratch_scope(self.updates.sparkSession):
+            self.commit(batch, SEED_VERSION + 1 + batch_id)
 
 
 def upserting(

@@ -1,5 +1,7 @@
 """Streams over arriving workbooks and parcels."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,16 @@ from loadline.functions.times import hour_start
 from loadline.operators.allocation import roster_order_claims
 from loadline.operators.pools import hand_out, waiting_parcels, with_district
 from loadline.sinks import outbox
-from loadline.sinks.tables import VersionedTable
+from loadline.sinks.tables import VersionedTable, write_table
 from loadline.sources import workbooks
 from loadline.streaming.job import StreamJob, upserting
-from loadline.workspace import materialize
+from loadline.workspace import materialize, materialize_all
+
+log = logging.getLogger(__name__)
 
+UNREAD = "unread_files"
+
+_EDITION = "file_name string, edition string"
 _CREATE_REQUEST = "workbook_id bigint, row_no int, payload string"
 _REJECTION = "workbook_id bigint, file_name string, status string, missing_columns array<string>"
 _PARCEL = "product_seq bigint, product_id bigint, district string"
@@ -23,21 +30,29 @@ _ASSIGN_REQUEST = f"{_PARCEL}, roster_seq bigint, driver_id bigint, payload stri
 def product_intake(
     spark: SparkSession, uploads: str, folder: str, files_per_batch: int | None = None
 ) -> StreamJob:
-    """Append each arriving workbook's create requests; the result sums them up by district."""
+    """Append each arriving workbook's create requests; the result sums them up by district.
+
+    The table ``unread_files`` names the files that the stream cannot take: empty and misnamed ones,
+    and those that changed under a name it has read. Each batch and each result renews it.
+    """
     requests = VersionedTable(spark, f"{folder}/{outbox.REQUESTS}", _CREATE_REQUEST)
     rejected = VersionedTable(spark, f"{folder}/rejected_workbooks", _REJECTION)
+    streamed = VersionedTable(spark, f"{folder}/streamed_files", _EDITION, ["file_name"])
+
+    def report_unread() -> None:
+        unread = workbooks.unread_files(spark, uploads, streamed.read())
+        if count := write_table(unread, folder, UNREAD).count():
+            log.warning("%d uploads were not read; see %s/%s", count, folder, UNREAD)
 
     def commit(batch: DataFrame, version: int) -> None:
         opened = materialize(batch)
-        newly_empty = (
-            workbooks.empty_uploads(spark, uploads)
-            .join(rejected.read(before=version), "workbook_id", "anti")
-            .withColumn("status", F.lit(workbooks.UNREADABLE))
-        )
-        rejected.write(stack(workbooks.rejections(opened), newly_empty), version)
+        rejected.write(workbooks.rejections(opened), version)
         requests.write(workbooks.parcel_rows(opened).select("*", outbox.create_payload()), version)
+        streamed.write(opened.where(F.isnotnull("status")), version)
+        report_unread()
 
     def result() -> DataFrame:
+        report_unread()
         address = F.from_json("payload", "address string")["address"]
         return (
             requests.read()
@@ -75,10 +90,11 @@ def live_assignment(products: DataFrame, entries: DataFrame, folder: str) -> Str
     unassigned = VersionedTable(spark, f"{folder}/unassigned", _PARCEL)
     rooms = VersionedTable(spark, f"{folder}/room", "roster_seq bigint, room int", ["roster_seq"])
 
-    def commit(parcels: DataFrame, version: int) -> None:
+    def commit(batch: DataFrame, version: int) -> None:
         with_room = entries.join(rooms.read(before=version), "roster_seq", "left").withColumn(
             "capacity", F.coalesce("room", "capacity")
         )
+        with_room, parcels = materialize_all(with_room, batch)
         claims = materialize(roster_order_claims(with_room, parcels))
         plan = materialize(hand_out(claims, parcels, how="left"))
         is_assigned = F.isnotnull("roster_seq")

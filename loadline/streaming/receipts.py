@@ -42,11 +42,11 @@ def create_confirmations(staged: DataFrame, receipts: DataFrame, folder: str) ->
 
     An outer join of two streams would need a watermark, which loses late receipts and holds back
     the newest rows. Here a row is stored at once as unconfirmed and updated by its receipts, and a
-    receipt that comes before its row waits in a table of its own.
+    receipt that comes before its row waits in a table of its own, until a snapshot prunes it.
     """
     spark = staged.sparkSession
     rows = VersionedTable(spark, f"{folder}/table", _ROW, ["row_id"])
-    early = VersionedTable(spark, f"{folder}/early_receipts", _RECEIPT)
+    early = VersionedTable(spark, f"{folder}/early_receipts", _RECEIPT, ["row_id", "sent_at"], 10)
     events = stack(
         staged.select("row_id", "upload_id", "uploaded_at"),
         create_receipts(receipts).where(is_accepted()).select("row_id", "sent_at"),
@@ -58,7 +58,6 @@ def create_confirmations(staged: DataFrame, receipts: DataFrame, folder: str) ->
         touched = stack(rows.read(before=version, among=batch), new_rows)
         waiting = early.read(before=version).join(new_rows, "row_id", "semi")
         matched = materialize(lookup(waiting.union(new_receipts), touched, "row_id", "sent_at"))
-        early.write(matched.where(F.isnull("uploaded_at")), version)
         in_time = seconds_between("uploaded_at", "sent_at").between(0, CONFIRMATION_SECONDS)
         confirmations = matched.where(in_time).withColumn("confirmed_at", F.col("sent_at"))
         earliest = (
@@ -67,6 +66,10 @@ def create_confirmations(staged: DataFrame, receipts: DataFrame, folder: str) ->
             .agg(F.min("confirmed_at").alias("confirmed_at"))
         )
         rows.write(earliest, version)
+        early.write(matched.where(F.isnull("uploaded_at")).distinct(), version, still_waiting)
+
+    def still_waiting(stored: DataFrame) -> DataFrame:
+        return stored.join(rows.read(among=stored), "row_id", "anti")
 
     def result() -> DataFrame:
         return rows.read().select(

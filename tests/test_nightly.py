@@ -7,7 +7,9 @@ import pytest
 
 from loadline.jobs import nightly, product_load, training
 from loadline.sinks.outbox import read_run_requests
+from loadline.sources.tables import Tables
 from tests.support import tuples
+from tests.workbook_files import parcel_workbook
 
 
 def outputs(spark, folder) -> tuple:
@@ -37,3 +39,11 @@ def test_a_stopped_night_ends_like_an_unbroken_one(sample, tmp_path, monkeypatch
     created, assigned = outputs(sample.spark, stopped)
     assert (created, assigned) == outputs(sample.spark, unbroken)
     assert [stage[4] for stage in stages[2:]] == [len(created), len(assigned)]
+
+
+def test_a_night_takes_its_parcels_from_the_upload_folder(spark, empty_dir, tmp_path):
+    (tmp_path / "uploads").mkdir()
+    (tmp_path / "uploads/parcels.xlsx").write_bytes(parcel_workbook("별구", "달구"))
+    tables = Tables(spark, str(empty_dir))
+    night = nightly.run_night(tables, f"{tmp_path}/out", f"{tmp_path}/uploads")
+    assert tuples(night.rows)[2] == (3, "ingest_products", True, 1, 2)

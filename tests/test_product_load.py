@@ -105,6 +105,26 @@ def test_a_rerun_queues_only_new_workbooks(spark, tmp_path):
     ]
 
 
+def test_a_reused_name_loses_no_parcel_and_no_file_goes_unreported(spark, tmp_path):
+    uploads, out = tmp_path / "uploads", str(tmp_path / "out")
+    uploads.mkdir()
+
+    def load(files: dict[str, list[str]]) -> int:
+        for name, addresses in files.items():
+            (uploads / name).write_bytes(parcel_workbook(*addresses))
+        found = workbooks.read_folder(spark, str(uploads))
+        return product_load.load_workbooks(found, out).summary["new_requests"]
+
+    assert load({"parcels.xlsx": ["a", "b"]}) == 2
+    assert load({"parcels.xlsx": ["c", "d", "e"]}) == 3
+    assert load({"B.XLSX": ["f"], "_c.xlsx": ["g"], ".d.xlsx": ["h"], "e.xls": ["i"]}) == 1
+    queued = records(spark.read.parquet(f"{out}/requests"))
+    assert sorted(json.loads(row["payload"])["address"] for row in queued) == list("abcdef")
+    assert tuples(spark.read.parquet(f"{out}/{product_load.REJECTED}"), "file_name", "status") == [
+        (name, "misnamed") for name in (".d.xlsx", "_c.xlsx", "e.xls")
+    ]
+
+
 def test_restarting_a_load_twice_queues_each_row_once(sample, tmp_path):
     inputs = sample.read("workbook_rows"), sample.read("api_receipts")
     first = tuples(product_load.resume_load(*inputs, str(tmp_path)).rows)

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from loadline import workspace
+from loadline import files, workspace
 from loadline.sinks.tables import VersionedTable, write_table
 from loadline.sources.tables import Tables
 from tests.support import add_file, frame, tuples
@@ -48,6 +48,27 @@ def test_upserts_replays_snapshots_and_unfinished_writes(spark, tmp_path):
     assert folders_read == {"version=3", "version=4"}
 
 
+def test_versions_before_the_last_snapshots_are_not_listed_but_can_be_read(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=3)
+    for version in range(1, 9):
+        stored.write(frame(spark, SCHEMA, [(str(version), version % 2)]), version)
+    assert stored.versions() == [6, 7, 8]
+    assert tuples(stored.read(among=frame(spark, "key int", [(1,)]))) == [("7", 1)]
+    assert tuples(stored.read(before=6)) == [("4", 0), ("5", 1)]
+
+
+def test_only_the_outcome_of_several_steps_is_kept(spark):
+    steps = []
+
+    def compute():
+        steps.extend(workspace.materialize_all(spark.range(2), spark.range(3)))
+        return steps[0].union(steps[1])
+
+    outcome = workspace.materialize_outcome(spark, compute)
+    assert outcome.count() == 5
+    assert not any(files.exists(spark, path) for step in steps for path in step.inputFiles())
+
+
 def test_the_version_of_a_table_follows_its_files(spark, tmp_path):
     tables = Tables(spark, str(tmp_path))
     add_file(tmp_path, "roster", [{"roster_seq": 1}])

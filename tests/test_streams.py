@@ -1,6 +1,7 @@
 """Streams give the same result when rows come shuffled, in several batches, and across a crash."""
 
 import dataclasses
+import os
 import shutil
 from collections import Counter
 from collections.abc import Callable
@@ -21,6 +22,7 @@ from loadline.plans.streams.queries import stream_product_intake
 from loadline.sources.tables import Tables
 from loadline.streaming.feeds import Feeds
 from loadline.streaming.job import StreamJob
+from loadline.workspace import application_folder
 from tests import brute_force
 from tests.support import add_file, assert_same_rows, minute, records, run_sql, tuples
 from tests.workbook_files import parcel_workbook
@@ -117,7 +119,11 @@ def test_each_workbook_is_taken_in_exactly_once(spark, feeds, tmp_path):
     (uploads / "1.xlsx").write_bytes(content)
     crash_after_writing(feeds.product_intake(str(uploads)))
     (uploads / "2.xlsx").write_bytes(content[:40])
-    (uploads / "3.xlsx").write_bytes(content)
+    (uploads / "3.XLSX").write_bytes(content)
+    feeds.product_intake(str(uploads)).catch_up()
+    (uploads / "1.xlsx").write_bytes(parcel_workbook("달구"))
+    (uploads / "4.xlsx").write_bytes(b"")
+    (uploads / "_5.xlsx").write_bytes(content)
 
     assert tuples(feeds.product_intake(str(uploads)).catch_up()) == [
         (workbook_id, *group)
@@ -126,6 +132,31 @@ def test_each_workbook_is_taken_in_exactly_once(spark, feeds, tmp_path):
     ]
     rejected = spark.read.parquet(f"{feeds.folder}/rejected_workbooks")
     assert tuples(rejected, "workbook_id", "status") == [(2, "unreadable")]
+    assert tuples(spark.read.parquet(f"{feeds.folder}/unread_files")) == [
+        ("1.xlsx", "changed"),
+        ("4.xlsx", "unreadable"),
+        ("_5.xlsx", "misnamed"),
+    ]
+
+
+def test_ten_batches_leave_no_scratch_tables_and_no_settled_receipts(spark, feeds):
+    for batch in range(10):
+        row = {"row_id": batch, "upload_id": 1, "uploaded_at": minute(0)}
+        early = dict(endpoint="create", row_id=batch + 1, http_status=200, sent_at=minute(1))
+        for name, record in (("workbook_rows", row), ("api_receipts", early)):
+            add_file(Path(feeds.tables.folder), name, [record])
+            os.utime(f"{feeds.tables.path(name)}/part-{batch}.parquet", (batch + 1, batch + 1))
+    job, scratch, left = feeds.create_confirmations(), Path(application_folder(spark)), []
+
+    def commit(batch: DataFrame, version: int) -> None:
+        left.append(len(list(scratch.rglob("*.parquet"))))
+        job.commit(batch, version)
+
+    result = dataclasses.replace(job, commit=commit).catch_up()
+    assert tuples(result, "row_id", "confirmed") == [(row, row > 0) for row in range(10)]
+    assert len(left) == 10 and len(set(left)) == 1
+    waiting = spark.read.parquet(f"{feeds.folder}/early_receipts/version=10")
+    assert tuples(waiting, "row_id") == [(10,)]
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "empty_dir"])
