@@ -10,14 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadline.functions.districts import district_of, whole_word_district
 from loadline.jobs import depot_plan, fleet_plan, history, nightly, product_load, profiles, training
+from loadline.jobs.ledger import register_uploads
+from loadline.jobs.orders import queue_orders
 from loadline.jobs.result import JobResult, finished
 from loadline.models.forest import BINS, MAX_DEPTH, TREES
 from loadline.models.scoring import CapacityModels
 from loadline.models.store import ModelStore
 from loadline.operators.allocation import POLICIES
 from loadline.operators.features import WINDOW
+from loadline.operators.history import courier_days
 from loadline.operators.sampling import EPOCHS
+from loadline.operators.simulation import DAYS, START
 from loadline.plans.catalog import named_queries
+from loadline.schemas import DAY_VALUES
 from loadline.session import build_session
 from loadline.sinks.tables import write_table
 from loadline.sources import history_csv, workbooks
@@ -57,7 +62,26 @@ def merge_history(spark: SparkSession, options: Namespace) -> JobResult:
 
 def export_history(spark: SparkSession, options: Namespace) -> JobResult:
     """Label the history by rule and export it as training files."""
-    return history.export_labelled(_table(spark, options, "driver_history"), options.out)
+    stored = _table(spark, options, "driver_history")
+    return history.export_labelled(stored, options.out, options.bom)
+
+
+def export_days(spark: SparkSession, options: Namespace) -> JobResult:
+    """Export the history for spreadsheets, one file per date with each courier's last record."""
+    days = courier_days(_table(spark, options, "driver_history"), *DAY_VALUES)
+    return history.export_by_date(days, options.out)
+
+
+def simulate_history(spark: SparkSession, options: Namespace) -> JobResult:
+    """Write training files of simulated days for the rostered couriers."""
+    roster = _table(spark, options, "roster")
+    return history.export_simulated(roster, options.out, options.days, options.start)
+
+
+def list_uploads(spark: SparkSession, options: Namespace) -> JobResult:
+    """Register the archived uploads as new, repeated, copied or changed."""
+    archives = (_table(spark, options, t) for t in ("product_workbooks", "history_files"))
+    return register_uploads(*archives, options.out)
 
 
 def refresh_features(spark: SparkSession, options: Namespace) -> JobResult:
@@ -88,6 +112,12 @@ def train_sequence_epochs(spark: SparkSession, options: Namespace) -> JobResult:
     return training.train_in_epochs(*source, options.window, options.epochs)
 
 
+def publish_tree(spark: SparkSession, options: Namespace) -> JobResult:
+    """Write one capacity tree with exact thresholds as a table of rules."""
+    stored = _table(spark, options, "driver_history")
+    return training.publish_tree(stored, options.out, options.max_depth)
+
+
 def load_products(spark: SparkSession, options: Namespace) -> JobResult:
     """Turn a folder of workbooks into create requests."""
     return product_load.load_workbooks(workbooks.read_folder(spark, options.uploads), options.out)
@@ -123,9 +153,14 @@ def resume_plan(spark: SparkSession, options: Namespace) -> JobResult:
     return fleet_plan.resume_plan(Tables(spark, options.tables), options.out)
 
 
+def assign_orders(spark: SparkSession, options: Namespace) -> JobResult:
+    """Queue assign requests for a table of orders, each with one parcel id or a list of them."""
+    return queue_orders(spark.read.parquet(options.orders), options.out, options.order_by)
+
+
 def run_night(spark: SparkSession, options: Namespace) -> JobResult:
     """Train, load parcels and plan the depots; the same --out continues a stopped night."""
-    return nightly.run_night(Tables(spark, options.tables), options.out)
+    return nightly.run_night(Tables(spark, options.tables), options.out, options.uploads)
 
 
 def run_stream(spark: SparkSession, options: Namespace) -> JobResult:
@@ -167,6 +202,11 @@ _OPTIONS = {
     "--tables": {"help": "folder of the input tables"},
     "--csv": {"help": "training files to read instead of the history table"},
     "--uploads": {"help": "folder of uploaded files"},
+    "--orders": {"help": "Parquet table with driver_id, and product_id or product_ids"},
+    "--order-by": {"help": "its column of unique positions", "default": "roster_seq"},
+    "--bom": {"help": "start each file with a byte order mark", "action": "store_true"},
+    "--days": {"type": int, "default": DAYS},
+    "--start": {"help": "as YYYY-MM-DD", "type": datetime.date.fromisoformat, "default": START},
     "--models": {"help": "folder of the saved models"},
     "--out": {"help": "folder below which the results are written"},
     "--date": {"help": "plan date as YYYY-MM-DD", "type": datetime.date.fromisoformat},
@@ -189,18 +229,23 @@ _OPTIONS = {
 _COMMANDS = {
     load_history: ("--uploads --out", ""),
     merge_history: ("--tables --uploads --out", ""),
-    export_history: ("--tables --out", ""),
+    export_history: ("--tables --out", "--bom"),
+    export_days: ("--tables --out", ""),
+    simulate_history: ("--tables --out", "--days --start"),
+    list_uploads: ("--tables --out", ""),
     refresh_features: ("--tables --out", ""),
     merge_profiles: ("--tables --out", ""),
     train_forest: ("--tables|--csv --models", "--window --trees --max-depth --bins"),
     train_sequence: ("--tables|--csv --models", "--window"),
     train_sequence_epochs: ("--tables|--csv --models", "--window --epochs"),
+    publish_tree: ("--tables --out", "--max-depth"),
     load_products: ("--uploads --out", ""),
     resume_products: ("--tables --out", ""),
     plan_depots: ("--tables --out", "--models"),
     plan_fleet: ("--tables --models --date --out", "--use-history --whole-words --policy"),
     resume_plan: ("--tables --out", ""),
-    run_night: ("--tables --out", ""),
+    assign_orders: ("--orders --out", "--order-by"),
+    run_night: ("--tables --out", "--uploads"),
     run_stream: ("--stream --tables --out", "--uploads --models --every --files-per-batch"),
     run_query: ("--query --tables --out", ""),
 }

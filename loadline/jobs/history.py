@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from loadline import schemas
 from loadline.frames import stack
-from loadline.functions.basics import all_present, or_else
+from loadline.functions.basics import all_present, nonempty, or_else
 from loadline.jobs.result import JobResult, finished, tally
 from loadline.operators.features import FEATURE_TABLE, changed_features, feature_dataset
 from loadline.operators.history import DAY_KEY, label_days, merge_days
+from loadline.operators.simulation import DAYS, START, simulate_days
 from loadline.sinks.tables import VersionedTable, replaceable_path, write_table
 from loadline.sources import history_csv
 from loadline.workspace import materialize
@@ -20,6 +21,8 @@ QUARANTINE = "quarantined_lines"
 MERGED = "driver_history.parquet"
 UNKEYED = "unkeyed_days"
 EXPORT = "training_csv"
+DAILY_EXPORT = "daily_csv"
+SIMULATED = "simulated_csv"
 FEATURES = "features"
 
 FIRST_REFRESH_DAYS = 7
@@ -55,7 +58,7 @@ def merge_uploads(stored: DataFrame, lines: DataFrame, folder: str) -> JobResult
     return finished("History merge", rows, set_aside=unkeyed.count(), **tally(rows, "outcome"))
 
 
-def export_labelled(history: DataFrame, folder: str) -> JobResult:
+def export_labelled(history: DataFrame, folder: str, byte_order_mark: bool = False) -> JobResult:
     """Label the history by rule and export it as training files, ordered by courier and date.
 
     A line break inside a career, the only free text left, is written as a space.
@@ -64,8 +67,7 @@ def export_labelled(history: DataFrame, folder: str) -> JobResult:
     (
         label_days(history.orderBy(*map(F.asc_nulls_last, (*DAY_KEY, "record_id"))))
         .withColumn("career", F.translate("career", "\r\n", "  "))
-        .select(*schemas.HISTORY_DAY)
-        .toDF(*schemas.HISTORY_HEADER)
+        .select(history_csv.under_header(byte_order_mark))
         .write.csv(path, mode="overwrite", **history_csv.CSV_OPTIONS)
     )
     read_back = history_csv.read_training_csv(history.sparkSession, path)
@@ -76,6 +78,35 @@ def export_labelled(history: DataFrame, folder: str) -> JobResult:
     return finished("History export", label_days(history), exported=exported)
 
 
+def export_by_date(days: DataFrame, folder: str) -> JobResult:
+    """Export dated history for spreadsheets: one file per date, ordered by courier."""
+    path = replaceable_path(days, folder, DAILY_EXPORT)
+    texts = (name for name, kind in schemas.DAY_VALUES.items() if kind == "string")
+    (
+        days.withColumns({name: nonempty(name) for name in texts})
+        .repartition("work_date")
+        .sortWithinPartitions("work_date", "driver_id")
+        .select(*history_csv.under_header(byte_order_mark=True), "work_date")
+        .write.partitionBy("work_date")
+        .option("maxRecordsPerFile", 0)
+        .csv(path, mode="overwrite", lineSep="\n", **history_csv.CSV_OPTIONS)
+    )
+    records = history_csv.daily_records(days.sparkSession, path)
+    dates, exported = records.agg(F.count_if(F.isnull("driver_id")), F.count("driver_id")).first()
+    return finished("Spreadsheet export", records, files=dates, exported=exported)
+
+
+def export_simulated(
+    roster: DataFrame, folder: str, days: int = DAYS, start: datetime.date = START
+) -> JobResult:
+    """Write simulated history for the rostered couriers as training files."""
+    simulated = materialize(simulate_days(roster, days, start))
+    simulated.select(history_csv.under_header(byte_order_mark=True)).write.csv(
+        replaceable_path(roster, folder, SIMULATED), mode="overwrite", **history_csv.CSV_OPTIONS
+    )
+    return finished("History simulation", simulated, exported=simulated.count())
+
+
 def feature_table(spark: SparkSession, folder: str) -> VersionedTable:
     """The stored features. A version is a day's ordinal, and covers all rows received before."""
     return VersionedTable(spark, f"{folder}/{FEATURES}", schemas.ddl(FEATURE_TABLE), ["record_id"])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loadline.functions.districts import DistrictRule, district_of, whole_word_district
 from loadline.functions.vocabulary import CONDITION_DANGER
 from loadline.jobs.fleet_plan import ASSIGNMENT, fleet_entries, fleet_parcels, resume_plan
+from loadline.jobs.orders import queue_orders
 from loadline.operators import allocation
 from loadline.operators.pools import pool_sizes
 from loadline.reports import outcomes
@@ -18,9 +19,11 @@ _SLOTTED = (*_PARCEL, "slot", "roster_seq", "driver_id")
 
 def _fleet(
     spark: SparkSession, data_dir: str, rule: DistrictRule = district_of
-) -> tuple[DataFrame, DataFrame]:
+) -> list[DataFrame]:
+    """The entries and the parcels as stored tables, so that each address is parsed once."""
     tables = Tables(spark, data_dir)
-    return allocation.at_base_capacity(fleet_entries(tables, rule)), fleet_parcels(tables, rule)
+    entries = allocation.at_base_capacity(fleet_entries(tables, rule))
+    return materialize_all(entries, fleet_parcels(tables, rule))
 
 
 def capacity_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +78,11 @@ def driver_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.loading_lists(allocation.plan(*_fleet(spark, data_dir)))
 
 
+def assign_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loading lists as numbered assign requests, one for each parcel id."""
+    return queue_orders(driver_loads(spark, data_dir), scratch_path(spark, "orders")).rows
+
+
 def idle_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that get nothing, and why."""
     entries, parcels = _fleet(spark, data_dir)
@@ -97,6 +105,6 @@ def district_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocation_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each policy would clear of today's backlog, and how evenly it would load the fleet."""
-    entries, parcels = materialize_all(*_fleet(spark, data_dir))
+    entries, parcels = _fleet(spark, data_dir)
     claims = {name: policy(entries, parcels) for name, policy in allocation.POLICIES.items()}
     return outcomes.compare_policies(entries, claims)

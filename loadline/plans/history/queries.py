@@ -76,3 +76,20 @@ def approx_workload_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated active couriers over the 1, 7 and 30 days up to each date."""
     return workload.active_drivers(Tables(spark, data_dir).read("driver_history"))
+
+
+def fatigue_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How severe fatigue and danger rise with the day's load, to judge each career's base."""
+    return workload.fatigue_by_load(Tables(spark, data_dir).read("driver_history"))
+
+
+def spreadsheet_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the merged history as one CSV file per date: the records as they were written."""
+    merged = history_upsert(spark, data_dir)
+    return jobs.export_by_date(merged, scratch_path(spark, "daily-export")).rows
+
+
+def simulate_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ninety labelled days for every rostered courier, to train on before real history exists."""
+    roster = Tables(spark, data_dir).read("roster")
+    return jobs.export_simulated(roster, scratch_path(spark, "simulation")).rows

@@ -55,6 +55,12 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.feature_importances(_store(Tables(spark, data_dir), forest.NAME))
 
 
+def exact_split_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One capacity tree of depth 8 with exact thresholds, as a readable table of its nodes."""
+    history = Tables(spark, data_dir).read(_HISTORY)
+    return training.publish_tree(history, scratch_path(spark, "tree")).rows
+
+
 def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's error at three depths on couriers that it has never seen."""
     return evaluation.cross_validate_depth(Tables(spark, data_dir).read(_HISTORY))
@@ -80,11 +86,19 @@ def predict_capacity_from_history(spark: SparkSession, data_dir: str) -> DataFra
     return saved_models(tables).score(features).select(*columns)
 
 
+def _depot_plans(tables: Tables) -> depot_plan.DepotPlans:
+    folder = scratch_path(tables.spark, "depot-plan")
+    return depot_plan.plan_depots(tables.read("api_responses"), saved_models(tables), folder)
+
+
 def assign_tomorrow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily job: every valid depot run's parcels, handed out up to predicted capacities."""
-    tables = Tables(spark, data_dir)
-    folder = scratch_path(spark, "depot-plan")
-    return depot_plan.plan_depots(tables.read("api_responses"), saved_models(tables), folder).rows
+    return _depot_plans(Tables(spark, data_dir)).rows
+
+
+def explain_depot_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each entry of the daily job got its load: base, predictions, capacity and parcels."""
+    return _depot_plans(Tables(spark, data_dir)).entries
 
 
 def assign_tomorrow_fleet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadline.frames import spread
+from loadline.jobs.ledger import register_uploads
 from loadline.jobs.product_load import load_workbooks
 from loadline.operators.pools import waiting_parcels, with_slot
 from loadline.reports import districts
@@ -24,10 +26,16 @@ def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each workbook can be loaded, naming every missing column."""
-    archive = Tables(spark, data_dir).read("product_workbooks")
+    archive = spread(Tables(spark, data_dir).read("product_workbooks"), "workbook_id")
     return workbooks.verdicts(workbooks.open_workbooks(archive, with_parcels=False))
 
 
+def upload_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every uploaded file as new, a repeat, a renamed copy, or a change under an old name."""
+    archives = map(Tables(spark, data_dir).read, ("product_workbooks", "history_files"))
+    return register_uploads(*archives, scratch_path(spark, "ledger")).rows
+
+
 def district_pools(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting parcels, counted by the district in their address."""
     return districts.district_pools(_products(spark, data_dir))

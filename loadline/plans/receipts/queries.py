@@ -43,3 +43,9 @@ def repeated_product_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that were uploaded before, and whether they were created twice."""
     staged, receipts = map(Tables(spark, data_dir).read, ("workbook_rows", "api_receipts"))
     return reports.repeated_rows(staged, receipts)
+
+
+def unconfirmed_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assign requests that were never accepted, and which of their parcels are out of sight."""
+    receipts, products = map(Tables(spark, data_dir).read, ("api_receipts", "unassigned_products"))
+    return reports.unconfirmed_assignments(receipts, products)

@@ -4,12 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadline import schemas
-from loadline.functions.basics import or_else
+from loadline.frames import stack
+from loadline.functions.basics import is_accepted, or_else
 from loadline.functions.capacity import safety_limit
 from loadline.operators.history import courier_days, latest_work_date
 from loadline.operators.pools import coverage
 from loadline.operators.skew import lookup
-from loadline.sources.receipts import accepted_assignments, created_rows, with_answer
+from loadline.sources.receipts import (
+    accepted_assignments,
+    assign_receipts,
+    created_rows,
+    with_answer,
+)
 from loadline.workspace import materialize
 
 
@@ -122,6 +128,37 @@ def double_assignments(receipts: DataFrame) -> DataFrame:
     )
 
 
+def unconfirmed_assignments(receipts: DataFrame, products: DataFrame) -> DataFrame:
+    """Assign requests that were never accepted, and whether their parcels can still be traced."""
+    request = ("plan_date", "product_id", "driver_id")
+    requests = materialize(
+        assign_receipts(receipts)
+        .select(*request, "receipt_id", "http_status", "sent_at")
+        .distinct()
+        .groupBy(*request)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(F.isnull("http_status")).alias("unanswered"),
+            F.max_by("http_status", F.struct("sent_at", "receipt_id")).alias("last_status"),
+            F.max("sent_at").alias("last_sent_at"),
+            F.max(F.when(is_accepted(), F.col("plan_date"))).alias("accepted_for"),
+        )
+    )
+    traces = (
+        stack(requests, products.select("product_id", "product_seq"))
+        .groupBy("product_id")
+        .agg(F.max("accepted_for").alias("accepted_for"), F.count("product_seq").alias("listings"))
+    )
+    outcome = (
+        F.when(F.col("accepted_for") >= F.col("plan_date"), "reassigned")
+        .when(F.col("listings") > 0, "waiting")
+        .otherwise("untraced")
+    )
+    unconfirmed = requests.where(F.isnull("accepted_for")).drop("accepted_for")
+    traced = lookup(unconfirmed, traces, "product_id", spread_by="driver_id")
+    return traced.select(*unconfirmed.columns, outcome.alias("outcome"))
+
+
 def repeated_rows(staged: DataFrame, receipts: DataFrame) -> DataFrame:
     """Staged rows that copy an earlier row, and whether the parcel was created more than once."""
     content = F.unhex(F.sha2(F.to_json(F.array(*schemas.PARCEL)), 256))

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadline.functions.basics import finite_numbers, is_courier, or_else
-from loadline.functions.capacity import base_capacity
+from loadline.functions.capacity import MAX_BASE_MULTIPLE, base_capacity
 from loadline.functions.labels import expected_readings
 from loadline.functions.sketches import distinct_estimate, distinct_sketch
 from loadline.functions.times import is_weekend, week_start
-from loadline.functions.vocabulary import FATIGUE_SEVERE
+from loadline.functions.vocabulary import CONDITION_DANGER, FATIGUE_SEVERE, FATIGUES
 from loadline.operators.features import CHANNELS, SAMPLE_KEYS
 from loadline.operators.history import courier_days, latest_work_date
 
@@ -114,6 +114,36 @@ def fatigue_streaks(history: DataFrame, min_days: int = 2) -> DataFrame:
     )
 
 
+def fatigue_by_load(history: DataFrame) -> DataFrame:
+    """How often couriers report danger or severe fatigue, on the day and the next, by their load.
+
+    The load is in steps of ten percent of the base, and stops at the safety limit.
+    """
+    tenths = F.least(F.expr("10L * deliveries div base"), F.lit(10 * MAX_BASE_MULTIPLE))
+    readings = {
+        "load_pct": F.when(F.col("deliveries") >= 0, 10 * tenths).cast("int"),
+        "danger": F.col("condition_status") == CONDITION_DANGER,
+        "severe": F.when(F.col("finish2").isin(*FATIGUES), F.col("severe").cast("int")),
+    }
+    judged = _with_severe(history).withColumn("base", base_capacity()).withColumns(readings)
+    by_date = Window.partitionBy("driver_id").orderBy("work_date")
+    works_next_day = F.datediff(F.lead("work_date").over(by_date), "work_date") == 1
+    return (
+        courier_days(judged, "base", *readings)
+        .withColumn("next_severe", F.when(works_next_day, F.lead("severe").over(by_date)))
+        .where(F.isnotnull("load_pct"))
+        .groupBy("base", "load_pct")
+        .agg(
+            F.count("*").alias("driver_days"),
+            F.count_if("danger").alias("danger_days"),
+            F.count("severe").alias("answered_days"),
+            F.avg("severe").alias("severe_rate"),
+            F.count("next_severe").alias("next_answered_days"),
+            F.avg("next_severe").alias("next_severe_rate"),
+        )
+    )
+
+
 def workload_quantiles(history: DataFrame) -> DataFrame:
     """Approximate percentiles of each reading per career level, from one pass of sketches."""
     shares = [pct / 100 for pct in PERCENTILES]

@@ -43,6 +43,29 @@ _SPELLINGS = {
 _SPLIT = ["_file", "_split_start"]
 
 
+def under_header(byte_order_mark: bool = False) -> list[Column]:
+    """The history columns under the names of the header, for writing with CSV_OPTIONS.
+
+    Spreadsheets need a byte order mark to show Korean text. As a part of the first name, it is
+    written at the start of every file.
+    """
+    first, *others = schemas.HISTORY_HEADER
+    names = "\ufeff" * byte_order_mark + first, *others
+    return [F.col(column).alias(name) for column, name in zip(schemas.HISTORY_DAY, names)]
+
+
+def daily_records(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered records of each ``work_date``'s file as they are stored, headers included."""
+    scan = spark.read.schema("value string, work_date string").text(path, wholetext=True)
+    records = F.regexp_extract_all("value", F.lit(r'((?:[^"\n]++|"[^"]*+")*+)\n'))
+    return scan.select("work_date", F.posexplode(records).alias("index", "record_text")).select(
+        F.col("work_date").cast("date"),
+        (F.col("index") + 1).cast("bigint").alias("record_no"),
+        F.substring_index("record_text", ",", 1).try_cast("bigint").alias("driver_id"),
+        "record_text",
+    )
+
+
 def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read trusted files, such as an export. A wrong header or value fails the read."""
     declared = dict(zip(schemas.HISTORY_HEADER, schemas.HISTORY_DAY.values()))

@@ -24,7 +24,7 @@ def run(spark, sample_dir, tmp_path, capsys):
 
 
 def test_export_train_on_the_files_and_plan(run):
-    assert run("export-history --tables {tables} --out {here}")["exported"] > 0
+    assert run("export-history --tables {tables} --out {here} --bom")["exported"] > 0
     source = "--csv {here}/training_csv --models {here}/models --window 5"
     assert run(f"train-forest {source} --trees 5 --bins 64")["validation_mae"] < 4
     assert run(f"train-sequence {source}")["dropped"] > 0
@@ -38,6 +38,10 @@ def test_export_train_on_the_files_and_plan(run):
     [
         ("load-history --uploads {here}", "ok_lines"),
         ("merge-history --tables {tables} --uploads {here}", "insert"),
+        ("export-days --tables {tables}", "files"),
+        ("simulate-history --tables {tables} --days 9 --start 2026-02-27", "exported"),
+        ("list-uploads --tables {tables}", "new"),
+        ("publish-tree --tables {tables} --max-depth 1", "nodes"),
         ("refresh-features --tables {tables}", "insert"),
         ("merge-profiles --tables {tables}", "update"),
         ("load-products --uploads {here}", "new_requests"),

@@ -1,18 +1,23 @@
 """What the planning jobs write, and what they leave alone when they run again."""
 
+import dataclasses
 import itertools
 import json
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from loadline.frames import stack
 from loadline.jobs import depot_plan, fleet_plan
+from loadline.jobs.orders import queue_orders
+from loadline.models.forest import Forest
 from loadline.operators.pools import waiting_parcels
 from loadline.sinks.outbox import read_run_requests
 from loadline.sources import responses as fetched
 from loadline.sources.tables import MissingColumnsError, Tables
 from tests import brute_force
-from tests.support import day, records, tuples
+from tests.support import day, frame, records, tuples
 
 
 def test_depot_plans_follow_the_predicted_capacities(odd, models, tmp_path):
@@ -20,8 +25,9 @@ def test_depot_plans_follow_the_predicted_capacities(odd, models, tmp_path):
     result = depot_plan.plan_depots(responses, models, folder)
 
     runs = odd.spark.read.parquet(f"{folder}/{depot_plan.RUNS}").where("ok")
-    entries = records(models.score(depot_plan.run_features(responses, runs)).orderBy("run_id"))
-    parcels = records(waiting_parcels(fetched.parcel_lists(responses), scope=["run_id"]))
+    answers = stack(*(fetched.standing_answers(responses, name) for name in fetched.ENDPOINTS))
+    entries = records(models.score(depot_plan.run_features(answers, runs)).orderBy("run_id"))
+    parcels = records(waiting_parcels(fetched.parcel_lists(answers), scope=["run_id"]))
     expected = [
         (run_id, *pair)
         for run_id, roster in itertools.groupby(entries, key=lambda entry: entry["run_id"])
@@ -35,7 +41,19 @@ def test_depot_plans_follow_the_predicted_capacities(odd, models, tmp_path):
     report = records(odd.spark.read.parquet(f"{folder}/{depot_plan.ENTRIES}"))
     assert len(report) == len(entries)
     assert sum(row["parcels"] for row in report) == result.summary["requests"] == len(expected)
-    assert {row["reason"] for row in report} == {None, "no_district", "no_product"}
+    assert {row["outcome"] for row in report} == {"assigned", "no_district", "no_product"}
+    loads = Counter((run_id, roster_seq) for run_id, _, roster_seq in expected)
+    scored = {(entry["run_id"], entry["roster_seq"]): entry for entry in entries}
+    for row in report:
+        entry = scored[key := (row["run_id"], row["roster_seq"])]
+        values = dict(base=row["base"], sequence=row["sequence_pred"], forest=row["forest_pred"])
+        predicted = row["districts"] and row["has_health"]
+        assert row["parcels"] == loads[key]
+        assert row["lowest"] == (min(values, key=values.get) if predicted else None)
+        for name in ("forest_pred", "sequence_pred", "capacity"):
+            assert row[name] == (entry[name] if row["districts"] else None)
+    assert odd.spark.read.parquet(f"{folder}/requests").count() == len(expected)
+    assert result.summary["model_fallbacks"] == 0
     quarantined = odd.spark.read.parquet(f"{folder}/{depot_plan.QUARANTINE}").where("run_id = -7")
     assert tuples(quarantined, "endpoint", "http_status") == [("products", 200), ("roster", 404)]
 
@@ -52,6 +70,8 @@ def test_planning_a_run_again_replaces_only_its_requests_even_by_none(odd, tmp_p
     assert tuples(read_run_requests(odd.spark, folder)) == before
     depot_plan.plan_depots(one_run.where("endpoint <> 'products'"), None, folder)
     assert tuples(read_run_requests(odd.spark, folder)) == others
+    reported = odd.spark.read.parquet(f"{folder}/{depot_plan.ENTRIES}").agg(F.sum("parcels"))
+    assert tuples(reported) == [(len(others),)]
 
 
 def test_a_fleet_plan_replaces_only_its_own_date(odd, empty_dir, models, tmp_path):
@@ -86,3 +106,23 @@ def test_resuming_twice_queues_nothing_twice(sample, tmp_path):
     fleet_plan.resume_plan(sample, str(tmp_path))
     queued = sample.spark.read.parquet(f"{tmp_path}/{fleet_plan.RESUMED}")
     assert tuples(queued.drop("payload")) == first != []
+
+
+def test_a_plan_says_how_often_an_untrained_model_fell_back_on_the_base(sample, models, tmp_path):
+    untrained = dataclasses.replace(models, forest=Forest())
+    summary = fleet_plan.plan_fleet(sample, untrained, str(tmp_path), day(1)).summary
+    reported = sample.spark.read.parquet(f"{tmp_path}/{fleet_plan.ENTRIES}").where("has_health")
+    assert summary["model_fallbacks"] == reported.count() > 0
+
+
+def test_orders_of_one_id_or_a_list_are_queued_once(spark, tmp_path):
+    schema = "roster_seq long, driver_id long, product_ids array<long>"
+    lists = frame(spark, schema, [(5, 1, [8, 8]), (2, 3, [9]), (3, 4, []), (4, 4, None)])
+    assert tuples(queue_orders(lists, str(tmp_path)).rows) == [
+        (1, 2, 1, 3, 9, '{"productId":9,"driverId":3}'),
+        (2, 5, 1, 1, 8, '{"productId":8,"driverId":1}'),
+        (3, 5, 2, 1, 8, '{"productId":8,"driverId":1}'),
+    ]
+    singles = frame(spark, "roster_seq long, driver_id int, product_id int", [(2, 3, 9), (6, 3, 7)])
+    assert queue_orders(singles, str(tmp_path)).summary == {"requests": 2, "new_requests": 1}
+    assert spark.read.parquet(f"{tmp_path}/requests").count() == 4
