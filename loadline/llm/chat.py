@@ -11,13 +11,13 @@ Other columns are ignored, and rows that are equal in these count once. The rows
 ``conv_id`` form one conversation.
 """
 
-import functools
 import json
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from loadline.frames import stack
 from loadline.llm.tool_arguments import canonical_json, check_schema, parse_strictly, violations
@@ -44,11 +44,12 @@ def link_calls(calls: DataFrame, results: DataFrame, tools: Mapping[str, Mapping
     """
     for schema in tools.values():
         check_schema(schema)
-    check = F.arrow_udf(
-        functools.partial(_check_arguments, tools=dict(tools)),
-        "struct<canonical:string,problems:array<string>>",
-        F.ArrowUDFType.SCALAR,
-    )
+
+    @F.arrow_udf(from_arrow_type(_VERDICT))
+    def check(names: pa.Array, texts: pa.Array) -> pa.Array:
+        pairs = zip(names.to_pylist(), texts.to_pylist())
+        return pa.array((_check_arguments(*pair, tools) for pair in pairs), _VERDICT)
+
     calls, answers = materialize_all(
         calls.select("conv_id", "turn", "call_id", "name", "arguments", "depends_on")
         .distinct()
@@ -163,16 +164,15 @@ def _levels(calls: DataFrame, ids: DataFrame) -> DataFrame:
     return waits.groupBy("key").agg(F.max("level").alias("level"), stuck)
 
 
-def _check_arguments(names: pa.Array, texts: pa.Array, tools: dict[str, Mapping]) -> pa.Array:
-    def verdict(name: str | None, text: str | None) -> tuple[str | None, list[str]]:
-        problems = [] if name in tools else ["unknown tool"]
-        try:
-            value = parse_strictly(text)
-        except ValueError:
-            return None, [*problems, "arguments are not valid JSON"]
-        return canonical_json(value), [*problems, *violations(value, tools.get(name, True))]
-
-    return pa.array(map(verdict, names.to_pylist(), texts.to_pylist()), _VERDICT)
+def _check_arguments(
+    name: str | None, text: str | None, tools: Mapping[str, Mapping]
+) -> tuple[str | None, list[str]]:
+    problems = [] if name in tools else ["unknown tool"]
+    try:
+        value = parse_strictly(text)
+    except ValueError:
+        return None, [*problems, "arguments are not valid JSON"]
+    return canonical_json(value), [*problems, *violations(value, tools.get(name, True))]
 
 
 def _serialise(parts: pa.Array) -> pa.Array:
