@@ -27,6 +27,19 @@ def small_batches(
             yield batch[some]
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches anew, so that no run of equal values of the integer ``key`` is divided."""
+    open_run: list[pa.RecordBatch] = []
+    for batch in batches:
+        changes = np.flatnonzero(np.diff(batch[key].to_numpy()))
+        if len(changes):
+            yield pa.concat_batches([*open_run, batch[: changes[-1] + 1]])
+            open_run, batch = [], batch[changes[-1] + 1 :]
+        open_run.append(batch)
+    if open_run:
+        yield pa.concat_batches(open_run)
+
+
 def starts_of(lengths: np.ndarray) -> np.ndarray:
     """Where pieces of these lengths start when they are laid end to end."""
     return np.cumsum(lengths) - lengths
@@ -46,6 +59,18 @@ def join_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
+def pack(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Lists as their raw bytes, which Spark moves far more cheaply than it does arrays."""
+    offsets = np.append(0, np.cumsum(lengths) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def unpack(packed: pa.Array | pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    """The values of packed lists, end to end."""
+    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), kind)
+
+
 def encode_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Split non-null texts at ASCII white space, ignoring ASCII case.
 

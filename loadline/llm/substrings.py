@@ -16,13 +16,22 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadline.frames import stack
-from loadline.llm.arrays import bounded_slices, ranges, scramble, small_batches, starts_of
+from loadline.llm.arrays import (
+    pack,
+    ranges,
+    scramble,
+    small_batches,
+    starts_of,
+    unpack,
+    whole_groups,
+)
 from loadline.llm.compact_windows import (
     are_similar,
     cartesian_nodes,
@@ -48,9 +57,11 @@ from loadline.workspace import materialize, materialize_outcome
 _KEY = "struct<id:long,digest:long>"
 _CANDIDATE = f"key {_KEY}, source {_KEY}, shift int, first int, end int"
 _BATCH_BYTES = 2**20
-_BATCH_VOTES = 2**18
 _EXCERPTS_PER_ROW = 256
 
+# A compact window: the passages that start in [first, end) have their min-hash at the root.
+_WINDOW = np.dtype([("root", "i4"), ("first", "i4"), ("end", "i4")])
+
 
 @dataclass(frozen=True)
 class PassageSearch:
@@ -128,13 +139,20 @@ def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
     """Spans (``key``, ``start``, ``end``) that ``source`` has ``shift`` words further left."""
     spark = docs.sparkSession
     texts = docs.select(document_key().alias("key"), document_text().alias("text"))
+    if not texts.groupBy("key").count().where("count > 1").isEmpty():
+        texts = texts.dropDuplicates(["key"])
 
     def step(rows: DataFrame, work: Callable, schema: str) -> DataFrame:
         return rows.mapInArrow(functools.partial(work, search=search), schema)
 
     def candidates() -> DataFrame:
-        windows = step(texts, _windows, f"hash long, key {_KEY}, root int, back int, width int")
-        votes = _votes(_beside_earliest(materialize(windows)))
+        windows = materialize(step(texts, _windows, f"hash long, key {_KEY}, windows binary"))
+        votes = (
+            _beside_earliest(windows, F.substring("windows", 1, _WINDOW.itemsize))
+            .select("key.id", "key.digest", "windows", "source", "theirs")
+            .repartition("digest")
+            .sortWithinPartitions("digest")
+        )
         return (
             step(votes, _agreements, _CANDIDATE)
             .where(~F.col("source").eqNullSafe(F.col("key")))
@@ -145,9 +163,8 @@ def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
         excerpts = _with_excerpts(materialize_outcome(spark, candidates), texts, search)
         checked = materialize(step(excerpts, _compare, f"{_CANDIDATE}, hash long"))
         unexplained = checked.where(F.isnotnull("hash")).select("hash", "key", "first", "end")
-        verbatim = _beside_earliest(unexplained).withColumns(
-            {"source": F.col("earliest.key"), "shift": F.col("first") - F.col("earliest.first")}
-        )
+        verbatim = _beside_earliest(unexplained, F.col("first"))
+        verbatim = verbatim.withColumn("shift", F.col("first") - F.col("theirs"))
         last_word = F.col("end") + search.words - 1
         return (
             stack(checked.where(F.isnull("hash")), verbatim)
@@ -159,81 +176,71 @@ def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """Compact windows: ``width`` passages, from ``back`` before the ``root``, share a ``hash``."""
+    """One row per document and min-hash; only repetitive text has several ``windows`` in it."""
+    multipliers = scramble(np.arange(1, search.hashes + 1, dtype=np.uint64)) | 1
     for batch in small_batches(batches, "text", _BATCH_BYTES):
         shingles, counts = shingle_hashes(batch["text"], search.shingle_words)
-        for seed in scramble(np.arange(search.hashes, dtype=np.uint64)):
-            values = scramble(shingles ^ seed)
-            nodes = cartesian_nodes(values, counts, search.shingles)
-            left, root, right = nodes[:, nodes[1].argsort()]
+        for multiplier in multipliers:
+            hashes = shingles * multiplier
+            ranks = (hashes >> 32).astype(np.uint32)
+            left, root, right = cartesian_nodes(ranks, counts, search.shingles)
             first = np.maximum(left, root - search.shingles + 1)
-            last = np.minimum(root, right - search.shingles)
+            end = np.minimum(root, right - search.shingles) + 1
             doc = np.searchsorted(counts.cumsum(), root, side="right")
-            yield pa.record_batch(
-                {
-                    "hash": values[root].view(np.int64),
-                    "key": batch["key"].take(doc),
-                    "root": (root - starts_of(counts)[doc]).astype(np.int32),
-                    "back": (root - first).astype(np.int32),
-                    "width": (last + 1 - first).astype(np.int32),
-                }
-            )
-
-
-def _beside_earliest(places: DataFrame) -> DataFrame:
-    """The rows whose ``hash`` is not unique, each with the ``earliest`` row that has it."""
-    shared = materialize(places.groupBy("hash").count().where("count > 1").select("hash"))
-    places = materialize(places.join(shared, "hash", "left_semi"))
-    earliest = F.min(F.struct(*places.drop("hash").columns)).alias("earliest")
-    return places.join(materialize(places.groupBy("hash").agg(earliest)), "hash")
-
-
-def _votes(windows: DataFrame) -> DataFrame:
-    """Per document, each colliding window's passages, and those that its earliest window shares."""
-    first, their_first = F.col("root") - F.col("back"), F.col("root") - F.col("earliest.back")
-    end, their_end = first + F.col("width"), their_first + F.col("earliest.width")
-    shift = F.col("root") - F.col("earliest.root")
-    counts = (F.col("earliest.key") != F.col("key")) | (shift == 0)
-    vote = {
-        "hash": F.col("hash"),
-        "source": F.col("earliest.key"),
-        "shift": shift,
-        "first": first,
-        "end": end,
-        "shared_first": F.greatest(first, their_first),
-        "shared_end": F.greatest(first, their_first, F.when(counts, F.least(end, their_end))),
-    }
-    votes = F.collect_set(F.struct(*(value.alias(name) for name, value in vote.items())))
-    return windows.groupBy("key").agg(votes.alias("votes"))
+            windows = np.rec.fromarrays([root, first, end] - starts_of(counts)[doc], _WINDOW)
+
+            order = np.lexsort((root, hashes[root], doc))
+            doc, minima = doc[order], hashes[root[order]].view(np.int64)
+            rows = np.flatnonzero(np.diff(doc, prepend=-1) | np.diff(minima, prepend=0))
+            packed = pack(windows[order], np.diff(rows, append=len(order)))
+            keys = batch["key"].take(doc[rows])
+            yield pa.record_batch({"hash": minima[rows], "key": keys, "windows": packed})
+
+
+def _beside_earliest(rows: DataFrame, place: Column) -> DataFrame:
+    """The rows that share their ``hash``, with its earliest key (``source``) and place there."""
+    shared = materialize(rows.groupBy("hash").count().where("count > 1").select("hash"))
+    rows = materialize(rows.join(shared, "hash", "left_semi"))
+    first = F.min(F.struct(F.col("key").alias("source"), place.alias("theirs"))).alias("first")
+    earliest = rows.groupBy("hash").agg(first).select("hash", "first.*")
+    return rows.join(materialize(earliest), "hash")
 
 
 def _agreements(
     batches: Iterator[pa.RecordBatch], search: PassageSearch
 ) -> Iterator[pa.RecordBatch]:
-    """Passages with enough votes for a place; then, sourceless, others that always collide."""
-    for batch in batches:
-        for some in bounded_slices(batch["votes"].value_lengths().to_numpy(), _BATCH_VOTES):
-            keys, lists = batch[some].columns
-            sources, shifts = (lists.flatten().field(name) for name in ("source", "shift"))
-            doc = lists.value_parent_indices().to_numpy()
-            votes = pa.Table.from_struct_array(lists.flatten()).flatten().to_pandas()
-            place = votes.groupby([doc, "source.id", "source.digest", "shift"]).ngroup().to_numpy()
-
-            agreed, first, end = overlaps(
-                place, votes["shared_first"], votes["shared_end"], 1, search.votes
-            )
-            voter = np.unique(place, return_index=True)[1][agreed]
-            yield _passages(keys.take(doc[voter]), first, end, sources, shifts, voter)
-
-            owner, first, end = overlaps(
-                np.concatenate([doc, doc[voter]]),
-                np.concatenate([votes["first"], first]),
-                np.concatenate([votes["end"], end]),
-                np.repeat([1, -search.hashes], [len(doc), len(voter)]),
-                search.hashes,
-            )
-            nobody = pa.nulls(len(owner), pa.int64())
-            yield _passages(keys.take(owner), first, end, sources, shifts, nobody)
+    """Passages with enough votes for a place; then, sourceless, others that always collide.
+
+    A window votes, for the passages that it shares with the earliest window of its min-hash, that
+    they lie there too. If that is the window itself, the vote is that they are new.
+    """
+    for batch in whole_groups(batches, "digest"):
+        keys, sources = batch.select(["id", "digest"]).to_struct_array(), batch["source"]
+        names = pd.DataFrame(dict(enumerate(map(np.asarray, keys.flatten() + sources.flatten()))))
+        sizes = pc.binary_length(batch["windows"]).to_numpy() // _WINDOW.itemsize
+        row = np.arange(len(batch)).repeat(sizes)
+        ours, theirs = unpack(batch["windows"], _WINDOW), unpack(batch["theirs"], _WINDOW)[row]
+        shift = ours["root"] - theirs["root"]
+        is_foreign = (names[1] != names[3]).to_numpy()[row]
+
+        place = names.iloc[row].groupby([*names, shift], sort=False).ngroup().to_numpy()
+        first = np.maximum(ours["first"], theirs["first"] + shift)
+        end = np.minimum(ours["end"], theirs["end"] + shift)
+        votes = 1 * (first < end) * (is_foreign | (shift == 0))
+        agreed, first, end = overlaps(place, first, end, votes, search.votes)
+        voter = np.unique(place, return_index=True)[1][agreed]
+        yield _passages(keys.take(row[voter]), sources.take(row[voter]), shift[voter], first, end)
+
+        doc = names.reset_index().groupby([0, 1])["index"].transform("min").to_numpy()[row]
+        owner, first, end = overlaps(
+            np.concatenate([doc, doc[voter]]),
+            np.concatenate([ours["first"], first]),
+            np.concatenate([ours["end"], end]),
+            np.repeat([1, -search.hashes], [len(doc), len(voter)]),
+            search.hashes,
+        )
+        nobody = pa.nulls(len(owner), keys.type), pa.nulls(len(owner), pa.int32())
+        yield _passages(keys.take(owner), *nobody, first, end)
 
 
 def _with_excerpts(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -280,22 +287,12 @@ def _compare(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterat
         rest = owner[~similar], first[~similar], first[~similar] + 1
         hashes = passage_sums(ours, starts[~similar], search.shingles).view(np.int64)
         for (rows, *extent), digest in (runs, pa.nulls(len(runs[0]), pa.int64())), (rest, hashes):
-            found = _passages(
-                batch["key"].take(rows), *extent, batch["source"], batch["shift"], rows
-            )
-            yield found.append_column("hash", pa.array(digest))
-
-
-def _passages(
-    keys: pa.Array,
-    first: np.ndarray,
-    end: np.ndarray,
-    sources: pa.Array,
-    shifts: pa.Array,
-    which: np.ndarray | pa.Array,
-) -> pa.RecordBatch:
-    columns = [keys, sources.take(which), shifts.take(which), first, end]
-    return pa.record_batch(columns, ["key", "source", "shift", "first", "end"])
+            pairs = batch.select(["key", "source", "shift"]).take(rows).columns
+            yield _passages(*pairs, *extent).append_column("hash", pa.array(digest))
+
+
+def _passages(*columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(list(columns), ["key", "source", "shift", "first", "end"])
 
 
 def _without(text: Column, spans: Column) -> Column:
