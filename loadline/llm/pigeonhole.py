@@ -41,6 +41,12 @@ class Part:
     def bits(self) -> list[int]:
         return [bit for piece in self.pieces for bit in piece]
 
+    @property
+    def entropy(self) -> float:
+        """How many bits these are worth at telling two random fingerprints apart."""
+        shares = (histogram / max(histogram.sum(), 1) for histogram in self.histograms)
+        return -sum(math.log2(share @ share or 1) for share in shares)
+
     def candidates(self, prints: np.ndarray, distance: int) -> np.ndarray:
         """Estimated fingerprints within 0 to ``distance`` here, if the pieces are independent."""
         total = self.histograms[0].sum()
@@ -61,7 +67,11 @@ def hamming_links(prints: DataFrame, distance: int, part_count: int | None = Non
     buckets are verified tile by tile in different tasks, and a task passes on a spanning forest
     of the pairs it found. ``part_count`` changes only the cost, and by default minimises it.
     """
-    parts = _fit_parts(prints, part_count or best_part_count(prints.count(), distance))
+    parts = _fit_parts(prints, part_count or distance + 1)
+    entropy = sum(part.entropy for part in parts) / 64
+    part_count = part_count or best_part_count(parts[0].histograms[0].sum(), distance, entropy)
+    if part_count != len(parts):
+        parts = _fit_parts(prints, part_count)
     masked = F.array(*(F.col("fingerprint").bitwiseAND(_mask(part.bits)) for part in parts))
     index = prints.select(F.posexplode(masked), "fingerprint").toDF("part", "bucket", "b")
     probe = functools.partial(_probes, parts=parts, distance=distance)
@@ -77,14 +87,17 @@ def hamming_links(prints: DataFrame, distance: int, part_count: int | None = Non
     )
 
 
-def best_part_count(fingerprints: int, distance: int) -> int:
-    """Many narrow parts need few probes; a large table needs wide ones to keep buckets small."""
+def best_part_count(fingerprints: float, distance: int, entropy: float = 1.0) -> int:
+    """Many narrow parts need few probes, but wide ones keep the buckets small.
+
+    That matters in a large table, and in a crowded one, which has little ``entropy`` per bit.
+    """
 
     def cost(count: int) -> float:
         width = 64 // count
         shares = (len(share) for share in np.array_split(range(distance + 1), count))
         probes = sum(_ball_size(width, share - 1) for share in shares)
-        return probes * (PROBE_COST + fingerprints / 2**width)
+        return probes * (PROBE_COST + fingerprints / 2 ** (width * entropy))
 
     return min(range(1, distance + 2), key=cost)
 

@@ -80,7 +80,7 @@ def fit_cutoffs(tokens: DataFrame, rate: float) -> Cutoffs:
 
 
 def battery(token: Column) -> Column:
-    """Each test's p-value, the joint ``p`` and the token's ``stratum``; null without an encoding."""
+    """Each test's p-value, the joint ``p`` and the ``stratum``; null without an encoding."""
 
     def run(encoding: Column) -> Column:
         tests = F.struct(

@@ -62,7 +62,8 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("mine") for name in (*CLASHING, "a.b")})
+    extra = (name for name in (*CLASHING, "a.b") if name not in rows.columns)
+    return rows.withColumns(dict.fromkeys(extra, F.lit("mine")))
 
 
 def assert_clashes_survive(rows: DataFrame, *replaced: str) -> None:

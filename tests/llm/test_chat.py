@@ -8,6 +8,7 @@ from loadline.llm import chat, tool_arguments
 from tests.llm.corpus import LONG_ROW, with_clashes
 from tests.support import frame, records, tuples
 
+DEEP = "[" * 200 + "]" * 200
 TOOLS = {
     "noop": {},
     "book": {
@@ -24,11 +25,15 @@ TOOLS = {
 
 
 def tables(spark, turns=(), calls=(), results=()) -> list:
-    call = "call_id string, name string, arguments string, depends_on array<string>"
+    schemas = (
+        "turn long, role string, text string",
+        "turn long, call_id string, name string, arguments string, depends_on array<string>",
+        "call_id string, content string",
+    )
     return [
         with_clashes(frame(spark, f"conv_id long, {columns}", rows)).repartition(3)
-        for columns, rows in [("turn long, role string, text string", turns), (f"turn long, {call}", calls)]
-    ] + [frame(spark, "conv_id long, call_id string, content string", results)]
+        for columns, rows in zip(schemas, (turns, calls, results))
+    ]
 
 
 def noop(conv_id: int | None, turn: int | None, call_id: str | None, *needs: str | None) -> tuple:
@@ -85,7 +90,8 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark):
         noop(5, 0, "a"),
         (6, 0, "a", None, "{broken", None),
     ]
-    results = [(conv_id, "a", "ok") for conv_id in (1, 2, 4, 5, 6, 7)] + [(5, "a", "no"), (3, None, "?")]
+    results = [(conv_id, "a", "ok") for conv_id in (1, 2, 4, 5, 6, 7)]
+    results += [(5, "a", "no"), (3, None, "?")]
     found = chat.format_conversations(*tables(spark, calls=calls, results=results), TOOLS)
     rows = tuples(found, "conv_id", "n_calls", "problems", "json")
     assert [row[:3] for row in rows] == [
@@ -114,7 +120,8 @@ def test_a_long_conversation_continues_in_parts_and_reads_back_whole(spark):
 def test_tied_turns_keep_one_order_and_no_turns_give_no_rows(spark):
     turns = [(1, 0, "user", text) for text in "abcdefg"]
     forward, backward = (
-        tuples(chat.format_conversations(*tables(spark, rows), TOOLS)) for rows in (turns, turns[::-1])
+        tuples(chat.format_conversations(*tables(spark, rows), TOOLS))
+        for rows in (turns, turns[::-1])
     )
     assert forward == backward
     assert chat.format_conversations(*tables(spark), TOOLS).isEmpty()
@@ -122,7 +129,7 @@ def test_tied_turns_keep_one_order_and_no_turns_give_no_rows(spark):
 
 @pytest.mark.parametrize(
     "text",
-    [None, "", "{'a':1}", '{"a":1,"a":2}', "[NaN]", "1e999", '"\\ud800"', "{} x", "[" * 200 + "]" * 200],
+    [None, "", "{'a':1}", '{"a":1,"a":2}', "[NaN]", "1e999", '"\\ud800"', "{} x", DEEP],
     ids=lambda text: repr(text)[:16],
 )
 def test_arguments_without_a_canonical_form_are_refused(text):

@@ -35,9 +35,8 @@ def assert_matches_brute_force(spark, docs: list[tuple], items: list[tuple], **o
         for start in range(max(len(words) - 9, 1) if words else 0):
             windows[words[start : start + 10]].add(item_id)
     lengths = set(map(len, windows))
-    found = records(
-        decontamination.find_contamination(documents(spark, docs), benchmark(spark, items), **options)
-    )
+    tables = documents(spark, docs), benchmark(spark, items)
+    found = records(decontamination.find_contamination(*tables, **options))
     assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(docs)
     assert {row["contaminated"] for row in found} == {False, True}
     for row in found:
@@ -56,11 +55,13 @@ def assert_matches_brute_force(spark, docs: list[tuple], items: list[tuple], **o
 
 def test_every_shared_window_is_found_wherever_it_lies(spark):
     item, filler = prose(1, 30).split(), prose(2, 1100).split()
-    docs = [(at, " ".join(filler[:at] + item[at % 20 :][:10] + filler[at:])) for at in range(495, 520)]
+    places = range(495, 520)
+    docs = [(at, " ".join(filler[:at] + item[at % 20 :][:10] + filler[at:])) for at in places]
     docs += [(1, " ".join(item[:9])), (2, "(" + "-, ".join(item).replace("w", "W")), *ODD_ROWS]
     docs += [(999, f"{LONG_ROW[1]} {' '.join(item[5:15])}")]
-    items = [(10, " ".join(item)), (9, " ".join(item[:12])), (9, prose(907, 70)), (3, None), (4, "?!")]
-    assert_matches_brute_force(spark, docs, [*items, (None, prose(908, 15))])
+    items = [(10, " ".join(item)), (9, " ".join(item[:12])), (9, prose(907, 70))]
+    items += [(3, None), (4, "?!"), (None, prose(908, 80))]
+    assert_matches_brute_force(spark, docs, items)
 
 
 @pytest.mark.parametrize("gram", [3, 10])

@@ -35,7 +35,12 @@ def chain(seed: int, memory: int) -> str:
 def fitted(monkeypatch) -> list[np.ndarray]:
     """The weights of every model that the test fits."""
     fit, weights = language_model.fit_weights, []
-    monkeypatch.setattr(language_model, "fit_weights", lambda c: weights.append(fit(c)) or weights[-1])
+
+    def fit_and_note(counts) -> np.ndarray:
+        weights.append(fit(counts))
+        return weights[-1]
+
+    monkeypatch.setattr(language_model, "fit_weights", fit_and_note)
     return weights
 
 
@@ -85,6 +90,7 @@ def test_the_weights_follow_how_much_the_context_tells(spark, fitted, memory, be
 
 
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
-    unlearned = language_model.score_documents(documents(spark, [(1, "a b"), (2, None)]), F.lit(False))
+    docs = documents(spark, [(1, "a b"), (2, None)])
+    unlearned = language_model.score_documents(docs, F.lit(False))
     assert tuples(unlearned) == [(1, True, 3, 0, 0, 0, 0, 1), (2, True, 1, 0, 0, 0, 0, 1)]
     assert language_model.score_documents(documents(spark, []), F.expr(LEARN), order=1).isEmpty()

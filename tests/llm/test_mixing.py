@@ -34,8 +34,8 @@ def assert_targets_met(planned: list[dict], targets: dict) -> None:
 def test_the_excess_of_capped_sources_is_shared_until_none_is_above(spark):
     # 6,000 words by 5:2:1:5 cap Z at 200. Then 5,800 by 2:1:5 cap null at 2,000, and 3,800 by 2:1
     # cap a at 1,800, which leaves 2,000 for b.
-    rows = [(*row[:2], None if row[2] == "n" else row[2]) for row in corpus(b=2000, a=900, Z=100, n=1000)]
-    planned = mixing.plan_mix(frame(spark, SCHEMA, rows), mixing.cyclic_weights([5, 2, 1]), 1.5)
+    docs = frame(spark, SCHEMA, corpus(b=2000, a=900, Z=100, null=1000)).replace("null", None)
+    planned = mixing.plan_mix(docs, mixing.cyclic_weights([5, 2, 1]), 1.5)
     assert_targets_met(records(planned), {"Z": 200, "a": 1800, "b": 2000, None: 2000})
     assert "Python" not in physical_plan(planned)
 
@@ -54,7 +54,8 @@ def test_fractions_are_drawn_evenly_and_depend_on_the_seed_alone(spark):
 
 def test_identical_rows_are_drawn_one_by_one(spark):
     docs = frame(spark, SCHEMA, [(None, "x y", "a")] * 1000).repartition(4)
-    assert Counter(tuples(mixing.plan_mix(docs, F.lit(1), 1.25), "copies")) == {(1,): 750, (2,): 250}
+    planned = mixing.plan_mix(docs, F.lit(1), 1.25)
+    assert Counter(tuples(planned, "copies")) == {(1,): 750, (2,): 250}
 
 
 def test_sources_without_weight_or_words_get_nothing_and_caps_beat_the_budget(spark):

@@ -34,7 +34,7 @@ def fingerprint_of(text: str | None) -> int:
     return signed(int("0" + "".join(digits), 2))
 
 
-def classes_of(nodes: set[int], links) -> dict[int, frozenset]:
+def classes_of(nodes: set[int], links) -> dict[int, int]:
     classes = {node: {node} for node in nodes}
     for a, b in links:
         if classes[a] is not classes[b]:
@@ -51,7 +51,7 @@ def near_pairs(prints: set[int], distance: int = 3) -> list[tuple[int, int]]:
 
 def test_classes_match_brute_force(spark):
     base = prose(1, 400).split()
-    edited = [" ".join([*base[:at], "CHANGED", *base[at + n :]]) for n in (1, 5) for at in range(40)]
+    edited = [" ".join([*base[:at], "NEW", *base[at + n :]]) for n in (1, 5) for at in range(40)]
     texts = [*edited, "two Words", "TWO\twords ", "a b c d", *(prose(n, 30) for n in range(9))]
     rows = [*enumerate(texts), *ODD_ROWS, LONG_ROW, (None, "a b c d")]
     prints = [fingerprint_of(text) for _, text in rows]
@@ -62,7 +62,8 @@ def test_classes_match_brute_force(spark):
         return min((doc_id for doc_id in ids if doc_id is not None), default=None)
 
     found = simhash.near_duplicate_classes(with_clashes(documents(spark, rows)))
-    assert Counter(tuples(found)) == Counter((r[0], p, smallest_id(p)) for r, p in zip(rows, prints))
+    expected = ((row[0], bits, smallest_id(bits)) for row, bits in zip(rows, prints))
+    assert Counter(tuples(found)) == Counter(expected)
     assert len(set(classes.values())) < len(classes) - 10
 
 
@@ -100,10 +101,12 @@ def test_candidate_counts_are_exact_for_a_part_of_one_piece():
     assert np.allclose(part.candidates(prints, 3), expected)
 
 
-def test_correlated_bits_share_a_part_and_parts_widen_with_the_table():
+def test_correlated_bits_share_a_part_and_parts_widen_with_size_and_crowding():
     correlation = (np.arange(64)[:, None] % 4 == np.arange(64) % 4) * -0.5
-    assert all(len({bit % 4 for bit in part}) == 1 for part in pigeonhole.group_bits(correlation, 4))
-    assert [pigeonhole.best_part_count(size, 3) for size in (10**5, 10**10)] == [4, 2]
+    parts = pigeonhole.group_bits(correlation, 4)
+    assert all(len({bit % 4 for bit in part}) == 1 for part in parts)
+    assert [pigeonhole.best_part_count(size, 3) for size in (10**6, 10**10)] == [4, 2]
+    assert pigeonhole.best_part_count(10**6, 3, entropy=0.3) == 2
 
 
 def test_exactly_one_row_of_each_class_stays(spark):

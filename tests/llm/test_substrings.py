@@ -42,7 +42,7 @@ def tree_nodes(values: list[int], left: int, right: int, least: int) -> list[tup
 
 
 @hypothesis_settings(deadline=None, max_examples=300, database=None)
-@given(st.lists(st.lists(st.integers(0, 9), max_size=40), min_size=1, max_size=4), st.integers(2, 8))
+@given(st.lists(st.lists(st.integers(0, 9), max_size=40), min_size=1), st.integers(2, 8))
 def test_nodes_are_those_of_recursive_cartesian_trees(texts, least):
     values, ends = sum(texts, []), np.cumsum([len(text) for text in texts]).tolist()
     expected = [n for a, b in zip([0, *ends], ends) for n in tree_nodes(values, a, b, least)]

@@ -72,7 +72,8 @@ def test_names_split_by_the_frequencies_of_the_texts(spark, texts):
         "qqqcasinonews": ["qqq", "casino", "news"],
     }
     names = frame(spark, "name string", [(name,) for name in expected] * 2)
-    assert tuples(segmentation.segment(names, texts, urls.BLOCKED_WORDS)) == sorted(expected.items())
+    found = segmentation.segment(names, texts, urls.BLOCKED_WORDS)
+    assert tuples(found) == sorted(expected.items())
 
 
 def test_words_that_go_with_blocked_words_block_on_their_own(spark, texts):
