@@ -6,7 +6,6 @@ TABLES holds ``documents.parquet`` and ``benchmark.parquet``. OUT gets one folde
 """
 
 import argparse
-import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,10 +48,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages in order. Each one's result goes to shared storage and is read back."""
-    docs = queries.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize_outcome(spark, functools.partial(stage, spark, docs, sf_dir))
-    return docs
+    return _outcome(spark, sf_dir, len(STAGES))
+
+
+def _outcome(spark: SparkSession, sf_dir: str, stages: int) -> DataFrame:
+    """The result of the first stages. A stage's input is freed once its own result is written."""
+    if not stages:
+        return queries.read_documents(spark, sf_dir)
+    _, stage = STAGES[stages - 1]
+    return materialize_outcome(
+        spark, lambda: stage(spark, _outcome(spark, sf_dir, stages - 1), sf_dir)
+    )
 
 
 def main() -> None:
