@@ -2,6 +2,7 @@
 
 import itertools
 from collections.abc import Iterator
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,7 +94,10 @@ def _listed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return _named(spark.read.load(folder, "binaryFile", pathGlobFilter=_GLOB))
+    """The folder's own workbooks. The recursive lookup stops Spark from guessing at partitions."""
+    found = spark.read.load(folder, "binaryFile", pathGlobFilter=_GLOB, recursiveFileLookup=True)
+    parent = unquote(urlparse(files.uri(spark, folder)).path).rstrip("/")
+    return _named(found.where(F.col("path").endswith(F.concat(F.lit(f"{parent}/"), _file_name()))))
 
 
 def _named(binary_files: DataFrame) -> DataFrame:

@@ -33,12 +33,13 @@ def test_each_date_gets_one_file_with_a_byte_order_mark(spark, tmp_path, empty_d
         for offset in (0, 1)
         for number, career in reversed(list(enumerate(FIELDS)))
     ]
-    history.export_by_date(table(spark, "driver_history", [dict(days[0], work_date=day(5))]), str(tmp_path))
+    outdated = [dict(days[0], work_date=day(5))]
+    history.export_by_date(table(spark, "driver_history", outdated), str(tmp_path))
     result = history.export_by_date(table(spark, "driver_history", days), str(tmp_path))
     assert result.summary == {"files": 2, "exported": len(days)}
 
-    lines = [f"{n - 3},{day(1)},{field},170.5,,7{',' * 8}" for n, field in enumerate(FIELDS.values())]
-    lines.insert(0, "﻿" + HEADER_LINE)
+    lines = [f"{n - 3},{day(1)},{text},170.5,,7,,,,,,,," for n, text in enumerate(FIELDS.values())]
+    lines.insert(0, "\ufeff" + HEADER_LINE)
     (file,) = tmp_path.glob(f"{history.DAILY_EXPORT}/work_date={day(1)}/*.csv")
     assert file.read_bytes() == "".join(f"{line}\n" for line in lines).encode()
     assert tuples(result.rows)[len(lines) :] == [

@@ -44,7 +44,9 @@ TABLES = {
         (6, 10, "expert", ["라구"]),
         (7, 11, "Expert", [], "nowhere"),
     ),
-    "driver_profiles": rows("driver_id career residence", (7,), (8, "beginner", "시 가구"), (9,), (10,)),
+    "driver_profiles": rows(
+        "driver_id career residence", (7,), (8, "beginner", "시 가구"), (9,), (10,)
+    ),
     "driver_health": rows("driver_id condition_status", (7, "좋음"), (8, "위험"), (9, "불안"), (10,)),
     "unassigned_products": [
         dict(product_seq=seq, product_id=1000 + seq, address=address, created_at=minute(28 - seq))
@@ -65,7 +67,7 @@ TABLES = {
     ),
 }
 
-# In 가구, entries 1 and 3 alternate for five rounds; then entry 2 has emptied 나구 and joins them.
+# In 가구, entries 1 and 3 alternate for five laps; then entry 2 has emptied 나구 and joins them.
 TURNS_IN_A = [(e, n) for n in range(1, 11) for e in ((1, 3) if n <= 5 else (1, 2, 3))]
 
 CASES = {
@@ -140,7 +142,8 @@ CASES = {
     ],
     "round_robin_allocation": [
         *((*parcel(seq), e, COURIERS[e], n) for seq, (e, n) in enumerate(TURNS_IN_A, 1)),
-        *((*row, n) for load in [(2, 26, 30), (4, 31, 40)] for n, row in enumerate(given(*load), 1)),
+        *((*row, n) for n, row in enumerate(given(2, 26, 30), 1)),
+        *((*row, n) for n, row in enumerate(given(4, 31, 40), 1)),
     ],
     "multi_day_allocation where product_seq > 20": [
         *((*parcel(seq), 1, 3, 7) for seq in range(21, 26)),

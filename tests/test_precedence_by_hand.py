@@ -38,7 +38,7 @@ TABLES = {
         *[(1, "a", b"1"), (2, "a", b"22"), (3, "a", b"1"), (4, "A", b"22"), (5, "team.csv", b"")],
         uploaded_at=minute(9),
     ),
-    "driver_profiles": rows("driver_id height weight career", (1, 170.0, 70.0, "expert"), (2, 160.0)),
+    "driver_profiles": rows("driver_id height weight career", (1, 170, 70, "expert"), (2, 160)),
     "api_responses": rows(
         "response_id driver_id http_status body",
         (1, 1, 200, '{"data": {"residence": "outdated"}}'),

@@ -67,7 +67,8 @@ def test_no_element_is_lost_to_a_repeated_key_or_an_odd_neighbour(spark, tmp_pat
         {"regions": ["a", {"k": 1, "k": 2}, null, 3, "b"], "career": "expert", "driverId": 1},
         {"driverId": null, "regions": "[]", "residence": "home", "k": 1, "k": 2}]}}"""
     profile = '{"data": {"height": "170", "weight": 7e1, "career": null, "k": 1, "k": 2}}'
-    folder = fetched(tmp_path, (1, "products", parcels), (1, "roster", page), (1, "profile", profile))
+    answers = (1, "products", parcels), (1, "roster", page), (1, "profile", profile)
+    folder = fetched(tmp_path, *answers)
     assert tuples(queries.unassigned_product_scan(spark, folder)) == [
         (1, 1, 1, "a 별구", "별구"),
         (1, 2, 2, None, "기타"),
@@ -97,7 +98,7 @@ def test_a_body_that_only_starts_like_json_fails_its_run(spark, tmp_path):
 
 def test_a_status_code_keeps_all_its_digits(spark, tmp_path):
     bodies = ['{"statusCode": %s}' % code for code in ("9" * 50, "200", '"200"', "200.0")]
-    rows = [dict(receipt_id=n, endpoint="create", body=b, sent_at=NOON) for n, b in enumerate(bodies)]
+    rows = [dict(receipt_id=n, body=body, sent_at=NOON) for n, body in enumerate(bodies)]
     add_file(tmp_path, "api_receipts", rows)
     assert tuples(receipt_summary(spark, str(tmp_path)), "status_code", "receipts") == [
         (None, 1),
