@@ -77,7 +77,8 @@ def hamming_links(prints: DataFrame, distance: int, part_count: int | None = Non
     probe = functools.partial(_probes, parts=parts, distance=distance)
     probes = materialize(prints.mapInArrow(probe, "part int, bucket long, a long"))
     bucket = ["part", "bucket"]
-    return (
+    # A retried task may pick another forest, so the links are stored before any shuffle.
+    return materialize(
         in_tiles(probes, bucket, "a", _TILE)
         .join(in_tiles(index, bucket, "b", _TILE), bucket)
         .where((F.size("a") > 1) | (F.col("a") != F.col("b")))

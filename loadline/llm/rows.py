@@ -66,13 +66,13 @@ def attach(
 
 
 def in_tiles(rows: DataFrame, keys: Sequence[str], value: str, size: int) -> DataFrame:
-    """Gather each key's values in arrays of about ``size`` at most; a hot key gets many arrays."""
+    """Gather each key's values in sorted arrays of about ``size`` at most; a hot key gets many."""
     crowded = materialize(rows.groupBy(*keys).count().where(F.col("count") > size))
     tile = F.pmod(F.xxhash64(value), F.ceil(F.col("count") / size))
     return (
         rows.join(broadcast_if_small(crowded), list(keys), "left")
         .groupBy(*keys, tile.alias("tile"))
-        .agg(F.collect_list(value).alias(value))
+        .agg(F.sort_array(F.collect_list(value)).alias(value))
         .drop("tile")
     )
 
