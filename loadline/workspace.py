@@ -74,7 +74,7 @@ def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) ->
     """Materialize what ``steps`` returns, and keep nothing of what it stored on the way.
 
     Its shuffle files go as soon as each of its tables is written; Spark would otherwise hold them
-    until the driver next collects garbage. A long job so needs the disk of its largest step only.
+    until its next garbage collection. A long job so needs the disk of its largest step only.
     """
     path = scratch_path(spark, "table")
     before = spark.conf.get(_DROP_SHUFFLES)
