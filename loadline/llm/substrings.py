@@ -212,7 +212,8 @@ def _agreements(
     """Passages with enough votes for a place; then, sourceless, others that always collide.
 
     A window votes, for the passages that it shares with the earliest window of its min-hash, that
-    they lie there too. If that is the window itself, the vote is that they are new.
+    they lie there too. If that is the window itself, the vote is that they are new. A passage that
+    holds its min-hash twice abstains, as repetitive text would point to another place at each word.
     """
     for batch in whole_groups(batches, "digest"):
         keys, sources = batch.select(["id", "digest"]).to_struct_array(), batch["source"]
@@ -226,6 +227,8 @@ def _agreements(
         place = names.iloc[row].groupby([*names, shift], sort=False).ngroup().to_numpy()
         first = np.maximum(ours["first"], theirs["first"] + shift)
         end = np.minimum(ours["end"], theirs["end"] + shift)
+        again = np.flatnonzero(np.diff(row) == 0)
+        end[again] = np.minimum(end[again], ours["root"][again + 1] - search.shingles + 1)
         votes = 1 * (first < end) * (is_foreign | (shift == 0))
         agreed, first, end = overlaps(place, first, end, votes, search.votes)
         voter = np.unique(place, return_index=True)[1][agreed]
