@@ -14,11 +14,12 @@ from loadline.llm.rows import derive
 from loadline.llm.text import (
     WORD,
     count_matches,
-    covered_positions,
     document_text,
     let,
     matches,
+    merged_spans,
     sliding,
+    total_length,
 )
 
 # The commonest function words of English, French, German and Spanish.
@@ -158,6 +159,6 @@ def _repeated_words(words: Column) -> Column:
             before, after = (F.get(windows, at + side)["phrase"] for side in (-1, 1))
             return (one["phrase"] == before) | (one["phrase"] == after)
 
-        return F.size(covered_positions(F.filter(windows, beside_its_like)))
+        return total_length(merged_spans(F.filter(windows, beside_its_like)))
 
     return let(F.sort_array(sliding(words, _REPEAT_WIDTH, window)), repeated)

@@ -43,7 +43,6 @@ from loadline.llm.rows import attach, document_key, id_of, in_tiles
 from loadline.llm.text import (
     SPACE,
     WORD,
-    covered_positions,
     document_text,
     let,
     matches,
@@ -300,7 +299,9 @@ def _passages(*columns: pa.Array | np.ndarray) -> pa.RecordBatch:
 
 def _without(text: Column, spans: Column) -> Column:
     def remainder(pieces: Column) -> Column:
-        kept = F.array_except(positions(F.lit(0), F.size(pieces)), covered_positions(spans))
+        starts = F.array_prepend(spans["end"], 0)
+        ends = F.array_append(spans["start"], F.size(pieces))
+        kept = F.flatten(F.zip_with(starts, ends, lambda start, end: positions(start, end)))
         return F.array_join(F.transform(kept, lambda at: pieces[at]), "")
 
     return let(matches(text, f"{SPACE}*+{WORD}{SPACE}*"), remainder)

@@ -60,22 +60,22 @@ def running_totals(numbers: Column) -> Column:
     )
 
 
-def covered_positions(spans: Column) -> Column:
-    """The sorted positions that lie in any of some (start, end) spans; ends are exclusive."""
-    each = F.transform(spans, lambda one: positions(one["start"], one["end"]))
-    return F.sort_array(F.array_distinct(F.flatten(each)))
-
-
 def merged_spans(spans: Column) -> Column:
-    """The fewest (start, end) spans that cover the same positions, in order."""
+    """The fewest (start, end) spans that cover the same positions, in order; ends are exclusive.
+
+    With starts and ends sorted apart, there is a gap wherever a start comes after the end before.
+    """
 
-    def runs(covered: Column) -> Column:
-        def edges(side: int) -> Column:
-            return F.filter(covered, lambda x, at: ~F.get(covered, at + side).eqNullSafe(x + side))
+    def runs(starts: Column, ends: Column) -> Column:
+        opening = F.filter(starts, lambda start, at: (at == 0) | (start > F.get(ends, at - 1)))
+        closing = F.filter(ends, lambda end, at: F.coalesce(F.get(starts, at + 1), end + 1) > end)
+        return F.zip_with(opening, closing, span)
 
-        return F.zip_with(edges(-1), edges(1), lambda first, last: span(first, last + 1))
+    def sorted_apart(given: Column) -> Column:
+        starts, ends = (F.sort_array(given[name]) for name in ("start", "end"))
+        return let(starts, lambda first: let(ends, lambda last: runs(first, last)))
 
-    return let(covered_positions(spans), runs)
+    return let(spans, sorted_apart)
 
 
 def span(start: Column, end: Column) -> Column:

@@ -92,7 +92,7 @@ def test_extra_columns_and_empty_tables(spark):
 def test_filtering_splits_each_text_once_and_needs_no_shuffle_or_python(spark, sample_dir):
     docs = queries.read_table(spark, str(sample_dir), "documents")
     plan = physical_plan(quality.keep_good(docs))
-    assert plan.count("sort_array") == physical_plan(quality.assess(docs)).count("sort_array") == 2
+    assert plan.count("sort_array") == physical_plan(quality.assess(docs)).count("sort_array") == 3
     assert "Exchange" not in plan and "Python" not in plan
 
 
