@@ -11,24 +11,28 @@ Other columns are ignored, and rows that are equal in these count once. The rows
 ``conv_id`` form one conversation.
 """
 
+import itertools
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from loadline.frames import stack
+from loadline.functions.basics import names_where
+from loadline.llm.rows import broadcast_if_small
 from loadline.llm.tool_arguments import canonical_json, check_schema, parse_strictly, violations
 from loadline.operators.ordered import number_rows
 from loadline.operators.skew import SLICE
-from loadline.workspace import materialize, materialize_all
+from loadline.workspace import materialize, materialize_all, materialize_outcome
 
 STEPS_PER_PART = 512
 
 _LAST = 2**63 - 1
 _STRAY = "result without a call"
+_STEP_ORDER = ("turn", "is_turn", "level", "call_id", "content")
 _VERDICT = pa.struct({"canonical": pa.string(), "problems": pa.list_(pa.string())})
 
 
@@ -44,44 +48,7 @@ def link_calls(calls: DataFrame, results: DataFrame, tools: Mapping[str, Mapping
     """
     for schema in tools.values():
         check_schema(schema)
-
-    @F.arrow_udf(from_arrow_type(_VERDICT))
-    def check(names: pa.Array, texts: pa.Array) -> pa.Array:
-        pairs = zip(names.to_pylist(), texts.to_pylist())
-        return pa.array((_check_arguments(*pair, tools) for pair in pairs), _VERDICT)
-
-    calls, answers = materialize_all(
-        calls.select("conv_id", "turn", "call_id", "name", "arguments", "depends_on")
-        .distinct()
-        .withColumns({"key": _key("call_id"), "verdict": check("name", "arguments")}),
-        results.groupBy("conv_id", "call_id", F.when(F.isnull("call_id"), F.col("content")))
-        .agg(F.min("content").alias("result"), (F.min("content") < F.max("content")).alias("clash"))
-        .select("conv_id", "call_id", "result", "clash", _key("call_id").alias("key"))
-        .withColumn("answered", F.lit(True)),
-    )
-    per_id = F.count("*").alias("uses"), F.min("turn").alias("at")
-    ids = materialize(calls.groupBy("key").agg(*per_id))
-    faults = {
-        "no call id": F.isnull("call_id"),
-        "call id is not unique": F.col("uses") > 1,
-        "unresolved dependency": F.col("stuck"),
-        "no result": F.isnull("answered"),
-        "conflicting results": F.col("clash"),
-    }
-    problems = F.array_compact(F.array(*(F.when(test, name) for name, test in faults.items())))
-    linked = (
-        calls.join(answers.drop("conv_id", "call_id").hint("shuffle_hash"), "key", "left")
-        .transform(materialize)
-        .join(materialize(ids.join(_levels(calls, ids), "key", "left")), "key", "left")
-        .select(
-            *"conv_id turn call_id name arguments verdict.canonical result".split(),
-            F.isnotnull("answered").alias("answered"),
-            F.when(F.isnull("stuck"), 0).when(~F.col("stuck"), F.col("level")).alias("level"),
-            F.concat("verdict.problems", problems).alias("problems"),
-        )
-    )
-    strays = answers.join(ids, "key", "left_anti").drop("key", "clash")
-    return stack(linked, strays.withColumn("problems", F.lit([_STRAY])))
+    return materialize_outcome(calls.sparkSession, lambda: _linked(calls, results, tools))
 
 
 def format_conversations(
@@ -99,8 +66,13 @@ def format_conversations(
     that none has to fit in one task. Null roles and texts are written as null, and arguments that
     are not JSON as a string. ``valid`` is true for a part without problems.
     """
-    spoken = turns.select("conv_id", "turn", "role", "text").distinct()
-    content = F.struct("role", "text", "name", "arguments", "result")
+    content = F.struct("role", "text", "name", "arguments", "result", "problems")
+    step = F.struct(
+        *_STEP_ORDER,
+        *("role", "text", "name", "arguments", "canonical", "answered", "result", "problems"),
+        F.array_contains("problems", _STRAY).alias("stray"),
+    )
+    spoken = turns.select("conv_id", "turn", "role", "text")
     steps = stack(link_calls(calls, results, tools), spoken).withColumns(
         {
             "conversation": F.struct("conv_id"),
@@ -110,29 +82,89 @@ def format_conversations(
             "content": F.xxhash64(F.to_json(content)),
         }
     )
-    order = ["turn", "is_turn", "level", "call_id", "content"]
-    sliced = materialize(steps).repartitionByRange("conversation", *order)
-    sliced = materialize(sliced.withColumn(SLICE, F.spark_partition_id()))
-    step = F.struct(
-        *"number is_turn role text call_id name arguments canonical answered result".split(),
-        F.array_contains("problems", _STRAY).alias("stray"),
-    )
-    notes = F.transform("problems", lambda problem: F.concat_ws(": ", "call_id", problem))
-    part = F.floor((F.col("number") - 1) / steps_per_part).alias("part")
+
+    def count(kind: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter("steps", kind)).cast("long")
+
+    def notes(one: Column) -> Column:
+        return F.transform(one["problems"], lambda text: F.concat_ws(": ", one["call_id"], text))
+
+    problems = F.sort_array(F.flatten(F.array_compact(F.transform("steps", notes))))
     return (
-        number_rows(sliced, ["conversation"], order, "number")
-        .groupBy("conv_id", part)
-        .agg(
-            F.count_if("is_turn").alias("n_turns"),
-            F.count_if(~step["stray"]).alias("n_calls"),
-            F.sort_array(F.flatten(F.collect_list(notes))).alias("problems"),
-            F.sort_array(F.collect_list(step)).alias("json"),
+        _in_parts(steps, steps_per_part)
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_set(step)).alias("steps"))
+        .select(
+            "conv_id",
+            "part",
+            count(lambda one: one["is_turn"]).alias("n_turns"),
+            count(lambda one: ~one["stray"]).alias("n_calls"),
+            problems.alias("problems"),
+            F.arrow_udf(_serialise, "string")("steps").alias("json"),
         )
-        .withColumn("json", F.arrow_udf(_serialise, "string")("json"))
         .withColumn("valid", F.size("problems") == 0)
     )
 
 
+def _in_parts(steps: DataFrame, steps_per_part: int) -> DataFrame:
+    """Add ``part``. Only conversations that may need several have their steps numbered."""
+    sizes = steps.groupBy("conversation").count()
+    long = broadcast_if_small(materialize(sizes.where(F.col("count") > steps_per_part)))
+    short = steps.join(long, "conversation", "left_anti").withColumn("part", F.lit(0).cast("long"))
+    if long.isEmpty():
+        return short
+    sliced = materialize(
+        steps.join(long, "conversation", "left_semi")
+        .distinct()
+        .repartitionByRange("conversation", *_STEP_ORDER)
+        .withColumn(SLICE, F.spark_partition_id())
+    )
+    numbered = number_rows(sliced, ["conversation"], _STEP_ORDER, "part")
+    return stack(short, numbered.withColumn("part", F.expr(f"(part - 1) div {steps_per_part}")))
+
+
+def _linked(calls: DataFrame, results: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    @F.arrow_udf(from_arrow_type(_VERDICT))
+    def check(names: pa.Array, texts: pa.Array) -> pa.Array:
+        pairs = zip(names.to_pylist(), texts.to_pylist())
+        return pa.array((_check_arguments(*pair, tools) for pair in pairs), _VERDICT)
+
+    calls, answers = materialize_all(
+        calls.select("conv_id", "turn", "call_id", "name", "arguments", "depends_on")
+        .distinct()
+        .withColumns({"key": _key("call_id"), "verdict": check("name", "arguments")}),
+        results.groupBy("conv_id", "call_id", F.when(F.isnull("call_id"), F.col("content")))
+        .agg(F.min("content").alias("result"), (F.min("content") < F.max("content")).alias("clash"))
+        .select("conv_id", "call_id", "result", "clash", _key("call_id").alias("key"))
+        .withColumn("answered", F.lit(True)),
+    )
+    per_id = F.count("*").alias("uses"), F.min("turn").alias("at")
+    ids = materialize(calls.groupBy("key").agg(*per_id))
+    # Both sides have one row per id here, so a hot id is met only in the last join.
+    outcomes = materialize(
+        ids.join(_levels(calls, ids), "key", "left")
+        .hint("shuffle_hash")
+        .join(answers.where(F.isnotnull("key")), "key", "full")
+    )
+    faults = {
+        "no call id": F.isnull("call_id"),
+        "call id is not unique": F.col("uses") > 1,
+        "unresolved dependency": F.col("stuck"),
+        "no result": F.isnull("answered"),
+        "conflicting results": F.col("clash"),
+    }
+    linked = calls.join(outcomes.drop("conv_id", "call_id"), "key", "left").select(
+        *("conv_id", "turn", "call_id", "name", "arguments", "verdict.canonical", "result"),
+        F.isnotnull("answered").alias("answered"),
+        F.when(F.isnull("stuck"), 0).when(~F.col("stuck"), F.col("level")).alias("level"),
+        F.concat("verdict.problems", names_where(faults)).alias("problems"),
+    )
+    strays = stack(outcomes.where(F.isnull("uses")), answers.where(F.isnull("key"))).select(
+        "conv_id", "call_id", "result", "answered", F.lit([_STRAY]).alias("problems")
+    )
+    return stack(linked, strays)
+
+
 def _key(call_id: str) -> Column:
     return F.when(F.isnotnull(call_id), F.struct("conv_id", F.col(call_id).alias("call_id")))
 
@@ -151,15 +183,17 @@ def _levels(calls: DataFrame, ids: DataFrame) -> DataFrame:
         .select("key", F.when(possible, F.col("needs")).otherwise(F.col("key")).alias("needs"))
         .withColumn("level", F.lit(None).cast("int"))
     )
-    level, unsettled = 0, None
-    while (left := waits.where(F.isnull("level")).count()) not in (0, unsettled):
-        level, unsettled = level + 1, left
+    for level in itertools.count(1):
         busy = waits.where(F.isnull("level")).select(F.col("key").alias("busy")).distinct()
+        seen, settled, left = Observation(), F.col("level") == level, F.isnull("level")
         waits = materialize(
             waits.join(busy, F.col("needs") == F.col("busy"), "left")
             .withColumn("level", F.coalesce("level", F.when(F.isnull("busy"), level)))
             .drop("busy")
+            .observe(seen, (F.bool_or(settled) & F.bool_or(left)).alias("go_on"))
         )
+        if not seen.get["go_on"]:
+            break
     stuck = F.bool_or(F.isnull("level")).alias("stuck")
     return waits.groupBy("key").agg(F.max("level").alias("level"), stuck)
 
