@@ -1,7 +1,8 @@
 """The command line's Spark session, and the settings that the library reads from any session."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -28,6 +29,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("loadline").config(map=chosen).getOrCreate()
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a while. Other threads see them too, so they must not affect results."""
+    before = {key: old for key, new in settings.items() if (old := spark.conf.get(key)) != new}
+    for key in before:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key, old in before.items():
+            spark.conf.set(key, old)
+
+
 def slice_rows(spark: SparkSession) -> int:
     """Number of rows above which one key's rows are divided among several tasks."""
     return int(spark.conf.get(SLICE_ROWS, "65536"))

@@ -10,11 +10,11 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from loadline import files
-from loadline.session import side_by_side
+from loadline.session import overriding, side_by_side
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
-_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope_folder: contextvars.ContextVar[str | None] = contextvars.ContextVar("scope", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
@@ -77,14 +77,8 @@ def materialize_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) ->
     until its next garbage collection. A long job so needs the disk of its largest step only.
     """
     path = scratch_path(spark, "table")
-    before = spark.conf.get(_DROP_SHUFFLES)
-    spark.conf.set(_DROP_SHUFFLES, "true")
-    try:
-        with scratch_scope(spark):
-            return _written(steps(), path)
-    finally:
-        if before != "true":
-            spark.conf.set(_DROP_SHUFFLES, before)
+    with overriding(spark, _DROP_SHUFFLES), scratch_scope(spark):
+        return _written(steps(), path)
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
