@@ -3,11 +3,13 @@
 A row per n-gram would cost many times the text itself. So documents are stored in chunks, and each
 chunk counts its own n-grams, sends their 64-bit hashes in packed arrays to the buckets that own
 them, and gets the totals back in the same order. A bucket sees an n-gram once per chunk however
-frequent it is, and the buckets grow in number with the corpus, not in size.
+frequent it is, and holds only its distinct keys in memory. The buckets grow in number with the
+corpus, not in size.
 """
 
 import enum
 import functools
+import itertools
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -23,10 +25,12 @@ from loadline.frames import stack
 from loadline.llm.arrays import (
     encode_words,
     join_lists,
+    pack,
     scramble,
     small_batches,
     split_lists,
     starts_of,
+    unpack,
 )
 from loadline.session import slice_rows
 from loadline.workspace import materialize
@@ -113,8 +117,11 @@ class NgramCounts:
         return (
             self._chunks.drop("doc_ids")
             .mapInArrow(ask, f"chunk long, role long, bucket long, keys array<long>, {_COUNTS}")
-            .groupBy("bucket")
-            .applyInArrow(
+            .repartition("bucket")
+            # A bucket reads its requests twice: first to add them up, then to answer them.
+            .withColumn("answering", F.explode(F.lit([False, True])))
+            .sortWithinPartitions("bucket", "answering")
+            .mapInArrow(
                 _answer,
                 f"chunk long, bucket long, without_deleted boolean, vocabulary long, {_COUNTS}",
             )
@@ -131,7 +138,7 @@ class NgramCounts:
             (stored,) = chunk.to_struct_array()
             keys = _ngram_keys(stored, order)
             _, rank = np.unique(keys, return_inverse=True)
-            counts = _unpack(answers.sort_by("bucket"))[rank.reshape(keys.shape)]
+            counts = _read_counts(answers.sort_by("bucket"))[rank.reshape(keys.shape)]
             role, lengths = Role(stored["role"].as_py()), stored["lengths"].values.to_numpy()
             return use(CountedChunk(role, stored["doc_ids"].values, lengths, counts), totals)
 
@@ -191,54 +198,60 @@ def _ask(
                 "role": pa.repeat(chunk["role"], len(asked)),
                 "bucket": asked,
                 "keys": join_lists(keys.view(np.int64), sizes),
-                **_pack(counts, sizes),
+                **_count_columns(counts, sizes),
             }
         )
 
 
-def _answer(asked: pa.Table) -> pa.Table:
-    """One bucket's totals for each chunk. A deleted chunk also gets those of the kept alone."""
-    keys, sizes = split_lists(asked["keys"].combine_chunks())
-    counts, roles = _unpack(asked), asked["role"].to_numpy()
-    which, distinct = pd.factorize(keys)
-
-    def totals(counted: np.ndarray) -> np.ndarray:
-        return np.bincount(which, counts * counted.repeat(sizes)).astype(np.int64)
-
-    def reply(to: np.ndarray, sums: np.ndarray, without_deleted: bool, new_words: int) -> pa.Table:
-        return pa.table(
-            {
-                "chunk": asked["chunk"].filter(to),
-                "bucket": asked["bucket"].filter(to),
-                "without_deleted": np.full(to.sum(), without_deleted),
-                "vocabulary": (np.arange(to.sum()) == 0) * new_words,
-                **_pack(sums[which[to.repeat(sizes)]], sizes[to]),
-            }
-        )
-
-    training = totals(roles != Role.UNSEEN)
-    words = np.count_nonzero(training[distinct & MAX_ORDER == 1])
-    return pa.concat_tables(
-        [
-            reply(np.ones(len(asked), bool), training, False, words),
-            reply(roles == Role.DELETED, totals(roles == Role.KEPT), True, 0),
-        ]
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each bucket's totals for each chunk. A deleted chunk also gets those of the kept alone."""
+    for _, pieces in itertools.groupby(_uniform_pieces(batches), lambda piece: piece["bucket"][0]):
+        known, training, kept = pd.Index([], np.int64), np.zeros(0), np.zeros(0)
+        for asked in pieces:
+            (keys, sizes), roles = split_lists(asked["keys"]), asked["role"].to_numpy()
+            if not asked["answering"][0].as_py():
+                counts, roles = _read_counts(asked), roles.repeat(sizes)
+                which, known = known.append(pd.Index(keys)).factorize()
+                training = np.bincount(which, np.append(training, counts * (roles != Role.UNSEEN)))
+                kept = np.bincount(which, np.append(kept, counts * (roles == Role.KEPT)))
+                unreported_words = np.count_nonzero(training[known.to_numpy() & MAX_ORDER == 1])
+                continue
+            which, deleted = known.get_indexer(keys), roles == Role.DELETED
+            yield _reply(asked, training[which], False, unreported_words)
+            yield _reply(asked.filter(deleted), kept[which[deleted.repeat(sizes)]], True, 0)
+            unreported_words = 0
+
+
+def _uniform_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        step = 2 * batch["bucket"].to_numpy() + batch["answering"].to_numpy(zero_copy_only=False)
+        bounds = np.flatnonzero(np.diff(step, prepend=-1, append=-1))
+        yield from (batch[start:end] for start, end in itertools.pairwise(bounds))
+
+
+def _reply(
+    asked: pa.RecordBatch, totals: np.ndarray, without_deleted: bool, words: int
+) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "chunk": asked["chunk"],
+            "bucket": asked["bucket"],
+            "without_deleted": np.full(len(asked), without_deleted),
+            "vocabulary": (np.arange(len(asked)) == 0) * words,
+            **_count_columns(totals.astype(np.int64), asked["keys"].value_lengths().to_numpy()),
+        }
     )
 
 
-def _pack(counts: np.ndarray, sizes: np.ndarray) -> dict[str, pa.Array]:
+def _count_columns(counts: np.ndarray, sizes: np.ndarray) -> dict[str, pa.Array]:
     """Lists of counts as a byte each, with the few that do not fit listed apart."""
-    offsets = np.append(0, sizes.cumsum()).astype(np.int32)
-    small = np.minimum(counts, _ESCAPE).astype(np.uint8)
-    large = np.flatnonzero(small == _ESCAPE)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(small)]
-    return {
-        "small": pa.Array.from_buffers(pa.binary(), len(sizes), buffers),
-        "large": join_lists(counts[large], np.diff(np.searchsorted(large, offsets))),
-    }
-
-
-def _unpack(rows: pa.Table) -> np.ndarray:
-    counts = np.frombuffer(b"".join(rows["small"].to_numpy()), np.uint8).astype(np.int64)
+    large = np.flatnonzero(counts >= _ESCAPE)
+    large_sizes = np.diff(np.searchsorted(large, sizes.cumsum()), prepend=0)
+    small = pack(np.minimum(counts, _ESCAPE).astype(np.uint8), sizes)
+    return {"small": small, "large": join_lists(counts[large], large_sizes)}
+
+
+def _read_counts(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    counts = unpack(rows["small"], np.uint8).astype(np.int64)
     counts[counts == _ESCAPE] = pc.list_flatten(rows["large"]).to_numpy()
     return counts
