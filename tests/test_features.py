@@ -42,7 +42,9 @@ def test_model_inputs_are_patches_then_means_then_scales(spark):
     mean, scale = seq.mean(axis=0), np.sqrt(seq.var(axis=0) + 1e-5)
     inputs = with_model_inputs(frame(spark, "seq array<array<double>>", [(seq.tolist(),)]))
     patches = ((seq - mean) / scale).T.ravel()
-    assert inputs.first().inputs == pytest.approx([*patches, *mean, *scale])
+    # No day has a hundred hours, so that one level is cut to its limit.
+    levels = [*mean[:2], 24, mean[3], *scale]
+    assert inputs.first().inputs == pytest.approx([*patches, *levels])
 
 
 def test_features_take_one_shuffle_and_read_only_what_they_need(sample):
