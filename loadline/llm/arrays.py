@@ -7,6 +7,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+# Both the JVM and Python keep the buffers of their largest batch, outside of Spark's accounting.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to ``limit`` at most, or that hold a single item."""

@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadline.llm.arrays import starts_of
+from loadline.llm.arrays import SMALL_BATCHES, starts_of
 from loadline.llm.ngram_counts import CountedChunk, NgramCounts, Role, Totals
 from loadline.llm.text import document_text
+from loadline.session import overriding
 from loadline.workspace import materialize, materialize_outcome
 
 ORDER = 3
@@ -59,7 +60,8 @@ def score_documents(
         score = functools.partial(_score, weights=fit_weights(counts), pseudo_count=pseudo_count)
         return counts.over_all(score, _SCORES)
 
-    scores = materialize_outcome(docs.sparkSession, steps)
+    with overriding(docs.sparkSession, SMALL_BATCHES):
+        scores = materialize_outcome(docs.sparkSession, steps)
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 

@@ -11,6 +11,7 @@ import enum
 import functools
 import itertools
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -38,7 +39,7 @@ from loadline.workspace import materialize
 MAX_ORDER = 7
 
 # The sizes of a chunk's text and of a bucket, as multiples of the rows that one task should hold.
-_CHUNK_BYTES_PER_ROW = 48
+_CHUNK_BYTES_PER_ROW = 32
 _BUCKET_KEYS_PER_ROW = 16
 # The buckets are served in this many shuffles, of which only one is on disk at a time.
 _SHUFFLES = 3
@@ -148,8 +149,7 @@ class NgramCounts:
 
 def _encode(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Chunks of one role each: the hashes of their distinct words, and compressed word numbers."""
-    by_role = (batch.filter(pc.field("role") == role.value) for batch in batches for role in Role)
-    for docs in small_batches(by_role, "text", limit):
+    for docs in _by_role(batches, limit):
         words, codes, lengths = encode_words(docs["text"])
         codes = np.insert(codes, lengths.cumsum(), len(words))
         byte_planes = codes.view(np.uint8).reshape(-1, 4).T.tobytes()
@@ -165,6 +165,18 @@ def _encode(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Record
         )
 
 
+def _by_role(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Documents of one role with about ``limit`` bytes of text, however the batches are cut."""
+    waiting: dict[Role, list[pa.RecordBatch]] = defaultdict(list)
+    for batch in small_batches(batches, "text", limit // 8):
+        for role in Role:
+            if docs := batch.filter(batch["role"].to_numpy() == role):
+                waiting[role].append(docs)
+                if sum(some.nbytes for some in waiting[role]) >= limit:
+                    yield pa.concat_batches(waiting.pop(role))
+    yield from map(pa.concat_batches, waiting.values())
+
+
 def _ngram_keys(chunk: pa.StructScalar, order: int) -> np.ndarray:
     """``keys[n - 1, token]``: a hash of the n-gram that ends there, with n in its lowest bits."""
     planes = pa.decompress(chunk["codes"].as_buffer(), 4 * chunk["tokens"].as_py(), "zstd")
