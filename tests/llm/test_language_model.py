@@ -51,7 +51,7 @@ def test_scores_match_plain_counts_across_many_chunks_and_buckets(spark, fitted)
     counts = Counter(gram[skip:] for gram in events for skip in range(3))
     contexts = Counter(gram[skip:2] for gram in events for skip in range(3))
     vocabulary = len({gram[2] for gram in events})
-    with settings(spark, {SLICE_ROWS: 200}):
+    with settings(spark, {SLICE_ROWS: 200, "spark.sql.execution.arrow.maxRecordsPerBatch": 17}):
         scored = language_model.score_documents(with_clashes(documents(spark, rows)), F.expr(LEARN))
 
     def probability(gram: tuple) -> float:
