@@ -11,15 +11,16 @@ from loadline.workspace import materialize
 
 BROADCAST_ROWS = 500_000
 
+# Nullable, like a key read from a table; else a join between the two would shuffle once more.
+KEY = "struct<id:long,digest:long>"
+
 _LAST_ID = 2**63 - 1
 
 
 def document_key() -> Column:
     """What identifies a document: its id and a hash of its text. Keys sort by id, nulls last."""
     doc_id = F.col("doc_id").cast("long")
-    return F.struct(
-        F.coalesce(doc_id, F.lit(_LAST_ID)).alias("id"), F.xxhash64(doc_id, "text").alias("digest")
-    )
+    return F.struct(F.coalesce(doc_id, F.lit(_LAST_ID)), F.xxhash64(doc_id, "text")).cast(KEY)
 
 
 def id_of(key: Column) -> Column:
