@@ -61,6 +61,13 @@ def overlaps(
     return groups[::2], edges[::2].astype(np.int32), edges[1::2].astype(np.int32)
 
 
+def lie_in(group: np.ndarray, at: np.ndarray, runs: tuple[np.ndarray, ...]) -> np.ndarray:
+    """Whether each point of a group lies in one of the runs that ``overlaps`` returned."""
+    groups, first, end = runs
+    edges = ((groups << 32)[:, None] + np.column_stack([first, end])).ravel()
+    return np.searchsorted(edges, (group << 32) + at, side="right") % 2 == 1
+
+
 def passage_sums(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """The sum of each passage, modulo 2 ** 64. Of shingle hashes, it is the passage's hash."""
     totals = np.cumulative_sum(values, dtype=np.uint64, include_initial=True)

@@ -7,8 +7,9 @@ earliest with the same min-hash, so a passage in n documents makes n rows and no
 the intervals of enough hash functions point to the same place, both excerpts are compared.
 
 That earliest window may belong to a text that shares only part of a passage. Passages that collide
-but fail the comparison are therefore matched among themselves by a hash of all their shingles. So
-every verbatim repeat is found; one with changes is found if its min-hashes lead to its original.
+under every hash function, yet match no earliest window, are therefore compared among themselves by
+a hash of all their shingles. So every verbatim repeat is found, and one with changes is found if
+its min-hashes lead to its original.
 """
 
 import functools
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from loadline.frames import stack
 from loadline.llm.arrays import (
+    SMALL_BATCHES,
     pack,
     ranges,
     scramble,
@@ -35,11 +37,12 @@ from loadline.llm.arrays import (
 from loadline.llm.compact_windows import (
     are_similar,
     cartesian_nodes,
+    lie_in,
     overlaps,
     passage_sums,
     shingle_hashes,
 )
-from loadline.llm.rows import attach, document_key, id_of, in_tiles
+from loadline.llm.rows import KEY, attach, document_key, id_of, in_tiles
 from loadline.llm.text import (
     SPACE,
     WORD,
@@ -51,15 +54,15 @@ from loadline.llm.text import (
     span,
     total_length,
 )
+from loadline.session import overriding
 from loadline.workspace import materialize, materialize_outcome
 
-_KEY = "struct<id:long,digest:long>"
-_CANDIDATE = f"key {_KEY}, source {_KEY}, shift int, first int, end int"
-_BATCH_BYTES = 2**20
+_PASSAGES = f"key {KEY}, source {KEY}, shift int, first int, end int"
+_BATCH_BYTES = 2**21
 _EXCERPTS_PER_ROW = 256
 
-# A compact window: the passages that start in [first, end) have their min-hash at the root.
-_WINDOW = np.dtype([("root", "i4"), ("first", "i4"), ("end", "i4")])
+# A compact window: ``width`` passages, from ``back`` before the root on, have their min-hash there.
+_WINDOW = np.dtype([("root", "i4"), ("back", "i2"), ("width", "i2")])
 
 
 @dataclass(frozen=True)
@@ -77,8 +80,8 @@ class PassageSearch:
     votes: int = 2
 
     def __post_init__(self) -> None:
-        if not (self.words > self.shingle_words > 0 and self.hashes >= self.votes > 0):
-            raise ValueError("A passage needs two shingles, and from one vote to one per hash")
+        if not (0 < self.shingle_words < self.words < 2**15 and 0 < self.votes <= self.hashes):
+            raise ValueError("Need 0 < shingle_words < words < 32768 and 0 < votes <= hashes")
 
     @property
     def shingles(self) -> int:
@@ -145,7 +148,7 @@ def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
         return rows.mapInArrow(functools.partial(work, search=search), schema)
 
     def candidates() -> DataFrame:
-        windows = materialize(step(texts, _windows, f"hash long, key {_KEY}, windows binary"))
+        windows = materialize(step(texts, _windows, f"hash long, key {KEY}, windows binary"))
         votes = (
             _beside_earliest(windows, F.substring("windows", 1, _WINDOW.itemsize))
             .select("key.id", "key.digest", "windows", "source", "theirs")
@@ -153,14 +156,14 @@ def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
             .sortWithinPartitions("digest")
         )
         return (
-            step(votes, _agreements, _CANDIDATE)
+            step(votes, _agreements, f"{_PASSAGES}, colliding binary")
             .where(~F.col("source").eqNullSafe(F.col("key")))
             .withColumn("candidate", F.monotonically_increasing_id())
         )
 
     def verified() -> DataFrame:
         excerpts = _with_excerpts(materialize_outcome(spark, candidates), texts, search)
-        checked = materialize(step(excerpts, _compare, f"{_CANDIDATE}, hash long"))
+        checked = materialize(step(excerpts, _compare, f"{_PASSAGES}, hash long"))
         unexplained = checked.where(F.isnotnull("hash")).select("hash", "key", "first", "end")
         verbatim = _beside_earliest(unexplained, F.col("first"))
         verbatim = verbatim.withColumn("shift", F.col("first") - F.col("theirs"))
@@ -171,7 +174,8 @@ def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
             .select("key", F.col("first").alias("start"), last_word.alias("end"), "source", "shift")
         )
 
-    return materialize_outcome(spark, verified)
+    with overriding(spark, SMALL_BATCHES):
+        return materialize_outcome(spark, verified)
 
 
 def _windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
@@ -179,21 +183,21 @@ def _windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterat
     multipliers = scramble(np.arange(1, search.hashes + 1, dtype=np.uint64)) | 1
     for batch in small_batches(batches, "text", _BATCH_BYTES):
         shingles, counts = shingle_hashes(batch["text"], search.shingle_words)
-        for multiplier in multipliers:
-            hashes = shingles * multiplier
-            ranks = (hashes >> 32).astype(np.uint32)
-            left, root, right = cartesian_nodes(ranks, counts, search.shingles)
-            first = np.maximum(left, root - search.shingles + 1)
-            end = np.minimum(root, right - search.shingles) + 1
-            doc = np.searchsorted(counts.cumsum(), root, side="right")
-            windows = np.rec.fromarrays([root, first, end] - starts_of(counts)[doc], _WINDOW)
-
-            order = np.lexsort((root, hashes[root], doc))
-            doc, minima = doc[order], hashes[root[order]].view(np.int64)
-            rows = np.flatnonzero(np.diff(doc, prepend=-1) | np.diff(minima, prepend=0))
-            packed = pack(windows[order], np.diff(rows, append=len(order)))
-            keys = batch["key"].take(doc[rows])
-            yield pa.record_batch({"hash": minima[rows], "key": keys, "windows": packed})
+        ranks = ((shingles * multiplier >> 32).astype(np.uint32) for multiplier in multipliers)
+        trees = [cartesian_nodes(values, counts, search.shingles) for values in ranks]
+        left, root, right = np.concatenate(trees, axis=1)
+        minima = (shingles[root] * multipliers.repeat([tree.shape[1] for tree in trees])).view(int)
+        doc = np.arange(len(batch)).repeat(counts)[root]
+        first = np.maximum(left, root - search.shingles + 1)
+        width = np.minimum(root, right - search.shingles) + 1 - first
+        windows = np.rec.fromarrays([root - starts_of(counts)[doc], root - first, width], _WINDOW)
+
+        order = np.lexsort((root, minima, doc))
+        doc, minima = doc[order], minima[order]
+        rows = np.flatnonzero(np.diff(doc, prepend=-1) | np.diff(minima, prepend=0))
+        packed = pack(windows.take(order), np.diff(rows, append=len(order)))
+        keys = batch["key"].take(doc[rows])
+        yield pa.record_batch({"hash": minima[rows], "key": keys, "windows": packed})
 
 
 def _beside_earliest(rows: DataFrame, place: Column) -> DataFrame:
@@ -208,41 +212,65 @@ def _beside_earliest(rows: DataFrame, place: Column) -> DataFrame:
 def _agreements(
     batches: Iterator[pa.RecordBatch], search: PassageSearch
 ) -> Iterator[pa.RecordBatch]:
-    """Passages with enough votes for a place; then, sourceless, others that always collide.
+    """Runs of passages with enough votes for a place and, without a source, other colliding ones.
 
-    A window votes, for the passages that it shares with the earliest window of its min-hash, that
-    they lie there too. If that is the window itself, the vote is that they are new. A passage that
-    holds its min-hash twice abstains, as repetitive text would point to another place at each word.
+    ``colliding`` tells for each passage whether all its min-hashes occur in other documents.
     """
     for batch in whole_groups(batches, "digest"):
-        keys, sources = batch.select(["id", "digest"]).to_struct_array(), batch["source"]
-        names = pd.DataFrame(dict(enumerate(map(np.asarray, keys.flatten() + sources.flatten()))))
-        sizes = pc.binary_length(batch["windows"]).to_numpy() // _WINDOW.itemsize
-        row = np.arange(len(batch)).repeat(sizes)
-        ours, theirs = unpack(batch["windows"], _WINDOW), unpack(batch["theirs"], _WINDOW)[row]
-        shift = ours["root"] - theirs["root"]
-        is_foreign = (names[1] != names[3]).to_numpy()[row]
-
-        place = names.iloc[row].groupby([*names, shift], sort=False).ngroup().to_numpy()
-        first = np.maximum(ours["first"], theirs["first"] + shift)
-        end = np.minimum(ours["end"], theirs["end"] + shift)
-        again = np.flatnonzero(np.diff(row) == 0)
-        end[again] = np.minimum(end[again], ours["root"][again + 1] - search.shingles + 1)
-        votes = 1 * (first < end) * (is_foreign | (shift == 0))
-        agreed, first, end = overlaps(place, first, end, votes, search.votes)
-        voter = np.unique(place, return_index=True)[1][agreed]
-        yield _passages(keys.take(row[voter]), sources.take(row[voter]), shift[voter], first, end)
-
-        doc = names.reset_index().groupby([0, 1])["index"].transform("min").to_numpy()[row]
-        owner, first, end = overlaps(
-            np.concatenate([doc, doc[voter]]),
-            np.concatenate([ours["first"], first]),
-            np.concatenate([ours["end"], end]),
-            np.repeat([1, -search.hashes], [len(doc), len(voter)]),
-            search.hashes,
+        votes = _votes(batch, search)
+        weight = 1 * (votes.shared_first < votes.shared_end)
+        place, first, end = overlaps(
+            votes.place, votes.shared_first, votes.shared_end, weight, search.votes
         )
-        nobody = pa.nulls(len(owner), keys.type), pa.nulls(len(owner), pa.int32())
-        yield _passages(keys.take(owner), *nobody, first, end)
+        voters = votes[np.unique(votes.place, return_index=True)[1][place]]
+        colliding = overlaps(votes.doc, votes.first, votes.end, 1, search.hashes)
+        agreed = voters.doc, first, end
+        signs = np.repeat([1, -1], [len(colliding[0]), len(voters)])
+        others = overlaps(*map(np.concatenate, zip(colliding, agreed)), signs, 1)
+
+        doc, first, end = map(np.concatenate, zip(agreed, others))
+        collides = lie_in(doc.repeat(end - first), ranges(first, end - first), colliding)
+        voter = pa.array(np.arange(len(doc)), mask=np.arange(len(doc)) >= len(voters))
+        yield pa.record_batch(
+            {
+                "key": batch.select(["id", "digest"]).to_struct_array().take(doc),
+                "source": batch["source"].take(voters.row).take(voter),
+                "shift": pa.array(voters.shift).take(voter),
+                "first": first,
+                "end": end,
+                "colliding": pack(collides, end - first),
+            }
+        )
+
+
+def _votes(batch: pa.RecordBatch, search: PassageSearch) -> np.recarray:
+    """Each window's passages, and those for which it votes that they also lie at some ``place``.
+
+    They are the ones it shares with the earliest window of its min-hash. If that is the window
+    itself, the vote is that they are new. A passage that holds its min-hash twice abstains, since
+    repetitive text would point to another place at every word.
+    """
+    rows = pa.table(batch.select(["id", "digest", "source"])).flatten().to_pandas()
+    doc = rows.reset_index().groupby(["id", "digest"])["index"].transform("min").to_numpy()
+    pair = rows.groupby(list(rows), sort=False).ngroup().to_numpy()
+    sizes = pc.binary_length(batch["windows"]).to_numpy() // _WINDOW.itemsize
+    row = np.arange(len(batch)).repeat(sizes)
+
+    ours, theirs = unpack(batch["windows"], _WINDOW), unpack(batch["theirs"], _WINDOW).take(row)
+    shift = ours["root"] - theirs["root"]
+    first, their_first = ours["root"] - ours["back"], ours["root"] - theirs["back"]
+    end = first + ours["width"]
+    shared_end = np.minimum(end, their_first + theirs["width"])
+    again = np.flatnonzero(np.diff(row) == 0)
+    shared_end[again] = np.minimum(shared_end[again], ours["root"][again + 1] - search.shingles + 1)
+    shared_end[(rows["digest"] == rows["source.digest"]).to_numpy()[row] & (shift != 0)] = 0
+    columns = {
+        **{"row": row, "doc": doc[row], "first": first, "end": end, "shift": shift},
+        "place": pd.factorize((pair[row] << 32) + shift)[0],
+        "shared_first": np.maximum(first, their_first),
+        "shared_end": shared_end,
+    }
+    return np.rec.fromarrays(columns.values(), names=list(columns))
 
 
 def _with_excerpts(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -273,7 +301,7 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame, search: PassageSearc
 
 
 def _compare(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """Runs of passages that do repeat their source, and every other passage with its ``hash``."""
+    """Runs of passages that repeat their source, and other colliding ones with their ``hash``."""
     for batch in small_batches(batches, "ours", _BATCH_BYTES):
         ours, counts = shingle_hashes(batch["ours"], search.shingle_words)
         others = pc.coalesce(batch["theirs"], batch["ours"])
@@ -285,16 +313,16 @@ def _compare(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterat
         similar = are_similar(ours, theirs, starts, search.shingles, search.similarity)
         similar &= batch["theirs"].is_valid().to_numpy(zero_copy_only=False)[owner]
 
-        runs = overlaps(owner[similar], first[similar], first[similar] + 1, 1, 1)
-        rest = owner[~similar], first[~similar], first[~similar] + 1
-        hashes = passage_sums(ours, starts[~similar], search.shingles).view(np.int64)
-        for (rows, *extent), digest in (runs, pa.nulls(len(runs[0]), pa.int64())), (rest, hashes):
-            pairs = batch.select(["key", "source", "shift"]).take(rows).columns
-            yield _passages(*pairs, *extent).append_column("hash", pa.array(digest))
-
-
-def _passages(*columns: pa.Array | np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(list(columns), ["key", "source", "shift", "first", "end"])
+        left = ~similar & unpack(batch["colliding"], np.bool_)
+        rows, start, end = overlaps(owner[similar], first[similar], first[similar] + 1, 1, 1)
+        hashes = pa.array(passage_sums(ours, starts[left], search.shingles).view(np.int64))
+        yield (
+            batch.select(["key", "source", "shift"])
+            .take(np.append(rows, owner[left]))
+            .append_column("first", pa.array(np.append(start, first[left])))
+            .append_column("end", pa.array(np.append(end, first[left] + 1)))
+            .append_column("hash", pa.concat_arrays([pa.nulls(len(rows), pa.int64()), hashes]))
+        )
 
 
 def _without(text: Column, spans: Column) -> Column:
