@@ -61,6 +61,20 @@ def overlaps(
     return groups[::2], edges[::2].astype(np.int32), edges[1::2].astype(np.int32)
 
 
+def overlapping_pairs(
+    group: np.ndarray, first: np.ndarray, end: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The indices of the intervals that overlap within a group; the second starts no earlier.
+
+    The windows of one hash function are disjoint, so k of them give under k pairs per window.
+    """
+    line = group.astype(np.int64) << 32
+    order = np.argsort(line + first)
+    following = np.arange(1, len(order) + 1)
+    partners = np.searchsorted((line + first)[order], (line + end)[order]) - following
+    return order.repeat(partners), order[ranges(following, partners)]
+
+
 def lie_in(group: np.ndarray, at: np.ndarray, runs: tuple[np.ndarray, ...]) -> np.ndarray:
     """Whether each point of a group lies in one of the runs that ``overlaps`` returned."""
     groups, first, end = runs

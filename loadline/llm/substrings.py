@@ -6,10 +6,12 @@ groups all the passages that share a min-hash into one window. Every window is j
 earliest with the same min-hash, so a passage in n documents makes n rows and not n * n. Where
 the intervals of enough hash functions point to the same place, both excerpts are compared.
 
-That earliest window may belong to a text that shares only part of a passage. Passages that collide
-under every hash function, yet match no earliest window, are therefore compared among themselves by
-a hash of all their shingles. So every verbatim repeat is found, and one with changes is found if
-its min-hashes lead to its original.
+In a large corpus, that earliest window often belongs to an unrelated text with one phrase in
+common. So where two min-hashes of a passage lead to different texts, it is also joined to the
+earliest passage that has both. Even that may be a text that shares only a part. Passages that
+collide under every hash function, yet match nothing so far, are therefore compared among themselves
+by a hash of all their shingles. So every verbatim repeat is found, and one with changes is found if
+its original is the first to have some two of its min-hashes together.
 """
 
 import functools
@@ -38,6 +40,7 @@ from loadline.llm.compact_windows import (
     are_similar,
     cartesian_nodes,
     lie_in,
+    overlapping_pairs,
     overlaps,
     passage_sums,
     shingle_hashes,
@@ -58,6 +61,7 @@ from loadline.session import overriding
 from loadline.workspace import materialize, materialize_outcome
 
 _PASSAGES = f"key {KEY}, source {KEY}, shift int, first int, end int"
+_SPLIT_VOTE = "hash long, root int"
 _BATCH_BYTES = 2**21
 _EXCERPTS_PER_ROW = 256
 
@@ -151,15 +155,14 @@ def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
         windows = materialize(step(texts, _windows, f"hash long, key {KEY}, windows binary"))
         votes = (
             _beside_earliest(windows, F.substring("windows", 1, _WINDOW.itemsize))
-            .select("key.id", "key.digest", "windows", "source", "theirs")
+            .select("key.id", "key.digest", "hash", "windows", "source", "theirs")
             .repartition("digest")
             .sortWithinPartitions("digest")
         )
-        return (
-            step(votes, _agreements, f"{_PASSAGES}, colliding binary")
-            .where(~F.col("source").eqNullSafe(F.col("key")))
-            .withColumn("candidate", F.monotonically_increasing_id())
-        )
+        tallied = materialize(step(votes, _tally, f"{_PASSAGES}, colliding binary, {_SPLIT_VOTE}"))
+        agreed = tallied.where(F.isnull("hash") & ~F.col("source").eqNullSafe(F.col("key")))
+        found = stack(agreed, _by_two_hashes(tallied.where(F.isnotnull("hash")), agreed))
+        return found.drop("hash", "root").withColumn("candidate", F.monotonically_increasing_id())
 
     def verified() -> DataFrame:
         excerpts = _with_excerpts(materialize_outcome(spark, candidates), texts, search)
@@ -209,38 +212,91 @@ def _beside_earliest(rows: DataFrame, place: Column) -> DataFrame:
     return rows.join(materialize(earliest), "hash")
 
 
+def _by_two_hashes(split_votes: DataFrame, agreed: DataFrame) -> DataFrame:
+    """Runs of passages that share two min-hashes with a place, and are not ``agreed`` on it."""
+    split_votes = split_votes.select("hash", "key", "root", "first", "end")
+    shift = F.col("root") - F.col("theirs.root")
+    first = F.greatest("first", F.col("theirs.first") + shift)
+    end = F.least("end", F.col("theirs.end") + shift)
+    place = ["key", "source", "shift"]
+    proposed = (
+        _beside_earliest(split_votes, F.struct("root", "first", "end"))
+        .where((F.col("source") != F.col("key")) & (first < end))
+        .withColumn("shift", shift)
+        .groupBy(*place)
+        .agg(merged_spans(F.collect_set(span(first, end))).alias("runs"))
+        .select(*place, F.inline("runs").alias("first", "end"))
+    )
+    known = agreed.groupBy(*place).agg(F.collect_list(F.struct("first", "end")).alias("known"))
+
+    def covers(run: Column) -> Column:
+        return (run["first"] <= F.col("first")) & (F.col("end") <= run["end"])
+
+    unmarked = F.repeat(F.lit("\0"), F.col("end") - F.col("first")).cast("binary")
+    return (
+        proposed.join(known, place, "left")
+        .where(F.isnull("known") | ~F.exists("known", covers))
+        .select(*place, "first", "end", unmarked.alias("colliding"))
+    )
+
+
+def _tally(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
+    """Each document's agreements and, with a ``hash``, its split votes."""
+    for batch in whole_groups(batches, "digest"):
+        votes, keys = _votes(batch, search), batch.select(["id", "digest"]).to_struct_array()
+        both = _agreements(batch, keys, votes, search), _split_votes(batch, keys, votes)
+        yield from pa.concat_tables(both, promote_options="default").to_batches()
+
+
 def _agreements(
-    batches: Iterator[pa.RecordBatch], search: PassageSearch
-) -> Iterator[pa.RecordBatch]:
+    batch: pa.RecordBatch, keys: pa.Array, votes: np.recarray, search: PassageSearch
+) -> pa.Table:
     """Runs of passages with enough votes for a place and, without a source, other colliding ones.
 
     ``colliding`` tells for each passage whether all its min-hashes occur in other documents.
     """
-    for batch in whole_groups(batches, "digest"):
-        votes = _votes(batch, search)
-        weight = 1 * (votes.shared_first < votes.shared_end)
-        place, first, end = overlaps(
-            votes.place, votes.shared_first, votes.shared_end, weight, search.votes
-        )
-        voters = votes[np.unique(votes.place, return_index=True)[1][place]]
-        colliding = overlaps(votes.doc, votes.first, votes.end, 1, search.hashes)
-        agreed = voters.doc, first, end
-        signs = np.repeat([1, -1], [len(colliding[0]), len(voters)])
-        others = overlaps(*map(np.concatenate, zip(colliding, agreed)), signs, 1)
-
-        doc, first, end = map(np.concatenate, zip(agreed, others))
-        collides = lie_in(doc.repeat(end - first), ranges(first, end - first), colliding)
-        voter = pa.array(np.arange(len(doc)), mask=np.arange(len(doc)) >= len(voters))
-        yield pa.record_batch(
-            {
-                "key": batch.select(["id", "digest"]).to_struct_array().take(doc),
-                "source": batch["source"].take(voters.row).take(voter),
-                "shift": pa.array(voters.shift).take(voter),
-                "first": first,
-                "end": end,
-                "colliding": pack(collides, end - first),
-            }
-        )
+    weight = 1 * (votes.shared_first < votes.shared_end)
+    place, first, end = overlaps(
+        votes.place, votes.shared_first, votes.shared_end, weight, search.votes
+    )
+    voters = votes[np.unique(votes.place, return_index=True)[1][place]]
+    colliding = overlaps(votes.doc, votes.first, votes.end, 1, search.hashes)
+    agreed = voters.doc, first, end
+    signs = np.repeat([1, -1], [len(colliding[0]), len(voters)])
+    others = overlaps(*map(np.concatenate, zip(colliding, agreed)), signs, 1)
+
+    doc, first, end = map(np.concatenate, zip(agreed, others))
+    collides = lie_in(doc.repeat(end - first), ranges(first, end - first), colliding)
+    voter = pa.array(np.arange(len(doc)), mask=np.arange(len(doc)) >= len(voters))
+    return pa.table(
+        {
+            "key": keys.take(doc),
+            "source": batch["source"].take(voters.row).take(voter),
+            "shift": pa.array(voters.shift).take(voter),
+            "first": first,
+            "end": end,
+            "colliding": pack(collides, end - first),
+        }
+    )
+
+
+def _split_votes(batch: pa.RecordBatch, keys: pa.Array, votes: np.recarray) -> pa.Table:
+    """Runs in which two min-hashes lead to different texts, with one hash and the first root."""
+    single = np.flatnonzero(np.bincount(votes.row)[votes.row] == 1)
+    pairs = overlapping_pairs(votes.doc[single], votes.first[single], votes.end[single])
+    leads_to = batch["source"].field("digest").to_numpy()[votes.row[single]]
+    split = leads_to[pairs[0]] != leads_to[pairs[1]]
+    a, b = (votes.take(single[side[split]]) for side in pairs)
+    minima = batch["hash"].to_numpy().view(np.uint64)
+    return pa.table(
+        {
+            "key": keys.take(a.row),
+            "first": pa.array(b.first, pa.int32()),
+            "end": pa.array(np.minimum(a.end, b.end), pa.int32()),
+            "hash": (scramble(minima[a.row]) + scramble(minima[b.row])).view(np.int64),
+            "root": np.minimum(a.root, b.root),
+        }
+    )
 
 
 def _votes(batch: pa.RecordBatch, search: PassageSearch) -> np.recarray:
@@ -266,6 +322,7 @@ def _votes(batch: pa.RecordBatch, search: PassageSearch) -> np.recarray:
     shared_end[(rows["digest"] == rows["source.digest"]).to_numpy()[row] & (shift != 0)] = 0
     columns = {
         **{"row": row, "doc": doc[row], "first": first, "end": end, "shift": shift},
+        "root": ours["root"],
         "place": pd.factorize((pair[row] << 32) + shift)[0],
         "shared_first": np.maximum(first, their_first),
         "shared_end": shared_end,

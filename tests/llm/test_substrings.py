@@ -1,5 +1,6 @@
 """Repeated passages against a comparison of all passages."""
 
+import itertools
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -50,6 +51,20 @@ def test_nodes_are_those_of_recursive_cartesian_trees(texts, least):
     assert sorted(map(tuple, found.T.tolist())) == sorted(expected)
 
 
+@hypothesis_settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 20), st.integers(1, 6)), max_size=30))
+def test_overlapping_pairs_are_those_of_a_comparison_of_all(intervals):
+    group, first, width = np.array(intervals, int).reshape(-1, 3).T
+    end = first + width
+    expected = [
+        [i, j]
+        for i, j in itertools.combinations(range(len(intervals)), 2)
+        if group[i] == group[j] and max(first[i], first[j]) < min(end[i], end[j])
+    ]
+    a, b = compact_windows.overlapping_pairs(group, first, end)
+    assert sorted(map(sorted, zip(a, b))) == expected and (first[a] <= first[b]).all()
+
+
 @pytest.fixture(scope="module")
 def corpus() -> dict[int, str]:
     texts = []
@@ -100,6 +115,20 @@ def test_a_replaced_dropped_or_added_word_rarely_hides_a_repeat(passages):
     assert not flagged & {160, 161, 162, 502, *range(163, 283, 2)}
 
 
+def test_a_changed_passage_is_found_although_earlier_texts_hold_each_of_its_shingles(spark):
+    originals = [fresh(seed, 56) for seed in range(4000, 4030)]
+    changes = [lambda word: ["new"], lambda word: [], lambda word: ["new", word]]
+    copies = [p[:28] + changes[n % 3](p[28]) + p[29:] for n, p in enumerate(originals)]
+    # Amid one repeated word, a shingle has few rivals and is a min-hash wherever it ranks low.
+    phrases = sorted(phrase for passage in originals for phrase in shingles(passage))
+    decoys = [[f"x{n}"] * 50 + list(phrase) for n, phrase in enumerate(phrases * 2)]
+    rows = [(-n - 1, " ".join(words)) for n, words in enumerate(decoys)]
+    rows += [(n, embedded(n + 1, passage)) for n, passage in enumerate(originals + copies)]
+    found = records(substrings.repeated_passages(documents(spark, rows)))
+    links = {(row["doc_id"], row["source_id"]) for row in found}
+    assert links <= {(n + 30, n) for n in range(30)} and len(links) >= 29
+
+
 def test_a_passage_in_many_documents_is_not_reported_pair_by_pair(passages):
     shared = [row for row in passages if 120 <= row["doc_id"] < 160]
     assert sorted((row["doc_id"], row["source_id"]) for row in shared) == [
