@@ -11,6 +11,8 @@ Other columns are ignored, and rows that are equal in these count once. The rows
 ``conv_id`` form one conversation.
 """
 
+import contextlib
+import graphlib
 import itertools
 import json
 from collections.abc import Callable, Iterator, Mapping
@@ -26,6 +28,7 @@ from loadline.llm.rows import broadcast_if_small
 from loadline.llm.tool_arguments import canonical_json, check_schema, parse_strictly, violations
 from loadline.operators.ordered import number_rows
 from loadline.operators.skew import SLICE
+from loadline.session import slice_rows
 from loadline.workspace import materialize, materialize_all, materialize_outcome
 
 STEPS_PER_PART = 512
@@ -34,6 +37,7 @@ _LAST = 2**63 - 1
 _STRAY = "result without a call"
 _STEP_ORDER = ("turn", "is_turn", "level", "call_id", "content")
 _VERDICT = pa.struct({"canonical": pa.string(), "problems": pa.list_(pa.string())})
+_LEVELS = pa.list_(pa.struct({"call_id": pa.string(), "level": pa.int32()}))
 
 
 def link_calls(calls: DataFrame, results: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -108,8 +112,7 @@ def format_conversations(
 
 def _in_parts(steps: DataFrame, steps_per_part: int) -> DataFrame:
     """Add ``part``. Only conversations that may need several have their steps numbered."""
-    sizes = steps.groupBy("conversation").count()
-    long = broadcast_if_small(materialize(sizes.where(F.col("count") > steps_per_part)))
+    long = _conversations_over(steps, steps_per_part)
     short = steps.join(long, "conversation", "left_anti").withColumn("part", F.lit(0).cast("long"))
     if long.isEmpty():
         return short
@@ -123,6 +126,11 @@ def _in_parts(steps: DataFrame, steps_per_part: int) -> DataFrame:
     return stack(short, numbered.withColumn("part", F.expr(f"(part - 1) div {steps_per_part}")))
 
 
+def _conversations_over(rows: DataFrame, limit: int) -> DataFrame:
+    sizes = rows.groupBy("conversation").count()
+    return broadcast_if_small(materialize(sizes.where(F.col("count") > limit)))
+
+
 def _linked(calls: DataFrame, results: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     @F.arrow_udf(from_arrow_type(_VERDICT))
     def check(names: pa.Array, texts: pa.Array) -> pa.Array:
@@ -170,7 +178,10 @@ def _key(call_id: str) -> Column:
 
 
 def _levels(calls: DataFrame, ids: DataFrame) -> DataFrame:
-    """Kahn's algorithm by joins: each pass settles the waits for calls that wait no longer."""
+    """The ``level`` of each call that waits within its turn, or that it is ``stuck``.
+
+    A conversation is sorted in one go if its waits fit a task, and else by joins, to the same end.
+    """
     turn, needed_turn = (F.coalesce(name, F.lit(_LAST)) for name in ("turn", "at"))
     possible = F.isnotnull("uses") & (needed_turn <= turn)
     waits = materialize(
@@ -181,8 +192,48 @@ def _levels(calls: DataFrame, ids: DataFrame) -> DataFrame:
         .where(~(possible & (needed_turn < turn)))
         # A call that waits for something impossible is as stuck as one that waits for itself.
         .select("key", F.when(possible, F.col("needs")).otherwise(F.col("key")).alias("needs"))
-        .withColumn("level", F.lit(None).cast("int"))
+        .withColumn("conversation", F.struct("key.conv_id"))
     )
+    crowded = _conversations_over(waits, slice_rows(calls.sparkSession))
+    levels = _levels_in_tasks(waits.join(crowded, "conversation", "left_anti"))
+    if crowded.isEmpty():
+        return levels
+    return stack(levels, _levels_by_joins(waits.join(crowded, "conversation", "left_semi")))
+
+
+def _levels_in_tasks(waits: DataFrame) -> DataFrame:
+    @F.arrow_udf(from_arrow_type(_LEVELS))
+    def sort(graphs: pa.Array) -> pa.Array:
+        return pa.array(map(_longest_chains, graphs.to_pylist()), _LEVELS)
+
+    id_type = waits.schema["key"].dataType["call_id"].dataType
+    edge = F.array("key.call_id", "needs.call_id").cast("array<string>")
+    return (
+        waits.groupBy(F.col("key.conv_id").alias("conv_id"))
+        .agg(F.collect_list(edge).alias("graph"))
+        .withColumn("levels", sort("graph"))
+        .select("conv_id", F.inline_outer("levels"))
+        .withColumn("call_id", F.col("call_id").cast(id_type))
+        .select(_key("call_id").alias("key"), "level", F.isnull("level").alias("stuck"))
+    )
+
+
+def _longest_chains(waits: list[list[str]]) -> list[tuple[str, int | None]]:
+    """Kahn's algorithm on (call, needed call) pairs. A call behind a cycle never gets a level."""
+    graph, levels = graphlib.TopologicalSorter(), {}
+    for call, needed in waits:
+        graph.add(call, needed)
+    with contextlib.suppress(graphlib.CycleError):
+        graph.prepare()
+    for level, ready in enumerate(iter(graph.get_ready, ())):
+        levels |= dict.fromkeys(ready, level)
+        graph.done(*ready)
+    return [(call, levels.get(call)) for call in dict(waits)]
+
+
+def _levels_by_joins(waits: DataFrame) -> DataFrame:
+    """Kahn's algorithm by joins: each pass settles the waits for calls that wait no longer."""
+    waits = waits.select("key", "needs", F.lit(None).cast("int").alias("level"))
     for level in itertools.count(1):
         busy = waits.where(F.isnull("level")).select(F.col("key").alias("busy")).distinct()
         seen, settled, left = Observation(), F.col("level") == level, F.isnull("level")

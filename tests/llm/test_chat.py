@@ -5,8 +5,9 @@ import json
 import pytest
 
 from loadline.llm import chat, tool_arguments
+from loadline.session import SLICE_ROWS
 from tests.llm.corpus import LONG_ROW, with_clashes
-from tests.support import frame, records, tuples
+from tests.support import frame, records, settings, tuples
 
 DEEP = "[" * 200 + "]" * 200
 TOOLS = {
@@ -57,7 +58,8 @@ def test_a_conversation_is_written_canonically(spark):
     assert found == dict(conv_id=1, part=0, n_turns=2, n_calls=2, problems=[], valid=True)
 
 
-def test_levels_follow_the_longest_chain_and_impossible_waits_have_none(spark):
+@pytest.mark.parametrize("task_rows", ["3", "1000"])
+def test_levels_follow_the_longest_chain_and_impossible_waits_have_none(spark, task_rows):
     expected = {
         ("early", 0): 0,
         ("a", 1, "early", None): 0,
@@ -73,13 +75,22 @@ def test_levels_follow_the_longest_chain_and_impossible_waits_have_none(spark):
         ("late", None, "d"): 0,
     }
     calls = [noop(None, turn, name, *needs) for name, turn, *needs in expected]
-    linked = chat.link_calls(*tables(spark, calls=[*calls, noop(2, 0, "elsewhere")])[1:], TOOLS)
+    calls += [noop(2, 0, "elsewhere"), noop(2, 0, "a", "elsewhere")]
+    with settings(spark, {SLICE_ROWS: task_rows}):
+        linked = chat.link_calls(*tables(spark, calls=calls)[1:], TOOLS)
+    assert tuples(linked.where("conv_id = 2"), "call_id", "level") == [("a", 1), ("elsewhere", 0)]
     found = {row["call_id"]: row for row in records(linked.where("conv_id is null"))}
     for (name, *_), level in expected.items():
         assert found[name]["level"] == level
         assert ("unresolved dependency" in found[name]["problems"]) == (level is None)
 
 
+def test_a_chain_of_thousands_of_calls_is_ordered(spark):
+    calls = [noop(1, 0, "0"), *(noop(1, 0, str(n), str(n - 1), "0") for n in range(1, 3000))]
+    linked = chat.link_calls(*tables(spark, calls=calls)[1:], TOOLS)
+    assert tuples(linked, "level", "call_id") == [(n, str(n)) for n in range(3000)]
+
+
 def test_every_fault_is_named_and_nothing_is_dropped(spark):
     calls = [
         (1, 0, "a", "fly", None, None),
