@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadline.llm.rows import attach, broadcast_if_small, tell_apart, unused_name
 from loadline.llm.text import WORD, count_matches, document_text
-from loadline.operators.ordered import sum_before
+from loadline.operators.ordered import number_rows, sum_before
+from loadline.operators.skew import SLICE
 from loadline.workspace import materialize
 
 # A source's draws are counted in 2 ** _BIN_BITS ranges, of which only one has to be sorted.
@@ -22,8 +23,7 @@ def named_weights(weights: Mapping[str | None, float]) -> Column:
 
 def cyclic_weights(weights: Sequence[float]) -> Column:
     """Deal the weights over and over to the sources, in the order of their names, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit(list(weights))[place % len(weights)]
+    return F.lit(list(weights))[(F.col("source_rank") - 1) % len(weights)]
 
 
 def plan_mix(
@@ -31,8 +31,9 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how many ``copies`` of each row make a mix of ``epochs`` times the corpus's words.
 
-    ``weight`` is evaluated on the table of sources, which has ``source`` and ``source_size``. Also
-    added are the row's words (``size``), its source's words (``source_size``) and their ``target``.
+    ``weight`` is evaluated on the table of sources, which has ``source``, ``source_size`` and
+    ``source_rank``, the place of its name from 1, null last. Also added are the row's words
+    (``size``), its source's words (``source_size``) and their ``target``.
 
     Every row gets its source's whole epochs. For the fraction left, rows are drawn in a seeded
     order until the target is met, which they miss by half a document at most. The draw depends
@@ -56,8 +57,7 @@ def plan_mix(
         docs = tell_apart(docs, draw, materialize(ties))
         lots = measure(docs)
 
-    sources = lots.groupBy("key", "source").agg(F.sum("size").alias("source_size"))
-    sources = materialize(sources.withColumn("weight", F.greatest(weight, F.lit(0.0))))
+    sources = materialize(_sources(lots).withColumn("weight", F.greatest(weight, F.lit(0.0))))
     quotas = _with_last_draw(water_fill(sources.drop("source"), epochs, max_epochs), lots)
 
     def planned(quota: Column) -> dict[str, Column]:
@@ -101,6 +101,17 @@ def water_fill(sources: DataFrame, epochs: float, max_epochs: float) -> DataFram
         level, clamped = state.rest / state.weight, state.clamped
 
 
+def _sources(lots: DataFrame) -> DataFrame:
+    """Each source with its size and rank. Each web site may be one, so many tasks rank them."""
+    sliced = materialize(
+        lots.groupBy("key", "source", F.isnull("source").alias("unnamed"))
+        .agg(F.sum("size").alias("source_size"))
+        .repartitionByRange("unnamed", "source")
+        .withColumn(SLICE, F.spark_partition_id())
+    )
+    return number_rows(sliced, [], ["unnamed", "source"], "source_rank").drop("unnamed")
+
+
 def _with_last_draw(targets: DataFrame, lots: DataFrame) -> DataFrame:
     """Add each source's ``whole`` epochs, and the highest draw that earns one more copy."""
     whole = F.floor(F.col("target") / F.greatest("source_size", F.lit(1))).cast("int")

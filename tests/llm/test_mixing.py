@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadline.llm import mixing
 from tests.llm.corpus import LONG_ROW, ODD_ROWS, assert_clashes_survive, with_clashes, words_of
-from tests.support import frame, physical_plan, records, tuples
+from tests.support import frame, physical_plan, records, settings, tuples
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -40,6 +40,14 @@ def test_the_excess_of_capped_sources_is_shared_until_none_is_above(spark):
     assert "Python" not in physical_plan(planned)
 
 
+def test_sources_take_their_weights_in_code_point_order_across_tasks(spark):
+    names = [*sorted(f"{letter}{n}" for letter in "aZé\uffff😀" for n in range(100)), None]
+    docs = frame(spark, SCHEMA, [(n, "x y z", name) for n, name in enumerate(names)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        planned = mixing.plan_mix(docs.repartition(4), mixing.cyclic_weights([4, 3, 2]))
+    assert tuples(planned, "doc_id", "target") == [(n, 4 - n % 3) for n in range(501)]
+
+
 def test_fractions_are_drawn_evenly_and_depend_on_the_seed_alone(spark):
     docs, weight = frame(spark, SCHEMA, corpus(a=30_000, b=10_000)), F.lit(1)
     planned = records(mixing.plan_mix(docs, weight, 0.6))
