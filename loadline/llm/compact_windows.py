@@ -9,7 +9,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from loadline.llm.arrays import encode_words, ranges, scramble, starts_of
 
-_PASSAGES_AT_ONCE = 2**14
+_PASSAGES_AT_ONCE = 2**11
 
 
 def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -14,7 +14,6 @@ by a hash of all their shingles. So every verbatim repeat is found, and one with
 its original is the first to have some two of its min-hashes together.
 """
 
-import functools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -27,7 +26,6 @@ from pyspark.sql import functions as F
 
 from loadline.frames import stack
 from loadline.llm.arrays import (
-    SMALL_BATCHES,
     pack,
     ranges,
     scramble,
@@ -62,9 +60,16 @@ from loadline.workspace import materialize, materialize_outcome
 
 _PASSAGES = f"key {KEY}, source {KEY}, shift int, first int, end int"
 _SPLIT_VOTE = "hash long, root int"
-_BATCH_BYTES = 2**21
+_BATCH_BYTES = 2**20
 _EXCERPTS_PER_ROW = 256
 
+_SETTINGS = {
+    # Both the JVM and Python keep the buffers of their largest batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "768k",
+    # Spark joins without sorting once it has measured every partition of one side to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
 # A compact window: ``width`` passages, from ``back`` before the root on, have their min-hash there.
 _WINDOW = np.dtype([("root", "i4"), ("back", "i2"), ("width", "i2")])
 
@@ -145,14 +150,22 @@ def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
     """Spans (``key``, ``start``, ``end``) that ``source`` has ``shift`` words further left."""
     spark = docs.sparkSession
     texts = docs.select(document_key().alias("key"), document_text().alias("text"))
-    if not texts.groupBy("key").count().where("count > 1").isEmpty():
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         texts = texts.dropDuplicates(["key"])
 
     def step(rows: DataFrame, work: Callable, schema: str) -> DataFrame:
-        return rows.mapInArrow(functools.partial(work, search=search), schema)
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from work(batches, search)
+            # The worker outlives its task, and would hold this memory through all later stages.
+            pa.default_memory_pool().release_unused()
+
+        return rows.mapInArrow(task, schema)
 
     def candidates() -> DataFrame:
         windows = materialize(step(texts, _windows, f"hash long, key {KEY}, windows binary"))
+        # Most min-hashes occur once, and counting them is far cheaper than finding their earliest.
+        shared = materialize(windows.groupBy("hash").count().where("count > 1").select("hash"))
+        windows = materialize(windows.join(shared, "hash", "left_semi"))
         votes = (
             _beside_earliest(windows, F.substring("windows", 1, _WINDOW.itemsize))
             .select("key.id", "key.digest", "hash", "windows", "source", "theirs")
@@ -177,7 +190,7 @@ def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
             .select("key", F.col("first").alias("start"), last_word.alias("end"), "source", "shift")
         )
 
-    with overriding(spark, SMALL_BATCHES):
+    with overriding(spark, _SETTINGS):
         return materialize_outcome(spark, verified)
 
 
@@ -204,39 +217,37 @@ def _windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterat
 
 
 def _beside_earliest(rows: DataFrame, place: Column) -> DataFrame:
-    """The rows that share their ``hash``, with its earliest key (``source``) and place there."""
-    shared = materialize(rows.groupBy("hash").count().where("count > 1").select("hash"))
-    rows = materialize(rows.join(shared, "hash", "left_semi"))
+    """Stored rows that share a ``hash``, with its earliest key (``source``) and place there."""
     first = F.min(F.struct(F.col("key").alias("source"), place.alias("theirs"))).alias("first")
-    earliest = rows.groupBy("hash").agg(first).select("hash", "first.*")
-    return rows.join(materialize(earliest), "hash")
+    earliest = rows.groupBy("hash").agg(first, F.count("*").alias("holders")).where("holders > 1")
+    return rows.join(materialize(earliest.select("hash", "first.*")), "hash")
 
 
 def _by_two_hashes(split_votes: DataFrame, agreed: DataFrame) -> DataFrame:
     """Runs of passages that share two min-hashes with a place, and are not ``agreed`` on it."""
-    split_votes = split_votes.select("hash", "key", "root", "first", "end")
     shift = F.col("root") - F.col("theirs.root")
     first = F.greatest("first", F.col("theirs.first") + shift)
     end = F.least("end", F.col("theirs.end") + shift)
-    place = ["key", "source", "shift"]
+    where, place = ("root", "first", "end"), ("key", "source", "shift")
     proposed = (
-        _beside_earliest(split_votes, F.struct("root", "first", "end"))
+        _beside_earliest(split_votes.select("hash", "key", *where), F.struct(*where))
         .where((F.col("source") != F.col("key")) & (first < end))
-        .withColumn("shift", shift)
-        .groupBy(*place)
-        .agg(merged_spans(F.collect_set(span(first, end))).alias("runs"))
-        .select(*place, F.inline("runs").alias("first", "end"))
+        .select("key", "source", shift.alias("shift"), span(first, end).alias("run"))
     )
-    known = agreed.groupBy(*place).agg(F.collect_list(F.struct("first", "end")).alias("known"))
+    known = agreed.select(*place, span(F.col("first"), F.col("end")).alias("known"))
 
-    def covers(run: Column) -> Column:
-        return (run["first"] <= F.col("first")) & (F.col("end") <= run["end"])
+    def is_new(run: Column) -> Column:
+        start, stop = run["start"], run["end"]
+        return F.forall("known", lambda old: (start < old["start"]) | (old["end"] < stop))
 
     unmarked = F.repeat(F.lit("\0"), F.col("end") - F.col("first")).cast("binary")
     return (
-        proposed.join(known, place, "left")
-        .where(F.isnull("known") | ~F.exists("known", covers))
-        .select(*place, "first", "end", unmarked.alias("colliding"))
+        stack(proposed, known.where(F.isnotnull("source")))
+        .groupBy(*place)
+        .agg(F.collect_set("run").alias("runs"), F.collect_list("known").alias("known"))
+        .select(*place, F.inline(F.filter(merged_spans(F.col("runs")), is_new)))
+        .withColumnRenamed("start", "first")
+        .withColumn("colliding", unmarked)
     )
 
 
@@ -361,8 +372,9 @@ def _compare(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterat
     """Runs of passages that repeat their source, and other colliding ones with their ``hash``."""
     for batch in small_batches(batches, "ours", _BATCH_BYTES):
         ours, counts = shingle_hashes(batch["ours"], search.shingle_words)
-        others = pc.coalesce(batch["theirs"], batch["ours"])
-        theirs, _ = shingle_hashes(others, search.shingle_words)
+        differs = np.asarray(pc.not_equal(batch["theirs"], batch["ours"]).fill_null(False))
+        theirs, changed = ours.copy(), batch["theirs"].filter(differs)
+        theirs[differs.repeat(counts)], _ = shingle_hashes(changed, search.shingle_words)
         passages = counts - search.shingles + 1
         owner = np.arange(len(batch)).repeat(passages)
         starts = ranges(starts_of(counts), passages)
