@@ -31,21 +31,20 @@ def cartesian_nodes(values: np.ndarray, lengths: np.ndarray, least: int) -> np.n
     its min-hash. All trees grow together, a level at a time. Equal values form a chain to the
     right, which is split in one step, so that repetitive text does not make the trees deep.
     """
-    nodes = [np.empty((3, 0), np.int64)]
-    origins = starts_of(lengths)
-    while (wide := lengths >= least).any():
-        values, origins, lengths = values[wide.repeat(lengths)], origins[wide], lengths[wide]
-        starts = starts_of(lengths)
-        roots = np.flatnonzero(values == np.minimum.reduceat(values, starts).repeat(lengths))
-        subtree = np.searchsorted(starts, roots, side="right") - 1
-        left = np.maximum(starts[subtree], np.append(0, roots[:-1] + 1))
-        right = (starts + lengths)[subtree]
-        level = np.stack([left, roots, right]) + (origins - starts)[subtree]
-        nodes.append(level[:, right - left >= least])
-
-        cuts = np.sort(np.concatenate([starts, roots, roots + 1]))
-        origins = cuts + (origins - starts)[np.searchsorted(starts, cuts, side="right") - 1]
-        lengths = np.diff(cuts, append=len(values))
+    places, ends = _possible_roots(values, least), np.cumsum(lengths)
+    text = np.searchsorted(ends, places, side="right")
+    values, left, right = values[places], (ends - lengths)[text], ends[text]
+    nodes, pending = [np.empty((3, 0), np.int64)], np.flatnonzero(right - left >= least)
+    while len(pending):
+        values, places, left, right = (one[pending] for one in (values, places, left, right))
+        starts = np.flatnonzero(np.diff(left, prepend=-1))
+        sizes = np.diff(starts, append=len(left))
+        is_root = values == np.minimum.reduceat(values, starts).repeat(sizes)
+        left[1:] = np.maximum(left[1:], np.maximum.accumulate((places + 1) * is_root)[:-1])
+        roots = np.flatnonzero(is_root & (right - left >= least))
+        nodes.append(np.stack([left[roots], places[roots], right[roots]]))
+        right = np.minimum.accumulate(np.where(is_root, places, right)[::-1])[::-1]
+        pending = np.flatnonzero(~is_root & (right - left >= least))
     return np.concatenate(nodes, axis=1)
 
 
@@ -109,6 +108,20 @@ def are_similar(
     return similar
 
 
+def _possible_roots(values: np.ndarray, least: int) -> np.ndarray:
+    """The few places that are lowest in some run of ``least``. No other has so large a subtree."""
+    lows = np.pad(_sliding(np.minimum, values, least), least - 1)
+    return np.flatnonzero(values == _sliding(np.maximum, lows, least)[: len(values)])
+
+
+def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The extreme of every run of ``width`` values, in doubling steps."""
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = extreme(values[:-step], values[step:]), covered + step
+    return values
+
+
 def _ends_lie_in(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a[:, :1] == b).any(axis=1) & (a[:, -1:] == b).any(axis=1)
 
