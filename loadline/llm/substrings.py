@@ -12,6 +12,9 @@ earliest passage that has both. Even that may be a text that shares only a part.
 collide under every hash function, yet match nothing so far, are therefore compared among themselves
 by a hash of all their shingles. So every verbatim repeat is found, and one with changes is found if
 its original is the first to have some two of its min-hashes together.
+
+A long passage can be similar although its shortest parts are not. So two documents that met in
+any of these steps are also compared as wholes, for similar spans of any length.
 """
 
 from collections.abc import Callable, Iterator
@@ -44,6 +47,7 @@ from loadline.llm.compact_windows import (
     shingle_hashes,
 )
 from loadline.llm.rows import KEY, attach, document_key, id_of, in_tiles
+from loadline.llm.similar_spans import similar_spans
 from loadline.llm.text import (
     SPACE,
     WORD,
@@ -59,6 +63,7 @@ from loadline.session import overriding
 from loadline.workspace import materialize, materialize_outcome
 
 _PASSAGES = f"key {KEY}, source {KEY}, shift int, first int, end int"
+_SPANS = f"key {KEY}, source {KEY}, start int, end int, shift int"
 _SPLIT_VOTE = "hash long, root int"
 _BATCH_BYTES = 2**20
 _EXCERPTS_PER_ROW = 256
@@ -76,7 +81,7 @@ _WINDOW = np.dtype([("root", "i4"), ("back", "i2"), ("width", "i2")])
 
 @dataclass(frozen=True)
 class PassageSearch:
-    """Passages of ``words`` words repeat if their shingles reach a Jaccard ``similarity``.
+    """Passages of ``words`` words or more repeat if their shingles reach a Jaccard ``similarity``.
 
     They are compared if ``votes`` of their ``hashes`` min-hashes agree. By default that happens to
     99 % of the pairs right at the threshold.
@@ -177,21 +182,31 @@ def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
         found = stack(agreed, _by_two_hashes(tallied.where(F.isnotnull("hash")), agreed))
         return found.drop("hash", "root").withColumn("candidate", F.monotonically_increasing_id())
 
-    def verified() -> DataFrame:
-        excerpts = _with_excerpts(materialize_outcome(spark, candidates), texts, search)
+    def extended(found: DataFrame, places: DataFrame) -> DataFrame:
+        more = step(_with_texts(places, found, texts), _compare_texts, _SPANS)
+        earliest = F.min(F.struct("source", "shift")).alias("first")
+        more = more.groupBy("key", "start", "end").agg(earliest)
+        return stack(found, more.select("key", "start", "end", "first.*"))
+
+    def verified(proposed: DataFrame) -> DataFrame:
+        excerpts = _with_excerpts(proposed, texts, search)
         checked = materialize(step(excerpts, _compare, f"{_PASSAGES}, hash long"))
         unexplained = checked.where(F.isnotnull("hash")).select("hash", "key", "first", "end")
         verbatim = _beside_earliest(unexplained, F.col("first"))
         verbatim = verbatim.withColumn("shift", F.col("first") - F.col("theirs"))
         last_word = F.col("end") + search.words - 1
-        return (
+        shortest = materialize(
             stack(checked.where(F.isnull("hash")), verbatim)
             .where(F.col("source") != F.col("key"))
             .select("key", F.col("first").alias("start"), last_word.alias("end"), "source", "shift")
         )
+        return extended(shortest, stack(proposed, shortest))
+
+    def searched() -> DataFrame:
+        return verified(materialize_outcome(spark, candidates))
 
     with overriding(spark, _SETTINGS):
-        return materialize_outcome(spark, verified)
+        return materialize_outcome(spark, searched)
 
 
 def _windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
@@ -394,6 +409,49 @@ def _compare(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterat
         )
 
 
+def _with_texts(places: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each ``key`` and ``source`` with their ``shifts``, both texts and what is ``cut`` so far."""
+    shifts = F.collect_set("shift").alias("shifts")
+    pairs = places.where(F.isnotnull("source")).groupBy("key", "source").agg(shifts)
+    cut = merged_spans(F.collect_set(span(F.col("start"), F.col("end")))).alias("cut")
+    return (
+        materialize(pairs.join(found.groupBy("key").agg(cut), "key", "left"))
+        .join(texts.toDF("key", "ours"), "key")
+        .join(texts.toDF("source", "theirs"), "source")
+    )
+
+
+def _shingles_by_text(texts: pa.Array, search: PassageSearch) -> list[np.ndarray]:
+    distinct = texts.dictionary_encode()
+    hashes, counts = shingle_hashes(distinct.dictionary, search.shingle_words)
+    pieces = np.split(hashes, np.cumsum(counts)[:-1])
+    return [pieces[index] for index in distinct.indices.to_pylist()]
+
+
+def _compare_texts(
+    batches: Iterator[pa.RecordBatch], search: PassageSearch
+) -> Iterator[pa.RecordBatch]:
+    """The word spans of any length in which a text repeats its source, unless cut already."""
+    for batch in small_batches(batches, "ours", _BATCH_BYTES):
+        sides = (_shingles_by_text(batch[side], search) for side in ("ours", "theirs"))
+        pairs = zip(*sides, batch["shifts"].to_pylist(), batch["cut"].to_pylist())
+        found, rest = [], search.shingle_words - 1
+        for row, (ours, theirs, shifts, cut) in enumerate(pairs):
+            uncut = np.ones(len(ours), bool)
+            for old in cut or ():
+                uncut[old["start"] : old["end"] - rest] = False
+            spans = similar_spans(ours, theirs, shifts, uncut, search.shingles, search.similarity)
+            found += [(row, start, end + rest, shift) for start, end, shift in spans]
+        rows, start, end, shift = np.array(found, np.int32).reshape(-1, 4).T
+        yield (
+            batch.select(["key", "source"])
+            .take(rows)
+            .append_column("start", pa.array(start))
+            .append_column("end", pa.array(end))
+            .append_column("shift", pa.array(shift))
+        )
+
+
 def _without(text: Column, spans: Column) -> Column:
     def remainder(pieces: Column) -> Column:
         starts = F.array_prepend(spans["end"], 0)

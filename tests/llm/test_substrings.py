@@ -129,6 +129,46 @@ def test_a_changed_passage_is_found_although_earlier_texts_hold_each_of_its_shin
     assert links <= {(n + 30, n) for n in range(30)} and len(links) >= 29
 
 
+def jaccard(ours: list[str], theirs: list[str]) -> float:
+    a, b = shingles(ours), shingles(theirs)
+    return len(a & b) / len(a | b)
+
+
+def repeated_words(ours: list[str], theirs: list[str]) -> set[int]:
+    """The words of all similar spans of 50 words or more that begin alike and end alike."""
+    places = itertools.product(range(len(ours) - 4), range(len(theirs) - 4))
+    alike = [(i, j) for i, j in places if ours[i : i + 5] == theirs[j : j + 5]]
+    found = set()
+    for (i, j), (k, m) in itertools.product(alike, reversed(alike)):
+        if min(k - i, m - j) >= 45 and not found.issuperset(range(i, k + 5)):
+            if jaccard(ours[i : k + 5], theirs[j : m + 5]) >= 0.8:
+                found.update(range(i, k + 5))
+    return found
+
+
+def cut_words(spark, texts: list[str]) -> dict[int, set[int]]:
+    cut = defaultdict(set)
+    for row in records(substrings.repeated_passages(documents(spark, list(enumerate(texts))))):
+        cut[row["doc_id"]].update(range(row["start"], row["end"]))
+    return cut
+
+
+def test_a_long_passage_is_cut_whole_across_a_change_of_several_words(spark):
+    # The passage's length, where it changes, how many words go and how many come.
+    changes = [(58, 28, 2, 2), (80, 40, 2, 2), (100, 47, 6, 6), (200, 170, 3, 3), (200, 8, 4, 4)]
+    changes += [(90, 44, 2, 5), (90, 44, 4, 0), (150, 130, 0, 6), (57, 28, 2, 2), (80, 35, 9, 9)]
+    passages = []
+    for seed, (length, at, old, new) in enumerate(changes * 3, 5000):
+        passage = fresh(seed, length)
+        passages += [passage, passage[:at] + [f"new{n}" for n in range(new)] + passage[at + old :]]
+    texts = [embedded(n + 1, passage) for n, passage in enumerate(passages)]
+    copies = range(1, len(texts), 2)
+    expected = {n: repeated_words(words_of(texts[n]), words_of(texts[n - 1])) for n in copies}
+    assert sum(len(expected[n]) == len(passages[n]) for n in copies) == 24
+    cut = cut_words(spark, texts)
+    assert sum(cut[n] != expected.get(n, set()) for n in range(len(texts))) == 0
+
+
 def test_a_passage_in_many_documents_is_not_reported_pair_by_pair(passages):
     shared = [row for row in passages if 120 <= row["doc_id"] < 160]
     assert sorted((row["doc_id"], row["source_id"]) for row in shared) == [
