@@ -329,8 +329,9 @@ def _votes(batch: pa.RecordBatch, search: PassageSearch) -> np.recarray:
     """Each window's passages, and those for which it votes that they also lie at some ``place``.
 
     They are the ones it shares with the earliest window of its min-hash. If that is the window
-    itself, the vote is that they are new. A passage that holds its min-hash twice abstains, since
-    repetitive text would point to another place at every word.
+    itself, the vote is that they are new. Repetitive text would point to another place at every
+    period, so the passages that hold their min-hash twice vote once per periodic run, in its first
+    window. The comparison of both texts as wholes then covers the run.
     """
     rows = pa.table(batch.select(["id", "digest", "source"])).flatten().to_pandas()
     doc = rows.reset_index().groupby(["id", "digest"])["index"].transform("min").to_numpy()
@@ -343,7 +344,8 @@ def _votes(batch: pa.RecordBatch, search: PassageSearch) -> np.recarray:
     first, their_first = ours["root"] - ours["back"], ours["root"] - theirs["back"]
     end = first + ours["width"]
     shared_end = np.minimum(end, their_first + theirs["width"])
-    again = np.flatnonzero(np.diff(row) == 0)
+    goes_on = (np.diff(row) == 0) & (np.diff(ours["root"]) < search.shingles)
+    again = 1 + np.flatnonzero(goes_on[:-1] & goes_on[1:])
     shared_end[again] = np.minimum(shared_end[again], ours["root"][again + 1] - search.shingles + 1)
     shared_end[(rows["digest"] == rows["source.digest"]).to_numpy()[row] & (shift != 0)] = 0
     columns = {

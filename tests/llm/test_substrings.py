@@ -4,6 +4,7 @@ import itertools
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
@@ -169,6 +170,36 @@ def test_a_long_passage_is_cut_whole_across_a_change_of_several_words(spark):
     assert sum(cut[n] != expected.get(n, set()) for n in range(len(texts))) == 0
 
 
+def shared_min_hashes(a: str, b: str) -> int:
+    both = pa.record_batch({"key": [0, 1], "text": [a, b]})
+    (windows,) = substrings._windows([both], substrings.PassageSearch())
+    return len(windows) - len(windows["hash"].unique())
+
+
+def test_a_changed_passage_of_repeated_lines_is_found(spark):
+    passages = []
+    for seed in range(6000, 6040):
+        passage = fresh(seed, 22) * 3
+        passages += [passage, passage[:33] + ["new"] + passage[34:]]
+    texts = [" ".join(passage) for passage in passages]
+    # Passages are compared if two min-hashes agree, which by chance fails for one of these pairs.
+    due = [n for n in range(1, len(texts), 2) if shared_min_hashes(texts[n - 1], texts[n]) >= 2]
+    assert len(due) == 39
+    cut = cut_words(spark, texts)
+    assert sum(cut[n] != set(range(66 * (n in due))) for n in range(len(texts))) == 0
+
+
+def test_a_periodic_run_votes_in_its_first_window_and_not_at_every_period():
+    search, size = substrings.PassageSearch(), substrings._WINDOW.itemsize
+    text = pa.record_batch({"key": [0], "text": [" ".join(fresh(6100, 22) * 50)]})
+    (windows,) = substrings._windows([text], search)
+    copy = {"id": 2, "digest": 2, "source": {"id": 1, "digest": 1}}
+    rows = [row | copy | {"theirs": row["windows"][:size]} for row in windows.to_pylist()]
+    votes = substrings._votes(pa.RecordBatch.from_pylist(rows), search)
+    cast = votes[votes.shared_first < votes.shared_end]
+    assert sum(cast.shift == 0) == search.hashes and len(cast) <= 2 * search.hashes
+
+
 def test_a_passage_in_many_documents_is_not_reported_pair_by_pair(passages):
     shared = [row for row in passages if 120 <= row["doc_id"] < 160]
     assert sorted((row["doc_id"], row["source_id"]) for row in shared) == [
