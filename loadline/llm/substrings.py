@@ -10,11 +10,15 @@ In a large corpus, that earliest window often belongs to an unrelated text with
 common. So where two min-hashes of a passage lead to different texts, it is also joined to the
 earliest passage that has both. Even that may be a text that shares only a part. Passages that
 collide under every hash function, yet match nothing so far, are therefore compared among themselves
-by a hash of all their shingles. So every verbatim repeat is found, and one with changes is found if
-its original is the first to have some two of its min-hashes together.
+by a hash of all their shingles. So every verbatim repeat is found.
 
 A long passage can be similar although its shortest parts are not. So two documents that met in
 any of these steps are also compared as wholes, for similar spans of any length.
+
+The earliest holders settle most repeats, but a passage may repeat only a later variant. What is
+still uncut among the passages with enough shared min-hashes is therefore compared with every
+earlier holder that could match it, in ever larger tiles, until it is cut or no holder is left.
+Verbatim copies count as one holder.
 """
 
 from collections.abc import Callable, Iterator
@@ -47,7 +51,7 @@ from loadline.llm.compact_windows import (
     shingle_hashes,
 )
 from loadline.llm.rows import KEY, attach, document_key, id_of, in_tiles
-from loadline.llm.similar_spans import similar_spans
+from loadline.llm.similar_spans import previous_places, similar_spans, telling_shingles
 from loadline.llm.text import (
     SPACE,
     WORD,
@@ -64,9 +68,12 @@ from loadline.workspace import materialize, materialize_outcome
 
 _PASSAGES = f"key {KEY}, source {KEY}, shift int, first int, end int"
 _SPANS = f"key {KEY}, source {KEY}, start int, end int, shift int"
+_SHINGLES = f"hash long, key {KEY}, at int, context long, uncut boolean, recurs boolean"
+_ASKED = f"hash long, key {KEY}, at int, holders long"
 _SPLIT_VOTE = "hash long, root int"
 _BATCH_BYTES = 2**20
 _EXCERPTS_PER_ROW = 256
+_TILE_GROWTH = 16
 
 _SETTINGS = {
     # Both the JVM and Python keep the buffers of their largest batch.
@@ -168,9 +175,7 @@ def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
 
     def candidates() -> DataFrame:
         windows = materialize(step(texts, _windows, f"hash long, key {KEY}, windows binary"))
-        # Most min-hashes occur once, and counting them is far cheaper than finding their earliest.
-        shared = materialize(windows.groupBy("hash").count().where("count > 1").select("hash"))
-        windows = materialize(windows.join(shared, "hash", "left_semi"))
+        windows = materialize(_shared(windows))
         votes = (
             _beside_earliest(windows, F.substring("windows", 1, _WINDOW.itemsize))
             .select("key.id", "key.digest", "hash", "windows", "source", "theirs")
@@ -202,8 +207,31 @@ def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
         )
         return extended(shortest, stack(proposed, shortest))
 
+    def shared_shingles(regions: DataFrame, found: DataFrame) -> DataFrame:
+        region = span(F.col("first"), F.col("end") + search.shingles - 1)
+        regions = regions.groupBy("key").agg(merged_spans(F.collect_set(region)).alias("region"))
+        marked = materialize(_with_cut(regions, found)).join(texts, "key")
+        return _shared(materialize(step(marked, _shingles, _SHINGLES)))
+
+    def with_other_holders(found: DataFrame, regions: DataFrame) -> DataFrame:
+        shingles = materialize_outcome(spark, lambda: shared_shingles(regions, found))
+        holders = materialize(_distinct_holders(shingles))
+        unsettled, met = materialize(_unsettled(shingles, holders)), 0
+        while not unsettled.isEmpty():
+            reach = max(met, 1) * _TILE_GROWTH
+            asked = materialize(step(_with_cut(unsettled, found), _telling, _ASKED))
+            places = materialize(_places_in_tile(asked, holders, met, reach))
+            if not places.isEmpty():
+                found = materialize(extended(found, places))
+            waiting = asked.where(F.col("holders") > reach)
+            unsettled, met = materialize(unsettled.join(waiting, "key", "left_semi")), reach
+        return found
+
     def searched() -> DataFrame:
-        return verified(materialize_outcome(spark, candidates))
+        proposed = materialize_outcome(spark, candidates)
+        is_region = F.isnull("colliding")
+        found = materialize_outcome(spark, lambda: verified(proposed.where(~is_region)))
+        return with_other_holders(found, proposed.where(is_region))
 
     with overriding(spark, _SETTINGS):
         return materialize_outcome(spark, searched)
@@ -231,6 +259,12 @@ def _windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterat
         yield pa.record_batch({"hash": minima[rows], "key": keys, "windows": packed})
 
 
+def _shared(rows: DataFrame) -> DataFrame:
+    """Stored rows whose ``hash`` recurs. Counting is far cheaper than finding the earliest."""
+    shared = materialize(rows.groupBy("hash").count().where("count > 1").select("hash"))
+    return rows.join(shared, "hash", "left_semi")
+
+
 def _beside_earliest(rows: DataFrame, place: Column) -> DataFrame:
     """Stored rows that share a ``hash``, with its earliest key (``source``) and place there."""
     first = F.min(F.struct(F.col("key").alias("source"), place.alias("theirs"))).alias("first")
@@ -267,11 +301,18 @@ def _by_two_hashes(split_votes: DataFrame, agreed: DataFrame) -> DataFrame:
 
 
 def _tally(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """Each document's agreements and, with a ``hash``, its split votes."""
+    """Each document's agreements, its regions and, with a ``hash``, its split votes."""
     for batch in whole_groups(batches, "digest"):
         votes, keys = _votes(batch, search), batch.select(["id", "digest"]).to_struct_array()
         both = _agreements(batch, keys, votes, search), _split_votes(batch, keys, votes)
-        yield from pa.concat_tables(both, promote_options="default").to_batches()
+        parts = *both, _regions(keys, votes, search)
+        yield from pa.concat_tables(parts, promote_options="default").to_batches()
+
+
+def _regions(keys: pa.Array, votes: np.recarray, search: PassageSearch) -> pa.Table:
+    """Runs of passages with enough min-hashes that other documents hold, whichever and wherever."""
+    doc, first, end = overlaps(votes.doc, votes.first, votes.end, 1, search.votes)
+    return pa.table({"key": keys.take(doc), "first": first, "end": end})
 
 
 def _agreements(
@@ -411,13 +452,27 @@ def _compare(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterat
         )
 
 
+def _with_cut(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Add the word spans that are ``cut`` so far from each ``key``."""
+    cut = merged_spans(F.collect_set(span(F.col("start"), F.col("end")))).alias("cut")
+    joined = rows.join(found.groupBy("key").agg(cut), "key", "left")
+    return joined.withColumn("cut", F.coalesce("cut", F.array()))
+
+
+def _uncut(shingles: int, cut: list[dict], search: PassageSearch) -> np.ndarray:
+    """Which of a text's first shingles have a word outside the spans that are cut."""
+    uncut = np.ones(shingles, bool)
+    for one in cut:
+        uncut[one["start"] : one["end"] - search.shingle_words + 1] = False
+    return uncut
+
+
 def _with_texts(places: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
     """Each ``key`` and ``source`` with their ``shifts``, both texts and what is ``cut`` so far."""
     shifts = F.collect_set("shift").alias("shifts")
     pairs = places.where(F.isnotnull("source")).groupBy("key", "source").agg(shifts)
-    cut = merged_spans(F.collect_set(span(F.col("start"), F.col("end")))).alias("cut")
     return (
-        materialize(pairs.join(found.groupBy("key").agg(cut), "key", "left"))
+        materialize(_with_cut(pairs, found))
         .join(texts.toDF("key", "ours"), "key")
         .join(texts.toDF("source", "theirs"), "source")
     )
@@ -439,9 +494,7 @@ def _compare_texts(
         pairs = zip(*sides, batch["shifts"].to_pylist(), batch["cut"].to_pylist())
         found, rest = [], search.shingle_words - 1
         for row, (ours, theirs, shifts, cut) in enumerate(pairs):
-            uncut = np.ones(len(ours), bool)
-            for old in cut or ():
-                uncut[old["start"] : old["end"] - rest] = False
+            uncut = _uncut(len(ours), cut, search)
             spans = similar_spans(ours, theirs, shifts, uncut, search.shingles, search.similarity)
             found += [(row, start, end + rest, shift) for start, end, shift in spans]
         rows, start, end, shift = np.array(found, np.int32).reshape(-1, 4).T
@@ -454,6 +507,89 @@ def _compare_texts(
         )
 
 
+def _shingles(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
+    """The shingles of each ``region``, with a hash of all the passages that hold them."""
+    for batch in small_batches(batches, "text", _BATCH_BYTES):
+        hashes, counts = shingle_hashes(batch["text"], search.shingle_words)
+        starts, doc = starts_of(counts), np.arange(len(batch)).repeat(counts)
+        uncut = [_uncut(n, cut, search) for n, cut in zip(counts, batch["cut"].to_pylist())]
+        first, end = map(np.asarray, batch["region"].flatten().flatten())
+        at = ranges(starts.repeat(batch["region"].value_lengths().to_numpy()) + first, end - first)
+        doc = doc[at]
+        left = np.maximum(at - search.shingles + 1, starts[doc])
+        right = np.minimum(at + search.shingles, (starts + counts)[doc])
+        before, after = passage_sums(hashes, left, at - left), passage_sums(hashes, at, right - at)
+        in_text = pd.Series(hashes[at] + doc.astype(np.uint64))
+        yield pa.record_batch(
+            {
+                "hash": hashes[at].view(np.int64),
+                "key": batch["key"].take(doc),
+                "at": (at - starts[doc]).astype(np.int32),
+                "context": (scramble(before) + after).view(np.int64),
+                "uncut": np.concatenate(uncut)[at],
+                "recurs": in_text.duplicated(keep=False).to_numpy(),
+            }
+        )
+
+
+def _distinct_holders(shingles: DataFrame) -> DataFrame:
+    """Each ``source`` that is the first to have a shingle in some context, and its place there."""
+    place = F.struct(F.col("key").alias("source"), F.col("at").alias("theirs"))
+    earliest = shingles.groupBy("hash", "context").agg(F.min(place).alias("first"))
+    return earliest.groupBy("hash", "first.source").agg(F.min("first.theirs").alias("theirs"))
+
+
+def _places_in_tile(asked: DataFrame, holders: DataFrame, first: int, end: int) -> DataFrame:
+    """Where earlier texts hold the asked shingles, if their turn lies in [first, end).
+
+    The turns of n holders are spread over [0, n). A source takes the same share of that range for
+    all its shingles, so that a document meets few sources in the first tiles.
+    """
+    turn = F.pmod(F.col("source.digest"), 2**32) / 2**32 * F.col("holders")
+    wanted = asked.select("hash", "holders").distinct()
+    tile = materialize(holders.join(wanted, "hash").where((first <= turn) & (turn < end)))
+    return (
+        asked.join(tile.drop("holders"), "hash")
+        .where(F.col("source") < F.col("key"))
+        .select("key", "source", (F.col("at") - F.col("theirs")).alias("shift"))
+        .distinct()
+    )
+
+
+def _unsettled(shingles: DataFrame, holders: DataFrame) -> DataFrame:
+    """The ``known`` shingles of each document in which an earlier one's shingle is still uncut."""
+    counts = holders.groupBy("hash").agg(F.min("source").alias("source"), F.count("*").alias("n"))
+    counted = materialize(
+        shingles.join(materialize(counts), "hash")
+        .withColumn("holders", F.when(F.col("source") < F.col("key"), F.col("n")).otherwise(0))
+        .where("holders > 0 or recurs")
+        .select("key", "at", "hash", "holders", "uncut")
+    )
+    unsettled = materialize(counted.where("holders > 0 and uncut").select("key").distinct())
+    known = F.sort_array(F.collect_list(F.struct("at", "hash", "holders"))).alias("known")
+    return counted.join(unsettled, "key", "left_semi").groupBy("key").agg(known)
+
+
+def _telling(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
+    """The shingles with whose holders a document has yet to be compared."""
+    for batch in batches:
+        chosen = []
+        for known, cut in zip(batch["known"], batch["cut"].to_pylist()):
+            at, hashes, counts = map(np.asarray, known.values.flatten())
+            uncut = _uncut(at[-1] + 1, cut, search)
+            holders, previous = np.zeros(len(uncut), int), np.full(len(uncut), -1)
+            holders[at], previous[at] = counts, np.append(at, -1)[previous_places(hashes)]
+            telling = telling_shingles(holders, previous, uncut, search.shingles, search.similarity)
+            telling = telling[at]
+            telling[np.flatnonzero(telling)] = previous_places(hashes[telling]) < 0
+            chosen.append(telling)
+        owners = np.arange(len(batch)).repeat(batch["known"].value_lengths().to_numpy())
+        chosen = np.concatenate(chosen)
+        at, hashes, holders = batch["known"].flatten().filter(chosen).flatten()
+        keys = batch["key"].take(owners[chosen])
+        yield pa.record_batch({"hash": hashes, "key": keys, "at": at, "holders": holders})
+
+
 def _without(text: Column, spans: Column) -> Column:
     def remainder(pieces: Column) -> Column:
         starts = F.array_prepend(spans["end"], 0)

@@ -200,6 +200,18 @@ def test_a_periodic_run_votes_in_its_first_window_and_not_at_every_period():
     assert sum(cast.shift == 0) == search.hashes and len(cast) <= 2 * search.hashes
 
 
+def test_a_passage_is_found_that_repeats_only_a_later_variant(spark):
+    passages = []
+    for seed in range(7000, 7100):
+        first = fresh(seed, 56)
+        second = first[:20] + ["two", "new"] + first[22:]
+        third = second[:35] + ["more"] + second[36:]
+        assert jaccard(third, second) >= 0.8 > max(jaccard(second, first), jaccard(third, first))
+        passages += [first, second, third]
+    cut = cut_words(spark, [" ".join(passage) for passage in passages])
+    assert sum(cut[n] != set(range(56 * (n % 3 == 2))) for n in range(len(passages))) == 0
+
+
 def test_a_passage_in_many_documents_is_not_reported_pair_by_pair(passages):
     shared = [row for row in passages if 120 <= row["doc_id"] < 160]
     assert sorted((row["doc_id"], row["source_id"]) for row in shared) == [
