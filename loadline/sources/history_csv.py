@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from loadline import schemas
 from loadline.functions.basics import all_of, computed_once, finite, nonempty
-from loadline.operators.ordered import sum_before
+from loadline.operators.ordered import sum_before, total_before
+from loadline.operators.skew import SLICE
 from loadline.session import parallelism
 from loadline.sources.uploads import upload_id
 from loadline.workspace import materialize
@@ -55,12 +56,28 @@ def under_header(byte_order_mark: bool = False) -> list[Column]:
 
 
 def daily_records(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered records of each ``work_date``'s file as they are stored, headers included."""
-    scan = spark.read.schema("value string, work_date string").text(path, wholetext=True)
-    records = F.regexp_extract_all("value", F.lit(r'((?:[^"\n]++|"[^"]*+")*+)\n'))
-    return scan.select("work_date", F.posexplode(records).alias("index", "record_text")).select(
-        F.col("work_date").cast("date"),
-        (F.col("index") + 1).cast("bigint").alias("record_no"),
+    """The numbered records of each ``work_date``'s exported file as stored, headers included.
+
+    Files are read as lines, in splits. A line after an odd number of quotes continues a record.
+    """
+
+    def before_in_file(rows: DataFrame, weight: Column, name: str) -> DataFrame:
+        by_split = rows.withColumn(SLICE, F.col("_split_start"))
+        return total_before(by_split, ["_file"], ["_read_order"], weight, name)
+
+    lines = _locate(spark.read.text(path, lineSep="\n"))
+    lines = before_in_file(lines, F.regexp_count("value", F.lit('"')), "_quotes")
+    opens = 1 - F.col("_quotes") % 2
+    lines = before_in_file(materialize(lines), opens, "_opened")
+    in_order = F.sort_array(F.collect_list(F.struct("_read_order", "value")))["value"]
+    records = lines.groupBy("_file", (F.col("_opened") + opens).alias("record_no"))
+    records = records.agg(F.array_join(in_order, "\n").alias("record_text"))
+    # The line reader drops the byte order mark with which every exported file begins.
+    mark = F.when(F.col("record_no") == 1, "\ufeff").otherwise("")
+    date = F.regexp_extract("_file", r"/work_date=([^/]*)/[^/]*\z", 1)
+    return records.withColumn("record_text", F.concat(mark, "record_text")).select(
+        date.try_cast("date").alias("work_date"),
+        "record_no",
         F.substring_index("record_text", ",", 1).try_cast("bigint").alias("driver_id"),
         "record_text",
     )

@@ -9,6 +9,8 @@ from loadline.jobs import history, training
 from loadline.models.store import ModelStore
 from loadline.operators.history import label_days
 from loadline.plans.history.queries import simulate_history, spreadsheet_history_export
+from loadline.session import overriding
+from loadline.sources import history_csv
 from loadline.sources.history_csv import HEADER_LINE, read_training_csv, read_training_history
 from tests.support import day, table, tuples
 
@@ -48,6 +50,24 @@ def test_each_date_gets_one_file_with_a_byte_order_mark(spark, tmp_path, empty_d
     assert spreadsheet_history_export(spark, str(empty_dir)).isEmpty()
 
 
+def test_a_file_is_read_back_in_splits_that_may_end_within_quotes(spark, tmp_path, monkeypatch):
+    stored, store = [], history_csv.materialize
+
+    def watched(rows):
+        stored.append(store(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(history_csv, "materialize", watched)
+    fields = [*FIELDS.items(), ('"\n\n' * 200, '"' + '""\n\n' * 200 + '"')] * 3
+    days = [dict(driver_id=n, work_date=day(0), career=one[0]) for n, one in enumerate(fields)]
+    with overriding(spark, {"spark.sql.files.maxPartitionBytes": "512"}):
+        result = history.export_by_date(table(spark, "driver_history", days), str(tmp_path))
+    assert tuples(result.rows) == [(day(0), 1, None, "\ufeff" + HEADER_LINE)] + [
+        (day(0), n + 2, n, f"{n},{day(0)},{text},,,,,,,,,,,") for n, (_, text) in enumerate(fields)
+    ]
+    assert stored and stored[0].select("_split_start").distinct().count() > 5
+
+
 def test_simulated_days_follow_their_rules_repeat_and_train_a_model(spark, tmp_path, empty_dir):
     listed = [{"driver_id": who} for who in (None, 0, 5, *range(5, 1505, 5))]
     roster, start = table(spark, "roster", listed), datetime.date(2025, 1, 1)
