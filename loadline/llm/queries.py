@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loadline.frames import spread
 from loadline.llm import (
     decontamination,
+    embedding_dedup,
     language_model,
     mixing,
     quality,
@@ -13,7 +14,9 @@ from loadline.llm import (
     sharding,
     simhash,
     substrings,
+    token_alignment,
     urls,
+    vocabularies,
 )
 
 # Sources take these weights in turn, and together make up this many times the corpus.
@@ -21,6 +24,8 @@ MIX_WEIGHTS = (5, 2, 1)
 MIX_EPOCHS = 1.5
 MIX_MAX_EPOCHS = 2
 
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+
 URL_RULES = (
     urls.Rule(urls.ALLOW, "org", "/"),
     urls.Rule(urls.BLOCK, "example.org", "/es/"),
@@ -124,3 +129,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     planned = mixing.plan_mix(read_documents(spark, data_dir), weight, MIX_EPOCHS, MIX_MAX_EPOCHS)
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
+
+
+def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, and the smallest id that they reach."""
+    return embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How the tokens of ALIGNED_TOKENIZERS line up in each document, and a digest of it."""
+    a, b = (vocabularies.load(name, tokenizer_dir) for name in ALIGNED_TOKENIZERS)
+    aligned = token_alignment.align_documents(read_documents(spark, data_dir), a, b)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
