@@ -6,13 +6,13 @@ their districts has, never a parcel. See ``greedy`` for how the blocks are broug
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadline.operators.skew import SLICE, hot_keys, with_slice
@@ -31,31 +31,30 @@ _FEWEST_ENTRIES = 1000
 
 @dataclass(frozen=True)
 class Blocks:
-    """Entries with their BLOCK. No plan lies in more than ``longest_chain`` blocks.
+    """Entries with their BLOCK: divided plans lie in ``ranges`` blocks, others in ``packed`` ones.
 
-    A ledger has a line per block, ``lap`` and pool, with its ``pool_size`` and the parcels that
-    ``others``, the other blocks, have asked for by then.
+    A ledger has a line per block, ``lap`` and pool. It holds the ``pool_size``, the parcels that
+    were ``asked`` for in all earlier turns, and those that the block ``wanted`` when last played.
     """
 
     entries: DataFrame
     scope: tuple[str, ...]
     laps: int
-    longest_chain: int
+    ranges: int
+    packed: int
     tasks: int
 
-    def demands(self, ledger: DataFrame) -> DataFrame:
-        """Add to each line what its block ``wanted``, and what it took to be asked for before."""
+    def only(self, condition: Column) -> "Blocks":
+        return replace(self, entries=self.entries.where(condition))
+
+    def replay(self, ledger: DataFrame) -> DataFrame:
+        """The lines with what is ``wanted`` now, its ``change``, and the demand ``assumed``."""
         scope = self.scope
 
         def play(entries: pa.Table, lines: pa.Table) -> pa.Table:
-            return pa.concat_tables(
-                lap.lines.append_column("assumed", [lap.assumed]).append_column(
-                    "wanted", [_totals(lap.pool, lap.wanted, len(lap.lines))]
-                )
-                for lap in _laps(entries, lines, scope)
-            )
-
-        added = {"assumed": "bigint", "wanted": "bigint"}
+            return pa.concat_tables(lap.lines for lap in _laps(entries, lines, scope))
+
+        added = {"assumed": "bigint", "change": "bigint"}
         return self._apply(ledger, play, dict(ledger.dtypes) | added)
 
     def claims(self, ledger: DataFrame) -> DataFrame:
@@ -77,6 +76,10 @@ class Blocks:
         return entries.cogroup(lines).applyInArrow(play, ddl(columns))
 
 
+def plan_of(scope: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *scope)
+
+
 def in_blocks(entries: DataFrame, scope: Sequence[str] = ()) -> Blocks:
     """Cut large plans into ranges of ``roster_seq``, about one per core, and pack the others.
 
@@ -84,27 +87,27 @@ def in_blocks(entries: DataFrame, scope: Sequence[str] = ()) -> Blocks:
     numbers, which saves a call into Python for each little depot.
     """
     spark = entries.sparkSession
-    count, laps = entries.agg(F.count("*"), F.max("laps")).first()
+    count, laps = entries.agg(F.count("*"), F.greatest(F.max("laps"), F.lit(1))).first()
     limit = min(max(math.ceil(count / parallelism(spark)), _FEWEST_ENTRIES), block_entries(spark))
-    blocks = max(math.ceil(count / limit), 1)
-    plan = F.xxhash64(F.lit(0), *scope)
-    block, large, is_large = -1 - F.pmod(plan, F.lit(blocks)), count, F.lit(True)
-    if scope and blocks > 1:
+    plan, large, is_large = plan_of(scope), count * (count > limit), F.lit(True)
+    if scope and large:
         sizes = hot_keys(entries.select(plan.alias("plan")), "plan", limit)
         large, is_large = sum(sizes.values()), plan.isin(*sizes)
-    if (ranges := max(math.ceil(large / limit), 1)) > 1:
+    ranges, packed = math.ceil(large / limit), math.ceil((max(count, 1) - large) / limit)
+    block = (-1 - F.pmod(plan, F.lit(max(packed, 1)))).cast("int")
+    if ranges:
         entries = with_slice(entries, "roster_seq", ranges, among=is_large)
         block = F.when(is_large, F.col(SLICE)).otherwise(block)
-    tasks = max(min(2 * blocks - 1, parallelism(spark)), count // 100_000)
-    return Blocks(entries.withColumn(BLOCK, block).drop(SLICE), (*scope,), laps or 1, ranges, tasks)
+    tasks = max(min(2 * (ranges + packed) - 1, parallelism(spark)), count // 100_000)
+    entries = entries.withColumn(BLOCK, block).drop(SLICE)
+    return Blocks(entries, (*scope,), laps, ranges, packed, tasks)
 
 
 class _Lap(NamedTuple):
-    """A lap's ledger lines, and its edges from entries to pools in the order of their turns."""
+    """A lap's ledger lines as played, and its edges from entries to pools, turn by turn."""
 
     number: int
     lines: pa.Table
-    assumed: np.ndarray
     entry: np.ndarray
     pref: np.ndarray
     pool: np.ndarray
@@ -113,9 +116,13 @@ class _Lap(NamedTuple):
 
 
 def _laps(entries: pa.Table, ledger: pa.Table, scope: Sequence[str]) -> Iterator[_Lap]:
-    """Play all turns of a lap at once, and again as long as another pool turns out to run dry."""
+    """Play all turns of a lap at once, and again as long as another pool turns out to run dry.
+
+    Play starts at the ledger's first lap; any earlier ones are final.
+    """
     ledger = ledger.sort_by([(name, "ascending") for name in ("lap", *scope, "district")])
-    pools = ledger.filter(pc.field("lap") == 1)
+    first, last = (lap or 1 for lap in pc.min_max(ledger["lap"]).as_py().values())
+    pools = ledger.filter(pc.field("lap") == first)
     order = pc.sort_indices(entries["roster_seq"]).to_numpy()
     lists = entries["districts"].take(order).combine_chunks()
     turn = pc.list_parent_indices(lists).to_numpy()
@@ -127,18 +134,22 @@ def _laps(entries: pa.Table, ledger: pa.Table, scope: Sequence[str]) -> Iterator
 
     own_choices, rivals = _sums_before(entry), _sums_before(pool)
     laps, per_lap = (entries[name].to_numpy()[entry] for name in ("laps", "per_lap"))
-    asked = np.zeros(len(pools), np.int64)
-    for number in range(1, (pc.max(ledger["lap"]).as_py() or 1) + 1):
-        lines = ledger.slice((number - 1) * len(pools), len(pools))
-        assumed = asked + lines["others"].to_numpy()
+    own_changes = np.zeros(len(pools), np.int64)
+    for number in range(first, last + 1):
+        lines = ledger.slice((number - first) * len(pools), len(pools))
+        assumed = lines["asked"].to_numpy() + own_changes
         available = stock = np.maximum(lines["pool_size"].to_numpy() - assumed, 0)[pool]
         while True:
             wanted = np.maximum(per_lap * (laps >= number) - own_choices(available), 0)
             hoped, available = np.minimum(wanted, available), np.maximum(stock - rivals(wanted), 0)
             if (hoped <= available).all():
                 break
-        yield _Lap(number, lines, assumed, entry, pref, pool, wanted, available)
-        asked = asked + _totals(pool, wanted, len(pools))
+        totals = _totals(pool, wanted, len(pools))
+        change = totals - lines["wanted"].to_numpy()
+        played = {"wanted": totals, "assumed": assumed, "change": change}
+        lines = pa.table(dict(zip(lines.column_names, lines.columns)) | played)
+        yield _Lap(number, lines, entry, pref, pool, wanted, available)
+        own_changes += change
 
 
 def _claims(entries: pa.Table, lap: _Lap) -> pa.Table:

@@ -2,26 +2,33 @@
 
 Entries act in turn, and each fills up from its districts in order of preference. What one gets
 depends on all before it, across districts, so no single window can express it. Instead the roster
-is cut into consecutive blocks that are played side by side, each on an assumption of what the
-others ask of every pool before its turn. A running total over the blocks then shows what they
-really asked for, and the next pass starts from that.
+is cut into consecutive blocks that are played side by side, each on an assumption of what was
+asked of every pool before its turn.
 
-Every pass puts at least the next turn of a block right, so the passes end. Once the totals change
-nobody's share, each block has played exactly as it would have in one long sequence.
+The assumptions are then corrected by delta iteration. What a block wants more or less than before
+is added to the later turns at the same pool. Only a block whose share of some pool changes by that
+is stale, and only stale blocks are played again. The turns before the first stale one and the plans
+without any are final and leave the loop; a plan that lies in one block never enters it.
+
+Every pass puts at least the first stale turn right, so the passes end. Once nobody's share changes,
+each block has played exactly as it would have in one long sequence.
 """
 
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadline.operators.blocks import BLOCK, Blocks, in_blocks
+from loadline.frames import stack
+from loadline.operators.blocks import BLOCK, Blocks, in_blocks, plan_of
 from loadline.operators.ordered import sum_before
-from loadline.workspace import materialize
+from loadline.workspace import materialize_measured
 
 log = logging.getLogger(__name__)
 
+_TURN = ("lap", BLOCK)
+
 
 def claim_in_turn(
     entries: DataFrame,
@@ -40,40 +47,55 @@ def claim_in_turn(
     per_lap = F.col("capacity") if per_lap is None else per_lap
     able = entries.where((F.col("capacity") > 0) & (F.size("districts") > 0))
     blocks = in_blocks(able.withColumns({"laps": F.lit(laps), "per_lap": per_lap}), scope)
-    ledger = _first_ledger(blocks, pools)
-    return blocks.claims(_settled(blocks, ledger) if blocks.longest_chain > 1 else ledger)
+    is_undivided, ledgers = F.col(BLOCK) < 0, []
+    if blocks.packed:
+        ledgers.append(_first_ledger(blocks.only(is_undivided), pools))
+    if blocks.ranges:
+        divided = blocks.only(~is_undivided)
+        ledgers.append(_settled(divided, _first_ledger(divided, pools)))
+    return blocks.claims(stack(*ledgers))
 
 
 def _first_ledger(blocks: Blocks, pools: DataFrame) -> DataFrame:
-    """Assume that the others ask only for what is certain: the first lap's first choices."""
+    """Assume that in every lap everybody asks for their first choice, and for nothing else."""
     pool = [*blocks.scope, "district"]
-    certain = F.sum(F.expr("if(pos = 0 and laps > 0, per_lap, 0)"))
     return (
         blocks.entries.select("*", F.posexplode("districts").alias("pos", "district"))
         .groupBy(BLOCK, *pool)
-        .agg(certain.alias("certain"))
+        .agg(F.sum(F.expr("if(pos = 0 and laps > 0, per_lap, 0)")).alias("wanted"))
         .join(pools, pool)
-        .select(BLOCK, *pool, "pool_size", sum_before("certain", pool, [BLOCK]).alias("others"))
-        .withColumn("lap", F.explode(F.sequence(F.lit(1), F.lit(max(blocks.laps, 1)))))
+        .withColumn("lap", F.explode(F.sequence(F.lit(1), F.lit(blocks.laps))))
+        .withColumn("asked", sum_before("wanted", pool, _TURN))
     )
 
 
 def _settled(blocks: Blocks, ledger: DataFrame) -> DataFrame:
+    """The ledger in which every line has what was really ``asked`` before its turn."""
+
     def share(asked_before: str) -> Column:
         return F.least("wanted", F.greatest(F.col("pool_size") - F.col(asked_before), F.lit(0)))
 
-    asked = sum_before("wanted", [*blocks.scope, "district"], ["lap", BLOCK])
-    # The first turn is right from the start.
-    for passes in range(1, blocks.laps * blocks.longest_chain):
-        seen = Observation()
-        ledger = materialize(
-            blocks.demands(ledger)
-            .withColumn("asked", asked)
-            .observe(seen, F.count_if(share("assumed") != share("asked")).alias("wrong"))
-            .withColumn("others", F.col("others") + F.col("asked") - F.col("assumed"))
-            .select(*ledger.columns)
+    turn, plan, columns = F.struct(*_TURN), plan_of(blocks.scope), ledger.columns
+    asked = F.col("asked") + sum_before("change", [*blocks.scope, "district"], _TURN)
+    is_wrong = share("assumed") != share("asked")
+    final, lines = [], blocks.replay(ledger)
+    while True:
+        ledger, stale = materialize_measured(
+            lines.withColumn("asked", asked).drop("change"),
+            blocks=F.collect_set(F.when(is_wrong, F.col(BLOCK))),
+            plans=F.collect_set(F.when(is_wrong, plan)),
+            first=F.min(F.when(is_wrong, turn)),
+        )
+        log.info("%d of %d blocks have a changed share", len(stale["blocks"]), blocks.ranges)
+        # Nobody comes after the last turn, so it need not be played to find what it wants.
+        if not stale["blocks"] or tuple(stale["first"]) == (blocks.laps, blocks.ranges - 1):
+            return stack(*final, ledger).select(*columns)
+
+        first = F.struct(*(F.lit(stale["first"][name]).alias(name) for name in _TURN))
+        is_open = (turn >= first) & plan.isin(stale["plans"])
+        is_stale = F.col(BLOCK).isin(stale["blocks"])
+        final.append(ledger.where(~is_open))
+        lines = stack(
+            ledger.where(is_open & ~is_stale).withColumn("change", F.lit(0)),
+            blocks.only(is_stale).replay(ledger.where(is_open & is_stale).select(*columns)),
         )
-        log.info("Pass %d over the roster changed %d shares", passes, seen.get["wrong"])
-        if not seen.get["wrong"]:
-            break
-    return ledger

@@ -1,118 +1,232 @@
 """Claims that move as many parcels as coverage and capacities allow: a bipartite maximum flow.
 
-Entries that cover the same districts are interchangeable, so they are merged into one team first.
-That leaves a district with one row per distinct coverage, however many couriers work there.
-
-The method is push-relabel in synchronous pulses (Goldberg and Tarjan, 1988), each two windows over
-the table of teams and districts. Every team books all its capacity somewhere. A district with
-parcels to spare has level 0, and any other is one above the lowest district that one of the teams
-booked there could move to. An overbooked district sends its excess down that way. Levels never
-overstate the distance to a spare parcel, so nothing crosses a level that no district has. Once all
-excess lies above such a gap, no plan is larger.
+Every entry books all its capacity somewhere, so a district is overbooked or has parcels to spare.
+The plan is a largest one once no chain of moved bookings leads from an excess to a spare parcel.
+
+The method is push-relabel over regions (Shekhovtsov and Hlaváč, 2013). Entries are dealt into
+blocks, and blocks only talk through one line of sums per district. A round has three steps:
+
+1. Discharge. Each block gets a part of every excess and of every spare, and moves its own bookings
+   along chains of any length to even them out. What it cannot place goes one level down.
+2. Global relabelling. A breadth-first search over all blocks gives every district its exact level:
+   the number of blocks that a chain to a spare parcel passes through. A second search runs with it
+   and marks what an excess can reach.
+3. Retirement. Only a district that both searches find can still change the plan. All others drop
+   out, whole coverage zones among them, and the rest is dealt into fewer blocks.
 """
 
 import itertools
 import logging
+import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from loadline.frames import stack
+from loadline.functions.basics import or_else
+from loadline.operators.blocks import BLOCK
+from loadline.operators.bookings import UNREACHED, Bookings
 from loadline.operators.ordered import sum_before, total_before
-from loadline.operators.skew import lookup
-from loadline.workspace import materialize
+from loadline.operators.skew import SLICE
+from loadline.workspace import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 
-_PULSES_PER_WRITE = 4
+# Larger blocks hold longer chains and so need fewer rounds. One of this size takes about a second.
+REGION_ENTRIES = 50_000
 
+_BOTTOMLESS = 2**60
+_EDGE = ("roster_seq", "driver_id", "capacity", "district", "booked")
 
-def claim_most(entries: DataFrame, pools: DataFrame) -> DataFrame:
-    """Claims of a largest plan, which depends on the stored entries and the pools alone.
 
-    In every district they cover the lowest slots.
+def claim_most(
+    entries: DataFrame, pools: DataFrame, region_entries: int = REGION_ENTRIES
+) -> DataFrame:
+    """Claims of a largest plan, which cover the lowest slots of every district.
+
+    Which largest plan it is follows from the arguments alone, never from the cluster.
     """
-    team = F.unhex(F.md5(F.to_json(F.sort_array("districts"))))
-    members = entries.where(F.col("capacity") > 0).withColumn("team", team)
-    edges = _first_bookings(members, pools)
-    for pulses in itertools.count(_PULSES_PER_WRITE, _PULSES_PER_WRITE):
-        for _ in range(_PULSES_PER_WRITE):
-            edges = _pulse(edges)
-        seen = Observation()
-        lowest_excess = F.min(F.when(F.col("excess") > 0, F.col("level"))).alias("excess")
-        edges = materialize(edges.observe(seen, F.collect_set("level").alias("all"), lowest_excess))
-        lowest, levels = seen.get["excess"], set(seen.get["all"])
-        if lowest is None or not levels.issuperset(range(lowest)):
-            log.info("The plan was a largest one after %d pulses", pulses)
-            return _member_claims(members, edges.where(F.col("booked") > 0))
-
-
-def _first_bookings(members: DataFrame, pools: DataFrame) -> DataFrame:
-    """Each team spreads its capacity by how many parcels its districts have per bidder."""
-    by_team, by_district = Window.partitionBy("team"), Window.partitionBy("district")
-    bid = F.ceil(F.col("capacity") / F.col("choices"))
-    appeal = F.ceil(1000 * F.col("pool_size") / F.sum(bid).over(by_district))
-    before, total = sum_before("appeal", ["team"], ["district"]), F.sum("appeal").over(by_team)
-    bounds = before, before + F.col("appeal")
-    start, end = (F.floor(F.col("capacity") * (bound / total)) for bound in bounds)
+    booked = _largest_bookings(entries, pools, region_entries).where(F.col("booked") > 0)
+    queued = total_before(
+        booked.withColumnRenamed(BLOCK, SLICE), ["district"], ["roster_seq"], "booked", "skipped"
+    )
+    granted = F.least("booked", F.col("pool_size") - F.col("skipped"))
+    return queued.where(granted > 0).select(
+        *_EDGE[:-1], "skipped", granted.cast("int").alias("parcels")
+    )
+
+
+def district_slack(
+    entries: DataFrame, pools: DataFrame, region_entries: int = REGION_ENTRIES
+) -> DataFrame:
+    """What holds for each covered ``district`` across all largest plans.
+
+    It ``is_short`` if some largest plan leaves one of its parcels, and ``has_room`` if one more
+    parcel there would allow a larger plan.
+    """
+    edges = _largest_bookings(entries, pools, region_entries)
+    blocks = _blocks_for(entries.count(), region_entries)
+    lines = _relabelled(edges.withColumnRenamed("pool_size", "stock"), blocks)
+    marks = F.isnotnull("level").alias("is_short"), F.col("reached").alias("has_room")
+    return lines.select("district", *marks).distinct()
+
+
+def _largest_bookings(entries: DataFrame, pools: DataFrame, region_entries: int) -> DataFrame:
+    """All edges with what is ``booked`` on them in the end, their first BLOCK and ``pool_size``."""
+    first_blocks = blocks = _blocks_for(entries.count(), region_entries)
+    edges = (
+        entries.where(F.col("capacity") > 0)
+        .select("*", F.posexplode("districts").alias("pos", "district"))
+        .withColumn("booked", F.expr("bigint(if(pos = 0, capacity, 0))"))
+        .select(*_EDGE, _block(blocks))
+    )
+    lines, settled = _first_shares(edges, pools), []
+    while True:
+        schema = edges.select("*", F.expr("0L AS pool_size"), F.expr("0L AS stock")).schema
+        edges = materialize(_per_block(edges, lines, blocks, _discharge, schema))
+        # Within a single block, a discharge has followed every chain there is.
+        if blocks == 1:
+            break
+        labelled, open_entries = _judged(edges, _relabelled(edges, blocks))
+        log.info("%d entries can still improve the plan", open_entries)
+        if not open_entries:
+            break
+        settled.append(labelled.where("not is_open"))
+        blocks = _blocks_for(open_entries, region_entries)
+        still_open = labelled.where("is_open").withColumn(BLOCK, _block(blocks))
+        edges, lines = still_open.select(*_EDGE, BLOCK), _shares(still_open)
+    return stack(*settled, edges).select(*_EDGE, "pool_size", _block(first_blocks))
+
+
+def _judged(edges: DataFrame, lines: DataFrame) -> tuple[DataFrame, int]:
+    """The edges with their labels and ``is_open``, and the number of entries that have open ones.
+
+    An entry stays if it has a booking that can move between two districts that both searches found.
+    """
+    entry, is_found = Window.partitionBy("roster_seq"), F.isnotnull("level") & F.col("reached")
+    found, booked = (F.when(is_found, F.col(name)) for name in ("district", "booked"))
+    first, last = F.min(found).over(entry), F.max(found).over(entry)
+    is_open = is_found & (first < last) & (F.sum(booked).over(entry) > 0)
+    labelled, counted = materialize_measured(
+        edges.join(lines.drop("stock"), [BLOCK, "district"]).withColumns(
+            {"is_open": is_open, "is_first": F.col("district") == first}
+        ),
+        entries=F.count_if(F.col("is_open") & F.col("is_first")),
+    )
+    return labelled, counted["entries"]
+
+
+def _blocks_for(entries: int, region_entries: int) -> int:
+    return max(math.ceil(entries / region_entries), 1)
+
+
+def _block(blocks: int) -> Column:
+    return F.pmod(F.xxhash64("roster_seq"), F.lit(blocks)).alias(BLOCK)
+
+
+def _part_of(amount: Column, weight: Column) -> Column:
+    """A line's whole-numbered part of its district's ``amount``. The parts add up exactly."""
+    total = F.greatest(F.sum(weight).over(Window.partitionBy("district")), F.lit(1))
+    before = sum_before(weight, ["district"], [BLOCK])
+    return F.floor(amount * ((before + weight) / total)) - F.floor(amount * (before / total))
+
+
+def _first_shares(edges: DataFrame, pools: DataFrame) -> DataFrame:
+    """Lines that divide each pool by the capacity that covers it in each block."""
     return (
-        members.select("team", "capacity", F.size("districts"), F.explode("districts"))
-        .toDF("team", "capacity", "choices", "district")
-        .groupBy("team", "choices", "district")
-        .agg(F.sum("capacity").alias("capacity"))
-        .join(pools, "district")
-        .withColumn("appeal", appeal)
-        .select("team", "district", "pool_size", (end - start).alias("booked"))
-        .withColumns({"level": F.lit(0), "excess": F.lit(0), "leaving": F.lit(0)})
-        .withColumn("is_refuge", F.lit(False))
+        edges.groupBy(BLOCK, "district")
+        .agg(F.sum("capacity").alias("covering"), F.sum("booked").alias("held"))
+        .join(pools, "district", "left")
+        .withColumns(dict.fromkeys(("pool_size", "stock"), or_else("pool_size", 0)))
+        .withColumn("excess", F.col("held") - _part_of(F.col("stock"), F.col("covering")))
+        .select(BLOCK, "district", "pool_size", "stock", "excess", F.lit(0).alias("level"))
     )
 
 
-def _pulse(edges: DataFrame) -> DataFrame:
-    """Teams move what was sent away and pick their next refuge; districts then judge anew."""
-    by_team, by_district = Window.partitionBy("team"), Window.partitionBy("district")
-    booked, excess, way_out = F.col("booked"), F.col("excess"), F.col("refuge.level")
-    arriving = F.when(F.col("is_refuge"), F.sum("leaving").over(by_team)).otherwise(0)
-    # Among equal levels a team draws by lot, weighted by the parcels to spare.
-    lot = F.pmod(F.xxhash64("team", "district", "excess"), 1024) + 1
-    choice = F.struct("level", (lot * F.least(excess, F.lit(-1))).alias("lot"), "district")
-    lowest_way_out = F.min(F.when(booked > 0, way_out)).over(by_district)
-    ahead = sum_before("booked", ["district"], ["refuge", "team"])
-    sent_away = F.greatest(F.least(booked, excess - ahead), F.lit(0))
+def _shares(edges: DataFrame) -> DataFrame:
+    """Lines for the open edges. An excess goes to the blocks that lead a level down from it.
+
+    A district's ``stock`` is what its retired bookings leave of the pool.
+    """
+    excess = F.col("excess")
+    weight = F.when(excess < 0, F.col("capacity")).when(F.col("leads"), F.col("booked"))
     return (
-        edges.withColumns(
-            {"booked": booked - F.col("leaving") + arriving, "refuge": F.min(choice).over(by_team)}
-        )
-        .withColumn("excess", F.sum("booked").over(by_district) - F.col("pool_size"))
-        .withColumn("level", F.when(excess < 0, 0).otherwise(lowest_way_out + 1))
-        .select(
-            *("team", "district", "pool_size", "booked", "level", "excess"),
-            F.when(way_out < F.col("level"), sent_away).otherwise(0).alias("leaving"),
-            (F.col("refuge.district") == F.col("district")).alias("is_refuge"),
-        )
+        edges.groupBy(BLOCK, "district", "pool_size", "excess", "level")
+        .agg(or_else(F.sum(weight), 0).alias("weight"), F.sum("booked").alias("held"))
+        .withColumn("stock", F.sum("held").over(Window.partitionBy("district")) - excess)
+        .withColumn("excess", _part_of(excess, F.col("weight")))
+        .drop("weight", "held")
     )
 
 
-def _member_claims(members: DataFrame, edges: DataFrame) -> DataFrame:
-    """Cut the bookings to the pools, and deal each team's parcels to its members in turn."""
-    granted = F.least("booked", F.col("pool_size") - F.col("skipped"))
-    shares = (
-        edges.withColumn("skipped", sum_before("booked", ["district"], ["team"]))
-        .withColumn("granted", granted)
-        .where(F.col("granted") > 0)
-        .withColumn("dealt", sum_before("granted", ["team"], ["district"]))
-        .groupBy("team")
-        .agg(F.collect_list(F.struct("district", "skipped", "granted", "dealt")).alias("shares"))
+def _relabelled(edges: DataFrame, blocks: int) -> DataFrame:
+    """Lines with the district's ``excess``, its ``level``, and whether an excess ``reached`` it.
+
+    The level is null without a chain to a spare parcel. A line ``leads`` if its block starts one.
+    """
+    district = Window.partitionBy("district")
+    lines = (
+        edges.groupBy(BLOCK, "district", "stock")
+        .agg((F.sum(F.sum("booked")).over(district) - F.col("stock")).alias("excess"))
+        .withColumns({"level": F.expr("if(excess < 0, 0, null)"), "reached": F.expr("excess > 0")})
+        .withColumn("leads", F.lit(False))
     )
-    lined_up = total_before(members, ["team"], ["roster_seq"], "capacity", "ahead")
-    start = F.greatest("ahead", "dealt")
-    end = F.least(F.col("ahead") + F.col("capacity"), F.col("dealt") + F.col("granted"))
-    return (
-        lookup(lined_up, shares, "team", spread_by="roster_seq", how="inner")
-        .select("roster_seq", "driver_id", "capacity", "ahead", F.inline("shares"))
-        .where(start < end)
-        .select(
-            *("roster_seq", "driver_id", "capacity", "district"),
-            (F.col("skipped") + start - F.col("dealt")).alias("skipped"),
-            (end - start).cast("int").alias("parcels"),
+    edges = edges.select(BLOCK, "roster_seq", "district", "booked")
+    for level in itertools.count(1):
+        swept = _per_block(edges, lines, blocks, _sweep, lines.schema)
+        leads, reached = (F.bool_or(name).over(district) for name in ("leads", "reached"))
+        is_next = F.isnull("level") & leads
+        is_news = (is_next & ~F.col("leads")) | (reached & ~F.col("reached"))
+        marks = {"level": F.when(is_next, level).otherwise(F.col("level")), "reached": reached}
+        lines, found = materialize_measured(
+            swept.withColumns({**marks, "is_news": is_news}), news=F.count_if("is_news")
         )
+        lines = lines.drop("is_news")
+        if not found["news"]:
+            return lines
+
+
+def _per_block(
+    edges: DataFrame, lines: DataFrame, blocks: int, work: Callable, schema: StructType
+) -> DataFrame:
+    def in_order(edges: pa.Table, lines: pa.Table) -> pa.Table:
+        edges = edges.sort_by([("roster_seq", "ascending"), ("district", "ascending")])
+        lines = lines.sort_by("district")
+        entry = np.unique(edges["roster_seq"].to_numpy(), return_inverse=True)[1]
+        district = pc.index_in(edges["district"], lines["district"]).to_numpy()
+        return work(edges, lines, Bookings(entry, district, edges["booked"].to_numpy(), len(lines)))
+
+    # Both sides descend from the edges; toDF gives them columns that Spark can tell apart.
+    left, right = (
+        side.toDF(*side.columns).repartition(blocks, BLOCK).groupBy(BLOCK)
+        for side in (edges, lines)
+    )
+    return left.cogroup(right).applyInArrow(in_order, schema.toNullable())
+
+
+def _discharge(edges: pa.Table, lines: pa.Table, bookings: Bookings) -> pa.Table:
+    excess, level = lines["excess"].to_numpy().copy(), lines["level"].to_numpy()
+    bookings.drain(excess)
+    for stuck in np.unique(level[(excess > 0) & (level > 0)]):
+        pushed = np.where(level == stuck, np.maximum(excess, 0), 0)
+        bookings.drain(np.where(level < stuck, -_BOTTOMLESS, pushed))
+    sizes = {name: lines[name].take(bookings.district) for name in ("pool_size", "stock")}
+    return _with_columns(edges, booked=bookings.booked, **sizes)
+
+
+def _sweep(edges: pa.Table, lines: pa.Table, bookings: Bookings) -> pa.Table:
+    has_level = lines["level"].is_valid().to_numpy()
+    leads = bookings.distances(has_level, backwards=True) != UNREACHED
+    reached = bookings.distances(lines["reached"].to_numpy(), backwards=False) != UNREACHED
+    return _with_columns(
+        lines, leads=np.where(has_level, lines["leads"].to_numpy(), leads), reached=reached
     )
+
+
+def _with_columns(table: pa.Table, **columns: object) -> pa.Table:
+    return pa.table(dict(zip(table.column_names, table.columns)) | columns)

@@ -7,7 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from loadline import files
 from loadline.session import overriding, side_by_side
@@ -65,6 +65,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, scratch_path(rows.sparkSession, "table"))
 
 
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Materialize ``rows``, and compute some small aggregates of them without a second job."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, *(m.alias(name) for name, m in measures.items())))
+    return stored, seen.get
+
+
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     """Materialize independent tables at the same time."""
     return side_by_side(tables[0].sparkSession, materialize, tables)

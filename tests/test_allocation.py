@@ -5,14 +5,18 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import settings as hypothesis_settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loadline.frames import small_table
 from loadline.functions.districts import whole_word_district
 from loadline.jobs.fleet_plan import fleet_entries, fleet_parcels
-from loadline.operators import allocation
-from loadline.operators.blocks import BLOCK, in_blocks
-from loadline.operators.pools import hand_out
+from loadline.operators import allocation, maximum
+from loadline.operators.blocks import BLOCK, Blocks, in_blocks
+from loadline.operators.bookings import Bookings
+from loadline.operators.pools import hand_out, pool_sizes
 from loadline.plans.allocation import queries
 from loadline.plans.catalog import sql_for
 from loadline.session import BLOCK_ENTRIES, SLICE_ROWS
@@ -74,11 +78,44 @@ def test_a_shortage_spills_along_a_chain_of_districts(spark, block_entries):
     assert dict(tuples(plan, "product_seq", "roster_seq")) == expected
 
 
+@pytest.fixture
+def replays(monkeypatch) -> list[set[tuple]]:
+    """For each pass over the roster, the (run_id, block) pairs that it played."""
+    played, replay = [], Blocks.replay
+
+    def watched(blocks: Blocks, ledger):
+        played.append(set(tuples(ledger, "run_id", BLOCK)))
+        return replay(blocks, ledger)
+
+    monkeypatch.setattr(Blocks, "replay", watched)
+    return played
+
+
+def test_settled_blocks_and_small_depots_are_not_played_again(spark, replays):
+    # Only entry 25 is wrong at first: it counts on the parcel in b, to which entry 1 turns.
+    wishes = [(1, ["plenty"])] * 60
+    wishes[0], wishes[1], wishes[25] = (1, ["a"]), (1, ["a", "b"]), (1, ["b", "plenty"])
+    depots = [
+        fleet(wishes, {"a": 1, "b": 1, "plenty": 100}, run_id=0),
+        fleet([(1, ["plenty"])] * 60, {"plenty": 30}, run_id=1),
+        *(random_fleet(run_id, 4) for run_id in (2, 3)),
+    ]
+    entries, parcels = frames(spark, *(sum(parts, []) for parts in zip(*depots)))
+    with settings(spark, {BLOCK_ENTRIES: 20}):
+        claims = allocation.roster_order_claims(entries, parcels, ["run_id"])
+    assert replays == [{(run_id, block) for run_id in (0, 1) for block in range(6)}, {(0, 2)}]
+    assert tuples(hand_out(claims, parcels, ["run_id"]), "run_id", "product_seq", "roster_seq") == [
+        (run_id, *pair)
+        for run_id, depot in enumerate(depots)
+        for pair in sorted(brute_force.in_roster_order(*depot).items())
+    ]
+
+
 def test_no_block_grows_much_beyond_its_limit(spark):
     entries, _ = frames(spark, *random_fleet(1, 900))
     with settings(spark, {BLOCK_ENTRIES: 40}):
         blocks = in_blocks(entries.withColumn("laps", F.lit(1)))
-    assert blocks.longest_chain > 1
+    assert blocks.ranges > 1
     assert max(size for _, size in tuples(blocks.entries.groupBy(BLOCK).count())) <= 60
 
 
@@ -132,6 +169,49 @@ def test_the_largest_plan_of_many_random_fleets_and_of_a_long_chain(spark):
     assert_largest(records(plan), entries, parcels)
 
 
+@hypothesis_settings(deadline=None, max_examples=200, database=None)
+@given(
+    st.lists(st.tuples(st.integers(1, 4), st.sets(st.integers(0, 7), min_size=1)), min_size=1),
+    st.lists(st.integers(0, 9), min_size=8, max_size=8),
+)
+def test_draining_one_block_reaches_the_largest_plan(wishes, stock):
+    edges = [
+        (n, district, room * (district == min(districts)))
+        for n, (room, districts) in enumerate(wishes)
+        for district in districts
+    ]
+    entry, district, booked = np.array(edges).T
+    bookings = Bookings(entry, district, booked, len(stock))
+    bookings.drain(np.bincount(district, booked, len(stock)).astype(int) - stock)
+    assert bookings.booked.min() >= 0
+    assert np.bincount(entry, bookings.booked).tolist() == [room for room, _ in wishes]
+    taken = np.minimum(np.bincount(district, bookings.booked, len(stock)), stock).sum()
+    entries = [dict(capacity=room, districts=districts) for room, districts in wishes]
+    assert taken == brute_force.most_parcels(entries, dict(enumerate(stock)))
+
+
+def test_settled_zones_leave_the_search_for_the_largest_plan(spark, monkeypatch):
+    rounds, judged = [], maximum._judged
+
+    def watched(edges, lines):
+        rounds.append({district[0] for (district,) in tuples(edges, "district")})
+        return judged(edges, lines)
+
+    monkeypatch.setattr(maximum, "_judged", watched)
+    chance = random.Random(1)
+    wishes = [(2, [f"easy{n % 5}", f"easy{n % 7 + 5}"]) for n in range(60)]
+    stock = {f"easy{n}": 200 for n in range(12)}
+    for zone in range(12):
+        names = [f"hard{zone}/{n}" for n in range(4)]
+        stock |= {name: chance.randrange(8) for name in names}
+        wishes += [(chance.randint(1, 4), chance.sample(names, 2)) for _ in range(6)]
+    entries, parcels = fleet(wishes, stock)
+    stored, waiting = frames(spark, entries, parcels)
+    claims = maximum.claim_most(stored, pool_sizes(waiting), region_entries=6)
+    assert_largest(records(hand_out(claims, waiting)), entries, parcels)
+    assert len(rounds) > 1 and rounds == [{"e", "h"}] + [{"h"}] * (len(rounds) - 1)
+
+
 def test_the_largest_plan_of_hostile_and_empty_tables(odd, empty_dir):
     entries = records(allocation.at_base_capacity(fleet_entries(odd)))
     plan = records(queries.optimal_allocation(odd.spark, odd.folder))
