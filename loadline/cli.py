@@ -24,6 +24,8 @@ from loadline.operators.simulation import DAYS, START
 from loadline.plans.catalog import named_queries
 from loadline.schemas import DAY_VALUES
 from loadline.session import build_session
+from loadline.sinks.manifest import Snapshot
+from loadline.sinks.outbox import REQUESTS
 from loadline.sinks.tables import write_table
 from loadline.sources import history_csv, workbooks
 from loadline.sources.tables import Tables
@@ -120,7 +122,8 @@ def publish_tree(spark: SparkSession, options: Namespace) -> JobResult:
 
 def load_products(spark: SparkSession, options: Namespace) -> JobResult:
     """Turn a folder of workbooks into create requests."""
-    return product_load.load_workbooks(workbooks.read_folder(spark, options.uploads), options.out)
+    uploads = workbooks.list_uploads(spark, options.uploads, options.depth)
+    return product_load.load_workbooks(uploads, options.out, trust_stamps=not options.checksum)
 
 
 def resume_products(spark: SparkSession, options: Namespace) -> JobResult:
@@ -158,6 +161,13 @@ def assign_orders(spark: SparkSession, options: Namespace) -> JobResult:
     return queue_orders(spark.read.parquet(options.orders), options.out, options.order_by)
 
 
+def export_outbox(spark: SparkSession, options: Namespace) -> JobResult:
+    """Write a table of an outbox, as one commit left it, as plain Parquet for a sender."""
+    committed = Snapshot.open(spark, options.outbox, options.commit)
+    rows = write_table(committed.read(options.table), options.out, options.table)
+    return finished("Outbox export", rows, commit=committed.number, exported=rows.count())
+
+
 def run_night(spark: SparkSession, options: Namespace) -> JobResult:
     """Train, load parcels and plan the depots; the same --out continues a stopped night."""
     return nightly.run_night(Tables(spark, options.tables), options.out, options.uploads)
@@ -202,6 +212,11 @@ _OPTIONS = {
     "--tables": {"help": "folder of the input tables"},
     "--csv": {"help": "training files to read instead of the history table"},
     "--uploads": {"help": "folder of uploaded files"},
+    "--depth": {"help": "levels of subfolders to include", "type": int, "default": 0},
+    "--checksum": {"help": "also hash files of known length and time", "action": "store_true"},
+    "--outbox": {"help": "the --out folder of a load or a plan"},
+    "--table": {"help": "requests, or a report that a plan wrote with them", "default": REQUESTS},
+    "--commit": {"help": "number of the commit; by default the last", "type": int},
     "--orders": {"help": "Parquet table with driver_id, and product_id or product_ids"},
     "--order-by": {"help": "its column of unique positions", "default": "roster_seq"},
     "--bom": {"help": "start each file with a byte order mark", "action": "store_true"},
@@ -239,12 +254,13 @@ _COMMANDS = {
     train_sequence: ("--tables|--csv --models", "--window"),
     train_sequence_epochs: ("--tables|--csv --models", "--window --epochs"),
     publish_tree: ("--tables --out", "--max-depth"),
-    load_products: ("--uploads --out", ""),
+    load_products: ("--uploads --out", "--depth --checksum"),
     resume_products: ("--tables --out", ""),
     plan_depots: ("--tables --out", "--models"),
     plan_fleet: ("--tables --models --date --out", "--use-history --whole-words --policy"),
     resume_plan: ("--tables --out", ""),
     assign_orders: ("--orders --out", "--order-by"),
+    export_outbox: ("--outbox --out", "--table --commit"),
     run_night: ("--tables --out", "--uploads"),
     run_stream: ("--stream --tables --out", "--uploads --models --every --files-per-batch"),
     run_query: ("--query --tables --out", ""),

@@ -6,9 +6,7 @@ import uuid
 from collections.abc import Iterator
 from typing import Any
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -26,18 +24,6 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def listing(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of everything in a folder, also what Spark's readers pass over in silence.
-
-    It is one call to the file system, like the one that Spark makes for any scan of the folder.
-    """
-    file_system, location = _resolve(spark, folder)
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    joined = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
-    table = pa.table({"path": pc.split_pattern([joined], "\0").flatten()})
-    return spark.createDataFrame(table).where("path <> ''")
-
-
 def uri(spark: SparkSession, path: str) -> str:
     """The full, escaped form of a path, as Spark reports its input files."""
     file_system, location = _resolve(spark, path)
@@ -92,6 +78,18 @@ def write_json(spark: SparkSession, path: str, record: dict) -> None:
     write_bytes(spark, path, json.dumps(record, ensure_ascii=False, indent=2).encode())
 
 
+def publish_json(spark: SparkSession, path: str, record: dict) -> bool:
+    """Make a record appear whole under a new name, and return False if that name is taken.
+
+    On HDFS the test and the rename are one step. Elsewhere a moment lies between them.
+    """
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    write_json(spark, draft, record)
+    file_system, target = _resolve(spark, path)
+    return not file_system.exists(target) and file_system.rename(_resolve(spark, draft)[1], target)
+
+
 def read_json(spark: SparkSession, path: str) -> dict | None:
     """Return the record at ``path``, or None if it was never written or only in part."""
     if not exists(spark, path):

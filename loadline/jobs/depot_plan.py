@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadline.frames import stack
+from loadline.functions.basics import or_else
 from loadline.jobs.result import JobResult, finished
 from loadline.models.scoring import REASONS, CapacityModels
 from loadline.operators.allocation import ENTRY, roster_order_claims
@@ -14,18 +16,18 @@ from loadline.operators.ordered import total_before
 from loadline.operators.pools import hand_out, waiting_parcels
 from loadline.operators.skew import with_even_slice
 from loadline.reports.outcomes import explain_entries
-from loadline.session import side_by_side
+from loadline.session import all_at_once
 from loadline.sinks import outbox
 from loadline.sinks.tables import write_table
 from loadline.sources import responses as fetched
-from loadline.workspace import materialize, materialize_all
+from loadline.workspace import materialize, materialize_measured
 
 RUNS = "runs"
 QUARANTINE = "quarantined_responses"
-PLAN = "plan"
 ENTRIES = "entries"
 
 _RUN = ("run_id",)
+_REQUEST = (*_RUN, "request_no", "product_seq", "product_id", "driver_id")
 
 
 @dataclass(frozen=True)
@@ -49,39 +51,47 @@ def plan_depots(responses: DataFrame, models: CapacityModels | None, folder: str
     """Plan every valid run on its own, and queue its assignment requests in the order of taking.
 
     Without models everybody carries their career's base. The requests and the report on each
-    entry are written only once the whole plan is stored, and replace only those of the runs that
-    were planned. The other tables in the folder describe this call.
+    entry are written once the whole plan is stored, and published in one commit. It replaces only
+    the runs that were planned. The run check and the quarantine describe this call.
     """
+    spark = responses.sparkSession
     standing = materialize(fetched.standing_responses(responses))
     checked = _record_runs(responses, standing, folder)
     runs = checked.rows.where("ok")
     answers = materialize(fetched.answers_of_runs(responses, standing, runs))
-    entries, parcels = materialize_all(
-        _scored(answers, runs, models).select(*_RUN, *ENTRY, *REASONS, "fallback"),
-        waiting_parcels(fetched.parcel_lists(answers), scope=_RUN),
+    scored = _scored(answers, runs, models).select(*_RUN, *ENTRY, *REASONS, "fallback")
+    (entries, counts), parcels = all_at_once(
+        spark,
+        lambda: materialize_measured(scored, model_fallbacks=F.count_if("fallback")),
+        lambda: materialize(waiting_parcels(fetched.parcel_lists(answers), scope=_RUN)),
     )
     claims = materialize(roster_order_claims(entries, parcels, _RUN))
-    plan = write_table(_numbered_plan(claims, parcels), folder, PLAN)
-    report = explain_entries(entries, claims, _RUN)
-    *_, requests, idle, fallbacks = side_by_side(
-        responses.sparkSession,
-        lambda step: step(),
-        [
-            lambda: outbox.replace_run_requests(plan, runs, folder),
-            lambda: outbox.write_for_runs(report, runs, folder, ENTRIES, "roster_seq"),
-            plan.count,
-            report.where(F.col("parcels") == 0).count,
-            entries.where("fallback").count,
-        ],
+    explained, is_idle = explain_entries(entries, claims, _RUN), F.col("parcels") == 0
+    plan, (report, idle) = all_at_once(
+        spark,
+        lambda: materialize(_numbered_plan(claims, parcels)),
+        lambda: materialize_measured(explained, idle_entries=F.count_if(is_idle)),
     )
-    counts = {"requests": requests, "idle_entries": idle, "model_fallbacks": fallbacks}
-    done = finished("Depot planning", plan.drop("request_no"), **checked.summary, **counts)
+    numbered = outbox.by_run(plan.select(*_REQUEST), "request_no")
+    tables = {
+        outbox.REQUESTS: numbered.select("*", outbox.assign_payload()),
+        ENTRIES: outbox.by_run(report, "roster_seq"),
+    }
+    loads = stack(runs.select(*_RUN), claims.select(*_RUN, "parcels")).groupBy(*_RUN)
+    planned = loads.agg(or_else(F.sum("parcels"), 0).alias("requests"))
+    requests = outbox.replace_runs(tables, folder, planned).written[outbox.REQUESTS]
+    summary = {**checked.summary, "requests": requests, **idle, **counts}
+    done = finished("Depot planning", plan.drop("request_no"), **summary)
     return DepotPlans(done.rows, done.summary, report)
 
 
 def _record_runs(responses: DataFrame, standing: DataFrame, folder: str) -> JobResult:
-    write_table(standing.where("not usable").drop("usable", "total_pages"), folder, QUARANTINE)
-    runs = write_table(fetched.validate_runs(responses, standing), folder, RUNS)
+    unusable = standing.where("not usable").drop("usable", "total_pages")
+    runs, _ = all_at_once(
+        responses.sparkSession,
+        lambda: write_table(fetched.validate_runs(responses, standing), folder, RUNS),
+        lambda: write_table(unusable, folder, QUARANTINE),
+    )
     counts = runs.agg(F.count("*").alias("runs"), F.count_if(~F.col("ok")).alias("failed_runs"))
     return finished("Run check", runs, **counts.first().asDict())
 

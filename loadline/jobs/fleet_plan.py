@@ -18,12 +18,12 @@ from loadline.operators.entries import (
 from loadline.operators.features import WINDOW
 from loadline.operators.pools import hand_out, waiting_parcels
 from loadline.reports.outcomes import explain_entries, idle_entries, leftover_parcels
-from loadline.session import side_by_side
+from loadline.session import all_at_once
 from loadline.sinks import outbox
 from loadline.sinks.tables import write_table
 from loadline.sources.receipts import latest_plan_pairs
 from loadline.sources.tables import Tables
-from loadline.workspace import materialize, materialize_all
+from loadline.workspace import materialize, materialize_measured
 
 ENTRIES = "entries"
 IDLE = "idle_drivers"
@@ -68,29 +68,32 @@ def plan_fleet(
 ) -> JobResult:
     """Write a date's requests, the reasons for each load, idle couriers and leftover parcels.
 
-    The whole plan is stored before any of it is written. A rerun replaces this date only.
-    ``use_history`` scores couriers on their real last week.
+    The whole plan is stored before any of it is written, and all four tables are published in one
+    commit that replaces this date only. ``use_history`` scores couriers on their real last week.
     """
     tables.check_columns(*INPUTS)
     features = fleet_features(tables, models.window, rule)
     if use_history:
         features = with_recent_history(features, tables.read("driver_history"), models.window)
     scored = models.score(features).select(*allocation.ENTRY, *REASONS, "fallback")
-    entries, parcels = materialize_all(scored, fleet_parcels(tables, rule))
+    (entries, fallbacks), parcels = all_at_once(
+        tables.spark,
+        lambda: materialize_measured(scored, model_fallbacks=F.count_if("fallback")),
+        lambda: materialize(fleet_parcels(tables, rule)),
+    )
     claims = materialize(policy(entries, parcels))
-    plan = materialize(hand_out(claims, parcels).select(*ASSIGNMENT, "capacity"))
+    plan, leftovers = all_at_once(
+        tables.spark,
+        lambda: materialize(hand_out(claims, parcels).select(*ASSIGNMENT, "capacity")),
+        lambda: leftover_parcels(entries, claims, parcels),
+    )
     outputs = {
         ENTRIES: explain_entries(entries, claims),
         IDLE: idle_entries(entries, claims),
-        LEFTOVERS: leftover_parcels(entries, claims, parcels),
+        LEFTOVERS: leftovers,
         outbox.REQUESTS: plan.select(*ASSIGNMENT, outbox.assign_payload()),
     }
-
-    def write(name: str) -> int:
-        return outbox.write_for_date(outputs[name], folder, name, plan_date).count()
-
-    counts = dict(zip(outputs, side_by_side(tables.spark, write, outputs)))
-    counts["model_fallbacks"] = entries.where("fallback").count()
+    counts = outbox.replace_date(outputs, folder, plan_date).written | fallbacks
     return finished("Fleet planning", plan, plan_date=plan_date.isoformat(), **counts)
 
 

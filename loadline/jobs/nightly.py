@@ -65,7 +65,7 @@ def _stages(tables: Tables, folder: str, uploads: str | None) -> list[Stage]:
         source = uploads or scratch_path(tables.spark, "workbooks")
         if not uploads:
             workbooks.restore(table("product_workbooks"), source)
-        return workbooks.read_folder(tables.spark, source)
+        return workbooks.list_uploads(tables.spark, source)
 
     def load_products(found: DataFrame) -> JobResult:
         return product_load.load_workbooks(found, f"{folder}/products")

@@ -32,5 +32,5 @@ def queue_orders(orders: DataFrame, folder: str, position: str = "roster_seq") -
             outbox.assign_payload(),
         )
     )
-    added = outbox.add_new_requests(requests, folder, (position, "item_no", "payload"))
+    added = outbox.add_new_requests(requests, folder, [position, "item_no", "payload"])
     return finished("Order assignment", requests, requests=requests.count(), new_requests=added)

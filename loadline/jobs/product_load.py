@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadline import schemas
+from loadline.frames import small_table, stack
 from loadline.functions.basics import is_accepted, or_else
 from loadline.jobs.result import JobResult, finished
+from loadline.operators.ordered import latest
+from loadline.session import all_at_once
 from loadline.sinks import outbox
+from loadline.sinks.manifest import Snapshot
 from loadline.sinks.tables import write_table
 from loadline.sources import workbooks
 from loadline.sources.receipts import create_receipts
@@ -15,25 +19,62 @@ from loadline.workspace import materialize
 REJECTED = "rejected_workbooks"
 RETRIES = "retry_requests"
 
+_EDITION = ["workbook_id", "edition"]
+_STAMPED = ["file_name", "stamp"]
+_INDEX = (
+    "workbook_id bigint, edition string, file_name string, stamp string, status string, "
+    "missing_columns array<string>, product_rows bigint, version string"
+)
 
-def load_workbooks(uploads: DataFrame, folder: str) -> JobResult:
-    """Queue one create request per sheet row, unless an earlier run already queued it.
 
-    Every workbook is checked before the first request is written. Rejected ones are set aside
-    with the reason and their missing columns. Other content under a name that was loaded before
-    is a new workbook, and all its rows are queued.
+def load_workbooks(uploads: DataFrame, folder: str, trust_stamps: bool = True) -> JobResult:
+    """Queue one create request per sheet row of the listed uploads, unless it is queued already.
+
+    The outbox's manifest is the index of loaded editions, and the only thing a load reads of it.
+    A file with the name, length and time of a known edition is not read, unless stamps are not
+    trusted. One with a known name and content is not unzipped. Other content under an old name is
+    a new workbook, and all its rows are queued.
+
+    Every new workbook is checked before the first request is written, and requests and index are
+    committed together, so a retry never queues a row twice. Rejected workbooks are set aside with
+    the reason and their missing columns. The result covers all listed files, old or new.
     """
-    opened = materialize(workbooks.open_workbooks(uploads))
-    rejected = write_table(workbooks.rejections(opened), folder, REJECTED)
+    queued = Snapshot.open(uploads.sparkSession, folder)
+    if queued.key == _EDITION:
+        known = materialize(queued.manifest(among=uploads))
+        last_seen = latest(known, ["file_name"], ["commit"]).where(F.lit(trust_stamps))
+        unchanged = last_seen.join(uploads, _STAMPED, "semi")
+        editions = known.groupBy("file_name").agg(F.collect_set("edition").alias("known_editions"))
+        uploads = uploads.join(unchanged, _STAMPED, "anti").join(editions, "file_name", "left")
+    else:
+        known = unchanged = small_table(uploads.sparkSession, _INDEX)
+
+    opened = materialize(workbooks.open_uploads(uploads))
+    read = opened.where(F.isnull("row_no")).join(uploads.select(*_STAMPED), "file_name")
+    touched = read.select(*_EDITION, "stamp").join(known.drop("stamp", "commit"), _EDITION)
+    new = read.where(F.isnotnull("status")).select(*_EDITION, *_STAMPED, *workbooks.VERDICT)
     parcels = workbooks.parcel_rows(opened, "edition")
-    key = ("workbook_id", "edition", "row_no")
-    added = outbox.add_new_requests(parcels.select(*key, outbox.create_payload()), folder, key)
+    requests = {outbox.REQUESTS: parcels.select(*_EDITION, "row_no", outbox.create_payload())}
+    old, listed = stack(touched, unchanged), stack(new, touched, unchanged)
+    totals = listed.agg(
+        or_else(F.sum("product_rows"), 0),
+        F.count_if(F.col("status") != workbooks.OK),
+        F.count("version"),
+    )
+    committed, _, (total, rejected, skipped) = all_at_once(
+        uploads.sparkSession,
+        lambda: queued.commit(stack(new, touched), _EDITION, requests),
+        lambda: write_table(workbooks.rejections(listed), folder, REJECTED),
+        totals.first,
+    )
+    if skipped:
+        parcels = stack(parcels, outbox.with_parcel(queued.read(outbox.REQUESTS, among=old)))
     return finished(
         "Product load",
         parcels.drop("edition"),
-        requests=parcels.count(),
-        new_requests=added,
-        rejected_workbooks=rejected.count(),
+        requests=total,
+        new_requests=committed.written[outbox.REQUESTS],
+        rejected_workbooks=rejected,
     )
 
 

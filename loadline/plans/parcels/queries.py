@@ -21,7 +21,7 @@ def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     uploads = scratch_path(spark, "workbooks")
     workbooks.restore(Tables(spark, data_dir).read("product_workbooks"), uploads)
     folder = scratch_path(spark, "product-load")
-    return load_workbooks(workbooks.read_folder(spark, uploads), folder).rows
+    return load_workbooks(workbooks.list_uploads(spark, uploads), folder).rows
 
 
 def workbook_column_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from loadline.jobs import depot_plan
 from loadline.jobs.profiles import update_profiles
 from loadline.operators.entries import SERVING_COLUMNS
 from loadline.operators.pools import with_district
-from loadline.sinks.outbox import read_run_requests
+from loadline.sinks.outbox import read_requests
 from loadline.sources import responses as fetched
 from loadline.sources.tables import Tables
 from loadline.workspace import materialize, scratch_path
@@ -69,4 +69,4 @@ def assignment_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid run's assignment requests at career capacities, as on a day without models."""
     folder = scratch_path(spark, "depot-plan")
     depot_plan.plan_depots(_responses(spark, data_dir), None, folder)
-    return read_run_requests(spark, folder)
+    return read_requests(spark, folder)

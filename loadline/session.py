@@ -67,3 +67,8 @@ def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
             for item in items
         ]
         return [future.result() for future in running]
+
+
+def all_at_once(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, which run side by side."""
+    return side_by_side(spark, lambda step: step(), steps)

@@ -1,25 +1,24 @@
 """Outboxes: tables of the JSON requests that a sender posts to the parcel service.
 
-Each row has the request body in ``payload``, beside the columns that identify it.
+Each row has the request body in ``payload``, beside the columns that identify it. Requests are
+published by commits, together with the reports that explain them; see ``manifest``.
 """
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadline import files
 from loadline.frames import small_table
 from loadline.operators.skew import SLICE, with_even_slice
-from loadline.schemas import PARCEL_HEADERS, ddl
+from loadline.schemas import PARCEL_HEADERS
 from loadline.session import parallelism
-from loadline.sinks.tables import replaceable_path, write_table
+from loadline.sinks.manifest import Snapshot
+from loadline.workspace import materialize
 
 REQUESTS = "requests"
 
-_RUN_REQUEST = dict.fromkeys(("request_no", "product_seq", "product_id", "driver_id"), "bigint")
-
 
 def _payload(keys: dict[str, str]) -> Column:
     body = F.struct(*(F.col(name).alias(key) for name, key in keys.items()))
@@ -34,51 +33,47 @@ def assign_payload() -> Column:
     return _payload({"product_id": "productId", "driver_id": "driverId"})
 
 
-def add_new_requests(requests: DataFrame, folder: str, key: Sequence[str]) -> int:
-    """Append the requests whose key the outbox lacks, and return how many those were."""
-    spark, path = requests.sparkSession, f"{folder}/{REQUESTS}"
-    reader = spark.read.schema(requests.schema)
-    queued = 0
-    if files.exists(spark, path):
-        queued = reader.parquet(path).count()
-        requests = requests.join(reader.parquet(path), list(key), "anti")
-    requests.write.parquet(path, mode="append")
-    return reader.parquet(path).count() - queued
-
-
-def write_for_date(rows: DataFrame, folder: str, name: str, plan_date: datetime.date) -> DataFrame:
-    """Replace one date's partition of a table, also by nothing, and leave the other dates alone."""
-    return write_table(rows, f"{folder}/{name}", f"plan_date={plan_date.isoformat()}")
-
-
-def write_for_runs(rows: DataFrame, runs: DataFrame, folder: str, name: str, order: str) -> None:
-    """Replace the given runs' partitions of a table, also by nothing, and leave other runs alone.
-
-    ``order`` counts each run's rows from 1. Spark only replaces partitions that get a row, so the
-    rare run that had rows and now has none gets an empty file.
-    """
-    spark, path = rows.sparkSession, replaceable_path(rows, folder, name)
-    if files.exists(spark, path):
-        written = spark.read.schema(rows.schema).parquet(path).select("run_id")
-        emptied = runs.select("run_id").subtract(rows.select("run_id")).intersect(written)
-        nothing = small_table(spark, rows.drop("run_id").schema)
-        for (run_id,) in emptied.collect():
-            nothing.write.parquet(f"{path}/run_id={run_id}", mode="overwrite")
-    (
-        with_even_slice(rows, order)
-        .repartition(parallelism(spark), "run_id", SLICE)
-        .drop(SLICE)
-        .sortWithinPartitions("run_id", order)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite", partitionBy="run_id")
-    )
+def with_parcel(create_requests: DataFrame) -> DataFrame:
+    """Replace the payload of create requests by the six parcel columns that it was made from."""
+    body = F.from_json("payload", ", ".join(f"{key} string" for key in PARCEL_HEADERS.values()))
+    fields = {name: F.col("payload")[key] for name, key in PARCEL_HEADERS.items()}
+    return create_requests.withColumn("payload", body).withColumns(fields).drop("payload")
+
+
+def read_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests that an outbox holds as of its last commit."""
+    return Snapshot.open(spark, folder).read(REQUESTS)
+
 
+def add_new_requests(requests: DataFrame, folder: str, key: list[str]) -> int:
+    """Queue the requests whose key the outbox's manifest lacks, and return how many those were."""
+    queued = Snapshot.open(requests.sparkSession, folder)
+    if queued.key == key:
+        requests = materialize(requests.join(queued.manifest(among=requests), key, "anti"))
+    return queued.commit(requests.select(*key), key, {REQUESTS: requests}).written[REQUESTS]
 
-def replace_run_requests(plan: DataFrame, runs: DataFrame, folder: str) -> None:
-    requests = plan.select("run_id", *_RUN_REQUEST, assign_payload())
-    write_for_runs(requests, runs, folder, REQUESTS, "request_no")
 
+def replace_date(
+    tables: Mapping[str, DataFrame], folder: str, plan_date: datetime.date
+) -> Snapshot:
+    """Replace one date in all tables at once, also by nothing, and leave the other dates alone."""
+    spark = tables[REQUESTS].sparkSession
+    dates = small_table(spark, "plan_date date", [{"plan_date": plan_date}])
+    dated = {name: rows.withColumn("plan_date", F.lit(plan_date)) for name, rows in tables.items()}
+    return Snapshot.open(spark, folder).commit(dates, ["plan_date"], dated, folder_per_key=True)
 
-def read_run_requests(spark: SparkSession, folder: str) -> DataFrame:
-    columns = {"run_id": "bigint", **_RUN_REQUEST, "payload": "string"}
-    return spark.read.schema(ddl(columns)).parquet(f"{folder}/{REQUESTS}").select(*columns)
+
+def replace_runs(tables: Mapping[str, DataFrame], folder: str, runs: DataFrame) -> Snapshot:
+    """Replace the given runs in all tables at once, also by nothing, and leave other runs alone."""
+    queued = Snapshot.open(runs.sparkSession, folder)
+    return queued.commit(runs, ["run_id"], tables, folder_per_key=True)
+
+
+def by_run(rows: DataFrame, order: str) -> DataFrame:
+    """Lay rows out as few ordered files per run. ``order`` counts each run's rows from 1."""
+    return (
+        with_even_slice(rows, order)
+        .repartition(parallelism(rows.sparkSession), "run_id", SLICE)
+        .drop(SLICE)
+        .sortWithinPartitions("run_id", order)
+    )

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pathlib import PurePosixPath
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,6 +43,13 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_counted(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+    """Write a table to a new path, and count its rows on the way."""
+    seen = Observation()
+    rows.observe(seen, F.count("*").alias("rows")).write.parquet(path, partitionBy=partition_by)
+    return seen.get["rows"]
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """Plain Parquet that grows by numbered writes, each in its own ``version=N`` folder.

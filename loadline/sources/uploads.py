@@ -1,7 +1,6 @@
 """Folders of uploaded files: their ids, and restoring them from an archive table."""
 
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadline import files
 from loadline.functions.basics import ColumnOrName
+from loadline.task_files import task_uri
 
 
 def upload_id(file_name: ColumnOrName) -> Column:
@@ -25,7 +25,7 @@ def restore_uploads(archive: DataFrame, key: str, content: str, folder: str, suf
     the same bytes again.
     """
     files.make_folder(archive.sparkSession, folder)
-    uri = quote(files.uri(archive.sparkSession, folder), safe="%/:@").replace("s3a:", "s3:", 1)
+    uri = task_uri(archive.sparkSession, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)

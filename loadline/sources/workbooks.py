@@ -1,19 +1,20 @@
-"""New parcels from uploaded workbooks, read in parallel across files."""
+"""New parcels from uploaded workbooks, which tasks list, open and stream in parallel."""
 
+import hashlib
 import itertools
-from collections.abc import Iterator
-from urllib.parse import unquote, urlparse
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from loadline import files
-from loadline.frames import spread
 from loadline.schemas import PARCEL_HEADERS
+from loadline.session import parallelism
 from loadline.sources import xlsx
 from loadline.sources.uploads import restore_uploads, upload_id
+from loadline.task_files import list_folder, task_uri
 
 OK = "ok"
 MISSING_COLUMNS = "missing_columns"
@@ -21,9 +22,11 @@ UNREADABLE = "unreadable"
 MISNAMED = "misnamed"
 CHANGED = "changed"
 
+VERDICT = ("status", "missing_columns", "product_rows")
+
 # Spark's scans also leave out the names that start with a dot or an underscore.
 _GLOB = "*.[xX][lL][sS][xX]"
-_SCANNED_NAME = r"(?is)\A[^._].*\.xlsx\z"
+_WORKBOOK_NAME = r"(?is)(\A|/)[^._/][^/]*\.xlsx\z"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _ROWS_PER_BATCH = 10_000
 _OPENED = pa.schema(
@@ -45,126 +48,158 @@ def restore(archive: DataFrame, folder: str) -> None:
     restore_uploads(archive, "workbook_id", "xlsx", folder, ".xlsx")
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files of a folder as ``workbook_id``, ``file_name`` and ``xlsx``.
+def list_uploads(spark: SparkSession, folder: str, depth: int = 0) -> DataFrame:
+    """All files of a folder, unread: ``workbook_id``, ``file_name``, ``stamp`` and ``folder``.
 
-    A file that is not named like a workbook is not read, and has a null ``xlsx``.
+    The stamp is the file's length and time of change. ``folder`` is null for a file that is not
+    named like a workbook. With ``depth``, that many levels of subfolders are included.
     """
-    listed, scan = _listed(spark, folder), _scan(spark, folder)
-    unscanned = listed.join(scan, "file_name", "anti").withColumn(
-        "xlsx", F.when(F.col("file_name").rlike(_SCANNED_NAME), F.lit(b""))
+    is_workbook = F.col("file_name").rlike(_WORKBOOK_NAME) & ~F.col("is_folder")
+    return list_folder(spark, folder, depth).select(
+        upload_id("file_name").alias("workbook_id"),
+        "file_name",
+        _stamp(F.col("millis")).alias("stamp"),
+        F.when(is_workbook, task_uri(spark, folder)).alias("folder"),
     )
-    return _with_id(spread(scan.select("file_name", "xlsx"), "file_name").union(unscanned))
 
 
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The workbooks of a folder as a stream. Files must be moved into it complete.
+def open_uploads(uploads: DataFrame) -> DataFrame:
+    """Like ``open_workbooks`` for listed files, which each task reads for itself.
 
-    A stream reads each name once. ``unread_files`` tells what it has passed over.
+    A file whose digest is among its ``known_editions`` is not unzipped. It gets one row that has
+    the ``edition``, but neither a verdict nor a parcel.
     """
-    reader = spark.readStream.option("pathGlobFilter", _GLOB)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_id(_named(reader.load(folder, "binaryFile", _BINARY_FILE)))
 
+    def opened(listed: Iterator[dict]) -> Iterator[dict]:
+        for folder, some in itertools.groupby(listed, key=lambda upload: upload["folder"]):
+            for upload, content in _contents(folder, some):
+                edition = "" if content is None else hashlib.sha256(content).hexdigest()
+                is_known = edition in (upload.get("known_editions") or ())
+                for found in [{}] if is_known else _open(content):
+                    yield {**upload, "edition": edition, **found}
 
-def unread_files(spark: SparkSession, folder: str, streamed: DataFrame) -> DataFrame:
-    """The files that are empty, misnamed, or not the ``edition`` that was streamed by that name."""
-    is_empty = F.isnull("edition") & F.col("file_name").rlike(_SCANNED_NAME)
-    status = (
-        F.when(is_empty, UNREADABLE)
-        .when(F.isnull("edition"), MISNAMED)
-        .when(F.col("edition") != F.col("streamed"), CHANGED)
-    )
-    return (
-        _listed(spark, folder)
-        .join(_scan(spark, folder), "file_name", "left")
-        .join(streamed.select("file_name", F.col("edition").alias("streamed")), "file_name", "left")
-        .select("file_name", status.alias("status"))
-        .dropna()
-    )
+    return _flat_map(uploads.repartition(parallelism(uploads.sparkSession), "file_name"), opened)
 
 
-def _file_name() -> Column:
-    return F.substring_index("path", "/", -1).alias("file_name")
+def open_workbooks(workbooks: DataFrame, with_parcels: bool = True) -> DataFrame:
+    """Unzip each ``xlsx`` once, for both ``verdicts`` and ``parcel_rows``.
 
+    The ``edition`` tells files of one name apart. Unless it is given, it is a digest of the bytes.
+    """
 
-def _listed(spark: SparkSession, folder: str) -> DataFrame:
-    return files.listing(spark, folder).select(_file_name())
+    def opened(uploads: Iterator[dict]) -> Iterator[dict]:
+        for upload in uploads:
+            yield from (upload | found for found in _open(upload.pop("xlsx"), with_parcels))
 
+    if "edition" not in workbooks.columns:
+        workbooks = workbooks.withColumn("edition", F.sha2("xlsx", 256))
+    return _flat_map(workbooks.select("workbook_id", "file_name", "edition", "xlsx"), opened)
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's own workbooks. The recursive lookup stops Spark from guessing at partitions."""
-    found = spark.read.load(folder, "binaryFile", pathGlobFilter=_GLOB, recursiveFileLookup=True)
-    parent = unquote(urlparse(files.uri(spark, folder)).path).rstrip("/")
-    return _named(found.where(F.col("path").endswith(F.concat(F.lit(f"{parent}/"), _file_name()))))
 
+def verdicts(opened: DataFrame) -> DataFrame:
+    """One row per workbook: whether it can be loaded, and which required columns it lacks."""
+    return opened.where(F.isnotnull("status")).select("workbook_id", "file_name", *VERDICT)
 
-def _named(binary_files: DataFrame) -> DataFrame:
-    edition = F.concat_ws("@", "length", F.unix_micros("modificationTime")).alias("edition")
-    return binary_files.select(_file_name(), edition, F.col("content").alias("xlsx"))
+
+def rejections(opened: DataFrame) -> DataFrame:
+    return verdicts(opened).where(F.col("status") != OK).drop("product_rows")
 
 
-def _with_id(uploads: DataFrame) -> DataFrame:
-    return uploads.select(upload_id("file_name").alias("workbook_id"), "*")
+def parcel_rows(opened: DataFrame, *more: str) -> DataFrame:
+    """The non-blank rows of the workbooks that can be loaded, with their texts as stored."""
+    parcels = opened.where(F.isnotnull("row_no"))
+    return parcels.select("workbook_id", "row_no", *PARCEL_HEADERS, *more)
 
 
-def open_workbooks(workbooks: DataFrame, with_parcels: bool = True) -> DataFrame:
-    """Unzip each workbook once, for both ``verdicts`` and ``parcel_rows``.
+def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The workbooks of a folder as a stream. Files must be moved into it complete.
 
-    The ``edition`` tells files of one name apart. Unless it is given, it is a digest of the bytes.
+    A stream reads each name once. ``unread_files`` tells what it has passed over.
     """
+    reader = spark.readStream.option("pathGlobFilter", _GLOB)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    file_name = F.substring_index("path", "/", -1)
+    return reader.load(folder, "binaryFile", _BINARY_FILE).select(
+        upload_id(file_name).alias("workbook_id"),
+        file_name.alias("file_name"),
+        _stamp(F.unix_millis("modificationTime")).alias("edition"),
+        F.col("content").alias("xlsx"),
+    )
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for upload in (one.as_py() for batch in batches for one in batch.to_struct_array()):
-            for found in _open(upload.pop("xlsx")):
-                if with_parcels or "status" in found:
-                    yield upload | found
 
-    def open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = rows(batches)
-        while some := list(itertools.islice(pending, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, _OPENED)
+def unread_files(spark: SparkSession, folder: str, streamed: DataFrame) -> DataFrame:
+    """The files that are empty, misnamed, or not the ``edition`` that was streamed by that name."""
+    status = (
+        F.when(F.isnull("folder"), MISNAMED)
+        .when(F.col("stamp").startswith("0@"), UNREADABLE)
+        .when(F.col("stamp") != F.col("edition"), CHANGED)
+    )
+    compared = list_uploads(spark, folder).join(streamed, "file_name", "left")
+    return compared.select("file_name", status.alias("status")).dropna()
 
-    if "edition" not in workbooks.columns:
-        workbooks = workbooks.withColumn("edition", F.sha2("xlsx", 256))
-    columns = workbooks.select("workbook_id", "file_name", "edition", "xlsx")
-    return columns.mapInArrow(open_all, from_arrow_schema(_OPENED))
 
+def _stamp(millis: Column) -> Column:
+    return F.concat_ws("@", "length", millis)
 
-def verdicts(opened: DataFrame) -> DataFrame:
-    """One row per workbook: whether it can be loaded, and which required columns it lacks."""
-    return opened.where(F.isnotnull("status")).select(
-        "workbook_id", "file_name", "status", "missing_columns", "product_rows"
-    )
 
+def _flat_map(uploads: DataFrame, opened: Callable[[Iterator[dict]], Iterator[dict]]) -> DataFrame:
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = opened(one.as_py() for batch in batches for one in batch.to_struct_array())
+        while some := list(itertools.islice(pending, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, _OPENED)
 
-def rejections(opened: DataFrame) -> DataFrame:
-    return verdicts(opened).where(F.col("status") != OK).drop("product_rows")
+    return uploads.mapInArrow(in_batches, from_arrow_schema(_OPENED))
 
 
-def parcel_rows(opened: DataFrame, *more: str) -> DataFrame:
-    """The non-blank rows of the workbooks that can be loaded, with their texts as stored."""
-    return opened.where(F.isnull("status")).select("workbook_id", "row_no", *PARCEL_HEADERS, *more)
+def _contents(folder: str | None, uploads: Iterator[dict]) -> Iterator[tuple[dict, bytes | None]]:
+    """Each upload's zipped bytes. A storage failure fails the task; it never rejects a file."""
+    if folder is None:
+        yield from zip(uploads, itertools.repeat(None))
+        return
+    file_system, root = FileSystem.from_uri(folder)
+    for upload in uploads:
+        with file_system.open_input_stream(f"{root}/{upload['file_name']}") as stream:
+            yield upload, stream.readall()
+
 
+def _open(content: bytes | None, with_parcels: bool = True) -> Iterator[dict]:
+    """A workbook's parcels and then its verdict. Damage anywhere in the sheet rejects all of it.
 
-def _open(content: bytes | None) -> Iterator[dict]:
-    """A workbook's parcels and then its verdict. Damage anywhere in the sheet rejects all of it."""
+    So the sheet is streamed twice, to check it and then to emit it, and no row is ever held.
+    """
     try:
-        rows = dict(xlsx.first_sheet_rows(content or b""))
+        sheet = xlsx.FirstSheet(content or b"")
+        header, last_places = _check(sheet)
     except xlsx.UNREADABLE:
         yield {"status": MISNAMED if content is None else UNREADABLE, "product_rows": 0}
         return
 
-    leftmost = {text: column for column, text in sorted(rows.pop(1, {}).items(), reverse=True)}
-    if missing := [header for header in PARCEL_HEADERS.values() if header not in leftmost]:
+    leftmost = {text: column for column, text in sorted(header.items(), reverse=True)}
+    if missing := [name for name in PARCEL_HEADERS.values() if name not in leftmost]:
         yield {"status": MISSING_COLUMNS, "missing_columns": missing, "product_rows": 0}
         return
 
     parcels = 0
-    for row_no, cells in rows.items():
+    for place, (row_no, cells) in enumerate(sheet.rows()):
         values = {name: cells.get(leftmost[header]) for name, header in PARCEL_HEADERS.items()}
-        if any(values.values()):
+        if row_no > 1 and last_places.get(row_no, place) == place and any(values.values()):
             parcels += 1
-            yield {"row_no": row_no, **values}
+            if with_parcels:
+                yield {"row_no": row_no, **values}
     yield {"status": OK, "missing_columns": [], "product_rows": parcels}
+
+
+def _check(sheet: xlsx.FirstSheet) -> tuple[dict[int, str], dict[int, int]]:
+    """The cells of row 1, and the last place of each row number that comes out of order.
+
+    Of rows with one number the last counts. A sheet that a spreadsheet program wrote has none.
+    """
+    header, last_places, highest = {}, {}, 0
+    for place, (row_no, cells) in enumerate(sheet.rows()):
+        if row_no == 1:
+            header = cells
+        if row_no <= highest:
+            last_places[row_no] = place
+        highest = max(highest, row_no)
+    return header, last_places

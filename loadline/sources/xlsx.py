@@ -23,21 +23,26 @@ UNREADABLE = (
 _LAST_ROW = 1_048_576
 
 
-def first_sheet_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
-    """Yield each row's number with its non-empty cells, by column number."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+class FirstSheet:
+    """A sheet that can be streamed again and again. Only the shared strings are held unzipped."""
+
+    def __init__(self, content: bytes) -> None:
+        self.archive = archive = zipfile.ZipFile(io.BytesIO(content))
         workbook = _related_parts(archive, "")["officeDocument"]
         parts = _related_parts(archive, workbook)
         tabs = [_local_attributes(tab) for tab in _elements(archive, workbook, "sheet")]
-        shared = []
+        self.part, self.shared = parts[tabs[0]["id"]], []
         if "sharedStrings" in parts:
-            shared = [_text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
+            self.shared = [_text(item) for item in _elements(archive, parts["sharedStrings"], "si")]
+
+    def rows(self) -> Iterator[tuple[int, dict[int, str]]]:
+        """Yield each row's number with its non-empty cells, by column number."""
         row_no = 0
-        for row in _elements(archive, parts[tabs[0]["id"]], "row"):
+        for row in _elements(self.archive, self.part, "row"):
             row_no = int(row.get("r", row_no + 1))
             if not 1 <= row_no <= _LAST_ROW:
                 raise ValueError(f"A sheet has no row {row_no}")
-            yield row_no, _cells(row, shared)
+            yield row_no, _cells(row, self.shared)
 
 
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -51,11 +56,21 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[Element]:
+    """Stream the elements of one name. The parser would keep every element in its parent."""
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if _local(element.tag) == name:
+        path, inside = [], 0
+        for event, element in ElementTree.iterparse(stream, ("start", "end")):
+            is_wanted = _local(element.tag) == name
+            if event == "start":
+                path.append(element)
+                inside += is_wanted
+                continue
+            path.pop()
+            inside -= is_wanted
+            if is_wanted:
                 yield element
-                element.clear()
+            if path and not inside:
+                path[-1].remove(element)
 
 
 def _cells(row: Element, shared: list[str]) -> dict[int, str]:

@@ -19,6 +19,7 @@ from loadline.workspace import materialize, materialize_all
 log = logging.getLogger(__name__)
 
 UNREAD = "unread_files"
+AUDIT_EVERY = 100
 
 _EDITION = "file_name string, edition string"
 _CREATE_REQUEST = "workbook_id bigint, row_no int, payload string"
@@ -28,12 +29,17 @@ _ASSIGN_REQUEST = f"{_PARCEL}, roster_seq bigint, driver_id bigint, payload stri
 
 
 def product_intake(
-    spark: SparkSession, uploads: str, folder: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    uploads: str,
+    folder: str,
+    files_per_batch: int | None = None,
+    audit_every: int = AUDIT_EVERY,
 ) -> StreamJob:
     """Append each arriving workbook's create requests; the result sums them up by district.
 
     The table ``unread_files`` names the files that the stream cannot take: empty and misnamed ones,
-    and those that changed under a name it has read. Each batch and each result renews it.
+    and those that changed under a name it has read. That takes a listing of the whole folder, so
+    only the result and every ``audit_every``-th batch renew it.
     """
     requests = VersionedTable(spark, f"{folder}/{outbox.REQUESTS}", _CREATE_REQUEST)
     rejected = VersionedTable(spark, f"{folder}/rejected_workbooks", _REJECTION)
@@ -49,7 +55,8 @@ def product_intake(
         rejected.write(workbooks.rejections(opened), version)
         requests.write(workbooks.parcel_rows(opened).select("*", outbox.create_payload()), version)
         streamed.write(opened.where(F.isnotnull("status")), version)
-        report_unread()
+        if version % audit_every == 0:
+            report_unread()
 
     def result() -> DataFrame:
         report_unread()

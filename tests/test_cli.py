@@ -30,7 +30,8 @@ def test_export_train_on_the_files_and_plan(run):
     assert run(f"train-sequence {source}")["dropped"] > 0
     assert len(run(f"train-sequence-epochs {source} --epochs 3")["losses"]) == 3
     plan = "plan-fleet --tables {tables} --models {here}/models --out {here} --date 2026-06-03"
-    assert run(f"{plan} --use-history --whole-words --policy largest")["requests"] > 0
+    requests = run(f"{plan} --use-history --whole-words --policy largest")["requests"]
+    assert run("export-outbox --outbox {here} --out {here}/sender")["exported"] == requests > 0
 
 
 @pytest.mark.parametrize(

@@ -6,15 +6,15 @@ from functools import partial
 import pytest
 
 from loadline.jobs import nightly, product_load, training
-from loadline.sinks.outbox import read_run_requests
+from loadline.sinks.outbox import read_requests
 from loadline.sources.tables import Tables
 from tests.support import tuples
 from tests.workbook_files import parcel_workbook
 
 
 def outputs(spark, folder) -> tuple:
-    created = spark.read.parquet(f"{folder}/products/requests")
-    return tuples(created), tuples(read_run_requests(spark, f"{folder}/assignments"))
+    created = read_requests(spark, f"{folder}/products")
+    return tuples(created), tuples(read_requests(spark, f"{folder}/assignments"))
 
 
 def test_a_stopped_night_ends_like_an_unbroken_one(sample, tmp_path, monkeypatch):

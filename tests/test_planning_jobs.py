@@ -13,7 +13,9 @@ from loadline.jobs import depot_plan, fleet_plan
 from loadline.jobs.orders import queue_orders
 from loadline.models.forest import Forest
 from loadline.operators.pools import waiting_parcels
-from loadline.sinks.outbox import read_run_requests
+from loadline.sinks import manifest
+from loadline.sinks.manifest import Snapshot
+from loadline.sinks.outbox import read_requests
 from loadline.sources import responses as fetched
 from loadline.sources.tables import MissingColumnsError, Tables
 from tests import brute_force
@@ -38,7 +40,7 @@ def test_depot_plans_follow_the_predicted_capacities(odd, models, tmp_path):
     assert tuples(result.rows, "run_id", "product_seq", "roster_seq") == sorted(expected)
     assert any(entry["capacity"] != entry["base"] for entry in entries)
 
-    report = records(odd.spark.read.parquet(f"{folder}/{depot_plan.ENTRIES}"))
+    report = records(Snapshot.open(odd.spark, folder).read(depot_plan.ENTRIES))
     assert len(report) == len(entries)
     assert sum(row["parcels"] for row in report) == result.summary["requests"] == len(expected)
     assert {row["outcome"] for row in report} == {"assigned", "no_district", "no_product"}
@@ -52,7 +54,7 @@ def test_depot_plans_follow_the_predicted_capacities(odd, models, tmp_path):
         assert row["lowest"] == (min(values, key=values.get) if predicted else None)
         for name in ("forest_pred", "sequence_pred", "capacity"):
             assert row[name] == (entry[name] if row["districts"] else None)
-    assert odd.spark.read.parquet(f"{folder}/requests").count() == len(expected)
+    assert read_requests(odd.spark, folder).count() == len(expected)
     assert result.summary["model_fallbacks"] == 0
     quarantined = odd.spark.read.parquet(f"{folder}/{depot_plan.QUARANTINE}").where("run_id = -7")
     assert tuples(quarantined, "endpoint", "http_status") == [("products", 200), ("roster", 404)]
@@ -61,17 +63,38 @@ def test_depot_plans_follow_the_predicted_capacities(odd, models, tmp_path):
 def test_planning_a_run_again_replaces_only_its_requests_even_by_none(odd, tmp_path):
     responses, folder = odd.read("api_responses"), str(tmp_path)
     depot_plan.plan_depots(responses, None, folder)
-    before = tuples(read_run_requests(odd.spark, folder))
+    before = tuples(read_requests(odd.spark, folder))
     others = [request for request in before if request[0] != -1]
     assert 0 < len(others) < len(before)
 
     one_run = responses.where("run_id = -1")
     depot_plan.plan_depots(one_run.withColumn("http_status", F.lit(500)), None, folder)
-    assert tuples(read_run_requests(odd.spark, folder)) == before
+    assert tuples(read_requests(odd.spark, folder)) == before
     depot_plan.plan_depots(one_run.where("endpoint <> 'products'"), None, folder)
-    assert tuples(read_run_requests(odd.spark, folder)) == others
-    reported = odd.spark.read.parquet(f"{folder}/{depot_plan.ENTRIES}").agg(F.sum("parcels"))
-    assert tuples(reported) == [(len(others),)]
+    assert tuples(read_requests(odd.spark, folder)) == others
+    planned = Snapshot.open(odd.spark, folder)
+    assert tuples(planned.read(depot_plan.ENTRIES).agg(F.sum("parcels"))) == [(len(others),)]
+    assert tuples(planned.manifest().where("run_id = -1"), "requests", "commit") == [(0, 3)]
+
+
+def test_a_crash_between_two_writes_leaves_requests_and_report_of_one_plan(
+    sample, tmp_path, monkeypatch
+):
+    responses, folder, write = sample.read("api_responses"), str(tmp_path), manifest.write_counted
+    requests = depot_plan.plan_depots(responses, None, folder).summary["requests"]
+
+    def write_all_but_the_report(rows, path, *layout):
+        if f"/{depot_plan.ENTRIES}/" in path:
+            raise OSError("made-up crash")
+        return write(rows, path, *layout)
+
+    monkeypatch.setattr(manifest, "write_counted", write_all_but_the_report)
+    with pytest.raises(OSError, match="made-up crash"):
+        depot_plan.plan_depots(responses.where("endpoint <> 'products'"), None, folder)
+    assert len(list(tmp_path.glob("versions/requests/*"))) == 2
+    seen = Snapshot.open(sample.spark, folder)
+    assert seen.read("requests").count() == requests > 0
+    assert tuples(seen.read(depot_plan.ENTRIES).agg(F.sum("parcels"))) == [(requests,)]
 
 
 def test_a_fleet_plan_replaces_only_its_own_date(odd, empty_dir, models, tmp_path):
@@ -85,7 +108,7 @@ def test_a_fleet_plan_replaces_only_its_own_date(odd, empty_dir, models, tmp_pat
 
     assert fleet_plan.plan_fleet(odd, models, folder, day(2), use_history=True).summary["requests"]
     fleet_plan.plan_fleet(Tables(odd.spark, str(empty_dir)), models, folder, day(2))
-    requests = records(odd.spark.read.parquet(f"{folder}/requests"))
+    requests = records(read_requests(odd.spark, folder))
     assert [row["plan_date"] for row in requests] == [day(1)] * len(expected)
     for row in requests:
         body = {"productId": row["product_id"], "driverId": row["driver_id"]}
@@ -111,8 +134,8 @@ def test_resuming_twice_queues_nothing_twice(sample, tmp_path):
 def test_a_plan_says_how_often_an_untrained_model_fell_back_on_the_base(sample, models, tmp_path):
     untrained = dataclasses.replace(models, forest=Forest())
     summary = fleet_plan.plan_fleet(sample, untrained, str(tmp_path), day(1)).summary
-    reported = sample.spark.read.parquet(f"{tmp_path}/{fleet_plan.ENTRIES}").where("has_health")
-    assert summary["model_fallbacks"] == reported.count() > 0
+    reported = Snapshot.open(sample.spark, str(tmp_path)).read(fleet_plan.ENTRIES)
+    assert summary["model_fallbacks"] == reported.where("has_health").count() > 0
 
 
 def test_orders_of_one_id_or_a_list_are_queued_once(spark, tmp_path):
@@ -125,4 +148,4 @@ def test_orders_of_one_id_or_a_list_are_queued_once(spark, tmp_path):
     ]
     singles = frame(spark, "roster_seq long, driver_id int, product_id int", [(2, 3, 9), (6, 3, 7)])
     assert queue_orders(singles, str(tmp_path)).summary == {"requests": 2, "new_requests": 1}
-    assert spark.read.parquet(f"{tmp_path}/requests").count() == 4
+    assert read_requests(spark, str(tmp_path)).count() == 4

@@ -1,12 +1,16 @@
 """Reading workbooks and queueing create requests. All parcels and damage here are made up."""
 
 import json
+import os
+import sys
 
 import pytest
 
+from loadline import files
 from loadline.jobs import product_load
 from loadline.plans.parcels.queries import ingest_products, workbook_column_check
 from loadline.schemas import PARCEL_HEADERS
+from loadline.sinks.outbox import read_requests
 from loadline.sources import workbooks, xlsx
 from tests.support import records, stored_rows, table, tuples
 from tests.workbook_files import HEADER, parcel_workbook, sheet_rows, workbook
@@ -30,7 +34,7 @@ def test_every_way_of_storing_a_cell():
         <row r="9"><c r="AB9"><v>1.50E3</v></c><c t="str"><f>A1</f><v>00417</v></c></row>
         <row><c t="inlineStr"><is><r><rPr><b/></rPr><t>x</t></r><r><t>y</t></r></is></c></row>
     """
-    assert dict(xlsx.first_sheet_rows(workbook(rows, shared))) == {
+    assert dict(xlsx.FirstSheet(workbook(rows, shared)).rows()) == {
         1: {1: " a ", 2: "bc", 5: "0"},
         9: {28: "1.50E3", 29: "00417"},
         10: {1: "xy"},
@@ -89,7 +93,8 @@ def test_a_rerun_queues_only_new_workbooks(spark, tmp_path):
     (uploads / "empty.xlsx").write_bytes(b"")
 
     def load() -> dict:
-        return product_load.load_workbooks(workbooks.read_folder(spark, str(uploads)), out).summary
+        listed = workbooks.list_uploads(spark, str(uploads))
+        return product_load.load_workbooks(listed, out).summary
 
     assert load() == {"requests": 1, "new_requests": 1, "rejected_workbooks": 2}
     (uploads / "the same again.xlsx").write_bytes(parcel_workbook("별구"))
@@ -97,7 +102,7 @@ def test_a_rerun_queues_only_new_workbooks(spark, tmp_path):
     assert load()["new_requests"] == 0
 
     request = {**dict.fromkeys(HEADER), "productName": "box", "address": "별구"}
-    queued = records(spark.read.parquet(f"{out}/requests"))
+    queued = records(read_requests(spark, out))
     assert [json.loads(row["payload"]) for row in queued] == [request, request]
     assert tuples(spark.read.parquet(f"{out}/{product_load.REJECTED}"), "file_name", "status") == [
         ("cut off.xlsx", "unreadable"),
@@ -109,22 +114,111 @@ def test_a_reused_name_loses_no_parcel_and_no_file_goes_unreported(spark, tmp_pa
     uploads, out = tmp_path / "uploads", str(tmp_path / "out")
     uploads.mkdir()
 
-    def load(files: dict[str, list[str]]) -> int:
-        for name, addresses in files.items():
+    def load(arriving: dict[str, list[str]]) -> int:
+        for name, addresses in arriving.items():
             (uploads / name).write_bytes(parcel_workbook(*addresses))
-        found = workbooks.read_folder(spark, str(uploads))
+        found = workbooks.list_uploads(spark, str(uploads))
         return product_load.load_workbooks(found, out).summary["new_requests"]
 
     assert load({"parcels.xlsx": ["a", "b"]}) == 2
     assert load({"parcels.xlsx": ["c", "d", "e"]}) == 3
     assert load({"B.XLSX": ["f"], "_c.xlsx": ["g"], ".d.xlsx": ["h"], "e.xls": ["i"]}) == 1
-    queued = records(spark.read.parquet(f"{out}/requests"))
+    queued = records(read_requests(spark, out))
     assert sorted(json.loads(row["payload"])["address"] for row in queued) == list("abcdef")
     assert tuples(spark.read.parquet(f"{out}/{product_load.REJECTED}"), "file_name", "status") == [
         (name, "misnamed") for name in (".d.xlsx", "_c.xlsx", "e.xls")
     ]
 
 
+def test_of_rows_with_one_number_the_last_counts_wherever_the_header_is(spark):
+    def row(number: int, *texts: str) -> str:
+        return sheet_rows([list(texts)]).replace('<row r="1">', f'<row r="{number}">')
+
+    sheet = row(3, "old") + row(5, "gone") + row(1, *HEADER) + row(3, "new") + row(5) + row(4, "x")
+    found = workbooks.parcel_rows(opened(spark, workbook(sheet)))
+    assert tuples(found, "row_no", "product_name") == [(3, "new"), (4, "x")]
+
+
+def test_half_a_million_rows_stream_through_constant_memory():
+    rows = '<row><c t="s"><v>0</v></c></row>' * 500_000
+    content, held = workbook(sheet_rows([HEADER]) + rows, "<si><t>box</t></si>"), []
+    before = sys.getallocatedblocks()
+    for number, found in enumerate(workbooks._open(content)):
+        if number % 50_000 == 0:
+            held.append(sys.getallocatedblocks() - before)
+    assert found == {"status": "ok", "missing_columns": [], "product_rows": 500_000}
+    assert max(held) < 20_000
+
+
+@pytest.fixture
+def uploads(tmp_path):
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    (folder / "1.xlsx").write_bytes(parcel_workbook('a "b"\n😀', "\\"))
+    (folder / "2.xlsx").write_bytes(parcel_workbook("c"))
+    (folder / "3.xlsx").write_bytes(b"PK")
+    return folder
+
+
+def load_folder(spark, uploads, depth: int = 0, **options):
+    listed = workbooks.list_uploads(spark, str(uploads), depth)
+    return product_load.load_workbooks(listed, f"{uploads.parent}/out", **options)
+
+
+def test_a_rerun_reads_only_changed_files_and_unzips_only_new_editions(spark, uploads, monkeypatch):
+    first = tuples(load_folder(spark, uploads).rows)
+    read, open_uploads = [], workbooks.open_uploads
+
+    def watched(listed):
+        read.append(tuples(open_uploads(listed).where("row_no is null"), "file_name", "status"))
+        return open_uploads(listed)
+
+    monkeypatch.setattr(workbooks, "open_uploads", watched)
+    os.utime(uploads / "2.xlsx", (1, 1))
+    (uploads / "4.xlsx").write_bytes(parcel_workbook("d"))
+    second = load_folder(spark, uploads)
+    assert second.summary == {"requests": 4, "new_requests": 1, "rejected_workbooks": 1}
+    assert tuples(second.rows) == [*first, (4, 2, "box", None, None, "d", None, None)]
+    assert tuples(load_folder(spark, uploads).rows) == tuples(second.rows)
+    assert read == [[("2.xlsx", None), ("4.xlsx", "ok")], []]
+
+
+def test_a_change_that_keeps_length_and_time_is_found_by_its_checksum(spark, uploads):
+    load_folder(spark, uploads)
+    file, before = uploads / "2.xlsx", (uploads / "2.xlsx").stat()
+    file.write_bytes(b"x" * before.st_size)
+    os.utime(file, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert load_folder(spark, uploads, trust_stamps=False).summary["rejected_workbooks"] == 2
+
+
+def test_a_load_reads_no_earlier_request(spark, uploads):
+    load_folder(spark, uploads)
+    for file in (stored := list(uploads.parent.glob("out/versions/requests/*/*.parquet"))):
+        file.write_bytes(b"any read of this made-up damage would fail")
+    (uploads / "4.xlsx").write_bytes(parcel_workbook("d"))
+    assert stored and load_folder(spark, uploads).summary["new_requests"] == 1
+
+
+def test_a_retry_after_a_crash_adds_no_second_request(spark, uploads, monkeypatch):
+    def crash(*arguments):
+        raise OSError("made-up crash after the requests were written")
+
+    with monkeypatch.context() as outage, pytest.raises(OSError, match="made-up crash"):
+        outage.setattr(files, "publish_json", crash)
+        load_folder(spark, uploads)
+    assert load_folder(spark, uploads).summary["new_requests"] == 3
+    assert read_requests(spark, f"{uploads.parent}/out").count() == 3
+
+
+def test_subfolders_are_listed_down_to_a_depth(spark, uploads):
+    for name in ("june/1.xlsx", "june/100% 새것/1.xlsx", "june/_draft.xlsx", "a/b/c/1.xlsx"):
+        (uploads / name).parent.mkdir(parents=True, exist_ok=True)
+        (uploads / name).write_bytes(parcel_workbook(name))
+    assert load_folder(spark, uploads, depth=2).summary["requests"] == 5
+    rejected = spark.read.parquet(f"{uploads.parent}/out/{product_load.REJECTED}")
+    assert tuples(rejected, "file_name") == [("3.xlsx",), ("a/b/c",), ("june/_draft.xlsx",)]
+
+
 def test_restarting_a_load_twice_queues_each_row_once(sample, tmp_path):
     inputs = sample.read("workbook_rows"), sample.read("api_receipts")
     first = tuples(product_load.resume_load(*inputs, str(tmp_path)).rows)
