@@ -11,7 +11,10 @@ from loadline.functions.basics import all_present, nonempty, or_else
 from loadline.jobs.result import JobResult, finished, tally
 from loadline.operators.features import FEATURE_TABLE, changed_features, feature_dataset
 from loadline.operators.history import DAY_KEY, label_days, merge_days
+from loadline.operators.ordered import number_rows
 from loadline.operators.simulation import DAYS, START, simulate_days
+from loadline.session import all_at_once
+from loadline.sinks.joined_files import write_file_per_key
 from loadline.sinks.tables import VersionedTable, replaceable_path, write_table
 from loadline.sources import history_csv
 from loadline.workspace import materialize
@@ -45,17 +48,29 @@ def merge_uploads(stored: DataFrame, lines: DataFrame, folder: str) -> JobResult
     """Write a new history with the good uploaded lines merged in, one row per courier and day.
 
     The stored table is only read, so a merge that stopped can simply be run again. Inserted days
-    get ids above all stored ones, which makes the result a history for the next merge or training.
+    get ids above all stored ones, in the order of courier and date. The result is thus the same
+    history on any cluster, ready for the next merge or for a training, whose holdout the ids seed.
     """
     parsed = history_csv.parse_lines(lines)
     uploaded = materialize(parsed.where(F.col("status") == history_csv.OK).drop("line", "status"))
-    candidates = stack(stored, uploaded)
-    unkeyed = write_table(candidates.where(~all_present(*DAY_KEY)), folder, UNKEYED)
     last_id = stored.agg(or_else(F.max("record_id"), 0)).scalar()
-    new_id = last_id + 1 + F.monotonically_increasing_id()
-    merged = merge_days(stored, uploaded).withColumn("record_id", F.coalesce("record_id", new_id))
-    rows = write_table(merged, folder, MERGED).select(*schemas.HISTORY_DAY, "outcome")
-    return finished("History merge", rows, set_aside=unkeyed.count(), **tally(rows, "outcome"))
+
+    def set_aside() -> int:
+        unkeyed = stack(stored, uploaded).where(~all_present(*DAY_KEY))
+        return write_table(unkeyed, folder, UNKEYED).count()
+
+    def merge() -> DataFrame:
+        sent_days = uploaded.select(*DAY_KEY).dropna().distinct()
+        merged = (
+            merge_days(stored, uploaded)
+            .join(number_rows(sent_days, [], DAY_KEY, "number"), list(DAY_KEY), "left")
+            .withColumn("record_id", F.coalesce("record_id", last_id + F.col("number")))
+            .select(*schemas.TABLES["driver_history"], "outcome")
+        )
+        return write_table(merged, folder, MERGED).select(*schemas.HISTORY_DAY, "outcome")
+
+    unkeyed, rows = all_at_once(stored.sparkSession, set_aside, merge)
+    return finished("History merge", rows, set_aside=unkeyed, **tally(rows, "outcome"))
 
 
 def export_labelled(history: DataFrame, folder: str, byte_order_mark: bool = False) -> JobResult:
@@ -81,15 +96,16 @@ def export_labelled(history: DataFrame, folder: str, byte_order_mark: bool = Fal
 def export_by_date(days: DataFrame, folder: str) -> JobResult:
     """Export dated history for spreadsheets: one file per date, ordered by courier."""
     path = replaceable_path(days, folder, DAILY_EXPORT)
-    texts = (name for name, kind in schemas.DAY_VALUES.items() if kind == "string")
-    (
-        days.withColumns({name: nonempty(name) for name in texts})
-        .repartition("work_date")
-        .sortWithinPartitions("work_date", "driver_id")
-        .select(*history_csv.under_header(byte_order_mark=True), "work_date")
-        .write.partitionBy("work_date")
-        .option("maxRecordsPerFile", 0)
-        .csv(path, mode="overwrite", lineSep="\n", **history_csv.CSV_OPTIONS)
+    kinds = schemas.HISTORY_DAY.items()
+    write_file_per_key(
+        days,
+        path,
+        key="work_date",
+        order="driver_id",
+        fields=[nonempty(name).alias(name) if kind == "string" else name for name, kind in kinds],
+        file_name="history.csv",
+        head=f"{history_csv.HEADER_LINE}\n".encode("utf-8-sig"),
+        options=history_csv.CSV_OPTIONS | {"header": False, "lineSep": "\n"},
     )
     records = history_csv.daily_records(days.sparkSession, path)
     dates, exported = records.agg(F.count_if(F.isnull("driver_id")), F.count("driver_id")).first()

@@ -2,6 +2,7 @@
 
 import datetime
 import math
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from loadline.models.store import ModelStore
 from loadline.operators.history import label_days
 from loadline.plans.history.queries import simulate_history, spreadsheet_history_export
 from loadline.session import overriding
+from loadline.sinks import joined_files
 from loadline.sources import history_csv
 from loadline.sources.history_csv import HEADER_LINE, read_training_csv, read_training_history
 from tests.support import day, table, tuples
@@ -50,6 +52,27 @@ def test_each_date_gets_one_file_with_a_byte_order_mark(spark, tmp_path, empty_d
     assert spreadsheet_history_export(spark, str(empty_dir)).isEmpty()
 
 
+def test_a_date_is_sorted_by_many_tasks_and_joined_into_one_file(spark, tmp_path, monkeypatch):
+    sizes, list_folder = [], joined_files.list_folder
+
+    def watched(spark, folder):
+        sizes.extend(part.read_bytes().count(b"\n") for part in Path(folder).glob("*/*.csv"))
+        return list_folder(spark, folder)
+
+    monkeypatch.setattr(joined_files, "list_folder", watched)
+    days = [dict(driver_id=n * 7919 % 3000, work_date=day(0)) for n in range(3000)]
+    tasks = {
+        "spark.sql.shuffle.partitions": "12",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with overriding(spark, tasks):
+        history.export_by_date(table(spark, "driver_history", days), str(tmp_path))
+    assert len(sizes) == 12 and max(sizes) < 500
+    (file,) = tmp_path.glob(f"{history.DAILY_EXPORT}/work_date={day(0)}/*")
+    lines = [HEADER_LINE, *(f"{n},{day(0)}{',' * 12}" for n in range(3000)), ""]
+    assert file.read_bytes() == "\n".join(lines).encode("utf-8-sig")
+
+
 def test_a_file_is_read_back_in_splits_that_may_end_within_quotes(spark, tmp_path, monkeypatch):
     stored, store = [], history_csv.materialize
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadline import schemas
 from loadline.jobs import history as jobs
 from loadline.jobs.profiles import update_profiles
+from loadline.session import SLICE_ROWS, overriding
 from loadline.sources import history_csv
 from loadline.sources.tables import Tables
 from tests.odd_tables import GOOD_LINE
@@ -44,6 +45,17 @@ def test_a_merged_history_can_be_merged_into_again(odd, tmp_path):
     assert_same_rows(second.rows.drop("outcome"), first.rows.drop("outcome"))
 
 
+def test_new_record_ids_do_not_depend_on_how_the_work_is_divided(odd, tmp_path):
+    lines, ids = history_csv.archive_lines(odd.read("history_files")), []
+    for tasks, rows in (("1", 1000), ("7", 10)):
+        with overriding(odd.spark, {"spark.sql.shuffle.partitions": tasks}):
+            with settings(odd.spark, {SLICE_ROWS: rows, "spark.sql.adaptive.enabled": False}):
+                jobs.merge_uploads(odd.read("driver_history"), lines, f"{tmp_path}/{tasks}")
+        merged = Tables(odd.spark, f"{tmp_path}/{tasks}").read("driver_history")
+        ids.append(tuples(merged, "record_id", "driver_id", "work_date"))
+    assert ids[0] == ids[1]
+
+
 def test_merging_profiles_twice_changes_nothing(odd, tmp_path):
     responses = odd.read("api_responses")
     first = update_profiles(odd.read("driver_profiles"), responses, f"{tmp_path}/first").rows
