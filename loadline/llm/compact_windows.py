@@ -1,15 +1,55 @@
-"""What the search for repeated passages computes inside a task, for many texts at once.
+"""Compact windows: the passages of a text, grouped by their min-hashes, for many texts at once.
 
 A passage is a fixed number of consecutive shingles, and is named by where it starts.
 """
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
 from loadline.llm.arrays import encode_words, ranges, scramble, starts_of
 
-_PASSAGES_AT_ONCE = 2**11
+
+@dataclass(frozen=True)
+class PassageSearch:
+    """Passages of ``words`` words or more repeat if their shingles reach a Jaccard ``similarity``.
+
+    They are compared if all ``hashes_per_band`` min-hashes of one of ``bands`` bands agree. By
+    default that happens to 99.8 % of the pairs right at the threshold.
+    """
+
+    words: int = 50
+    shingle_words: int = 5
+    similarity: float = 0.8
+    bands: int = 6
+    hashes_per_band: int = 2
+
+    def __post_init__(self) -> None:
+        if not 0 < self.shingle_words < self.words < 2**15:
+            raise ValueError("Need 0 < shingle_words < words < 32768")
+        if min(self.bands, self.hashes_per_band) < 1:
+            raise ValueError("Need at least one band of at least one hash")
+
+    @property
+    def shingles(self) -> int:
+        return self.words - self.shingle_words + 1
+
+    @property
+    def margin(self) -> int:
+        """How many shingles are compared on either side of those at which two texts met."""
+        return 2 * self.shingles
+
+
+class Windows(NamedTuple):
+    """The passages from ``first`` to before ``end`` have one ``signature``, found at ``root``."""
+
+    signature: np.ndarray
+    root: np.ndarray
+    first: np.ndarray
+    end: np.ndarray
 
 
 def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -23,6 +63,33 @@ def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.
     return scramble(hashes[ranges(starts_of(lengths), counts)]), counts
 
 
+def band_windows(
+    shingles: np.ndarray, lengths: np.ndarray, search: PassageSearch
+) -> Iterator[Windows]:
+    """For each band, the intervals in which the windows of all its hash functions overlap."""
+    count = search.bands * search.hashes_per_band
+    multipliers = scramble(np.arange(1, count + 1, dtype=np.uint64)) | 1
+    for band in multipliers.reshape(search.bands, -1):
+        trees = [_windows(shingles * multiplier, lengths, search.shingles) for multiplier in band]
+        first = np.sort(np.concatenate([tree.first for tree in trees]), kind="stable")
+        first = first[np.diff(first, prepend=-1) > 0]
+        holding = [(tree, np.searchsorted(tree.first, first, side="right") - 1) for tree in trees]
+        yield Windows(
+            sum(tree.signature[at] for tree, at in holding),
+            trees[0].root[holding[0][1]],
+            first,
+            np.min([tree.end[at] for tree, at in holding], axis=0),
+        )
+
+
+def _windows(values: np.ndarray, lengths: np.ndarray, width: int) -> Windows:
+    """The windows of one hash function in text order. Every passage lies in exactly one."""
+    nodes = cartesian_nodes((values >> 32).astype(np.uint32), lengths, width)
+    left, root, right = nodes[:, np.argsort(nodes[1], kind="stable")]
+    first, end = np.maximum(left, root - width + 1), np.minimum(root, right - width) + 1
+    return Windows(scramble(values[root]), root, first, end)
+
+
 def cartesian_nodes(values: np.ndarray, lengths: np.ndarray, least: int) -> np.ndarray:
     """The rows left, root and right of all nodes whose subtree has ``least`` (2 or more) values.
 
@@ -60,54 +127,12 @@ def overlaps(
     return groups[::2], edges[::2].astype(np.int32), edges[1::2].astype(np.int32)
 
 
-def overlapping_pairs(
-    group: np.ndarray, first: np.ndarray, end: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The indices of the intervals that overlap within a group; the second starts no earlier.
-
-    The windows of one hash function are disjoint, so k of them give under k pairs per window.
-    """
-    line = group.astype(np.int64) << 32
-    order = np.argsort(line + first)
-    following = np.arange(1, len(order) + 1)
-    partners = np.searchsorted((line + first)[order], (line + end)[order]) - following
-    return order.repeat(partners), order[ranges(following, partners)]
-
-
-def lie_in(group: np.ndarray, at: np.ndarray, runs: tuple[np.ndarray, ...]) -> np.ndarray:
-    """Whether each point of a group lies in one of the runs that ``overlaps`` returned."""
-    groups, first, end = runs
-    edges = ((groups << 32)[:, None] + np.column_stack([first, end])).ravel()
-    return np.searchsorted(edges, (group << 32) + at, side="right") % 2 == 1
-
-
 def passage_sums(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """The sum of each passage, modulo 2 ** 64. Of shingle hashes, it is the passage's hash."""
     totals = np.cumulative_sum(values, dtype=np.uint64, include_initial=True)
     return totals[starts + width] - totals[starts]
 
 
-def are_similar(
-    ours: np.ndarray, theirs: np.ndarray, starts: np.ndarray, width: int, similarity: float
-) -> np.ndarray:
-    """Which passages reach a Jaccard similarity with those at the same starts of other shingles.
-
-    One of the two must also begin and end with shingles of the other; else the passages that
-    merely overlap a repeat would count, and take the words beside it along.
-    """
-    similar = passage_sums(ours != theirs, starts, width) == 0
-    doubtful = np.flatnonzero(~similar)
-    for at in range(0, len(doubtful), _PASSAGES_AT_ONCE):
-        some = doubtful[at : at + _PASSAGES_AT_ONCE]
-        a, b = (sliding_window_view(side, width)[starts[some]] for side in (ours, theirs))
-        framed = _ends_lie_in(a, b) | _ends_lie_in(b, a)
-        a, b = a[framed], b[framed]
-        union = _count_distinct(np.hstack([a, b]))
-        shared = _count_distinct(a) + _count_distinct(b) - union
-        similar[some[framed]] = shared / union >= similarity
-    return similar
-
-
 def _possible_roots(values: np.ndarray, least: int) -> np.ndarray:
     """The few places that are lowest in some run of ``least``. No other has so large a subtree."""
     lows = np.pad(_sliding(np.minimum, values, least), least - 1)
@@ -120,11 +145,3 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     while step := min(covered, width - covered):
         values, covered = extreme(values[:-step], values[step:]), covered + step
     return values
-
-
-def _ends_lie_in(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return (a[:, :1] == b).any(axis=1) & (a[:, -1:] == b).any(axis=1)
-
-
-def _count_distinct(rows: np.ndarray) -> np.ndarray:
-    return 1 + np.count_nonzero(np.diff(np.sort(rows, axis=1), axis=1), axis=1)

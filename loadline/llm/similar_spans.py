@@ -1,4 +1,4 @@
-"""Similar spans of any length, in the shingle hashes of whole texts."""
+"""Similar spans of any length, in the shingle hashes of two excerpts."""
 
 from collections.abc import Iterator
 
@@ -77,25 +77,6 @@ def in_dense_span(
     return np.maximum.accumulate(end) > at
 
 
-def telling_shingles(
-    holders: np.ndarray, previous: np.ndarray, uncut: np.ndarray, least: int, similarity: float
-) -> np.ndarray:
-    """Shingles of which a text holds one, if it has a similar span that shares an ``uncut`` one.
-
-    ``holders`` counts a shingle's places in the corpus, and is 0 if no earlier text has it. Two
-    spans meet at the rarest shingle they share, and all others they share are at least as common.
-    So a common shingle tells only where common ones could fill a span by themselves.
-    """
-    levels, telling = np.frexp(holders)[1], np.zeros(len(holders), bool)
-    for level in np.unique(levels[holders > 0]):
-        possible = in_dense_span(levels >= level, previous, least, similarity)
-        stretches, gains = np.cumsum(~possible), possible & uncut & (levels >= level)
-        if not gains.any():
-            break
-        telling |= possible & (levels == level) & np.isin(stretches, stretches[gains])
-    return telling
-
-
 def previous_places(values: np.ndarray) -> np.ndarray:
     """Where each value last occurred before, or -1."""
     order, previous = np.argsort(values, kind="stable"), np.full(len(values), -1)

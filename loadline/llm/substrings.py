@@ -2,56 +2,33 @@
 
 The method is that of compact windows (Peng, Wang and Deng, "Near-Duplicate Sequence Search at
 Scale", 2023). Under each of several hash functions, a Cartesian tree over a document's shingles
-groups all the passages that share a min-hash into one window. Every window is joined to the
-earliest with the same min-hash, so a passage in n documents makes n rows and not n * n. Where
-the intervals of enough hash functions point to the same place, both excerpts are compared.
-
-In a large corpus, that earliest window often belongs to an unrelated text with one phrase in
-common. So where two min-hashes of a passage lead to different texts, it is also joined to the
-earliest passage that has both. Even that may be a text that shares only a part. Passages that
-collide under every hash function, yet match nothing so far, are therefore compared among themselves
-by a hash of all their shingles. So every verbatim repeat is found.
-
-A long passage can be similar although its shortest parts are not. So two documents that met in
-any of these steps are also compared as wholes, for similar spans of any length.
-
-The earliest holders settle most repeats, but a passage may repeat only a later variant. What is
-still uncut among the passages with enough shared min-hashes is therefore compared with every
-earlier holder that could match it, in ever larger tiles, until it is cut or no holder is left.
-Verbatim copies count as one holder.
+groups all the passages that share a min-hash into one window. Intersecting the windows of a band
+of hash functions gives intervals of passages with one signature.
+
+1. Every interval is joined to the earliest with its signature (``window_index``), so a passage in
+   n documents makes n rows and not n * n. Intervals that point to the same place make a meeting.
+2. The two excerpts of each meeting are compared exactly (``passage_meetings``).
+3. A passage may repeat a later holder of its signature, and not the earliest. Both then depart from
+   the earliest with the same words. All holders with such a departure are matched against each
+   other, in tiles, and each uncut passage is compared with the one that it has most in common with.
+4. A passage that collides in every band is also matched by a hash of all its shingles, so that no
+   verbatim repeat is left to chance.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadline.frames import stack
-from loadline.llm.arrays import (
-    pack,
-    ranges,
-    scramble,
-    small_batches,
-    starts_of,
-    unpack,
-    whole_groups,
-)
-from loadline.llm.compact_windows import (
-    are_similar,
-    cartesian_nodes,
-    lie_in,
-    overlapping_pairs,
-    overlaps,
-    passage_sums,
-    shingle_hashes,
-)
-from loadline.llm.rows import KEY, attach, document_key, id_of, in_tiles
-from loadline.llm.similar_spans import previous_places, similar_spans, telling_shingles
+from loadline.llm import passage_meetings as kernels
+from loadline.llm.arrays import pack, small_batches, whole_groups
+from loadline.llm.compact_windows import PassageSearch, shingle_hashes
+from loadline.llm.passage_meetings import Kind
+from loadline.llm.rows import KEY, attach, broadcast_if_small, document_key, id_of
 from loadline.llm.text import (
     SPACE,
     WORD,
@@ -63,51 +40,21 @@ from loadline.llm.text import (
     span,
     total_length,
 )
+from loadline.llm.window_index import BATCH_BYTES, beside_earliest
+from loadline.operators.ordered import number_rows
+from loadline.operators.skew import lookup
 from loadline.session import overriding
 from loadline.workspace import materialize, materialize_outcome
 
-_PASSAGES = f"key {KEY}, source {KEY}, shift int, first int, end int"
-_SPANS = f"key {KEY}, source {KEY}, start int, end int, shift int"
-_SHINGLES = f"hash long, key {KEY}, at int, context long, uncut boolean, recurs boolean"
-_ASKED = f"hash long, key {KEY}, at int, holders long"
-_SPLIT_VOTE = "hash long, root int"
-_BATCH_BYTES = 2**20
-_EXCERPTS_PER_ROW = 256
-_TILE_GROWTH = 16
+_TILE_ROWS = 512
 
 _SETTINGS = {
     # Both the JVM and Python keep the buffers of their largest batch.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "768k",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1m",
     # Spark joins without sorting once it has measured every partition of one side to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
 }
 
-# A compact window: ``width`` passages, from ``back`` before the root on, have their min-hash there.
-_WINDOW = np.dtype([("root", "i4"), ("back", "i2"), ("width", "i2")])
-
-
-@dataclass(frozen=True)
-class PassageSearch:
-    """Passages of ``words`` words or more repeat if their shingles reach a Jaccard ``similarity``.
-
-    They are compared if ``votes`` of their ``hashes`` min-hashes agree. By default that happens to
-    99 % of the pairs right at the threshold.
-    """
-
-    words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    hashes: int = 6
-    votes: int = 2
-
-    def __post_init__(self) -> None:
-        if not (0 < self.shingle_words < self.words < 2**15 and 0 < self.votes <= self.hashes):
-            raise ValueError("Need 0 < shingle_words < words < 32768 and 0 < votes <= hashes")
-
-    @property
-    def shingles(self) -> int:
-        return self.words - self.shingle_words + 1
-
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Word spans (``doc_id``, ``start``, ``end``) that repeat ``source_id`` from ``source_start``.
@@ -132,6 +79,7 @@ def remove_repeats(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
 
     Every input row comes back. Null, empty and short texts are unchanged. Rows equal in id and text
     are one document and get equal results. Null ids come last, and a hash orders texts of one id.
+    Texts of any length are searched whole, and an empty table gives no rows.
     """
     repeats = _repeats(docs, search)
     sources = repeats.select(F.col("source").alias("key")).distinct()
@@ -161,433 +109,152 @@ def remove_repeats(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
 def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
     """Spans (``key``, ``start``, ``end``) that ``source`` has ``shift`` words further left."""
     spark = docs.sparkSession
-    texts = docs.select(document_key().alias("key"), document_text().alias("text"))
-    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
-        texts = texts.dropDuplicates(["key"])
-
-    def step(rows: DataFrame, work: Callable, schema: str) -> DataFrame:
-        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from work(batches, search)
-            # The worker outlives its task, and would hold this memory through all later stages.
-            pa.default_memory_pool().release_unused()
-
-        return rows.mapInArrow(task, schema)
-
-    def candidates() -> DataFrame:
-        windows = materialize(step(texts, _windows, f"hash long, key {KEY}, windows binary"))
-        windows = materialize(_shared(windows))
-        votes = (
-            _beside_earliest(windows, F.substring("windows", 1, _WINDOW.itemsize))
-            .select("key.id", "key.digest", "hash", "windows", "source", "theirs")
-            .repartition("digest")
-            .sortWithinPartitions("digest")
-        )
-        tallied = materialize(step(votes, _tally, f"{_PASSAGES}, colliding binary, {_SPLIT_VOTE}"))
-        agreed = tallied.where(F.isnull("hash") & ~F.col("source").eqNullSafe(F.col("key")))
-        found = stack(agreed, _by_two_hashes(tallied.where(F.isnotnull("hash")), agreed))
-        return found.drop("hash", "root").withColumn("candidate", F.monotonically_increasing_id())
-
-    def extended(found: DataFrame, places: DataFrame) -> DataFrame:
-        more = step(_with_texts(places, found, texts), _compare_texts, _SPANS)
-        earliest = F.min(F.struct("source", "shift")).alias("first")
-        more = more.groupBy("key", "start", "end").agg(earliest)
-        return stack(found, more.select("key", "start", "end", "first.*"))
-
-    def verified(proposed: DataFrame) -> DataFrame:
-        excerpts = _with_excerpts(proposed, texts, search)
-        checked = materialize(step(excerpts, _compare, f"{_PASSAGES}, hash long"))
-        unexplained = checked.where(F.isnotnull("hash")).select("hash", "key", "first", "end")
-        verbatim = _beside_earliest(unexplained, F.col("first"))
-        verbatim = verbatim.withColumn("shift", F.col("first") - F.col("theirs"))
-        last_word = F.col("end") + search.words - 1
-        shortest = materialize(
-            stack(checked.where(F.isnull("hash")), verbatim)
-            .where(F.col("source") != F.col("key"))
-            .select("key", F.col("first").alias("start"), last_word.alias("end"), "source", "shift")
+
+    def steps() -> DataFrame:
+        texts = _numbered(docs)
+        met = materialize_outcome(spark, lambda: _meetings(beside_earliest(texts, search), search))
+        shingles = materialize_outcome(spark, lambda: _shingles(texts, met, search))
+        compared = materialize_outcome(spark, lambda: _compared(met, shingles, search))
+        spans, offers = compared.where(_is(Kind.CUT)), _answered(compared.where(~_is(Kind.CUT)))
+        spans = materialize(stack(spans, _verbatim(offers.where(_is(Kind.PASSAGE)), search)))
+
+        holders = _closest_holders(offers.where(_is(Kind.DEPARTURE)), shingles, search)
+        met = materialize(_meetings(holders, search))
+        cut = spans.join(met, "doc", "left_semi").select("doc", "kind", "first", "end")
+        spans = stack(spans, _compared(stack(met, cut), shingles, search).where(_is(Kind.CUT)))
+
+        keys, last_word = shingles.select("doc", "key"), F.col("end") + search.shingle_words - 1
+        return (
+            spans.join(keys, "doc")
+            .join(keys.toDF("source", "source_key"), "source")
+            .select("key", "first", last_word, "source_key", "shift")
+            .toDF("key", "start", "end", "source", "shift")
         )
-        return extended(shortest, stack(proposed, shortest))
-
-    def shared_shingles(regions: DataFrame, found: DataFrame) -> DataFrame:
-        region = span(F.col("first"), F.col("end") + search.shingles - 1)
-        regions = regions.groupBy("key").agg(merged_spans(F.collect_set(region)).alias("region"))
-        marked = materialize(_with_cut(regions, found)).join(texts, "key")
-        return _shared(materialize(step(marked, _shingles, _SHINGLES)))
-
-    def with_other_holders(found: DataFrame, regions: DataFrame) -> DataFrame:
-        shingles = materialize_outcome(spark, lambda: shared_shingles(regions, found))
-        holders = materialize(_distinct_holders(shingles))
-        unsettled, met = materialize(_unsettled(shingles, holders)), 0
-        while not unsettled.isEmpty():
-            reach = max(met, 1) * _TILE_GROWTH
-            asked = materialize(step(_with_cut(unsettled, found), _telling, _ASKED))
-            places = materialize(_places_in_tile(asked, holders, met, reach))
-            if not places.isEmpty():
-                found = materialize(extended(found, places))
-            waiting = asked.where(F.col("holders") > reach)
-            unsettled, met = materialize(unsettled.join(waiting, "key", "left_semi")), reach
-        return found
-
-    def searched() -> DataFrame:
-        proposed = materialize_outcome(spark, candidates)
-        is_region = F.isnull("colliding")
-        found = materialize_outcome(spark, lambda: verified(proposed.where(~is_region)))
-        return with_other_holders(found, proposed.where(is_region))
 
     with overriding(spark, _SETTINGS):
-        return materialize_outcome(spark, searched)
-
-
-def _windows(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """One row per document and min-hash; only repetitive text has several ``windows`` in it."""
-    multipliers = scramble(np.arange(1, search.hashes + 1, dtype=np.uint64)) | 1
-    for batch in small_batches(batches, "text", _BATCH_BYTES):
-        shingles, counts = shingle_hashes(batch["text"], search.shingle_words)
-        ranks = ((shingles * multiplier >> 32).astype(np.uint32) for multiplier in multipliers)
-        trees = [cartesian_nodes(values, counts, search.shingles) for values in ranks]
-        left, root, right = np.concatenate(trees, axis=1)
-        minima = (shingles[root] * multipliers.repeat([tree.shape[1] for tree in trees])).view(int)
-        doc = np.arange(len(batch)).repeat(counts)[root]
-        first = np.maximum(left, root - search.shingles + 1)
-        width = np.minimum(root, right - search.shingles) + 1 - first
-        windows = np.rec.fromarrays([root - starts_of(counts)[doc], root - first, width], _WINDOW)
-
-        order = np.lexsort((root, minima, doc))
-        doc, minima = doc[order], minima[order]
-        rows = np.flatnonzero(np.diff(doc, prepend=-1) | np.diff(minima, prepend=0))
-        packed = pack(windows.take(order), np.diff(rows, append=len(order)))
-        keys = batch["key"].take(doc[rows])
-        yield pa.record_batch({"hash": minima[rows], "key": keys, "windows": packed})
-
-
-def _shared(rows: DataFrame) -> DataFrame:
-    """Stored rows whose ``hash`` recurs. Counting is far cheaper than finding the earliest."""
-    shared = materialize(rows.groupBy("hash").count().where("count > 1").select("hash"))
-    return rows.join(shared, "hash", "left_semi")
-
-
-def _beside_earliest(rows: DataFrame, place: Column) -> DataFrame:
-    """Stored rows that share a ``hash``, with its earliest key (``source``) and place there."""
-    first = F.min(F.struct(F.col("key").alias("source"), place.alias("theirs"))).alias("first")
-    earliest = rows.groupBy("hash").agg(first, F.count("*").alias("holders")).where("holders > 1")
-    return rows.join(materialize(earliest.select("hash", "first.*")), "hash")
-
-
-def _by_two_hashes(split_votes: DataFrame, agreed: DataFrame) -> DataFrame:
-    """Runs of passages that share two min-hashes with a place, and are not ``agreed`` on it."""
-    shift = F.col("root") - F.col("theirs.root")
-    first = F.greatest("first", F.col("theirs.first") + shift)
-    end = F.least("end", F.col("theirs.end") + shift)
-    where, place = ("root", "first", "end"), ("key", "source", "shift")
-    proposed = (
-        _beside_earliest(split_votes.select("hash", "key", *where), F.struct(*where))
-        .where((F.col("source") != F.col("key")) & (first < end))
-        .select("key", "source", shift.alias("shift"), span(first, end).alias("run"))
-    )
-    known = agreed.select(*place, span(F.col("first"), F.col("end")).alias("known"))
+        return materialize_outcome(spark, steps)
 
-    def is_new(run: Column) -> Column:
-        start, stop = run["start"], run["end"]
-        return F.forall("known", lambda old: (start < old["start"]) | (old["end"] < stop))
 
-    unmarked = F.repeat(F.lit("\0"), F.col("end") - F.col("first")).cast("binary")
-    return (
-        stack(proposed, known.where(F.isnotnull("source")))
-        .groupBy(*place)
-        .agg(F.collect_set("run").alias("runs"), F.collect_list("known").alias("known"))
-        .select(*place, F.inline(F.filter(merged_spans(F.col("runs")), is_new)))
-        .withColumnRenamed("start", "first")
-        .withColumn("colliding", unmarked)
-    )
+def _is(kind: Kind) -> Column:
+    return F.col("kind") == kind.value
 
 
-def _tally(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """Each document's agreements, its regions and, with a ``hash``, its split votes."""
-    for batch in whole_groups(batches, "digest"):
-        votes, keys = _votes(batch, search), batch.select(["id", "digest"]).to_struct_array()
-        both = _agreements(batch, keys, votes, search), _split_votes(batch, keys, votes)
-        parts = *both, _regions(keys, votes, search)
-        yield from pa.concat_tables(parts, promote_options="default").to_batches()
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The distinct documents, with a number ``doc`` in their order. Unique ids serve as it."""
+    texts = docs.select(document_key().alias("key"), document_text().alias("text"))
+    if texts.groupBy("key.id").count().where("count > 1").isEmpty():
+        return texts.withColumn("doc", F.col("key.id"))
+    keys = number_rows(materialize(texts.select("key.*").distinct()), [], ["id", "digest"], "doc")
+    numbers = keys.select(F.struct("id", "digest").cast(KEY).alias("key"), "doc")
+    return texts.dropDuplicates(["key"]).join(materialize(numbers), "key")
 
 
-def _regions(keys: pa.Array, votes: np.recarray, search: PassageSearch) -> pa.Table:
-    """Runs of passages with enough min-hashes that other documents hold, whichever and wherever."""
-    doc, first, end = overlaps(votes.doc, votes.first, votes.end, 1, search.votes)
-    return pa.table({"key": keys.take(doc), "first": first, "end": end})
+def _per_group(rows: DataFrame, key: str, work: Callable, schema: pa.Schema) -> DataFrame:
+    """Apply ``work`` to batches in which the rows of each ``key`` are whole and adjacent."""
 
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, key):
+            yield from work(batch).to_batches()
 
-def _agreements(
-    batch: pa.RecordBatch, keys: pa.Array, votes: np.recarray, search: PassageSearch
-) -> pa.Table:
-    """Runs of passages with enough votes for a place and, without a source, other colliding ones.
+    together = rows.repartition(key).sortWithinPartitions(key)
+    return together.mapInArrow(task, from_arrow_schema(schema))
 
-    ``colliding`` tells for each passage whether all its min-hashes occur in other documents.
-    """
-    weight = 1 * (votes.shared_first < votes.shared_end)
-    place, first, end = overlaps(
-        votes.place, votes.shared_first, votes.shared_end, weight, search.votes
-    )
-    voters = votes[np.unique(votes.place, return_index=True)[1][place]]
-    colliding = overlaps(votes.doc, votes.first, votes.end, 1, search.hashes)
-    agreed = voters.doc, first, end
-    signs = np.repeat([1, -1], [len(colliding[0]), len(voters)])
-    others = overlaps(*map(np.concatenate, zip(colliding, agreed)), signs, 1)
-
-    doc, first, end = map(np.concatenate, zip(agreed, others))
-    collides = lie_in(doc.repeat(end - first), ranges(first, end - first), colliding)
-    voter = pa.array(np.arange(len(doc)), mask=np.arange(len(doc)) >= len(voters))
-    return pa.table(
-        {
-            "key": keys.take(doc),
-            "source": batch["source"].take(voters.row).take(voter),
-            "shift": pa.array(voters.shift).take(voter),
-            "first": first,
-            "end": end,
-            "colliding": pack(collides, end - first),
-        }
-    )
 
+def _meetings(windows: DataFrame, search: PassageSearch) -> DataFrame:
+    return _per_group(windows, "doc", lambda batch: kernels.tally(batch, search), kernels.MEETINGS)
 
-def _split_votes(batch: pa.RecordBatch, keys: pa.Array, votes: np.recarray) -> pa.Table:
-    """Runs in which two min-hashes lead to different texts, with one hash and the first root."""
-    single = np.flatnonzero(np.bincount(votes.row)[votes.row] == 1)
-    pairs = overlapping_pairs(votes.doc[single], votes.first[single], votes.end[single])
-    leads_to = batch["source"].field("digest").to_numpy()[votes.row[single]]
-    split = leads_to[pairs[0]] != leads_to[pairs[1]]
-    a, b = (votes.take(single[side[split]]) for side in pairs)
-    minima = batch["hash"].to_numpy().view(np.uint64)
-    return pa.table(
-        {
-            "key": keys.take(a.row),
-            "first": pa.array(b.first, pa.int32()),
-            "end": pa.array(np.minimum(a.end, b.end), pa.int32()),
-            "hash": (scramble(minima[a.row]) + scramble(minima[b.row])).view(np.int64),
-            "root": np.minimum(a.root, b.root),
-        }
-    )
 
+def _shingles(texts: DataFrame, meetings: DataFrame, search: PassageSearch) -> DataFrame:
+    """The packed ``shingles`` of the documents that take part in a meeting."""
 
-def _votes(batch: pa.RecordBatch, search: PassageSearch) -> np.recarray:
-    """Each window's passages, and those for which it votes that they also lie at some ``place``.
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "text", BATCH_BYTES):
+            hashes, counts = shingle_hashes(batch["text"], search.shingle_words)
+            packed = pack(hashes.astype(kernels.SHINGLE), counts)
+            yield batch.select(["doc", "key"]).append_column("shingles", packed)
 
-    They are the ones it shares with the earliest window of its min-hash. If that is the window
-    itself, the vote is that they are new. Repetitive text would point to another place at every
-    period, so the passages that hold their min-hash twice vote once per periodic run, in its first
-    window. The comparison of both texts as wholes then covers the run.
-    """
-    rows = pa.table(batch.select(["id", "digest", "source"])).flatten().to_pandas()
-    doc = rows.reset_index().groupby(["id", "digest"])["index"].transform("min").to_numpy()
-    pair = rows.groupby(list(rows), sort=False).ngroup().to_numpy()
-    sizes = pc.binary_length(batch["windows"]).to_numpy() // _WINDOW.itemsize
-    row = np.arange(len(batch)).repeat(sizes)
-
-    ours, theirs = unpack(batch["windows"], _WINDOW), unpack(batch["theirs"], _WINDOW).take(row)
-    shift = ours["root"] - theirs["root"]
-    first, their_first = ours["root"] - ours["back"], ours["root"] - theirs["back"]
-    end = first + ours["width"]
-    shared_end = np.minimum(end, their_first + theirs["width"])
-    goes_on = (np.diff(row) == 0) & (np.diff(ours["root"]) < search.shingles)
-    again = 1 + np.flatnonzero(goes_on[:-1] & goes_on[1:])
-    shared_end[again] = np.minimum(shared_end[again], ours["root"][again + 1] - search.shingles + 1)
-    shared_end[(rows["digest"] == rows["source.digest"]).to_numpy()[row] & (shift != 0)] = 0
-    columns = {
-        **{"row": row, "doc": doc[row], "first": first, "end": end, "shift": shift},
-        "root": ours["root"],
-        "place": pd.factorize((pair[row] << 32) + shift)[0],
-        "shared_first": np.maximum(first, their_first),
-        "shared_end": shared_end,
-    }
-    return np.rec.fromarrays(columns.values(), names=list(columns))
-
-
-def _with_excerpts(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Add the words of each candidate (``ours``) and of its source (``theirs``)."""
-    length = F.col("end") - F.col("first") + search.words - 1
-
-    def requests(side: str, start: Column) -> DataFrame:
-        request = F.struct(
-            "candidate", F.lit(side == "key").alias("own"), start.alias("start"), length.alias("n")
-        )
-        return candidates.where(F.isnotnull(side)).select(side, request).toDF("key", "request")
+    involved = meetings.select(F.explode(F.array("doc", "source")).alias("doc")).distinct()
+    chosen = texts.join(broadcast_if_small(materialize(involved)), "doc", "left_semi")
+    return chosen.mapInArrow(hashed, f"doc long, key {KEY}, shingles binary")
 
-    both = stack(requests("key", F.col("first")), requests("source", F.expr("first - shift")))
-    excerpt = F.array_join(F.slice("words", F.col("start") + 1, F.col("n")), " ")
-    return (
-        in_tiles(both, ["key"], "request", _EXCERPTS_PER_ROW)
-        .join(texts, "key")
-        .select("request", matches(F.col("text"), WORD).alias("words"))
-        .select("words", F.inline("request"))
-        .select("candidate", "own", excerpt.alias("excerpt"))
-        .groupBy("candidate")
-        .agg(
-            F.max(F.when(F.col("own"), F.col("excerpt"))).alias("ours"),
-            F.max(F.when(~F.col("own"), F.col("excerpt"))).alias("theirs"),
-        )
-        .join(candidates, "candidate")
-    )
 
-
-def _compare(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """Runs of passages that repeat their source, and other colliding ones with their ``hash``."""
-    for batch in small_batches(batches, "ours", _BATCH_BYTES):
-        ours, counts = shingle_hashes(batch["ours"], search.shingle_words)
-        differs = np.asarray(pc.not_equal(batch["theirs"], batch["ours"]).fill_null(False))
-        theirs, changed = ours.copy(), batch["theirs"].filter(differs)
-        theirs[differs.repeat(counts)], _ = shingle_hashes(changed, search.shingle_words)
-        passages = counts - search.shingles + 1
-        owner = np.arange(len(batch)).repeat(passages)
-        starts = ranges(starts_of(counts), passages)
-        first = ranges(batch["first"].to_numpy(), passages).astype(np.int32)
-        similar = are_similar(ours, theirs, starts, search.shingles, search.similarity)
-        similar &= batch["theirs"].is_valid().to_numpy(zero_copy_only=False)[owner]
-
-        left = ~similar & unpack(batch["colliding"], np.bool_)
-        rows, start, end = overlaps(owner[similar], first[similar], first[similar] + 1, 1, 1)
-        hashes = pa.array(passage_sums(ours, starts[left], search.shingles).view(np.int64))
-        yield (
-            batch.select(["key", "source", "shift"])
-            .take(np.append(rows, owner[left]))
-            .append_column("first", pa.array(np.append(start, first[left])))
-            .append_column("end", pa.array(np.append(end, first[left] + 1)))
-            .append_column("hash", pa.concat_arrays([pa.nulls(len(rows), pa.int64()), hashes]))
-        )
+def _excerpt(first: Column, end: Column) -> Column:
+    size = np.dtype(kernels.SHINGLE).itemsize
+    return F.substring("shingles", size * first + 1, size * (end - first))
 
 
-def _with_cut(rows: DataFrame, found: DataFrame) -> DataFrame:
-    """Add the word spans that are ``cut`` so far from each ``key``."""
-    cut = merged_spans(F.collect_set(span(F.col("start"), F.col("end")))).alias("cut")
-    joined = rows.join(found.groupBy("key").agg(cut), "key", "left")
-    return joined.withColumn("cut", F.coalesce("cut", F.array()))
+def _compared(known: DataFrame, shingles: DataFrame, search: PassageSearch) -> DataFrame:
+    """Bring each document together with its sources' excerpts. No source travels whole."""
+    shingles = shingles.select("doc", "shingles")
+    sources = shingles.withColumnRenamed("doc", "source")
+    excerpts = lookup(known.where(_is(Kind.MEETING)), sources, "source", "doc", "inner").withColumn(
+        "shingles", _excerpt(F.col("their_first"), F.col("their_end"))
+    )
+    own = shingles.join(broadcast_if_small(known.select("doc")), "doc", "left_semi")
+    own = own.withColumn("kind", F.lit(Kind.TEXT.value))
+    rows = stack(excerpts, known.where(~_is(Kind.MEETING)), own)
+    return _per_group(rows, "doc", lambda batch: kernels.compare(batch, search), kernels.FINDINGS)
 
 
-def _uncut(shingles: int, cut: list[dict], search: PassageSearch) -> np.ndarray:
-    """Which of a text's first shingles have a word outside the spans that are cut."""
-    uncut = np.ones(shingles, bool)
-    for one in cut:
-        uncut[one["start"] : one["end"] - search.shingle_words + 1] = False
-    return uncut
+def _answered(offers: DataFrame) -> DataFrame:
+    """The offers of each ``hash`` that someone ``asks`` for after its earliest ``source``."""
+    last_asker = F.max(F.when(F.col("asks"), F.col("doc"))).alias("last")
+    spread = offers.groupBy("hash").agg(F.min("doc").alias("source"), last_asker)
+    wanted = broadcast_if_small(materialize(spread.where("source < last")))
+    answered = offers.select("kind", "hash", "doc", "first", "asks").join(wanted, "hash")
+    return materialize(answered.where("doc <= last").drop("last"))
 
 
-def _with_texts(places: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each ``key`` and ``source`` with their ``shifts``, both texts and what is ``cut`` so far."""
-    shifts = F.collect_set("shift").alias("shifts")
-    pairs = places.where(F.isnotnull("source")).groupBy("key", "source").agg(shifts)
+def _verbatim(passages: DataFrame, search: PassageSearch) -> DataFrame:
+    """The spans in which the asking passages equal those of their sources."""
+    theirs = passages.where("doc = source").groupBy("hash").agg(F.min("first").alias("theirs"))
+    whole = span(F.col("first"), F.col("first") + search.shingles)
     return (
-        materialize(_with_cut(pairs, found))
-        .join(texts.toDF("key", "ours"), "key")
-        .join(texts.toDF("source", "theirs"), "source")
+        passages.where("asks and doc > source")
+        .join(materialize(theirs), "hash")
+        .groupBy("doc", "source", F.expr("first - theirs AS shift"))
+        .agg(F.inline(merged_spans(F.collect_set(whole))).alias("first", "end"))
+        .withColumn("kind", F.lit(Kind.CUT.value))
     )
 
 
-def _shingles_by_text(texts: pa.Array, search: PassageSearch) -> list[np.ndarray]:
-    distinct = texts.dictionary_encode()
-    hashes, counts = shingle_hashes(distinct.dictionary, search.shingle_words)
-    pieces = np.split(hashes, np.cumsum(counts)[:-1])
-    return [pieces[index] for index in distinct.indices.to_pylist()]
-
-
-def _compare_texts(
-    batches: Iterator[pa.RecordBatch], search: PassageSearch
-) -> Iterator[pa.RecordBatch]:
-    """The word spans of any length in which a text repeats its source, unless cut already."""
-    for batch in small_batches(batches, "ours", _BATCH_BYTES):
-        sides = (_shingles_by_text(batch[side], search) for side in ("ours", "theirs"))
-        pairs = zip(*sides, batch["shifts"].to_pylist(), batch["cut"].to_pylist())
-        found, rest = [], search.shingle_words - 1
-        for row, (ours, theirs, shifts, cut) in enumerate(pairs):
-            uncut = _uncut(len(ours), cut, search)
-            spans = similar_spans(ours, theirs, shifts, uncut, search.shingles, search.similarity)
-            found += [(row, start, end + rest, shift) for start, end, shift in spans]
-        rows, start, end, shift = np.array(found, np.int32).reshape(-1, 4).T
-        yield (
-            batch.select(["key", "source"])
-            .take(rows)
-            .append_column("start", pa.array(start))
-            .append_column("end", pa.array(end))
-            .append_column("shift", pa.array(shift))
-        )
-
-
-def _shingles(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """The shingles of each ``region``, with a hash of all the passages that hold them."""
-    for batch in small_batches(batches, "text", _BATCH_BYTES):
-        hashes, counts = shingle_hashes(batch["text"], search.shingle_words)
-        starts, doc = starts_of(counts), np.arange(len(batch)).repeat(counts)
-        uncut = [_uncut(n, cut, search) for n, cut in zip(counts, batch["cut"].to_pylist())]
-        first, end = map(np.asarray, batch["region"].flatten().flatten())
-        at = ranges(starts.repeat(batch["region"].value_lengths().to_numpy()) + first, end - first)
-        doc = doc[at]
-        left = np.maximum(at - search.shingles + 1, starts[doc])
-        right = np.minimum(at + search.shingles, (starts + counts)[doc])
-        before, after = passage_sums(hashes, left, at - left), passage_sums(hashes, at, right - at)
-        in_text = pd.Series(hashes[at] + doc.astype(np.uint64))
-        yield pa.record_batch(
-            {
-                "hash": hashes[at].view(np.int64),
-                "key": batch["key"].take(doc),
-                "at": (at - starts[doc]).astype(np.int32),
-                "context": (scramble(before) + after).view(np.int64),
-                "uncut": np.concatenate(uncut)[at],
-                "recurs": in_text.duplicated(keep=False).to_numpy(),
-            }
-        )
-
-
-def _distinct_holders(shingles: DataFrame) -> DataFrame:
-    """Each ``source`` that is the first to have a shingle in some context, and its place there."""
-    place = F.struct(F.col("key").alias("source"), F.col("at").alias("theirs"))
-    earliest = shingles.groupBy("hash", "context").agg(F.min(place).alias("first"))
-    return earliest.groupBy("hash", "first.source").agg(F.min("first.theirs").alias("theirs"))
-
-
-def _places_in_tile(asked: DataFrame, holders: DataFrame, first: int, end: int) -> DataFrame:
-    """Where earlier texts hold the asked shingles, if their turn lies in [first, end).
+def _closest_holders(
+    departures: DataFrame, shingles: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """For the passages around each departure that asks, the earlier holder with most in common.
 
-    The turns of n holders are spread over [0, n). A source takes the same share of that range for
-    all its shingles, so that a document meets few sources in the first tiles.
+    Holders with equal surroundings count as their earliest. The others of a crowded departure are
+    cut into tiles, and each tile of askers meets each tile of holders in a task of its own.
     """
-    turn = F.pmod(F.col("source.digest"), 2**32) / 2**32 * F.col("holders")
-    wanted = asked.select("hash", "holders").distinct()
-    tile = materialize(holders.join(wanted, "hash").where((first <= turn) & (turn < end)))
-    return (
-        asked.join(tile.drop("holders"), "hash")
-        .where(F.col("source") < F.col("key"))
-        .select("key", "source", (F.col("at") - F.col("theirs")).alias("shift"))
-        .distinct()
+    at = F.col("first")
+    start = F.greatest(at - search.shingles + 1, F.lit(0))
+    holders = materialize(
+        departures.join(shingles, "doc")
+        .withColumns({"back": at - start, "shingles": _excerpt(start, at + search.shingles)})
+        .groupBy("hash", "back", "shingles")
+        .agg(F.min(F.struct("doc", "first", "asks")).alias("earliest"))
+        .select("hash", "back", "shingles", "earliest.*")
     )
-
-
-def _unsettled(shingles: DataFrame, holders: DataFrame) -> DataFrame:
-    """The ``known`` shingles of each document in which an earlier one's shingle is still uncut."""
-    counts = holders.groupBy("hash").agg(F.min("source").alias("source"), F.count("*").alias("n"))
-    counted = materialize(
-        shingles.join(materialize(counts), "hash")
-        .withColumn("holders", F.when(F.col("source") < F.col("key"), F.col("n")).otherwise(0))
-        .where("holders > 0 or recurs")
-        .select("key", "at", "hash", "holders", "uncut")
+    tiles = holders.groupBy("hash").agg(
+        *(F.ceil(F.count_if(rows) / _TILE_ROWS) for rows in (F.col("asks"), F.lit(True)))
+    )
+    tiles = materialize(tiles.toDF("hash", "asking", "holding").where("asking > 0"))
+    tiled = holders.join(broadcast_if_small(tiles), "hash")
+
+    def seats(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.xxhash64("doc"), F.col(own)))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    seated = stack(
+        seats(tiled.where("asks"), "asking", "holding"),
+        seats(tiled, "holding", "asking").withColumn("asks", F.lit(False)),
+    ).withColumn("tile", F.xxhash64("hash", "asking", "holding"))
+    closest = _per_group(seated, "tile", lambda b: kernels.closest(b, search), kernels.CLOSEST)
+    return (
+        closest.groupBy("doc", "root", "hash", "passage")
+        .agg(F.min(F.struct(-F.col("shared"), "source", "theirs")).alias("best"))
+        .selectExpr("doc", "root", "root AS first", "root AS end", "best.source", "best.theirs")
     )
-    unsettled = materialize(counted.where("holders > 0 and uncut").select("key").distinct())
-    known = F.sort_array(F.collect_list(F.struct("at", "hash", "holders"))).alias("known")
-    return counted.join(unsettled, "key", "left_semi").groupBy("key").agg(known)
-
-
-def _telling(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """The shingles with whose holders a document has yet to be compared."""
-    for batch in batches:
-        chosen = []
-        for known, cut in zip(batch["known"], batch["cut"].to_pylist()):
-            at, hashes, counts = map(np.asarray, known.values.flatten())
-            uncut = _uncut(at[-1] + 1, cut, search)
-            holders, previous = np.zeros(len(uncut), int), np.full(len(uncut), -1)
-            holders[at], previous[at] = counts, np.append(at, -1)[previous_places(hashes)]
-            telling = telling_shingles(holders, previous, uncut, search.shingles, search.similarity)
-            telling = telling[at]
-            telling[np.flatnonzero(telling)] = previous_places(hashes[telling]) < 0
-            chosen.append(telling)
-        owners = np.arange(len(batch)).repeat(batch["known"].value_lengths().to_numpy())
-        chosen = np.concatenate(chosen)
-        at, hashes, holders = batch["known"].flatten().filter(chosen).flatten()
-        keys = batch["key"].take(owners[chosen])
-        yield pa.record_batch({"hash": hashes, "key": keys, "at": at, "holders": holders})
 
 
 def _without(text: Column, spans: Column) -> Column:

@@ -1,16 +1,17 @@
 """Repeated passages against a comparison of all passages."""
 
 import itertools
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from loadline.llm import compact_windows, substrings
+from loadline.llm import compact_windows, queries, substrings
+from loadline.llm.arrays import scramble
 from tests.llm.corpus import (
     LONG_ROW,
     ODD_ROWS,
@@ -20,7 +21,7 @@ from tests.llm.corpus import (
     with_clashes,
     words_of,
 )
-from tests.support import records
+from tests.support import records, stored_rows
 
 
 def fresh(seed: int, length: int) -> list[str]:
@@ -53,17 +54,21 @@ def test_nodes_are_those_of_recursive_cartesian_trees(texts, least):
 
 
 @hypothesis_settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 20), st.integers(1, 6)), max_size=30))
-def test_overlapping_pairs_are_those_of_a_comparison_of_all(intervals):
-    group, first, width = np.array(intervals, int).reshape(-1, 3).T
-    end = first + width
-    expected = [
-        [i, j]
-        for i, j in itertools.combinations(range(len(intervals)), 2)
-        if group[i] == group[j] and max(first[i], first[j]) < min(end[i], end[j])
+@given(st.lists(st.lists(st.integers(1, 30), max_size=40), min_size=1))
+def test_a_band_gives_every_passage_the_signature_that_it_has_alone(texts):
+    search = substrings.PassageSearch(words=6, shingle_words=1, bands=1, hashes_per_band=3)
+
+    def signatures(some: list[list[int]]) -> list[tuple]:
+        values = scramble(np.array(sum(some, []), np.uint64))
+        (band,) = compact_windows.band_windows(values, np.array(list(map(len, some))), search)
+        return [(at, sign) for sign, _, first, end in zip(*band) for at in range(first, end)]
+
+    starts = itertools.accumulate(map(len, texts), initial=0)
+    assert signatures(texts) == [
+        (start + at, signatures([text[at : at + 6]])[0][1])
+        for start, text in zip(starts, texts)
+        for at in range(len(text) - 5)
     ]
-    a, b = compact_windows.overlapping_pairs(group, first, end)
-    assert sorted(map(sorted, zip(a, b))) == expected and (first[a] <= first[b]).all()
 
 
 @pytest.fixture(scope="module")
@@ -170,34 +175,53 @@ def test_a_long_passage_is_cut_whole_across_a_change_of_several_words(spark):
     assert sum(cut[n] != expected.get(n, set()) for n in range(len(texts))) == 0
 
 
-def shared_min_hashes(a: str, b: str) -> int:
-    both = pa.record_batch({"key": [0, 1], "text": [a, b]})
-    (windows,) = substrings._windows([both], substrings.PassageSearch())
-    return len(windows) - len(windows["hash"].unique())
-
-
 def test_a_changed_passage_of_repeated_lines_is_found(spark):
     passages = []
     for seed in range(6000, 6040):
         passage = fresh(seed, 22) * 3
         passages += [passage, passage[:33] + ["new"] + passage[34:]]
-    texts = [" ".join(passage) for passage in passages]
-    # Passages are compared if two min-hashes agree, which by chance fails for one of these pairs.
-    due = [n for n in range(1, len(texts), 2) if shared_min_hashes(texts[n - 1], texts[n]) >= 2]
-    assert len(due) == 39
+    passages += [fresh(6100, 22) * 3, fresh(6100, 22) * 2000, ["a"] * 20_000, ["a"] * 30_000]
+    cut = cut_words(spark, [" ".join(passage) for passage in passages])
+    assert sum(cut[n] != set(range(len(p) * (n % 2))) for n, p in enumerate(passages)) == 0
+
+
+def templated(count: int) -> list[str]:
+    """Texts of ten slots with six possible phrases each."""
+    chance = random.Random(1)
+    phrases = [[" ".join(fresh(8000 + 6 * slot + n, 9)) for n in range(6)] for slot in range(10)]
+    return [" ".join(map(chance.choice, phrases)) for _ in range(count)]
+
+
+def test_twice_as_many_templated_texts_need_about_twice_the_comparisons(spark, monkeypatch):
+    meetings, compared = [], substrings._compared
+
+    def watched(known, *others):
+        meetings.append(known.where("their_first is not null").count())
+        return compared(known, *others)
+
+    monkeypatch.setattr(substrings, "_compared", watched)
+    for count in (1000, 2000):
+        cut_words(spark, templated(count))
+    assert sum(meetings[2:]) < 2.5 * sum(meetings[:2]), meetings
+
+
+def test_recall_against_all_pairs_in_families_of_variants_of_variants(spark):
+    chance, texts, expected = random.Random(2), [], []
+    for seed in range(9000, 9012):
+        family = [fresh(seed, 64)]
+        while len(family) < 9:
+            variant = list(chance.choice(family))
+            for at in chance.sample(range(60), chance.randint(1, 2)):
+                variant[at : at + chance.randint(0, 2)] = [f"new{at}"] * chance.randint(0, 1)
+            family.append(variant)
+        chance.shuffle(family)
+        texts += [" ".join(variant) for variant in family]
+        for n, variant in enumerate(family):
+            expected.append(set().union(*(repeated_words(variant, old) for old in family[:n])))
     cut = cut_words(spark, texts)
-    assert sum(cut[n] != set(range(66 * (n in due))) for n in range(len(texts))) == 0
-
-
-def test_a_periodic_run_votes_in_its_first_window_and_not_at_every_period():
-    search, size = substrings.PassageSearch(), substrings._WINDOW.itemsize
-    text = pa.record_batch({"key": [0], "text": [" ".join(fresh(6100, 22) * 50)]})
-    (windows,) = substrings._windows([text], search)
-    copy = {"id": 2, "digest": 2, "source": {"id": 1, "digest": 1}}
-    rows = [row | copy | {"theirs": row["windows"][:size]} for row in windows.to_pylist()]
-    votes = substrings._votes(pa.RecordBatch.from_pylist(rows), search)
-    cast = votes[votes.shared_first < votes.shared_end]
-    assert sum(cast.shift == 0) == search.hashes and len(cast) <= 2 * search.hashes
+    assert all(cut[n] <= words for n, words in enumerate(expected))
+    found, due = sum(map(len, cut.values())), sum(map(len, expected))
+    assert due > 3000 and found / due >= 0.98, (found, due)
 
 
 def test_a_passage_is_found_that_repeats_only_a_later_variant(spark):
@@ -236,3 +260,15 @@ def test_repeats_are_cut_out_and_all_else_stays(spark):
 
 def test_an_empty_table_has_no_repeats(spark):
     assert substrings.remove_repeats(documents(spark, [])).isEmpty()
+
+
+def test_the_named_query_cuts_every_verbatim_repeat_of_the_stored_documents(spark, larger_dir):
+    found = records(queries.deduplicated_passages(spark, str(larger_dir)))
+    spans, first_holder, repeats = {row["doc_id"]: row["removed_spans"] for row in found}, {}, 0
+    for row in sorted(stored_rows(larger_dir, "documents"), key=lambda row: row["doc_id"]):
+        words, doc_id = words_of(row["text"]), row["doc_id"]
+        for at in range(len(words) - 49):
+            if first_holder.setdefault(hash(tuple(words[at : at + 50])), doc_id) != doc_id:
+                repeats += 1
+                assert any(cut["start"] <= at <= cut["end"] - 50 for cut in spans[doc_id])
+    assert repeats > 0
