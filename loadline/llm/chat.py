@@ -14,7 +14,6 @@ Other columns are ignored, and rows that are equal in these count once. The rows
 import contextlib
 import graphlib
 import itertools
-import json
 from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
@@ -24,8 +23,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from loadline.frames import stack
 from loadline.functions.basics import names_where
+from loadline.llm.exact_json import canonical, parse
 from loadline.llm.rows import broadcast_if_small
-from loadline.llm.tool_arguments import canonical_json, check_schema, parse_strictly, violations
+from loadline.llm.tool_arguments import check_schema, violations
 from loadline.operators.ordered import number_rows
 from loadline.operators.skew import SLICE
 from loadline.session import slice_rows
@@ -35,6 +35,7 @@ STEPS_PER_PART = 512
 
 _LAST = 2**63 - 1
 _STRAY = "result without a call"
+_CALL = '{"role":"assistant","tool_calls":[{"arguments":%s,"id":%s,"name":%s}]}'
 _STEP_ORDER = ("turn", "is_turn", "level", "call_id", "content")
 _VERDICT = pa.struct({"canonical": pa.string(), "problems": pa.list_(pa.string())})
 _LEVELS = pa.list_(pa.struct({"call_id": pa.string(), "level": pa.int32()}))
@@ -66,9 +67,12 @@ def format_conversations(
 
     A turn's calls come before its text, in order of level and then of id, each followed by its
     result. Null turns, calls without a level and stray results come last, and content breaks ties.
-    A conversation of more than ``steps_per_part`` turns and calls continues in further parts, so
-    that none has to fit in one task. Null roles and texts are written as null, and arguments that
-    are not JSON as a string. ``valid`` is true for a part without problems.
+    Null roles and texts are written as null, and arguments that are not JSON as a string. Texts of
+    any length stay whole, and empty tables give no rows.
+
+    A conversation is one JSON document, and ``valid`` if it has no problem anywhere. So that none
+    has to fit in one task, the document is cut into ``parts`` after every ``steps_per_part`` turns
+    and calls. Joined in order, the parts are the same text wherever the cuts are.
     """
     content = F.struct("role", "text", "name", "arguments", "result", "problems")
     step = F.struct(
@@ -94,26 +98,43 @@ def format_conversations(
         return F.transform(one["problems"], lambda text: F.concat_ws(": ", one["call_id"], text))
 
     problems = F.sort_array(F.flatten(F.array_compact(F.transform("steps", notes))))
+    opening = F.when(F.col("part") == 0, '{"messages":[').otherwise(",")
+    closing = F.when(F.col("part") == F.col("parts") - 1, "]}").otherwise("")
     return (
         _in_parts(steps, steps_per_part)
-        .groupBy("conv_id", "part")
+        .groupBy("conv_id", "part", "parts", "valid")
         .agg(F.sort_array(F.collect_set(step)).alias("steps"))
         .select(
-            "conv_id",
-            "part",
+            *("conv_id", "part", "parts"),
             count(lambda one: one["is_turn"]).alias("n_turns"),
             count(lambda one: ~one["stray"]).alias("n_calls"),
             problems.alias("problems"),
-            F.arrow_udf(_serialise, "string")("steps").alias("json"),
+            F.concat(opening, F.arrow_udf(_serialise, "string")("steps"), closing).alias("json"),
+            "valid",
         )
-        .withColumn("valid", F.size("problems") == 0)
+        .withColumn("valid", F.coalesce("valid", F.size("problems") == 0))
     )
 
 
+def split_turns(turns: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The spoken turns, the calls and the results of a log that holds all three as turns.
+
+    The text of a "tool_call" is a JSON object with ``id``, ``name``, ``arguments`` as a string of
+    JSON, and perhaps ``depends_on``. That of a "tool_result" has ``id`` and ``content``. Whatever
+    cannot be read there is null, and so shows among the conversation's problems.
+    """
+    fields = "id string, name string, arguments string, depends_on array<string>, content string"
+    read = turns.select("conv_id", "turn", "role", F.from_json("text", fields).alias("body"))
+    read = read.select("conv_id", "turn", "role", "body.*").withColumnRenamed("id", "call_id")
+    is_call, is_result = (F.col("role").eqNullSafe(role) for role in ("tool_call", "tool_result"))
+    return turns.where(~is_call & ~is_result), read.where(is_call), read.where(is_result)
+
+
 def _in_parts(steps: DataFrame, steps_per_part: int) -> DataFrame:
-    """Add ``part``. Only conversations that may need several have their steps numbered."""
+    """Add ``part`` and ``parts``. A conversation that may need several also gets ``valid`` here."""
     long = _conversations_over(steps, steps_per_part)
-    short = steps.join(long, "conversation", "left_anti").withColumn("part", F.lit(0).cast("long"))
+    whole = {"part": F.expr("0L"), "parts": F.expr("1L"), "valid": F.expr("boolean(null)")}
+    short = steps.join(long, "conversation", "left_anti").withColumns(whole)
     if long.isEmpty():
         return short
     sliced = materialize(
@@ -122,7 +143,12 @@ def _in_parts(steps: DataFrame, steps_per_part: int) -> DataFrame:
         .repartitionByRange("conversation", *_STEP_ORDER)
         .withColumn(SLICE, F.spark_partition_id())
     )
+    totals = sliced.groupBy("conversation").agg(
+        F.expr(f"(count(*) - 1) div {steps_per_part} + 1 AS parts"),
+        (F.count(F.get("problems", 0)) == 0).alias("valid"),
+    )
     numbered = number_rows(sliced, ["conversation"], _STEP_ORDER, "part")
+    numbered = numbered.join(broadcast_if_small(materialize(totals)), "conversation")
     return stack(short, numbered.withColumn("part", F.expr(f"(part - 1) div {steps_per_part}")))
 
 
@@ -254,23 +280,24 @@ def _check_arguments(
 ) -> tuple[str | None, list[str]]:
     problems = [] if name in tools else ["unknown tool"]
     try:
-        value = parse_strictly(text)
+        value = parse(text)
     except ValueError:
         return None, [*problems, "arguments are not valid JSON"]
-    return canonical_json(value), [*problems, *violations(value, tools.get(name, True))]
+    return canonical(value), [*problems, *violations(value, tools.get(name, True))]
 
 
 def _serialise(parts: pa.Array) -> pa.Array:
-    chats = ([message for step in part.as_py() for message in _messages(step)] for part in parts)
-    return pa.array((canonical_json({"messages": messages}) for messages in chats), pa.string())
+    """Each part's messages, with commas between them."""
+    chats = ((message for step in part.as_py() for message in _messages(step)) for part in parts)
+    return pa.array(map(",".join, chats), pa.string())
 
 
-def _messages(step: dict) -> Iterator[dict]:
+def _messages(step: dict) -> Iterator[str]:
     if step["is_turn"]:
-        yield {"role": step["role"], "content": step["text"]}
+        yield canonical({"role": step["role"], "content": step["text"]})
     elif not step["stray"]:
-        arguments = json.loads(step["canonical"]) if step["canonical"] else step["arguments"]
-        call = {"id": step["call_id"], "name": step["name"], "arguments": arguments}
-        yield {"role": "assistant", "tool_calls": [call]}
+        arguments = step["canonical"] or canonical(step["arguments"])
+        yield _CALL % (arguments, canonical(step["call_id"]), canonical(step["name"]))
     if step["answered"]:
-        yield {"role": "tool", "tool_call_id": step["call_id"], "content": step["result"]}
+        result = {"role": "tool", "tool_call_id": step["call_id"], "content": step["result"]}
+        yield canonical(result)

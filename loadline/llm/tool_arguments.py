@@ -1,24 +1,23 @@
-"""Reading the JSON arguments of one tool call, checking them, and writing JSON canonically."""
+"""Checking the arguments of one tool call, as ``exact_json`` reads them, against a JSON schema."""
 
-import json
 import math
 from collections.abc import Iterator, Mapping
+from decimal import Decimal
 from typing import Any
 
-_MAX_DEPTH = 100
+from loadline.llm.exact_json import canonical
 
 _TYPES = {
-    "null": (type(None),),
-    "boolean": (bool,),
-    "integer": (int,),
-    "number": (int, float),
-    "string": (str,),
-    "array": (list,),
-    "object": (dict,),
+    "null": type(None),
+    "boolean": bool,
+    "integer": Decimal,
+    "number": Decimal,
+    "string": str,
+    "array": list,
+    "object": dict,
 }
 _BOUNDS = {
-    int: ("minimum", "maximum"),
-    float: ("minimum", "maximum"),
+    Decimal: ("minimum", "maximum"),
     str: ("minLength", "maxLength"),
     list: ("minItems", "maxItems"),
 }
@@ -26,27 +25,6 @@ _KEYWORDS = {"type", "enum", "properties", "required", "additionalProperties", "
 _ANNOTATIONS = {"title", "description", "default", "examples", "format", "$schema"}
 
 
-def canonical_json(value: Any) -> str:
-    """JSON with sorted keys, no spaces and no needless escapes."""
-    return json.dumps(
-        value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False
-    )
-
-
-def parse_strictly(text: str | None) -> Any:
-    """Read JSON, with 1.0 as 1. Raises ValueError for whatever has no canonical form.
-
-    That is a repeated key, a number that is not finite, half a surrogate pair or deep nesting.
-    """
-    try:
-        value = json.loads(text or "", parse_float=_number, object_pairs_hook=_unique_keys)
-    except RecursionError as error:
-        raise ValueError("Nested too deeply") from error
-    _check_depth(value, _MAX_DEPTH)
-    canonical_json(value).encode()
-    return value
-
-
 def check_schema(schema: Mapping | bool) -> None:
     """Refuse a schema that uses parts of JSON Schema which ``violations`` would overlook."""
     if isinstance(schema, bool):
@@ -65,15 +43,15 @@ def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[
         return
     kinds = schema.get("type", list(_TYPES))
     kinds = [kinds] if isinstance(kinds, str) else kinds
-    if not any(type(value) in _TYPES[kind] for kind in kinds):
+    if not any(_is_a(value, kind) for kind in kinds):
         yield f"{path} is not of type {' or '.join(kinds)}"
         return
-    if "enum" in schema and not any(_same(value, option) for option in schema["enum"]):
+    if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
         yield f"{path} is not a listed value"
     if type(value) in _BOUNDS:
-        least, most = _BOUNDS[type(value)]
-        size = len(value) if isinstance(value, (str, list)) else value
-        if not schema.get(least, -math.inf) <= size <= schema.get(most, math.inf):
+        bounds = map(schema.get, _BOUNDS[type(value)], (-math.inf, math.inf))
+        least, most = (Decimal(str(bound)) for bound in bounds)
+        if not least <= (value if isinstance(value, Decimal) else len(value)) <= most:
             yield f"{path} is out of bounds"
     if isinstance(value, list):
         for index, item in enumerate(value):
@@ -86,24 +64,5 @@ def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[
             yield from violations(value[name], properties.get(name, other), f"{path}.{name}")
 
 
-def _same(a: Any, b: Any) -> bool:
-    return a == b and isinstance(a, bool) == isinstance(b, bool)
-
-
-def _number(digits: str) -> float | int:
-    number = float(digits)
-    return int(number) if number.is_integer() and abs(number) <= 2**53 else number
-
-
-def _unique_keys(pairs: list[tuple[str, Any]]) -> dict[str, Any]:
-    if len(members := dict(pairs)) < len(pairs):
-        raise ValueError("A key is repeated")
-    return members
-
-
-def _check_depth(value: Any, room: int) -> None:
-    if isinstance(value, (dict, list)):
-        if not room:
-            raise ValueError("Nested too deeply")
-        for part in value.values() if isinstance(value, dict) else value:
-            _check_depth(part, room - 1)
+def _is_a(value: Any, kind: str) -> bool:
+    return type(value) is _TYPES[kind] and (kind != "integer" or value == value.to_integral_value())

@@ -1,15 +1,19 @@
 """Linking, ordering, checking and writing tool calls. All turns and calls are made up."""
 
 import json
+import random
+from collections import Counter
 
 import pytest
+from hypothesis import given
+from hypothesis import settings as hypothesis_settings
+from hypothesis import strategies as st
 
-from loadline.llm import chat, tool_arguments
+from loadline.llm import chat, exact_json, queries, tool_arguments
 from loadline.session import SLICE_ROWS
 from tests.llm.corpus import LONG_ROW, with_clashes
 from tests.support import frame, records, settings, tuples
 
-DEEP = "[" * 200 + "]" * 200
 TOOLS = {
     "noop": {},
     "book": {
@@ -55,7 +59,7 @@ def test_a_conversation_is_written_canonically(spark):
         '{"content":"booked","role":"tool","tool_call_id":"a"},'
         '{"content":"Done: \\"é\\"\\u001f","role":"assistant"}]}'
     )
-    assert found == dict(conv_id=1, part=0, n_turns=2, n_calls=2, problems=[], valid=True)
+    assert found == dict(conv_id=1, part=0, parts=1, n_turns=2, n_calls=2, problems=[], valid=True)
 
 
 @pytest.mark.parametrize("task_rows", ["3", "1000"])
@@ -124,7 +128,7 @@ def test_a_long_conversation_continues_in_parts_and_reads_back_whole(spark):
     parts = chat.format_conversations(*tables(spark, turns), TOOLS, steps_per_part=100)
     rows = tuples(parts, "part", "n_turns", "json")
     assert [row[:2] for row in rows] == [(0, 100), (1, 100), (2, 33)]
-    messages = [message for row in rows for message in json.loads(row[2])["messages"]]
+    messages = json.loads("".join(row[2] for row in rows))["messages"]
     assert [(one["role"], one["content"]) for one in messages] == [turn[2:] for turn in turns]
 
 
@@ -140,16 +144,16 @@ def test_tied_turns_keep_one_order_and_no_turns_give_no_rows(spark):
 
 @pytest.mark.parametrize(
     "text",
-    [None, "", "{'a':1}", '{"a":1,"a":2}', "[NaN]", "1e999", '"\\ud800"', "{} x", DEEP],
+    [None, "", "{'a':1}", '{"a":1,"a":2}', "[NaN]", "01", "[1,]", "[1}", "[", '"\\ud800"', "{} x"],
     ids=lambda text: repr(text)[:16],
 )
 def test_arguments_without_a_canonical_form_are_refused(text):
     with pytest.raises(ValueError):
-        tool_arguments.parse_strictly(text)
+        exact_json.parse(text)
 
 
 def test_schemas_tell_booleans_from_numbers_and_refuse_what_they_cannot_check():
-    value = {"city": "", "nights": True, "extras": ["cot", 1, True], "pets": 2}
+    value = exact_json.parse('{"city": "", "nights": true, "extras": ["cot", 1, true], "pets": 2}')
     assert list(tool_arguments.violations(value, TOOLS["book"])) == [
         "$.city is out of bounds",
         "$.extras[2] is not a listed value",
@@ -158,3 +162,98 @@ def test_schemas_tell_booleans_from_numbers_and_refuse_what_they_cannot_check():
     ]
     with pytest.raises(ValueError, match="oneOf"):
         tool_arguments.check_schema({"properties": {"a": {"oneOf": []}}})
+
+
+@pytest.mark.parametrize("depth", [100, 101, 100_000])
+def test_arguments_of_any_depth_are_read_and_checked(depth):
+    text = '{"city":' + '[{"a":' * depth + "1" + "}]" * depth + "}"
+    assert chat._check_arguments("book", text, TOOLS) == (text, ["$.city is not of type string"])
+
+
+@pytest.mark.parametrize(
+    ("number", "written", "is_integer"),
+    [
+        ("9007199254740992.0", "9007199254740992", True),
+        ("9007199254740993.0", "9007199254740993", True),
+        ("1e18", "1000000000000000000", True),
+        ("10E998", "1e+999", True),
+        ("7" * 5000, "7" * 5000, True),
+        ("-0.0", "0", True),
+        ("1.000000000000000000000000000000010", "1.00000000000000000000000000000001", False),
+        ("-25e-1", "-2.5", False),
+    ],
+    ids=lambda value: str(value)[:20],
+)
+def test_numbers_keep_every_digit(number, written, is_integer):
+    value = exact_json.parse(number)
+    assert exact_json.canonical(value) == written
+    assert is_integer == (not list(tool_arguments.violations(value, {"type": "integer"})))
+
+
+@hypothesis_settings(deadline=None, max_examples=1000, database=None)
+@given(st.lists(st.sampled_from([*"[]{},: 1", '"a"', '"b":', "null", "[2,", '{"c":']), max_size=7))
+def test_the_reader_agrees_with_the_standard_one(pieces):
+    def without_repeats(pairs: list[tuple]) -> dict:
+        return dict(zip(dict(pairs), (value for _, value in pairs), strict=True))
+
+    try:
+        value = json.loads("".join(pieces), object_pairs_hook=without_repeats)
+    except ValueError:
+        with pytest.raises(ValueError):
+            exact_json.parse("".join(pieces))
+    else:
+        expected = json.dumps(value, sort_keys=True, separators=(",", ":"))
+        assert exact_json.canonical(exact_json.parse("".join(pieces))) == expected
+
+
+def plainly(calls: set[tuple], results: dict[str, str]) -> tuple[str, bool]:
+    """The document and verdict of a conversation of calls (turn, id, needs) with distinct ids."""
+    by_id = {call_id: (turn, needs) for turn, call_id, needs in calls}
+
+    def level(call_id: str, waiting: tuple = ()) -> float:
+        turn, needs = by_id[call_id]
+        if call_id in waiting or any(by_id.get(need, [99])[0] > turn for need in needs):
+            return float("inf")
+        same_turn = (need for need in needs if by_id[need][0] == turn)
+        return max((1 + level(need, (*waiting, call_id)) for need in same_turn), default=0)
+
+    order, messages = sorted(by_id, key=lambda name: (by_id[name][0], level(name), name)), []
+    for name in order + sorted(results.keys() - by_id.keys()):
+        call = {"arguments": {}, "id": name, "name": "noop"}
+        messages += [{"role": "assistant", "tool_calls": [call]}] * (name in by_id)
+        if name in results:
+            messages.append({"content": results[name], "role": "tool", "tool_call_id": name})
+    valid = results.keys() == by_id.keys() and all(level(name) < 99 for name in by_id)
+    return json.dumps({"messages": messages}, separators=(",", ":")), valid
+
+
+@pytest.mark.parametrize("steps_per_part", [2, chat.STEPS_PER_PART])
+def test_random_graphs_give_one_document_and_verdict_however_they_are_cut(spark, steps_per_part):
+    chance, calls, results, expected = random.Random(1), [], [], {}
+    for conv_id in range(150):
+        ids = "abcdef"[: chance.randint(1, 6)]
+        needs = [tuple(chance.choices(ids * 4 + "z", k=chance.choice([0, 0, 1, 2]))) for _ in ids]
+        made = {(int(chance.random() < 0.2), name, some) for name, some in zip(ids, needs)}
+        answers = {name: name * 2 for name in ids if chance.random() < 0.95}
+        answers |= {name: "stray" for name in "xy" if chance.random() < 0.05}
+        calls += [noop(conv_id, turn, name, *some) for turn, name, some in made] * 2
+        results += [(conv_id, *answer) for answer in answers.items()]
+        expected[conv_id] = plainly(made, answers)
+    given_tables = tables(spark, calls=calls, results=results)
+    parts = chat.format_conversations(*given_tables, TOOLS, steps_per_part)
+    found = {}
+    for conv_id, _, text, valid in tuples(parts, "conv_id", "part", "json", "valid"):
+        assert valid == expected[conv_id][1]
+        found[conv_id] = found.get(conv_id, [""])[0] + text, valid
+    assert found == expected and min(Counter(valid for _, valid in found.values()).values()) > 20
+
+
+def test_the_named_query_takes_calls_and_results_from_turns(spark, tmp_path):
+    call = {"id": "a", "name": "book", "arguments": '{"city": "Oslo"}'}
+    turns = [(1, 0, "user", "Go"), (1, 1, "tool_call", json.dumps(call)), (1, 3, None, "Done")]
+    turns += [(1, 2, "tool_result", '{"id": "a", "content": "ok"}'), (2, 0, "tool_call", "{")]
+    tables(spark, turns)[0].write.parquet(f"{tmp_path}/conversations.parquet")
+    found = queries.formatted_conversations(spark, str(tmp_path), TOOLS)
+    (_, valid, text), (_, broken_is_valid, _) = tuples(found, "conv_id", "valid", "json")
+    assert [m.get("content") for m in json.loads(text)["messages"]] == ["Go", None, "ok", "Done"]
+    assert valid and not broken_is_valid
