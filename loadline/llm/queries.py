@@ -1,10 +1,13 @@
 """Named queries that apply each operator, with its production settings, to a folder of tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadline.frames import spread
 from loadline.llm import (
+    chat,
     decontamination,
     embedding_dedup,
     language_model,
@@ -97,7 +100,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = spread(read_table(spark, data_dir, "pages"), "page_id")
     texts = pages.select(urls.visible_text(F.col("html")).alias("text"))
     return urls.judge_urls(pages, texts, URL_RULES).select(
-        "page_id", "host", "path", "rule", "verdict", "block_score"
+        "page_id", "host", "path", "rule", "verdict", "block_score", "listed"
     )
 
 
@@ -123,6 +126,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score_documents(read_documents(spark, data_dir), learn_from)
 
 
+def formatted_conversations(
+    spark: SparkSession, data_dir: str, tools: Mapping[str, Mapping] | None = None
+) -> DataFrame:
+    """Each conversation as canonical JSON, with the calls among its turns held to ``tools``."""
+    turns = read_table(spark, data_dir, "conversations")
+    return chat.format_conversations(*chat.split_turns(turns), tools or {})
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document, beside its source's size and target."""
     weight = mixing.cyclic_weights(MIX_WEIGHTS)

@@ -1,5 +1,6 @@
 """Splitting run-together names such as "cheapflights" into their likeliest words."""
 
+import bisect
 import math
 from collections.abc import Collection
 
@@ -7,13 +8,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadline.frames import small_table, stack
 from loadline.llm.text import matches, positions
 from loadline.workspace import materialize
 
-MAX_WORD = 24
-
-# No label of a host name is longer than 63 characters; a longer run of letters is taken in pieces.
-_NAME = r"\p{L}{1,63}"
+# Words are looked up by at most this many of their first letters, and then matched in full.
+_STEM = 24
+_NAME = r"\p{L}+"
 _LEXICON_PROBABILITY = 1e-4
 _COST_PER_UNKNOWN_LETTER = math.log(10)
 
@@ -28,22 +29,27 @@ def segment(names: DataFrame, texts: DataFrame, lexicon: Collection[str] = ()) -
 
     The model counts every word of the ``text`` of ``texts``; a word of ``lexicon`` has at least
     the probability of a common one. An unknown word is ten times less likely with each letter.
-    The vocabulary stays distributed: it is joined to the substrings of the names.
+    The vocabulary stays distributed: it is joined to the substrings of the names. Names and words
+    may have any length.
     """
     seen = texts.select(F.explode(names_in(F.col("text"))).alias("word"))
     counts = materialize(seen.groupBy("word").count())
     total = counts.agg(F.sum("count")).first()[0] or 1
-    floor = F.when(F.col("word").isin(*sorted(lexicon)), _LEXICON_PROBABILITY)
-    cost = -F.log(F.greatest(F.col("count") / total, floor))
-    known = F.collect_list(F.when(cost.isNotNull(), F.struct("word", cost.alias("cost"))))
-    lattices = (
-        names.select("name")
-        .distinct()
-        .withColumn("word", F.explode(_substrings(F.col("name"))))
-        .join(counts, "word", "left")
-        .groupBy("name")
-        .agg(known.alias("known"))
+    listed = small_table(names.sparkSession, "word string", [{"word": word} for word in lexicon])
+    cost = -F.log(F.coalesce(F.col("count") / total, F.lit(_LEXICON_PROBABILITY)))
+    vocabulary = stack(counts, listed).select(
+        F.substring("word", 1, _STEM).alias("stem"), cost.alias("cost"), "word"
+    )
+    # A digest stands in for the name, which would otherwise travel with each of its substrings.
+    distinct = materialize(names.select("name", F.unhex(F.md5("name")).alias("digest")).distinct())
+    candidates = (
+        distinct.select("digest", F.explode(_substrings(F.col("name"))).alias("stem"))
+        .join(vocabulary, "stem")
+        .groupBy("digest")
+        .agg(F.sort_array(F.collect_list(F.struct("cost", "word")), asc=False).alias("known"))
     )
+    known = F.filter(F.coalesce("known", F.array()), lambda one: F.contains("name", one["word"]))
+    lattices = distinct.join(candidates, "digest", "left").withColumn("known", known)
 
     @F.arrow_udf("array<string>")
     def split(spellings: pa.Array, lists: pa.Array) -> pa.Array:
@@ -56,14 +62,21 @@ def segment(names: DataFrame, texts: DataFrame, lexicon: Collection[str] = ()) -
 
 
 def viterbi(name: str, costs: dict[str, float], unknown_cost: float) -> list[str]:
-    """The split with the lowest total cost; on a tie, the one with the longest last word."""
+    """The split with the lowest total cost; on a tie, the one with the longest last word.
+
+    Unknown words all cost the same per letter, so their possible starts keep one order of merit.
+    """
     best: list[tuple[float, int]] = [(0.0, 0)]
+    lengths, ranked_starts = {len(word) for word in costs}, [(0.0, 0)]
     for end in range(1, len(name) + 1):
-        options = []
-        for start in range(end):
-            unknown = unknown_cost + _COST_PER_UNKNOWN_LETTER * (end - start)
-            options.append((best[start][0] + costs.get(name[start:end], unknown), start))
-        best.append(min(options))
+        starts = (end - length for length in lengths if length <= end)
+        last_words = {start: costs[word] for start in starts if (word := name[start:end]) in costs}
+        for _, start in ranked_starts:
+            if start not in last_words:
+                last_words[start] = unknown_cost + _COST_PER_UNKNOWN_LETTER * (end - start)
+                break
+        best.append(min((best[start][0] + cost, start) for start, cost in last_words.items()))
+        bisect.insort(ranked_starts, (best[end][0] - _COST_PER_UNKNOWN_LETTER * end, end))
     words, end = [], len(name)
     while end:
         words.append(name[best[end][1] : end])
@@ -73,7 +86,7 @@ def viterbi(name: str, costs: dict[str, float], unknown_cost: float) -> list[str
 
 def _substrings(name: Column) -> Column:
     def starting_at(start: Column) -> Column:
-        lengths = F.sequence(F.lit(1), F.least(F.length(name) - start, F.lit(MAX_WORD)))
+        lengths = F.sequence(F.lit(1), F.least(F.length(name) - start, F.lit(_STEM)))
         return F.transform(lengths, lambda length: name.substr(start + 1, length))
 
     starts = positions(F.lit(0), F.length(name))

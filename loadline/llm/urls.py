@@ -50,29 +50,32 @@ def judge_urls(
     examples: DataFrame | None = None,
     blocked_words: Collection[str] = BLOCKED_WORDS,
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``block_score`` and ``verdict`` for each row's ``url``.
+    """Add ``host``, ``path``, ``rule``, ``block_score``, ``verdict`` and ``listed`` per ``url``.
 
     The longest fitting rule decides, and the first listed on a tie. Without one, a URL is blocked
     if its score, the log odds under multinomial naive Bayes, is above 0. Hosts are split into words
     by the word frequencies of the column ``text`` of ``texts``.
 
     The model learns from all distinct ``examples`` (``url``, ``blocked``). Without any, it learns
-    from the pages themselves, as blocked if a word of the host is one of ``blocked_words``, and so
-    finds the words that go with those. If it sees just one class, that is its verdict.
+    from the pages themselves, as blocked if they are ``listed``: if a word of the host is one of
+    ``blocked_words``. The word that made such a label is no feature, so the verdict rests on the
+    rest of host and path, and may differ either way. A model that sees one class gives that one.
 
     Every input row comes back. A null URL, or one without "://", has an empty host and path. A URL
     without any letters there has no score and is allowed. Examples without a label are ignored.
+    URLs and texts of any length are read whole, and an empty table gives no rows.
     """
 
     def scores() -> DataFrame:
         urls = pages.select("url") if examples is None else stack(pages.select("url"), examples)
         tokens = materialize(_tokens(urls, texts, blocked_words))
+        telling = F.col("in_host") & F.col("token").isin(*sorted(blocked_words))
+        listed = materialize(tokens.groupBy("key").agg(F.bool_or(telling).alias("listed")))
         if examples is None:
-            telling = F.col("in_host") & F.col("token").isin(*sorted(blocked_words))
-            labels = tokens.groupBy("key").agg(F.bool_or(telling).alias("blocked"))
+            labels, tokens = listed.toDF("key", "blocked"), tokens.where(~telling)
         else:
             labels = examples.select(_address_key().alias("key"), "blocked").dropna().distinct()
-        return _log_odds(tokens.drop("in_host"), materialize(labels))
+        return _with_log_odds(listed, tokens.drop("in_host"), labels)
 
     def judged(found: Column) -> dict[str, Column]:
         rule = _longest_rule(rules)
@@ -81,6 +84,7 @@ def judge_urls(
             "rule": rule["name"],
             "block_score": found["score"],
             "verdict": F.coalesce(rule["verdict"], by_model),
+            "listed": F.coalesce(found["listed"], F.lit(False)),
         }
 
     parsed = pages.withColumns({"host": _host(), "path": _path()})
@@ -129,7 +133,7 @@ def _tokens(urls: DataFrame, texts: DataFrame, lexicon: Collection[str]) -> Data
     )
 
 
-def _log_odds(tokens: DataFrame, labels: DataFrame) -> DataFrame:
+def _with_log_odds(addresses: DataFrame, tokens: DataFrame, labels: DataFrame) -> DataFrame:
     """Fit naive Bayes on the labelled addresses, and give every address its ``score``."""
     per_class = F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")
     counts = materialize(tokens.join(labels, "key").groupBy("token").agg(*per_class))
@@ -145,8 +149,6 @@ def _log_odds(tokens: DataFrame, labels: DataFrame) -> DataFrame:
     # Sums of decimals do not depend on the order of the rows, so neither does a close verdict.
     weights = counts.select("token", evidence.cast("decimal(8,6)").alias("weight"))
     prior = math.log((bad_urls + 1) / (good_urls + 1))
-    return (
-        lookup(tokens, weights, "token", spread_by="key")
-        .groupBy("key")
-        .agg((F.coalesce(F.sum("weight").cast("double"), F.lit(0.0)) + prior).alias("score"))
-    )
+    sums = lookup(tokens, weights, "token", spread_by="key").groupBy("key").agg(F.sum("weight"))
+    scored = addresses.join(sums.toDF("key", "score"), "key", "left")
+    return scored.withColumn("score", F.coalesce(F.col("score").cast("double"), F.lit(0.0)) + prior)

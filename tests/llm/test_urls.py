@@ -3,13 +3,14 @@
 import itertools
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from loadline.llm import queries, segmentation, urls
 from tests.llm.corpus import assert_clashes_survive, with_clashes
-from tests.support import frame, records, tuples
+from tests.support import frame, records, stored_rows, tuples
 
 HARMLESS = "garden city news roads library recipes school weather".split()
 SHADY = "lucky bonus spin".split()
@@ -100,3 +101,46 @@ def test_extra_columns_and_empty_tables(spark, texts):
     crowded = with_clashes(pages(spark, "http://casino.test/", None))
     assert_clashes_survive(urls.judge_urls(crowded, with_clashes(texts.limit(0))), "host")
     assert urls.judge_urls(pages(spark), texts).isEmpty()
+
+
+def test_words_and_runs_of_letters_of_any_length_stay_whole(spark):
+    chance = random.Random(1)
+    words = ["".join(chance.choices("abcdefgh", k=length)) for length in (24, 25, 63, 64, 3000)]
+    halves = [half for word in words for half in (word[:12], word[12:])]
+    texts = frame(spark, "text string", [(" ".join(words * 500 + halves),)])
+    names = frame(spark, "text string", [(word * 2,) for word in words])
+    names = names.select(segmentation.names_in(names.text)[0].alias("name"))
+    assert tuples(segmentation.segment(names, texts)) == sorted((w * 2, [w, w]) for w in words)
+
+
+def test_the_named_query_scores_like_a_plain_naive_bayes(spark, larger_dir):
+    def letters(text: str) -> list[str]:
+        return re.findall(r"[^\W\d_]+", text.lower())
+
+    html = (page["html"] or "" for page in stored_rows(larger_dir, "pages"))
+    seen = Counter(word for text in html for word in letters(re.sub("<[^<>]*>", " ", text)))
+    total = seen.total()
+    costs = {word: -math.log(count / total) for word, count in seen.items()}
+    costs |= {word: -math.log(max(seen[word] / total, 1e-4)) for word in urls.BLOCKED_WORDS}
+
+    judged, examples = records(queries.url_verdicts(spark, str(larger_dir))), {}
+    names = {name for row in judged for name in letters(row["host"])}
+    splits = {name: segmentation.viterbi(name, costs, math.log(total + 1)) for name in names}
+    for row in judged:
+        in_host = [word for name in letters(row["host"]) for word in splits[name]]
+        kept = [word for word in in_host if word not in urls.BLOCKED_WORDS]
+        examples[row["host"], row["path"]] = kept != in_host, kept + letters(row["path"])
+    sizes, counts = Counter(label for label, _ in examples.values()), [Counter(), Counter()]
+    for label, tokens in examples.values():
+        counts[label].update(tokens)
+
+    def log_likelihood(label: bool, tokens: list[str]) -> float:
+        size, floor = counts[label].total(), 1 / (counts[0].total() + counts[1].total())
+        chances = [sizes[label] + 1, *(counts[label][token] / size + floor for token in tokens)]
+        return sum(map(math.log, chances))
+
+    for row in judged:
+        label, tokens = examples[row["host"], row["path"]]
+        score = log_likelihood(True, tokens) - log_likelihood(False, tokens)
+        assert (row["listed"], row["block_score"]) == (label, pytest.approx(score, abs=1e-4))
+        assert row["rule"] or row["verdict"] == ("block" if score > 0 else "allow")
