@@ -7,6 +7,7 @@ maximisation finds the weights under which the rest predicts them best.
 """
 
 import functools
+import logging
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from loadline.llm.text import document_text
 from loadline.session import overriding
 from loadline.workspace import materialize, materialize_outcome
 
+log = logging.getLogger(__name__)
+
 ORDER = 3
 
 _FOLDS = 10
@@ -44,7 +47,8 @@ def score_documents(
 
     Only the scores of rows that are ``held_out`` are fair; the others predict themselves. A null
     condition holds a row out, a null text is empty, and a repeated row is counted each time. With
-    nothing to learn from, every token is unknown and certain, so all scores are 0.
+    nothing to learn from, every token is unknown and certain, so all scores are 0. Texts of any
+    length are scored whole, and an empty table gives no rows.
     """
     text = document_text()
     deleted = F.pmod(F.xxhash64(text), _FOLDS) == 0
@@ -77,7 +81,7 @@ def fit_weights(counts: NgramCounts) -> np.ndarray:
     # One imagined token per usable order keeps each weight above 0, and is where the steps start.
     prior = np.tri(counts.order + 1).repeat(_BANDS_PER_ORDER, axis=0)
     expected, likelihood = prior, -np.inf
-    for _ in range(_MAX_STEPS):
+    for step in range(1, _MAX_STEPS + 1):
         weights = expected / expected.sum(axis=1, keepdims=True)
         terms = [_doubles(row)[F.col("band")] * F.col(p) for row, p in zip(weights.T, names)]
         mixture, n = sum(terms[1:], terms[0]), F.col("n")
@@ -88,7 +92,10 @@ def fit_weights(counts: NgramCounts) -> np.ndarray:
         expected = prior + _from_nearest_band(found[:, 0], found[:, 3:], len(prior))
         before, likelihood = likelihood, found[:, 2].sum() / found[:, 1].sum()
         if likelihood - before < _LEAST_GAIN_PER_TOKEN:
+            log.info("The weights converged in %d steps, at %.4f nats a token", step, -likelihood)
             break
+    else:
+        log.warning("The weights still gained %g a token in step %d", likelihood - before, step)
     return expected / expected.sum(axis=1, keepdims=True)
 
 

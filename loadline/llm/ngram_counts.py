@@ -33,7 +33,7 @@ from loadline.llm.arrays import (
     starts_of,
     unpack,
 )
-from loadline.session import slice_rows
+from loadline.session import parallelism, slice_rows
 from loadline.workspace import materialize
 
 MAX_ORDER = 7
@@ -115,10 +115,11 @@ class NgramCounts:
 
     def _exchange(self, buckets: int, turn: int) -> DataFrame:
         ask = functools.partial(_ask, order=self.order, buckets=buckets, turn=turn)
+        tasks = max(math.ceil(buckets / _SHUFFLES), parallelism(self._chunks.sparkSession))
         return (
             self._chunks.drop("doc_ids")
             .mapInArrow(ask, f"chunk long, role long, bucket long, keys array<long>, {_COUNTS}")
-            .repartition("bucket")
+            .repartition(tasks, "bucket")
             # A bucket reads its requests twice: first to add them up, then to answer them.
             .withColumn("answering", F.explode(F.lit([False, True])))
             .sortWithinPartitions("bucket", "answering")

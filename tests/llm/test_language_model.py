@@ -2,16 +2,18 @@
 
 import math
 import random
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from loadline.llm import language_model
+from loadline.llm import language_model, queries
 from loadline.session import SLICE_ROWS
 from tests.llm.corpus import LONG_ROW, ODD_ROWS, documents, lower, prose, with_clashes, words_of
-from tests.support import records, settings, tuples
+from tests.support import records, settings, stored_rows, tuples
 
 LEARN = "doc_id % 5 <> 0"
 
@@ -94,3 +96,43 @@ def test_nothing_to_learn_from_and_nothing_to_score(spark):
     unlearned = language_model.score_documents(docs, F.lit(False))
     assert tuples(unlearned) == [(1, True, 3, 0, 0, 0, 0, 1), (2, True, 1, 0, 0, 0, 0, 1)]
     assert language_model.score_documents(documents(spark, []), F.expr(LEARN), order=1).isEmpty()
+
+
+def test_the_weights_are_those_of_plain_expectation_maximisation(spark, fitted):
+    rows = [(n, chain(n, n % 3)) for n in range(120)]
+    language_model.score_documents(documents(spark, rows), F.lit(True))
+    parts = [[], []]
+    for _, text in rows:
+        signed = int.from_bytes(xxhash.xxh64_digest(text.encode(), 42), "big", signed=True)
+        parts[signed % 10 == 0] += trigrams(text)
+    kept, deleted = parts
+    counts = Counter(gram[skip:] for gram in kept for skip in range(3))
+    contexts = Counter(gram[skip:2] for gram in kept for skip in range(3))
+    events, floor = defaultdict(list), 1 / (len({gram[2] for gram in kept + deleted}) + 1)
+    for gram in deleted:
+        seen = [skip for skip in (2, 1, 0) if contexts[gram[skip:2]]]
+        band = 64 * len(seen) + contexts[gram[seen[-1] : 2]].bit_length() * (len(seen) > 1)
+        events[band].append([floor, *(counts[gram[at:]] / contexts[gram[at:2]] for at in seen)])
+
+    weights = {band: np.full(len(some[0]), 1 / len(some[0])) for band, some in events.items()}
+    likelihoods = [-math.inf]
+    while len(likelihoods) < 2 or likelihoods[-1] - likelihoods[-2] >= 1e-3:
+        likelihoods.append(0)
+        for band, some in events.items():
+            mixtures = np.array(some) @ weights[band]
+            likelihoods[-1] += np.log(mixtures).sum() / len(deleted)
+            expected = 1 + (some * weights[band] / mixtures[:, None]).sum(axis=0)
+            weights[band] = expected / expected.sum()
+    for band, plain in weights.items():
+        assert fitted[0][band, : len(plain)] == pytest.approx(plain)
+
+
+def test_the_named_query_learns_from_nine_tenths_by_checksum(spark, sample_dir):
+    docs = stored_rows(sample_dir, "documents")
+    sizes = {row["doc_id"]: len(words_of(row["text"])) + 1 for row in docs}
+    held_out = {doc_id for doc_id in sizes if zlib.crc32(str(doc_id).encode()) % 10 == 0}
+    learned = sum(size for doc_id, size in sizes.items() if doc_id not in held_out)
+    scores = queries.language_model_scores(spark, str(sample_dir))
+    assert tuples(scores, "doc_id", "held_out", "n_tokens", "train_tokens") == sorted(
+        (doc_id, doc_id in held_out, size, learned) for doc_id, size in sizes.items()
+    )
