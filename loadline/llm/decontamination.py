@@ -61,7 +61,8 @@ def find_contamination(
 
     Every input row comes back, and repeated rows get equal results. Null and empty texts have no
     words, on either side. An item without an id contaminates but is not listed, and items that
-    share an id are listed once.
+    share an id are listed once. Texts of any length are read whole. An empty table gives no rows,
+    and an empty benchmark no hits.
     """
     windows = materialize(_item_windows(benchmark, window))
     hits = materialize(_occurrences(docs, windows, window, gram))

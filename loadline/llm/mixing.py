@@ -40,7 +40,8 @@ def plan_mix(
     on content alone, so reruns agree; repeated rows are drawn one by one.
 
     A null source is a source of its own, and a null text has no words. A source without words, or
-    with a null, zero or negative weight, gets nothing.
+    with a null, zero or negative weight, gets nothing. A text of any length is taken whole or not
+    at all, and an empty table gives no rows.
     """
     size = count_matches(document_text(), WORD).cast("long")
     key = F.unhex(F.md5(F.to_json(F.struct("source"))))

@@ -84,7 +84,7 @@ def assess(
     """Add the counts behind MEASURES, the measures out of bounds (``failed``), and ``kept``.
 
     Each row is judged alone and on its whole text, so ids and repeats do not matter. A null text
-    is empty, and a ratio of nothing is 0. A value on a bound passes.
+    is empty, and a ratio of nothing is 0. A value on a bound passes. An empty table gives no rows.
     """
 
     def verdict(counts: Column) -> dict[str, Column]:

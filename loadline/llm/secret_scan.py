@@ -50,6 +50,7 @@ def find_secrets(
 
     Spans are ordered by start and then as the shapes are listed; those of different kinds may
     overlap. Every input row comes back, and a null or empty text has no secrets.
+    Texts of any length are read whole, and an empty table gives no rows.
     """
     text = document_text()
     tokens = docs.select(F.explode(matches(text, CANDIDATE.pattern)).alias("token"))

@@ -30,7 +30,8 @@ def near_duplicate_classes(
     Fingerprints link if they differ in ``max_distance`` bits at most, and a class is all that links
     connect. Null and empty texts have fingerprint 0 and link like any other. A row without an id
     joins its class as well; a class in which no row has one has a null ``component_id``. Rows that
-    share an id are classed each by its own text.
+    share an id are classed each by its own text. Texts of any length are read whole, and an empty
+    table gives no rows.
     """
     return _classes(docs, shingle_words, max_distance).select(
         "doc_id", "fingerprint", id_of(F.col("first")).alias("component_id")

@@ -1,11 +1,12 @@
 """Targets worked out by hand, and samples that meet them."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from loadline.llm import mixing
+from loadline.llm import mixing, queries
 from tests.llm.corpus import LONG_ROW, ODD_ROWS, assert_clashes_survive, with_clashes, words_of
 from tests.support import frame, physical_plan, records, settings, tuples
 
@@ -79,3 +80,37 @@ def test_odd_rows_extra_columns_and_empty_tables(spark):
     mixed = mixing.mix(docs, F.lit(1), epochs=2)
     assert mixed.columns == docs.columns and tuples(mixed) == tuples(docs.union(docs))
     assert mixing.mix(frame(spark, SCHEMA, []), F.lit(1)).isEmpty()
+
+
+def plain_targets(planned: list[dict]) -> dict:
+    """Water-filling by 5:2:1 up to two epochs, one clamped source at a time."""
+    sizes = Counter()
+    for row in planned:
+        sizes[row["source"]] += row["size"]
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    weights = {name: [5, 2, 1][rank % 3] for rank, name in enumerate(names)}
+    clamped, budget = {}, 1.5 * sizes.total()
+    while True:
+        shares = {name: budget * weight / sum(weights.values()) for name, weight in weights.items()}
+        if not (over := [name for name, share in shares.items() if share > 2 * sizes[name]]):
+            return clamped | shares
+        clamped[over[0]] = 2 * sizes[over[0]]
+        budget -= clamped[over[0]]
+        del weights[over[0]]
+
+
+def test_random_sources_get_the_targets_of_plain_water_filling(spark):
+    chance = random.Random(1)
+    sizes = {f"s{n}": 20 * chance.choice([1, 3, 10, 40, 90]) for n in range(40)}
+    docs = frame(spark, SCHEMA, corpus(**sizes))
+    planned = records(mixing.plan_mix(docs, mixing.cyclic_weights([5, 2, 1]), 1.5))
+    assert_targets_met(planned, plain_targets(planned))
+
+
+def test_the_named_query_takes_its_targets_from_the_stored_documents(spark, sample_dir):
+    planned = records(queries.source_mix(spark, str(sample_dir)))
+    for source, target in plain_targets(planned).items():
+        rows = [row for row in planned if row["source"] == source]
+        assert rows[0]["target"] == pytest.approx(target)
+        assert abs(sum(row["taken"] for row in rows) - target) <= max(r["size"] for r in rows) / 2
+        assert all(row["taken"] <= 2 * row["size"] for row in rows)

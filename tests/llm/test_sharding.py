@@ -4,9 +4,9 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from loadline.llm import sharding
+from loadline.llm import queries, sharding
 from tests.llm.corpus import LONG_ROW, ODD_ROWS, assert_clashes_survive, documents, with_clashes
-from tests.support import physical_plan, records, tuples
+from tests.support import physical_plan, records, stored_rows, tuples
 
 ROWS = [(n, "é" * (n * 37 % 200)) for n in range(400)]
 
@@ -69,3 +69,9 @@ def test_extra_columns_and_empty_tables(spark):
     docs = with_clashes(documents(spark, ODD_ROWS))
     assert_clashes_survive(sharding.assign_shards(docs, 700))
     assert sharding.assign_shards(documents(spark, [])).isEmpty()
+
+
+def test_the_named_query_gives_every_stored_document_a_shard(spark, sample_dir):
+    ids = sorted(row["doc_id"] for row in stored_rows(sample_dir, "documents"))
+    sharded = queries.document_shards(spark, str(sample_dir))
+    assert tuples(sharded, "doc_id", "shard_prefix") == [(doc_id, "") for doc_id in ids]
