@@ -8,11 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadline.functions.basics import finite_numbers
 from loadline.functions.districts import district_of, whole_word_district
 from loadline.jobs import depot_plan, fleet_plan, history, nightly, product_load, profiles, training
 from loadline.jobs.ledger import register_uploads
 from loadline.jobs.orders import queue_orders
 from loadline.jobs.result import JobResult, finished
+from loadline.jobs.stranded import recover_parcels
 from loadline.models.forest import BINS, MAX_DEPTH, TREES
 from loadline.models.scoring import CapacityModels
 from loadline.models.store import ModelStore
@@ -62,6 +64,14 @@ def merge_history(spark: SparkSession, options: Namespace) -> JobResult:
     return history.merge_uploads(_table(spark, options, "driver_history"), lines, options.out)
 
 
+def complete_history(spark: SparkSession, options: Namespace) -> JobResult:
+    """Write the history, one row per courier and day, with its gaps filled from the health feed."""
+    names = "driver_history", "health_reports", "driver_profiles"
+    stored, *feed = (_table(spark, options, name) for name in names)
+    days = courier_days(stored, "record_id", *DAY_VALUES, "received_at").select(*stored.columns)
+    return history.complete_from_feed(finite_numbers(days), *feed, options.out)
+
+
 def export_history(spark: SparkSession, options: Namespace) -> JobResult:
     """Label the history by rule and export it as training files."""
     stored = _table(spark, options, "driver_history")
@@ -120,6 +130,19 @@ def publish_tree(spark: SparkSession, options: Namespace) -> JobResult:
     return training.publish_tree(stored, options.out, options.max_depth)
 
 
+def compare_thresholds(spark: SparkSession, options: Namespace) -> JobResult:
+    """Save a binned and an exact forest, and write what binning costs in validation error."""
+    stored, store = _table(spark, options, "driver_history"), ModelStore(spark, options.out)
+    size = {name: getattr(options, name) for name in ("trees", "max_depth", "bins")}
+    return training.compare_thresholds(stored, store, options.out, **size)
+
+
+def recover_products(spark: SparkSession, options: Namespace) -> JobResult:
+    """Find a district by postal code for the parcels whose address names no covered one."""
+    entries = fleet_plan.fleet_entries(Tables(spark, options.tables))
+    return recover_parcels(_table(spark, options, "unassigned_products"), entries, options.out)
+
+
 def load_products(spark: SparkSession, options: Namespace) -> JobResult:
     """Turn a folder of workbooks into create requests."""
     uploads = workbooks.list_uploads(spark, options.uploads, options.depth)
@@ -244,6 +267,7 @@ _OPTIONS = {
 _COMMANDS = {
     load_history: ("--uploads --out", ""),
     merge_history: ("--tables --uploads --out", ""),
+    complete_history: ("--tables --out", ""),
     export_history: ("--tables --out", "--bom"),
     export_days: ("--tables --out", ""),
     simulate_history: ("--tables --out", "--days --start"),
@@ -254,6 +278,8 @@ _COMMANDS = {
     train_sequence: ("--tables|--csv --models", "--window"),
     train_sequence_epochs: ("--tables|--csv --models", "--window --epochs"),
     publish_tree: ("--tables --out", "--max-depth"),
+    compare_thresholds: ("--tables --out", "--trees --max-depth --bins"),
+    recover_products: ("--tables --out", ""),
     load_products: ("--uploads --out", "--depth --checksum"),
     resume_products: ("--tables --out", ""),
     plan_depots: ("--tables --out", "--models"),

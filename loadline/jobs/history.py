@@ -10,6 +10,7 @@ from loadline.frames import stack
 from loadline.functions.basics import all_present, nonempty, or_else
 from loadline.jobs.result import JobResult, finished, tally
 from loadline.operators.features import FEATURE_TABLE, changed_features, feature_dataset
+from loadline.operators.feed_days import complete_days, days_from_feed
 from loadline.operators.history import DAY_KEY, label_days, merge_days
 from loadline.operators.ordered import number_rows
 from loadline.operators.simulation import DAYS, START, simulate_days
@@ -23,6 +24,7 @@ LOADED = "loaded_days"
 QUARANTINE = "quarantined_lines"
 MERGED = "driver_history.parquet"
 UNKEYED = "unkeyed_days"
+UNTIMED = "untimed_reports"
 EXPORT = "training_csv"
 DAILY_EXPORT = "daily_csv"
 SIMULATED = "simulated_csv"
@@ -53,26 +55,50 @@ def merge_uploads(stored: DataFrame, lines: DataFrame, folder: str) -> JobResult
     """
     parsed = history_csv.parse_lines(lines)
     uploaded = materialize(parsed.where(F.col("status") == history_csv.OK).drop("line", "status"))
-    last_id = stored.agg(or_else(F.max("record_id"), 0)).scalar()
 
     def set_aside() -> int:
         unkeyed = stack(stored, uploaded).where(~all_present(*DAY_KEY))
         return write_table(unkeyed, folder, UNKEYED).count()
 
     def merge() -> DataFrame:
-        sent_days = uploaded.select(*DAY_KEY).dropna().distinct()
-        merged = (
-            merge_days(stored, uploaded)
-            .join(number_rows(sent_days, [], DAY_KEY, "number"), list(DAY_KEY), "left")
-            .withColumn("record_id", F.coalesce("record_id", last_id + F.col("number")))
-            .select(*schemas.TABLES["driver_history"], "outcome")
-        )
+        merged = _with_new_ids(merge_days(stored, uploaded), stored, uploaded)
         return write_table(merged, folder, MERGED).select(*schemas.HISTORY_DAY, "outcome")
 
     unkeyed, rows = all_at_once(stored.sparkSession, set_aside, merge)
     return finished("History merge", rows, set_aside=unkeyed, **tally(rows, "outcome"))
 
 
+def complete_from_feed(
+    history: DataFrame, reports: DataFrame, profiles: DataFrame, folder: str
+) -> JobResult:
+    """Write a merged history with the days and values that only the health feed knows.
+
+    What a team sent in always wins. The result holds the days that the feed covers; the written
+    history has all others too. Reports without a time are set aside.
+    """
+    derived = materialize(days_from_feed(reports, profiles))
+    completed = _with_new_ids(complete_days(history, derived), history, derived)
+    untimed = reports.where(F.isnull("reported_at")).distinct()
+    written, set_aside = all_at_once(
+        history.sparkSession,
+        lambda: write_table(completed, folder, MERGED),
+        lambda: write_table(untimed, folder, UNTIMED).count(),
+    )
+    rows = written.where(F.isnotnull("outcome")).select(*schemas.HISTORY_DAY, "outcome")
+    return finished("History completion", rows, set_aside=set_aside, **tally(rows, "outcome"))
+
+
+def _with_new_ids(days: DataFrame, stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Give each day without a ``record_id`` its place among the arriving days, after all ids."""
+    last_id = stored.agg(or_else(F.max("record_id"), 0)).scalar()
+    places = number_rows(arriving.select(*DAY_KEY).dropna().distinct(), [], DAY_KEY, "place")
+    return (
+        days.join(places, list(DAY_KEY), "left")
+        .withColumn("record_id", F.coalesce("record_id", last_id + F.col("place")))
+        .select(*days.columns)
+    )
+
+
 def export_labelled(history: DataFrame, folder: str, byte_order_mark: bool = False) -> JobResult:
     """Label the history by rule and export it as training files, ordered by courier and date.
 

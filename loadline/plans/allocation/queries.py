@@ -9,7 +9,7 @@ from loadline.jobs.fleet_plan import ASSIGNMENT, fleet_entries, fleet_parcels, r
 from loadline.jobs.orders import queue_orders
 from loadline.operators import allocation
 from loadline.operators.pools import pool_sizes
-from loadline.reports import outcomes
+from loadline.reports import districts, outcomes
 from loadline.sources.tables import Tables
 from loadline.workspace import materialize_all, scratch_path
 
@@ -103,6 +103,12 @@ def district_supply_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.supply_and_demand(entries, claims, pool_sizes(parcels))
 
 
+def staffing_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of districts that no plan can clear, and how much capacity each of them lacks."""
+    entries, parcels = _fleet(spark, data_dir)
+    return districts.staffing_bottlenecks(entries, pool_sizes(parcels))
+
+
 def allocation_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each policy would clear of today's backlog, and how evenly it would load the fleet."""
     entries, parcels = _fleet(spark, data_dir)

@@ -22,14 +22,25 @@ def history_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.load_uploads(lines, scratch_path(spark, "history-load")).rows
 
 
-def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history with the uploaded days merged in, one row per courier and date."""
-    tables = Tables(spark, data_dir)
+def _merge_archive(tables: Tables, folder: str) -> DataFrame:
     lines = history_csv.archive_lines(tables.read("history_files"))
-    folder = scratch_path(spark, "history-merge")
     return jobs.merge_uploads(tables.read("driver_history"), lines, folder).rows
 
 
+def history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history with the uploaded days merged in, one row per courier and date."""
+    return _merge_archive(Tables(spark, data_dir), scratch_path(spark, "history-merge"))
+
+
+def history_from_health_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that the health feed covers, with what the merged history lacks taken from it."""
+    tables, merged = Tables(spark, data_dir), Tables(spark, scratch_path(spark, "history-merge"))
+    _merge_archive(tables, merged.folder)
+    feed = map(tables.read, ("health_reports", "driver_profiles"))
+    folder = scratch_path(spark, "completed-history")
+    return jobs.complete_from_feed(merged.read("driver_history"), *feed, folder).rows
+
+
 def label_and_export_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clamped readings with the answers and label that they imply, exported as training files."""
     history = Tables(spark, data_dir).read("driver_history")

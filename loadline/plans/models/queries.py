@@ -61,6 +61,12 @@ def exact_split_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.publish_tree(history, scratch_path(spark, "tree")).rows
 
 
+def forest_threshold_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sample's prediction by a forest on 32 bins and by one on exact thresholds."""
+    history, folder = Tables(spark, data_dir).read(_HISTORY), scratch_path(spark, "thresholds")
+    return training.compare_thresholds(history, ModelStore(spark, folder), folder).rows
+
+
 def forest_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's error at three depths on couriers that it has never seen."""
     return evaluation.cross_validate_depth(Tables(spark, data_dir).read(_HISTORY))

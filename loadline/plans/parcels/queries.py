@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loadline.frames import spread
+from loadline.jobs.fleet_plan import fleet_entries
 from loadline.jobs.ledger import register_uploads
 from loadline.jobs.product_load import load_workbooks
+from loadline.jobs.stranded import recover_parcels
 from loadline.operators.pools import waiting_parcels, with_slot
 from loadline.reports import districts
 from loadline.sources import workbooks
@@ -51,6 +53,12 @@ def district_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return districts.parse_audit(_products(spark, data_dir))
 
 
+def recover_stranded_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A district by postal code for the parcels whose address names none that anyone covers."""
+    entries, folder = fleet_entries(Tables(spark, data_dir)), scratch_path(spark, "recovery")
+    return recover_parcels(_products(spark, data_dir), entries, folder).rows
+
+
 def approx_district_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated buildings and doors that each district's parcels go to."""
     return districts.district_stops(_products(spark, data_dir))

@@ -1,6 +1,6 @@
 """Where the waiting parcels go, and who covers those places."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadline.frames import stack
@@ -8,6 +8,7 @@ from loadline.functions.basics import or_else
 from loadline.functions.districts import whole_word_district
 from loadline.functions.sketches import distinct_estimate, distinct_sketch
 from loadline.operators.components import connected_components
+from loadline.operators.maximum import district_slack
 from loadline.operators.pools import coverage, with_district
 from loadline.operators.skew import lookup
 from loadline.workspace import materialize
@@ -110,3 +111,44 @@ def coverage_zones(entries: DataFrame, pools: DataFrame) -> DataFrame:
     )
     members = districts.select("component", "district")
     return lookup(members, zones, "component", spread_by="district").drop("component")
+
+
+def staffing_bottlenecks(entries: DataFrame, pools: DataFrame) -> DataFrame:
+    """Each district as short, tight or spare under the largest plans, and where couriers lack.
+
+    Short districts that share entries form a group. Every largest plan spends the whole capacity
+    of those entries inside it, so its ``shortfall`` can only be met by further couriers.
+    """
+    covered = district_slack(entries, pools)
+    # A district that nobody covers leaves all its parcels.
+    status = F.when(or_else("is_short", True), "short").when(F.col("has_room"), "spare")
+    districts = materialize(
+        covered.join(pools, "district", "full").select(
+            "district",
+            or_else("pool_size", 0).alias("parcels"),
+            status.otherwise("tight").alias("status"),
+        )
+    )
+    short = districts.where(F.col("status") == "short")
+    hub = F.min("district").over(Window.partitionBy("roster_seq"))
+    stars = materialize(
+        lookup(coverage(entries), short, "district", spread_by="roster_seq", how="semi")
+        .withColumn("hub", hub)
+        .groupBy("district", "hub")
+        .agg(F.sum(F.when(F.col("district") == F.col("hub"), F.col("capacity"))).alias("capacity"))
+    )
+    components = connected_components(stars.select("district", "hub").toDF("a", "b"))
+    members = materialize(
+        stack(stars, short)
+        .groupBy("district")
+        .agg(*(or_else(F.sum(name), 0).alias(name) for name in ("parcels", "capacity")))
+        .join(components.withColumnRenamed("node", "district"), "district", "left")
+        .withColumn("component", F.coalesce("component", "district"))
+    )
+    groups = members.groupBy("component").agg(
+        F.min("district").alias("group_name"),
+        F.sum("capacity").alias("group_capacity"),
+        (F.sum("parcels") - F.sum("capacity")).alias("shortfall"),
+    )
+    grouped = lookup(members.select("component", "district"), groups, "component", "district")
+    return districts.join(grouped.drop("component"), "district", "left")

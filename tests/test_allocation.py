@@ -19,6 +19,7 @@ from loadline.operators.bookings import Bookings
 from loadline.operators.pools import hand_out, pool_sizes
 from loadline.plans.allocation import queries
 from loadline.plans.catalog import sql_for
+from loadline.reports.districts import staffing_bottlenecks
 from loadline.session import BLOCK_ENTRIES, SLICE_ROWS
 from tests import brute_force
 from tests.support import assert_same_rows, records, run_sql, settings, tuples
@@ -232,3 +233,38 @@ def test_the_comparison_sums_up_each_policy(odd):
         used = [loads[entry["roster_seq"]] / entry["capacity"] for entry in entries]
         expected = [loads.total(), used.count(0), used.count(1), np.mean(used), np.std(used)]
         assert by_policy[policy] == pytest.approx(expected)
+
+
+def test_bottlenecks_are_what_one_parcel_more_or_less_shows(spark):
+    chance, wishes, stock, expected = random.Random(2), [], {}, []
+    for zone in range(60):
+        names = [f"{zone}/{number}" for number in range(6)]
+        own = Counter({name: size for name in names if (size := chance.randrange(6))})
+        crew = [(chance.randint(1, 4), chance.sample(names, chance.randrange(4))) for _ in range(7)]
+        entries, wishes, stock = fleet(crew, {})[0], wishes + crew, stock | own
+
+        def gain(name: str, change: int) -> int:
+            changed = brute_force.most_parcels(entries, {**own, name: own[name] + change})
+            return changed - brute_force.most_parcels(entries, own)
+
+        groups = {name: {name} for name in own if gain(name, -1) == 0}
+        for _, covered in crew:
+            merged = set().union(*(groups.get(name, ()) for name in covered))
+            groups |= dict.fromkeys(merged, merged)
+        for name in set(own).union(*(covered for _, covered in crew)):
+            verdict = "spare" if gain(name, 1) else "tight", None, None, None
+            if group := groups.get(name):
+                capacity = sum(room for room, covered in crew if group.intersection(covered))
+                verdict = "short", min(group), capacity, sum(own[n] for n in group) - capacity
+            expected.append((name, own[name], *verdict))
+    entries, parcels = frames(spark, *fleet(wishes, stock))
+    assert tuples(staffing_bottlenecks(entries, pool_sizes(parcels))) == sorted(expected)
+    assert {row[2] for row in expected} == {"short", "tight", "spare"}
+
+
+def test_the_shortfalls_are_what_the_largest_plan_leaves(odd, empty_dir):
+    districts = queries.staffing_bottlenecks(odd.spark, odd.folder)
+    shortfalls = dict(tuples(districts.dropna(), "group_name", "shortfall"))
+    left = fleet_parcels(odd).count() - queries.optimal_allocation(odd.spark, odd.folder).count()
+    assert sum(shortfalls.values()) == left > 0
+    assert queries.staffing_bottlenecks(odd.spark, str(empty_dir)).isEmpty()

@@ -39,6 +39,9 @@ def test_export_train_on_the_files_and_plan(run):
     [
         ("load-history --uploads {here}", "ok_lines"),
         ("merge-history --tables {tables} --uploads {here}", "insert"),
+        ("complete-history --tables {tables}", "insert"),
+        ("recover-products --tables {tables}", "recovered"),
+        ("compare-thresholds --tables {tables} --trees 2 --max-depth 2", "exact_mae"),
         ("export-days --tables {tables}", "files"),
         ("simulate-history --tables {tables} --days 9 --start 2026-02-27", "exported"),
         ("list-uploads --tables {tables}", "new"),
