@@ -1,16 +1,32 @@
-"""Similar spans of any length, in the shingle hashes of two excerpts."""
+"""Similar spans of any length, in the 32-bit shingle hashes of two excerpts."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 _ROUNDING = 1e-6
+_COMPARED_AT_ONCE = 2**18
+
+
+class _Excerpt(NamedTuple):
+    """Each shingle's ``code``, its ``previous`` place or -1, and whether the other text has it."""
+
+    code: np.ndarray
+    previous: np.ndarray
+    shared: np.ndarray
+
+    def distinct(self, start: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct codes of a span, and how far into the span each first comes."""
+        offsets = np.flatnonzero(self.previous[start : start + size] < start)
+        return self.code[start:][offsets], offsets
 
 
 def similar_spans(
     ours: np.ndarray,
     theirs: np.ndarray,
-    shifts: list[int],
+    shifts: np.ndarray,
     uncut: np.ndarray,
     least: int,
     similarity: float,
@@ -23,18 +39,19 @@ def similar_spans(
     """
     if not uncut.any():
         return
-    in_theirs = _first_places(ours, theirs)
-    possible = in_dense_span(in_theirs >= 0, previous_places(ours), least, similarity)
+    our, their, in_theirs, in_ours = _coded(ours, theirs)
+    possible = in_dense_span(our.shared, our.previous, least, similarity)
     wanted = np.flatnonzero(possible & uncut)
     if not len(wanted):
         return
-    in_ours, stretches = _first_places(theirs, ours), np.cumsum(~possible)
-    their_possible = in_dense_span(in_ours >= 0, previous_places(theirs), least, similarity)
-    possible &= np.isin(stretches, stretches[wanted])
-    here = np.flatnonzero(possible & (in_theirs >= 0))
-    there = np.flatnonzero(their_possible & (in_ours >= 0))
-    shifts = np.unique(np.concatenate([shifts, here - in_theirs[here], in_ours[there] - there]))
-    runs = np.hstack([_equal_runs(ours, theirs, int(shift)) for shift in shifts])
+    stretches = np.cumsum(~possible)
+    their_possible = in_dense_span(their.shared, their.previous, least, similarity)
+    possible &= np.bincount(stretches[wanted], minlength=stretches[-1] + 1)[stretches] > 0
+    here = np.flatnonzero(possible & our.shared)
+    there = np.flatnonzero(their_possible & their.shared)
+    shifts = np.concatenate([shifts, here - in_theirs[here], in_ours[there] - there])
+    shifts = np.flatnonzero(np.bincount(shifts + len(theirs))) - len(theirs)
+    runs = np.hstack(list(_equal_runs(our.code, their.code, shifts)))
     runs = runs[:, possible[runs[0]] & their_possible[runs[0] - runs[2]]]
     runs = runs[:, np.lexsort((-runs[2], -runs[1], runs[0]))]
     meetings = (stretches[runs[0]] << 32) + np.cumsum(~their_possible)[runs[0] - runs[2]]
@@ -47,7 +64,7 @@ def similar_spans(
                 break
             sizes = both_ends - [[start], [theirs_at]]
             sizes = sizes[:, (ends > ahead[0]) & (sizes >= least).all(axis=0)]
-            if sizes.size and (n := _longest(ours[start:], theirs[theirs_at:], sizes, similarity)):
+            if sizes.size and (n := _longest(our, their, start, theirs_at, sizes, similarity)):
                 wanted = wanted[(wanted < start) | (wanted >= start + n)]
                 yield start, start + n, start - theirs_at
 
@@ -77,45 +94,58 @@ def in_dense_span(
     return np.maximum.accumulate(end) > at
 
 
-def previous_places(values: np.ndarray) -> np.ndarray:
-    """Where each value last occurred before, or -1."""
-    order, previous = np.argsort(values, kind="stable"), np.full(len(values), -1)
-    again = np.flatnonzero(np.diff(values[order]) == 0)
-    previous[order[again + 1]] = order[again]
-    return previous
-
-
-def _first_places(values: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Where each value first occurs among others, or -1."""
-    distinct, first = np.unique(others, return_index=True)
-    at = np.searchsorted(distinct, values) % len(distinct)
-    return np.where(distinct[at] == values, first[at], -1)
-
-
-def _equal_runs(ours: np.ndarray, theirs: np.ndarray, shift: int) -> np.ndarray:
-    """The rows start, end and shift of the runs that they have ``shift`` places further left."""
-    first, end = max(shift, 0), min(len(ours), len(theirs) + shift)
-    equal = np.zeros(end - first + 2, bool)
-    equal[1:-1] = ours[first:end] == theirs[first - shift : end - shift]
-    edges = first + np.flatnonzero(equal[1:] != equal[:-1])
-    return np.array([edges[::2], edges[1::2], np.full(len(edges) // 2, shift)])
-
-
-def _longest(ours: np.ndarray, theirs: np.ndarray, sizes: np.ndarray, similarity: float) -> int:
-    """Our greatest size among the pairs of ``sizes`` at which both beginnings are similar, or 0."""
-    a, first_a = np.unique(ours[: sizes[0].max()], return_index=True)
-    b, first_b = np.unique(theirs[: sizes[1].max()], return_index=True)
-    _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    shared_a, shared_b = first_a[in_a], first_b[in_b]
-    total = _count_below(first_a, sizes[0]) + _count_below(first_b, sizes[1])
-    at_most = np.minimum(_count_below(shared_a, sizes[0]), _count_below(shared_b, sizes[1]))
+def _coded(
+    ours: np.ndarray, theirs: np.ndarray
+) -> tuple[_Excerpt, _Excerpt, np.ndarray, np.ndarray]:
+    """Both excerpts, and where the other first has each shared shingle. One sort gives it all."""
+    both, split = np.concatenate([ours, theirs]).astype(np.int64), len(ours)
+    keys = np.sort(both << 32 | np.arange(len(both)))
+    order, is_new = keys & 0xFFFFFFFF, np.ones(len(both), bool)
+    is_new[1:] = (keys[1:] ^ keys[:-1]) >> 32 != 0
+    code, previous = np.empty(len(both), np.int32), np.full(len(both), -1)
+    code[order], again = np.cumsum(is_new) - 1, np.flatnonzero(~is_new)
+    previous[order[again]] = order[again - 1]
+    previous[split:] = np.maximum(previous[split:] - split, -1)
+    sides = (code[:split], previous[:split]), (code[split:], previous[split:])
+
+    first = np.full((2, len(both)), -1)
+    for places, (codes, before) in zip(first, sides):
+        places[codes[before < 0]] = np.flatnonzero(before < 0)
+    in_theirs, in_ours = first[1][code[:split]], first[0][code[split:]]
+    our, their = _Excerpt(*sides[0], in_theirs >= 0), _Excerpt(*sides[1], in_ours >= 0)
+    return our, their, in_theirs, in_ours
+
+
+def _equal_runs(ours: np.ndarray, theirs: np.ndarray, shifts: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows start, end and shift of the runs of codes that they have so much further left."""
+    # Negative codes equal nothing, so every run ends within its own row.
+    size, ours = len(ours) + 1, np.append(ours, np.int32(-2))
+    padding = np.full(size, -1, np.int32)
+    shifted = sliding_window_view(np.concatenate([padding, theirs, padding]), size)
+    rows = max(_COMPARED_AT_ONCE // size, 1)
+    for some in (shifts[first : first + rows] for first in range(0, len(shifts), rows)):
+        equal = np.append(False, shifted[size - some] == ours)
+        row, edges = np.divmod(np.flatnonzero(equal[1:] != equal[:-1]), size)
+        yield np.array([edges[::2], edges[1::2], some[row[::2]]])
+
+
+def _longest(
+    our: _Excerpt, their: _Excerpt, start: int, theirs_at: int, sizes: np.ndarray, similarity: float
+) -> int:
+    """Our greatest size among the pairs of ``sizes`` at which both spans are similar, or 0."""
+    longest = sizes.max(axis=1)
+    a, first_a = our.distinct(start, longest[0])
+    b, first_b = their.distinct(theirs_at, longest[1])
+    offset_in_b = np.full(len(our.code) + len(their.code), -1, np.int32)
+    offset_in_b[b] = first_b
+    in_b = offset_in_b[a]
+    shared_a, shared_b = first_a[in_b >= 0], in_b[in_b >= 0]
+    total = first_a.searchsorted(sizes[0]) + first_b.searchsorted(sizes[1])
+    in_ours = shared_a.searchsorted(sizes[0])
+    at_most = np.minimum(in_ours, np.sort(shared_b, kind="stable").searchsorted(sizes[1]))
     hopeful = np.flatnonzero(at_most / (total - at_most) >= similarity)
     for one in hopeful[np.argsort(-sizes[0, hopeful])]:
-        shared = np.count_nonzero((shared_a < sizes[0, one]) & (shared_b < sizes[1, one]))
+        shared = np.count_nonzero(shared_b[: in_ours[one]] < sizes[1, one])
         if shared / (total[one] - shared) >= similarity:
             return sizes[0, one]
     return 0
-
-
-def _count_below(values: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    return np.searchsorted(np.sort(values), limits)
