@@ -10,6 +10,7 @@ from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame
 
 from loadline.frames import small_table
+from loadline.functions.basics import column
 from loadline.session import parallelism
 from loadline.task_files import list_folder, task_uri
 from loadline.workspace import scratch_path, scratch_scope
@@ -37,7 +38,9 @@ def write_file_per_key(
     with scratch_scope(spark):
         parts = scratch_path(spark, "parts")
         in_order = rows.repartitionByRange(key, order).sortWithinPartitions(key, order)
-        in_order.select(*fields, key).write.partitionBy(key).csv(parts, **options)
+        # Spark leaves the partition column out of the files, and with it a field of that name.
+        numbered = (column(field).alias(f"field_{n}") for n, field in enumerate(fields))
+        in_order.select(*numbered, key).write.partitionBy(key).csv(parts, **options)
         # Writing no rows has Spark's writer replace the earlier export by an empty folder.
         small_table(spark, rows.schema).write.partitionBy(key).csv(path, mode="overwrite")
         source_uri, target_uri = task_uri(spark, parts), task_uri(spark, path)
