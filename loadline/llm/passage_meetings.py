@@ -136,7 +136,7 @@ def _equal_runs(texts: _Texts, meetings: pa.RecordBatch) -> _Runs:
     first, their_first = _columns(meetings, "first their_first")
     shift = pc.list_element(meetings["shifts"], 0).to_numpy()
     diagonal = at + (first - start - shift - their_first + their_starts)[meeting]
-    diagonal = np.clip(diagonal, 0, len(theirs) - 1)
+    diagonal = np.where((0 <= diagonal) & (diagonal < len(theirs)), diagonal, place)
     place = np.where(theirs[diagonal] == ours, diagonal, place)
     goes_on = (np.diff(at) == 1) & (np.diff(place) == 1) & (np.diff(meeting) == 0)
     opens = np.flatnonzero(np.append(True, ~goes_on)[: len(at)])
