@@ -185,9 +185,11 @@ def assign_orders(spark: SparkSession, options: Namespace) -> JobResult:
 
 
 def export_outbox(spark: SparkSession, options: Namespace) -> JobResult:
-    """Write a table of an outbox, as one commit left it, as plain Parquet for a sender."""
-    committed = Snapshot.open(spark, options.outbox, options.commit)
-    rows = write_table(committed.read(options.table), options.out, options.table)
+    """Write a table of an outbox, or what changed in it, as plain Parquet for a sender."""
+    committed, table = Snapshot.open(spark, options.outbox, options.commit), options.table
+    is_whole = options.since is None
+    rows = committed.read(table) if is_whole else committed.changes(table, options.since)
+    rows = write_table(rows, options.out, table)
     return finished("Outbox export", rows, commit=committed.number, exported=rows.count())
 
 
@@ -240,6 +242,7 @@ _OPTIONS = {
     "--outbox": {"help": "the --out folder of a load or a plan"},
     "--table": {"help": "requests, or a report that a plan wrote with them", "default": REQUESTS},
     "--commit": {"help": "number of the commit; by default the last", "type": int},
+    "--since": {"help": "only the rows added or withdrawn after this commit", "type": int},
     "--orders": {"help": "Parquet table with driver_id, and product_id or product_ids"},
     "--order-by": {"help": "its column of unique positions", "default": "roster_seq"},
     "--bom": {"help": "start each file with a byte order mark", "action": "store_true"},
@@ -286,7 +289,7 @@ _COMMANDS = {
     plan_fleet: ("--tables --models --date --out", "--use-history --whole-words --policy"),
     resume_plan: ("--tables --out", ""),
     assign_orders: ("--orders --out", "--order-by"),
-    export_outbox: ("--outbox --out", "--table --commit"),
+    export_outbox: ("--outbox --out", "--table --commit --since"),
     run_night: ("--tables --out", "--uploads"),
     run_stream: ("--stream --tables --out", "--uploads --models --every --files-per-batch"),
     run_query: ("--query --tables --out", ""),

@@ -5,13 +5,20 @@ from pyspark.sql import functions as F
 
 from loadline.functions.districts import DistrictRule, district_of, whole_word_district
 from loadline.functions.vocabulary import CONDITION_DANGER
-from loadline.jobs.fleet_plan import ASSIGNMENT, fleet_entries, fleet_parcels, resume_plan
+from loadline.jobs.fleet_plan import (
+    ASSIGNMENT,
+    day_after_backlog,
+    fleet_entries,
+    fleet_parcels,
+    resume_plan,
+)
 from loadline.jobs.orders import queue_orders
 from loadline.operators import allocation
 from loadline.operators.pools import pool_sizes
 from loadline.reports import districts, outcomes
+from loadline.sinks import outbox
 from loadline.sources.tables import Tables
-from loadline.workspace import materialize_all, scratch_path
+from loadline.workspace import materialize, materialize_all, scratch_path
 
 _PARCEL = ("product_seq", "product_id", "district")
 _SLOTTED = (*_PARCEL, "slot", "roster_seq", "driver_id")
@@ -26,6 +33,11 @@ def _fleet(
     return materialize_all(entries, fleet_parcels(tables, rule))
 
 
+def _in_danger(spark: SparkSession, data_dir: str) -> DataFrame:
+    health = Tables(spark, data_dir).read("driver_health")
+    return health.where(F.col("condition_status") == CONDITION_DANGER)
+
+
 def capacity_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels handed out in roster order, district by district, up to career capacity."""
     return allocation.plan(*_fleet(spark, data_dir)).select(*_SLOTTED, "pref")
@@ -61,13 +73,22 @@ def multi_day_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replan_after_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels that change hands when couriers in danger are taken off the plan."""
-    health = Tables(spark, data_dir).read("driver_health")
-    in_danger = health.where(F.col("condition_status") == CONDITION_DANGER)
-    return allocation.changes_without(*_fleet(spark, data_dir), in_danger).select(
+    return allocation.changes_without(*_fleet(spark, data_dir), _in_danger(spark, data_dir)).select(
         *_PARCEL, "old_roster_seq", "old_driver_id", "new_roster_seq", "new_driver_id", "outcome"
     )
 
 
+def revised_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the plan, then again without the couriers in danger: what a sender has to change."""
+    (entries, parcels), folder = _fleet(spark, data_dir), scratch_path(spark, "revised-plan")
+    plan_date = day_after_backlog(Tables(spark, data_dir))
+    for rostered in entries, entries.join(_in_danger(spark, data_dir), "driver_id", "anti"):
+        plan = allocation.plan(materialize(rostered), parcels)
+        requests = plan.select("product_id", "driver_id", outbox.assign_payload())
+        published = outbox.replace_date({outbox.REQUESTS: requests}, folder, plan_date)
+    return published.changes(outbox.REQUESTS, since=1)
+
+
 def resume_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assignments that finish a stopped plan, without a parcel sent twice or an overload."""
     return resume_plan(Tables(spark, data_dir), scratch_path(spark, "resumed-plan")).rows

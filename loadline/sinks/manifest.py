@@ -6,7 +6,8 @@
 
 The manifest names each key's current version. A key without rows in that version is empty, so
 replacing a million keys by nothing is one write like any other. A writer that stops midway leaves
-files that no commit names, and readers go on seeing the last commit in all tables.
+files that no commit names, and readers go on seeing the last commit in all tables. A reader that
+remembers its last commit can ask for just the rows that have changed since.
 """
 
 import uuid
@@ -18,10 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadline import files
-from loadline.frames import small_table
+from loadline.frames import small_table, stack
 from loadline.operators.ordered import latest
 from loadline.session import side_by_side
 from loadline.sinks.tables import write_counted
+from loadline.workspace import materialize
+
+ADDED, WITHDRAWN = "added", "withdrawn"
 
 # After this many parts, a commit writes the whole manifest as one.
 MANIFEST_PARTS = 32
@@ -64,9 +68,7 @@ class Snapshot:
         ``among`` lists values of the first key column. Only those keys are returned, and Parquet
         skips the row groups that hold none in their range or with their hashes.
         """
-        schema = self._schema(_MANIFEST)
-        paths = (f"{self.folder}/{_MANIFEST}/{part}" for part in self.parts)
-        rows = self.spark.read.schema(schema).parquet(*paths)
+        schema, rows = self._schema(_MANIFEST), self._manifest_parts()
         if among is not None:
             leading = self.key[0]
             bounds = F.min(leading), F.max(leading), F.collect_set(_bucket(leading))
@@ -91,6 +93,24 @@ class Snapshot:
         rows = reader.option("basePath", base).parquet(*(f"{base}/version={v}" for v in versions))
         return rows.join(current, [*self.key, "version"], "semi").select(*schema.names)
 
+    def changes(self, table: str, since: int) -> DataFrame:
+        """The rows that were added or withdrawn after commit ``since``, as their ``change`` says.
+
+        Only the keys that later commits name are read. A row that came and went between the two
+        commits, or that its key was given again, is no change. Equal rows count one by one.
+        """
+        if not 0 <= since <= self.number:
+            raise ValueError(f"Commit {since} does not lie between 0 and {self.number}")
+        if not since:
+            return self.read(table).withColumn("change", F.lit(ADDED))
+        named = self._manifest_parts().where(F.col("commit") > since)
+        keys, columns = materialize(named.select(*self.key).distinct()), self._schema(table).names
+        sides = {1: self, -1: Snapshot.open(self.spark, self.folder, since)}
+        signed = (side.read(table, keys).withColumn("_sign", F.lit(n)) for n, side in sides.items())
+        balance = F.sum("_sign").cast("int")
+        change = F.array_repeat(F.when(balance > 0, ADDED).otherwise(WITHDRAWN), F.abs(balance))
+        return stack(*signed).groupBy(*columns).agg(F.explode(change).alias("change"))
+
     def commit(
         self,
         keys: DataFrame,
@@ -131,6 +151,10 @@ class Snapshot:
             raise ConcurrentCommitError(f"Another job made commit {number} in {self.folder}")
         return Snapshot(self.spark, self.folder, number, **record)
 
+    def _manifest_parts(self) -> DataFrame:
+        paths = (f"{self.folder}/{_MANIFEST}/{part}" for part in self.parts)
+        return self.spark.read.schema(self._schema(_MANIFEST)).parquet(*paths)
+
     def _schema(self, table: str) -> StructType:
         if table not in self.schemas:
             raise FileNotFoundError(f"No table {table} has been committed to {self.folder}")

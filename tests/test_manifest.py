@@ -1,6 +1,7 @@
 """Commits over several tables: what readers see, and what a commit costs."""
 
 import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +37,22 @@ def test_keys_are_replaced_also_by_nothing_and_every_commit_stays_readable(
         assert tuples(Snapshot.open(spark, str(tmp_path), number).read("left")) == expected
 
 
+def test_the_changes_since_any_commit_lead_from_its_rows_to_the_last(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(manifest, "MANIFEST_PARTS", 2)
+    last, states = Snapshot.open(spark, str(tmp_path)), [{}]
+    for change in [{9: "z"}, {1: "aab", 2: "c"}, {1: "abbb", 2: "", 3: "d"}, {3: ""}]:
+        last = commit(last, change)
+        states.append(states[-1] | change)
+    rows = [Counter((run, letter) for run in state for letter in state[run]) for state in states]
+    for since, known in enumerate(rows):
+        expected = [(*row, "added") for row in (rows[-1] - known).elements()]
+        expected += [(*row, "withdrawn") for row in (known - rows[-1]).elements()]
+        assert tuples(last.changes("left", since)) == sorted(expected)
+    assert not any("version=1-" in path for path in last.changes("left", 2).inputFiles())
+    with pytest.raises(ValueError, match="between 0 and 4"):
+        last.changes("left", 5)
+
+
 def test_of_two_writers_on_one_commit_the_second_publishes_nothing(spark, tmp_path):
     base = Snapshot.open(spark, str(tmp_path))
     commit(base, {1: "a"})
