@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from loadline import schemas
 from loadline.functions.basics import all_of, computed_once, finite, nonempty
-from loadline.operators.ordered import sum_before, total_before
-from loadline.operators.skew import SLICE
+from loadline.operators.ordered import sum_before
 from loadline.session import parallelism
 from loadline.sources.uploads import upload_id
 from loadline.workspace import materialize
@@ -58,28 +57,42 @@ def under_header(byte_order_mark: bool = False) -> list[Column]:
 def daily_records(spark: SparkSession, path: str) -> DataFrame:
     """The numbered records of each ``work_date``'s exported file as stored, headers included.
 
-    Files are read as lines, in splits. A line after an odd number of quotes continues a record.
+    Files are read as lines, in splits. A line after an odd number of quotes continues a record. A
+    split cannot know whether it starts inside quotes, so it counts its records for both cases, and
+    one summary per split settles which holds. Only records of several lines are put together.
     """
-
-    def before_in_file(rows: DataFrame, weight: Column, name: str) -> DataFrame:
-        by_split = rows.withColumn(SLICE, F.col("_split_start"))
-        return total_before(by_split, ["_file"], ["_read_order"], weight, name)
-
-    lines = _locate(spark.read.text(path, lineSep="\n"))
-    lines = before_in_file(lines, F.regexp_count("value", F.lit('"')), "_quotes")
-    opens = 1 - F.col("_quotes") % 2
-    lines = before_in_file(materialize(lines), opens, "_opened")
-    in_order = F.sort_array(F.collect_list(F.struct("_read_order", "value")))["value"]
-    records = lines.groupBy("_file", (F.col("_opened") + opens).alias("record_no"))
-    records = records.agg(F.array_join(in_order, "\n").alias("record_text"))
+    split, order = ["date", "_split_start"], ["_read_order"]
+    date = F.regexp_extract("_metadata.file_path", r"/work_date=([^/]*)/[^/]*\z", 1)
+    so_far = Window.partitionBy(*split).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    lines = materialize(
+        spark.read.text(path, lineSep="\n")
+        .select("value", date.alias("date"), *_place_in_split())
+        .withColumn("flips", F.regexp_count("value", F.lit('"')) % 2)
+        .withColumn("parity", sum_before("flips", split, order) % 2)
+        .withColumn("odd", F.sum("parity").over(so_far))
+        .withColumn("even", F.row_number().over(so_far) - F.col("odd"))
+    )
+    opened = F.expr("if(first_parity = 0, even, odd)")
+    splits = materialize(
+        lines.groupBy(*split)
+        .agg(F.sum("flips").alias("flips"), *(F.max(name).alias(name) for name in ("odd", "even")))
+        .withColumn("first_parity", sum_before("flips", ["date"], ["_split_start"]) % 2)
+        .withColumn("before", sum_before(opened, ["date"], ["_split_start"]))
+        .select(*split, "first_parity", "before")
+    )
+    lines = lines.join(splits, split).withColumn("record_no", F.col("before") + opened)
+    is_whole = F.expr("parity = first_parity and flips = 0")
+    in_order = F.sort_array(F.collect_list(F.struct("_split_start", *order, "value")))["value"]
+    pieces = lines.where(~is_whole).groupBy("date", "record_no")
+    records = lines.where(is_whole).select("date", "record_no", "value")
     # The line reader drops the byte order mark with which every exported file begins.
-    mark = F.when(F.col("record_no") == 1, "\ufeff").otherwise("")
-    date = F.regexp_extract("_file", r"/work_date=([^/]*)/[^/]*\z", 1)
-    return records.withColumn("record_text", F.concat(mark, "record_text")).select(
-        date.try_cast("date").alias("work_date"),
+    text = F.concat(F.when(F.col("record_no") == 1, "\ufeff").otherwise(""), "value")
+    courier = F.when(F.col("record_no") > 1, F.substring_index("value", ",", 1))
+    return records.union(pieces.agg(F.array_join(in_order, "\n"))).select(
+        F.col("date").try_cast("date").alias("work_date"),
         "record_no",
-        F.substring_index("record_text", ",", 1).try_cast("bigint").alias("driver_id"),
-        "record_text",
+        courier.try_cast("bigint").alias("driver_id"),
+        text.alias("record_text"),
     )
 
 
@@ -127,14 +140,13 @@ def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def _locate(scan: DataFrame) -> DataFrame:
     """Store a file scan with each row's split, and an id that counts up within the split."""
-    return materialize(
-        scan.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_split_start"),
-            F.monotonically_increasing_id().alias("_read_order"),
-        )
-    )
+    file = F.col("_metadata.file_path").alias("_file")
+    return materialize(scan.select("*", file, *_place_in_split()))
+
+
+def _place_in_split() -> list[Column]:
+    start = F.col("_metadata.file_block_start")
+    return [start.alias("_split_start"), F.monotonically_increasing_id().alias("_read_order")]
 
 
 def _splits(located: DataFrame, *aggregates: Column) -> DataFrame:
