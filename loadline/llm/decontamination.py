@@ -3,15 +3,17 @@
 Of every w consecutive k-grams, the one with the lowest hash is kept as a fingerprint. Two texts
 that share w + k - 1 words thus share a fingerprint, although only 2 / (w + 1) of the k-grams are
 joined. Each hit is extended to the word windows around it, which are compared exactly.
+
+Items shorter than a window need a finer winnowing. They get sieves of their own, so that they don't
+thicken the fingerprints of the others, and all sieves run in one scan of the documents.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadline.frames import stack
 from loadline.llm.rows import attach, broadcast_if_small, document_key, unused_name
 from loadline.llm.text import (
     ascii_lower,
@@ -48,6 +50,11 @@ class _Sieve:
     def width(self) -> int:
         return min(self.lengths) - self.gram + 1
 
+    @property
+    def reach(self) -> int:
+        """How many words a window can have on either side of a k-gram."""
+        return max(self.lengths) - self.gram
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS
@@ -130,21 +137,29 @@ def _occurrences(docs: DataFrame, windows: DataFrame, window: int, gram: int) ->
     """Every place (``key``, ``start``, ``end``) where a window occurs, at least once each."""
     items = windows.select(F.split("phrase", " ").alias("words"))
     lengths = [length for (length,) in items.select(F.size("words")).distinct().collect()]
-    blocks = _blocks(docs, window - 1)
-    candidates = []
-    for sieve in _sieves(lengths or [window], gram):
-        wanted = _fingerprints(items.where(F.size("words").isin(*sieve.lengths)), sieve)
-        wanted = broadcast_if_small(materialize(wanted.select("fingerprint").distinct()))
-        hits = _fingerprints(blocks, sieve).join(wanted, "fingerprint", "left_semi")
-        candidates.append(_extended(hits, sieve))
-    return stack(*candidates).join(windows, "phrase", "left_semi")
+    sieves = _sieves(lengths or [window], window, gram)
+    is_own = _by_sieve(sieves, lambda sieve: F.size("words").isin(*sieve.lengths))
+    wanted = _fingerprints(items, sieves).where(is_own).select("fingerprint").distinct()
+    picked = _fingerprints(_blocks(docs, window - 1), sieves)
+    hits = picked.join(broadcast_if_small(materialize(wanted)), "fingerprint", "left_semi")
+    return _extended(hits, sieves).join(windows, "phrase", "left_semi")
+
 
+def _sieves(lengths: Sequence[int], window: int, gram: int) -> list[_Sieve]:
+    """A sieve for whole windows, one for shorter items with a k-gram, and one per other length."""
+    whole = [length for length in lengths if length == window]
+    shorter = [length for length in lengths if gram <= length < window]
+    tiny = ([length] for length in sorted(lengths) if length < min(gram, window))
+    groups = filter(None, [whole, shorter, *tiny])
+    return [_Sieve(min(gram, *group), tuple(sorted(group))) for group in groups]
 
-def _sieves(lengths: Sequence[int], gram: int) -> list[_Sieve]:
-    """One sieve for all windows that hold a k-gram, and one for each shorter length."""
-    usual = tuple(sorted(length for length in lengths if length >= gram))
-    short = [_Sieve(length, (length,)) for length in sorted(lengths) if length < gram]
-    return [_Sieve(gram, usual), *short] if usual else short
+
+def _by_sieve(sieves: Sequence[_Sieve], value: Callable[[_Sieve], Column | int]) -> Column:
+    """The ``value`` of the sieve whose number is in the column ``sieve``."""
+    chosen = F.lit(value(sieves[0]))
+    for number, sieve in enumerate(sieves[1:], 1):
+        chosen = F.when(F.col("sieve") == number, value(sieve)).otherwise(chosen)
+    return chosen
 
 
 def _blocks(docs: DataFrame, overlap: int) -> DataFrame:
@@ -162,31 +177,41 @@ def _blocks(docs: DataFrame, overlap: int) -> DataFrame:
     return keyed.select("key", F.inline(let(_words(), cut)))
 
 
-def _fingerprints(blocks: DataFrame, sieve: _Sieve) -> DataFrame:
-    """One row per fingerprint, with the words that a window around it can reach."""
-    reach = max(sieve.lengths) - sieve.gram
-    at, first = F.col("at"), F.greatest(F.col("at") - reach, F.lit(0))
+def _fingerprints(blocks: DataFrame, sieves: Sequence[_Sieve]) -> DataFrame:
+    """One row per ``sieve`` and fingerprint, with the words that a window around it can reach."""
+    at, reach = F.col("at"), _by_sieve(sieves, lambda sieve: sieve.reach)
+    first = F.greatest(at - reach, F.lit(0))
+    end = at + _by_sieve(sieves, lambda sieve: sieve.gram) + reach
+
+    def fingerprint(sieve: _Sieve) -> Column:
+        members = (F.get("words", at + ahead) for ahead in range(sieve.gram))
+        return F.xxhash64("sieve", *members)
+
+    picks = F.array(*(winnow(F.col("words"), sieve.gram, sieve.width) for sieve in sieves))
     return (
-        blocks.withColumn("picks", winnow(F.col("words"), sieve.gram, sieve.width))
+        blocks.withColumn("picks", picks)
         # A plain explode would compute the picks twice, the first time to test for none.
-        .withColumn("at", F.explode_outer("picks"))
+        .select(*blocks.columns, F.posexplode_outer("picks").alias("sieve", "own_picks"))
+        .withColumn("at", F.explode_outer("own_picks"))
         .where(at.isNotNull())
         .withColumns(
             {
-                "fingerprint": F.xxhash64(*(F.get("words", at + i) for i in range(sieve.gram))),
+                "fingerprint": _by_sieve(sieves, fingerprint),
                 "first": first,
-                "context": F.slice("words", first + 1, at + sieve.gram + reach - first),
+                "context": F.slice("words", first + 1, end - first),
             }
         )
     )
 
 
-def _extended(hits: DataFrame, sieve: _Sieve) -> DataFrame:
+def _extended(hits: DataFrame, sieves: Sequence[_Sieve]) -> DataFrame:
     """The windows within the context of each hit."""
 
     def candidate(members: list[Column], at: Column) -> Column:
         start = F.col("offset") + F.col("first") + at
         return span(start, start + len(members)).withField("phrase", F.concat_ws(" ", *members))
 
-    around = (sliding(F.col("context"), length, candidate) for length in sieve.lengths)
-    return hits.select("key", F.inline(F.concat(*around)))
+    def around(sieve: _Sieve) -> Column:
+        return F.concat(*(sliding(F.col("context"), length, candidate) for length in sieve.lengths))
+
+    return hits.select("key", F.inline(_by_sieve(sieves, around)))

@@ -77,6 +77,24 @@ def test_short_and_repetitive_items_without_any_broadcast(spark, monkeypatch, gr
     assert_matches_brute_force(spark, docs + ODD_ROWS, items, gram=gram)
 
 
+def test_short_items_add_no_scan_and_leave_the_sieve_of_whole_windows_coarse(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    lengths = (1, 2, 4, 5, 8, 10)
+    docs = documents(spark, [(n, f"{prose(50 + n, 40)} {prose(n, n)}") for n in lengths])
+    items = benchmark(spark, [(n, prose(n, n)) for n in lengths])
+    found = decontamination.find_contamination(docs.mapInArrow(counted, docs.schema), items)
+    assert rows_read.value == len(lengths)
+    assert all(row["doc_id"] in row["item_ids"] for row in records(found))
+    sieves = decontamination._sieves(lengths, window=10, gram=5)
+    assert (sieves[0].lengths, sieves[0].width) == ((10,), 6)
+
+
 def test_winnowing_keeps_one_of_every_window_and_little_more(spark):
     block = frame(spark, "words array<string>", [(prose(3, 5000).split(),)])
     ((picks,),) = tuples(block.select(decontamination.winnow(F.col("words"), 5, 6)))
