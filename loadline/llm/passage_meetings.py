@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 from loadline.llm.arrays import join_lists, ranges, scramble, starts_of, unpack
 from loadline.llm.compact_windows import PassageSearch, overlaps, passage_sums
-from loadline.llm.similar_spans import similar_spans
+from loadline.llm.similar_spans import ROUNDING, similar_spans
 
 # Texts that have met are compared by the low half of their shingles' hashes.
 SHINGLE = np.uint32
@@ -208,18 +208,23 @@ def _departures(
 
 
 def closest(seats: pa.RecordBatch, search: PassageSearch) -> pa.Table:
-    """Within each tile, the earlier holder that shares most of each passage around an asker."""
+    """Within each tile, the earlier holder that shares most of each passage around an asker.
+
+    Of equals, the one that shares most of all its surroundings wins. ``shared`` ranks by both.
+    """
     seats = seats.sort_by([(name, "ascending") for name in ("tile", "asks", "doc", "first")])
-    tile, doc, back = _columns(seats, "tile doc back")
+    tile, doc, back, first, size = _columns(seats, "tile doc back first size")
     asks, width = seats["asks"].to_numpy(zero_copy_only=False), search.shingles
     shingles, lengths = _unpacked(seats)
     # Each row has its departure in the middle, and -1 where its text has ended.
     grid = np.full((len(seats), 2 * width - 1), -1)
     grid[np.arange(len(seats)).repeat(lengths), ranges(width - 1 - back, lengths)] = shingles
     offsets, places = np.linspace(0, width - 1, _RANKED_PASSAGES)[:, None], np.arange(2 * width - 1)
-    passages = ((offsets <= places) & (places < offsets + width)).astype(np.float32)
+    inside = 2 * width
+    weights = 1.0 + inside * ((offsets <= places) & (places < offsets + width))
 
-    found, starts = [np.empty((4, 0), np.int64)], np.flatnonzero(np.diff(tile)) + 1
+    found, held = [np.empty((4, 0), np.int64)], [np.empty((0, len(places)), bool)]
+    starts = np.flatnonzero(np.diff(tile)) + 1
     for start, end in zip([0, *starts], [*starts, len(seats)]):
         holders = end - start - np.count_nonzero(asks[start:end])
         if not holders or start + holders == end or doc[start] >= doc[end - 1]:
@@ -230,18 +235,42 @@ def closest(seats: pa.RecordBatch, search: PassageSearch) -> pa.Table:
         holds[distinct == -1] = False
         earlier = np.searchsorted(doc[start : start + holders], doc[start + holders : end])
         for asker in holders + np.flatnonzero(earlier):
-            shared = passages @ holds[codes[asker], : earlier[asker - holders]]
+            shared = weights @ holds[codes[asker], : earlier[asker - holders]]
             best = shared.max(axis=1)
-            some = np.flatnonzero(best >= _RANKED_SHARE * search.similarity * width)
+            some = np.flatnonzero(best // inside >= _RANKED_SHARE * search.similarity * width)
             partner = start + shared.argmax(axis=1)[some]
             found.append([np.full(len(some), start + asker), partner, some, best[some].astype(int)])
+            held.append(holds[codes[asker], partner[:, None] - start])
 
-    asker, partner, passage, shared = np.hstack(found)
+    found, unseen = np.hstack(found), np.array([first - back, size - first + back - lengths])
+    hopeful = _could_be_similar(grid[found[0]], np.vstack(held), unseen[:, found[0]], search)
+    asker, partner, passage, shared = found[:, hopeful]
     ours, theirs = seats.take(asker), seats.take(partner)
     columns = ours["doc"], theirs["doc"], ours["hash"], ours["first"], theirs["first"]
     return pa.table([*columns, passage, shared], schema=CLOSEST)
 
 
+def _could_be_similar(
+    grid: np.ndarray, held: np.ndarray, unseen: np.ndarray, search: PassageSearch
+) -> np.ndarray:
+    """Whether enough of some span at a row's departure is ``held`` by its partner.
+
+    This is an upper bound: the ``unseen`` shingles before and after the row all count as held, and
+    a shingle that the partner lacks counts only once. A span may end just short of the departure.
+    """
+    order, is_first = np.argsort(grid, axis=1, kind="stable"), np.ones(grid.shape, bool)
+    np.put_along_axis(is_first, order[:, 1:], np.diff(np.take_along_axis(grid, order, 1)) != 0, 1)
+    gain, least = 1 - search.similarity, max(search.shingles - search.shingle_words, 1)
+    steps = np.where(held, gain, -search.similarity * is_first)
+    totals = np.cumulative_sum(steps, axis=1, include_initial=True)
+    totals[:, 0] -= gain * unseen[0]
+    totals[:, -1] += gain * unseen[1]
+    starts = np.where(grid >= 0, totals[:, :-1], np.inf)
+    ends = np.where(grid >= 0, totals[:, 1:], -np.inf)[:, least - 1 :]
+    lowest = np.minimum.accumulate(starts, axis=1)[:, : ends.shape[1]]
+    return (ends >= lowest - ROUNDING).any(axis=1)
+
+
 def _columns(rows: pa.RecordBatch, names: str) -> list[np.ndarray]:
     return [rows[name].to_numpy().astype(np.int64) for name in names.split()]
 

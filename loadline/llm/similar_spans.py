@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-_ROUNDING = 1e-6
+ROUNDING = 1e-6
 _COMPARED_AT_ONCE = 2**18
 
 
@@ -80,7 +80,7 @@ def in_dense_span(
     lacking = np.cumulative_sum(~shared & (previous < 0), include_initial=True)
     surplus = (1 - similarity) * np.arange(len(lacking)) - lacking
     best = np.maximum.accumulate(np.where(shared, surplus[1:], -np.inf)[::-1])
-    at, end = np.arange(len(shared)), len(shared) - np.searchsorted(best, surplus[:-1] - _ROUNDING)
+    at, end = np.arange(len(shared)), len(shared) - np.searchsorted(best, surplus[:-1] - ROUNDING)
     end *= shared & np.diff(shared, prepend=False) & (end - at >= least)
     if (previous >= 0).any():
         reach = 0
@@ -88,7 +88,7 @@ def in_dense_span(
             some, end[start] = slice(start, end[start]), 0
             if some.stop > reach:
                 weights = (previous[some] < start) * (shared[some] - similarity)
-                sizes = 1 + np.flatnonzero(shared[some] & (np.cumsum(weights) >= -_ROUNDING))
+                sizes = 1 + np.flatnonzero(shared[some] & (np.cumsum(weights) >= -ROUNDING))
                 if len(sizes) and sizes[-1] >= least:
                     reach = end[start] = max(reach, start + sizes[-1])
     return np.maximum.accumulate(end) > at

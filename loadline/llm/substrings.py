@@ -119,7 +119,7 @@ def _repeats(docs: DataFrame, search: PassageSearch) -> DataFrame:
         spans = materialize(stack(spans, _verbatim(offers.where(_is(Kind.PASSAGE)), search)))
 
         holders = _closest_holders(offers.where(_is(Kind.DEPARTURE)), shingles, search)
-        met = materialize(_meetings(holders, search))
+        met = materialize(_not_among(met, _meetings(holders, search), shingles))
         cut = spans.join(met, "doc", "left_semi").select("doc", "kind", "first", "end")
         spans = stack(spans, _compared(stack(met, cut), shingles, search).where(_is(Kind.CUT)))
 
@@ -164,18 +164,32 @@ def _meetings(windows: DataFrame, search: PassageSearch) -> DataFrame:
     return _per_group(windows, "doc", lambda batch: kernels.tally(batch, search), kernels.MEETINGS)
 
 
+def _not_among(earlier: DataFrame, meetings: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The meetings whose two excerpts do not lie within those of an earlier meeting."""
+    sizes = shingles.select("doc", "size")
+    new = meetings.join(sizes, "doc").join(sizes.toDF("source", "their_size"), "source")
+    is_covered = F.expr(
+        "new.doc = old.doc AND new.source = old.source"
+        " AND old.first <= new.first AND least(new.end, size) <= old.end"
+        " AND old.their_first <= new.their_first"
+        " AND least(new.their_end, their_size) <= old.their_end"
+    )
+    return new.alias("new").join(earlier.alias("old"), is_covered, "anti").select(*meetings.columns)
+
+
 def _shingles(texts: DataFrame, meetings: DataFrame, search: PassageSearch) -> DataFrame:
-    """The packed ``shingles`` of the documents that take part in a meeting."""
+    """The ``size`` packed ``shingles`` of each document that takes part in a meeting."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", BATCH_BYTES):
             hashes, counts = shingle_hashes(batch["text"], search.shingle_words)
             packed = pack(hashes.astype(kernels.SHINGLE), counts)
-            yield batch.select(["doc", "key"]).append_column("shingles", packed)
+            named = {"doc": batch["doc"], "key": batch["key"]}
+            yield pa.record_batch({**named, "size": counts, "shingles": packed})
 
     involved = meetings.select(F.explode(F.array("doc", "source")).alias("doc")).distinct()
     chosen = texts.join(broadcast_if_small(materialize(involved)), "doc", "left_semi")
-    return chosen.mapInArrow(hashed, f"doc long, key {KEY}, shingles binary")
+    return chosen.mapInArrow(hashed, f"doc long, key {KEY}, size long, shingles binary")
 
 
 def _excerpt(first: Column, end: Column) -> Column:
@@ -232,7 +246,7 @@ def _closest_holders(
         departures.join(shingles, "doc")
         .withColumns({"back": at - start, "shingles": _excerpt(start, at + search.shingles)})
         .groupBy("hash", "back", "shingles")
-        .agg(F.min(F.struct("doc", "first", "asks")).alias("earliest"))
+        .agg(F.min(F.struct("doc", "first", "asks", "size")).alias("earliest"))
         .select("hash", "back", "shingles", "earliest.*")
     )
     tiles = holders.groupBy("hash").agg(
