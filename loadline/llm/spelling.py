@@ -57,8 +57,11 @@ def group_variants(vocabulary: DataFrame, dominance: float = DOMINANCE) -> DataF
 
     The ``form`` is the most frequent near word, if it is ``dominance`` times as frequent as the
     word itself, and else null. Ties go to the first in code point order. The ``root`` is the last
-    word on the way from form to form. Null and empty words are left out, other columns are ignored,
-    and an empty vocabulary gives no rows. Words may have any length and any letters.
+    word on the way from form to form.
+
+    The counts of a repeated word are added up, so the vocabularies of several corpora can simply be
+    stacked. Null and empty words and those without a positive count are left out, other columns are
+    ignored, and an empty vocabulary gives no rows. Words may have any length and any letters.
     """
     if dominance <= 1:
         raise ValueError("Need dominance > 1, or two words could be each other's form")
@@ -95,8 +98,10 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
 
 
 def _stored(vocabulary: DataFrame) -> DataFrame:
-    words = vocabulary.where(F.length("word") > 0).select("word", F.col("n").cast("long"))
-    return materialize_outcome(vocabulary.sparkSession, lambda: words)
+    """One positive count per word. Counts then rise from form to form, which rules out cycles."""
+    total = F.sum(F.col("n").cast("long")).alias("n")
+    words = vocabulary.where(F.length("word") > 0).groupBy("word").agg(total)
+    return materialize_outcome(vocabulary.sparkSession, lambda: words.where(F.col("n") > 0))
 
 
 def _near_pairs(words: DataFrame) -> DataFrame:

@@ -90,6 +90,15 @@ def test_a_long_chain_of_forms_leads_to_its_last_word(spark):
     assert found["xxxxz"] == ("xxxxx", "x" * 39) and found["xxxxy"] == (None, "xxxxy")
 
 
+def test_repeated_words_are_added_up_and_uncounted_ones_left_out(spark):
+    rows = [("colour", 3), ("color", 10), ("colour", 100), ("colour", None), ("color", 10)]
+    rows += [("gray", 0), ("grey", 0), ("tire", -1), ("tyre", -1), ("colors", None), (None, 5)]
+    assert tuples(spelling.group_variants(frame(spark, "word string, n int", rows))) == [
+        ("color", "colour", "colour", 20, 1, 103),
+        ("colour", None, "colour", 103, 1, None),
+    ]
+
+
 def test_odd_documents_are_counted_whole(spark):
     rows = [*ODD_ROWS, LONG_ROW, *[(1, "ÉCOLE école Ecole, écoles×2 ecole2 İcole")] * 3]
     rows += [(2, "q" * 1_000_000), (3, f"{'z' * 3000} {'z' * 2999}")] * 3
