@@ -82,7 +82,7 @@ def near_duplicate_vectors(vectors: DataFrame, search: CosineSearch = CosineSear
     An empty table gives no rows, and other columns are ignored.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding")
-    members = vectors.select("vec_id", _content_key().alias("key"))
+    members = vectors.select("vec_id", content_key().alias("key"))
 
     def verdict(found: Column) -> dict[str, Column]:
         component = F.coalesce(found["component_id"], F.col("vec_id"))
@@ -101,7 +101,7 @@ def drop_near_duplicates(vectors: DataFrame, search: CosineSearch = CosineSearch
     return vectors.join(kept, vectors["vec_id"] == kept["id"], "left_semi")
 
 
-def _content_key() -> Column:
+def content_key() -> Column:
     """A 128-bit digest of a vector that can link, and null for any other."""
     vector = F.col("embedding")
     low, high = F.array_min(vector), F.array_max(vector)
@@ -115,7 +115,7 @@ def _classes(vectors: DataFrame, search: CosineSearch) -> DataFrame:
 
     def steps() -> DataFrame:
         points = materialize(
-            vectors.withColumn("key", _content_key())
+            vectors.withColumn("key", content_key())
             .where(F.isnotnull("key"))
             .groupBy("key", "embedding")
             .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
@@ -167,7 +167,7 @@ def _sketched(points: DataFrame, search: CosineSearch, centres: list[np.ndarray]
             lengths = batch["dims"].to_numpy()
             for dims in np.unique(lengths):
                 some = batch.filter(lengths == dims)
-                vectors, core = _matrix(some), np.full(len(some), _NO_CORE, np.int32)
+                vectors, core = as_matrix(some), np.full(len(some), _NO_CORE, np.int32)
                 if fitting := [n for n, centre in enumerate(centres) if len(centre) == dims]:
                     near = hyperplanes.cosines(vectors, np.array([centres[n] for n in fitting]))
                     inside = (near >= reach).any(axis=1)
@@ -291,7 +291,7 @@ def _verify(seats: pa.RecordBatch, tables: SignTables, cosine: float) -> pa.Reco
     point, copies = seats["point"].to_numpy(), seats["copies"].to_numpy()
     links, leader = np.zeros(len(seats), np.int64), point.copy()
     for rows, a, b in _candidates(seats, tables):
-        vectors = _matrix(seats[rows])
+        vectors = as_matrix(seats[rows])
         linked = hyperplanes.cosines(vectors, vectors)[a, b] >= cosine
         a, b = a[linked], b[linked]
         np.add.at(links[rows], np.append(a, b), copies[rows][np.append(b, a)])
@@ -299,6 +299,6 @@ def _verify(seats: pa.RecordBatch, tables: SignTables, cosine: float) -> pa.Reco
     return pa.record_batch({"point": point, "links": links, "leader": leader}).filter(links > 0)
 
 
-def _matrix(rows: pa.RecordBatch) -> np.ndarray:
+def as_matrix(rows: pa.RecordBatch) -> np.ndarray:
     """The equally long embeddings of some rows."""
     return hyperplanes.rescaled(rows["embedding"].flatten().to_numpy().reshape(len(rows), -1))

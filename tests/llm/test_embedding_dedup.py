@@ -4,9 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loadline.llm import embedding_dedup, hyperplanes, queries
 from loadline.llm.embedding_dedup import CosineSearch, near_duplicate_vectors
+from loadline.llm.embedding_recall import Recall, exact_links, measure_recall
 from tests.llm.corpus import assert_clashes_survive, with_clashes
 from tests.support import frame, stored_rows, tuples
 
@@ -116,3 +118,30 @@ def test_the_named_query_covers_the_stored_vectors(spark, sample_dir):
     found = queries.embedding_classes(spark, str(sample_dir))
     assert [kind for _, kind in found.dtypes] == ["bigint", "bigint", "bigint", "boolean"]
     assert tuples(found) == by_all_pairs(rows)
+
+
+@pytest.mark.parametrize("block_points", [100, 8192])
+def test_exact_links_are_those_of_all_pairs_in_blocks_of_any_size(spark, clustered, block_points):
+    found = exact_links(vectors_of(spark, clustered), F.col("vec_id") % 3 == 0, 0.9, block_points)
+    assert tuples(found) == [row[:2] for row in by_all_pairs(clustered) if row[0] % 3 == 0]
+
+
+def test_exact_links_of_odd_vectors(spark):
+    rows = list(enumerate([None, [], [0.0], [1.0, None], [math.nan], [1.0], [2.0], [1.0, 0.0]]))
+    rows += [(8, [0.1, 0.7]), (8, [0.1, 0.7]), (None, [3.0])]
+    found = exact_links(with_clashes(vectors_of(spark, rows)), F.col("vec_id") >= 0, 1.0, 1)
+    assert tuples(found) == [*((n, 0) for n in range(5)), (5, 2), (6, 2), (7, 0), (8, 1), (8, 1)]
+
+
+def test_measured_recall_exposes_a_careless_search(spark, clustered):
+    vectors = vectors_of(spark, clustered)
+    classes = near_duplicate_vectors(vectors, CosineSearch(recall=0.3))
+    recall = measure_recall(vectors, classes, F.col("vec_id") % 2 == 0)
+    assert recall.exact == sum(row[1] for row in by_all_pairs(clustered) if row[0] % 2 == 0)
+    assert 0.3 < recall.share < 1
+
+
+def test_measured_recall_of_an_empty_table_has_no_share(spark):
+    classes = frame(spark, "vec_id long, n_links long", [])
+    recall = measure_recall(vectors_of(spark, []), classes, F.lit(True))
+    assert recall == Recall(0, 0, 0) and recall.share is None
