@@ -2,9 +2,11 @@
 
 import contextlib
 import json
+import os
 import uuid
 from collections.abc import Iterator
 from typing import Any
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import SparkSession
 
@@ -81,13 +83,21 @@ def write_json(spark: SparkSession, path: str, record: dict) -> None:
 def publish_json(spark: SparkSession, path: str, record: dict) -> bool:
     """Make a record appear whole under a new name, and return False if that name is taken.
 
-    On HDFS the test and the rename are one step. Elsewhere a moment lies between them.
+    Test and change are one step on HDFS, and in a mounted folder that allows hard links. On an
+    object store a moment lies between them.
     """
     folder, _, name = path.rpartition("/")
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     write_json(spark, draft, record)
-    file_system, target = _resolve(spark, path)
-    return not file_system.exists(target) and file_system.rename(_resolve(spark, draft)[1], target)
+    (file_system, target), (_, source) = _resolve(spark, path), _resolve(spark, draft)
+    ends = [urlparse(uri(spark, end)) for end in (draft, path)]
+    if ends[0].scheme == "file":
+        # A rename would silently replace a rival's record there, while a link is refused.
+        with contextlib.suppress(OSError):
+            os.link(*(unquote(end.path) for end in ends))
+            file_system.delete(source, False)
+            return True
+    return not file_system.exists(target) and file_system.rename(source, target)
 
 
 def read_json(spark: SparkSession, path: str) -> dict | None:

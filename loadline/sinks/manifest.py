@@ -11,7 +11,7 @@ remembers its last commit can ask for just the rows that have changed since.
 """
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from loadline import files
 from loadline.frames import small_table, stack
 from loadline.operators.ordered import latest
-from loadline.session import side_by_side
+from loadline.session import all_at_once, side_by_side
 from loadline.sinks.tables import write_counted
 from loadline.workspace import materialize
 
@@ -35,7 +35,7 @@ _BUCKETS = 1024
 
 
 class ConcurrentCommitError(RuntimeError):
-    """Another job committed to the same folder first. Nothing was published; run the job again."""
+    """Another job replaced one of the keys first. Nothing was published; run the job again."""
 
 
 @dataclass(frozen=True)
@@ -103,8 +103,7 @@ class Snapshot:
             raise ValueError(f"Commit {since} does not lie between 0 and {self.number}")
         if not since:
             return self.read(table).withColumn("change", F.lit(ADDED))
-        named = self._manifest_parts().where(F.col("commit") > since)
-        keys, columns = materialize(named.select(*self.key).distinct()), self._schema(table).names
+        keys, columns = materialize(self._named_since(since).distinct()), self._schema(table).names
         sides = {1: self, -1: Snapshot.open(self.spark, self.folder, since)}
         signed = (side.read(table, keys).withColumn("_sign", F.lit(n)) for n, side in sides.items())
         balance = F.sum("_sign").cast("int")
@@ -123,33 +122,69 @@ class Snapshot:
         ``keys`` has one row per non-null ``key``; its other columns are kept as notes. A key that
         brings its present ``version`` only renews its notes. Every commit to a folder must have
         the same key and the same tables.
+
+        If other jobs have committed since this snapshot, the commit takes its place after theirs,
+        without writing its tables again. It fails only if they replaced one of its ``keys``.
         """
-        if self.number and (key, {*tables, _MANIFEST}) != (self.key, set(self.schemas)):
-            raise FileExistsError(f"{self.folder} belongs to another job; choose another folder")
-        number, version = self.number + 1, f"{self.number + 1}-{uuid.uuid4().hex}"
+        self._check_kind(key, tables)
+        version = self._next_name()
         present = F.col("version") if "version" in keys.columns else F.lit(None)
-        marks = {"version": F.coalesce(present, F.lit(version)), "commit": F.lit(number)}
-        listed, parts = keys.withColumns(marks), [*self.parts, version]
-        if len(parts) > MANIFEST_PARTS:
-            others = self.manifest().join(keys, key, "anti")
-            listed, parts = listed.unionByName(others).orderBy(_bucket(key[0]), *key), [version]
-        outputs = {**tables, _MANIFEST: listed.withColumn("bucket", _bucket(key[0]))}
+        named = keys.withColumn("version", F.coalesce(present, F.lit(version)))
 
         def write(name: str) -> int:
-            if name == _MANIFEST:
-                return write_counted(outputs[name], f"{self.folder}/{_MANIFEST}/{version}")
             path = f"{self.folder}/versions/{name}/version={version}"
-            return write_counted(outputs[name], path, key if folder_per_key else None)
-
+            return write_counted(tables[name], path, key if folder_per_key else None)
+
+        (parts, listed), counts = all_at_once(
+            self.spark,
+            lambda: self._write_manifest(named, key),
+            lambda: side_by_side(self.spark, write, tables),
+        )
+        outputs, base = {**tables, _MANIFEST: listed}, self
         record = {
             "key": key,
             "parts": parts,
             "schemas": {name: rows.schema.jsonValue() for name, rows in outputs.items()},
-            "written": dict(zip(tables, side_by_side(self.spark, write, outputs))),
+            "written": dict(zip(tables, counts)),
         }
-        if not files.publish_json(self.spark, _commit_path(self.folder, number), record):
-            raise ConcurrentCommitError(f"Another job made commit {number} in {self.folder}")
-        return Snapshot(self.spark, self.folder, number, **record)
+        while not base._publish_next(record):
+            base = base._overtaken(keys, key, tables)
+            record["parts"], _ = base._write_manifest(named, key)
+        return Snapshot(self.spark, self.folder, base.number + 1, **record)
+
+    def _check_kind(self, key: list[str], tables: Iterable[str]) -> None:
+        if self.number and (key, {*tables, _MANIFEST}) != (self.key, set(self.schemas)):
+            raise FileExistsError(f"{self.folder} belongs to another job; choose another folder")
+
+    def _next_name(self) -> str:
+        return f"{self.number + 1}-{uuid.uuid4().hex}"
+
+    def _write_manifest(self, named: DataFrame, key: list[str]) -> tuple[list[str], DataFrame]:
+        """Write the next commit's part of the manifest. Returns all its parts, and the new rows."""
+        part = self._next_name()
+        listed, parts = named.withColumn("commit", F.lit(self.number + 1)), [*self.parts, part]
+        if len(parts) > MANIFEST_PARTS:
+            others = self.manifest().join(named, key, "anti")
+            listed, parts = listed.unionByName(others).orderBy(_bucket(key[0]), *key), [part]
+        listed = listed.withColumn("bucket", _bucket(key[0]))
+        listed.write.parquet(f"{self.folder}/{_MANIFEST}/{part}")
+        return parts, listed
+
+    def _publish_next(self, record: dict) -> bool:
+        return files.publish_json(self.spark, _commit_path(self.folder, self.number + 1), record)
+
+    def _overtaken(self, keys: DataFrame, key: list[str], tables: Iterable[str]) -> "Snapshot":
+        """The last of the commits that came after this one, if they all left ``keys`` alone."""
+        last = Snapshot.open(self.spark, self.folder)
+        if last.number == self.number:
+            raise OSError(f"Commit {self.number + 1} could not be stored in {self.folder}")
+        last._check_kind(key, tables)
+        if not last._named_since(self.number).join(keys, key, "semi").isEmpty():
+            raise ConcurrentCommitError(f"Another job replaced the same keys in {self.folder}")
+        return last
+
+    def _named_since(self, number: int) -> DataFrame:
+        return self._manifest_parts().where(F.col("commit") > number).select(*self.key)
 
     def _manifest_parts(self) -> DataFrame:
         paths = (f"{self.folder}/{_MANIFEST}/{part}" for part in self.parts)

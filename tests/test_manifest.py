@@ -1,11 +1,14 @@
 """Commits over several tables: what readers see, and what a commit costs."""
 
+import threading
 import uuid
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from loadline import files
+from loadline.session import side_by_side
 from loadline.sinks import manifest, outbox
 from loadline.sinks.manifest import ConcurrentCommitError, Snapshot
 from tests.support import frame, settings, tuples
@@ -61,6 +64,43 @@ def test_of_two_writers_on_one_commit_the_second_publishes_nothing(spark, tmp_pa
     assert tuples(Snapshot.open(spark, str(tmp_path)).read("right")) == [(1, "a")]
 
 
+def test_writers_of_different_keys_all_commit_and_write_their_rows_once(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(manifest, "MANIFEST_PARTS", 2)
+    base = commit(Snapshot.open(spark, str(tmp_path)), {1: "a", 9: "z"})
+    changes = [{1: "b"}, {2: "c"}, {3: "d"}]
+    done = side_by_side(spark, lambda change: commit(base, change), changes)
+    assert sorted(snapshot.number for snapshot in done) == [2, 3, 4]
+    last = Snapshot.open(spark, str(tmp_path))
+    assert tuples(last.read("left")) == [(1, "b"), (2, "c"), (3, "d"), (9, "z")]
+    assert len(list(tmp_path.glob("versions/left/version=*"))) == 4
+    for snapshot, change in zip(done, changes):
+        added = snapshot.changes("right", snapshot.number - 1).where("change = 'added'")
+        assert tuples(added, "run_id", "letter") == list(change.items())
+    with pytest.raises(ConcurrentCommitError):
+        commit(base, {3: "", 4: "e"})
+
+
+def test_of_records_published_in_the_same_instant_exactly_one_wins(spark, tmp_path):
+    start = threading.Barrier(8)
+
+    def publish(path: str, writer: int) -> bool:
+        start.wait()
+        return files.publish_json(spark, path, {"writer": writer})
+
+    for race in range(20):
+        path = f"{tmp_path}/100% 새것/{race}.json"
+        won = side_by_side(spark, lambda writer: publish(path, writer), range(start.parties))
+        assert sum(won) == 1 and files.read_json(spark, path) == {"writer": won.index(True)}
+
+
+def test_a_commit_that_storage_refuses_is_not_tried_for_ever(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "publish_json", lambda *arguments: False)
+    with pytest.raises(OSError, match="could not be stored"):
+        commit(Snapshot.open(spark, str(tmp_path)), {1: "a"})
+
+
 def test_a_folder_keeps_to_one_kind_of_commit(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No table requests"):
         outbox.read_requests(spark, str(tmp_path))
