@@ -7,14 +7,14 @@ from loadline import schemas
 from loadline.frames import small_table, stack
 from loadline.functions.basics import is_accepted, or_else
 from loadline.jobs.result import JobResult, finished
-from loadline.operators.ordered import latest
+from loadline.operators.ordered import latest, number_rows
 from loadline.session import all_at_once
 from loadline.sinks import outbox
 from loadline.sinks.manifest import Snapshot
 from loadline.sinks.tables import write_table
 from loadline.sources import workbooks
 from loadline.sources.receipts import create_receipts
-from loadline.workspace import materialize
+from loadline.workspace import materialize, materialize_all
 
 REJECTED = "rejected_workbooks"
 RETRIES = "retry_requests"
@@ -27,13 +27,16 @@ _INDEX = (
 )
 
 
-def load_workbooks(uploads: DataFrame, folder: str, trust_stamps: bool = True) -> JobResult:
+def load_workbooks(
+    uploads: DataFrame, folder: str, trust_stamps: bool = True, as_corrections: bool = False
+) -> JobResult:
     """Queue one create request per sheet row of the listed uploads, unless it is queued already.
 
-    The outbox's manifest is the index of loaded editions, and the only thing a load reads of it.
+    The outbox's manifest is the index of loaded editions, and all that a plain load reads of it.
     A file with the name, length and time of a known edition is not read, unless stamps are not
     trusted. One with a known name and content is not unzipped. Other content under an old name is
-    a new workbook, and all its rows are queued.
+    a new workbook, and all its rows are queued. With ``as_corrections`` it is a corrected sheet
+    instead: only the rows that no earlier edition of that name has queued are queued and returned.
 
     Every new workbook is checked before the first request is written, and requests and index are
     committed together, so a retry never queues a row twice. Rejected workbooks are set aside with
@@ -54,6 +57,8 @@ def load_workbooks(uploads: DataFrame, folder: str, trust_stamps: bool = True) -
     touched = read.select(*_EDITION, "stamp").join(known.drop("stamp", "commit"), _EDITION)
     new = read.where(F.isnotnull("status")).select(*_EDITION, *_STAMPED, *workbooks.VERDICT)
     parcels = workbooks.parcel_rows(opened, "edition")
+    if as_corrections and queued.key == _EDITION:
+        parcels = _not_yet_queued(parcels, queued.read(outbox.REQUESTS, new.select("workbook_id")))
     requests = {outbox.REQUESTS: parcels.select(*_EDITION, "row_no", outbox.create_payload())}
     old, listed = stack(touched, unchanged), stack(new, touched, unchanged)
     totals = listed.agg(
@@ -78,6 +83,21 @@ def load_workbooks(uploads: DataFrame, folder: str, trust_stamps: bool = True) -
     )
 
 
+def _not_yet_queued(parcels: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The parcels of each workbook beyond its ``earlier`` requests, wherever their rows have moved.
+
+    Equal rows are separate parcels: the n-th of them is new if fewer than n were queued. That
+    number also spreads the join when one row fills a whole sheet.
+    """
+    same = ["workbook_id", "content"]
+    sides = materialize_all(
+        parcels.withColumn("content", F.sha2(outbox.create_payload(), 256)),
+        earlier.select(*_EDITION, "row_no", F.sha2("payload", 256).alias("content")),
+    )
+    listed, queued = (number_rows(side, same, ["row_no", "edition"], "nth") for side in sides)
+    return materialize(listed.join(queued, [*same, "nth"], "anti").select(*parcels.columns))
+
+
 def resume_load(staged: DataFrame, receipts: DataFrame, folder: str) -> JobResult:
     """Queue the staged rows that were never accepted, in place of the last restart's queue."""
     tries = (

@@ -3,6 +3,7 @@
 import json
 import os
 import sys
+from collections import Counter
 
 import pytest
 
@@ -10,9 +11,10 @@ from loadline import files
 from loadline.jobs import product_load
 from loadline.plans.parcels.queries import ingest_products, workbook_column_check
 from loadline.schemas import PARCEL_HEADERS
+from loadline.session import SLICE_ROWS
 from loadline.sinks.outbox import read_requests
 from loadline.sources import workbooks, xlsx
-from tests.support import records, stored_rows, table, tuples
+from tests.support import records, settings, stored_rows, table, tuples
 from tests.workbook_files import HEADER, parcel_workbook, sheet_rows, workbook
 
 
@@ -199,6 +201,35 @@ def test_a_load_reads_no_earlier_request(spark, uploads):
     assert stored and load_folder(spark, uploads).summary["new_requests"] == 1
 
 
+def test_a_corrected_sheet_queues_only_the_rows_beyond_its_earlier_editions(spark, uploads):
+    queued = Counter()
+    for addresses in ["aabc" + "x" * 30, "x" * 33 + "dcaab", "ad", "cbaaa"]:
+        (uploads / "5.xlsx").write_bytes(parcel_workbook(*addresses))
+        with settings(spark, {SLICE_ROWS: 35}):
+            loaded = load_folder(spark, uploads, as_corrections=True).rows
+        expected = [
+            (place + 1, address)
+            for place, address in enumerate(addresses, 1)
+            if addresses[:place].count(address) > queued[address]
+        ]
+        assert tuples(loaded.where("workbook_id = 5"), "row_no", "address") == expected
+        queued |= Counter(addresses)
+    again = load_folder(spark, uploads, as_corrections=True)
+    assert again.summary["new_requests"] == 0 and tuples(again.rows) == tuples(loaded)
+    requests = records(read_requests(spark, f"{uploads.parent}/out").where("workbook_id = 5"))
+    assert Counter(json.loads(row["payload"])["address"] for row in requests) == queued
+
+
+def test_a_correction_reads_no_request_of_an_unrelated_load(spark, uploads):
+    load_folder(spark, uploads)
+    for file in (stored := list(uploads.parent.glob("out/versions/requests/*/*.parquet"))):
+        file.write_bytes(b"any read of this made-up damage would fail")
+    for addresses in "d", "ed":
+        (uploads / "4.xlsx").write_bytes(parcel_workbook(*addresses))
+        summary = load_folder(spark, uploads, as_corrections=True).summary
+        assert stored and summary["new_requests"] == 1
+
+
 def test_a_retry_after_a_crash_adds_no_second_request(spark, uploads, monkeypatch):
     def crash(*arguments):
         raise OSError("made-up crash after the requests were written")
