@@ -10,7 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadline.functions.basics import finite_numbers
 from loadline.functions.districts import district_of, whole_word_district
-from loadline.jobs import depot_plan, fleet_plan, history, nightly, product_load, profiles, training
+from loadline.jobs import (
+    amended_plan,
+    depot_plan,
+    fleet_plan,
+    history,
+    nightly,
+    product_load,
+    profiles,
+    training,
+)
 from loadline.jobs.ledger import register_uploads
 from loadline.jobs.orders import queue_orders
 from loadline.jobs.result import JobResult, finished
@@ -146,7 +155,9 @@ def recover_products(spark: SparkSession, options: Namespace) -> JobResult:
 def load_products(spark: SparkSession, options: Namespace) -> JobResult:
     """Turn a folder of workbooks into create requests."""
     uploads = workbooks.list_uploads(spark, options.uploads, options.depth)
-    return product_load.load_workbooks(uploads, options.out, trust_stamps=not options.checksum)
+    return product_load.load_workbooks(
+        uploads, options.out, trust_stamps=not options.checksum, as_corrections=options.corrections
+    )
 
 
 def resume_products(spark: SparkSession, options: Namespace) -> JobResult:
@@ -174,6 +185,11 @@ def plan_fleet(spark: SparkSession, options: Namespace) -> JobResult:
     )
 
 
+def amend_plan(spark: SparkSession, options: Namespace) -> JobResult:
+    """Lighten or withdraw couriers in a published fleet plan, and move only their parcels."""
+    return amended_plan.amend_plan(spark.read.parquet(options.limits), options.outbox, options.date)
+
+
 def resume_plan(spark: SparkSession, options: Namespace) -> JobResult:
     """Queue the assignments that finish the latest plan."""
     return fleet_plan.resume_plan(Tables(spark, options.tables), options.out)
@@ -239,10 +255,12 @@ _OPTIONS = {
     "--uploads": {"help": "folder of uploaded files"},
     "--depth": {"help": "levels of subfolders to include", "type": int, "default": 0},
     "--checksum": {"help": "also hash files of known length and time", "action": "store_true"},
+    "--corrections": {"help": "queue only the new rows of changed files", "action": "store_true"},
     "--outbox": {"help": "the --out folder of a load or a plan"},
     "--table": {"help": "requests, or a report that a plan wrote with them", "default": REQUESTS},
     "--commit": {"help": "number of the commit; by default the last", "type": int},
     "--since": {"help": "only the rows added or withdrawn after this commit", "type": int},
+    "--limits": {"help": "Parquet table with driver_id and max_parcels; 0 withdraws a courier"},
     "--orders": {"help": "Parquet table with driver_id, and product_id or product_ids"},
     "--order-by": {"help": "its column of unique positions", "default": "roster_seq"},
     "--bom": {"help": "start each file with a byte order mark", "action": "store_true"},
@@ -283,10 +301,11 @@ _COMMANDS = {
     publish_tree: ("--tables --out", "--max-depth"),
     compare_thresholds: ("--tables --out", "--trees --max-depth --bins"),
     recover_products: ("--tables --out", ""),
-    load_products: ("--uploads --out", "--depth --checksum"),
+    load_products: ("--uploads --out", "--depth --checksum --corrections"),
     resume_products: ("--tables --out", ""),
     plan_depots: ("--tables --out", "--models"),
     plan_fleet: ("--tables --models --date --out", "--use-history --whole-words --policy"),
+    amend_plan: ("--outbox --date --limits", ""),
     resume_plan: ("--tables --out", ""),
     assign_orders: ("--orders --out", "--order-by"),
     export_outbox: ("--outbox --out", "--table --commit --since"),

@@ -14,6 +14,7 @@ from loadline.jobs.fleet_plan import (
 )
 from loadline.jobs.orders import queue_orders
 from loadline.operators import allocation
+from loadline.operators.amendment import amend
 from loadline.operators.pools import pool_sizes
 from loadline.reports import districts, outcomes
 from loadline.sinks import outbox
@@ -89,6 +90,13 @@ def revised_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.changes(outbox.REQUESTS, since=1)
 
 
+def amended_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plan after the couriers in danger are taken off it, while all others keep their load."""
+    entries, parcels = _fleet(spark, data_dir)
+    fit = materialize(entries.join(_in_danger(spark, data_dir), "driver_id", "anti"))
+    return amend(fit, parcels, allocation.plan(entries, parcels)).plan()
+
+
 def resume_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assignments that finish a stopped plan, without a parcel sent twice or an overload."""
     return resume_plan(Tables(spark, data_dir), scratch_path(spark, "resumed-plan")).rows

@@ -53,14 +53,24 @@ def add_new_requests(requests: DataFrame, folder: str, key: list[str]) -> int:
     return queued.commit(requests.select(*key), key, {REQUESTS: requests}).written[REQUESTS]
 
 
+def date_key(spark: SparkSession, plan_date: datetime.date) -> DataFrame:
+    return small_table(spark, "plan_date date", [{"plan_date": plan_date}])
+
+
 def replace_date(
-    tables: Mapping[str, DataFrame], folder: str, plan_date: datetime.date
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    plan_date: datetime.date,
+    based_on: int | None = None,
 ) -> Snapshot:
-    """Replace one date in all tables at once, also by nothing, and leave the other dates alone."""
-    spark = tables[REQUESTS].sparkSession
-    dates = small_table(spark, "plan_date date", [{"plan_date": plan_date}])
+    """Replace one date in all tables at once, also by nothing, and leave the other dates alone.
+
+    Tables that are ``based_on`` a commit are refused if a later one has replaced the date.
+    """
+    queued = Snapshot.open(tables[REQUESTS].sparkSession, folder, based_on)
+    dates = date_key(queued.spark, plan_date)
     dated = {name: rows.withColumn("plan_date", F.lit(plan_date)) for name, rows in tables.items()}
-    return Snapshot.open(spark, folder).commit(dates, ["plan_date"], dated, folder_per_key=True)
+    return queued.commit(dates, ["plan_date"], dated, folder_per_key=True)
 
 
 def replace_runs(tables: Mapping[str, DataFrame], folder: str, runs: DataFrame) -> Snapshot:

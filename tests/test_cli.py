@@ -49,6 +49,7 @@ def test_export_train_on_the_files_and_plan(run):
         ("refresh-features --tables {tables}", "insert"),
         ("merge-profiles --tables {tables}", "update"),
         ("load-products --uploads {here}", "new_requests"),
+        ("load-products --uploads {here} --corrections", "new_requests"),
         ("resume-products --tables {tables}", "requests"),
         ("plan-depots --tables {tables}", "requests"),
         ("resume-plan --tables {tables}", "requests"),
