@@ -1,6 +1,6 @@
-"""Amending a plan that is already out, by moving as few of its parcels as possible.
+"""Amending a plan that is already out, without taking a parcel from anybody who may keep it.
 
-Planning again without one courier shifts every later slot of their districts, so that most parcels
+Planning again without one courier shifts every later slot of their districts, so that many parcels
 change hands. An amendment instead keeps every assignment that is still lawful. Only the parcels
 that this frees go back to their queues, and entries with room take from these in roster order.
 """
