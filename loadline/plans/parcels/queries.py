@@ -1,6 +1,7 @@
 """Queries on new and waiting parcels."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadline.frames import spread
 from loadline.jobs.fleet_plan import fleet_entries
@@ -9,6 +10,8 @@ from loadline.jobs.product_load import load_workbooks
 from loadline.jobs.stranded import recover_parcels
 from loadline.operators.pools import waiting_parcels, with_slot
 from loadline.reports import districts
+from loadline.sinks.manifest import Snapshot
+from loadline.sinks.outbox import REQUESTS
 from loadline.sources import workbooks
 from loadline.sources.tables import Tables
 from loadline.workspace import scratch_path
@@ -26,6 +29,23 @@ def ingest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_workbooks(workbooks.list_uploads(spark, uploads), folder).rows
 
 
+def incremental_product_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each create request with the ``commit`` that queued it, read from the compacted outbox.
+
+    The upload folder is loaded at noon of the last day (1), and again once it is complete (2).
+    """
+    archive, landed_at = Tables(spark, data_dir).read("product_workbooks"), F.col("uploaded_at")
+    uploads, folder = scratch_path(spark, "workbooks"), scratch_path(spark, "product-load")
+    (last_day,) = archive.agg(F.max(landed_at).cast("date")).first()
+    is_late = (landed_at.cast("date") == last_day) & (F.hour(landed_at) >= 12)
+    for landed in archive.where(~is_late), archive.where(is_late):
+        workbooks.restore(landed, uploads)
+        load_workbooks(workbooks.list_uploads(spark, uploads), folder)
+    queued = Snapshot.open(spark, folder).compact()
+    requests = queued.read(REQUESTS).join(queued.manifest(), queued.key)
+    return requests.select("workbook_id", "row_no", "payload", "commit")
+
+
 def workbook_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each workbook can be loaded, naming every missing column."""
     archive = spread(Tables(spark, data_dir).read("product_workbooks"), "workbook_id")

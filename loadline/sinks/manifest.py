@@ -7,7 +7,8 @@
 The manifest names each key's current version. A key without rows in that version is empty, so
 replacing a million keys by nothing is one write like any other. A writer that stops midway leaves
 files that no commit names, and readers go on seeing the last commit in all tables. A reader that
-remembers its last commit can ask for just the rows that have changed since.
+remembers its last commit can ask for just the rows that have changed since. Many small commits can
+be gathered in one version while other jobs go on reading and writing.
 """
 
 import uuid
@@ -52,6 +53,7 @@ class Snapshot:
     parts: list[str] = field(default_factory=list)
     schemas: dict[str, dict] = field(default_factory=dict)
     written: dict[str, int] = field(default_factory=dict)
+    folder_per_key: bool = True
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, number: int | None = None) -> "Snapshot":
@@ -84,14 +86,17 @@ class Snapshot:
         schema, current = self._schema(table), self.manifest(among)
         if among is not None:
             current = current.join(among, [n for n in self.key if n in among.columns], "semi")
+        leading = F.col(self.key[0])
         # There are never more versions than commits, however many keys and rows they hold.
-        (versions,) = current.agg(F.collect_set("version")).first()
+        extent = F.collect_set("version"), F.min(leading), F.max(leading)
+        versions, low, high = current.agg(*extent).first()
         if not versions:
             return small_table(self.spark, schema)
         base = f"{self.folder}/versions/{table}"
         reader = self.spark.read.schema(StructType(schema.fields[:]).add("version", "string"))
         rows = reader.option("basePath", base).parquet(*(f"{base}/version={v}" for v in versions))
-        return rows.join(current, [*self.key, "version"], "semi").select(*schema.names)
+        near = rows.where(leading.between(low, high))
+        return near.join(current, [*self.key, "version"], "semi").select(*schema.names)
 
     def changes(self, table: str, since: int) -> DataFrame:
         """The rows that were added or withdrawn after commit ``since``, as their ``change`` says.
@@ -99,8 +104,6 @@ class Snapshot:
         Only the keys that later commits name are read. A row that came and went between the two
         commits, or that its key was given again, is no change. Equal rows count one by one.
         """
-        if not 0 <= since <= self.number:
-            raise ValueError(f"Commit {since} does not lie between 0 and {self.number}")
         if not since:
             return self.read(table).withColumn("change", F.lit(ADDED))
         keys, columns = materialize(self._named_since(since).distinct()), self._schema(table).names
@@ -146,12 +149,49 @@ class Snapshot:
             "parts": parts,
             "schemas": {name: rows.schema.jsonValue() for name, rows in outputs.items()},
             "written": dict(zip(tables, counts)),
+            "folder_per_key": folder_per_key,
         }
         while not base._publish_next(record):
             base = base._overtaken(keys, key, tables)
             record["parts"], _ = base._write_manifest(named, key)
         return Snapshot(self.spark, self.folder, base.number + 1, **record)
 
+    def compact(self, since: int = 0) -> "Snapshot":
+        """Gather the rows of the keys named after commit ``since`` in one version, in key order.
+
+        A read then opens a few large files instead of some for each commit. Keys keep their
+        ``commit``, so senders see no change and no other writer fails. A key that another job
+        replaces in the meantime stays as that job left it. Earlier commits remain readable.
+        """
+        named = self._named_since(since)
+        if self.folder_per_key:
+            raise ValueError(f"{self.folder} has a folder per key, and needs no compaction")
+        keys, version = materialize(named.distinct()), self._next_name()
+        tables = [name for name in self.schemas if name != _MANIFEST]
+
+        def write(name: str) -> int:
+            rows = self.read(name, keys)
+            # The other columns let a key with very many rows span several tasks.
+            in_order = rows.orderBy(*self.key, *rows.drop(*self.key).columns)
+            return write_counted(in_order, f"{self.folder}/versions/{name}/version={version}")
+
+        written, base = dict(zip(tables, side_by_side(self.spark, write, tables))), self
+        is_gathered = F.col("commit").between(since + 1, self.number)
+        moved = F.when(is_gathered, version).otherwise(F.col("version"))
+        while True:
+            part, listed = base._next_name(), base.manifest().withColumn("version", moved)
+            base._write_part(part, listed.orderBy(_bucket(self.key[0]), *self.key), self.key)
+            record = {
+                "key": self.key,
+                "parts": [part],
+                "schemas": base.schemas,
+                "written": written,
+                "folder_per_key": False,
+            }
+            if base._publish_next(record):
+                return Snapshot(self.spark, self.folder, base.number + 1, **record)
+            base = base._overtaken(keys.limit(0), self.key, tables)
+
     def _check_kind(self, key: list[str], tables: Iterable[str]) -> None:
         if self.number and (key, {*tables, _MANIFEST}) != (self.key, set(self.schemas)):
             raise FileExistsError(f"{self.folder} belongs to another job; choose another folder")
@@ -166,9 +206,12 @@ class Snapshot:
         if len(parts) > MANIFEST_PARTS:
             others = self.manifest().join(named, key, "anti")
             listed, parts = listed.unionByName(others).orderBy(_bucket(key[0]), *key), [part]
+        return parts, self._write_part(part, listed, key)
+
+    def _write_part(self, part: str, listed: DataFrame, key: list[str]) -> DataFrame:
         listed = listed.withColumn("bucket", _bucket(key[0]))
         listed.write.parquet(f"{self.folder}/{_MANIFEST}/{part}")
-        return parts, listed
+        return listed
 
     def _publish_next(self, record: dict) -> bool:
         return files.publish_json(self.spark, _commit_path(self.folder, self.number + 1), record)
@@ -184,6 +227,8 @@ class Snapshot:
         return last
 
     def _named_since(self, number: int) -> DataFrame:
+        if not 0 <= number <= self.number:
+            raise ValueError(f"Commit {number} does not lie between 0 and {self.number}")
         return self._manifest_parts().where(F.col("commit") > number).select(*self.key)
 
     def _manifest_parts(self) -> DataFrame:
