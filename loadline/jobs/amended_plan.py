@@ -1,4 +1,4 @@
-"""Lightening or withdrawing couriers after the fleet's plan for a date has been published."""
+"""Changes of couriers and parcels after the fleet's plan for a date has been published."""
 
 import datetime
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadline.frames import stack
 from loadline.jobs.fleet_plan import ASSIGNMENT, ENTRIES, IDLE, LEFTOVERS
 from loadline.jobs.result import JobResult, finished
-from loadline.operators.amendment import PARCEL, amend, within_limits
+from loadline.operators.amendment import PARCEL, amend, with_arrivals, within_limits, without
 from loadline.reports.outcomes import explain_entries, idle_entries, leftover_parcels
 from loadline.session import side_by_side
 from loadline.sinks import outbox
@@ -16,14 +16,24 @@ from loadline.sinks.manifest import Snapshot
 from loadline.workspace import materialize, materialize_measured
 
 WITHDRAWN = "withdrawn"
+LIMITS = "driver_id bigint, max_parcels int"
 
 
-def amend_plan(limits: DataFrame, folder: str, plan_date: datetime.date) -> JobResult:
+def amend_plan(
+    limits: DataFrame,
+    folder: str,
+    plan_date: datetime.date,
+    arrivals: DataFrame | None = None,
+    cancelled: DataFrame | None = None,
+) -> JobResult:
     """Hold a published plan to ``limits`` (``driver_id``, ``max_parcels``), and keep the rest.
 
+    ``arrivals`` is a later list of waiting parcels, of which those unknown to the plan are added.
+    The ids in ``cancelled`` leave plan and queues, until another amendment lists them again.
+
     Only the published tables are read, so neither models nor the day's inputs are needed. Requests
     and reports are replaced in one commit, which fails if the date was planned anew in the
-    meantime. A rerun with the same limits changes nothing.
+    meantime. A rerun with the same tables changes nothing.
     """
     spark = limits.sparkSession
     published, day = Snapshot.open(spark, folder), outbox.date_key(spark, plan_date)
@@ -40,7 +50,12 @@ def amend_plan(limits: DataFrame, folder: str, plan_date: datetime.date) -> JobR
         .drop("unused", "parcels")
     )
     entries = materialize(within_limits(materialize(as_planned), limits))
-    amended = amend(entries, stack(requests, leftovers).select(*PARCEL), requests)
+    parcels = stack(requests, leftovers).select(*PARCEL)
+    if arrivals is not None:
+        parcels = materialize(with_arrivals(parcels, arrivals))
+    if cancelled is not None:
+        parcels, requests = without(parcels, cancelled), without(requests, cancelled)
+    amended = amend(entries, parcels, requests)
     plan, kept = materialize_measured(amended.plan(), kept_requests=F.count_if("kept"))
     loads = plan.select("roster_seq", F.lit(1).alias("parcels"))
     outputs = {

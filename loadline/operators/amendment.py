@@ -3,6 +3,7 @@
 Planning again without one courier shifts every later slot of their districts, so that many parcels
 change hands. An amendment instead keeps every assignment that is still lawful. Only the parcels
 that this frees go back to their queues, and entries with room take from these in roster order.
+Parcels that arrive late join the ends of the same queues, and a cancelled one makes room.
 """
 
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from loadline.frames import stack
 from loadline.functions.basics import or_else
 from loadline.operators.allocation import ENTRY, roster_order_claims
-from loadline.operators.ordered import total_before
+from loadline.operators.ordered import number_rows, total_before
 from loadline.operators.pools import hand_out
 from loadline.operators.skew import lookup
 from loadline.workspace import materialize, materialize_all
@@ -51,6 +52,24 @@ def within_limits(entries: DataFrame, limits: DataFrame) -> DataFrame:
     return limited.withColumn("capacity", allowed.cast("int")).select(*entries.columns)
 
 
+def with_arrivals(parcels: DataFrame, listed: DataFrame) -> DataFrame:
+    """The stored ``parcels``, and behind them those of a later list whose ``product_id`` is new.
+
+    A position holds within one list only, so arrivals get a new ``product_seq``, in list order.
+    A parcel that the list lacks stays, as the service stops listing one once it is assigned.
+    """
+    named = listed.select(*PARCEL).where(F.isnotnull("product_id"))
+    arrived = number_rows(materialize(without(named, parcels)), [], ["product_seq"], "place")
+    (last,) = parcels.agg(or_else(F.max("product_seq"), 0)).first()
+    return stack(parcels, arrived.withColumn("product_seq", F.col("place") + last)).select(*PARCEL)
+
+
+def without(parcels: DataFrame, others: DataFrame) -> DataFrame:
+    """The parcels whose ``product_id`` is not among ``others``, however often either has it."""
+    ids = others.select("product_id").distinct()
+    return lookup(parcels, ids, "product_id", spread_by="product_seq", how="anti")
+
+
 def amend(entries: DataFrame, parcels: DataFrame, earlier: DataFrame) -> Amendment:
     """Fit an ``earlier`` plan for ``parcels`` to the stored ``entries`` as they are now.
 

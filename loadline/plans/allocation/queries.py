@@ -14,8 +14,8 @@ from loadline.jobs.fleet_plan import (
 )
 from loadline.jobs.orders import queue_orders
 from loadline.operators import allocation
-from loadline.operators.amendment import amend
-from loadline.operators.pools import pool_sizes
+from loadline.operators.amendment import amend, with_arrivals
+from loadline.operators.pools import pool_sizes, waiting_parcels
 from loadline.reports import districts, outcomes
 from loadline.sinks import outbox
 from loadline.sources.tables import Tables
@@ -97,6 +97,14 @@ def amended_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return amend(fit, parcels, allocation.plan(entries, parcels)).plan()
 
 
+def topped_up_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A plan made before the last day's parcels came in, filled up with them; none is moved."""
+    (entries, parcels), tables = _fleet(spark, data_dir), Tables(spark, data_dir)
+    is_early = F.date_add(F.col("created_at").cast("date"), 1) < day_after_backlog(tables)
+    early = materialize(waiting_parcels(tables.read("unassigned_products").where(is_early)))
+    return amend(entries, with_arrivals(early, parcels), allocation.plan(entries, early)).plan()
+
+
 def resume_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assignments that finish a stopped plan, without a parcel sent twice or an overload."""
     return resume_plan(Tables(spark, data_dir), scratch_path(spark, "resumed-plan")).rows
