@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadline.frames import small_table
 from loadline.functions.basics import finite_numbers
 from loadline.functions.districts import district_of, whole_word_district
 from loadline.jobs import (
@@ -30,6 +31,7 @@ from loadline.models.store import ModelStore
 from loadline.operators.allocation import POLICIES
 from loadline.operators.features import WINDOW
 from loadline.operators.history import courier_days
+from loadline.operators.pools import waiting_parcels
 from loadline.operators.sampling import EPOCHS
 from loadline.operators.simulation import DAYS, START
 from loadline.plans.catalog import named_queries
@@ -186,8 +188,13 @@ def plan_fleet(spark: SparkSession, options: Namespace) -> JobResult:
 
 
 def amend_plan(spark: SparkSession, options: Namespace) -> JobResult:
-    """Lighten or withdraw couriers in a published fleet plan, and move only their parcels."""
-    return amended_plan.amend_plan(spark.read.parquet(options.limits), options.outbox, options.date)
+    """Fit a published fleet plan to limited couriers, and to late or cancelled parcels."""
+    paths = options.limits, options.arrivals, options.cancelled
+    limits, listed, cancelled = (spark.read.parquet(path) if path else None for path in paths)
+    limits = small_table(spark, amended_plan.LIMITS) if limits is None else limits
+    rule = whole_word_district if options.whole_words else district_of
+    arrivals = None if listed is None else waiting_parcels(listed, rule)
+    return amended_plan.amend_plan(limits, options.outbox, options.date, arrivals, cancelled)
 
 
 def resume_plan(spark: SparkSession, options: Namespace) -> JobResult:
@@ -209,6 +216,13 @@ def export_outbox(spark: SparkSession, options: Namespace) -> JobResult:
     return finished("Outbox export", rows, commit=committed.number, exported=rows.count())
 
 
+def compact_outbox(spark: SparkSession, options: Namespace) -> JobResult:
+    """Gather the small files that many loads or orders have left in an outbox."""
+    compacted = Snapshot.open(spark, options.outbox).compact(options.since or 0)
+    rows = compacted.read(REQUESTS)
+    return finished("Outbox compaction", rows, commit=compacted.number, **compacted.written)
+
+
 def run_night(spark: SparkSession, options: Namespace) -> JobResult:
     """Train, load parcels and plan the depots; the same --out continues a stopped night."""
     return nightly.run_night(Tables(spark, options.tables), options.out, options.uploads)
@@ -259,8 +273,10 @@ _OPTIONS = {
     "--outbox": {"help": "the --out folder of a load or a plan"},
     "--table": {"help": "requests, or a report that a plan wrote with them", "default": REQUESTS},
     "--commit": {"help": "number of the commit; by default the last", "type": int},
-    "--since": {"help": "only the rows added or withdrawn after this commit", "type": int},
+    "--since": {"help": "only what has changed after this commit", "type": int},
     "--limits": {"help": "Parquet table with driver_id and max_parcels; 0 withdraws a courier"},
+    "--arrivals": {"help": "a later parcel list with product_seq, product_id and address"},
+    "--cancelled": {"help": "Parquet table with the product_id of parcels that no longer go out"},
     "--orders": {"help": "Parquet table with driver_id, and product_id or product_ids"},
     "--order-by": {"help": "its column of unique positions", "default": "roster_seq"},
     "--bom": {"help": "start each file with a byte order mark", "action": "store_true"},
@@ -305,10 +321,11 @@ _COMMANDS = {
     resume_products: ("--tables --out", ""),
     plan_depots: ("--tables --out", "--models"),
     plan_fleet: ("--tables --models --date --out", "--use-history --whole-words --policy"),
-    amend_plan: ("--outbox --date --limits", ""),
+    amend_plan: ("--outbox --date", "--limits --arrivals --cancelled --whole-words"),
     resume_plan: ("--tables --out", ""),
     assign_orders: ("--orders --out", "--order-by"),
     export_outbox: ("--outbox --out", "--table --commit --since"),
+    compact_outbox: ("--outbox", "--since"),
     run_night: ("--tables --out", "--uploads"),
     run_stream: ("--stream --tables --out", "--uploads --models --every --files-per-batch"),
     run_query: ("--query --tables --out", ""),
