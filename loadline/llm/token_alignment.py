@@ -92,6 +92,23 @@ def pair_counts(docs: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
     return _counted(_encoded(docs, a, b), aligner).select("a_id", "b_id", "documents")
 
 
+def best_partners(docs: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
+    """A map from vocabulary A to B, such as to carry embeddings or logits from one to the other.
+
+    Each ``a_id`` that occurs gets the ``b_id`` that it is linked with in the most ``documents``,
+    the smallest of equals. ``share`` is that count over the sum for all its ``partners``. Rows and
+    texts are treated as in ``align_documents``.
+    """
+    best = F.min(F.struct((-F.col("documents")).alias("rarity"), "b_id"))
+    choice = (
+        best["b_id"].alias("b_id"),
+        F.max("documents").alias("documents"),
+        (F.max("documents") / F.sum("documents")).alias("share"),
+        F.count("*").alias("partners"),
+    )
+    return pair_counts(docs, a, b).groupBy("a_id").agg(*choice)
+
+
 def align_documents(
     docs: DataFrame, a: Vocabulary, b: Vocabulary, broadcast_pairs: int = BROADCAST_PAIRS
 ) -> DataFrame:

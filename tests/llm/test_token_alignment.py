@@ -121,6 +121,16 @@ def test_a_pair_counts_once_per_document(spark, both, encode, rows):
     assert found == sorted((*pair, n) for pair, n in plainly(rows, encode)[1].items())
 
 
+def test_each_token_maps_to_its_most_frequent_partner(spark, both, encode, rows):
+    partners, expected = {}, []
+    for (a_id, b_id), count in sorted(plainly(rows, encode)[1].items()):
+        partners.setdefault(a_id, Counter())[b_id] = count
+    for a_id, counts in partners.items():
+        ((b_id, count),) = counts.most_common(1)
+        expected.append((a_id, b_id, count, count / counts.total(), len(counts)))
+    assert tuples(token_alignment.best_partners(documents(spark, rows), *both)) == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_table_without_tokens_has_only_zeros(spark, both, rows):
     found = token_alignment.align_documents(documents(spark, rows), *both)
