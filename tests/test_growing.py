@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from loadline.models import growing
-from loadline.models.forest import fit_forest, load_forest
+from loadline.models.forest import fit_forest, in_few_partitions, load_forest
 from loadline.models.store import ModelNotFoundError, ModelStore
 from loadline.operators.features import FEATURES
 from tests.forests import ROWS, bootstraps, jobs_of, made_up_samples, searched_forest
@@ -63,3 +63,21 @@ def test_a_forest_in_the_earlier_format_is_refused_with_advice(spark, tmp_path):
 def test_two_hundred_trees_share_their_passes_over_the_samples(spark, made_up):
     one = jobs_of(spark, lambda: fit_forest(made_up[0], trees=1, max_depth=3))
     assert jobs_of(spark, lambda: fit_forest(made_up[0], trees=200, max_depth=3)) < 2 * one
+
+
+def test_the_tasks_that_send_histograms_do_not_multiply_with_the_samples(spark):
+    rows = spark.range(0, 1, numPartitions=5000)
+    few, many, more = (in_few_partitions(rows, 10**n).rdd.getNumPartitions() for n in (3, 8, 9))
+    assert few == 1 < many == more
+
+
+def test_importances_are_the_shares_of_the_error_that_splits_remove(spark, made_up):
+    (samples, x, y), removed = made_up, np.zeros(len(FEATURES))
+    forest = fit_forest(samples, trees=1, max_depth=3)
+    splits, members = forest.grown.nodes(spark).dropna(), {1: bootstraps(samples, 1)[0]}
+    for k, name, cut in tuples(splits, "node_id", "feature", "threshold"):
+        rows, feature = members[k], FEATURES.index(name)
+        sides = rows[x[rows, feature] <= cut], rows[x[rows, feature] > cut]
+        members[2 * k], members[2 * k + 1] = sides
+        removed[feature] += y[rows].var() * len(rows) - sum(y[s].var() * len(s) for s in sides)
+    assert forest.importances() == pytest.approx(removed / removed.sum())
