@@ -2,11 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from loadline.models import growing
 from loadline.models.forest import fit_forest, in_few_partitions, load_forest
 from loadline.models.store import ModelNotFoundError, ModelStore
-from loadline.operators.features import FEATURES
+from loadline.models.trees import Router
+from loadline.operators.features import FEATURES, TARGET
 from tests.forests import ROWS, bootstraps, jobs_of, made_up_samples, searched_forest
 from tests.support import assert_same_rows, tuples
 
@@ -81,3 +83,35 @@ def test_importances_are_the_shares_of_the_error_that_splits_remove(spark, made_
         members[2 * k], members[2 * k + 1] = sides
         removed[feature] += y[rows].var() * len(rows) - sum(y[s].var() * len(s) for s in sides)
     assert forest.importances() == pytest.approx(removed / removed.sum())
+
+
+def test_cohorts_are_the_samples_that_share_a_leaf_in_every_tree(made_up, monkeypatch):
+    monkeypatch.setattr("loadline.models.trees._COHORT_VISITS", 5 * 10)
+    trees, x = fit_forest(made_up[0], trees=5, max_depth=3).grown, made_up[1].T.copy()
+    leaves = np.array([Router(trees).over(x)(tree, np.arange(ROWS)) for tree in range(5)]).T
+    cohorts, rest = trees.cohorts(x)
+    assert cohorts and len(rest)
+    assert sorted(np.concatenate([rest, *(rows for rows, _ in cohorts)])) == list(range(ROWS))
+    for rows, leaf in cohorts:
+        assert rows.tolist() == np.flatnonzero((leaves == leaf).all(axis=1)).tolist()
+    assert np.unique(leaves[rest], axis=0, return_counts=True)[1].max() < 10
+
+
+@pytest.mark.parametrize("seed", [1, None])
+@pytest.mark.parametrize("count", [1, 9000])
+@pytest.mark.parametrize("targets", [(7, 8), (-5, 60), (-(2**31), 2**31)])
+def test_a_cohort_has_the_sums_that_each_tree_would_find_alone(targets, count, seed):
+    chance, stirs = np.random.default_rng(3), growing.stirs_for(3, seed)
+    lots, target = chance.integers(2**64, size=count, dtype="u8"), chance.integers(*targets, count)
+    cohort = growing.Chunk(np.empty((0, count)), lots, target.astype(float))
+    cells, alone = chance.integers([[0], [3]], [[3], [40]], (2, count)), np.zeros((3, 41), complex)
+    for own, stir in zip(alone, stirs):
+        np.add.at(own, cells.ravel(), np.tile(cohort.sums(stir, np.arange(count)), 2))
+    assert np.array_equal(growing._cohort_sums(cohort, cells, stirs, 41), alone)
+
+
+def test_trees_are_the_same_whether_or_not_they_grow_from_cohorts(spark, made_up):
+    # Only for many trees is a cohort of a few hundred samples worth finding.
+    samples = made_up[0].withColumn(TARGET, F.col(TARGET) - 5000)
+    few, many = (fit_forest(samples, trees, max_depth=4).grown.nodes(spark) for trees in (3, 400))
+    assert sorted(many.where("tree < 3").collect()) == sorted(few.collect())
