@@ -4,7 +4,10 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 
+from loadline.jobs import training
 from loadline.models.linear import fit_linear
+from loadline.models.scoring import CapacityModels
+from loadline.models.store import ModelStore
 from loadline.operators.features import TARGET, fits_sequence_model, samples
 from loadline.operators.patches import with_model_inputs
 from loadline.workspace import materialize
@@ -42,3 +45,13 @@ def test_the_sequence_model_is_the_ridge_regression_of_mllib(sequences):
     ridge = LinearRegression(solver="normal", regParam=1e-3).fit(vectors.toDF("features", "label"))
     model, expected = fit_linear(sequences), [ridge.intercept, *ridge.coefficients]
     assert [model.intercept, *model.weights] == pytest.approx(expected, abs=1e-8)
+
+
+def test_both_models_together_read_the_history_as_often_as_one(spark, history, models, tmp_path):
+    one, both = (ModelStore(spark, str(tmp_path / name)) for name in ("one", "both"))
+    alone = reads_of(history, lambda rows: training.save_new_sequence_model(rows, one))
+    assert reads_of(history, lambda rows: training.save_new_models(rows, both)) == alone
+    together = CapacityModels.load(both)
+    assert together.sequence.weights == pytest.approx(models.sequence.weights, abs=1e-8)
+    first_trees = together.forest.grown.nodes(spark).where(f"tree < {models.forest.trees}")
+    assert sorted(first_trees.collect()) == sorted(models.forest.grown.nodes(spark).collect())
