@@ -74,13 +74,17 @@ def replace_date(
 
 
 def replace_runs(tables: Mapping[str, DataFrame], folder: str, runs: DataFrame) -> Snapshot:
-    """Replace the given runs in all tables at once, also by nothing, and leave other runs alone."""
+    """Replace the given runs in all tables at once, also by nothing, and leave other runs alone.
+
+    Runs share files, as a file for each would cost far more than its rows. An outbox that was
+    begun with a folder per run keeps that layout.
+    """
     queued = Snapshot.open(runs.sparkSession, folder)
-    return queued.commit(runs, ["run_id"], tables, folder_per_key=True)
+    return queued.commit(runs, ["run_id"], tables, queued.number > 0 and queued.folder_per_key)
 
 
 def by_run(rows: DataFrame, order: str) -> DataFrame:
-    """Lay rows out as few ordered files per run. ``order`` counts each run's rows from 1."""
+    """Lay rows out as few files, ordered by run. ``order`` counts each run's rows from 1."""
     return (
         with_even_slice(rows, order)
         .repartition(parallelism(rows.sparkSession), "run_id", SLICE)
