@@ -1,7 +1,10 @@
 """The queries that apply or describe saved models train them with no work to spare."""
 
+from pyspark.sql import functions as F
+
 from loadline.jobs import training
-from loadline.operators.features import samples
+from loadline.models.forest import fit_forest
+from loadline.operators.features import FEATURES, TARGET, samples
 from loadline.plans.streams.queries import stream_capacity_updates
 
 
@@ -17,3 +20,11 @@ def test_the_capacity_stream_windows_the_history_once(spark, sample_dir, tmp_pat
     capacities = stream_capacity_updates(spark, str(sample_dir))
     assert capacities.where("forest_pred != base and sequence_pred != base").count() > 0
     assert len(windowed) == 1
+
+
+def test_trees_that_agree_get_their_importances_without_routing_each_sample(spark, monkeypatch):
+    bits = {name: F.expr(f"shiftright(record_id, {n}) & 1") for n, name in enumerate(FEATURES)}
+    rows = spark.range(4096).toDF("record_id").withColumns(bits)
+    monkeypatch.setattr("loadline.models.growing.Router", lambda trees: None)
+    forest = fit_forest(rows.withColumn(TARGET, 10 + 20 * F.col(FEATURES[1])))
+    assert forest.importances() == [0, 1, *[0] * 8]
