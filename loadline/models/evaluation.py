@@ -23,7 +23,7 @@ from loadline.operators.features import (
 )
 from loadline.operators.history import latest_work_date
 from loadline.schemas import ddl
-from loadline.session import side_by_side
+from loadline.session import all_at_once, short_methods, side_by_side
 from loadline.workspace import materialize
 
 DEPTHS = (4, 6, 8)
@@ -92,9 +92,11 @@ def forward_backtest(history: DataFrame, test_days: int = TEST_DAYS) -> DataFram
     last_date = F.lit(latest_work_date(usable).first()[0]).cast("date")
     is_test = F.datediff(last_date, "work_date") < test_days
     earlier, test = usable.where(~is_test), usable.where(is_test)
-    predicted = fit_forest(earlier).predict(spread(test, "record_id"), "forest_pred")
-    predicted = fit_linear(earlier).predict(predicted, "sequence_pred")
-    return predicted.where(F.lit(not earlier.isEmpty())).select(
+    spark = history.sparkSession
+    forest, sequence = all_at_once(spark, lambda: fit_forest(earlier), lambda: fit_linear(earlier))
+    predicted = sequence.predict(spread(test, "record_id"), "sequence_pred").drop("seq")
+    predicted = forest.predict(predicted, "forest_pred")
+    outcome = predicted.where(F.lit(forest.is_trained)).select(
         *SAMPLE_KEYS,
         "base",
         TARGET,
@@ -102,3 +104,5 @@ def forward_backtest(history: DataFrame, test_days: int = TEST_DAYS) -> DataFram
         "sequence_pred",
         ensemble_minimum("base", "forest_pred", "sequence_pred").alias("ensemble_pred"),
     )
+    with short_methods(spark):
+        return materialize(outcome)

@@ -1,10 +1,14 @@
 """Training and evaluation read their samples no more often than they have to."""
 
+import threading
+
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 
 from loadline.jobs import training
+from loadline.models import evaluation
+from loadline.models.forest import fit_forest
 from loadline.models.linear import fit_linear
 from loadline.models.scoring import CapacityModels
 from loadline.models.store import ModelStore
@@ -55,3 +59,19 @@ def test_both_models_together_read_the_history_as_often_as_one(spark, history, m
     assert together.sequence.weights == pytest.approx(models.sequence.weights, abs=1e-8)
     first_trees = together.forest.grown.nodes(spark).where(f"tree < {models.forest.trees}")
     assert sorted(first_trees.collect()) == sorted(models.forest.grown.nodes(spark).collect())
+
+
+def test_the_backtest_fits_its_models_side_by_side(history, monkeypatch):
+    both_started = threading.Barrier(2, timeout=120)
+
+    def waiting(fit, **size):
+        def fit_once_both_started(rows):
+            both_started.wait()
+            return fit(rows, **size)
+
+        return fit_once_both_started
+
+    monkeypatch.setattr(evaluation, "fit_forest", waiting(fit_forest, trees=2, max_depth=1))
+    monkeypatch.setattr(evaluation, "fit_linear", waiting(fit_linear))
+    tested = evaluation.forward_backtest(history)
+    assert tested.dropna().count() == tested.count() > 0
