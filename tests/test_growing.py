@@ -115,3 +115,9 @@ def test_trees_are_the_same_whether_or_not_they_grow_from_cohorts(spark, made_up
     samples = made_up[0].withColumn(TARGET, F.col(TARGET) - 5000)
     few, many = (fit_forest(samples, trees, max_depth=4).grown.nodes(spark) for trees in (3, 400))
     assert sorted(many.where("tree < 3").collect()) == sorted(few.collect())
+
+
+def test_a_vote_in_a_cohort_needs_no_routing_and_is_the_same_to_the_last_digit(made_up):
+    trees, x = fit_forest(made_up[0], trees=50, max_depth=3).grown, made_up[1].T.copy()
+    alone = trees._votes(x, Router(trees))
+    assert np.array_equal(trees._votes(np.tile(x, 400), router=None), np.tile(alone, 400))
