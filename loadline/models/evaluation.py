@@ -55,11 +55,10 @@ def cross_validate_depth(
         .withColumn("fold", F.pmod("driver_id", F.lit(folds)))
         .select("record_id", "fold", *FEATURES, TARGET)
     )
-    trials = side_by_side(
-        history.sparkSession,
-        lambda setting: _try_fold(usable, trees, *setting),
-        itertools.product(depths, range(folds)),
+    by_fold = side_by_side(
+        history.sparkSession, lambda fold: _try_fold(usable, trees, depths, fold), range(folds)
     )
+    trials = itertools.chain(*zip(*by_fold))
     trials = [trial for trial in trials if trial["train_samples"] and trial["test_samples"]]
     # Every depth has the same folds, so the lowest sum of errors is also the lowest mean.
     total_error = dict.fromkeys(sorted(depths), 0.0)
@@ -70,16 +69,20 @@ def cross_validate_depth(
     return small_table(history.sparkSession, ddl(_TRIAL), rows)
 
 
-def _try_fold(usable: DataFrame, trees: int, depth: int, fold: int) -> dict:
+def _try_fold(usable: DataFrame, trees: int, depths: Sequence[int], fold: int) -> list[dict]:
+    """A trial for each depth. One forest serves them all, as a shallower one is just its top."""
     train, test = usable.where(F.col("fold") != fold), usable.where(F.col("fold") == fold)
     count, mean = train.agg(F.count("*"), F.avg(TARGET)).first()
-    predicted = fit_forest(train, trees, depth).predict(test, "prediction")
-    errors = predicted.agg(
-        F.count("*").alias("test_samples"),
-        F.avg(F.abs(F.col(TARGET) - mean)).alias("baseline_mae"),
-        F.avg(F.abs(F.col(TARGET) - F.col("prediction"))).alias("mae"),
-    )
-    return {"max_depth": depth, "fold": fold, "train_samples": count, **errors.first().asDict()}
+    forest, trials = fit_forest(train, trees, max(depths)), []
+    for depth in depths:
+        errors = forest.predict(test, "prediction", depth).agg(
+            F.count("*").alias("test_samples"),
+            F.avg(F.abs(F.col(TARGET) - mean)).alias("baseline_mae"),
+            F.avg(F.abs(F.col(TARGET) - F.col("prediction"))).alias("mae"),
+        )
+        trial = {"max_depth": depth, "fold": fold, "train_samples": count}
+        trials.append(trial | errors.first().asDict())
+    return trials
 
 
 def forward_backtest(history: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:

@@ -121,3 +121,8 @@ def test_a_vote_in_a_cohort_needs_no_routing_and_is_the_same_to_the_last_digit(m
     trees, x = fit_forest(made_up[0], trees=50, max_depth=3).grown, made_up[1].T.copy()
     alone = trees._votes(x, Router(trees))
     assert np.array_equal(trees._votes(np.tile(x, 400), router=None), np.tile(alone, 400))
+
+
+def test_the_top_of_a_forest_is_the_forest_of_that_depth(spark, made_up):
+    shallow, deep = (fit_forest(made_up[0], trees=3, max_depth=depth).grown for depth in (2, 4))
+    assert sorted(deep.cut_at(2).nodes(spark).collect()) == sorted(shallow.nodes(spark).collect())

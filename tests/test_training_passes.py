@@ -75,3 +75,17 @@ def test_the_backtest_fits_its_models_side_by_side(history, monkeypatch):
     monkeypatch.setattr(evaluation, "fit_linear", waiting(fit_linear))
     tested = evaluation.forward_backtest(history)
     assert tested.dropna().count() == tested.count() > 0
+
+
+def test_cross_validation_grows_one_forest_per_fold(history, monkeypatch):
+    grown = []
+
+    def counted_fit(rows, trees, depth):
+        grown.append(depth)
+        return fit_forest(rows, trees, depth)
+
+    monkeypatch.setattr(evaluation, "fit_forest", counted_fit)
+    trials = evaluation.cross_validate_depth(history, depths=(1, 2), folds=2, trees=2).collect()
+    assert grown == [2, 2]
+    assert [(trial.max_depth, trial.fold) for trial in trials] == [(1, 0), (1, 1), (2, 0), (2, 1)]
+    assert [trial.best for trial in trials] == [False, False, True, True]
