@@ -126,3 +126,15 @@ def test_a_vote_in_a_cohort_needs_no_routing_and_is_the_same_to_the_last_digit(m
 def test_the_top_of_a_forest_is_the_forest_of_that_depth(spark, made_up):
     shallow, deep = (fit_forest(made_up[0], trees=3, max_depth=depth).grown for depth in (2, 4))
     assert sorted(deep.cut_at(2).nodes(spark).collect()) == sorted(shallow.nodes(spark).collect())
+
+
+@pytest.mark.parametrize("edges", [5, 300])
+def test_trees_are_the_same_whether_they_grow_on_values_or_on_packed_bins(spark, made_up, edges):
+    rows = growing.with_lots(made_up[0], F.array(*FEATURES).cast("array<double>"))
+    quantiles = np.quantile(made_up[1], np.linspace(0, 1, edges), axis=0)
+    bins = growing.Bins([np.unique(own) for own in quantiles.T])
+    task = rows, ROWS, 0.0, bins, growing.stirs_for(3, 1), 3
+    plain, removed = growing.grow(*task, lambda level: level.best["gain"] > 0)
+    packed, removed_when_packed = growing.grow_between_bins(*task)
+    assert sorted(packed.nodes(spark).collect()) == sorted(plain.nodes(spark).collect())
+    assert np.array_equal(removed_when_packed, removed)

@@ -12,7 +12,7 @@ from loadline.models.forest import fit_forest
 from loadline.models.linear import fit_linear
 from loadline.models.scoring import CapacityModels
 from loadline.models.store import ModelStore
-from loadline.operators.features import TARGET, fits_sequence_model, samples
+from loadline.operators.features import TARGET, fits_forest, fits_sequence_model, samples
 from loadline.operators.patches import with_model_inputs
 from loadline.workspace import materialize
 
@@ -89,3 +89,9 @@ def test_cross_validation_grows_one_forest_per_fold(history, monkeypatch):
     assert grown == [2, 2]
     assert [(trial.max_depth, trial.fold) for trial in trials] == [(1, 0), (1, 1), (2, 0), (2, 1)]
     assert [trial.best for trial in trials] == [False, False, True, True]
+
+
+def test_a_deeper_forest_reads_its_samples_no_more_often(history):
+    usable = materialize(samples(history).where(fits_forest()).drop("seq"))
+    shallow = reads_of(usable, lambda rows: fit_forest(rows, trees=2, max_depth=1))
+    assert reads_of(usable, lambda rows: fit_forest(rows, trees=2, max_depth=4)) == shallow
