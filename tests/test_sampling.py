@@ -9,6 +9,7 @@ from loadline.plans.catalog import sql_for
 from loadline.plans.features.queries import holdout_split, training_batches
 from loadline.session import SLICE_ROWS
 from tests.support import records, run_sql, settings, tuples
+from tests.test_training_passes import reads_of
 
 
 def held_out(rows, size=sampling.fifth_rounded_up) -> list[int]:
@@ -32,6 +33,12 @@ def test_the_holdout_is_even_and_independent_of_layout(spark):
         assert 330 <= sum(record_id // 2000 == tenth for record_id in chosen) <= 470
 
 
+def test_a_large_holdout_counts_its_rows_while_it_narrows_them_down(spark):
+    rows = spark.range(20_001).toDF("record_id")
+    with settings(spark, {SLICE_ROWS: 1000}):
+        assert reads_of(rows, lambda own: sampling.hold_out(own, sampling.fifth_rounded_up)) == 2
+
+
 @pytest.mark.parametrize("slice_rows", [100, 100_000])
 def test_batches_hold_every_sample_once_in_each_epoch(spark, sample_dir, slice_rows):
     samples = run_sql(sql_for("feature_dataset"), sample_dir)["record_id"].to_pylist()
