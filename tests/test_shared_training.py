@@ -2,10 +2,12 @@
 
 from pyspark.sql import functions as F
 
+from loadline.frames import small_table, stack
 from loadline.jobs import training
 from loadline.models.forest import fit_forest
 from loadline.operators.features import FEATURES, TARGET, samples
 from loadline.plans.streams.queries import stream_capacity_updates
+from loadline.schemas import TABLES, ddl
 
 
 def test_the_capacity_stream_windows_the_history_once(spark, sample_dir, tmp_path, monkeypatch):
@@ -28,3 +30,15 @@ def test_trees_that_agree_get_their_importances_without_routing_each_sample(spar
     monkeypatch.setattr("loadline.models.growing.Router", lambda trees: None)
     forest = fit_forest(rows.withColumn(TARGET, 10 + 20 * F.col(FEATURES[1])))
     assert forest.importances() == [0, 1, *[0] * 8]
+
+
+def test_sequences_are_built_after_the_shuffle(spark, capsys):
+    days = spark.range(9).selectExpr(
+        "id AS record_id", "1L AS driver_id", "int(id) AS steps", "nullif(int(id), 3) AS avg_hr"
+    )
+    history = stack(small_table(spark, ddl(TABLES["driver_history"])), days)
+    sequences = samples(history).select("record_id", "seq")
+    sequences.explain()
+    assert "array(" not in capsys.readouterr().out.split("Exchange", 1)[1]
+    readings = [[day, None if day == 3 else day, None, None] for day in range(8)]
+    assert sorted(sequences.collect()) == [(7, readings[:7]), (8, readings[1:])]
